@@ -1,0 +1,55 @@
+"""Streaming state that is kept in saved tables, one version per micro-batch.
+
+These streams accept rows however late they come, so no watermark could ever expire their state.
+What grows with the number of rows therefore lives in Parquet, where a batch reads only the part
+it touches, and not in the executors' state stores. Each write is labelled with its batch, so a
+batch that is replayed after a failure finds its finished writes and repeats none.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+from shelfrank.functions.sql import exprs, named
+from shelfrank.functions.times import timestamp_literal
+from shelfrank.sources.saved import AppendedTable, KeyedTable
+
+
+def batch_label(batch_id: int) -> str:
+    """The label of the versions that a micro-batch writes."""
+    return f"batch{batch_id}"
+
+
+def time_span(rows: DataFrame, column: str) -> tuple[str, str]:
+    """The first and last value of a zoneless time column, as SQL constants."""
+    first, last = rows.selectExpr(f"min({column})", f"max({column})").first()
+    return timestamp_literal(first), timestamp_literal(last)
+
+
+def first_deliveries(batch: DataFrame, ledger: AppendedTable, row_id: str, time: str, label: str) -> DataFrame:
+    """The batch's rows that were never delivered before, once each, now entered in `ledger`.
+
+    Copies agree in `time`, so Parquet statistics skip all of the ledger outside the batch's span.
+    """
+
+    def unseen() -> DataFrame:
+        rows = batch.selectExpr(*ledger.schema.names).distinct()
+        if not ledger.versions:
+            return rows
+        first, last = time_span(batch, time)
+        return rows.join(ledger.read().where(f"{time} BETWEEN {first} AND {last}"), row_id, "left_anti")
+
+    return ledger.save_once(label, unseen)
+
+
+def fold_into(table: KeyedTable, summaries: DataFrame, merges: Mapping[str, str], label: str) -> None:
+    """Merge partial `summaries`, shaped like the table's rows, into the rows of the same keys."""
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*table.key).agg(*exprs(*named(merges)))
+
+    def updated_rows() -> DataFrame:
+        changes = merged(summaries)
+        return merged(changes.unionByName(table.read_keys(changes))) if table.versions else changes
+
+    table.save_once(label, updated_rows)
