@@ -42,7 +42,9 @@ class Page:
         self._starts = starts = defaultdict(list)
         # Unclosed elements run to the end, and so does WHOLE_PAGE, which takes the last slot.
         self._ends = ends = [len(raw_attributes)] * (len(raw_attributes) + 1)
-        open_tags, open_elements = [], []
+        # Open elements are stacked twice, all together and per tag, so an end tag finds its own at once.
+        all_open: list[list[int]] = []
+        open_by_tag = defaultdict(list)
         for index, tag in enumerate(parts[1::3]):
             if tag is None:
                 continue
@@ -52,12 +54,12 @@ class Page:
                 if tag in _VOID or raw_attributes[index][-2:] in _SELF_CLOSING_ENDS:
                     ends[index] = index
                 else:
-                    open_tags.append(tag)
-                    open_elements.append(index)
-            elif (closed := tag[1:]) in open_tags:
-                ends[open_elements.pop()] = index
-                while open_tags.pop() != closed:
-                    ends[open_elements.pop()] = index
+                    all_open.append(same_tag := open_by_tag[tag])
+                    same_tag.append(index)
+            elif same_tag := open_by_tag[tag[1:]]:
+                while (innermost := all_open.pop()) is not same_tag:
+                    ends[innermost.pop()] = index
+                ends[same_tag.pop()] = index
 
     def all(self, within: int | None, tag: str, attribute: str = "", value: str = "") -> list[int]:
         """The `tag` elements inside `within`, optionally only those whose attribute has a value."""

@@ -62,7 +62,7 @@ class Rule:
     def points(self, value: str) -> str:
         """SQL for the rule's points given SQL for its value; a missing value gives 0."""
         if self.kind == "formula":
-            effect = self.formula.replace("{x}", value)
+            effect = f"IF({value} IS NULL, NULL, {self.formula.replace('{x}', value)})"
         elif self.kind == "contains":
             effect = " OR ".join(f"contains({value}, {literal(term)})" for term in self.terms)
         elif self.kind == "one_of":
