@@ -103,5 +103,8 @@ class Page:
         return starts[bisect_right(starts, within) : bisect_right(starts, self._ends[within])]
 
     def _has(self, element: int, attribute: str, value: str) -> bool:
+        raw = self._raw_attributes[element]
+        if value not in raw and "&" not in raw:
+            return False
         actual = self.attribute(element, attribute)
         return actual == value or (attribute == "class" and actual is not None and value in actual.split())

@@ -102,3 +102,10 @@ def decimal_text(value: str) -> str:
 def whole_text(value: str) -> str:
     """The digits of a double before its decimal point, however many they are."""
     return f"IF({value} IS NULL, NULL, format_string('%.0f', {value} - {value} % 1))"
+
+
+def html_escaped(text: str) -> str:
+    """`text` made safe for an element's content or a double-quoted attribute."""
+    for character, entity in [("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;")]:
+        text = f"replace({text}, {literal(character)}, {literal(entity)})"
+    return text

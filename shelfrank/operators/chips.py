@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from shelfrank.functions.extractors import score_cells
 from shelfrank.functions.sql import literal
-from shelfrank.functions.text import integer, substitute, without
+from shelfrank.functions.text import integer, substitute, trimmed, without
 from shelfrank.operators.pages import latest_pages
 
 
@@ -64,6 +64,18 @@ def measured_scores(sheets: DataFrame, fetches: DataFrame, chip: Chip, site: str
     )
 
 
+def missing_benchmark_pages(sheets: DataFrame, fetches: DataFrame, site: str = BENCHMARK_SITE) -> DataFrame:
+    """The `url`, `kind`, waiting `sheets` and `attempts` of each needed page that no fetch delivered."""
+    processors, cards = (
+        with_lookup_url(sheets.selectExpr(f"{chip.sheet_column} AS {chip.name}"), chip, site)
+        .where(f"{trimmed(chip.name)} <> ''")
+        .selectExpr("lookup_url AS url", f"{literal(chip.kind)} AS kind")
+        for chip in (CPU, GPU)
+    )
+    needed = processors.unionByName(cards).groupBy("url", "kind").count().withColumnRenamed("count", "sheets")
+    return with_attempts(needed.join(fetches.where("html IS NOT NULL"), "url", "left_anti"), fetches, ["url"])
+
+
 def with_score(sheets: DataFrame, scores: DataFrame, chip: Chip) -> DataFrame:
     """Add the score stored under the sheet's exact spelling of the chip; a null name has none.
 

@@ -1,14 +1,32 @@
 """Why a product scored as it did, and what it is, in rows and in words. All of it is row-local."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from shelfrank.functions.sql import array, literal, named, struct
-from shelfrank.functions.text import decimal_text, whole_text
+from shelfrank.functions.text import decimal_text, html_escaped, whole_text
 from shelfrank.operators.scoring import POINTS_PREFIX, rule_names
 
 _SIDES = {"plus": ">", "minus": "<"}
 _SEPARATOR = "' / '"
 _LINE_LENGTH = 100
+_ZERO_IF_UNKNOWN = ("cpu_benchmark", "single_core_benchmark", "gpu_benchmark", "height")
+
+_CLOCK = "IF(min_freq IS NULL OR max_freq IS NULL, NULL, format_string('%.1f à %.1f GHz', min_freq, max_freq))"
+# The lines of a card, in the site's French. A line with a gap in it is null.
+_CARD_LINES = {
+    "title": "concat(brand, ' ', model)",
+    "screen_line": f"""concat(
+        'Écran de ', {decimal_text("screen_in")}, '" ', panel, IF(anti_glare = 'oui', ' (anti-reflets)', ''))""",
+    "resolution_line": "concat('Résolution ', resolution)",
+    "cpu_line": f"""concat(
+        'Processeur ', cpu_label, ' (', {whole_text("cores")}, ' x ', {_CLOCK}, ') - (', cpu_benchmark, ')')""",
+    "gpu_line": "concat('Carte graphique: ', gpu_label, ' - (', gpu_benchmark, ')')",
+    "ram_line": f"concat('Ram: ', {whole_text('ram_gb')}, ' Go')",
+    "storage": "storage",
+    "price_line": f"concat({decimal_text('price')}, ' € (min ', {decimal_text('price_min')}, ' €)')",
+}
 
 
 def _with_reasons(scored: DataFrame) -> DataFrame:
@@ -53,21 +71,50 @@ def with_explanation(scored: DataFrame) -> DataFrame:
     )
 
 
-def summary_cards(catalog: DataFrame) -> DataFrame:
-    """The lines of each product's card, in the site's French; a line with a gap in it is null."""
-    clock = "format_string('%.1f à %.1f GHz', min_freq, max_freq)"
-    return catalog.selectExpr(
+def coverage(scored: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per product, which of `features` are unknown, and the points it got for them all the same.
+
+    A null scores as average, but an unknown that is stored as 0 is scored as if it were measured.
+    """
+    gaps = {name: f"{name} IS NULL OR {name} = 0" if name in _ZERO_IF_UNKNOWN else f"{name} IS NULL" for name in features}
+    names = array(f"IF({gap}, {literal(name)}, NULL)" for name, gap in gaps.items())
+    unearned = " + ".join(["0D", *(f"IF({gap}, {POINTS_PREFIX}{name}, 0)" for name, gap in gaps.items())])
+    return scored.selectExpr("*", f"array_compact(CAST({names} AS ARRAY<STRING>)) AS gaps").selectExpr(
         "product_id",
-        "concat(brand, ' ', model) AS title",
-        f"""concat('Écran de ', {decimal_text("screen_in")}, '" ', panel,
-                   IF(anti_glare = 'oui', ' (anti-reflets)', '')) AS screen_line""",
-        "concat('Résolution ', resolution) AS resolution_line",
-        f"""concat('Processeur ', cpu_label, ' (', {whole_text("cores")}, ' x ',
-                   IF(min_freq IS NULL OR max_freq IS NULL, NULL, {clock}), ') - (', cpu_benchmark, ')') AS cpu_line""",
-        "concat('Carte graphique: ', gpu_label, ' - (', gpu_benchmark, ')') AS gpu_line",
-        f"concat('Ram: ', {whole_text('ram_gb')}, ' Go') AS ram_line",
-        "storage",
-        f"concat({decimal_text('price')}, ' € (min ', {decimal_text('price_min')}, ' €)') AS price_line",
-        "url",
-        "image_url",
+        "total",
+        f"1 - try_divide(size(gaps), {len(gaps)}) AS coverage",
+        "array_join(gaps, ', ') AS unknown_features",
+        f"{unearned} AS points_from_unknowns",
     )
+
+
+def summary_cards(catalog: DataFrame) -> DataFrame:
+    """The lines of each product's card and its links."""
+    return catalog.selectExpr("product_id", *named(_CARD_LINES), "url", "image_url")
+
+
+def with_html_card(scored: DataFrame) -> DataFrame:
+    """Add the card and the explanation as one `html` fragment.
+
+    All of it is scraped text, so it is escaped, and only web addresses become links.
+    """
+
+    def element(tag: str, text: str) -> str:
+        return f"'<{tag}>' || {html_escaped(text)} || '</{tag}>'"
+
+    def address(column: str) -> str:
+        return html_escaped(f"IF({column} RLIKE '^https?://', {column}, NULL)")
+
+    title, *lines = _CARD_LINES.values()
+    parts = [
+        "'<article>'",
+        f"""'<img alt="" src="' || {address("image_url")} || '">'""",
+        element("h2", f"coalesce({title}, product_id)"),
+        "'<ul>'",
+        *(element("li", f"nullif({line}, '')") for line in lines),
+        "'</ul>'",
+        f"""'<a href="' || {address("url")} || '">Fiche complète</a>'""",
+        element("pre", r"concat_ws('\n', total_line, plus_line, minus_line)"),
+        "'</article>'",
+    ]
+    return with_explanation(scored).selectExpr("*", f"concat_ws('', {', '.join(parts)}) AS html")

@@ -120,10 +120,12 @@ def nearest_neighbors(
     reach = f"IF(size(distances) = {wanted}, array_max(distances), double('inf'))"
     seekers = at_home.selectExpr("product_id", "point", "cell AS home", f"{reach} AS reach")
     abroad = _search_cells(_cells_within_reach(seekers, levels).where("cell <> home"), residents, wanted)
+    found = at_home.unionByName(abroad).selectExpr("product_id", "point", "explode(arrays_zip(distances, ids)) AS other")
     closest = (
-        at_home.unionByName(abroad)
-        .groupBy("point")
-        .agg(F.expr(f"slice(sort_array(flatten(collect_list(arrays_zip(distances, ids)))), 1, {wanted}) AS closest"))
+        top(found, ["product_id"], ["other.distances", "other.ids"], wanted, "place")
+        .groupBy("product_id", "point")
+        .agg(F.expr("sort_array(collect_list(other)) AS closest"))
+        .drop("product_id")
     )
     others = f"slice(filter(closest, other -> other.ids <> product_id), 1, {count})"
     return (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.operators import images, listings, pages, specs
+from shelfrank.operators import chips, images, listings, pages, specs
 from shelfrank.operators.labels import unify_labels
 from shelfrank.operators.ordering import newest
 from shelfrank.plans.inputs import newest_crawl
@@ -42,6 +42,12 @@ def retry_frontier(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return workspace.save("retry_frontier", result_pages.unionByName(product_pages))
 
 
+def chip_page_frontier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The benchmark pages that were never fetched successfully, with how many sheets wait for each."""
+    workspace = Workspace(spark, data_dir, out_dir)
+    return chips.missing_benchmark_pages(workspace.current("spec_sheets"), workspace.source("chip_pages"))
+
+
 def listing_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every product block of every fetched result page, raw, with why it is kept or dropped."""
     fetches = Workspace(spark, data_dir, out_dir).source("listing_pages").where("html IS NOT NULL")

@@ -30,13 +30,21 @@ def newest_crawl(workspace: Workspace) -> tuple[int | None, DataFrame]:
     return crawl_ts, fetches.where(f"crawl_ts = {literal(crawl_ts)}")
 
 
+def with_archive(workspace: Workspace, rows: DataFrame) -> DataFrame:
+    """`rows` and the same columns of the listings that refreshes have archived in the output folder."""
+    if not workspace.is_saved(ARCHIVE):
+        return rows
+    return rows.unionByName(snapshot_table(workspace, ARCHIVE).read().select(*rows.columns))
+
+
 def archived_prices(workspace: Workspace) -> DataFrame:
-    """One `price` per `product_id` and `snapshot_ts`: the history, and what refreshes have archived since."""
-    sightings = workspace.source("listing_history", optional=workspace.is_saved("current_listing"))
-    prices = counted_prices(sightings).drop("seen_id")
-    if workspace.is_saved(ARCHIVE):
-        return prices.unionByName(snapshot_table(workspace, ARCHIVE).read().select(*prices.columns))
-    return prices
+    """One `price` per `product_id` and `snapshot_ts`: the history, and what has been archived since."""
+    return with_archive(workspace, counted_prices(past_sightings(workspace)).drop("seen_id"))
+
+
+def past_sightings(workspace: Workspace) -> DataFrame:
+    """The input history, which a workspace that began with its own first crawl does not have."""
+    return workspace.source("listing_history", optional=workspace.is_saved("current_listing"))
 
 
 def typed(workspace: Workspace, sheets: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from shelfrank.operators.duplicates import near_duplicates
 from shelfrank.operators.neighbors import nearest_neighbors
 from shelfrank.operators.scoring import scaled_features
 from shelfrank.operators.specs import leading_offers
-from shelfrank.plans.inputs import archived_prices, catalog
+from shelfrank.plans.inputs import archived_prices, catalog, past_sightings, with_archive
 from shelfrank.preferences import DEFAULTS, Preferences
 from shelfrank.session import settle
 from shelfrank.sources.workspace import Workspace
@@ -70,7 +70,8 @@ def product_families(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Families of products that ever shared a page or photo, so relistings share a price history."""
     workspace = Workspace(spark, data_dir, out_dir)
     current = workspace.current("current_listing")
-    return families.product_families(current.unionByName(workspace.source("listing_history").selectExpr(*current.columns)))
+    earlier = with_archive(workspace, past_sightings(workspace).selectExpr(*current.columns))
+    return families.product_families(current.unionByName(earlier))
 
 
 def similar_products(spark: SparkSession, data_dir: str, out_dir: str | None = None, places: int = 5) -> DataFrame:

@@ -14,6 +14,7 @@ from shelfrank.plans.inputs import archived_prices, catalog, scored_catalog, sco
 from shelfrank.plans.refresh import publish_all
 from shelfrank.preferences import DEFAULTS, POPULATIONS, Filters, Preferences
 from shelfrank.session import settle
+from shelfrank.sources.schemas import CATALOG
 from shelfrank.sources.workspace import Workspace
 
 SHOWN_FEATURES = ("brand", "model", "cpu_label", "gpu_label", "ram_gb", "ssd_size", "screen_in", "res_width")
@@ -102,6 +103,23 @@ def rank_page(
     return served.selectExpr(page_no, "position", "* EXCEPT (position)")
 
 
+def ranking_cards(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, preferences: Preferences = DEFAULTS
+) -> DataFrame:
+    """The filtered ranking as ready-to-serve HTML cards, each with the explanation of its score."""
+    scored = scored_catalog(Workspace(spark, data_dir, out_dir), preferences, *CATALOG.names)
+    kept = ranking.ranked(scored.where(preferences.filters.condition()))
+    return explain.with_html_card(kept).selectExpr("position", "product_id", "html")
+
+
+def score_coverage(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, preferences: Preferences = DEFAULTS
+) -> DataFrame:
+    """How much of each score rests on missing data, to find products that rank well only by a gap."""
+    pointed = _pointed(Workspace(spark, data_dir, out_dir), preferences)
+    return explain.coverage(pointed, scoring.scaled_features(preferences))
+
+
 def scaled_rule_points(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, preferences: Preferences = DEFAULTS
 ) -> DataFrame:
@@ -175,16 +193,19 @@ def ranking_over_time(
     preferences: Preferences = DEFAULTS,
     places: int = 10,
 ) -> DataFrame:
-    """The leaders of every archived listing, each listing scored on its own at the prices of its day."""
+    """The leaders of every archived listing, each listing scored on its own at the prices of its day.
+
+    Rules on the links or the lowest price of today's listing have no meaning there and are left out.
+    """
     workspace = Workspace(spark, data_dir, out_dir)
-    at_the_time = replace(preferences, price_basis="price", filters=Filters())
+    timeless = preferences.only(lambda rule: rule.feature not in ("url", "image_url", "price_min"))
+    at_the_time = replace(timeless, price_basis="price", filters=Filters())
     # A product's prices, one per snapshot, ride along in one row so that its sheet is read once.
     timelines = (
         archived_prices(workspace)
         .where("price IS NOT NULL")
         .groupBy("product_id")
         .agg(*exprs("collect_list(struct(snapshot_ts, price)) AS timeline"))
-        .selectExpr("*", "string(NULL) AS url", "string(NULL) AS image_url", "double(NULL) AS price_min")
     )
     columns = [column for column in at_the_time.columns() if column != "price"]
     sheets = timelines.join(workspace.current("spec_sheets"), "product_id", "left")

@@ -11,11 +11,15 @@ WITH spellings AS (
 ), missed AS (
     SELECT kind, chip_name, plain, count(*) AS products
     FROM spellings ANTI JOIN known USING (kind, chip_name) WHERE plain <> '' GROUP BY ALL
-), distances AS (
-    -- levenshtein() counts bytes, so the one accented letter in chip names gets a one-byte stand-in.
+), pairs AS (
+    -- levenshtein() counts bytes, so each letter beyond ASCII gets an upper-case stand-in of one byte.
     SELECT kind, missed.chip_name, known.chip_name AS suggested_name, score AS suggested_score,
-        levenshtein(replace(missed.plain, 'é', '~'), replace(known.plain, 'é', '~'))::INTEGER AS distance
+        missed.plain AS written, known.plain AS meant,
+        regexp_replace(written || meant, '[[:ascii:]]', '', 'g') AS wide, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ' AS narrow
     FROM missed JOIN known USING (kind) WHERE score > 0
+), distances AS (
+    SELECT *, levenshtein(translate(written, wide, narrow), translate(meant, wide, narrow))::INTEGER AS distance
+    FROM pairs
 )
 SELECT kind, chip_name, products, suggested_name, suggested_score, distance
 FROM missed LEFT JOIN (FROM distances WHERE distance <= 2) USING (kind, chip_name)

@@ -38,7 +38,7 @@ class Workspace:
         """An input table in its declared schema; an `optional` one that is absent has no rows."""
         if optional and not self.has_source(name):
             return small_frame(self.spark, [], INPUTS[name])
-        return with_usable_price(self.spark.read.schema(INPUTS[name]).parquet(self._source_path(name)))
+        return with_usable_price(self.spark.read.schema(INPUTS[name]).parquet(self.source_path(name)))
 
     def current(self, name: str) -> DataFrame:
         """The newest state of an input table: its refreshed version if there is one."""
@@ -51,11 +51,15 @@ class Workspace:
         """Raise `SchemaError` if the files of an input differ from its declared schema."""
 
         def check_files(name: str) -> None:
-            check_schema(name, self.spark.read.parquet(self._source_path(name)).schema)
+            check_schema(name, self.spark.read.parquet(self.source_path(name)).schema)
 
         in_use = (name for name in names if not self.is_saved(name) and self.has_source(name))
         in_parallel(self.spark, *(partial(check_files, name) for name in in_use))
 
+    def source_path(self, name: str) -> str:
+        """The location of an input: one Parquet file or a folder of them."""
+        return f"{self._data_dir}/{name}.parquet"
+
     def path(self, name: str) -> str:
         """The location of an output."""
         self._out_dir = self._out_dir or new_run_folder(self.spark)
@@ -83,7 +87,7 @@ class Workspace:
         def state(name: str) -> object:
             if self.is_saved(name):
                 return self.table(name).versions[-1]
-            return self.has_source(name) and self._input_files.fingerprint(self._source_path(name))
+            return self.has_source(name) and self._input_files.fingerprint(self.source_path(name))
 
         return hashlib.sha256(repr([settings, *map(state, names)]).encode()).hexdigest()[:16]
 
@@ -101,11 +105,8 @@ class Workspace:
 
     def has_source(self, name: str) -> bool:
         """Whether the input folder holds this table; before a first crawl it has only pages."""
-        return self._input_files.exists(self._source_path(name))
+        return self._input_files.exists(self.source_path(name))
 
     @cached_property
     def _input_files(self) -> Files:
         return Files(self.spark, self._data_dir)
-
-    def _source_path(self, name: str) -> str:
-        return f"{self._data_dir}/{name}.parquet"

@@ -1,6 +1,6 @@
-"""Replays stored tables as file streams, in the order in which their rows arrived."""
+"""Feeding the streaming jobs from the input tables, as file streams."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
 from typing import Protocol
 
@@ -14,6 +14,7 @@ from shelfrank.sources.workspace import Workspace
 
 # The column that numbers each table's rows in order of arrival.
 _ARRIVAL_IDS = {"listing_pages": "fetch_id", "detail_pages": "fetch_id", "listing_history": "seen_id"}
+_MAX_BATCH_BYTES = 256 * 2**30
 
 
 class StreamJob(Protocol):
@@ -37,24 +38,41 @@ def _id_ranges(rows: DataFrame, row_id: str, count: int) -> list[str]:
     return [f"{row_id} BETWEEN {literal(below + 1)} AND {literal(upto)}" for below, upto in pairwise(edges)]
 
 
-def replay(workspace: Workspace, job_type: type[StreamJob], tables: Sequence[str], deliveries: int) -> DataFrame:
-    """Deliver the tables in parts to an inbox, let the job catch up after each, and return its result.
+def _catch_up(workspace: Workspace, job: StreamJob, folders: Mapping[str, str], **options: str) -> None:
+    """Run the job from its saved progress over the files that are new in each table's folder."""
+    streams = (
+        workspace.spark.readStream.schema(INPUTS[name]).options(**options).parquet(folder)
+        for name, folder in folders.items()
+    )
+    progress = workspace.path(f"streams/{type(job).__name__}/progress")
+    job.connect(*streams).option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
 
-    The query starts from its saved progress for every delivery, just as a scheduled job does, and
-    a rerun skips what was already delivered.
-    """
-    spark, folder = workspace.spark, workspace.path(f"streams/{job_type.__name__}")
-    job, files, stamp = job_type(workspace), Files(spark, folder), workspace.stamp(*tables)
+
+def _replay(workspace: Workspace, job: StreamJob, tables: Sequence[str], deliveries: int) -> None:
+    """Deliver the tables in parts to an inbox and catch up after each; a rerun skips delivered parts."""
+    folder = workspace.path(f"streams/{type(job).__name__}")
+    files, stamp = Files(workspace.spark, folder), workspace.stamp(*tables)
+    inboxes = {name: f"{folder}/inbox/{name}" for name in tables}
     ranges = {name: _id_ranges(workspace.source(name), _ARRIVAL_IDS[name], deliveries) for name in tables}
-    writer = None
     for delivery in range(deliveries):
-        for name in tables:
+        for name, inbox in inboxes.items():
             receipt = f"{folder}/delivered/{name}-{stamp}-{delivery + 1}of{deliveries}"
             if not files.exists(receipt):
-                workspace.source(name).where(ranges[name][delivery]).write.parquet(f"{folder}/inbox/{name}", "append")
+                workspace.source(name).where(ranges[name][delivery]).write.parquet(inbox, "append")
                 files.mark(receipt)
-        if writer is None:
-            streams = (spark.readStream.schema(INPUTS[name]).parquet(f"{folder}/inbox/{name}") for name in tables)
-            writer = job.connect(*streams).option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
-        writer.start().awaitTermination()
+        _catch_up(workspace, job, inboxes)
+
+
+def feed(workspace: Workspace, job_type: type[StreamJob], tables: Sequence[str], deliveries: int) -> DataFrame:
+    """Bring a job up to date with its input tables and return its result.
+
+    The tables are replayed in `deliveries` parts, in the order in which their rows arrived. With 0,
+    they are folders that a crawler keeps adding files to, and are streamed in place with no copy.
+    """
+    job = job_type(workspace)
+    if deliveries > 0:
+        _replay(workspace, job, tables, deliveries)
+    else:
+        folders = {name: workspace.source_path(name) for name in tables}
+        _catch_up(workspace, job, folders, maxBytesPerTrigger=str(_MAX_BATCH_BYTES))
     return job.read()

@@ -122,8 +122,8 @@ def _detail_page(rng):
         [
             "<TR><TH class=k scope=row><b>Garantie</b></TH><TD>2&nbsp;ans\t <i>sur site</i></TD><TD>x</TD></TR>",
             '<tr><th scope="row">Poids</th></tr>',
-            '<tr><th scope="row">Sans valeur</th></tr>',
-            '<tr><th scope="row">&nbsp;</th><td>blank</td></tr>',
+            '<tr><th scope="row">Sans valeur</th></tr><tr><th scope="row">Version</th><td>2</td></tr>',
+            '<tr><th scope="row">&nbsp;</th><td>blank</td></tr><tr><th scope="row">(...)</th><td>no name</td></tr>',
             '<tr><th scope="col">Titre</th><td>heading</td></tr>',
             '<tr><th scope="row">Prix</th><td>clash</td></tr><tr><th scope="row">URL</th><td>clash</td></tr>',
             """<tr><th scope="row">Port n° 2, `d'appoint` ${a}</th><td></td></tr>""",

@@ -198,3 +198,12 @@ def test_a_late_fetch_joins_two_sessions(spark, tmp_path):
     assert_rows(job.read(), [("u", NOON, NOON, 1, 1, False)])
     job.apply(small_frame(spark, [(3, "u", NOON + half_hour, False)], attempts), 1)
     assert_rows(job.read(), [("u", NOON, NOON + 2 * half_hour, 3, 2, True)])
+
+
+def test_a_folder_is_streamed_in_place_as_files_arrive(spark, awkward_tables, tmp_path):
+    sightings = awkward.tables()["listing_history"]
+    for part in (sightings[:400], sightings[300:]):
+        small_frame(spark, part, INPUTS["listing_history"]).write.parquet(f"{tmp_path}/in/listing_history.parquet", "append")
+        result = streams.stream_min_price(spark, tmp_path / "in", tmp_path / "out", deliveries=0)
+    assert_table(result, stated(awkward_tables, "stream_min_price"))
+    assert commits(tmp_path / "out")["price_ranges"] == 2

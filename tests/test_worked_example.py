@@ -16,6 +16,7 @@ CARDS = ["Nvidia GeForce GTX 1050 4 Go de mémoire vive", "Nvidia GeForce GTX 10
 SHEETS = {
     "product_id": ["p1", "p2", "p3", "p4"],
     "marque": ["Dell", "Ombrix", "Velquor", "Kyrnos"],
+    "reference": ["<D15> & co", None, "G17", "A14"],
     "prix_public": ["1 799,90€", "1 099€", "3 199,00€", None],
     "processeur": ["Intel Core k7", "Intel Core k5", "Intel Core k7", "Pico"],
     "frequence": ["4 x 2.8 à 3.8 GHz", "2 x 2.5 à 3.1 GHz", "4 x 2.8 à 3.8 GHz", "2 x 1.6 à 2.5 GHz"],
@@ -31,6 +32,7 @@ SHEETS = {
     "composition": ["Aluminium", "Métal, Plastique", "Plastique", None],
 }
 ARCHIVED = {"p1": [1699, 1499], "p2": [949, None], "p3": [3100, 2999], "p5": [700], "p9": [100]}
+URLS = {"p1": "javascript:alert(1)", "p2": 'https://shop.example/?q="'}
 CURRENT = {"p1": 1599.9, "p2": 899, "p3": 2900, "p4": 299, "p5": None}
 
 
@@ -39,7 +41,7 @@ def example(tmp_path_factory):
     sightings = [(product, price, day) for product, seen in ARCHIVED.items() for day, price in enumerate(seen)]
     return write_tables(
         tmp_path_factory.mktemp("example"),
-        current_listing=[(product, product, None, price, 9) for product, price in CURRENT.items()],
+        current_listing=[(product, URLS.get(product, product), None, price, 9) for product, price in CURRENT.items()],
         listing_history=[
             (seen_id, product, product, None, price, day, datetime(2017, 7, 1)) for seen_id, (product, price, day) in enumerate(sightings)
         ],
@@ -100,6 +102,20 @@ def test_explanation(spark, example):
     )
 
 
+def test_coverage_shows_what_an_unknown_height_and_a_failed_lookup_are_worth(spark, example):
+    rows = sorted(ranking.score_coverage(spark, example).collect())
+    assert [row.coverage for row in rows] == pytest.approx([1, 11 / 12, 1, 0.5])
+    assert rows[1].unknown_features == "gpu_benchmark"
+    assert [row.points_from_unknowns for row in rows] == pytest.approx([0, 0, 0, 0.482162 - 0.748988], abs=1e-6)
+
+
+def test_cards_escape_scraped_text_and_link_only_to_web_addresses(spark, example):
+    first, second = sorted(ranking.ranking_cards(spark, example).collect())
+    assert first.html.startswith("<article><h2>Dell &lt;D15&gt; &amp; co</h2><ul><li>Résolution 3840 x 2160</li>")
+    assert "<li>1599.9 € (min 1499.0 €)</li></ul><pre>total: 3.50\n" in first.html
+    assert "<h2>p2</h2>" in second.html and '<a href="https://shop.example/?q=&quot;">' in second.html
+
+
 def test_own_rules_and_a_later_page(spark, example):
     rules = [Rule("ram_gb", "formula", 1, formula="least({x}, 16)"), Rule("chosen_price", "linear", -0.001)]
     page = ranking.rank_page(spark, example, preferences=Preferences("list_price", rules, Filters()), offset=1, pages=1)
