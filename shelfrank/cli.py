@@ -40,10 +40,14 @@ def _add_preference_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--preferences", type=Path, help="JSON file with any of price_basis, rules and filters")
     parser.add_argument("--price-basis", choices=POPULATIONS)
     parser.add_argument("--weight", action="append", default=[], metavar="FEATURE=W[,W]", help="one weight per rule")
-    parser.add_argument("--filter", action="append", default=[], metavar="NAME=[VALUE]", help="no value switches it off")
+    parser.add_argument(
+        "--filter", action="append", default=[], metavar="NAME=[VALUE]", help="no value switches it off"
+    )
 
 
-def _preferences(file: Path | None, price_basis: str | None, weights: Sequence[str], filters: Sequence[str]) -> Preferences:
+def _preferences(
+    file: Path | None, price_basis: str | None, weights: Sequence[str], filters: Sequence[str]
+) -> Preferences:
     settings = json.loads(file.read_text(encoding="utf-8")) if file else {}
     if price_basis:
         settings["price_basis"] = price_basis
@@ -63,7 +67,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("--input", dest="data_dir", required=True, help="folder of the input tables")
         command.add_argument("--output", dest="out_dir", help="folder of the saved tables")

@@ -75,7 +75,13 @@ def quality(forecasts: DataFrame) -> DataFrame:
     bands = (
         forecasts.where("dropped IS NOT NULL")
         .groupBy(F.expr(f"int(drop_chance * {_CHANCE_BANDS}) AS band"))
-        .agg(*exprs("count_if(dropped) AS drops", "count_if(NOT dropped) AS holds", "sum(pow(drop_chance - int(dropped), 2)) AS loss"))
+        .agg(
+            *exprs(
+                "count_if(dropped) AS drops",
+                "count_if(NOT dropped) AS holds",
+                "sum(pow(drop_chance - int(dropped), 2)) AS loss",
+            )
+        )
     )
     return bands.selectExpr("*", "sum(holds) OVER (ORDER BY band) - holds / 2 AS holds_below").selectExpr(
         "coalesce(sum(drops + holds), 0) AS rows",

@@ -13,10 +13,9 @@ from shelfrank.operators.ordering import number_rows
 # The estimate for a catalog so small that a product's fold is the only one.
 FALLBACK_PRICE = 800.0
 
-_QUANTITIES = (
-    *("cpu_benchmark", "gpu_benchmark", "cores", "min_freq", "max_freq", "tdp_w", "ram_gb"),
-    *("ssd_size", "hdd_size", "res_width", "screen_in", "weight_kg", "height"),
-)
+CPU_INPUTS = ["cores", "min_freq", "max_freq", "tdp_w"]
+_POWER = ["cpu_benchmark", "gpu_benchmark", *CPU_INPUTS, "ram_gb"]
+_QUANTITIES = [*_POWER, "ssd_size", "hdd_size", "res_width", "screen_in", "weight_kg", "height"]
 # Words that mark a dearer or cheaper build, under the feature they appear in.
 _KEYWORDS = {
     "material": ("Aluminium", "Métal", "Plastique"),
@@ -26,7 +25,6 @@ _KEYWORDS = {
 _BRAND_SLOTS = 48
 
 PRICE_INPUTS = [*_QUANTITIES, *_KEYWORDS, "gpu_label", "brand"]
-CPU_INPUTS = ["cores", "min_freq", "max_freq", "tdp_w"]
 
 
 def price_examples(products: DataFrame) -> DataFrame:
@@ -37,9 +35,13 @@ def price_examples(products: DataFrame) -> DataFrame:
         *(f"brand_slot = {slot}" for slot in range(_BRAND_SLOTS)),
     ]
     inputs = array([*log_inputs(_QUANTITIES), *(f"IF({flag}, 1D, 0D)" for flag in flags)])
-    slotted = products.where("price > 0").selectExpr("*", f"pmod(xxhash64({folded('brand')}), {_BRAND_SLOTS}) AS brand_slot")
-    return slotted.selectExpr(
-        "product_id", "price", f"int(pmod(xxhash64(product_id), {FOLDS})) AS fold", f"{inputs} AS inputs", "ln(price) AS target"
+    slotted = products.selectExpr("*", f"pmod(xxhash64({folded('brand')}), {_BRAND_SLOTS}) AS brand_slot")
+    return slotted.where("price > 0").selectExpr(
+        "product_id",
+        "price",
+        f"int(pmod(xxhash64(product_id), {FOLDS})) AS fold",
+        f"{inputs} AS inputs",
+        "ln(price) AS target",
     )
 
 

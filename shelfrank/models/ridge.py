@@ -69,7 +69,7 @@ def fit_folds(examples: DataFrame) -> DataFrame:
 
 def with_estimates(examples: DataFrame, models: DataFrame) -> DataFrame:
     """Add the `estimate` of each row's fold's model; null if that fold has none."""
-    linear = "aggregate(zip_with(inputs, weights, (input, weight) -> input * weight), intercept, (sum, term) -> sum + term)"
+    linear = "aggregate(zip_with(inputs, weights, (x, weight) -> x * weight), intercept, (sum, term) -> sum + term)"
     one_row_per_fold = models.hint("broadcast")
     return examples.join(one_row_per_fold, "fold", "left").selectExpr(
         *examples.columns, f"least(greatest({linear}, least_estimate), greatest_estimate) AS estimate"

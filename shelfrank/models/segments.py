@@ -44,7 +44,8 @@ def _fit_seeds(points: np.ndarray, weights: np.ndarray, count: int, random: np.r
     nearest = None
     for _ in range(_MAX_STEPS):
         squares = _squared_distances(points, centres)
-        if np.array_equal(nearest, nearest := squares.argmin(axis=1)):
+        earlier, nearest = nearest, squares.argmin(axis=1)
+        if np.array_equal(earlier, nearest):
             break
         for index in np.unique(nearest):
             centres[index] = np.average(points[nearest == index], axis=0, weights=weights[nearest == index])
@@ -61,7 +62,9 @@ def _seed_centres(points: DataFrame, count: int) -> list[list[float]]:
     seeds = np.array([row.point for row in sample])
     weights = np.array([max(row["count"], threshold) for row in sample], dtype=float)
     random = np.random.default_rng(0)
-    return min((_fit_seeds(seeds, weights, count, random) for _ in range(_RESTARTS)), key=lambda run: run[0])[1].tolist()
+    runs = [_fit_seeds(seeds, weights, count, random) for _ in range(_RESTARTS)]
+    _, centres = min(runs, key=lambda run: run[0])
+    return centres.tolist()
 
 
 def _squares(centres: Sequence[Sequence[float]]) -> str:
@@ -93,8 +96,8 @@ def segment_market(products: DataFrame, features: Sequence[str], count: int) ->
     def step(centres: list, earlier: list) -> list:
         """The clusters around `centres`, each with how many of its products `earlier` put elsewhere."""
         assigned = points.selectExpr("*", f"{_nearest(centres)} AS cluster", f"{_nearest(earlier)} AS earlier")
-        summary = (f"{mean_point} AS mean", "avg(price) AS price", "count(*) AS size", "count_if(cluster <> earlier) AS moved")
-        return assigned.groupBy("cluster").agg(*exprs(*summary)).collect()
+        summary = exprs(f"{mean_point} AS mean", "avg(price) AS price", "count(*) AS size")
+        return assigned.groupBy("cluster").agg(*summary, F.expr("count_if(cluster <> earlier) AS moved")).collect()
 
     centres = _seed_centres(points, count)
     clusters = step(centres, centres)

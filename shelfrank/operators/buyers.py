@@ -56,12 +56,14 @@ class Settings:
     def __init__(self, profiles: DataFrame, rules: DataFrame | None = None):
         self._spark = profiles.sparkSession
         self._problems: list[tuple] = []
-        profile_rows = _collect(profiles.selectExpr("*", f"{compiles('type_c_pattern')} AS pattern_compiles"), "profile_id")
+        checked = profiles.selectExpr("*", f"{compiles('type_c_pattern')} AS pattern_compiles")
+        profile_rows = _collect(checked, "profile_id")
         known = {row.profile_id for row in profile_rows}
         usable = defaultdict(list)
         for row in [] if rules is None else _collect(rules, "rule_id"):
             rule = _rule(row)
-            if problem := rule.problem() if row.profile_id in known else "unknown_profile":
+            problem = rule.problem() if row.profile_id in known else "unknown_profile"
+            if problem:
                 self._problems.append((row.profile_id, row.rule_id, problem))
             else:
                 usable[row.profile_id].append(rule)
@@ -85,6 +87,7 @@ class Settings:
 
 def _for_each_group(buyers: Sequence[Buyer], build: Callable[[Sequence[Buyer]], DataFrame]) -> DataFrame:
     if not buyers:
+        # A stand-in buyer gives the empty result its columns.
         return build([Buyer(0, Preferences("price", (), Filters()), 0)]).where("FALSE")
     return reduce(DataFrame.unionByName, map(build, batched(buyers, _BUYERS_PER_SCAN)))
 

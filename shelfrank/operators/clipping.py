@@ -69,7 +69,9 @@ def _clip_with_aggregates(histogram: DataFrame) -> DataFrame:
 
 def clipped_moments(prices: DataFrame, task_limit: int = MAX_PRICES_IN_ONE_TASK) -> DataFrame:
     """Per snapshot, the prices kept and removed, the passes that removed any, and what remains."""
-    histogram = settle(prices.where("price IS NOT NULL").groupBy("snapshot_ts", "price").agg(F.expr("count(*) AS copies")))
+    histogram = settle(
+        prices.where("price IS NOT NULL").groupBy("snapshot_ts", "price").agg(F.expr("count(*) AS copies"))
+    )
     large = settle(histogram.groupBy("snapshot_ts").count().where(f"count > {task_limit}"))
     small = histogram.join(large, "snapshot_ts", "left_anti")
     clipped = small.groupBy("snapshot_ts").applyInArrow(_clip_snapshot, _CLIPPED)

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.sql import exprs
+from shelfrank.functions.sql import exprs, struct
 from shelfrank.operators.joins import attach
 from shelfrank.operators.ordering import number_rows, top
 from shelfrank.session import settle
@@ -36,14 +36,9 @@ def _with_ranges(points: DataFrame) -> DataFrame:
     count = ranks.count()
     bits = f"sequence(0, {count.bit_length()})"
     holding = "shiftleft(shiftright(rank - 1, bit) + 1, bit)"
-    ranges = ranks.selectExpr(
-        "axis",
-        "value",
-        f"""struct(
-            transform(filter({bits}, bit -> getbit(rank - 1, bit) = 0 AND {holding} <= {count}), bit -> {holding}) AS hold,
-            transform(filter({bits}, bit -> getbit(rank, bit) = 1), bit -> shiftleft(shiftright(rank, bit), bit)) AS cover
-        ) AS ranges""",
-    )
+    hold = f"transform(filter({bits}, bit -> getbit(rank - 1, bit) = 0 AND {holding} <= {count}), bit -> {holding})"
+    cover = f"transform(filter({bits}, bit -> getbit(rank, bit) = 1), bit -> shiftleft(shiftright(rank, bit), bit))"
+    ranges = ranks.selectExpr("axis", "value", f"{struct(hold=hold, cover=cover)} AS ranges")
     memory = ranges.where("axis = 0").selectExpr("value AS ram_gb", "ranges AS ram")
     processors = ranges.where("axis = 1").selectExpr("value AS cpu_value", "ranges AS cpu")
     keyed = points.selectExpr("*", "double(cpu_benchmark) AS cpu_value")

@@ -10,7 +10,6 @@ facts, a key that only qualifying pairs share, so the work follows the size of t
 from itertools import combinations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfrank.functions.sql import array, exprs
 from shelfrank.functions.text import folded
@@ -76,7 +75,7 @@ def _candidate_pairs(sheets: DataFrame, direct_limit: int) -> DataFrame:
     shared = members.groupBy("bucket").count().where("count > 1")
     members = settle(attach(members, shared, "bucket", "inner"))
     direct = members.where(f"count <= {direct_limit}")
-    pairs = direct.selectExpr("bucket", "sheet AS a").join(direct.selectExpr("bucket", "sheet AS b"), "bucket").drop("bucket")
+    pairs = direct.selectExpr("bucket", "sheet AS a").join(direct, "bucket").selectExpr("a", "sheet AS b")
     crowded = members.where(f"count > {direct_limit}")
     if not crowded.isEmpty():
         pairs = pairs.unionByName(_pairs_by_deletion(sheets.join(crowded, "sheet", "left_semi")))
@@ -85,7 +84,8 @@ def _candidate_pairs(sheets: DataFrame, direct_limit: int) -> DataFrame:
 
 def _similar_sheets(sheets: DataFrame, direct_limit: int) -> DataFrame:
     def side(name: str) -> DataFrame:
-        return sheets.selectExpr(f"sheet AS {name}", *(f"{column} AS {column}_{name}" for column in ("facts", "size", "shards")))
+        columns = ("facts", "size", "shards")
+        return sheets.selectExpr(f"sheet AS {name}", *(f"{column} AS {column}_{name}" for column in columns))
 
     shared = " + ".join(f"IF(facts_a[{index}] = facts_b[{index}], 1, 0)" for index in range(len(_COLUMNS)))
     return (
@@ -100,9 +100,8 @@ def _similar_sheets(sheets: DataFrame, direct_limit: int) -> DataFrame:
 
 def near_duplicates(spec_sheets: DataFrame, direct_limit: int = MAX_DIRECT_BUCKET) -> DataFrame:
     """Every pair of products with enough facts each and a Jaccard similarity of 0.8 or more."""
-    described = settle(
-        spec_sheets.selectExpr("product_id", f"{array(map(folded, _COLUMNS))} AS facts")
-    ).where(f"size(array_compact(facts)) >= {LEAST_FACTS}")
+    all_facts = settle(spec_sheets.selectExpr("product_id", f"{array(map(folded, _COLUMNS))} AS facts"))
+    described = all_facts.where(f"size(array_compact(facts)) >= {LEAST_FACTS}")
     sheets = settle(
         described.groupBy("facts")
         .agg(*exprs("min(product_id) AS sheet", "count(*) AS copies"))
@@ -117,7 +116,9 @@ def near_duplicates(spec_sheets: DataFrame, direct_limit: int = MAX_DIRECT_BUCKE
         "sheet AS a", "sheet AS b", "shards AS shards_a", "shards AS shards_b", "1D AS similarity"
     )
     # The products of a much-copied sheet are spread over shards, so many tasks list its pairs.
-    owners = settle(described.join(sheets, "facts").selectExpr("sheet", "pmod(xxhash64(product_id), shards)", "product_id"))
+    owners = settle(
+        described.join(sheets, "facts").selectExpr("sheet", "pmod(xxhash64(product_id), shards)", "product_id")
+    )
     pairs = _similar_sheets(sheets, direct_limit).unionByName(identical)
     for end in "ab":
         sharded = pairs.selectExpr("*", f"explode(sequence(0, shards_{end} - 1)) AS shard_{end}")

@@ -76,7 +76,9 @@ def coverage(scored: DataFrame, features: Sequence[str]) -> DataFrame:
 
     A null scores as average, but an unknown that is stored as 0 is scored as if it were measured.
     """
-    gaps = {name: f"{name} IS NULL OR {name} = 0" if name in _ZERO_IF_UNKNOWN else f"{name} IS NULL" for name in features}
+    gaps = {
+        name: f"{name} IS NULL OR {name} = 0" if name in _ZERO_IF_UNKNOWN else f"{name} IS NULL" for name in features
+    }
     names = array(f"IF({gap}, {literal(name)}, NULL)" for name, gap in gaps.items())
     unearned = " + ".join(["0D", *(f"IF({gap}, {POINTS_PREFIX}{name}, 0)" for name, gap in gaps.items())])
     return scored.selectExpr("*", f"array_compact(CAST({names} AS ARRAY<STRING>)) AS gaps").selectExpr(

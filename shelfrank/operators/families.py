@@ -14,16 +14,19 @@ MAX_LINKS_IN_ONE_TASK = 200_000
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The smallest node becomes the root, so a retried task gives the same answer in any row order."""
     parent: dict[str, str] = {}
 
     def root(node: str) -> str:
         while (above := parent.setdefault(node, node)) != node:
-            parent[node] = node = parent[above]
+            parent[node] = parent[above]
+            node = parent[above]
         return node
 
     for batch in batches:
         for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parent[root(a)] = root(b)
+            smaller, larger = sorted([root(a), root(b)])
+            parent[larger] = smaller
     nodes = list(parent)
     yield pa.record_batch([pa.array(nodes, pa.string()), pa.array(map(root, nodes), pa.string())], ["node", "root"])
 
@@ -51,7 +54,8 @@ def connected_components(links: DataFrame, finish_below: int = MAX_LINKS_IN_ONE_
         )
     roots = links.coalesce(1).mapInArrow(_union_find, "node string, root string")
     for leaders in reversed(merges):
-        roots = attach(leaders, roots.toDF("leader", "root"), "leader").selectExpr("node", "coalesce(root, leader) AS root")
+        merged = attach(leaders, roots.toDF("leader", "root"), "leader")
+        roots = merged.selectExpr("node", "coalesce(root, leader) AS root")
     return roots
 
 
@@ -60,7 +64,8 @@ def product_families(listings: DataFrame, finish_below: int = MAX_LINKS_IN_ONE_T
     appearances = settle(
         listings.groupBy("product_id", "url", "image_url").agg(F.expr("min(IF(price > 0, price, NULL)) AS low"))
     )
-    uses = appearances.selectExpr("product_id", "posexplode(array(url, image_url)) AS (kind, address)").where("address <> ''")
+    addresses = appearances.selectExpr("product_id", "posexplode(array(url, image_url)) AS (kind, address)")
+    uses = addresses.where("address <> ''")
     # Linking each user of an address to just one of them connects the same products as all pairs.
     hubs = uses.groupBy("kind", "address").agg(*exprs("min(product_id) AS hub", "max(product_id) AS other"))
     links = (

@@ -8,7 +8,6 @@ the windows that follow hold at most one row per snapshot however hot a product
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfrank.functions.sql import array, exprs, literal, struct
 from shelfrank.functions.times import DAY_SECONDS
@@ -82,7 +81,8 @@ def price_changes(prices: DataFrame) -> DataFrame:
 
 def price_periods(prices: DataFrame) -> DataFrame:
     """One row per run of consecutive snapshots that list a product at one price."""
-    calendar = prices.select("snapshot_ts").distinct().selectExpr("*", f"lead(snapshot_ts) OVER ({_CALENDAR}) AS next_ts")
+    snapshots = prices.select("snapshot_ts").distinct()
+    calendar = snapshots.selectExpr("*", f"lead(snapshot_ts) OVER ({_CALENDAR}) AS next_ts")
     continues = f"lag(next_ts) OVER ({TIMELINE}) <=> snapshot_ts AND lag(price) OVER ({TIMELINE}) <=> price"
     return (
         prices.join(broadcast_if_small(calendar), "snapshot_ts")

@@ -120,7 +120,8 @@ def nearest_neighbors(
     reach = f"IF(size(distances) = {wanted}, array_max(distances), double('inf'))"
     seekers = at_home.selectExpr("product_id", "point", "cell AS home", f"{reach} AS reach")
     abroad = _search_cells(_cells_within_reach(seekers, levels).where("cell <> home"), residents, wanted)
-    found = at_home.unionByName(abroad).selectExpr("product_id", "point", "explode(arrays_zip(distances, ids)) AS other")
+    searches = at_home.unionByName(abroad)
+    found = searches.selectExpr("product_id", "point", "explode(arrays_zip(distances, ids)) AS other")
     closest = (
         top(found, ["product_id"], ["other.distances", "other.ids"], wanted, "place")
         .groupBy("product_id", "point")

@@ -22,12 +22,16 @@ def ranked(scored: DataFrame) -> DataFrame:
     return number_rows(scored, best_first(), "position")
 
 
-def page(scored: DataFrame, offset: int, size: int = PAGE_SIZE) -> DataFrame:
-    """The products at positions `offset` + 1 to `offset` + `size`, without sorting the rest."""
+def pages(scored: DataFrame, offset: int, count: int = 1) -> DataFrame:
+    """The `page_no` and `position` of the products on `count` pages after `offset`; the rest stay unsorted."""
     if offset < 0:
         raise ValueError(f"A page cannot start at offset {offset}.")
-    leaders = top(scored, [], best_first(), offset + size, "place")
-    return leaders.where(f"place > {offset}").selectExpr("* EXCEPT (place)", "bigint(place) AS position")
+    leaders = top(scored, [], best_first(), offset + count * PAGE_SIZE, "place")
+    return leaders.where(f"place > {offset}").selectExpr(
+        "* EXCEPT (place)",
+        "bigint(place) AS position",
+        f"int((place - 1 - {offset % PAGE_SIZE}) DIV {PAGE_SIZE} + 1) AS page_no",
+    )
 
 
 def best_per_budget(scored: DataFrame, step: int = 100, highest: int = 2900, places: int = 3) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from shelfrank.functions.spec_text import SHEET_FEATURES, derived_features
 from shelfrank.functions.sql import array, literal, named, struct
 from shelfrank.functions.text import first_match, substitute
-from shelfrank.sources.schemas import CATALOG
 
 _FIGURE = r"(?<![\d.])(\d++(?:\.\d++)?)"
 _ANY_FIGURE = r"(?<![\d.])[\d.]++"
@@ -29,7 +28,7 @@ class Reading(NamedTuple):
 
 
 def _figure(pattern: str, factor: float = 1.0) -> str:
-    """The number that stands at '#' in `pattern`, where a space matches any white space or none."""
+    """The number at '#' in `pattern`; '@' matches any other number and a space any white space or none."""
     pattern = pattern.replace(" ", r"\s*+").replace("#", _FIGURE).replace("@", _ANY_FIGURE)
     return f"double({first_match('text', pattern)}) * {literal(factor)}"
 
@@ -64,7 +63,9 @@ READINGS = {
         "dimensions", f"greatest({_figure('@ x @ x #')}, {_figure('@ x @ x @ (?:-|à) #')}) * {_LENGTH_UNIT}", 3, 100
     ),
     "weight_kg": Reading("poids", _first_of(_figure("# k"), _figure("# g", 0.001)), 0.2, 15),
-    "day": Reading("date_sortie", _first_of(_figure(r"\d{4}-\d\d?-(\d\d?)"), _figure(r"\b(\d\d?)\D\d\d?\D\d{4}")), 1, 31),
+    "day": Reading(
+        "date_sortie", _first_of(_figure(r"\d{4}-\d\d?-(\d\d?)"), _figure(r"\b(\d\d?)\D\d\d?\D\d{4}")), 1, 31
+    ),
     "month": Reading("date_sortie", _first_of(_figure(r"\d{4}-(\d\d?)"), _figure(r"\b(\d\d?)[-/.]\d{4}")), 1, 12),
     "year": Reading("date_sortie", _figure(r"\b(\d{4})\b"), 1980, 2100),
 }
@@ -105,16 +106,13 @@ def repairs(sheets: DataFrame) -> DataFrame:
 
 
 def apply_repairs(features: DataFrame, proposals: DataFrame) -> DataFrame:
-    """A feature table with the proposed values put in and the features derived from them renewed."""
+    """The whole feature table with the proposed values put in and the features derived from them renewed."""
     per_product = proposals.groupBy("product_id").agg(
         F.expr("map_from_entries(collect_list(struct(feature, repaired_value))) AS repaired")
     )
-    values = {
-        name: f"coalesce(CAST(try_element_at(repaired, {literal(name)}) AS {CATALOG[name].dataType.simpleString()}), {name})"
-        if name in READINGS
-        else name
-        for name in features.columns
-    }
-    repaired = features.join(per_product, "product_id", "left").selectExpr(*named(values))
-    derived = derived_features("cores", "screen_in", "width", "depth")
-    return repaired.selectExpr(*named({name: derived.get(name, name) for name in features.columns}))
+    types, derived = dict(features.dtypes), derived_features("cores", "screen_in", "width", "depth")
+    values = {name: f"coalesce(CAST(repaired['{name}'] AS {types[name]}), {name})" for name in READINGS}
+    repaired = features.join(per_product, "product_id", "left")
+    for replacements in (values, derived):
+        repaired = repaired.selectExpr(*named({name: replacements.get(name, name) for name in types}))
+    return repaired

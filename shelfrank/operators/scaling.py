@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.sql import array, literal
+from shelfrank.functions.sql import array, literal, named
 from shelfrank.functions.text import finite
 from shelfrank.operators.joins import broadcast_if_small
 
@@ -36,7 +36,7 @@ def _with_scaled(rows: DataFrame, values: Mapping[str, str], by: str | None, ori
         return rows
     if by is None:
         scales = _collect_scales(rows, values, origin, unit)
-        return rows.selectExpr("*", *(f"{scaled(values[name], scale)} AS {name}" for name, scale in zip(values, scales)))
+        return rows.selectExpr("*", *named(dict(zip(values, map(scaled, values.values(), scales)))))
     group_scales = rows.groupBy(by).agg(F.expr(f"{_scale_aggregates(values, origin, unit)} AS _scales"))
     columns = [
         f"try_divide(double({value}) - _scales[{index}][0], _scales[{index}][1]) AS {name}"

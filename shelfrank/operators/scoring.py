@@ -70,7 +70,8 @@ def with_scores_side_by_side(features: DataFrame, buyers: Sequence[Preferences])
 
     All buyers share the same two passes, and those with the same population share z-scores.
     """
-    prefixes = {population: f"z{index}_" for index, population in enumerate(dict.fromkeys(b.population for b in buyers))}
+    populations = sorted({buyer.population for buyer in buyers})
+    prefixes = {population: f"z{index}_" for index, population in enumerate(populations)}
     zscores = {
         prefixes[buyer.population] + feature: f"IF({buyer.population}, {feature}, NULL)"
         for buyer in buyers

@@ -3,7 +3,6 @@
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfrank.functions.extractors import leading_offer, spec_sheet
 from shelfrank.functions.sql import array, exprs, literal, struct
@@ -114,7 +113,9 @@ def changed_values(stored: DataFrame, fresh: DataFrame) -> DataFrame:
             "field",
             f"nullif({trimmed('old')}, '') AS old_value",
             f"nullif({trimmed('new')}, '') AS new_value",
-            "CASE WHEN old_value IS NULL THEN 'added' WHEN new_value IS NULL THEN 'removed' ELSE 'changed' END AS change",
+            """CASE WHEN old_value IS NULL THEN 'added'
+                    WHEN new_value IS NULL THEN 'removed'
+                    ELSE 'changed' END AS change""",
         )
         .where("NOT old_value <=> new_value")
     )

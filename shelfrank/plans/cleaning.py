@@ -75,8 +75,5 @@ def chip_name_suggestions(spark: SparkSession, data_dir: str, out_dir: str | Non
     workspace = Workspace(spark, data_dir, out_dir)
     named_chips = ", ".join(f"{literal(chip.kind)}, {chip.sheet_column}" for chip in (CPU, GPU))
     used = workspace.current("spec_sheets").selectExpr(f"explode(map({named_chips})) AS (kind, chip_name)")
-    processors, cards = (
-        workspace.current(chip.table).selectExpr(literal(chip.kind), chip.name, chip.score).toDF("kind", "chip_name", "score")
-        for chip in (CPU, GPU)
-    )
-    return suggest_names(used, processors.unionByName(cards))
+    processors, cards = (workspace.current(chip.table).selectExpr(literal(chip.kind), "*") for chip in (CPU, GPU))
+    return suggest_names(used, processors.union(cards).toDF("kind", "chip_name", "score"))

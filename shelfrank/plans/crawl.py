@@ -51,7 +51,8 @@ def chip_page_frontier(spark: SparkSession, data_dir: str, out_dir: str | None =
 def listing_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every product block of every fetched result page, raw, with why it is kept or dropped."""
     fetches = Workspace(spark, data_dir, out_dir).source("listing_pages").where("html IS NOT NULL")
-    return listings.product_blocks(listings.parse_result_pages(fetches.select("fetch_id", "html").dropDuplicates(["fetch_id"])))
+    delivered_once = fetches.select("fetch_id", "html").dropDuplicates(["fetch_id"])
+    return listings.product_blocks(listings.parse_result_pages(delivered_once))
 
 
 def spec_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -26,7 +26,8 @@ def _cross_fitted(workspace: Workspace, name: str, examples: DataFrame) -> DataF
 def fair_price_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """What each machine's specs normally cost, learned from other products. A ratio below 1 is a bargain."""
     workspace = Workspace(spark, data_dir, out_dir)
-    products = settle(catalog(workspace, ["product_id", "price", *estimates.PRICE_INPUTS], "price > 0", need_sheet=True))
+    columns = ["product_id", "price", *estimates.PRICE_INPUTS]
+    products = settle(catalog(workspace, columns, "price > 0", need_sheet=True))
     return _cross_fitted(workspace, "fair_price", estimates.price_examples(products)).selectExpr(
         "product_id",
         "price",
@@ -54,7 +55,9 @@ def market_segments(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return segmentation.assignments
 
 
-def price_drop_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None, test_days: int = 28) -> DataFrame:
+def price_drop_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, test_days: int = 28
+) -> DataFrame:
     """The chance that each recent price is followed by a lower one, learned from the time before.
 
     The quality report names the folder in which the fitted model is saved.

@@ -76,7 +76,8 @@ def product_families(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def similar_products(spark: SparkSession, data_dir: str, out_dir: str | None = None, places: int = 5) -> DataFrame:
     """For each available product, the machines closest to it in price, power, storage and size."""
-    products = settle(catalog(Workspace(spark, data_dir, out_dir), ["product_id", *LIKENESS_FEATURES], "price IS NOT NULL"))
+    workspace = Workspace(spark, data_dir, out_dir)
+    products = settle(catalog(workspace, ["product_id", *LIKENESS_FEATURES], "price IS NOT NULL"))
     return nearest_neighbors(products.dropna(), LIKENESS_FEATURES, places)
 
 

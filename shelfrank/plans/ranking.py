@@ -97,10 +97,9 @@ def rank_page(
     pages: int = 2,
 ) -> DataFrame:
     """Consecutive pages of five products from the filtered ranking, starting at `offset`."""
-    kept = scored_catalog(Workspace(spark, data_dir, out_dir), preferences, "url").where(preferences.filters.condition())
-    served = ranking.page(kept.selectExpr("product_id", "url", "score", "total", "price"), offset, pages * ranking.PAGE_SIZE)
-    page_no = f"int((position - {offset} - 1) DIV {ranking.PAGE_SIZE} + {offset // ranking.PAGE_SIZE + 1}) AS page_no"
-    return served.selectExpr(page_no, "position", "* EXCEPT (position)")
+    scored = scored_catalog(Workspace(spark, data_dir, out_dir), preferences, "url")
+    served = ranking.pages(scored.where(preferences.filters.condition()), offset, pages)
+    return served.selectExpr("page_no", "position", "product_id", "url", "score", "total", "price")
 
 
 def ranking_cards(
@@ -134,10 +133,13 @@ def fixed_rule_points(
     return rule_points(Workspace(spark, data_dir, out_dir), preferences.only(lambda rule: not rule.scaled))
 
 
-def ease_outliers(spark: SparkSession, data_dir: str, out_dir: str | None = None, feature: str = "gpu_benchmark") -> DataFrame:
+def ease_outliers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feature: str = "gpu_benchmark"
+) -> DataFrame:
     """A feature's z-scores under each of the four easings, to help a buyer pick one."""
     values = settle(catalog(Workspace(spark, data_dir, out_dir), ["product_id", feature], "price IS NOT NULL"))
-    return with_zscores(values, {"z": feature}).selectExpr("*", *(f"{ease('z', method)} AS eased_{method}" for method in EASINGS))
+    eased = (f"{ease('z', method)} AS eased_{method}" for method in EASINGS)
+    return with_zscores(values, {"z": feature}).selectExpr("*", *eased)
 
 
 def score_drivers(
@@ -168,8 +170,9 @@ def price_basis_comparison(
 ) -> DataFrame:
     """Each product's score when judged by its current, its lowest archived and its list price."""
     features = settle(catalog(Workspace(spark, data_dir, out_dir), [*preferences.columns(), *POPULATIONS]))
-    scored = scoring.with_scores_side_by_side(features, [replace(preferences, price_basis=basis) for basis in POPULATIONS])
-    return scored.selectExpr("product_id", *(f"score_{index} AS score_{basis}" for index, basis in enumerate(POPULATIONS)))
+    variants = [replace(preferences, price_basis=basis) for basis in POPULATIONS]
+    scores = (f"score_{index} AS score_{basis}" for index, basis in enumerate(POPULATIONS))
+    return scoring.with_scores_side_by_side(features, variants).selectExpr("product_id", *scores)
 
 
 def best_per_budget(

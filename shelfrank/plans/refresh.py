@@ -28,7 +28,8 @@ def _archive_listing(workspace: Workspace, crawl_ts: int | None) -> None:
         replaced = workspace.source("current_listing")
     else:
         return
-    snapshot_table(workspace, ARCHIVE).save_once(workspace.stamp("current_listing"), lambda: replaced.select(*SNAPSHOTS.names))
+    archive = snapshot_table(workspace, ARCHIVE)
+    archive.save_once(workspace.stamp("current_listing"), lambda: replaced.select(*SNAPSHOTS.names))
 
 
 def publish_listing(workspace: Workspace, max_pages: int | None = None) -> DataFrame:
@@ -44,7 +45,9 @@ def publish_listing(workspace: Workspace, max_pages: int | None = None) -> DataF
         workspace.spark,
         partial(_archive_listing, workspace, crawl_ts),
         partial(workspace.refresh, "listing_problems", label, lambda: listings.block_problems(blocks)),
-        partial(workspace.refresh, "missing_result_pages", label, lambda: listings.missing_pages(fetches, parsed, counts)),
+        partial(
+            workspace.refresh, "missing_result_pages", label, lambda: listings.missing_pages(fetches, parsed, counts)
+        ),
     )
     return table.save(listings.snapshots(blocks).selectExpr(*INPUTS["current_listing"].names), label)
 
@@ -73,7 +76,8 @@ def publish_chip_scores(workspace: Workspace, chip: chips.Chip, site: str = chip
     """The work of `refresh_cpu_scores` or `refresh_gpu_scores`, as a stage of a larger job."""
 
     def build() -> DataFrame:
-        return chips.measured_scores(workspace.current("spec_sheets"), workspace.source("chip_pages"), chip, site).drop("measured")
+        sheets, fetches = workspace.current("spec_sheets"), workspace.source("chip_pages")
+        return chips.measured_scores(sheets, fetches, chip, site).drop("measured")
 
     return workspace.refresh(chip.table, workspace.stamp("spec_sheets", "chip_pages", settings=site), build)
 
@@ -85,7 +89,9 @@ def publish_all(workspace: Workspace) -> None:
     in_parallel(workspace.spark, *(partial(publish_chip_scores, workspace, chip) for chip in (chips.CPU, chips.GPU)))
 
 
-def refresh_listing(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_pages: int | None = None) -> DataFrame:
+def refresh_listing(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_pages: int | None = None
+) -> DataFrame:
     """Publish the newest crawl as the current listing and archive the one it replaces.
 
     Also writes the blocks that had no link or an unreadable price, and the pages still to fetch.

@@ -8,7 +8,8 @@ from shelfrank.sources.workspace import Workspace
 
 def benchmark_join(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each sheet's raw chip names and the scores stored under them."""
-    return sheet_features(Workspace(spark, data_dir, out_dir), "processeur", "cpu_benchmark", "puce_graphique_dediee", "gpu_benchmark")
+    workspace = Workspace(spark, data_dir, out_dir)
+    return sheet_features(workspace, "processeur", "cpu_benchmark", "puce_graphique_dediee", "gpu_benchmark")
 
 
 def fill_defaults(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -28,7 +29,8 @@ def per_core_benchmark(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def leading_quantities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Power, memory and resolution width: the first token of each field, whatever its unit."""
-    return sheet_features(Workspace(spark, data_dir, out_dir), "pdt_max", "tdp_w", "memoire_ram", "ram_gb", "resolution", "res_width")
+    workspace = Workspace(spark, data_dir, out_dir)
+    return sheet_features(workspace, "pdt_max", "tdp_w", "memoire_ram", "ram_gb", "resolution", "res_width")
 
 
 def hybrid_drive_flag(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -88,4 +90,5 @@ def date_parts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 def component_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The chip names shortened for display."""
-    return sheet_features(Workspace(spark, data_dir, out_dir), "processeur", "cpu_label", "puce_graphique_dediee", "gpu_label")
+    workspace = Workspace(spark, data_dir, out_dir)
+    return sheet_features(workspace, "processeur", "cpu_label", "puce_graphique_dediee", "gpu_label")

@@ -17,7 +17,8 @@ def _kept_blocks(workspace: Workspace, *columns: str) -> DataFrame:
 
 def _spec_rows(workspace: Workspace) -> DataFrame:
     parsed = pages.latest_pages(workspace.source("detail_pages")).withColumn("rows", spec_rows())
-    return parsed.selectExpr("url", "posexplode(rows) AS (index, row)").selectExpr("url", "index + 1 AS position", "row.*")
+    rows = parsed.selectExpr("url", "posexplode(rows) AS (index, row)")
+    return rows.selectExpr("url", "index + 1 AS position", "row.*")
 
 
 def _measured(workspace: Workspace, chip: chips.Chip) -> DataFrame:

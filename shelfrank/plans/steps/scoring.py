@@ -20,13 +20,15 @@ def _passing(workspace: Workspace, filters: Filters) -> DataFrame:
 
 def available_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The products that get a score, with the three prices they can be judged by."""
-    return catalog(Workspace(spark, data_dir, out_dir), ["product_id", "price", "price_min", "list_price"], DEFAULTS.population)
+    workspace = Workspace(spark, data_dir, out_dir)
+    return catalog(workspace, ["product_id", "price", "price_min", "list_price"], DEFAULTS.population)
 
 
 def zscore(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How many deviations each scaled feature of each product lies from the mean."""
     zscores = {f"z_{feature}": feature for feature in scoring.scaled_features(DEFAULTS)}
-    return with_zscores(scoring_input(Workspace(spark, data_dir, out_dir), DEFAULTS), zscores).selectExpr("product_id", *zscores)
+    workspace = Workspace(spark, data_dir, out_dir)
+    return with_zscores(scoring_input(workspace, DEFAULTS), zscores).selectExpr("product_id", *zscores)
 
 
 def apply_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -36,7 +38,8 @@ def apply_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def rule_linear(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The points of the rules that are a weight times a z-score."""
-    return rule_points(Workspace(spark, data_dir, out_dir), DEFAULTS.only(lambda rule: rule.scaled and rule.kind == "linear"))
+    workspace = Workspace(spark, data_dir, out_dir)
+    return rule_points(workspace, DEFAULTS.only(lambda rule: rule.scaled and rule.kind == "linear"))
 
 
 def rule_eased(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -71,7 +74,8 @@ def rule_category(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def score_total(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The sum of each product's points."""
-    return scoring.with_points(scoring_input(Workspace(spark, data_dir, out_dir), DEFAULTS), DEFAULTS).select("product_id", "total")
+    workspace = Workspace(spark, data_dir, out_dir)
+    return scoring.with_points(scoring_input(workspace, DEFAULTS), DEFAULTS).select("product_id", "total")
 
 
 def minmax_score(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -91,12 +95,14 @@ def rank_by_score(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def filter_threshold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The available products that pass the default demands on CPU score and resolution."""
-    return _passing(Workspace(spark, data_dir, out_dir), Filters(cpu_above=DEFAULT_FILTERS.cpu_above, res_from=DEFAULT_FILTERS.res_from))
+    workspace = Workspace(spark, data_dir, out_dir)
+    return _passing(workspace, Filters(cpu_above=DEFAULT_FILTERS.cpu_above, res_from=DEFAULT_FILTERS.res_from))
 
 
 def filter_range(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The available products whose screen size is in the default range."""
-    return _passing(Workspace(spark, data_dir, out_dir), Filters(screen_from=DEFAULT_FILTERS.screen_from, screen_to=DEFAULT_FILTERS.screen_to))
+    workspace = Workspace(spark, data_dir, out_dir)
+    return _passing(workspace, Filters(screen_from=DEFAULT_FILTERS.screen_from, screen_to=DEFAULT_FILTERS.screen_to))
 
 
 def filter_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -111,5 +117,6 @@ def filter_category(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def result_projection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The columns that a buyer is shown, for the products that pass the default filters."""
-    kept = scored_catalog(Workspace(spark, data_dir, out_dir), DEFAULTS, *SHOWN_FEATURES).where(DEFAULT_FILTERS.condition())
+    workspace = Workspace(spark, data_dir, out_dir)
+    kept = scored_catalog(workspace, DEFAULTS, *SHOWN_FEATURES).where(DEFAULT_FILTERS.condition())
     return kept.selectExpr("product_id", "url", "score", *SHOWN_FEATURES, DEFAULTS.price_basis)

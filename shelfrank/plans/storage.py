@@ -35,9 +35,8 @@ def import_listing_backups(spark: SparkSession, data_dir: str, out_dir: str | No
     imported = AppendedTable(spark, workspace.path("imported_listings"), backups.IMPORTED, "snapshot_ts")
     quarantine = AppendedTable(spark, workspace.path("quarantined_records"), backups.QUARANTINED)
     files = backups.listing_backups(workspace.source("backup_files"))
-    register.save_once(
-        workspace.stamp("backup_files"), lambda: files.select("file_path").join(register.read(), "file_path", "left_anti")
-    )
+    new_files = files.select("file_path").join(register.read(), "file_path", "left_anti")
+    register.save_once(workspace.stamp("backup_files"), lambda: new_files)
     for entry in register.versions:
         if not imported.find(entry.label):
             records = settle(backups.backup_records(files.join(register.read_version(entry), "file_path", "left_semi")))
@@ -50,7 +49,8 @@ def import_listing_backups(spark: SparkSession, data_dir: str, out_dir: str | No
 def export_specs_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the raw spec table as keyed CSV, and return what reading those files gives."""
     workspace = Workspace(spark, data_dir, out_dir)
-    return KeyedCsvTable(spark, workspace.path("spec_sheets_csv"), INPUTS["spec_sheets"]).save(workspace.current("spec_sheets"))
+    table = KeyedCsvTable(spark, workspace.path("spec_sheets_csv"), INPUTS["spec_sheets"])
+    return table.save(workspace.current("spec_sheets"))
 
 
 def publish_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -61,7 +61,8 @@ def publish_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     workspace = Workspace(spark, data_dir, out_dir)
     table = snapshot_table(workspace, "listing_snapshots")
-    table.save_once(workspace.stamp("listing_history"), lambda: history.counted_listings(workspace.source("listing_history")))
+    sightings = workspace.source("listing_history")
+    table.save_once(workspace.stamp("listing_history"), lambda: history.counted_listings(sightings))
     current = workspace.current("current_listing").selectExpr(*SNAPSHOTS.names)
     table.save(current, "published")
     table.save(current, "republished")

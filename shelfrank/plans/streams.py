@@ -14,36 +14,50 @@ from shelfrank.streaming.sightings import PriceRanges, RecordLowAlerts, WeeklyBr
 DELIVERIES = 3
 
 
-def stream_listing_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_listing_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Keep a live listing current as result pages arrive, without waiting for a crawl to finish."""
     return feed(Workspace(spark, data_dir, out_dir), LiveListing, ["listing_pages"], deliveries)
 
 
-def stream_spec_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_spec_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Keep the long spec table current as product pages arrive, replacing each sheet whole."""
     return feed(Workspace(spark, data_dir, out_dir), LiveSpecs, ["detail_pages"], deliveries)
 
 
-def stream_min_price(spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_min_price(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Keep each product's lowest, highest and latest seen price current as sightings arrive."""
     return feed(Workspace(spark, data_dir, out_dir), PriceRanges, ["listing_history"], deliveries)
 
 
-def stream_record_low_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_record_low_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Raise an alert as soon as a product is seen more than 5% below every price known for it."""
     return feed(Workspace(spark, data_dir, out_dir), RecordLowAlerts, ["listing_history"], deliveries)
 
 
-def stream_weekly_brand_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_weekly_brand_prices(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Keep weekly price and availability figures per brand, late rows included."""
     return feed(Workspace(spark, data_dir, out_dir), WeeklyBrandPrices, ["listing_history"], deliveries)
 
 
-def stream_retry_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_retry_sessions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Group a page's fetches into bursts, to expose retry storms and pages that never recover."""
     return feed(Workspace(spark, data_dir, out_dir), RetrySessions, ["detail_pages"], deliveries)
 
 
-def stream_detail_followup(spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_detail_followup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
     """See whether each listed product's own page was fetched within a day of being listed."""
     return feed(Workspace(spark, data_dir, out_dir), DetailFollowUp, ["listing_pages", "detail_pages"], deliveries)

@@ -41,14 +41,16 @@ def _fields(record: str) -> str:
 def backup_records(backups: DataFrame) -> DataFrame:
     """One typed row per record of `listing_backups`; `reason` says why a bad one is bad."""
     columns = ("url", "image_url", "prix")
-    layouts = backups.selectExpr("file_path", "snapshot_ts", f"{matches('csv_text', _RECORD, 0)} AS records").selectExpr(
+    files = backups.selectExpr("file_path", "snapshot_ts", f"{matches('csv_text', _RECORD, 0)} AS records")
+    layouts = files.selectExpr(
         "*",
         f"{_fields('get(records, 0)')} AS header",
         "size(header) AS field_count",
         *(f"int(array_position(header, {literal(name)})) - 1 AS {name}_at" for name in columns),
     )
-    records = layouts.selectExpr("* EXCEPT (records, header)", "posexplode(records) AS (line, record)").where("line > 0")
-    return records.selectExpr("*", f"{_fields('record')} AS fields").selectExpr(
+    lines = layouts.selectExpr("* EXCEPT (records, header)", "posexplode(records) AS (line, record)")
+    records = lines.where("line > 0").selectExpr("*", f"{_fields('record')} AS fields")
+    return records.selectExpr(
         "file_path",
         "snapshot_ts",
         "nullif(get(fields, 0), '') AS product_id",

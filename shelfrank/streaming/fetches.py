@@ -5,7 +5,6 @@ The other two would need state for every row and keep it in saved tables instead
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfrank.functions.sql import exprs
@@ -90,7 +89,9 @@ class RetrySessions:
         failures=LONG,
         last=schema(fetched_at=TIME, fetch_id=LONG, succeeded=BOOLEAN),
     )
-    _MERGES = ("min(started_at) AS started_at", "sum(attempts) AS attempts", "sum(failures) AS failures", "max(last) AS last")
+    _MERGES = (
+        "min(started_at) AS started_at", "sum(attempts) AS attempts", "sum(failures) AS failures", "max(last) AS last"
+    )
 
     def __init__(self, workspace: Workspace):
         self._ledger = AppendedTable(workspace.spark, workspace.path("retry_session_attempts"), self._ATTEMPTS)
@@ -112,7 +113,14 @@ class RetrySessions:
         return (
             self._sessions.read()
             .where("failures > 0")
-            .selectExpr("url", "started_at", "last.fetched_at AS ended_at", "attempts", "failures", "last.succeeded AS recovered")
+            .selectExpr(
+                "url",
+                "started_at",
+                "last.fetched_at AS ended_at",
+                "attempts",
+                "failures",
+                "last.succeeded AS recovered",
+            )
         )
 
     def _merged_sessions(self, fresh: DataFrame) -> DataFrame:
@@ -184,12 +192,18 @@ class DetailFollowUp:
             .where(f"detail_at IS NULL OR detail_at > {first}")
             .selectExpr("url", "listed_at AS at", "fetch_id")
         )
-        visits = self._visits.read().where(f"at BETWEEN {first} AND {last} + {self._PATIENCE}").join(urls, "url", "left_semi")
+        recent_visits = self._visits.read().where(f"at BETWEEN {first} AND {last} + {self._PATIENCE}")
+        visits = recent_visits.join(urls, "url", "left_semi")
         mentions = events.where("fetch_id IS NOT NULL").unionByName(reopened).distinct()
         timeline = mentions.unionByName(visits.selectExpr("*", "at AS visited_at"), allowMissingColumns=True)
         latest_first = [f"{EPOCH} - at", "fetch_id IS NOT NULL", "fetch_id"]
         return (
             with_lowest_before(timeline, "url", latest_first, "visited_at", "next_visit")
             .where("fetch_id IS NOT NULL")
-            .selectExpr("fetch_id", "url", "at AS listed_at", f"IF(next_visit <= at + {self._PATIENCE}, next_visit, NULL) AS detail_at")
+            .selectExpr(
+                "fetch_id",
+                "url",
+                "at AS listed_at",
+                f"IF(next_visit <= at + {self._PATIENCE}, next_visit, NULL) AS detail_at",
+            )
         )

@@ -88,7 +88,8 @@ class RecordLowAlerts:
         label = batch_label(batch_id)
         priced = batch.where("price > 0").selectExpr("seen_id", "product_id", "snapshot_ts", "price")
         self._alerts.save_once(label, lambda: self._new_alerts(priced.distinct()))
-        fold_into(self._lows, priced.selectExpr("product_id", "price AS stored_low"), {"stored_low": "min(stored_low)"}, label)
+        lows = priced.selectExpr("product_id", "price AS stored_low")
+        fold_into(self._lows, lows, {"stored_low": "min(stored_low)"}, label)
 
     def read(self) -> DataFrame:
         """All alerts so far."""

@@ -17,18 +17,37 @@ SPONSORED = PRODUCTS[0]
 
 PRICES = [None, NAN, INF, -INF, 0.0, -5.0, 0.0004, 99.99, 100.0, 499.0, 499.0, 550.0, 899.9, 2900.0, 2900.01, 1.25e7]
 CPU_SCORES = {"Intel Core k7-1": 8900, "Intel Core k7-2": 7000, "Intel Core k5-1": 4700, "Pico 1": 0, "Z1": 3000, "": 5}
-GPU_SCORES = {"Nvidia GeForce GTX 1080 (SLI) 8 Go de mémoire vive": 10800, "GeForce GT 940": 1100, "Studio\t7": 0, "": 9}
+GPU_SCORES = {
+    "Nvidia GeForce GTX 1080 (SLI) 8 Go de mémoire vive": 10800,
+    "GeForce GT 940": 1100,
+    "Studio\t7": 0,
+    "": 9,
+}
 
 # Per column: its label on a page, well-formed values, and values that are malformed or rare.
 SPECS = {
     "marque": ("Marque", ["Dell", "Élzéa"], ["DELL", " Dell\xa0", "O'Neil \\ ${x}"]),
     "reference": ("R&eacute;f&eacute;rence", ["UX 13", "G17"], ["ux 13", "100%_"]),
-    "prix_public": ("Prix\npublic", ["1 249,90€", "999 €"], ["999 € ", "N/C", "1.299,00€", "€€5€", "0€", "1\xa0300€", "1e999"]),
-    "processeur": ("Processeur", list(CPU_SCORES)[:3], ["Pico 1", "Pico 2", "intel  core K7-1 ", "Intel Cre k7-3", "z", "Z1", "Other"]),
-    "frequence": ("Fréquence", ["4 x 2.55 à 3.8 GHz", "2 x 1.25 à 3.1 GHz"], ["0 x 1 à 2", "\xa02\tx .5 à 3. GHz", "4x2.5 GHz", "2.9 x 2,4 à 1d"]),
+    "prix_public": (
+        "Prix\npublic", ["1 249,90€", "999 €"], ["999 € ", "N/C", "1.299,00€", "€€5€", "0€", "1\xa0300€", "1e999"]
+    ),
+    "processeur": (
+        "Processeur",
+        list(CPU_SCORES)[:3],
+        ["Pico 1", "Pico 2", "intel  core K7-1 ", "Intel Cre k7-3", "z", "Z1", "Other"],
+    ),
+    "frequence": (
+        "Fréquence",
+        ["4 x 2.55 à 3.8 GHz", "2 x 1.25 à 3.1 GHz"],
+        ["0 x 1 à 2", "\xa02\tx .5 à 3. GHz", "4x2.5 GHz", "2.9 x 2,4 à 1d"],
+    ),
     "pdt_max": ("PDT (max.)", ["15 W", "45 W"], ["15W", "NaN", "+4.5e1 W", "0x1p3 W", "Infinity W"]),
     "memoire_ram": ("MÉMOIRE RAM", ["8 Go", "16 Go", "4 Go"], ["8Go", " 8  Go (max. 32 Go)", "-0.5 Go", "٨ Go"]),
-    "puce_graphique_dediee": ("Puce graphique dédiée", list(GPU_SCORES)[:2], ["Studio\t7", "Quadro 16 Go de mémoire vive", "GeForce GT 941", "GNvidiaTX 10GT 50"]),
+    "puce_graphique_dediee": (
+        "Puce graphique dédiée",
+        list(GPU_SCORES)[:2],
+        ["Studio\t7", "Quadro 16 Go de mémoire vive", "GeForce GT 941", "GNvidiaTX 10GT 50"],
+    ),
     "stockage": (
         "Stockage",
         ["512 GoSSD", '1000 GoHDD2.5"7200 tr/min 256 GoSSD'],
@@ -36,15 +55,40 @@ SPECS = {
     ),
     "resolution": ("Résolution", ["1920 x 1080", "3840 x 2160"], ["1366 x 768", "1920x1080"]),
     "taille": ("Taille", ['15.6" (39.6 cm)', '13.3" (33.8 cm)', '14" '], ['15.6"', "17.3", '12" a" b', "14 pouces"]),
-    "dimensions": ("Dimensions", ["357 x 235 x 11 - 17 mm", "310 x 216 x 13.9 mm"], ["0 x 0 x 0 mm", "380 x 256 mm", "355x240x19-? mm", "1x2x-3x9", "1x2x1e-5"]),
+    "dimensions": (
+        "Dimensions",
+        ["357 x 235 x 11 - 17 mm", "310 x 216 x 13.9 mm"],
+        ["0 x 0 x 0 mm", "380 x 256 mm", "355x240x19-? mm", "1x2x-3x9", "1x2x1e-5"],
+    ),
     "poids": ("Poids", ["2.26 kg", "980 g"], ["100 g", "99 g", "1,8 kg", "2.1 Kg", "1kkgg"]),
-    "usb": (" USB\n", ["1 Type-C Gen 2 Thunderbolt Charging", "1 Type-C Gen 1 1 Type-C Thunderbolt"], ["2 USB 3.0", "Type-C", "Type-C Gen 1"]),
+    "usb": (
+        " USB\n",
+        ["1 Type-C Gen 2 Thunderbolt Charging", "1 Type-C Gen 1 1 Type-C Thunderbolt"],
+        ["2 USB 3.0", "Type-C", "Type-C Gen 1"],
+    ),
     "composition": ("Composition", ["Aluminium, Métal", "Plastique"], ["Métal, Plastique", "métal"]),
-    "date_sortie": ("Date", ["15/02/2016", "1/1/2017"], ["31/02/2016", "2016-11-03", " 1/+2/2015/9", "01/03/2017", "1/1/99999999999", "1/1/0000", "1.0/1/2016"]),
+    "date_sortie": (
+        "Date",
+        ["15/02/2016", "1/1/2017"],
+        ["31/02/2016", "2016-11-03", " 1/+2/2015/9", "01/03/2017", "1/1/99999999999", "1/1/0000", "1.0/1/2016"],
+    ),
     "type_de_dalle": ("Type de dalle", ["IPS"], ["TN"]),
     "anti_reflets": ("Anti-reflets", ["oui", "non"], ["Oui"]),
 }
-REMARKS = [None, "", " ", 'a "b", c\\', "one\r\ntwo\nthree\rfour", "\\\"", "#1 \t", "🙂" * 20_000, "null", '""', "end\r", "\n"]
+REMARKS = [
+    None,
+    "",
+    " ",
+    'a "b", c\\',
+    "one\r\ntwo\nthree\rfour",
+    "\\\"",
+    "#1 \t",
+    "🙂" * 20_000,
+    "null",
+    '""',
+    "end\r",
+    "\n",
+]
 
 # Markup that must not be mistaken for content, or that leaves elements open.
 DECOYS = [
@@ -74,7 +118,9 @@ def _spec_value(rng, column):
 
 
 def _sheets(rng):
-    sheets = [{"product_id": product, **{column: _spec_value(rng, column) for column in SPECS}} for product in PRODUCTS[:44]]
+    sheets = [
+        {"product_id": product, **{column: _spec_value(rng, column) for column in SPECS}} for product in PRODUCTS[:44]
+    ]
     for column, (_, _, unusual) in SPECS.items():
         for sheet, value in zip(sheets[30:], unusual):
             sheet[column] = value
@@ -100,12 +146,26 @@ def _history(rng):
 
 
 def _block(rng, product):
-    opening = rng.choice(['<div class="product" id="{}">', "<DIV ID={} CLASS='new\tproduct'>", '<div title="a > b" id = "{}" class=product>'])
+    opening = rng.choice(
+        [
+            '<div class="product" id="{}">',
+            "<DIV ID={} CLASS='new\tproduct'>",
+            '<div title="a > b" id = "{}" class=product>',
+        ]
+    )
     link = f'<a class="btn white" href="/old/{_url(product).removeprefix(ROOT)}">x</a>'
-    link = rng.choice([link] * 9 + ['<a class="white">x</a>' + link, '<a class="white" href="/tablette/t.html">t</a>', ""])
-    gallery = rng.choice(['<div class="gallery"><a href="i.jpg?a=1&amp;b=2"></a></div>', '<div class="gallery"></div>', ""])
-    price = rng.choice(["1 599,90&euro;", "<b>350</b><sup>&#8364;</sup>", "499\xa0€", "0€", "720€", "N/C", "1&nbsp;300€", ""])
-    button = rng.choice([f'<a class="goto">1</a><a class="go">{price}</a><a class="go">1€</a>'] * 5 + [f'<p><a class="go">{price}', ""])
+    link = rng.choice(
+        [link] * 9 + ['<a class="white">x</a>' + link, '<a class="white" href="/tablette/t.html">t</a>', ""]
+    )
+    gallery = rng.choice(
+        ['<div class="gallery"><a href="i.jpg?a=1&amp;b=2"></a></div>', '<div class="gallery"></div>', ""]
+    )
+    price = rng.choice(
+        ["1 599,90&euro;", "<b>350</b><sup>&#8364;</sup>", "499\xa0€", "0€", "720€", "N/C", "1&nbsp;300€", ""]
+    )
+    button = rng.choice(
+        [f'<a class="goto">1</a><a class="go">{price}</a><a class="go">1€</a>'] * 5 + [f'<p><a class="go">{price}', ""]
+    )
     return f"{opening.format(product)}{gallery}{link}{button}</div>{rng.choice(DECOYS)}"
 
 
@@ -117,7 +177,11 @@ def _result_page(rng, rel):
 
 def _detail_page(rng):
     values = {label: _spec_value(rng, column) for column, (label, _, _) in SPECS.items()}
-    rows = [f'<tr><th scope="row">{label}</th><td> {value}\n</td></tr>' for label, value in values.items() if value is not None]
+    rows = [
+        f'<tr><th scope="row">{label}</th><td> {value}\n</td></tr>'
+        for label, value in values.items()
+        if value is not None
+    ]
     rows += rng.sample(
         [
             "<TR><TH class=k scope=row><b>Garantie</b></TH><TD>2&nbsp;ans\t <i>sur site</i></TD><TD>x</TD></TR>",
@@ -131,9 +195,15 @@ def _detail_page(rng):
         3,
     )
     href = rng.choice(["/go/4", "../go/4", "//host.example/4", "https://s.example/a/../b?", "sortie?o=1&amp;v=2"])
-    logo = rng.choice(['<img alt="Shop &amp; Co">', '<img alt=" SHOP &amp; co">', '<img alt="Brika">', '<img alt=" ">', "<img>"])
+    logo = rng.choice(
+        ['<img alt="Shop &amp; Co">', '<img alt=" SHOP &amp; co">', '<img alt="Brika">', '<img alt=" ">', "<img>"]
+    )
     offer = rng.choice([f'<img alt="photo"><a class="price" href="{href}">{logo}</a>', logo, '<a class="price">'])
-    results = rng.choice([f'<div class="panel"><div class="row">{offer}</div></div>'] * 5 + ['<div class="panel"></div><div class="row">'])
+    results = rng.choice(
+        [f'<div class="panel"><div class="row">{offer}</div></div>'] * 5 + [
+            '<div class="panel"></div><div class="row">'
+        ]
+    )
     table = rng.choice(["".join(rows)] * 8 + ["", "".join(rows[:4])])
     ending = rng.choice(['</table></div><table><tr><th scope="row">Poids</th><td>colis</td></tr></table>', ""])
     return f'{rng.choice(DECOYS)}<div id="results">{results}</div><div id="specs"><table>{table}{ending}'
@@ -160,7 +230,10 @@ def _numbered(rng, fetches):
 
 
 def _listing_pages(rng):
-    last_pages = {ROOT: " 4 nofollow", **{f"http://shop.example/{index}/": rel for index, rel in enumerate(["+2", "0", "2.0", None])}}
+    last_pages = {
+        ROOT: " 4 nofollow",
+        **{f"http://shop.example/{index}/": rel for index, rel in enumerate(["+2", "0", "2.0", None])},
+    }
     fetches = []
     for crawl_ts in CRAWLS:
         for root, rel in last_pages.items():
@@ -171,14 +244,18 @@ def _listing_pages(rng):
                 url = root if page_no is None else f"{root}{page_no}"
                 fetches += [{**page, **attempt, "page_no": page_no, "url": url} for attempt in attempts]
     down = "http://shop.example/down/"
-    return _numbered(rng, [*fetches, {"catalog_url": down, "url": down, "crawl_ts": CRAWLS[-1], "fetched_at": _time(CRAWLS[-1])}])
+    return _numbered(
+        rng, [*fetches, {"catalog_url": down, "url": down, "crawl_ts": CRAWLS[-1], "fetched_at": _time(CRAWLS[-1])}]
+    )
 
 
 def _detail_pages(rng):
     fetches = [
         {**attempt, "url": _url(product)}
         for product in PRODUCTS[:55]
-        for attempt in _attempts(rng, CRAWLS[0], lambda: _detail_page(rng), 50 if product == SPONSORED else rng.randint(1, 3))
+        for attempt in _attempts(
+            rng, CRAWLS[0], lambda: _detail_page(rng), 50 if product == SPONSORED else rng.randint(1, 3)
+        )
     ]
     return _numbered(rng, fetches)
 
@@ -199,27 +276,59 @@ def _chip_pages(rng):
         ("gpu?name=GNvidiaTX+1050", 0, _chip_page(4445)),
     ]
     return _numbered(
-        rng, [{"url": f"http://chips.example/{path}", "fetched_at": _time(CRAWLS[0] + at), "html": html} for path, at, html in pages]
+        rng, [
+            {"url": f"http://chips.example/{path}", "fetched_at": _time(CRAWLS[0] + at), "html": html}
+            for path, at, html in pages
+        ]
     )
 
 
 def _backup_files():
     header = ",url,image_url,prix\n"
     return [
-        ("b/listing_100.csv", header + 'p1,"u,1","say ""hi""",9.5\n\np1,"u,1",,N/C\np1,"u,1",,N/C\n,u,i,1\np2,u\np3,u,i,1,extra\n'),
-        ("b/listing_old_0200.csv", ',prix,url\r\np1," 1e2 ", u \r\np2,"1 099,90","two\r\nlines"\r\n\r\n"",1,u\r\np4,nan,""'),
+        (
+            "b/listing_100.csv",
+            header + 'p1,"u,1","say ""hi""",9.5\n\np1,"u,1",,N/C\np1,"u,1",,N/C\n,u,i,1\np2,u\np3,u,i,1,extra\n',
+        ),
+        (
+            "b/listing_old_0200.csv",
+            ',prix,url\r\np1," 1e2 ", u \r\np2,"1 099,90","two\r\nlines"\r\n\r\n"",1,u\r\np4,nan,""',
+        ),
         ("listing_300.csv", header + 'p5,15.6" x,\\,-0\np6,"' + 'long ""text"" ' * 5000 + '",,1e999\np7,"cut off'),
         ("b/listing_400.csv", ""),
         ("b/listing_500.csv", header),
-        *((path, header + "p9,u,i,1\n") for path in ("listing_1/cpu_1.csv", "b/Listing_1.csv", "b/listing_1.csv.tmp", "b/listing_x.csv")),
+        *(
+            (path, header + "p9,u,i,1\n")
+            for path in ("listing_1/cpu_1.csv", "b/Listing_1.csv", "b/listing_1.csv.tmp", "b/listing_x.csv")
+        ),
     ]
 
 
 def _profiles():
     return [
-        {"profile_id": 1, "price_basis": "price_min", "cpu_above": 3000, "screen_from": 13.3, "screen_to": 15.6, "page_start": 3},
-        {"profile_id": 2, "price_basis": "list_price", "brand_not": "Dell", "type_c_pattern": r"Gen \d|^$", "page_start": -4},
-        {"profile_id": 3, "price_basis": "price", "gpu_above": 0, "res_from": 1920, "model_has": "UX", "url_lacks": "shared"},
+        {
+            "profile_id": 1,
+            "price_basis": "price_min",
+            "cpu_above": 3000,
+            "screen_from": 13.3,
+            "screen_to": 15.6,
+            "page_start": 3,
+        },
+        {
+            "profile_id": 2,
+            "price_basis": "list_price",
+            "brand_not": "Dell",
+            "type_c_pattern": r"Gen \d|^$",
+            "page_start": -4,
+        },
+        {
+            "profile_id": 3,
+            "price_basis": "price",
+            "gpu_above": 0,
+            "res_from": 1920,
+            "model_has": "UX",
+            "url_lacks": "shared",
+        },
         {"profile_id": 4, "price_basis": "price", "type_c_pattern": "Gen ("},
         {"profile_id": 5, "price_basis": "cheapest"},
         {"profile_id": 6, "price_basis": "list_price", "brand_is": "O'Neil \\ ${x}"},
@@ -264,11 +373,16 @@ def tables(seed=7):
         "detail_pages": _detail_pages(rng),
         "chip_pages": _chip_pages(rng),
         "listing_history": _history(rng),
-        "current_listing": [(product, _url(product), _image(rng, product), price, LISTING_TS) for product, price in zip(PRODUCTS, prices)],
+        "current_listing": [
+            (product, _url(product), _image(rng, product), price, LISTING_TS)
+            for product, price in zip(PRODUCTS, prices)
+        ],
         "spec_sheets": _sheets(rng),
         "cpu_scores": list(CPU_SCORES.items()),
         "gpu_scores": list(GPU_SCORES.items()),
-        "image_files": [(name, rng.choice([0, 9000]), _time(START_TS)) for name in [*files, ".jpg", "gone.jpg", PRODUCTS[3]]],
+        "image_files": [
+            (name, rng.choice([0, 9000]), _time(START_TS)) for name in [*files, ".jpg", "gone.jpg", PRODUCTS[3]]
+        ],
         "backup_files": _backup_files(),
         "buyer_profiles": _profiles(),
         "scoring_rules": _rules(),

@@ -116,7 +116,9 @@ def page_counts(folder):
 
 
 def wanted_pages(folder):
-    return [(*catalog, page_no) for catalog, count in sorted(page_counts(folder).items()) for page_no in range(1, count + 1)]
+    return [
+        (*catalog, page_no) for catalog, count in sorted(page_counts(folder).items()) for page_no in range(1, count + 1)
+    ]
 
 
 def newest_crawl(folder):
@@ -159,7 +161,9 @@ def specs(html):
     for row in tree(html).first("div", id="specs").select("tr"):
         label, value = (row.first("th", scope="row").text or "").replace("\n", " ").strip(), row.first("td").text
         if label:
-            sheet[re.sub(r"[().]", "", label.lower().replace(" ", "_"))] = value and re.sub("[\n\t\xa0]", " ", value).strip()
+            sheet[re.sub(r"[().]", "", label.lower().replace(" ", "_"))] = value and re.sub(
+                "[\n\t\xa0]", " ", value
+            ).strip()
     return sheet
 
 
@@ -194,6 +198,8 @@ def gpu_scores(folder, names):
     pages = pages_by_url(folder, "chip_pages")
     for name in {name or "" for name in names}:
         model = name.replace("GT ", "").replace("\t", "")
-        url = "http://chips.example/gpu?name=" + re.sub("[0-9] Go de mémoire vive", "", model.replace(" (SLI)", "")).replace(" ", "+")
+        url = "http://chips.example/gpu?name=" + re.sub(
+            "[0-9] Go de mémoire vive", "", model.replace(" (SLI)", "")
+        ).replace(" ", "+")
         figure = integer(_score_cells(pages, url)[-1].first("span").text) or 0
         yield name, url, int(figure * (1.2 if "(SLI)" in model else 1) * (0.9 if re.search("10[5-8]0", model) else 1))

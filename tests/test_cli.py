@@ -17,15 +17,25 @@ def test_help_lists_every_job(capsys):
 
 def test_ranking_takes_a_price_basis_weights_and_filters(spark, awkward_tables, tmp_path):
     settings = tmp_path / "buyer.json"
-    settings.write_text(json.dumps({"rules": [{"feature": "chosen_price", "kind": "linear", "weight": 1}], "filters": {"res_from": 9000}}))
+    settings.write_text(
+        json.dumps(
+            {"rules": [{"feature": "chosen_price", "kind": "linear", "weight": 1}], "filters": {"res_from": 9000}}
+        )
+    )
     options = "--price-basis price --weight chosen_price=-1 --filter res_from= --filter brand_is=Dell".split()
-    main(["rank_catalog", "--input", awkward_tables, "--output", str(tmp_path), "--preferences", str(settings), *options])
+    main(
+        ["rank_catalog", "--input", awkward_tables, "--output", str(tmp_path), "--preferences", str(settings), *options]
+    )
     ranked = sorted(Workspace(spark, awkward_tables, tmp_path).table("ranking").read().collect())
-    wanted = [row for row in stated_rows(awkward_tables, "clean_catalog") if row.brand == "Dell" and row.price is not None]
+    wanted = [
+        row for row in stated_rows(awkward_tables, "clean_catalog") if row.brand == "Dell" and row.price is not None
+    ]
     assert [(row.price, row.product_id) for row in ranked] == sorted((row.price, row.product_id) for row in wanted)
 
 
-@pytest.mark.parametrize("option", ["--weight=battery=1", "--weight=cores=much", "--filter=colour=red", "--filter=res_from=wide"])
+@pytest.mark.parametrize(
+    "option", ["--weight=battery=1", "--weight=cores=much", "--filter=colour=red", "--filter=res_from=wide"]
+)
 def test_a_mistaken_option_is_a_usage_error(option):
     with pytest.raises(SystemExit, match="2"):
         main(["rank_catalog", "--input", "unused", option])

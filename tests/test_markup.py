@@ -30,7 +30,9 @@ def test_lookups_agree_with_a_full_tree(html):
 
 def test_an_absent_element_answers_with_nothing():
     page = Page("<p>text")
-    assert (page.all(None, "p"), page.first(None, "p"), page.attribute(None, "id"), page.text(None)) == ([], None, None, None)
+    assert (
+        page.all(None, "p"), page.first(None, "p"), page.attribute(None, "id"), page.text(None)
+    ) == ([], None, None, None)
 
 
 def test_an_unquoted_value_may_end_in_a_slash():

@@ -42,7 +42,9 @@ def test_top_is_the_same_for_shallow_and_deep_cuts(frame, rows, configure, by, t
 
 def test_lowest_before(frame, rows):
     expected = [
-        (*row, min((value for key, _, value in rows[: row[1]] if key == row[0] and value is not None), default=None)) for row in rows
+        (
+            *row, min((value for key, _, value in rows[: row[1]] if key == row[0] and value is not None), default=None)
+        ) for row in rows
     ]
     assert_rows(ordering.with_lowest_before(frame, "key", ["id"], "value", "low"), expected)
 
@@ -54,7 +56,9 @@ def test_weighted_medians(frame, rows):
 
 
 def test_a_catalog_of_many_pages_is_spelled_out_exactly(spark):
-    counts = small_frame(spark, [(1, "big/", 20_001), (1, "none/", 0)], schema(crawl_ts=LONG, catalog_url=TEXT, last_page=INT))
+    counts = small_frame(
+        spark, [(1, "big/", 20_001), (1, "none/", 0)], schema(crawl_ts=LONG, catalog_url=TEXT, last_page=INT)
+    )
     summary = wanted_pages(counts).selectExpr("count(*)", "count(DISTINCT page_no)", "min(page_no)", "max(page_no)")
     assert_rows(summary, [(20_001, 20_001, 1, 20_001)])
 
@@ -62,8 +66,13 @@ def test_a_catalog_of_many_pages_is_spelled_out_exactly(spark):
 def test_tiers_when_power_costs_money_and_most_products_are_unbeaten(spark):
     rng = random.Random(4)
     powers = [(rng.randrange(40), rng.randrange(9), rng.randrange(20) / 2) for _ in range(300)]
-    products = [(f"p{index}", float(sum(power) + rng.randrange(1, 12)), *power) for index, power in enumerate(powers + powers[:40])]
-    frame = small_frame(spark, products, schema(product_id=TEXT, price=DOUBLE, cpu_benchmark=LONG, gpu_benchmark=LONG, ram_gb=DOUBLE))
+    products = [
+        (f"p{index}", float(sum(power) + rng.randrange(1, 12)), *power)
+        for index, power in enumerate(powers + powers[:40])
+    ]
+    frame = small_frame(
+        spark, products, schema(product_id=TEXT, price=DOUBLE, cpu_benchmark=LONG, gpu_benchmark=LONG, ram_gb=DOUBLE)
+    )
 
     def beats(one, other):
         return one[1:] != other[1:] and one[1] <= other[1] and all(a >= b for a, b in zip(one[2:], other[2:]))

@@ -69,7 +69,9 @@ def test_spec_refresh_leaves_one_new_version_and_one_backup(spark, awkward_table
     assert_rows(table.read_version(backup), [vars(row).values() for row in read_table(awkward_tables, "spec_sheets")])
     assert_table(saved("image_manifest"), stated(awkward_tables, "image_download_manifest"))
     with_specs = by_hand.sheets_by_url(awkward_tables)
-    without = [(row.product_id, row.url) for row in read_table(awkward_tables, "current_listing") if row.url not in with_specs]
+    without = [
+        (row.product_id, row.url) for row in read_table(awkward_tables, "current_listing") if row.url not in with_specs
+    ]
     assert_rows(saved("products_without_specs"), without)
 
 
@@ -88,8 +90,10 @@ def test_a_first_rebuild_needs_only_pages_and_resumes_after_a_stop(spark, awkwar
 def test_each_refresh_turns_the_listing_before_it_into_history(spark, tmp_path):
     fetches = []
     for crawl_ts, price in enumerate([500, 400, 300]):
-        html = f'<div class=product id=p1><a class=white href=p1></a><a class=go>{price}€</a></div><a aria-label=Next rel=1>'
-        fetches += [(len(fetches) + index, "/", "/", page_no, crawl_ts, NOON, html) for index, page_no in enumerate([None, 1])]
+        html = f"<a aria-label=Next rel=1></a><div class=product id=p1><a class=white href=p1></a><a class=go>{price}€"
+        fetches += [
+            (len(fetches) + index, "/", "/", page_no, crawl_ts, NOON, html) for index, page_no in enumerate([None, 1])
+        ]
         tables = write_tables(tmp_path / "pages", listing_pages=fetches)
         refresh.refresh_listing(spark, tables, tmp_path / "out")
     assert_rows(prices.historical_min_price(spark, tables, tmp_path / "out"), [("p1", 300.0, 400.0, 2)])
@@ -116,7 +120,9 @@ def test_min_prices_resume_and_take_in_a_load_that_grew(spark, awkward_tables, t
     with stopped_before_commit("monthly_min_prices", 2):
         storage.merge_min_prices(spark, partial, tmp_path / "out")
     storage.merge_min_prices(spark, partial, tmp_path / "out")
-    assert_table(storage.merge_min_prices(spark, awkward_tables, tmp_path / "out"), stated(awkward_tables, "merge_min_prices"))
+    assert_table(
+        storage.merge_min_prices(spark, awkward_tables, tmp_path / "out"), stated(awkward_tables, "merge_min_prices")
+    )
     applied = commits(tmp_path / "out")
     storage.merge_min_prices(spark, awkward_tables, tmp_path / "out")
     assert commits(tmp_path / "out") == applied
@@ -128,7 +134,9 @@ def test_a_file_is_imported_once_even_if_more_arrive_during_a_stop(spark, tmp_pa
     with stopped_before_commit("imported_listings", 1):
         storage.import_listing_backups(spark, write_tables(tmp_path / "in", backup_files=files[:1]), tmp_path / "out")
     for _ in range(2):
-        imported = storage.import_listing_backups(spark, write_tables(tmp_path / "in", backup_files=files), tmp_path / "out")
+        imported = storage.import_listing_backups(
+            spark, write_tables(tmp_path / "in", backup_files=files), tmp_path / "out"
+        )
         assert_rows(imported.select("snapshot_ts", "url"), [(1, "a"), (2, "b")])
     quarantined = spark.read.parquet(str(tmp_path / "out" / "quarantined_records")).select("record", "reason")
     assert_rows(quarantined, [("p2", "too_few_fields"), ("p3,a,b", "too_many_fields"), (",a", "no_id")])
@@ -145,13 +153,22 @@ def test_quality_counts_add_up_to_the_quarantine(spark, awkward_tables, tmp_path
     unreadable = Counter(row.field for row in cleaning.spec_quality_audit(spark, awkward_tables, tmp_path).collect())
     sheets = read_table(awkward_tables, "spec_sheets")
     expected = [
-        (field, len(sheets), sum(not (getattr(sheet, field) or "").strip() for sheet in sheets), count) for field, count in unreadable.items()
+        (
+            field, len(sheets), sum(not (getattr(sheet, field) or "").strip() for sheet in sheets), count
+        ) for field, count in unreadable.items()
     ]
     assert_rows(saved("spec_field_quality"), expected)
 
 
 def test_every_unusable_setting_is_reported(spark, awkward_tables):
-    reasons = ["unknown_kind", "unknown_feature", *["kind_unfit_for_type"] * 2, "missing_weight", "missing_threshold", "missing_terms"]
+    reasons = [
+        "unknown_kind",
+        "unknown_feature",
+        *["kind_unfit_for_type"] * 2,
+        "missing_weight",
+        "missing_threshold",
+        "missing_terms",
+    ]
     expected = [(3, rule_id, reason) for rule_id, reason in enumerate(reasons, start=12)]
     expected += [(99, 20, "unknown_profile"), (4, None, "invalid_pattern"), (5, None, "unknown_price_basis")]
     assert_rows(buyers.settings_audit(spark, awkward_tables), expected)
@@ -184,7 +201,9 @@ def test_a_stateful_stream_resumes_and_sets_failed_fetches_aside(spark, awkward_
     [(PriceRanges, [("p1", 3, 80.0, 100.0, 9, 80.0)]), (RecordLowAlerts, [(2, "p1", 9, 80.0, 100.0)])],
 )
 def test_a_sighting_delivered_again_in_a_later_batch_counts_once(spark, tmp_path, job_type, expected):
-    first, second, late = [(seen_id, "p1", "u", None, price, ts, NOON) for seen_id, price, ts in [(1, 100, 8), (2, 80, 9), (3, 90, 1)]]
+    first, second, late = [
+        (seen_id, "p1", "u", None, price, ts, NOON) for seen_id, price, ts in [(1, 100, 8), (2, 80, 9), (3, 90, 1)]
+    ]
     job = job_type(Workspace(spark, tmp_path, tmp_path))
     for batch_id, rows in enumerate([[first, second], [], [second, late, late]]):
         job.apply(small_frame(spark, rows, INPUTS["listing_history"]), batch_id)
@@ -192,7 +211,9 @@ def test_a_sighting_delivered_again_in_a_later_batch_counts_once(spark, tmp_path
 
 
 def test_a_late_fetch_joins_two_sessions(spark, tmp_path):
-    job, attempts = RetrySessions(Workspace(spark, tmp_path, tmp_path)), schema(fetch_id=LONG, url=TEXT, fetched_at=TIME, succeeded=BOOLEAN)
+    job, attempts = RetrySessions(Workspace(spark, tmp_path, tmp_path)), schema(
+        fetch_id=LONG, url=TEXT, fetched_at=TIME, succeeded=BOOLEAN
+    )
     half_hour = timedelta(minutes=30)
     job.apply(small_frame(spark, [(1, "u", NOON, False), (2, "u", NOON + 2 * half_hour, True)], attempts), 0)
     assert_rows(job.read(), [("u", NOON, NOON, 1, 1, False)])
@@ -203,7 +224,9 @@ def test_a_late_fetch_joins_two_sessions(spark, tmp_path):
 def test_a_folder_is_streamed_in_place_as_files_arrive(spark, awkward_tables, tmp_path):
     sightings = awkward.tables()["listing_history"]
     for part in (sightings[:400], sightings[300:]):
-        small_frame(spark, part, INPUTS["listing_history"]).write.parquet(f"{tmp_path}/in/listing_history.parquet", "append")
+        small_frame(spark, part, INPUTS["listing_history"]).write.parquet(
+            f"{tmp_path}/in/listing_history.parquet", "append"
+        )
         result = streams.stream_min_price(spark, tmp_path / "in", tmp_path / "out", deliveries=0)
     assert_table(result, stated(awkward_tables, "stream_min_price"))
     assert commits(tmp_path / "out")["price_ranges"] == 2

@@ -25,7 +25,9 @@ def pairs(spark):
 
 def test_a_failed_write_is_never_read_or_reused(spark, pairs, tmp_path):
     with pytest.raises(Exception, match="stopped"):
-        SavedTable(spark, str(tmp_path)).save(pairs((1, "a")).selectExpr("key", "string(raise_error('stopped')) AS value"))
+        SavedTable(spark, str(tmp_path)).save(
+            pairs((1, "a")).selectExpr("key", "string(raise_error('stopped')) AS value")
+        )
     pairs((2, "written but not committed")).write.parquet(str(tmp_path / "version=5"))
     table = SavedTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
@@ -79,7 +81,9 @@ def test_a_wrong_input_schema_is_named(spark, tmp_path):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings, checkpoints):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: checkpoints))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: checkpoints)
+        )
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}, "hdfs:///shared/app")) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -68,7 +68,10 @@ def test_zscores_have_mean_zero_and_deviation_one(spark, awkward_tables):
 
 
 def test_listing_steps(spark, awkward_tables):
-    assert_rows(crawl.page_count(spark, awkward_tables), [(*key, count) for key, count in by_hand.page_counts(awkward_tables).items()])
+    assert_rows(
+        crawl.page_count(spark, awkward_tables),
+        [(*key, count) for key, count in by_hand.page_counts(awkward_tables).items()],
+    )
     pages, newest = by_hand.result_pages(awkward_tables), by_hand.newest_crawl(awkward_tables)
     kept = [
         ((*key[1:], position, product), href, url, price_text, price)
@@ -85,10 +88,15 @@ def test_listing_steps(spark, awkward_tables):
 
 def test_spec_steps(spark, awkward_tables):
     sheets, listing = by_hand.sheets_by_url(awkward_tables), read_table(awkward_tables, "current_listing")
-    pages = {url: (fetch.fetch_id, fetch.html) for url, fetch in by_hand.pages_by_url(awkward_tables, "detail_pages").items()}
+    pages = {
+        url: (fetch.fetch_id, fetch.html) for url, fetch in by_hand.pages_by_url(awkward_tables, "detail_pages").items()
+    }
     looked_up = [(row.url, row.product_id, *pages.get(row.url, (None, None))) for row in listing]
     assert_rows(extraction.page_lookup(spark, awkward_tables), looked_up)
-    assert_rows(extraction.spec_pivot(spark, awkward_tables), [(url, *by_hand.spec_values(sheet)) for url, sheet in sheets.items()])
+    assert_rows(
+        extraction.spec_pivot(spark, awkward_tables),
+        [(url, *by_hand.spec_values(sheet)) for url, sheet in sheets.items()],
+    )
     joined = extraction.listing_specs_join(spark, awkward_tables).drop("url", "image_url", "snapshot_ts")
     assert_rows(joined, [(row.product_id, row.price, *by_hand.spec_values(sheets.get(row.url, {}))) for row in listing])
 
@@ -98,7 +106,9 @@ def test_spec_steps(spark, awkward_tables):
     }
     wordings = Counter((row.raw_label, row.label) for row in rows)
     assert wordings["PDT (max.)", "pdt_max"] > 0
-    assert_rows(extraction.normalize_columns(spark, awkward_tables), [(*wording, count) for wording, count in wordings.items()])
+    assert_rows(
+        extraction.normalize_columns(spark, awkward_tables), [(*wording, count) for wording, count in wordings.items()]
+    )
 
 
 def test_chip_steps(spark, awkward_tables):
@@ -125,7 +135,9 @@ def test_table_steps(spark, awkward_tables):
 
     archived = grouped(counted, lambda row: row.product_id)
     joined = [
-        (row.product_id, row.price, old and old.snapshot_ts, old and old.price) for row in listing for old in archived[row.product_id] or [None]
+        (
+            row.product_id, row.price, old and old.snapshot_ts, old and old.price
+        ) for row in listing for old in archived[row.product_id] or [None]
     ]
     assert_rows(table_steps.price_history_join(spark, awkward_tables), joined)
     last_known = {row.product_id: row for row in sorted(counted + listing, key=lambda row: row.snapshot_ts)}

@@ -29,7 +29,9 @@ def test_import_listing_backups(spark, tables):
         records = [record for record in csv.reader(io.StringIO(file.csv_text, newline="")) if record]
         for record in records[1:] if name else ():
             if len(record) == len(records[0]) and record[0]:
-                url, image, price = (dict(zip(records[0], record)).get(key) or None for key in ("url", "image_url", "prix"))
+                url, image, price = (
+                    dict(zip(records[0], record)).get(key) or None for key in ("url", "image_url", "prix")
+                )
                 expected.append((file.file_path, int(name[1]), record[0], url, image, by_hand.number(price)))
     assert_rows(storage.import_listing_backups(spark, tables), expected)
 
@@ -93,7 +95,11 @@ def test_product_families(spark, tables):
 def test_families_contract_a_long_chain_and_a_hub_without_a_final_task(spark, spread_out):
     chain = [(f"c{step:03}", f"page{step // 2}", f"photo{(step + 1) // 2}", 1.0 + step) for step in range(60)]
     hub = [(f"h{spoke}", f"own{spoke}", "placeholder", None) for spoke in range(30)]
-    listings = small_frame(spark, [*chain, *hub, ("alone", "photo3", "", 0.0)], schema(product_id=TEXT, url=TEXT, image_url=TEXT, price=DOUBLE))
+    listings = small_frame(
+        spark,
+        [*chain, *hub, ("alone", "photo3", "", 0.0)],
+        schema(product_id=TEXT, url=TEXT, image_url=TEXT, price=DOUBLE),
+    )
     assert_rows(product_families(listings, finish_below=0), _families(listings.collect()))
 
 
@@ -121,7 +127,9 @@ def test_clipping_snapshots_too_large_for_one_task(spark, awkward_tables):
 
 def _near_duplicates(sheets):
     facts = {
-        sheet.product_id: {(column, text) for column in SPEC_LABELS if (text := (getattr(sheet, column) or "").strip().lower())}
+        sheet.product_id: {
+            (column, text) for column in SPEC_LABELS if (text := (getattr(sheet, column) or "").strip().lower())
+        }
         for sheet in sheets
     }
     for a, b in combinations(sorted(product for product in facts if len(facts[product]) >= 12), 2):
@@ -162,7 +170,10 @@ def _assert_nearest(result, values, count):
 
 
 def test_similar_products(spark, tables):
-    values = {row.product_id: [getattr(row, name) for name in market.LIKENESS_FEATURES] for row in stated_rows(tables, "clean_catalog")}
+    values = {
+        row.product_id: [getattr(row, name) for name in market.LIKENESS_FEATURES]
+        for row in stated_rows(tables, "clean_catalog")
+    }
     complete = {product: point for product, point in values.items() if None not in point}
     _assert_nearest(market.similar_products(spark, tables), complete, 5)
 
@@ -174,5 +185,9 @@ def test_neighbors_across_many_cells_with_ties_and_a_crowd(spark, spread_out, pr
         f"p{index}": [0.5, 1.0, 7.0] if index % 3 == 0 else [random.lognormal(), float(random.integers(3)), 7.0]
         for index in range(products)
     }
-    rows = small_frame(spark, [(product, *point) for product, point in values.items()], schema(product_id=TEXT, x=DOUBLE, y=DOUBLE, z=DOUBLE))
+    rows = small_frame(
+        spark,
+        [(product, *point) for product, point in values.items()],
+        schema(product_id=TEXT, x=DOUBLE, y=DOUBLE, z=DOUBLE),
+    )
     _assert_nearest(nearest_neighbors(rows, ["x", "y", "z"], 5, cell_size), values, 5)

@@ -42,7 +42,9 @@ REPAIRS = [
 
 def test_repairs(spark, tmp_path):
     tables = write_tables(tmp_path, spec_sheets=[{"product_id": text, field: text} for field, text, _ in REPAIRS])
-    expected = [(field, text, feature, float(value)) for field, text, values in REPAIRS for feature, value in values.items()]
+    expected = [
+        (field, text, feature, float(value)) for field, text, values in REPAIRS for feature, value in values.items()
+    ]
     assert_rows(cleaning.repair_spec_values(spark, tables).drop("product_id", "strict_value"), expected)
 
 
@@ -75,12 +77,20 @@ def test_labels_are_unified_by_wording_or_by_telling_values(spark):
         "port_n°_1": ["USB"],
         "port_n°_2": ["USB"],
     }
-    pairs = small_frame(spark, [(label, value) for label, seen in values.items() for value in seen], schema(label=TEXT, value=TEXT))
-    moved = {"teinte": ("couleur", "values"), "teintes": ("couleur", "wording"), "dalle_type": ("type_de_dalle", "wording")}
+    pairs = small_frame(
+        spark, [(label, value) for label, seen in values.items() for value in seen], schema(label=TEXT, value=TEXT)
+    )
+    moved = {
+        "teinte": ("couleur", "values"),
+        "teintes": ("couleur", "wording"),
+        "dalle_type": ("type_de_dalle", "wording"),
+    }
     expected = [(label, *moved.get(label, (label, None)), len(seen)) for label, seen in values.items()]
     assert_rows(unify_labels(pairs).drop("wordings"), expected)
 
 
 def test_only_true_synonyms_are_unified_in_the_sample_pages(spark, sample_tables):
-    moved = crawl.unify_spec_labels(spark, sample_tables).where("label <> unified_label").select("label", "unified_label")
+    moved = crawl.unify_spec_labels(spark, sample_tables).where("label <> unified_label").select(
+        "label", "unified_label"
+    )
     assert_rows(moved, [("coloris", "couleur"), ("autonomie_annoncée", "autonomie_max")])

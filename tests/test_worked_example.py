@@ -23,12 +23,22 @@ SHEETS = {
     "pdt_max": ["45 W", "15 W", "45 W", "6 W"],
     "memoire_ram": ["16 Go", "8 Go", "32 Go", "4 Go"],
     "puce_graphique_dediee": [CARDS[0], None, CARDS[1], None],
-    "stockage": ["512 GoSSD", "256 GoSSD", '1000 GoHDD2.5"7200 tr/min 256 GoSSD', '500 GoHDD2.5"5400 tr/min (8 Go cache SSD)'],
+    "stockage": [
+        "512 GoSSD",
+        "256 GoSSD",
+        '1000 GoHDD2.5"7200 tr/min 256 GoSSD',
+        '500 GoHDD2.5"5400 tr/min (8 Go cache SSD)',
+    ],
     "resolution": ["3840 x 2160", "1920 x 1080", "1920 x 1080", "1366 x 768"],
     "taille": ['15.6" (39.6 cm)', '13.3" (33.8 cm)', '17.3" (43.9 cm)', '14" (35.6 cm)'],
     "dimensions": ["357 x 235 x 11 - 17 mm", "310 x 216 x 13.9 mm", "428 x 287 x 49 mm", None],
     "poids": ["2 kg", "980 g", "4.1 kg", None],
-    "usb": ["2 USB 3.0 1 Type-C Gen 2 Thunderbolt Charging", "1 Type-C Gen 1 1 Type-C Thunderbolt", "1 Type-C Gen 2 Thunderbolt", None],
+    "usb": [
+        "2 USB 3.0 1 Type-C Gen 2 Thunderbolt Charging",
+        "1 Type-C Gen 1 1 Type-C Thunderbolt",
+        "1 Type-C Gen 2 Thunderbolt",
+        None,
+    ],
     "composition": ["Aluminium", "Métal, Plastique", "Plastique", None],
 }
 ARCHIVED = {"p1": [1699, 1499], "p2": [949, None], "p3": [3100, 2999], "p5": [700], "p9": [100]}
@@ -43,7 +53,9 @@ def example(tmp_path_factory):
         tmp_path_factory.mktemp("example"),
         current_listing=[(product, URLS.get(product, product), None, price, 9) for product, price in CURRENT.items()],
         listing_history=[
-            (seen_id, product, product, None, price, day, datetime(2017, 7, 1)) for seen_id, (product, price, day) in enumerate(sightings)
+            (
+                seen_id, product, product, None, price, day, datetime(2017, 7, 1)
+            ) for seen_id, (product, price, day) in enumerate(sightings)
         ],
         spec_sheets=[dict(zip(SHEETS, values)) for values in zip(*SHEETS.values())],
         cpu_scores=[("Intel Core k7", 8900), ("Intel Core k5", 4700), ("Pico", 0)],
@@ -119,7 +131,10 @@ def test_cards_escape_scraped_text_and_link_only_to_web_addresses(spark, example
 def test_own_rules_and_a_later_page(spark, example):
     rules = [Rule("ram_gb", "formula", 1, formula="least({x}, 16)"), Rule("chosen_price", "linear", -0.001)]
     page = ranking.rank_page(spark, example, preferences=Preferences("list_price", rules, Filters()), offset=1, pages=1)
-    assert_rows(page.select("position", "product_id", "total"), [(2, "p3", 12.801), (3, "p2", 6.901), (4, "p4", 4.0), (5, "p5", 0.0)])
+    assert_rows(
+        page.select("position", "product_id", "total"),
+        [(2, "p3", 12.801), (3, "p2", 6.901), (4, "p4", 4.0), (5, "p5", 0.0)],
+    )
 
 
 def test_a_buyer_without_rules_gets_the_products_in_id_order(spark, example):
