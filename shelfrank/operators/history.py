@@ -27,8 +27,8 @@ def counted_prices(sightings: DataFrame) -> DataFrame:
 
 
 def counted_listings(sightings: DataFrame) -> DataFrame:
-    """Per snapshot and product, the whole of its last sighting."""
-    return newest(sightings, ["snapshot_ts", "product_id"], ["seen_id"], LISTED_COLUMNS)
+    """Per product and snapshot, the whole of its last sighting."""
+    return newest(sightings, ["product_id", "snapshot_ts"], ["seen_id"], LISTED_COLUMNS)
 
 
 def with_lowest_price(listing: DataFrame, prices: DataFrame) -> DataFrame:

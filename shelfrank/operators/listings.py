@@ -82,7 +82,7 @@ def listed_blocks(parsed: DataFrame, counts: DataFrame) -> DataFrame:
 def snapshots(blocks: DataFrame) -> DataFrame:
     """One listing per crawl. Of a product's blocks the last wins whole, even if it has no price."""
     order = ["catalog_url", "page_no", "position"]
-    listed = newest(kept_products(blocks), ["crawl_ts", "product_id"], order, LISTED_COLUMNS)
+    listed = newest(kept_products(blocks), ["product_id", "crawl_ts"], order, LISTED_COLUMNS)
     return listed.withColumnRenamed("crawl_ts", "snapshot_ts")
 
 

@@ -10,7 +10,7 @@ from shelfrank.functions.sql import exprs, literal
 from shelfrank.functions.times import hour_start
 from shelfrank.operators.joins import attach
 from shelfrank.operators.ordering import newest
-from shelfrank.session import settle
+from shelfrank.session import across_cores, settle
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
@@ -20,7 +20,7 @@ def latest_pages(fetches: DataFrame, by: Sequence[str] = ("url",)) -> DataFrame:
 
     Parsing costs far more than a shuffle, so superseded fetches are dropped before it.
     """
-    return newest(fetches.where("html IS NOT NULL"), by, FETCH_ORDER, ["fetch_id", "html"])
+    return across_cores(newest(fetches.where("html IS NOT NULL"), by, FETCH_ORDER, ["fetch_id", "html"]))
 
 
 def look_up_pages(wanted: DataFrame, fetches: DataFrame) -> DataFrame:

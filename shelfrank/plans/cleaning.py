@@ -9,7 +9,7 @@ from shelfrank.operators.chips import CPU, GPU
 from shelfrank.operators.explain import summary_cards
 from shelfrank.operators.features import field_quality, unreadable_values
 from shelfrank.operators.spelling import suggest_names
-from shelfrank.plans.inputs import catalog, typed
+from shelfrank.plans.inputs import catalog, stored_sheets, typed
 from shelfrank.sources.schemas import CATALOG
 from shelfrank.sources.workspace import Workspace
 
@@ -18,14 +18,14 @@ CATALOG_INPUTS = ("current_listing", "listing_history", "spec_sheets", "cpu_scor
 
 def sheet_features(workspace: Workspace, *columns: str) -> DataFrame:
     """Some features of every stored sheet, listed or not."""
-    return typed(workspace, workspace.current("spec_sheets"), ["product_id", *columns])
+    return typed(workspace, stored_sheets(workspace), ["product_id", *columns])
 
 
 def clean_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the feature table that all scoring uses, and the listed values that could not be read."""
     workspace = Workspace(spark, data_dir, out_dir)
     workspace.check(*CATALOG_INPUTS)
-    listed = workspace.current("spec_sheets").join(workspace.current("current_listing"), "product_id", "left_semi")
+    listed = stored_sheets(workspace).join(workspace.current("current_listing"), "product_id", "left_semi")
     return workspace.save("catalog", catalog(workspace, CATALOG.names), catalog_problems=unreadable_values(listed))
 
 
@@ -55,19 +55,19 @@ def spec_quality_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
     A jump in one field's count is how a change of format on the site gets noticed.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    sheets = workspace.current("spec_sheets")
+    sheets = stored_sheets(workspace)
     return workspace.save("unreadable_specs", unreadable_values(sheets), spec_field_quality=field_quality(sheets))
 
 
 def repair_spec_values(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The numbers that malformed spec text was meant to say, beside what strict cleaning makes of it."""
-    return repair.repairs(Workspace(spark, data_dir, out_dir).current("spec_sheets"))
+    return repair.repairs(stored_sheets(Workspace(spark, data_dir, out_dir)))
 
 
 def repaired_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The feature table with the values of `repair_spec_values` put in, ready to be scored."""
     workspace = Workspace(spark, data_dir, out_dir)
-    return repair.apply_repairs(catalog(workspace, CATALOG.names), repair.repairs(workspace.current("spec_sheets")))
+    return repair.apply_repairs(catalog(workspace, CATALOG.names), repair.repairs(stored_sheets(workspace)))
 
 
 def chip_name_suggestions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

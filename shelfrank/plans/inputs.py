@@ -10,7 +10,7 @@ from shelfrank.operators.features import select_features
 from shelfrank.operators.history import counted_prices, with_lowest_price
 from shelfrank.operators.scoring import with_scores
 from shelfrank.preferences import Preferences
-from shelfrank.session import settle
+from shelfrank.session import across_cores, settle
 from shelfrank.sources.saved import PartitionedTable
 from shelfrank.sources.schemas import SNAPSHOTS
 from shelfrank.sources.workspace import Workspace
@@ -47,6 +47,11 @@ def past_sightings(workspace: Workspace) -> DataFrame:
     return workspace.source("listing_history", optional=workspace.is_saved("current_listing"))
 
 
+def stored_sheets(workspace: Workspace) -> DataFrame:
+    """The spec table, for a job that works through the text of every sheet."""
+    return across_cores(workspace.current("spec_sheets"))
+
+
 def typed(workspace: Workspace, sheets: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The given feature columns of raw sheets; a score table is joined only if one of them needs it."""
     if {CPU.score, "single_core_benchmark"} & set(columns):
@@ -61,9 +66,8 @@ def catalog(workspace: Workspace, columns: Sequence[str], where: str = "TRUE", n
 
     The history, by far the largest input, is read only if `price_min` is asked for.
     """
-    products = workspace.current("current_listing").where(where)
-    if "price_min" in columns:
-        products = with_lowest_price(products, archived_prices(workspace))
+    listed = workspace.current("current_listing").where(where)
+    products = with_lowest_price(listed, archived_prices(workspace)) if "price_min" in columns else across_cores(listed)
     sheets = products.join(workspace.current("spec_sheets"), "product_id", "inner" if need_sheet else "left")
     return typed(workspace, sheets, columns)
 

@@ -8,7 +8,7 @@ from shelfrank.functions.sql import literal
 from shelfrank.functions.times import DAY_SECONDS
 from shelfrank.models import drop_forecast, estimates, ridge
 from shelfrank.models.segments import segment_market
-from shelfrank.plans.inputs import archived_prices, catalog, typed
+from shelfrank.plans.inputs import archived_prices, catalog, stored_sheets, typed
 from shelfrank.session import in_parallel, settle
 from shelfrank.sources.workspace import Workspace
 
@@ -40,7 +40,7 @@ def estimate_cpu_scores(spark: SparkSession, data_dir: str, out_dir: str | None
     """A CPU score from cores, clock rates and power, so that a failed lookup need not count as zero."""
     workspace = Workspace(spark, data_dir, out_dir)
     columns = ["product_id", "processeur", "cpu_benchmark", *estimates.CPU_INPUTS]
-    processors = settle(typed(workspace, workspace.current("spec_sheets"), columns))
+    processors = settle(typed(workspace, stored_sheets(workspace), columns))
     estimated = _cross_fitted(workspace, "cpu_score", estimates.cpu_examples(processors))
     return estimated.selectExpr("product_id", "known_score", "exp(estimate) AS estimated_score")
 

@@ -7,7 +7,7 @@ from shelfrank.operators.duplicates import near_duplicates
 from shelfrank.operators.neighbors import nearest_neighbors
 from shelfrank.operators.scoring import scaled_features
 from shelfrank.operators.specs import leading_offers
-from shelfrank.plans.inputs import archived_prices, catalog, past_sightings, with_archive
+from shelfrank.plans.inputs import archived_prices, catalog, past_sightings, stored_sheets, with_archive
 from shelfrank.preferences import DEFAULTS, Preferences
 from shelfrank.session import settle
 from shelfrank.sources.workspace import Workspace
@@ -29,7 +29,7 @@ def market_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def depreciation_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How each brand's street prices fall against list price as its models age."""
     workspace = Workspace(spark, data_dir, out_dir)
-    return market.depreciation_curve(archived_prices(workspace), workspace.current("spec_sheets"))
+    return market.depreciation_curve(archived_prices(workspace), stored_sheets(workspace))
 
 
 def seller_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -83,4 +83,4 @@ def similar_products(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def near_duplicate_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pairs of products whose sheets are nearly the same, which points to one machine listed twice."""
-    return near_duplicates(Workspace(spark, data_dir, out_dir).current("spec_sheets"))
+    return near_duplicates(stored_sheets(Workspace(spark, data_dir, out_dir)))

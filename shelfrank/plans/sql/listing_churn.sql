@@ -1,8 +1,10 @@
 -- uses: counted_prices, calendar
 WITH flagged AS (
-    SELECT *, list(snapshot_ts) OVER (PARTITION BY product_id) AS seen_in FROM counted_prices JOIN calendar USING (snapshot_ts)
+    SELECT *, list(snapshot_ts) OVER (PARTITION BY product_id) AS seen_in
+    FROM counted_prices JOIN calendar USING (snapshot_ts)
 ), leaving AS (
-    SELECT next_ts AS snapshot_ts, count(*) AS leavers FROM flagged WHERE NOT list_contains(seen_in, next_ts) GROUP BY next_ts
+    SELECT next_ts AS snapshot_ts, count(*) AS leavers
+    FROM flagged WHERE NOT list_contains(seen_in, next_ts) GROUP BY next_ts
 )
 SELECT snapshot_ts, count(*) AS listed, count(price) AS priced,
     count(*) FILTER (snapshot_ts = list_min(seen_in)) AS first_seen,

@@ -1,15 +1,18 @@
 -- uses: profile_populations
 WITH texts AS (
     UNPIVOT (
-        SELECT profile_id, product_id AS product, product_id, url, image_url, brand, model, resolution, panel, anti_glare,
+        SELECT profile_id, product_id AS product, product_id, url, image_url, brand, model, resolution, panel,
+            anti_glare,
             material, cpu_label, gpu_label, storage, type_c
         FROM profile_populations
     ) ON COLUMNS(* EXCLUDE (profile_id, product)) INTO NAME feature VALUE x
 ), numbers AS (
     UNPIVOT (
         SELECT profile_id, product_id AS product, COLUMNS([
-            'chosen_price', 'price', 'price_min', 'list_price', 'day', 'month', 'year', 'cpu_benchmark', 'gpu_benchmark',
-            'cores', 'min_freq', 'max_freq', 'single_core_benchmark', 'tdp_w', 'ram_gb', 'sshd', 'hdd_size', 'hdd_speed',
+            'chosen_price', 'price', 'price_min', 'list_price', 'day', 'month', 'year', 'cpu_benchmark',
+            'gpu_benchmark',
+            'cores', 'min_freq', 'max_freq', 'single_core_benchmark', 'tdp_w', 'ram_gb', 'sshd', 'hdd_size',
+            'hdd_speed',
             'ssd_size', 'res_width', 'screen_in', 'width', 'depth', 'height', 'screen_size_h', 'screen_size_v',
             'screen_to_body', 'weight_kg'
         ])::DOUBLE

@@ -24,7 +24,8 @@ WITH populations AS (
     ], recursive := true)
     FROM products
 ), spreads AS (
-    SELECT scenario, rule, avg(x) AS mean, if(min(x) < max(x), stddev_samp(x), NULL) AS deviation FROM scaled GROUP BY ALL
+    SELECT scenario, rule, avg(x) AS mean, if(min(x) < max(x), stddev_samp(x), NULL) AS deviation
+    FROM scaled GROUP BY ALL
 )
 SELECT scenario, product_id, rule_no, rule, coalesce(weight * CASE rule
         WHEN 'gpu_benchmark' THEN if(z < 0, 1 - exp(least(-z, 700)), ln(1 + abs(z)))
@@ -37,7 +38,8 @@ SELECT scenario, product_id, unnest([
     {rule_no: 10, rule: 'sshd', points: if(sshd, 0.1, 0)},
     {rule_no: 14, rule: 'screen_in', points:
         CASE WHEN screen_in < 13.3e0 THEN -5 WHEN screen_in < 14 THEN -2 WHEN screen_in > 15.6e0 THEN -3 ELSE 0 END},
-    {rule_no: 16, rule: 'res_width', points: CASE WHEN res_width < 1920 THEN -2 WHEN res_width > 1920 THEN 0.3 ELSE 0 END},
+    {rule_no: 16, rule: 'res_width',
+        points: CASE WHEN res_width < 1920 THEN -2 WHEN res_width > 1920 THEN 0.3 ELSE 0 END},
     {rule_no: 17, rule: 'material', points:
         if(regexp_matches(material, 'Aluminium|Métal'), 0.4, 0) - if(contains(material, 'Plastique'), 0.4, 0)},
     {rule_no: 18, rule: 'type_c', points: if(contains(type_c, 'Gen 1'), 0.1, 0) + if(contains(type_c, 'Gen 2'), 0.2, 0)

@@ -24,6 +24,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_BYTES_WORTH_A_TASK = 128 * 2**10
+_BYTES_THAT_FILL_A_CORE = 4 * 2**20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults; without `master`, spark-submit chooses it."""
@@ -58,6 +61,17 @@ def settle(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def across_cores(rows: DataFrame) -> DataFrame:
+    """Spread a small input over the cores before costly row work; a large one is left unshuffled.
+
+    Spark sizes tasks by compressed bytes, and a megabyte of pages takes seconds to parse.
+    """
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_THAT_FILL_A_CORE else rows
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     inherit = inheritable_thread_target(spark)

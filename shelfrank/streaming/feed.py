@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfrank.functions.sql import literal
+from shelfrank.session import across_cores
 from shelfrank.sources.files import Files
 from shelfrank.sources.schemas import INPUTS
 from shelfrank.sources.workspace import Workspace
@@ -58,7 +59,8 @@ def _replay(workspace: Workspace, job: StreamJob, tables: Sequence[str], deliver
         for name, inbox in inboxes.items():
             receipt = f"{folder}/delivered/{name}-{stamp}-{delivery + 1}of{deliveries}"
             if not files.exists(receipt):
-                workspace.source(name).where(ranges[name][delivery]).write.parquet(inbox, "append")
+                part = workspace.source(name).where(ranges[name][delivery])
+                (across_cores(part) if "html" in part.columns else part).write.parquet(inbox, "append")
                 files.mark(receipt)
         _catch_up(workspace, job, inboxes)
 

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfrank.functions.sql import literal
 from shelfrank.functions.text import folded
 from shelfrank.functions.times import utc_date, week_start
-from shelfrank.operators.joins import attach
 from shelfrank.operators.ordering import with_lowest_before
 from shelfrank.sources.saved import AppendedTable, KeyedTable
 from shelfrank.sources.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema
@@ -72,7 +71,7 @@ class RecordLowAlerts:
     """
 
     _ALERTS = schema(seen_id=LONG, product_id=TEXT, snapshot_ts=LONG, price=DOUBLE, previous_low=DOUBLE)
-    _LOWS = schema(product_id=TEXT, stored_low=DOUBLE)
+    _LOWS = schema(product_id=TEXT, price=DOUBLE)
 
     def __init__(self, workspace: Workspace, below_share: float = 0.95):
         self._below_share = below_share
@@ -87,22 +86,19 @@ class RecordLowAlerts:
         """Take in one micro-batch. Alerts go first, while the stored lows still precede the batch."""
         label = batch_label(batch_id)
         priced = batch.where("price > 0").selectExpr("seen_id", "product_id", "snapshot_ts", "price")
-        self._alerts.save_once(label, lambda: self._new_alerts(priced.distinct()))
-        lows = priced.selectExpr("product_id", "price AS stored_low")
-        fold_into(self._lows, lows, {"stored_low": "min(stored_low)"}, label)
+        self._alerts.save_once(label, lambda: self._new_alerts(priced))
+        fold_into(self._lows, priced, {"price": "min(price)"}, label)
 
     def read(self) -> DataFrame:
         """All alerts so far."""
         return self._alerts.read()
 
     def _new_alerts(self, priced: DataFrame) -> DataFrame:
-        in_order = with_lowest_before(priced, "product_id", ["seen_id"], "price", "batch_low")
-        contenders = in_order.where("batch_low IS NULL OR price < batch_low")
-        return (
-            attach(contenders, self._lows.read_keys(priced.select("product_id").distinct()), "product_id")
-            .selectExpr("seen_id", "product_id", "snapshot_ts", "price", "least(stored_low, batch_low) AS previous_low")
-            .where(f"price < {literal(self._below_share)} * previous_low")
-        )
+        # A stored low has no seen_id, which puts it ahead of the batch in its product's timeline.
+        known_lows = self._lows.read_keys(priced.select("product_id").distinct())
+        timelines = priced.unionByName(known_lows, allowMissingColumns=True)
+        judged = with_lowest_before(timelines, "product_id", ["seen_id"], "price", "previous_low")
+        return judged.where(f"price < {literal(self._below_share)} * previous_low")
 
 
 class WeeklyBrandPrices:
