@@ -32,10 +32,15 @@ def counted_listings(sightings: DataFrame) -> DataFrame:
 
 
 def with_lowest_price(listing: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add `price_min`, the lowest of a product's archived prices, and how many those are."""
+    """Add `price_min`, the lowest of a product's `prices`."""
+    return listing.join(prices.groupBy("product_id").agg(*exprs("min(price) AS price_min")), "product_id", "left")
+
+
+def lowest_price_report(listing: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each listed product's `price` and `price_min`, and in how many snapshots it had a price."""
     lows = prices.groupBy("product_id").agg(*exprs("min(price) AS price_min", "count(price) AS priced"))
     joined = listing.join(lows, "product_id", "left")
-    return joined.selectExpr("* EXCEPT (priced)", "coalesce(priced, 0) AS priced_snapshots")
+    return joined.selectExpr("product_id", "price", "price_min", "coalesce(priced, 0) AS priced_snapshots")
 
 
 def as_lows(prices: DataFrame) -> DataFrame:

@@ -15,17 +15,18 @@ from shelfrank.session import across_cores, settle
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
 
-def latest_pages(fetches: DataFrame, by: Sequence[str] = ("url",)) -> DataFrame:
-    """The `fetch_id` and `html` of each page's last successful fetch.
+def latest_pages(fetches: DataFrame, by: Sequence[str] = ("url",), wanted: DataFrame | None = None) -> DataFrame:
+    """The `fetch_id` and `html` of the last successful fetch of each page, or of each `wanted` page.
 
-    Parsing costs far more than a shuffle, so superseded fetches are dropped before it.
+    Parsing costs far more than a shuffle, so superseded and unwanted fetches are dropped before it.
     """
-    return across_cores(newest(fetches.where("html IS NOT NULL"), by, FETCH_ORDER, ["fetch_id", "html"]))
+    pages = newest(fetches.where("html IS NOT NULL"), by, FETCH_ORDER, ["fetch_id", "html"])
+    return across_cores(pages if wanted is None else pages.join(wanted.select(*by).distinct(), list(by), "left_semi"))
 
 
 def look_up_pages(wanted: DataFrame, fetches: DataFrame) -> DataFrame:
     """Give every wanted `url` its page, or nulls if no fetch of it succeeded."""
-    return attach(wanted, latest_pages(fetches), "url")
+    return attach(wanted, latest_pages(fetches, wanted=wanted), "url")
 
 
 def with_attempts(pages: DataFrame, fetches: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -1,63 +1,74 @@
-"""Scaling of columns by statistics of the whole table or of a group."""
+"""Scaling of columns by statistics of the whole table or of a group.
 
-from collections.abc import Mapping
+A scale is an origin and a unit: mean and deviation for a z-score, least value and range for a score
+from 0 to 1. The input is read once for all scales and once more for the result, so settle it first
+if it is costly.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shelfrank.functions.sql import array, literal, named
+from shelfrank.functions.sql import array, exprs, literal, named
 from shelfrank.functions.text import finite
 from shelfrank.operators.joins import broadcast_if_small
 
 Scale = tuple[float | None, float | None]
 
+_STANDARD = ("avg(value)", "stddev_samp(value)")
+_RANGE = ("min(value)", "max(value) - min(value)")
 
-def _scale_aggregates(values: Mapping[str, str], origin: str, unit: str) -> str:
-    """One array of [origin, unit] per value; the unit is null unless the value varies."""
-    return array(
-        array([origin.format(value), f"IF(min({value}) < max({value}), {finite(unit.format(value))}, NULL)"])
-        for value in (f"double({expression})" for expression in values.values())
-    )
 
+def _scales(rows: DataFrame, values: Mapping[str, str], by: Sequence[str], measure: tuple[str, str]) -> DataFrame:
+    """The `origin` and `unit` of each value's `place`; the unit is null unless the value varies.
 
-def _collect_scales(rows: DataFrame, values: Mapping[str, str], origin: str, unit: str) -> list[Scale]:
-    return [tuple(scale) for scale in rows.selectExpr(_scale_aggregates(values, origin, unit)).first()[0]]
+    The values are stacked because one aggregate per column generates a method too large to be compiled.
+    """
+    origin, unit = measure
+    stacked = array(f"double({value})" for value in values.values())
+    return (
+        rows.selectExpr(*by, f"posexplode({stacked}) AS (place, value)")
+        .groupBy(*by, "place")
+        .agg(*exprs(f"{origin} AS origin", f"IF(min(value) < max(value), {finite(unit)}, NULL) AS unit"))
+    )
 
 
-def scaled(value: str, scale: Scale) -> str:
-    """SQL for `value` measured from a known origin in a known unit."""
-    origin, unit = scale
-    return f"((double({value}) - {literal(origin)}) / {literal(unit or None)})"
+def _table_scales(rows: DataFrame, values: Mapping[str, str], measure: tuple[str, str]) -> dict[str, Scale]:
+    found = {place: (origin, unit) for place, origin, unit in _scales(rows, values, [], measure).collect()}
+    return {name: found.get(place, (None, None)) for place, name in enumerate(values)}
 
 
-def _with_scaled(rows: DataFrame, values: Mapping[str, str], by: str | None, origin: str, unit: str) -> DataFrame:
-    """Add each value as (value - origin) / unit, with all statistics from one pass over `rows`."""
+def _with_scaled(rows: DataFrame, values: Mapping[str, str], by: str | None, measure: tuple[str, str]) -> DataFrame:
     if not values:
         return rows
     if by is None:
-        scales = _collect_scales(rows, values, origin, unit)
-        return rows.selectExpr("*", *named(dict(zip(values, map(scaled, values.values(), scales)))))
-    group_scales = rows.groupBy(by).agg(F.expr(f"{_scale_aggregates(values, origin, unit)} AS _scales"))
-    columns = [
-        f"try_divide(double({value}) - _scales[{index}][0], _scales[{index}][1]) AS {name}"
-        for index, (name, value) in enumerate(values.items())
-    ]
-    return rows.join(broadcast_if_small(group_scales), by).selectExpr("* EXCEPT (_scales)", *columns)
+        scales = _table_scales(rows, values, measure)
+        return rows.selectExpr("*", *named({name: scaled(value, scales[name]) for name, value in values.items()}))
+    in_order = exprs("sort_array(collect_list(struct(place, origin, unit))) AS _scales")
+    per_group = _scales(rows, values, [by], measure).groupBy(by).agg(*in_order)
+    columns = {
+        name: f"try_divide(double({value}) - _scales[{place}].origin, _scales[{place}].unit)"
+        for place, (name, value) in enumerate(values.items())
+    }
+    return rows.join(broadcast_if_small(per_group), by).selectExpr("* EXCEPT (_scales)", *named(columns))
+
+
+def scaled(value: str, scale: Scale) -> str:
+    """SQL for `value` measured from a known origin in a known unit."""
+    origin, unit = scale
+    return f"((double({value}) - {literal(origin)}) / {literal(unit or None)})"
 
 
 def moments(rows: DataFrame, values: Mapping[str, str]) -> dict[str, Scale]:
     """The mean and sample deviation of each named SQL value; a constant has no deviation."""
-    return dict(zip(values, _collect_scales(rows, values, "avg({0})", "stddev_samp({0})")))
+    return _table_scales(rows, values, _STANDARD)
 
 
 def with_zscores(rows: DataFrame, values: Mapping[str, str], by: str | None = None) -> DataFrame:
-    """Add the z-score of each named SQL value; null where the value is null or never varies.
-
-    `rows` is read twice, so settle it first if it is costly.
-    """
-    return _with_scaled(rows, values, by, "avg({0})", "stddev_samp({0})")
+    """Add the z-score of each named SQL value; null where the value is null or never varies."""
+    return _with_scaled(rows, values, by, _STANDARD)
 
 
 def with_unit_range(rows: DataFrame, values: Mapping[str, str], by: str | None = None) -> DataFrame:
-    """Add each named SQL value stretched so that its least is 0 and its greatest 1; null if equal."""
-    return _with_scaled(rows, values, by, "min({0})", "(max({0}) - min({0}))")
+    """Add each named SQL value stretched so that its least is 0 and its greatest 1; null if they are equal."""
+    return _with_scaled(rows, values, by, _RANGE)

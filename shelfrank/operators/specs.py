@@ -24,9 +24,9 @@ def parse_sheets(pages: DataFrame) -> DataFrame:
     return pages.withColumn("specs", spec_sheet()).drop("html")
 
 
-def page_sheets(fetches: DataFrame) -> DataFrame:
-    """The `specs` of every `url` whose latest page has any."""
-    return parse_sheets(latest_pages(fetches)).where("size(specs) > 0").selectExpr("url", "specs")
+def page_sheets(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The `specs` of every `url`, or every `wanted` one, whose latest page has any."""
+    return parse_sheets(latest_pages(fetches, wanted=wanted)).where("size(specs) > 0").selectExpr("url", "specs")
 
 
 def spec_pairs(sheets: DataFrame) -> DataFrame:
@@ -64,9 +64,9 @@ def column_profile(wide: DataFrame, labels: list[str]) -> DataFrame:
     )
 
 
-def urls_without_specs(listing: DataFrame, sheets: DataFrame, fetches: DataFrame) -> DataFrame:
+def urls_without_specs(listing: DataFrame, fetches: DataFrame) -> DataFrame:
     """The `kind`, `url` and `attempts` of listed pages that have not given a sheet yet."""
-    missing = listing.select("url").distinct().join(sheets, "url", "left_anti")
+    missing = listing.select("url").distinct().join(page_sheets(fetches, listing), "url", "left_anti")
     return with_attempts(missing, fetches, ["url"]).selectExpr("'detail' AS kind", "url", "attempts")
 
 
@@ -121,7 +121,7 @@ def changed_values(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     )
 
 
-def leading_offers(fetches: DataFrame) -> DataFrame:
-    """The `seller` and `offer_url` of every `url` whose latest page shows an offer."""
-    offers = latest_pages(fetches).withColumn("offer", leading_offer())
+def leading_offers(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The `seller` and `offer_url` of every `url`, or every `wanted` one, whose latest page shows an offer."""
+    offers = latest_pages(fetches, wanted=wanted).withColumn("offer", leading_offer())
     return offers.where("offer IS NOT NULL").selectExpr("url", "offer.*")

@@ -9,12 +9,10 @@ from shelfrank.operators.chips import CPU, GPU
 from shelfrank.operators.explain import summary_cards
 from shelfrank.operators.features import field_quality, unreadable_values
 from shelfrank.operators.spelling import suggest_names
-from shelfrank.plans.inputs import catalog, stored_sheets, typed
+from shelfrank.plans.inputs import CATALOG_INPUTS, FEATURE_TABLE, catalog, stored_sheets, typed
 from shelfrank.sources.schemas import CATALOG
 from shelfrank.sources.workspace import Workspace
 
-CATALOG_INPUTS = ("current_listing", "listing_history", "spec_sheets", "cpu_scores", "gpu_scores")
-
 
 def sheet_features(workspace: Workspace, *columns: str) -> DataFrame:
     """Some features of every stored sheet, listed or not."""
@@ -22,11 +20,15 @@ def sheet_features(workspace: Workspace, *columns: str) -> DataFrame:
 
 
 def clean_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the feature table that all scoring uses, and the listed values that could not be read."""
+    """Write the feature table that all scoring uses, and the listed values that could not be read.
+
+    Later jobs with the same output folder read this table for as long as its inputs are unchanged.
+    """
     workspace = Workspace(spark, data_dir, out_dir)
     workspace.check(*CATALOG_INPUTS)
     listed = stored_sheets(workspace).join(workspace.current("current_listing"), "product_id", "left_semi")
-    return workspace.save("catalog", catalog(workspace, CATALOG.names), catalog_problems=unreadable_values(listed))
+    label, features = workspace.stamp(*CATALOG_INPUTS), catalog(workspace, CATALOG.names)
+    return workspace.save(FEATURE_TABLE, features, label, catalog_problems=unreadable_values(listed))
 
 
 def processor_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

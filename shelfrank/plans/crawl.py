@@ -37,9 +37,8 @@ def retry_frontier(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Write the root, result and product pages that the next fetch run must try again."""
     workspace = Workspace(spark, data_dir, out_dir)
     _, fetches = newest_crawl(workspace)
-    details = workspace.source("detail_pages")
     result_pages = listings.missing_pages(fetches, _successful_fetches(fetches), _page_counts(fetches))
-    product_pages = specs.urls_without_specs(workspace.current("current_listing"), specs.page_sheets(details), details)
+    product_pages = specs.urls_without_specs(workspace.current("current_listing"), workspace.source("detail_pages"))
     return workspace.save("retry_frontier", result_pages.unionByName(product_pages))
 
 

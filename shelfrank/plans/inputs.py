@@ -16,6 +16,9 @@ from shelfrank.sources.schemas import SNAPSHOTS
 from shelfrank.sources.workspace import Workspace
 
 ARCHIVE = "listing_archive"
+FEATURE_TABLE = "catalog"
+MIN_PRICES = "min_prices"
+CATALOG_INPUTS = ("current_listing", "listing_history", "spec_sheets", "cpu_scores", "gpu_scores")
 
 
 def snapshot_table(workspace: Workspace, name: str) -> PartitionedTable:
@@ -30,6 +33,11 @@ def newest_crawl(workspace: Workspace) -> tuple[int | None, DataFrame]:
     return crawl_ts, fetches.where(f"crawl_ts = {literal(crawl_ts)}")
 
 
+def past_sightings(workspace: Workspace) -> DataFrame:
+    """The input history, which a workspace that began with its own first crawl does not have."""
+    return workspace.source("listing_history", optional=workspace.is_saved("current_listing"))
+
+
 def with_archive(workspace: Workspace, rows: DataFrame) -> DataFrame:
     """`rows` and the same columns of the listings that refreshes have archived in the output folder."""
     if not workspace.is_saved(ARCHIVE):
@@ -42,9 +50,11 @@ def archived_prices(workspace: Workspace) -> DataFrame:
     return with_archive(workspace, counted_prices(past_sightings(workspace)).drop("seen_id"))
 
 
-def past_sightings(workspace: Workspace) -> DataFrame:
-    """The input history, which a workspace that began with its own first crawl does not have."""
-    return workspace.source("listing_history", optional=workspace.is_saved("current_listing"))
+def archived_lows(workspace: Workspace) -> DataFrame:
+    """Archived prices that include each product's lowest; the maintained lows, if current, spare the history."""
+    if not workspace.is_current(MIN_PRICES, "listing_history"):
+        return archived_prices(workspace)
+    return with_archive(workspace, workspace.table(MIN_PRICES).read().selectExpr("product_id", "price_min AS price"))
 
 
 def stored_sheets(workspace: Workspace) -> DataFrame:
@@ -64,10 +74,13 @@ def typed(workspace: Workspace, sheets: DataFrame, columns: Sequence[str]) -> Da
 def catalog(workspace: Workspace, columns: Sequence[str], where: str = "TRUE", need_sheet: bool = False) -> DataFrame:
     """The given feature columns of the listed products whose listing row meets `where`.
 
-    The history, by far the largest input, is read only if `price_min` is asked for.
+    They come from the saved feature table while that is current. Otherwise they are computed, and
+    the history, by far the largest input, is read only if `price_min` is among them.
     """
+    if not need_sheet and workspace.is_current(FEATURE_TABLE, *CATALOG_INPUTS):
+        return workspace.table(FEATURE_TABLE).read().where(where).selectExpr(*dict.fromkeys(columns))
     listed = workspace.current("current_listing").where(where)
-    products = with_lowest_price(listed, archived_prices(workspace)) if "price_min" in columns else across_cores(listed)
+    products = with_lowest_price(listed, archived_lows(workspace)) if "price_min" in columns else across_cores(listed)
     sheets = products.join(workspace.current("spec_sheets"), "product_id", "inner" if need_sheet else "left")
     return typed(workspace, sheets, columns)
 

@@ -35,7 +35,8 @@ def depreciation_curve(spark: SparkSession, data_dir: str, out_dir: str | None =
 def seller_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Which sellers hold the leading offer for how much of the catalog, and at what prices."""
     workspace = Workspace(spark, data_dir, out_dir)
-    return market.seller_summary(workspace.current("current_listing"), leading_offers(workspace.source("detail_pages")))
+    listing = workspace.current("current_listing")
+    return market.seller_summary(listing, leading_offers(workspace.source("detail_pages"), listing))
 
 
 def feature_correlations(

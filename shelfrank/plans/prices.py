@@ -16,7 +16,7 @@ def historical_min_price(
     listing, prices = workspace.current("current_listing"), archived_prices(workspace)
     if include_current:
         prices = prices.unionByName(listing.select(*prices.columns))
-    return history.with_lowest_price(listing.selectExpr("product_id", "price"), prices)
+    return history.lowest_price_report(listing, prices)
 
 
 def price_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

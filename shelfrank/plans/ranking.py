@@ -9,8 +9,7 @@ from shelfrank.functions.sql import exprs
 from shelfrank.operators import explain, market, ranking, scoring
 from shelfrank.operators.ordering import top
 from shelfrank.operators.scaling import with_zscores
-from shelfrank.plans.cleaning import CATALOG_INPUTS
-from shelfrank.plans.inputs import archived_prices, catalog, scored_catalog, scoring_input, typed
+from shelfrank.plans.inputs import CATALOG_INPUTS, archived_prices, catalog, scored_catalog, scoring_input, typed
 from shelfrank.plans.refresh import publish_all
 from shelfrank.preferences import DEFAULTS, POPULATIONS, Filters, Preferences
 from shelfrank.session import settle

@@ -12,7 +12,7 @@ from shelfrank.functions.sql import literal
 from shelfrank.operators import chips, images, listings, specs
 from shelfrank.operators.history import with_lowest_price
 from shelfrank.operators.joins import attach
-from shelfrank.plans.inputs import ARCHIVE, archived_prices, newest_crawl, snapshot_table
+from shelfrank.plans.inputs import ARCHIVE, archived_lows, newest_crawl, snapshot_table
 from shelfrank.session import in_parallel, settle
 from shelfrank.sources.schemas import INPUTS, SNAPSHOTS, SPEC_LABELS
 from shelfrank.sources.workspace import Workspace
@@ -58,7 +58,7 @@ def publish_specs(workspace: Workspace) -> DataFrame:
 
     def build() -> DataFrame:
         listing, fetches = workspace.current("current_listing"), workspace.source("detail_pages")
-        sheets = settle(specs.page_sheets(fetches))
+        sheets = settle(specs.page_sheets(fetches, listing))
         without_specs = listing.join(sheets, "url", "left_anti").selectExpr("product_id", "url")
         manifest = images.missing_images(listing, workspace.source("image_files", optional=True))
         in_parallel(
@@ -66,7 +66,7 @@ def publish_specs(workspace: Workspace) -> DataFrame:
             partial(workspace.refresh, "products_without_specs", label, lambda: without_specs),
             partial(workspace.refresh, "image_manifest", label, lambda: manifest),
         )
-        products = with_lowest_price(listing, archived_prices(workspace)).join(sheets, "url", "left")
+        products = with_lowest_price(listing, archived_lows(workspace)).join(sheets, "url", "left")
         return specs.spec_columns(products.selectExpr(*_PRICED_LISTING, "specs"))
 
     return workspace.refresh("spec_sheets", label, build)
@@ -123,7 +123,8 @@ def refresh_gpu_scores(
 
 
 def _listed_specs(workspace: Workspace, how: str) -> DataFrame:
-    return attach(workspace.current("current_listing"), specs.page_sheets(workspace.source("detail_pages")), "url", how)
+    listing = workspace.current("current_listing")
+    return attach(listing, specs.page_sheets(workspace.source("detail_pages"), listing), "url", how)
 
 
 def merge_spec_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

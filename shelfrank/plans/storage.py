@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.sql import exprs, literal
 from shelfrank.functions.times import month_text, timestamp_literal, utc_date
 from shelfrank.operators import history, listings
-from shelfrank.plans.inputs import snapshot_table
+from shelfrank.plans.inputs import MIN_PRICES, snapshot_table
 from shelfrank.session import settle
 from shelfrank.sources import backups
 from shelfrank.sources.keyed_csv import KeyedCsvTable
@@ -24,6 +24,11 @@ _MONTHLY_LOWS = schema(
 )
 
 
+def _by_snapshot(rows: DataFrame) -> DataFrame:
+    """Regroup rows of many snapshots so that a small one gets one file and a large one many tasks."""
+    return rows.hint("rebalance", "snapshot_ts")
+
+
 def import_listing_backups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the dated CSV backups of the listing into one typed history, quarantining bad records.
 
@@ -40,9 +45,9 @@ def import_listing_backups(spark: SparkSession, data_dir: str, out_dir: str | No
     for entry in register.versions:
         if not imported.find(entry.label):
             records = settle(backups.backup_records(files.join(register.read_version(entry), "file_path", "left_semi")))
-            bad = records.where("reason IS NOT NULL")
+            good, bad = records.where("reason IS NULL"), records.where("reason IS NOT NULL")
             quarantine.save_once(entry.label, partial(bad.selectExpr, *backups.QUARANTINED.names))
-            imported.save(records.where("reason IS NULL").selectExpr(*backups.IMPORTED.names), entry.label)
+            imported.save(_by_snapshot(good.selectExpr(*backups.IMPORTED.names)), entry.label)
     return imported.read()
 
 
@@ -62,7 +67,7 @@ def publish_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None =
     workspace = Workspace(spark, data_dir, out_dir)
     table = snapshot_table(workspace, "listing_snapshots")
     sightings = workspace.source("listing_history")
-    table.save_once(workspace.stamp("listing_history"), lambda: history.counted_listings(sightings))
+    table.save_once(workspace.stamp("listing_history"), lambda: _by_snapshot(history.counted_listings(sightings)))
     current = workspace.current("current_listing").selectExpr(*SNAPSHOTS.names)
     table.save(current, "published")
     table.save(current, "republished")
@@ -119,13 +124,14 @@ def merge_min_prices(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     A late row can replace a sighting and so raise a minimum, which a running minimum could not
     undo. Lows are therefore kept per month of the snapshots, and a load recomputes just the months
-    it has rows for. A load that has grown since it was applied is applied again.
+    it has rows for. A load that has grown since it was applied is applied again. While the result is
+    current, scoring jobs with the same output folder read it instead of the history.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     counted = PartitionedTable(spark, workspace.path("counted_prices"), _COUNTED, "month")
     monthly = PartitionedTable(spark, workspace.path("monthly_min_prices"), _MONTHLY_LOWS, "month")
     month = f"{month_text(utc_date('snapshot_ts'))} AS month"
-    sightings = workspace.source("listing_history")
+    stamp, sightings = workspace.stamp("listing_history"), workspace.source("listing_history")
     loads = (
         sightings.groupBy("snapshot_ts", F.expr("trunc(date(stored_at), 'MONTH') AS load"))
         .count()
@@ -143,6 +149,4 @@ def merge_min_prices(spark: SparkSession, data_dir: str, out_dir: str | None = N
         recounted = history.counted_prices(touched.unionByName(arrived.selectExpr(*touched.columns)))
         stored = counted.save_once(label, partial(recounted.selectExpr, "*", month))
         monthly.save(history.combine_lows(history.as_lows(stored), ["product_id", "month"]), label)
-    return workspace.refresh(
-        "min_prices", f"loads_{len(monthly.versions)}", lambda: history.combine_lows(monthly.read(), ["product_id"])
-    )
+    return workspace.refresh(MIN_PRICES, stamp, lambda: history.combine_lows(monthly.read(), ["product_id"]))

@@ -85,9 +85,7 @@ class SavedTable:
         return f"{self.path}/version={version.number}"
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = rows.hint("rebalance", self.partition) if self.partition else rows
-        balanced.write.parquet(folder, partitionBy=self.partition)
+        rows.write.parquet(folder, partitionBy=self.partition)
 
     def _load(self, folder: str, schema: StructType | None) -> DataFrame:
         return self.spark.read.load(folder, "parquet", schema)

@@ -75,10 +75,14 @@ class Workspace:
         """Whether the output folder holds a finished version of this table."""
         return self._out_dir is not None and bool(self.table(name).versions)
 
-    def save(self, name: str, rows: DataFrame, **side_outputs: DataFrame) -> DataFrame:
+    def is_current(self, name: str, *inputs: str) -> bool:
+        """Whether a table is saved and labelled with the present `stamp` of the inputs it is built from."""
+        return self.is_saved(name) and self.table(name).is_at(self.stamp(*inputs))
+
+    def save(self, name: str, rows: DataFrame, label: str = "run", **side_outputs: DataFrame) -> DataFrame:
         """Write a job's result and its side outputs together; returns the result as stored."""
         outputs = {name: rows, **side_outputs}
-        writes = [partial(self.table(table).save, content) for table, content in outputs.items()]
+        writes = [partial(self.table(table).save, content, label) for table, content in outputs.items()]
         return in_parallel(self.spark, *writes)[0]
 
     def stamp(self, *names: str, settings: object = None) -> str:

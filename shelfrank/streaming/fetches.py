@@ -174,7 +174,7 @@ class DetailFollowUp:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch of events; those without a `fetch_id` are visits to a product page."""
-        events, label = settle(batch.distinct()), batch_label(batch_id)
+        events, label = settle(batch), batch_label(batch_id)
         self._visits.save_once(label, lambda: events.where("fetch_id IS NULL").drop("fetch_id"))
         self._follow_ups.save_once(label, lambda: self._matched(events))
 

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from shelfrank.plans import buyers, cleaning, crawl, prices, ranking, refresh, storage, streams
-from shelfrank.plans.inputs import ARCHIVE, snapshot_table
+from shelfrank.plans.inputs import ARCHIVE, catalog, snapshot_table
 from shelfrank.sources.files import Files
 from shelfrank.sources.schemas import BOOLEAN, INPUTS, LONG, TEXT, TIME, schema, small_frame
 from shelfrank.sources.workspace import Workspace
@@ -127,6 +127,20 @@ def test_min_prices_resume_and_take_in_a_load_that_grew(spark, awkward_tables, t
     storage.merge_min_prices(spark, awkward_tables, tmp_path / "out")
     assert commits(tmp_path / "out") == applied
 
+    lows = catalog(Workspace(spark, awkward_tables, tmp_path / "out"), ["product_id", "price_min"])
+    assert not any("listing_history" in file for file in lows.inputFiles())
+    assert_table(lows, stated(awkward_tables, "historical_min_price").select(lows.columns))
+
+
+def test_the_feature_table_is_reused_until_an_input_changes(spark, awkward_tables, tmp_path):
+    tables = write_tables(tmp_path / "in", **awkward.tables())
+    cleaning.clean_catalog(spark, tables, tmp_path / "out")
+    reused = catalog(Workspace(spark, tables, tmp_path / "out"), ["product_id", "price_min", "cpu_benchmark"])
+    assert all("/out/catalog/" in file for file in reused.inputFiles())
+    assert_table(ranking.rank_page(spark, tables, tmp_path / "out"), stated(awkward_tables, "rank_page"))
+    write_tables(tables, cpu_scores=[])
+    assert_rows(catalog(Workspace(spark, tables, tmp_path / "out"), ["cpu_benchmark"]).distinct(), [(None,)])
+
 
 def test_a_file_is_imported_once_even_if_more_arrive_during_a_stop(spark, tmp_path):
     # Made-up backups, the first with one damaged record of each kind.
