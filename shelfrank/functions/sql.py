@@ -31,6 +31,11 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def added(terms: Iterable[str]) -> str:
+    """The sum of the given doubles, in order. Starting from zero also turns -0.0 into 0.0."""
+    return " + ".join(["0D", *terms])
+
+
 def named(expressions: Mapping[str, str]) -> list[str]:
     """Each expression aliased to its key."""
     return [f"{expression} AS {name}" for name, expression in expressions.items()]

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfrank.functions.sql import array, literal, named, struct
+from shelfrank.functions.sql import added, array, literal, named, struct
 from shelfrank.functions.text import decimal_text, html_escaped, whole_text
 from shelfrank.operators.scoring import POINTS_PREFIX, rule_names
 
@@ -80,7 +80,7 @@ def coverage(scored: DataFrame, features: Sequence[str]) -> DataFrame:
         name: f"{name} IS NULL OR {name} = 0" if name in _ZERO_IF_UNKNOWN else f"{name} IS NULL" for name in features
     }
     names = array(f"IF({gap}, {literal(name)}, NULL)" for name, gap in gaps.items())
-    unearned = " + ".join(["0D", *(f"IF({gap}, {POINTS_PREFIX}{name}, 0)" for name, gap in gaps.items())])
+    unearned = added(f"IF({gap}, {POINTS_PREFIX}{name}, 0)" for name, gap in gaps.items())
     return scored.selectExpr("*", f"array_compact(CAST({names} AS ARRAY<STRING>)) AS gaps").selectExpr(
         "product_id",
         "total",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.functions.sql import array, exprs, literal, struct
+from shelfrank.functions.sql import added, array, exprs, literal, struct
 from shelfrank.functions.text import compiles
 from shelfrank.operators.ordering import number_rows, top
 from shelfrank.operators.scoring import POINTS_PREFIX, best_first, rule_names
@@ -56,7 +56,7 @@ def rule_sensitivity(points: DataFrame) -> DataFrame:
     equally long, a position within one follows from the overall number.
     """
     rules = rule_names(points)
-    reduced_totals = array(f"total - {POINTS_PREFIX}{rule}" for rule in rules)
+    reduced_totals = array(added(POINTS_PREFIX + rule for rule in rules if rule != left_out) for left_out in rules)
     base = ranked(points.selectExpr("product_id", "total", f"{reduced_totals} AS reduced_totals"))
     alternatives = base.selectExpr("product_id", "position", "posexplode(reduced_totals) AS (rule_no, reduced)")
     numbered = number_rows(alternatives, ["rule_no", *best_first("reduced")], "overall")

@@ -5,11 +5,11 @@ table, one for means and deviations and one for the range of the totals, and shu
 Pass in a settled table so that those passes do not repeat the joins and the cleaning.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfrank.functions.sql import named
+from shelfrank.functions.sql import added, named
 from shelfrank.operators.scaling import with_unit_range, with_zscores
 from shelfrank.preferences import Preferences
 
@@ -26,11 +26,6 @@ def rule_names(scored: DataFrame) -> list[str]:
     return [name.removeprefix(POINTS_PREFIX) for name in scored.columns if name.startswith(POINTS_PREFIX)]
 
 
-def _sum(terms: Iterable[str]) -> str:
-    # Starting from zero also turns the -0.0 of a negative weight into 0.0.
-    return " + ".join(["0D", *terms])
-
-
 def scaled_features(preferences: Preferences) -> list[str]:
     """The features whose z-score some rule reads."""
     by_feature = preferences.rules_by_feature().items()
@@ -39,7 +34,7 @@ def scaled_features(preferences: Preferences) -> list[str]:
 
 def _points(preferences: Preferences, z_prefix: str) -> dict[str, str]:
     return {
-        POINTS_PREFIX + feature: _sum(
+        POINTS_PREFIX + feature: added(
             rule.points(z_prefix + feature if rule.scaled and not rule.reads_text else feature) for rule in rules
         )
         for feature, rules in preferences.rules_by_feature().items()
@@ -54,7 +49,7 @@ def with_points(features: DataFrame, preferences: Preferences, by: str | None =
     zscores = {f"z_{feature}": feature for feature in scaled_features(preferences)}
     points = _points(preferences, "z_")
     standardized = with_zscores(features.where(preferences.population), zscores, by)
-    return standardized.selectExpr(*features.columns, *named(points)).selectExpr("*", f"{_sum(points)} AS total")
+    return standardized.selectExpr(*features.columns, *named(points)).selectExpr("*", f"{added(points)} AS total")
 
 
 def with_scores(features: DataFrame, preferences: Preferences, by: str | None = None) -> DataFrame:
@@ -78,7 +73,7 @@ def with_scores_side_by_side(features: DataFrame, buyers: Sequence[Preferences])
         for feature in scaled_features(buyer)
     }
     totals = {
-        f"total_{index}": f"IF({buyer.population}, {_sum(_points(buyer, prefixes[buyer.population]).values())}, NULL)"
+        f"total_{index}": f"IF({buyer.population}, {added(_points(buyer, prefixes[buyer.population]).values())}, NULL)"
         for index, buyer in enumerate(buyers)
     }
     totalled = with_zscores(features, zscores).selectExpr(*features.columns, *named(totals))

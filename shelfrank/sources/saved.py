@@ -52,12 +52,13 @@ class SavedTable:
 
     def save(self, rows: DataFrame, label: str = "run") -> DataFrame:
         """Write and commit a new version, and return it as read from storage."""
-        # Folders of unfinished writes keep their numbers, so they are never mixed into a retry.
-        folders = (name.partition("=") for name in self._files.names(self.path))
-        number = 1 + max((int(value) for key, _, value in folders if key == "version"), default=0)
+        number = self.versions[-1].number + 1 if self.versions else 1
         version = Version(number, f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}", label)
+        # The folder of an unfinished write is passed over, so its files never mix into the retry.
+        while self._files.exists(self.folder(version)):
+            version = version._replace(number=version.number + 1)
         self._write(rows, self.folder(version))
-        self._files.mark(f"{self.path}/_commits/{number:06d}-{version.saved_at}-{label}")
+        self._files.mark(f"{self.path}/_commits/{version.number:06d}-{version.saved_at}-{label}")
         self.versions.append(version)
         return self._load(self.folder(version), rows.schema)
 

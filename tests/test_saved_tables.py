@@ -28,7 +28,7 @@ def test_a_failed_write_is_never_read_or_reused(spark, pairs, tmp_path):
         SavedTable(spark, str(tmp_path)).save(
             pairs((1, "a")).selectExpr("key", "string(raise_error('stopped')) AS value")
         )
-    pairs((2, "written but not committed")).write.parquet(str(tmp_path / "version=5"))
+    pairs((2, "written but not committed")).write.parquet(str(tmp_path / "version=1"), "append")
     table = SavedTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         table.read()
