@@ -6,12 +6,13 @@ ranges of a binary indexed tree (Fenwick, 1994), which turns "at least" into equ
 GPU a running minimum does the rest. The work is O(n log² n) in the distinct configurations.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.sql import exprs, struct
+from shelfrank.functions.sql import exprs
 from shelfrank.operators.joins import attach
 from shelfrank.operators.ordering import number_rows, top
 from shelfrank.session import settle
@@ -20,61 +21,65 @@ POWER = ["cpu_benchmark", "gpu_benchmark", "ram_gb"]
 _POINT = ["price", *POWER]
 _RANGES = ["cpu_range", "ram_range"]
 
-# Among the machines at least as strong as a product, one that beats it sorts before it.
-_STANDING = "array(price, -double(cpu_benchmark), -double(gpu_benchmark), -ram_gb)"
 
+def _tree_ranges(axis: str, last_rank: int) -> list[str]:
+    """From a `rank`, 1 being the best: the ranges that hold it, and those that cover all ranks up to it.
 
-def _with_ranges(points: DataFrame) -> DataFrame:
-    """Add, for CPU and memory, the tree ranges that `hold` a value and those that `cover` all as good.
-
-    Rank 1 is the best, and a range is named by its last rank. The covering ranges of one value
-    and the holding ranges of another share a name exactly if the other is at least as good.
+    A range is named by its last rank. The covering ranges of one value and the holding ranges of
+    another share a name exactly if the other is at least as good.
     """
-    points = settle(points)
-    values = points.selectExpr("explode(map(0, ram_gb, 1, double(cpu_benchmark))) AS (axis, value)").distinct()
-    ranks = number_rows(values, ["axis", "-value"], "rank")
-    count = ranks.count()
-    bits = f"sequence(0, {count.bit_length()})"
+    bits = f"sequence(0, {last_rank.bit_length()})"
     holding = "shiftleft(shiftright(rank - 1, bit) + 1, bit)"
-    hold = f"transform(filter({bits}, bit -> getbit(rank - 1, bit) = 0 AND {holding} <= {count}), bit -> {holding})"
-    cover = f"transform(filter({bits}, bit -> getbit(rank, bit) = 1), bit -> shiftleft(shiftright(rank, bit), bit))"
-    ranges = ranks.selectExpr("axis", "value", f"{struct(hold=hold, cover=cover)} AS ranges")
-    memory = ranges.where("axis = 0").selectExpr("value AS ram_gb", "ranges AS ram")
-    processors = ranges.where("axis = 1").selectExpr("value AS cpu_value", "ranges AS cpu")
-    keyed = points.selectExpr("*", "double(cpu_benchmark) AS cpu_value")
-    return settle(keyed.join(memory, "ram_gb").join(processors, "cpu_value").drop("cpu_value"))
+    holding_bits = f"filter({bits}, bit -> getbit(rank - 1, bit) = 0 AND {holding} <= {last_rank})"
+    covering_bits = f"filter({bits}, bit -> getbit(rank, bit) = 1)"
+    return [
+        f"transform({holding_bits}, bit -> {holding}) AS {axis}_hold",
+        f"transform({covering_bits}, bit -> shiftleft(shiftright(rank, bit), bit)) AS {axis}_cover",
+    ]
+
+
+def _indexed(points: DataFrame, order: Sequence[str]) -> DataFrame:
+    """`points` with their `standing` in `order` and the tree ranges of their CPU and memory."""
+    points = number_rows(points, order, "standing")
+    values = points.selectExpr("posexplode(array(ram_gb, cpu_benchmark)) AS (axis, value)").distinct()
+    ranks = number_rows(values, ["axis", "-value"], "rank")
+    last_ram, last_cpu = ranks.selectExpr("count_if(axis = 0)", "count(*)").first()
+    memory = ranks.where("axis = 0").selectExpr("value AS ram_gb", *_tree_ranges("ram", last_ram))
+    processors = ranks.where("axis = 1").selectExpr("value AS cpu_benchmark", *_tree_ranges("cpu", last_cpu))
+    return settle(points.join(memory, "ram_gb").join(processors, "cpu_benchmark"))
 
 
-def _best_offers(ranged: DataFrame, offer: str) -> DataFrame:
-    """Per configuration, the smallest `offer` among the rows that are at least as strong, as `best`."""
+def _best_standings(indexed: DataFrame) -> DataFrame:
+    """Per configuration, the `best` standing among the points that are at least as strong."""
 
-    def spread(side: str) -> DataFrame:
-        by_cpu = ranged.selectExpr("*", f"explode(cpu.{side}) AS cpu_range")
-        return by_cpu.selectExpr("*", f"explode(ram.{side}) AS ram_range")
+    def spread(side: str, *columns: str) -> DataFrame:
+        by_cpu = indexed.selectExpr(*columns, f"ram_{side}", f"explode(cpu_{side}) AS cpu_range")
+        return by_cpu.selectExpr(*columns, "cpu_range", f"explode(ram_{side}) AS ram_range")
 
     # Aggregating first leaves a window at most one row per score in the GPU table.
-    running = f"min(offer) OVER (PARTITION BY {', '.join(_RANGES)} ORDER BY gpu_benchmark DESC)"
-    questions = spread("cover").selectExpr(*_RANGES, *POWER)
+    running = f"min(best) OVER (PARTITION BY {', '.join(_RANGES)} ORDER BY gpu_benchmark DESC)"
+    questions = spread("cover", *POWER)
     answers = (
-        spread("hold")
-        .selectExpr(*_RANGES, "gpu_benchmark", f"{offer} AS offer")
-        .unionByName(questions.selectExpr(*_RANGES, "gpu_benchmark"), allowMissingColumns=True)
+        spread("hold", "gpu_benchmark", "standing")
+        .unionByName(questions, allowMissingColumns=True)
         .groupBy(*_RANGES, "gpu_benchmark")
-        .agg(*exprs("min(offer) AS offer", "bool_or(offer IS NULL) AS asked"))
-        .selectExpr(*_RANGES, "gpu_benchmark", "asked", f"{running} AS offer")
-        .where("asked AND offer IS NOT NULL")
+        .agg(*exprs("min(standing) AS best", "bool_or(standing IS NULL) AS asked"))
+        .selectExpr(*_RANGES, "gpu_benchmark", "asked", f"{running} AS best")
+        .where("asked AND best IS NOT NULL")
     )
-    return questions.join(answers, [*_RANGES, "gpu_benchmark"]).groupBy(*POWER).agg(F.expr("min(offer) AS best"))
+    return questions.join(answers, [*_RANGES, "gpu_benchmark"]).groupBy(*POWER).agg(F.expr("min(best) AS best"))
 
 
 def cheaper_alternatives(candidates: DataFrame) -> DataFrame:
     """For each candidate, the cheapest one that costs less and is at least as strong, if any."""
-    cheapest = candidates.groupBy(*POWER).agg(F.expr("min(struct(price, product_id)) AS cheapest"))
-    return attach(candidates, _best_offers(_with_ranges(cheapest), "cheapest"), POWER).selectExpr(
+    cheapest = candidates.groupBy(*POWER).agg(F.expr("min(struct(price, product_id)) AS offer"))
+    offers = _indexed(cheapest, ["offer.price", "offer.product_id"])
+    best_offers = _best_standings(offers).join(offers.selectExpr("standing AS best", "offer"), "best")
+    return attach(candidates, best_offers, POWER).selectExpr(
         "product_id",
         "price",
-        "IF(best.price < price, best.product_id, NULL) AS alternative_id",
-        "IF(best.price < price, best.price, NULL) AS alternative_price",
+        "IF(offer.price < price, offer.product_id, NULL) AS alternative_id",
+        "IF(offer.price < price, offer.price, NULL) AS alternative_price",
         "price - alternative_price AS saving",
     )
 
@@ -85,14 +90,11 @@ def value_tiers(candidates: DataFrame, tiers: int) -> DataFrame:
         raise ValueError("Ask for at least one tier.")
     # Each cheaper price of the same configuration pushes a point down a tier, so the rest are out.
     points = top(candidates.select(*_POINT).distinct(), POWER, ["price"], tiers, "place").drop("place")
-    remaining = _with_ranges(points)
+    # In this order a point that beats another comes before it, so the unbeaten are their own best.
+    remaining = _indexed(points, ["price", *(f"-{power}" for power in POWER)])
     fronts = []
     for tier in range(1, tiers + 1):
-        judged = settle(
-            remaining.join(_best_offers(remaining, _STANDING), POWER).selectExpr(
-                "* EXCEPT (best)", f"best = {_STANDING} AS unbeaten"
-            )
-        )
-        fronts.append(judged.where("unbeaten").selectExpr(*_POINT, f"{tier} AS tier"))
-        remaining = judged.where("NOT unbeaten").drop("unbeaten")
+        judged = settle(remaining.join(_best_standings(remaining), POWER))
+        fronts.append(judged.where("best = standing").selectExpr(*_POINT, f"{tier} AS tier"))
+        remaining = judged.where("best < standing").drop("best")
     return candidates.join(reduce(DataFrame.unionByName, fronts), _POINT).selectExpr("product_id", "tier", *_POINT)

@@ -14,19 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelfrank.functions.sql import array, literal, struct
+from shelfrank.functions.sql import added, array, literal, struct
 from shelfrank.operators.joins import MAX_BROADCAST_ROWS, attach
 from shelfrank.operators.ordering import top
 from shelfrank.operators.scaling import moments, scaled
 from shelfrank.session import settle
-from shelfrank.sources.schemas import DOUBLES, LONG, TEXT, TEXTS, schema
+from shelfrank.sources.schemas import DOUBLE, DOUBLES, LONG, TEXT, TEXTS, schema
 
-POINTS_PER_CELL = 512
-_MAX_FAN_OUT = 6
-_VISITORS_PER_STEP = 256
+POINTS_PER_CELL = 2048
+_MAX_FAN_OUT = 3
+_VISITORS_PER_STEP = 64
 # Points are placed up to this far above their true position, so that cuts also divide ties.
 _JITTER = "1e-6D"
-_FOUND = schema(cell=LONG, product_id=TEXT, point=DOUBLES, ids=TEXTS, distances=DOUBLES)
+_FOUND = schema(cell=LONG, product_id=TEXT, point=DOUBLES, reach=DOUBLE, ids=TEXTS, distances=DOUBLES)
 
 
 def _cut_into_cells(points: DataFrame, axes: int, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
@@ -57,21 +57,18 @@ def _cut_into_cells(points: DataFrame, axes: int, cell_size: int) -> tuple[DataF
     return placed.drop("jitter"), levels
 
 
-def _cells_within_reach(seekers: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
+def _cells_within_reach(seekers: DataFrame, levels: Sequence[DataFrame], axes: int) -> DataFrame:
     """One row per seeker and `cell` that is closer than its `reach`; `gaps` are the offsets per axis."""
-    visits = seekers.selectExpr("*", "0L AS cell", "array_repeat(0D, size(point)) AS gaps")
+    visits = seekers.selectExpr("*", "0L AS cell", f"array_repeat(0D, {axes}) AS gaps")
     gap = f"greatest(gaps[axis], get(cuts, part - 1) - {_JITTER} - point[axis], point[axis] - get(cuts, part))"
+    widened = array(f"IF(axis = {axis}, {gap}, gaps[{axis}])" for axis in range(axes))
+    others = added(f"IF(axis = {axis}, 0, gaps[{axis}] * gaps[{axis}])" for axis in range(axes))
     for level in levels:
         visits = (
             visits.join(level, "cell")
             .selectExpr("*", "explode(sequence(0, size(cuts))) AS part")
-            .where(f"{gap} < reach")
-            .selectExpr(
-                *seekers.columns,
-                f"cell * {_MAX_FAN_OUT} + part AS cell",
-                f"transform(gaps, (old, index) -> IF(index = axis, {gap}, old)) AS gaps",
-            )
-            .where("aggregate(gaps, 0D, (total, gap) -> total + gap * gap) < reach * reach")
+            .where(f"{others} + {gap} * {gap} < reach * reach")
+            .selectExpr(*seekers.columns, f"cell * {_MAX_FAN_OUT} + part AS cell", f"{widened} AS gaps")
         )
     return visits
 
@@ -80,27 +77,40 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["point"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
 
 
+def _closest(origins: np.ndarray, reaches: np.ndarray, targets: np.ndarray, count: int) -> tuple:
+    """The origins that have a target within reach, and for each its `count` closest targets."""
+    middle = targets.mean(axis=0)
+    origins, targets = origins - middle, targets - middle
+    # |o - t|² is |o|² plus the product of (o, 1) and (-2t, |t|²), which is one matrix multiplication.
+    left = np.column_stack([origins, np.ones(len(origins))])
+    right = np.vstack([-2 * targets.T, (targets**2).sum(axis=1)])
+    limits = reaches**2 - (origins**2).sum(axis=1)
+    hits, nearest = [], []
+    for start in range(0, len(origins), _VISITORS_PER_STEP):
+        products = left[start : start + _VISITORS_PER_STEP] @ right
+        close = np.flatnonzero(products.min(axis=1) < limits[start : start + _VISITORS_PER_STEP])
+        hits.append(start + close)
+        nearest.append(np.argpartition(products[close], count - 1, axis=1)[:, :count].copy())
+    return np.concatenate(hits), np.concatenate(nearest)
+
+
 def _search_cells(visitors: DataFrame, residents: DataFrame, count: int) -> DataFrame:
-    """For each visitor of a cell, the `count` closest points that live there."""
+    """For each visitor that finds anything within its `reach` in a cell, the `count` closest there."""
 
     def search(guests: pa.Table, hosts: pa.Table) -> pa.Table:
-        found = min(count, hosts.num_rows)
-        nearest = np.zeros((guests.num_rows, found), dtype=np.int64)
-        distances = np.zeros(nearest.shape)
-        if nearest.size:
-            origins, targets = _matrix(guests), _matrix(hosts)
-            for start in range(0, len(origins), _VISITORS_PER_STEP):
-                step = slice(start, start + _VISITORS_PER_STEP)
-                squares = sum(np.subtract.outer(here, there) ** 2 for here, there in zip(origins[step].T, targets.T))
-                nearest[step] = np.argpartition(squares, found - 1, axis=1)[:, :found]
-                distances[step] = np.sqrt(np.take_along_axis(squares, nearest[step], axis=1))
-        offsets = pa.array(np.arange(guests.num_rows + 1) * found, pa.int32())
+        if not guests.num_rows or not hosts.num_rows:
+            return to_arrow_schema(_FOUND).empty_table()
+        origins, targets, found = _matrix(guests), _matrix(hosts), min(count, hosts.num_rows)
+        hits, nearest = _closest(origins, guests["reach"].to_numpy(), targets, found)
         ids = hosts["product_id"].take(nearest.ravel()).combine_chunks()
-        lists = [pa.ListArray.from_arrays(offsets, values) for values in (ids, pa.array(distances.ravel()))]
-        return pa.table([*guests.columns, *lists], to_arrow_schema(_FOUND))
-
-    guests = visitors.selectExpr("cell", "product_id", "point").groupBy("cell")
-    hosts = residents.selectExpr("cell AS host_cell", "product_id AS product_id", "point AS point").groupBy("host_cell")
+        distances = pa.array(np.linalg.norm(targets[nearest] - origins[hits, None], axis=2).ravel())
+        offsets = pa.array(np.arange(len(hits) + 1) * found, pa.int32())
+        lists = [pa.ListArray.from_arrays(offsets, values) for values in (ids, distances)]
+        return pa.table([*guests.take(hits).columns, *lists], to_arrow_schema(_FOUND))
+
+    guests = visitors.selectExpr("cell", "product_id", "point", "reach").groupBy("cell")
+    # Both sides come from one table; aliases give this side columns of its own.
+    hosts = residents.selectExpr("cell AS cell", "product_id AS product_id", "point AS point").groupBy("cell")
     return guests.cogroup(hosts).applyInArrow(search, _FOUND)
 
 
@@ -116,12 +126,16 @@ def nearest_neighbors(
     residents, levels = _cut_into_cells(
         settle(top(points, ["point"], ["product_id"], wanted, "copy")), len(features), cell_size
     )
-    at_home = settle(_search_cells(residents.where("copy = 1"), residents, wanted))
+    distinct_points = residents.where("copy = 1").selectExpr("*", "double('inf') AS reach")
+    at_home = settle(_search_cells(distinct_points, residents, wanted))
     reach = f"IF(size(distances) = {wanted}, array_max(distances), double('inf'))"
     seekers = at_home.selectExpr("product_id", "point", "cell AS home", f"{reach} AS reach")
-    abroad = _search_cells(_cells_within_reach(seekers, levels).where("cell <> home"), residents, wanted)
-    searches = at_home.unionByName(abroad)
-    found = searches.selectExpr("product_id", "point", "explode(arrays_zip(distances, ids)) AS other")
+    visits = _cells_within_reach(seekers, levels, len(features)).where("cell <> home")
+    found = (
+        at_home.unionByName(_search_cells(visits, residents, wanted))
+        .selectExpr("product_id", "point", "reach", "explode(arrays_zip(distances, ids)) AS other")
+        .where("other.distances < reach")
+    )
     closest = (
         top(found, ["product_id"], ["other.distances", "other.ids"], wanted, "place")
         .groupBy("product_id", "point")

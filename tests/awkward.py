@@ -6,6 +6,7 @@ All of it is made up for the tests, including the deliberately damaged text, mar
 import random
 from datetime import datetime, timedelta
 
+SEED = 7
 NAN, INF = float("nan"), float("inf")
 DAY = 86_400
 START_TS = 1_485_000_000
@@ -362,7 +363,7 @@ def _rules():
     return [(rule_id, *rule) for rule_id, rule in enumerate(rules, start=1)]
 
 
-def tables(seed=7):
+def tables(seed=SEED):
     """Every input table, as rows for `write_tables`."""
     rng = random.Random(seed)
     prices = [*PRICES, *(rng.choice([440.0, 450.0, 499.0, 720.0, 1500.0]) for _ in PRODUCTS[len(PRICES) :])]
@@ -387,3 +388,13 @@ def tables(seed=7):
         "buyer_profiles": _profiles(),
         "scoring_rules": _rules(),
     }
+
+
+def single_product():
+    """Tables with one product seen once, so that no statistic has a spread."""
+    sheet = {column: usual[0] for column, (_, usual, _) in SPECS.items()}
+    return tables() | {
+        "listing_history": [(1, SPONSORED, _url(SPONSORED), None, 600.0, START_TS, _time(START_TS))],
+        "current_listing": [(SPONSORED, _url(SPONSORED), None, 499.0, LISTING_TS)],
+        "spec_sheets": [{"product_id": SPONSORED, **sheet}],
+    }

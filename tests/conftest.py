@@ -1,5 +1,6 @@
 """The shared session and the input folders that the jobs are tested on."""
 
+import functools
 import os
 from pathlib import Path
 
@@ -15,8 +16,9 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         default="awkward,sf0.01",
-        help="comma-separated inputs to compare on: 'awkward', 'empty' or folders below TEST_DATA_DIR",
+        help="comma-separated inputs to compare on: awkward, awkward<seed>, single, empty or a folder in TEST_DATA_DIR",
     )
+    parser.addoption("--spark-conf", action="append", default=[], help="a further session setting, as key=value")
 
 
 def pytest_generate_tests(metafunc):
@@ -25,7 +27,7 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(pytestconfig):
     # A zone far from UTC shows up any expression that depends on the session's.
     settings = {
         "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -34,31 +36,42 @@ def spark():
         "spark.driver.memory": "3g",
         "spark.buffer.pageSize": "1m",
     }
+    settings.update(setting.split("=", 1) for setting in pytestconfig.getoption("spark_conf"))
     session = build_session("local[2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
-def awkward_tables(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+def input_folder(tmp_path_factory):
+    @functools.cache
+    def by_name(name):
+        if name.startswith("awkward"):
+            rows = awkward.tables(int(name.removeprefix("awkward") or awkward.SEED))
+        elif name == "single":
+            rows = awkward.single_product()
+        elif name == "empty":
+            rows = dict.fromkeys(INPUTS, ())
+        else:
+            return str(Path(os.environ["TEST_DATA_DIR"], name))
+        return write_tables(tmp_path_factory.mktemp(name), **rows)
+
+    return by_name
 
 
-@pytest.fixture(scope="session")
-def empty_tables(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUTS, ()))
+@pytest.fixture
+def awkward_tables(input_folder):
+    return input_folder("awkward")
 
 
-@pytest.fixture(scope="session")
-def sample_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+@pytest.fixture
+def sample_tables(input_folder):
+    return input_folder("sf0.01")
 
 
 @pytest.fixture
-def tables(request):
-    if request.param in ("awkward", "empty"):
-        return request.getfixturevalue(f"{request.param}_tables")
-    return str(Path(os.environ["TEST_DATA_DIR"], request.param))
+def tables(request, input_folder):
+    return input_folder(request.param)
 
 
 @pytest.fixture
