@@ -15,6 +15,7 @@ from shelfrank.plans.steps import cleaning as cleaning_steps
 from shelfrank.plans.steps import extraction, scoring, tables
 from shelfrank.preferences import POPULATIONS, Filters, Preferences
 from shelfrank.session import build_session
+from shelfrank.sources.workspace import Workspace
 
 _JOB_MODULES = (refresh, crawl, storage, cleaning, ranking, buyers, prices, market, learning, streams)
 _STEP_MODULES = (extraction, tables, cleaning_steps, scoring)
@@ -72,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--input", dest="data_dir", required=True, help="folder of the input tables")
         command.add_argument("--output", dest="out_dir", help="folder of the saved tables")
+        command.add_argument("--save-as", metavar="TABLE", help="also write the whole result as this saved table")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
         for parameter in list(inspect.signature(job).parameters.values())[len(_COMMON_PARAMETERS) :]:
             flag = f"--{parameter.name.replace('_', '-')}"
@@ -88,10 +90,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print the head of its result."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
-    job, rows_shown = options.pop("job"), options.pop("show")
+    job, rows_shown, table = map(options.pop, ("job", "show", "save_as"))
+    if table and not options["out_dir"]:
+        parser.error("--save-as needs --output")
     if "preferences" in options:
         try:
             options["preferences"] = _preferences(*map(options.pop, ("preferences", "price_basis", "weight", "filter")))
         except (OSError, TypeError, ValueError) as error:
             parser.error(str(error))
-    job(SparkSession.getActiveSession() or build_session(), **options).show(rows_shown, truncate=60)
+    spark = SparkSession.getActiveSession() or build_session()
+    result = job(spark, **options)
+    if table:
+        result = Workspace(spark, options["data_dir"], options["out_dir"]).save(table, result)
+    (result.orderBy("position") if "position" in result.columns else result).show(rows_shown, truncate=60)

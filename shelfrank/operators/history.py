@@ -207,3 +207,12 @@ def price_glitches(prices: DataFrame, factor: int = 4, least_prices: int = 5) ->
         .where("glitch")
         .selectExpr("product_id", "snapshot_ts", "price", "median_price", "clean_min")
     )
+
+
+def with_clean_lows(features: DataFrame, glitches: DataFrame) -> DataFrame:
+    """`features` with the `price_min` of each product that has glitches replaced by its low without them."""
+    clean_lows = glitches.select("product_id", "clean_min").distinct()
+    columns = (
+        "coalesce(clean_min, price_min) AS price_min" if name == "price_min" else name for name in features.columns
+    )
+    return features.join(clean_lows, "product_id", "left").selectExpr(*columns)

@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.easing import EASINGS, ease
 from shelfrank.functions.sql import exprs
-from shelfrank.operators import explain, market, ranking, scoring
+from shelfrank.operators import explain, history, market, ranking, repair, scoring
 from shelfrank.operators.ordering import top
 from shelfrank.operators.scaling import with_zscores
-from shelfrank.plans.inputs import CATALOG_INPUTS, archived_prices, catalog, scored_catalog, scoring_input, typed
+from shelfrank.plans.inputs import (
+    CATALOG_INPUTS,
+    archived_prices,
+    catalog,
+    scored_catalog,
+    scoring_input,
+    stored_sheets,
+    typed,
+)
 from shelfrank.plans.refresh import publish_all
 from shelfrank.preferences import DEFAULTS, POPULATIONS, Filters, Preferences
 from shelfrank.session import settle
@@ -110,6 +118,26 @@ def ranking_cards(
     return explain.with_html_card(kept).selectExpr("position", "product_id", "html")
 
 
+def corrected_ranking(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, preferences: Preferences = DEFAULTS
+) -> DataFrame:
+    """The full ranking without mistyped archived prices and with malformed specs repaired.
+
+    One archived price of 0 is enough to lift a product to the top, so each row also shows where the
+    product stands in the usual ranking.
+    """
+    workspace = Workspace(spark, data_dir, out_dir)
+    usual = settle(catalog(workspace, CATALOG.names, preferences.population))
+    repaired = repair.apply_repairs(usual, repair.repairs(stored_sheets(workspace)))
+    corrected = history.with_clean_lows(repaired, history.price_glitches(archived_prices(workspace)))
+
+    def standings(features: DataFrame) -> DataFrame:
+        return ranking.ranked(scoring.with_scores(features, preferences).selectExpr("product_id", "total", "score"))
+
+    before = standings(usual).selectExpr("product_id", "score AS usual_score", "position AS usual_position")
+    return standings(settle(corrected.selectExpr(*preferences.columns()))).drop("total").join(before, "product_id")
+
+
 def score_coverage(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, preferences: Preferences = DEFAULTS
 ) -> DataFrame:

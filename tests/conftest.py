@@ -11,11 +11,13 @@ from shelfrank.sources.schemas import INPUTS
 from tests import awkward
 from tests.support import write_tables
 
+SAMPLE = "sf0.01"
+
 
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="awkward,sf0.01",
+        default="awkward",
         help="comma-separated inputs to compare on: awkward, awkward<seed>, single, empty or a folder in TEST_DATA_DIR",
     )
     parser.addoption("--spark-conf", action="append", default=[], help="a further session setting, as key=value")
@@ -23,7 +25,10 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
-        metafunc.parametrize("tables", metafunc.config.getoption("tables").split(","), indirect=True)
+        names = metafunc.config.getoption("tables").split(",")
+        if metafunc.definition.get_closest_marker("also_on_sample") and SAMPLE not in names:
+            names.append(SAMPLE)
+        metafunc.parametrize("tables", names, indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -34,7 +39,12 @@ def spark(pytestconfig):
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "3g",
+        # Many tiny jobs run fastest in a small JVM that does not optimize at length.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseSerialGC -Xmn128m"
+        ),
         "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     settings.update(setting.split("=", 1) for setting in pytestconfig.getoption("spark_conf"))
     session = build_session("local[2]", settings)
@@ -66,7 +76,7 @@ def awkward_tables(input_folder):
 
 @pytest.fixture
 def sample_tables(input_folder):
-    return input_folder("sf0.01")
+    return input_folder(SAMPLE)
 
 
 @pytest.fixture

@@ -6,7 +6,7 @@ import pytest
 
 from shelfrank.cli import jobs, main
 from shelfrank.sources.workspace import Workspace
-from tests.support import stated_rows
+from tests.support import assert_table, stated, stated_rows
 
 
 def test_help_lists_every_job(capsys):
@@ -33,6 +33,13 @@ def test_ranking_takes_a_price_basis_weights_and_filters(spark, awkward_tables,
     assert [(row.price, row.product_id) for row in ranked] == sorted((row.price, row.product_id) for row in wanted)
 
 
+def test_a_report_can_be_saved(spark, awkward_tables, tmp_path):
+    main(["price_index", "--input", awkward_tables, "--output", str(tmp_path), "--save-as", "index"])
+    assert_table(
+        Workspace(spark, awkward_tables, tmp_path).table("index").read(), stated(awkward_tables, "price_index")
+    )
+
+
 @pytest.mark.parametrize(
     "option", ["--weight=battery=1", "--weight=cores=much", "--filter=colour=red", "--filter=res_from=wide"]
 )

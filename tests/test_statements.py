@@ -10,3 +10,8 @@ from tests.support import assert_table, stated
 @pytest.mark.parametrize("name", sorted(statements().keys() & jobs().keys()))
 def test_job_matches_its_statement(spark, tables, name):
     assert_table(jobs()[name](spark, tables), stated(tables, name))
+
+
+@pytest.mark.parametrize("name", ["clean_catalog", "rank_catalog"])
+def test_main_job_matches_its_statement_on_the_sample(spark, sample_tables, name):
+    assert_table(jobs()[name](spark, sample_tables), stated(sample_tables, name))

@@ -1,9 +1,11 @@
 """Repairing values and unifying labels. The malformed texts are made up for the tests."""
 
+from datetime import datetime
+
 import pytest
 
 from shelfrank.operators.labels import unify_labels
-from shelfrank.plans import cleaning, crawl
+from shelfrank.plans import cleaning, crawl, ranking
 from shelfrank.sources.schemas import CATALOG, TEXT, schema, small_frame
 from tests.support import assert_rows, write_tables
 
@@ -94,3 +96,22 @@ def test_only_true_synonyms_are_unified_in_the_sample_pages(spark, sample_tables
         "label", "unified_label"
     )
     assert_rows(moved, [("coloris", "couleur"), ("autonomie_annoncée", "autonomie_max")])
+
+
+def test_the_corrected_ranking_drops_a_mistyped_low_and_credits_a_repaired_spec(spark, tmp_path):
+    seen = [("typo", 0), *[("typo", 900)] * 4, ("glued", 500), ("plain", 500)]
+    memory = {"typo": "8 Go", "glued": "32Go", "plain": "16 Go"}
+    tables = write_tables(
+        tmp_path,
+        current_listing=[(product, "u", None, 700, 9) for product in memory],
+        listing_history=[
+            (ts, product, "u", None, price, ts, datetime(2017, 1, 1)) for ts, (product, price) in enumerate(seen)
+        ],
+        spec_sheets=[{"product_id": product, "memoire_ram": text} for product, text in memory.items()],
+        cpu_scores=[],
+        gpu_scores=[],
+    )
+    positions = ranking.corrected_ranking(spark, tables)
+    assert_rows(
+        positions.select("product_id", "position", "usual_position"), [("glued", 1, 3), ("plain", 2, 2), ("typo", 3, 1)]
+    )
