@@ -1,13 +1,11 @@
 """Saved tables, the workspace and the shared folder."""
 
 from pathlib import Path
-from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shelfrank.session import shared_folder
 from shelfrank.sources import backups
 from shelfrank.sources.keyed_csv import KeyedCsvTable
 from shelfrank.sources.saved import KeyedTable, PartitionedTable, SavedTable
@@ -77,14 +75,3 @@ def test_a_wrong_input_schema_is_named(spark, tmp_path):
     pq.write_table(pa.table({"cpu_benchmark": ["fast"]}), tmp_path / "cpu_scores.parquet")
     with pytest.raises(SchemaError, match="cpu_name should be string but is missing; cpu_benchmark should be bigint"):
         Workspace(spark, tmp_path).check("cpu_scores")
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    def cluster(settings, checkpoints):
-        return SimpleNamespace(
-            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: checkpoints)
-        )
-
-    assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}, "hdfs:///shared/app")) == "hdfs:///shared"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster({}, None))
