@@ -6,7 +6,7 @@ only the cells within that distance. Identical products are searched for once.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +28,21 @@ _VISITORS_PER_STEP = 64
 _JITTER = "1e-6D"
 _FOUND = schema(cell=LONG, product_id=TEXT, point=DOUBLES, reach=DOUBLE, ids=TEXTS, distances=DOUBLES)
 
+# Adds to rows the `axis` and `cuts` that divide their `cell` at one level of the tree.
+Level = Callable[[DataFrame], DataFrame]
 
-def _cut_into_cells(points: DataFrame, axes: int, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
-    """`points` with their `cell`, and per level the `axis` and `cuts` that divide each cell."""
+
+def _level(splits: DataFrame, cells: int) -> Level:
+    """The root's one split becomes constants; deeper ones are joined, by broadcast while they are few."""
+    if cells == 1:
+        _, axis, cuts = splits.first()
+        return lambda rows: rows.selectExpr("*", f"{axis} AS axis", f"{array(map(literal, cuts))} AS cuts")
+    settled = settle(splits)
+    return lambda rows: rows.join(F.broadcast(settled) if cells <= MAX_BROADCAST_ROWS else settled, "cell")
+
+
+def _cut_into_cells(points: DataFrame, axes: int, cell_size: int) -> tuple[DataFrame, list[Level]]:
+    """`points` with their `cell`, and the levels that lead there. A cell is cut along its widest axis."""
     cells = max(points.count() / cell_size, 1)
     depth = math.ceil(math.log(cells, _MAX_FAN_OUT))
     placed = points.selectExpr("*", "0L AS cell", f"pmod(xxhash64(product_id), 1000000) / 1e6D * {_JITTER} AS jitter")
@@ -47,17 +59,15 @@ def _cut_into_cells(points: DataFrame, axes: int, cell_size: int) -> tuple[DataF
             for axis in range(axes)
         )
         widest = placed.groupBy("cell").agg(F.expr(f"array_max({choices}) AS widest"))
-        level = settle(widest.selectExpr("cell", "widest.axis", "widest.cuts"))
-        levels.append(F.broadcast(level) if cells_so_far <= MAX_BROADCAST_ROWS else level)
+        levels.append(_level(widest.selectExpr("cell", "widest.axis", "widest.cuts"), cells_so_far))
         part = "size(filter(cuts, cut -> cut < point[axis] + jitter))"
-        placed = placed.join(levels[-1], "cell").selectExpr(
-            "* EXCEPT (cell, axis, cuts)", f"cell * {_MAX_FAN_OUT} + {part} AS cell"
-        )
+        child = f"cell * {_MAX_FAN_OUT} + {part} AS cell"
+        placed = placed.transform(levels[-1]).selectExpr("* EXCEPT (cell, axis, cuts)", child)
         cells_so_far *= fan_out
     return placed.drop("jitter"), levels
 
 
-def _cells_within_reach(seekers: DataFrame, levels: Sequence[DataFrame], axes: int) -> DataFrame:
+def _cells_within_reach(seekers: DataFrame, levels: Sequence[Level], axes: int) -> DataFrame:
     """One row per seeker and `cell` that is closer than its `reach`; `gaps` are the offsets per axis."""
     visits = seekers.selectExpr("*", "0L AS cell", f"array_repeat(0D, {axes}) AS gaps")
     gap = f"greatest(gaps[axis], get(cuts, part - 1) - {_JITTER} - point[axis], point[axis] - get(cuts, part))"
@@ -65,7 +75,7 @@ def _cells_within_reach(seekers: DataFrame, levels: Sequence[DataFrame], axes: i
     others = added(f"IF(axis = {axis}, 0, gaps[{axis}] * gaps[{axis}])" for axis in range(axes))
     for level in levels:
         visits = (
-            visits.join(level, "cell")
+            visits.transform(level)
             .selectExpr("*", "explode(sequence(0, size(cuts))) AS part")
             .where(f"{others} + {gap} * {gap} < reach * reach")
             .selectExpr(*seekers.columns, f"cell * {_MAX_FAN_OUT} + part AS cell", f"{widened} AS gaps")

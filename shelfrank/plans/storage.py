@@ -44,7 +44,8 @@ def import_listing_backups(spark: SparkSession, data_dir: str, out_dir: str | No
     register.save_once(workspace.stamp("backup_files"), lambda: new_files)
     for entry in register.versions:
         if not imported.find(entry.label):
-            records = settle(backups.backup_records(files.join(register.read_version(entry), "file_path", "left_semi")))
+            entered = files.join(register.read_version(entry), "file_path", "left_semi")
+            records = settle(backups.backup_records(entered))
             good, bad = records.where("reason IS NULL"), records.where("reason IS NOT NULL")
             quarantine.save_once(entry.label, partial(bad.selectExpr, *backups.QUARANTINED.names))
             imported.save(_by_snapshot(good.selectExpr(*backups.IMPORTED.names)), entry.label)
