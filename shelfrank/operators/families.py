@@ -1,65 +1,15 @@
 """Product families: the connected components of products that share a page or a photo."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.sql import exprs
+from shelfrank.operators.components import connected_components
 from shelfrank.operators.joins import attach
 from shelfrank.session import settle
 
-MAX_LINKS_IN_ONE_TASK = 200_000
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The smallest node becomes the root, so a retried task gives the same answer in any row order."""
-    parent: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while (above := parent.setdefault(node, node)) != node:
-            parent[node] = parent[above]
-            node = parent[above]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            smaller, larger = sorted([root(a), root(b)])
-            parent[larger] = smaller
-    nodes = list(parent)
-    yield pa.record_batch([pa.array(nodes, pa.string()), pa.array(map(root, nodes), pa.string())], ["node", "root"])
-
-
-def connected_components(links: DataFrame, finish_below: int = MAX_LINKS_IN_ONE_TASK) -> DataFrame:
-    """Give every `node` of the links (`a`, `b`) a `root` that it shares with just its component.
-
-    Randomized contraction (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour
-    with the least hash, which shrinks any graph, chains included, by a constant factor per pass.
-    Once no more than `finish_below` links are left, one task joins up the remainder.
-    """
-    links = settle(links)
-    merges = []
-    while links.count() > finish_below:
-        neighbourhoods = links.selectExpr("a", "b", "explode(array(a, b)) AS node")
-        lot_a, lot_b = (f"struct(xxhash64({len(merges)}, {end}) AS lot, {end} AS id)" for end in "ab")
-        leaders = settle(neighbourhoods.groupBy("node").agg(F.expr(f"min(least({lot_a}, {lot_b})).id AS leader")))
-        merges.append(leaders)
-        links = settle(
-            links.join(leaders.toDF("a", "leader_a"), "a")
-            .join(leaders.toDF("b", "leader_b"), "b")
-            .where("leader_a <> leader_b")
-            .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
-            .distinct()
-        )
-    roots = links.coalesce(1).mapInArrow(_union_find, "node string, root string")
-    for leaders in reversed(merges):
-        merged = attach(leaders, roots.toDF("leader", "root"), "leader")
-        roots = merged.selectExpr("node", "coalesce(root, leader) AS root")
-    return roots
-
 
-def product_families(listings: DataFrame, finish_below: int = MAX_LINKS_IN_ONE_TASK) -> DataFrame:
+def product_families(listings: DataFrame) -> DataFrame:
     """Per product: its family's smallest id, its size and the lowest price any member had."""
     appearances = settle(
         listings.groupBy("product_id", "url", "image_url").agg(F.expr("min(IF(price > 0, price, NULL)) AS low"))
@@ -77,7 +27,7 @@ def product_families(listings: DataFrame, finish_below: int = MAX_LINKS_IN_ONE_T
     members = settle(
         appearances.groupBy("product_id")
         .agg(F.expr("min(low) AS low"))
-        .join(connected_components(links, finish_below).toDF("product_id", "root"), "product_id", "left")
+        .join(connected_components(links).toDF("product_id", "root"), "product_id", "left")
         .selectExpr("product_id", "low", "coalesce(root, product_id) AS root")
     )
     families = members.groupBy("root").agg(

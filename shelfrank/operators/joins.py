@@ -1,8 +1,11 @@
 """Joins against computed lookups that stay safe under hot keys and unknown sizes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.sql import exprs
 from shelfrank.session import settle
 
 MAX_BROADCAST_ROWS = 200_000
@@ -22,3 +25,32 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Compute a lookup of fixed-width rows once, and mark it for broadcast if it has few."""
     settled = settle(lookup)
     return F.broadcast(settled) if settled.count() <= MAX_BROADCAST_ROWS else settled
+
+
+def lane_count(rows: DataFrame) -> int:
+    """Into how many lanes a hot key is salted: one per shuffle partition."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _in_lanes(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {lane_count(rows)})) AS _lane")
+
+
+def with_group_totals(
+    rows: DataFrame, by: Sequence[str], spread_by: str, totals: Sequence[str], having: str = "true"
+) -> DataFrame:
+    """Give each row the `totals` (SQL aggregates) of its group, keeping the groups that meet `having`.
+
+    A window would hold a group in one task. Here rows are salted by `spread_by`, and a group's
+    totals are sent to just the lanes that it has rows in, so small groups are not replicated.
+    `rows` is read twice, and rows with a null in `by` belong to no group.
+    """
+    laned = _in_lanes(rows, spread_by)
+    groups = laned.groupBy(*by).agg(*exprs(*totals, "collect_set(_lane) AS _lanes")).where(having)
+    return laned.join(groups.selectExpr("* EXCEPT (_lanes)", "explode(_lanes) AS _lane"), [*by, "_lane"]).drop("_lane")
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, on: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join `rows` to a lookup with one row per key, with each key's rows salted by `spread_by`."""
+    laned = _in_lanes(rows, spread_by)
+    return laned.join(laned.select(on, "_lane").distinct().join(lookup, on), [on, "_lane"], how).drop("_lane")

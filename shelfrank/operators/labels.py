@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.sql import array, literal
 from shelfrank.functions.text import folded, matches, substitute
-from shelfrank.operators.families import connected_components
+from shelfrank.operators.components import connected_components
 from shelfrank.operators.joins import attach
 from shelfrank.session import settle
 

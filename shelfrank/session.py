@@ -59,6 +59,13 @@ def settle(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def settle_as_table(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into Parquet in the shared folder, for readers that need only some columns."""
+    folder = new_run_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def across_cores(rows: DataFrame) -> DataFrame:
     """Spread a small input over the cores before costly row work; a large one is left unshuffled.
 

@@ -100,7 +100,7 @@ def test_families_contract_a_long_chain_and_a_hub_without_a_final_task(spark, sp
         [*chain, *hub, ("alone", "photo3", "", 0.0)],
         schema(product_id=TEXT, url=TEXT, image_url=TEXT, price=DOUBLE),
     )
-    assert_rows(product_families(listings, finish_below=0), _families(listings.collect()))
+    assert_rows(product_families(listings), _families(listings.collect()))
 
 
 def _clipped(tables):
