@@ -50,7 +50,13 @@ def with_group_totals(
     return laned.join(groups.selectExpr("* EXCEPT (_lanes)", "explode(_lanes) AS _lane"), [*by, "_lane"]).drop("_lane")
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join `rows` to a lookup with one row per key, with each key's rows salted by `spread_by`."""
-    laned = _in_lanes(rows, spread_by)
-    return laned.join(laned.select(on, "_lane").distinct().join(lookup, on), [on, "_lane"], how).drop("_lane")
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: str, spread_by: str, how: str = "inner", keys: DataFrame | None = None
+) -> DataFrame:
+    """Join `rows` to a lookup with one row per key, with each key's rows salted by `spread_by`.
+
+    A lookup row goes to just the lanes that need it. Those are found by reading `rows` a second
+    time, or from `keys`, a cheaper table with the same keys and salts.
+    """
+    needed = _in_lanes(rows if keys is None else keys, spread_by).select(on, "_lane").distinct()
+    return _in_lanes(rows, spread_by).join(needed.join(lookup, on), [on, "_lane"], how).drop("_lane")
