@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 SLICE_BYTES = 2 * 2**20
 
@@ -36,7 +37,7 @@ def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Arra
 
 
 def sliced_udf(
-    compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
+    compute: Callable[[pa.Array], pa.Array], returns: DataType | str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
     """A column function that applies `compute` to a text or binary column, slice by slice."""
 

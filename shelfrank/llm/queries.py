@@ -2,11 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.llm import bpe, exact_dedup, language_id, packing, url_filter, warc
+from shelfrank.llm import (
+    bpe,
+    embedding_dedup,
+    exact_dedup,
+    language_id,
+    lm_scoring,
+    near_dedup,
+    packing,
+    unigram,
+    url_filter,
+    warc,
+)
 from shelfrank.llm.documents import keyed_texts
-from shelfrank.llm.tokens import TOKEN, tokenizer_json
+from shelfrank.llm.pii.detection import default_detector, with_personal_spans
+from shelfrank.llm.pii.patterns import CERTAIN_KINDS
+from shelfrank.llm.tokens import TOKEN, token_ids, tokenizer_json, vocabulary_size
 from shelfrank.llm.url_filter import SiteRule
-from shelfrank.session import new_run_folder
+from shelfrank.session import new_run_folder, settle_as_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -82,6 +95,26 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return with_checksums(packing.pack_documents(read_table(spark, data_dir, "documents"), definition)).drop("ids")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near duplicates, of which the smallest id is kept."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents")).drop("n_rows", "doc")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts and digest of certain personal data, and all its spans, learned ones included."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_personal_spans(docs, default_detector(spark)).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in CERTAIN_KINDS),
+        f"sha2({listed(f'filter(spans, s -> s.kind IN {CERTAIN_KINDS})')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of byte-level tokens, and digests of its ids and of the text they decode to."""
     definition = tokenizer_json(BYTE_TOKENIZER, tokenizer_dir)
@@ -97,3 +130,24 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def page_verdicts(spark: SparkSession, data_dir: str, blocklist: DataFrame) -> DataFrame:
     """Whether each page is allowed, by the site rules or else by a `blocklist` of urls."""
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), blocklist, SITE_RULES)
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of links at a cosine of 0.9 or more, and the group that they lead to."""
+    return embedding_dedup.embedding_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's log10 probability under the attention model and under word unigrams.
+
+    Both learn from the six sevenths of the documents that are not `held_out`.
+    """
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(7, 2)
+    definition = tokenizer_json(WORD_TOKENIZER, tokenizer_dir)
+    texts = keyed_texts(docs, f"{held_out} AS held_out")
+    encoded = settle_as_table(texts.select("doc", "held_out", token_ids(spark, "text", definition).alias("ids")))
+    model = lm_scoring.train_model(encoded.where("NOT held_out"), vocabulary_size(definition))
+    scores = encoded.select("doc", "held_out", lm_scoring.log10_probability("ids", model).alias("score"))
+    base = unigram.unigram_scores(docs, docs.where(f"NOT ({held_out})"))
+    both = scores.dropDuplicates(["doc"]).join(base, "doc")
+    return both.select("doc.doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

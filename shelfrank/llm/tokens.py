@@ -29,6 +29,11 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+def vocabulary_size(definition: str) -> int:
+    """One more than the largest id of the tokenizer with this JSON `definition`."""
+    return max(Tokenizer.from_str(definition).get_vocab().values()) + 1
+
+
 class WordCache:
     """The ids of recently seen words. `encode` gives those of a list of new words, as binaries."""
 
