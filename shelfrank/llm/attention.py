@@ -36,11 +36,12 @@ class Weights(NamedTuple):
 
     @classmethod
     def initial(cls, seed: int = 0) -> "Weights":
-        """Small random weights, with which the network predicts nearly the prior."""
+        """Random weights. The distributions start far apart, or all but a few would never be used."""
         random = np.random.default_rng(seed)
         table, layer = (SYMBOLS, _WIDTH), (_WIDTH, _HIDDEN)
         shapes = cls(table, (_WIDTH, _WIDTH), CONTEXT + STRIDE, layer, layer, layer[::-1], table)
-        return cls(*(random.normal(0, 0.1, shape).astype(np.float32) for shape in shapes))
+        small = cls(*(random.normal(0, 0.1, shape).astype(np.float32) for shape in shapes))
+        return small._replace(embedding=3 * small.embedding, emission=10 * small.emission)
 
     def flat(self) -> np.ndarray:
         """All parameters in one vector."""

@@ -138,7 +138,7 @@ def train_model(training: DataFrame, vocabulary_size: int, window_step: int = WI
 
     The counts cover every token. Gradient steps, which cost four times as much as scoring, cover
     every `window_step`-th window along each whole text, and at least one, so their number grows
-    with the corpus; 1 trains on all windows. Without rows the model stays nearly uniform.
+    with the corpus; 1 trains on all windows. Without rows the weights stay as they began.
     """
     ids = training.select("ids")
     counted = ids.mapInArrow(partial(_subword_counts, end_id=vocabulary_size), "id bigint, count bigint")
