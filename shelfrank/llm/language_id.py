@@ -20,11 +20,18 @@ MIN_MARGIN = 0.01
 
 _EXCERPT_CHARS = 256
 _PIECE_BYTES = 4096
-_LEVEL = 3
+# Faster levels take any match, even one that costs more than it saves, and so blur the margins.
+_LEVEL = 6
+_ONLY_LETTERS = bytes(byte if byte > 0x7F or chr(byte).isalpha() else ord(" ") for byte in range(256))
 _VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
 
-def train_dictionaries(labelled: DataFrame, excerpts_per_language: int = 960) -> dict[str, bytes]:
+def _wording(text: str) -> bytes:
+    """Lower-cased words without the ASCII digits and punctuation that all languages share."""
+    return b" ".join([b"", *text.lower().encode().translate(_ONLY_LETTERS).split(), b""])
+
+
+def train_dictionaries(labelled: DataFrame, excerpts_per_language: int = 256) -> dict[str, bytes]:
     """Each `lang`'s dictionary, from the `text` of a bounded sample of its rows.
 
     The sample is `excerpts_per_language` distinct excerpts of 256 characters, chosen by their hash
@@ -41,21 +48,28 @@ def train_dictionaries(labelled: DataFrame, excerpts_per_language: int = 960) ->
     chosen = top(excerpts, ["lang"], ["xxhash64(excerpt)", "excerpt"], excerpts_per_language, "place")
     for lang, _, excerpt in sorted(chosen.select("lang", "place", "excerpt").collect()):
         dictionaries.setdefault(lang, []).append(excerpt)
-    return {lang: " ".join(parts).lower().encode() for lang, parts in dictionaries.items()}
+    return {lang: _wording(" ".join(parts)) for lang, parts in dictionaries.items()}
 
 
-def _compressor(content: bytes | None) -> zstandard.ZstdCompressor:
-    dictionary = None
-    if content:
-        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        dictionary.precompute_compress(level=_LEVEL)
-    return zstandard.ZstdCompressor(_LEVEL, dictionary, write_content_size=False, write_dict_id=False)
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        _LEVEL,
+        source_size=_PIECE_BYTES,
+        dict_size=len(content),
+        format=zstandard.FORMAT_ZSTD1_MAGICLESS,
+        write_content_size=False,
+    )
+    if not content:
+        return zstandard.ZstdCompressor(compression_params=settings)
+    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
 class _Classifier:
     def __init__(self, dictionaries: Mapping[str, bytes], min_margin: float):
         self._compressors = {lang: _compressor(content) for lang, content in dictionaries.items()}
-        self._plain = _compressor(None)
+        self._plain = _compressor(b"")
         self._min_margin = min_margin
 
     def judge(self, text: str | None) -> tuple[str, float, bool]:
@@ -63,7 +77,7 @@ class _Classifier:
             return UNDETERMINED, 0.0, True
         if not self._compressors:
             return UNDETERMINED, 0.0, False
-        data = text.lower().encode()
+        data = _wording(text)
         pieces = [data[start : start + _PIECE_BYTES] for start in range(0, len(data), _PIECE_BYTES)]
 
         def size(compressor: zstandard.ZstdCompressor) -> int:
