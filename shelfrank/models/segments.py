@@ -1,15 +1,16 @@
 """Market segments by k-means on standardized logarithms.
 
-K-means needs restarts to avoid poor optima, and restarts over the whole table would cost hundreds
-of scans. They are run on a seed sample of fixed size instead. Lloyd's steps then continue from the
-best seeds over all products, each as one aggregate, until almost no product changes segment.
+K-means needs restarts to avoid poor optima. All of them run side by side over all products, so that
+drawing a seed and each of Lloyd's steps is one aggregate, which returns a row per restart and cluster.
 """
 
-from collections.abc import Sequence
+import json
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from itertools import cycle
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfrank.functions.sql import array, exprs, literal
@@ -17,12 +18,12 @@ from shelfrank.operators.scaling import Scale, moments, scaled
 from shelfrank.session import settle
 from shelfrank.sources.schemas import DOUBLE, INT, TEXT, schema, small_frame
 
-SEED_POINTS = 4096
 _RESTARTS = 10
-_MAX_STEPS = 100
-_SETTLED_SHARE = 0.005
+_SETTLED_SHARE = 0.01
 _MODEL = schema(segment=INT, feature=TEXT, centre=DOUBLE, log_mean=DOUBLE, log_deviation=DOUBLE)
 
+Centres = Sequence[Sequence[float]]
+
 
 class Segmentation(NamedTuple):
     """Each product's `segment` and `distance`, and the centres and scaling they came from."""
@@ -31,53 +32,97 @@ class Segmentation(NamedTuple):
     model: DataFrame
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return sum(np.subtract.outer(here, there) ** 2 for here, there in zip(points.T, centres.T))
-
-
-def _fit_seeds(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> tuple:
-    """The cost and centres of one weighted k-means++ run."""
-    centres, chances = points[:0], weights
-    while len(centres) < count and chances.any():
-        centres = np.vstack([centres, points[random.choice(len(points), p=chances / chances.sum())]])
-        chances = weights * _squared_distances(points, centres).min(axis=1)
-    nearest = None
-    for _ in range(_MAX_STEPS):
-        squares = _squared_distances(points, centres)
-        earlier, nearest = nearest, squares.argmin(axis=1)
-        if np.array_equal(earlier, nearest):
-            break
-        for index in np.unique(nearest):
-            centres[index] = np.average(points[nearest == index], axis=0, weights=weights[nearest == index])
-    return weights @ squares.min(axis=1), centres
+def _constant(value: object, sql_type: str) -> str:
+    """One nested constant, so that steps which differ only in their centres share their generated code."""
+    return f"from_json({literal(json.dumps(value))}, '{sql_type}')"
 
 
-def _seed_centres(points: DataFrame, count: int) -> list[list[float]]:
-    """The best of several runs on a priority sample (Duffield, Lund and Thorup, 2007) of distinct points."""
-    priority = "count / ((pmod(xxhash64(point), 1000000007) + 1) / 1000000007D) AS priority"
-    sample = points.groupBy("point").count().selectExpr("*", priority).orderBy(F.desc("priority")).take(SEED_POINTS + 1)
-    if not sample:
-        return []
-    threshold = sample.pop().priority if len(sample) > SEED_POINTS else 0.0
-    seeds = np.array([row.point for row in sample])
-    weights = np.array([max(row["count"], threshold) for row in sample], dtype=float)
-    random = np.random.default_rng(0)
-    runs = [_fit_seeds(seeds, weights, count, random) for _ in range(_RESTARTS)]
-    _, centres = min(runs, key=lambda run: run[0])
-    return centres.tolist()
+def _squares(centres: str, like: Centres) -> str:
+    """SQL for the squared distances from `point` to `centres`, which have the shape of `like`."""
+    sums = (
+        " + ".join(f"pow(point[{axis}] - {centres}[{index}][{axis}], 2)" for axis in range(len(centre)))
+        for index, centre in enumerate(like)
+    )
+    return f"CAST({array(sums)} AS ARRAY<DOUBLE>)"
 
 
-def _squares(centres: Sequence[Sequence[float]]) -> str:
-    offsets = ([f"(point[{axis}] - {literal(value)})" for axis, value in enumerate(centre)] for centre in centres)
-    sums = array(" + ".join(f"{offset} * {offset}" for offset in centre) for centre in offsets)
-    return f"CAST({sums} AS ARRAY<DOUBLE>)"
+def _nearest(squares: str) -> str:
+    return f"int(array_position({squares}, array_min({squares}))) - 1"
 
 
-def _nearest(centres: Sequence[Sequence[float]]) -> str:
-    return f"int(array_position({_squares(centres)}, array_min({_squares(centres)}))) - 1"
+def _in_each_run(points: DataFrame, now: Mapping[int, Centres], before: Mapping[int, Centres]) -> DataFrame:
+    """A row per point and `run`, with its `squares` to the run's centres and its `earlier_squares`."""
+    runs = [{"run": run, "now": centres, "before": before[run]} for run, centres in now.items()]
+    shape, matrix = runs[0]["now"], "array<array<double>>"
+    stated = _constant(runs, f"array<struct<run: int, now: {matrix}, before: {matrix}>>")
+    return points.selectExpr("*", f"inline({stated})").selectExpr(
+        "*", f"{_squares('now', shape)} AS squares", f"{_squares('before', shape)} AS earlier_squares"
+    )
 
 
-def _model_rows(means: Sequence[Sequence[float]], scales: dict[str, Scale]) -> list[tuple]:
+def _seeds(points: DataFrame, count: int) -> dict[int, Centres]:
+    """k-means++: an exponential race draws each seed with a chance in proportion to its squared distance."""
+    seeds = {run: [] for run in range(_RESTARTS)}
+    for draw in range(count):
+        lot = f"(pmod(xxhash64(point, run, {draw}), 1000000007) + 1) / 1000000008D"
+        winners = (
+            _in_each_run(points, seeds, seeds)
+            .selectExpr("run", "point", "copies * coalesce(array_min(squares), 1) AS chance")
+            .groupBy("run")
+            .agg(F.expr(f"min_by(point, try_divide(-ln({lot}), chance))"))
+        )
+        for run, point in winners.dropna().collect():
+            seeds[run].append(point)
+    return seeds
+
+
+def _clusters(points: DataFrame, now: Mapping[int, Centres], before: Mapping[int, Centres]) -> dict[int, list[Row]]:
+    """Each run's clusters around its centres, with how many products the centres before put elsewhere."""
+    axes = range(len(next(iter(now.values()))[0]))
+    summary = exprs(
+        f"{array(f'sum(copies * point[{axis}]) / sum(copies)' for axis in axes)} AS mean",
+        "sum(prices) / sum(copies) AS price",
+        "sum(copies) AS size",
+        f"sum(IF(cluster = {_nearest('earlier_squares')}, 0, copies)) AS moved",
+        "sum(copies * array_min(squares)) AS cost",
+        "max(struct(array_min(squares) AS square, point)) AS farthest",
+    )
+    assigned = _in_each_run(points, now, before).selectExpr("*", f"{_nearest('squares')} AS cluster")
+    by_run = defaultdict(list)
+    for row in sorted(assigned.groupBy("run", "cluster").agg(*summary).collect()):
+        by_run[row.run].append(row)
+    return by_run
+
+
+def _next_centres(clusters: Sequence[Row], count: int) -> Centres:
+    """The clusters' means; one that has emptied starts again at a point far from its centre."""
+    means = {cluster.cluster: cluster.mean for cluster in clusters}
+    outliers = cycle(sorted((cluster.farthest for cluster in clusters), reverse=True))
+    return [means.get(index) or next(outliers).point for index in range(count)]
+
+
+def _best_run(points: DataFrame, count: int) -> tuple[Centres, list[Row]]:
+    """The centres and clusters of the cheapest run. A run ends when all clusters are used and nearly settled."""
+
+    def total(clusters: Sequence[Row], name: str) -> float:
+        return sum(cluster[name] for cluster in clusters)
+
+    centres = _seeds(points, count)
+    if not (count := len(centres[0])):
+        return [], []
+    clusters, ended = _clusters(points, centres, centres), []
+    while centres:
+        means = {run: _next_centres(clusters[run], count) for run in centres}
+        following = _clusters(points, means, centres)
+        for run, after in following.items():
+            if len(clusters[run]) == count and total(after, "moved") <= _SETTLED_SHARE * total(after, "size"):
+                ended.append((round(total(after, "cost"), 6), run, centres[run], clusters[run]))
+                del means[run]
+        centres, clusters = means, following
+    return min(ended)[2:]
+
+
+def _model_rows(means: Centres, scales: dict[str, Scale]) -> list[tuple]:
     return [
         (segment, feature, value, *scales[feature])
         for segment, mean in enumerate(means, start=1)
@@ -90,31 +135,19 @@ def segment_market(products: DataFrame, features: Sequence[str], count: int) ->
     logs = {feature: f"ln({feature})" for feature in features}
     scales = moments(products, logs)
     point = array(f"coalesce({scaled(logs[feature], scale)}, 0D)" for feature, scale in scales.items())
-    points = settle(products.selectExpr("product_id", "price", f"{point} AS point"))
-    mean_point = array(f"avg(point[{axis}])" for axis in range(len(features)))
-
-    def step(centres: list, earlier: list) -> list:
-        """The clusters around `centres`, each with how many of its products `earlier` put elsewhere."""
-        assigned = points.selectExpr("*", f"{_nearest(centres)} AS cluster", f"{_nearest(earlier)} AS earlier")
-        summary = exprs(f"{mean_point} AS mean", "avg(price) AS price", "count(*) AS size")
-        return assigned.groupBy("cluster").agg(*summary, F.expr("count_if(cluster <> earlier) AS moved")).collect()
-
-    centres = _seed_centres(points, count)
-    clusters = step(centres, centres)
-    for _ in range(_MAX_STEPS):
-        means = [cluster.mean for cluster in sorted(clusters)]
-        improved = step(means, centres)
-        moved, size = (sum(cluster[name] for cluster in improved) for name in ("moved", "size"))
-        if moved <= _SETTLED_SHARE * size or len(improved) < len(clusters):
-            break
-        centres, clusters = means, improved
+    placed = products.selectExpr("product_id", "price", f"{point} AS point")
+    points = settle(placed.groupBy("point").agg(*exprs("count(*) AS copies", "sum(price) AS prices")))
+    centres, clusters = _best_run(points, count)
 
     by_price = sorted(clusters, key=lambda cluster: (cluster.price, cluster.mean))
-    means = [cluster.mean for cluster in by_price]
-    order = f"CAST({array(str(cluster.cluster) for cluster in by_price)} AS ARRAY<INT>)"
-    assignments = points.selectExpr(
+    means, order = [cluster.mean for cluster in by_price], [cluster.cluster for cluster in by_price]
+    assignments = placed.selectExpr(
+        "*",
+        f"{_constant(centres, 'array<array<double>>')} AS centres",
+        f"{_constant(means, 'array<array<double>>')} AS means",
+    ).selectExpr(
         "product_id",
-        f"int(array_position({order}, {_nearest(centres)})) AS segment",
-        f"sqrt({_squares(means)}[segment - 1]) AS distance",
+        f"int(array_position({_constant(order, 'array<int>')}, {_nearest(_squares('centres', centres))})) AS segment",
+        f"sqrt({_squares('means', means)}[segment - 1]) AS distance",
     )
     return Segmentation(assignments, small_frame(products.sparkSession, _model_rows(means, scales), _MODEL))

@@ -1,80 +1,58 @@
 """Sigma clipping: a mean and deviation per snapshot from which outliers are removed until none is left.
 
-The passes run over counted distinct prices, not over products. A snapshot whose count of distinct
-prices is checked to be small makes all its passes in one task; the others make them as aggregates.
+The passes run over counted distinct prices, not over products. What remains of a snapshot is always
+one range of prices, so a pass is a single aggregate that turns one row per snapshot into the next.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfrank.functions.sql import exprs
 from shelfrank.operators.joins import broadcast_if_small
 from shelfrank.session import settle
-from shelfrank.sources.schemas import DOUBLE, INT, LONG, schema
 
-MAX_PRICES_IN_ONE_TASK = 1_000_000
 _DEVIATIONS = 3
-_CLIPPED = schema(snapshot_ts=LONG, kept=LONG, removed=LONG, rounds=INT, mean_price=DOUBLE, std_price=DOUBLE)
+_RANGE = ("sum(copies) AS kept", "min(price) AS low", "max(price) AS high")
 
 
-def _clip_snapshot(histogram: pa.Table) -> pa.Table:
-    histogram = histogram.sort_by("price")
-    prices, copies = histogram["price"].to_numpy(), histogram["copies"].to_numpy()
-    priced, passes = int(copies.sum()), 0
-    while True:
-        kept = int(copies.sum())
-        mean = prices[0] + np.dot(prices - prices[0], copies) / kept
-        deviation = np.sqrt(np.dot((prices - mean) ** 2, copies) / max(kept - 1, 1))
-        outside = np.abs(prices - mean) > _DEVIATIONS * deviation
-        if not outside.any():
-            break
-        prices, copies, passes = prices[~outside], copies[~outside], passes + 1
-    row = (histogram["snapshot_ts"][0].as_py(), kept, priced - kept, passes, mean, deviation if kept > 1 else None)
-    return pa.table([[value] for value in row], to_arrow_schema(_CLIPPED))
+def _outlying(price: str) -> str:
+    return f"coalesce(abs({price} - mean_price) > {_DEVIATIONS} * std_price, FALSE)"
 
 
-def _clip_with_aggregates(histogram: DataFrame) -> DataFrame:
-    """The same passes with no bound on a snapshot; `cut_in` is the pass that removed a price."""
-    histogram = histogram.selectExpr("*", "int(NULL) AS cut_in")
-    alive = "IF(cut_in IS NULL, copies, 0)"
-    passes = 0
-    while True:
-        means = histogram.groupBy("snapshot_ts").agg(F.expr(f"sum(price * {alive}) / sum({alive}) AS mean_price"))
-        outcome = broadcast_if_small(
-            histogram.join(broadcast_if_small(means), "snapshot_ts")
-            .groupBy("snapshot_ts", "mean_price")
-            .agg(
-                *exprs(
-                    f"sum({alive}) AS kept",
-                    f"sum(copies - {alive}) AS removed",
-                    "coalesce(max(cut_in), 0) AS rounds",
-                    f"sqrt(try_divide(sum(pow(price - mean_price, 2) * {alive}), sum({alive}) - 1)) AS std_price",
-                    "max(abs(price - mean_price)) FILTER (WHERE cut_in IS NULL) AS farthest",
-                )
+def _next_pass(histogram: DataFrame, remaining: DataFrame) -> DataFrame:
+    """Remove each snapshot's outliers and measure the rest.
+
+    Prices are measured from the lowest, which keeps equal prices and those on the boundary exact. If
+    the lowest itself has just been removed, the moments stay null until the following pass.
+    """
+    return (
+        histogram.join(remaining, "snapshot_ts")
+        .where(f"price BETWEEN low AND high AND NOT {_outlying('price')}")
+        .selectExpr("snapshot_ts", "priced", "rounds", "kept AS before", "price", "copies", "price - low AS above")
+        .groupBy("snapshot_ts", "priced", "rounds", "before")
+        .agg(
+            *exprs(
+                *_RANGE,
+                "IF(min(above) = 0, sum(copies * above), NULL) AS total",
+                "sum(copies * above * above) AS squares",
             )
         )
-        if outcome.where(f"farthest > {_DEVIATIONS} * std_price").isEmpty():
-            return outcome.selectExpr(*_CLIPPED.names)
-        passes += 1
-        cut_now = f"IF(abs(price - mean_price) > {_DEVIATIONS} * std_price, {passes}, NULL)"
-        histogram = settle(
-            histogram.join(outcome, "snapshot_ts").selectExpr(
-                "snapshot_ts", "price", "copies", f"coalesce(cut_in, {cut_now}) AS cut_in"
-            )
+        .selectExpr(
+            "* EXCEPT (rounds, before, total, squares)",
+            "rounds + int(kept < before) AS rounds",
+            "low + total / kept AS mean_price",
+            "sqrt(try_divide(squares - total * (total / kept), kept - 1)) AS std_price",
         )
+    )
 
 
-def clipped_moments(prices: DataFrame, task_limit: int = MAX_PRICES_IN_ONE_TASK) -> DataFrame:
+def clipped_moments(prices: DataFrame) -> DataFrame:
     """Per snapshot, the prices kept and removed, the passes that removed any, and what remains."""
     histogram = settle(
         prices.where("price IS NOT NULL").groupBy("snapshot_ts", "price").agg(F.expr("count(*) AS copies"))
     )
-    large = settle(histogram.groupBy("snapshot_ts").count().where(f"count > {task_limit}"))
-    small = histogram.join(large, "snapshot_ts", "left_anti")
-    clipped = small.groupBy("snapshot_ts").applyInArrow(_clip_snapshot, _CLIPPED)
-    if large.isEmpty():
-        return clipped
-    return clipped.unionByName(_clip_with_aggregates(histogram.join(large, "snapshot_ts", "left_semi")))
+    unmeasured = ("sum(copies) AS priced", "0 AS rounds", "double(NULL) AS mean_price", "double(NULL) AS std_price")
+    remaining = broadcast_if_small(histogram.groupBy("snapshot_ts").agg(*exprs(*_RANGE, *unmeasured)))
+    while not remaining.where(f"mean_price IS NULL OR {_outlying('low')} OR {_outlying('high')}").isEmpty():
+        remaining = broadcast_if_small(_next_pass(histogram, remaining))
+    return remaining.selectExpr("snapshot_ts", "kept", "priced - kept AS removed", "rounds", "mean_price", "std_price")
