@@ -2,8 +2,8 @@
 
 Two kinds of evidence link labels. Their wording may be the same apart from accents, punctuation,
 filler words, plurals and word order. Or they may hold the same telling values in much the same
-proportions, as two words for colour do. Yes, no, bare numbers and any value found under many
-labels tell nothing, which keeps the many unrelated yes-or-no labels apart.
+proportions, as two words for colour do. Yes, no and bare numbers tell nothing, and any other value
+tells the less, the more evenly it is spread over labels.
 """
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,6 @@ _ACCENTED, _PLAIN = "àâäçéèêëîïôöùûüÿ", "aaaceeeeiioouuuy"
 _FILLER_WORDS = ("d", "de", "des", "du", "en", "l", "la", "le", "les")
 _SAYS_NOTHING = r"^(?:oui|non|n/c|[\d.,\s]++)\z"
 
-_MOST_LABELS_PER_TELLING_VALUE = 4
 _LEAST_SHARED_VALUES = 3
 _MOST_USED = "min(struct(-pages, label)).label"
 
@@ -35,23 +34,28 @@ def _same_wording(labels: DataFrame) -> DataFrame:
 
 
 def _same_values(counts: DataFrame, labels: DataFrame, least_overlap: float) -> DataFrame:
-    """Each label is compared with the most used label of each of its values, not with all labels."""
-    shares = (
-        counts.where(f"value NOT RLIKE {literal(_SAYS_NOTHING)}")
-        .join(labels, "label")
-        .selectExpr("label", "value", "pages", "uses / pages AS share")
-    )
-    hubs = (
-        shares.groupBy("value")
-        .agg(F.expr("min(struct(-pages, label, share)) AS hub"), F.expr("count(*) AS labels"))
-        .where(f"labels BETWEEN 2 AND {_MOST_LABELS_PER_TELLING_VALUE}")
+    """Each label is compared with the label that uses each of its values most, not with all labels.
+
+    A value's spread is the number of labels that it effectively has, to which a stray row adds next
+    to nothing. The overlap is relative to the label's own weighted values, so it does not fall when
+    there are more wordings.
+    """
+    shares = counts.join(labels, "label").selectExpr("label", "value", "uses", "uses / pages AS share")
+    spread = "pow(sum(share), 2) / sum(share * share)"
+    values = shares.groupBy("value").agg(
+        F.expr("min(struct(-uses, label)).label AS hub"), F.expr(f"1 / (1 + ln({spread})) AS weight")
     )
+    weighted = settle(attach(shares, values, "value"))
+    totals = weighted.groupBy("label").agg(F.expr("sum(weight * share) AS total"))
+    telling = weighted.where(f"value NOT RLIKE {literal(_SAYS_NOTHING)}")
+    candidates = telling.where("label <> hub").select("label", "hub").distinct()
     return (
-        shares.join(hubs, "value")
-        .where("label <> hub.label")
-        .groupBy("label", F.expr("hub.label AS hub"))
-        .agg(F.expr("sum(least(share, hub.share)) AS overlap"), F.expr("count(*) AS shared_values"))
-        .where(f"overlap >= {literal(least_overlap)} AND shared_values >= {_LEAST_SHARED_VALUES}")
+        candidates.join(telling.drop("hub"), "label")
+        .join(telling.selectExpr("label AS hub", "value", "share AS hub_share"), ["hub", "value"])
+        .groupBy("label", "hub")
+        .agg(F.expr("sum(weight * least(share, hub_share)) AS overlap"), F.expr("count(*) AS shared_values"))
+        .join(totals, "label")
+        .where(f"overlap >= {literal(least_overlap)} * total AND shared_values >= {_LEAST_SHARED_VALUES}")
         .selectExpr("label", "hub", "'values' AS evidence")
     )
 
@@ -65,11 +69,14 @@ def unify_labels(pairs: DataFrame, least_overlap: float = 0.6) -> DataFrame:
     labels = settle(counts.groupBy("label").agg(F.expr("sum(uses) AS pages")))
     links = settle(_same_wording(labels).unionByName(_same_values(counts, labels, least_overlap)))
     roots = connected_components(links.selectExpr("label AS a", "hub AS b")).toDF("label", "root")
-    reasons = links.groupBy("label").agg(F.expr("max(evidence) AS evidence"))
+    ends = links.selectExpr("posexplode(array(hub, label)) AS (side, label)", "evidence")
+    reasons = ends.groupBy("label").agg(F.expr("max(struct(side, evidence)).evidence AS evidence"))
     members = settle(
         labels.join(roots, "label", "left")
         .join(reasons, "label", "left")
         .selectExpr("* EXCEPT (root)", "coalesce(root, label) AS root")
     )
     names = members.groupBy("root").agg(F.expr(f"{_MOST_USED} AS unified_label"), F.expr("count(*) AS wordings"))
-    return attach(members, names, "root").selectExpr("label", "unified_label", "evidence", "pages", "wordings")
+    return attach(members, names, "root").selectExpr(
+        "label", "unified_label", "IF(label = unified_label, NULL, evidence) AS evidence", "pages", "wordings"
+    )

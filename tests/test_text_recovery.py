@@ -91,6 +91,14 @@ def test_labels_are_unified_by_wording_or_by_telling_values(spark):
     assert_rows(unify_labels(pairs).drop("wordings"), expected)
 
 
+def test_many_wordings_are_unified_despite_stray_values(spark):
+    colours, wordings = ["Gris", "Noir", "Bleu", "Blanc"], ["couleur", "coloris", "teinte", "ton", "nuance", "finition"]
+    rows = [(label, value) for label in wordings for value in [*colours * 5, f"stray {label}"]] + [("couleur", "Gris")]
+    rows += [("marque", value) for value in [*colours, *["Dell", "Acer", "Asus"] * 40]]
+    unified = unify_labels(small_frame(spark, rows, schema(label=TEXT, value=TEXT))).select("label", "unified_label")
+    assert_rows(unified, [("marque", "marque"), *((label, "couleur") for label in wordings)])
+
+
 def test_only_true_synonyms_are_unified_in_the_sample_pages(spark, sample_tables):
     moved = crawl.unify_spec_labels(spark, sample_tables).where("label <> unified_label").select(
         "label", "unified_label"
