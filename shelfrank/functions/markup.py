@@ -8,6 +8,7 @@ import re
 from bisect import bisect_right
 from collections import defaultdict
 from html import unescape
+from html.entities import html5
 
 _TAG = re.compile(
     r"""<(?:
@@ -24,10 +25,18 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _SELF_CLOSING_ENDS = frozenset(["/", " /", "\t/", "\n/", '"/', "'/"])
 # The elements that HTML defines as having no content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_REFERENCE = re.compile(r"&(?:#[xX]?[0-9A-Fa-f]+;?|([A-Za-z0-9]+[;=]?))")
 
 WHOLE_PAGE = -1
 
 
+def _unescape_attribute(value: str) -> str:
+    """Unlike in text, a name without `;` stays if `=`, a letter or a digit follows, as in `?a=1&copy=2`."""
+    if "&" not in value:
+        return value
+    return _REFERENCE.sub(lambda found: html5.get(found[1], found[0]) if found[1] else unescape(found[0]), value)
+
+
 class Page:
     """A parsed page. An element is the index of its start tag, and None is an absent element.
 
@@ -85,7 +94,7 @@ class Page:
         parsed = self._parsed_attributes.get(raw)
         if parsed is None:
             parsed = self._parsed_attributes[raw] = {
-                key.lower(): unescape(double_quoted or single_quoted or bare)
+                key.lower(): _unescape_attribute(double_quoted or single_quoted or bare)
                 for key, double_quoted, single_quoted, bare in reversed(_ATTRIBUTE.findall(raw))
             }
         return parsed.get(name)

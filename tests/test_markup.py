@@ -35,6 +35,19 @@ def test_an_absent_element_answers_with_nothing():
     ) == ([], None, None, None)
 
 
+@pytest.mark.parametrize(
+    ("written", "meant"),
+    [
+        ("/go?id=4&currency=EUR&region=fr&param=1&copy=2", "/go?id=4&currency=EUR&region=fr&param=1&copy=2"),
+        ("/go?a=1&amp;copy=2&#38;b=&#xE9;&eacute;", "/go?a=1&copy=2&b=éé"),
+        ("&copy 2017 &notit; &amp", "© 2017 &notit; &"),
+    ],
+)
+def test_a_parameter_in_a_link_is_not_taken_for_an_entity(written, meant):
+    page = Page(f'<a href="{written}">')
+    assert page.attribute(page.first(WHOLE_PAGE, "a"), "href") == meant
+
+
 def test_an_unquoted_value_may_end_in_a_slash():
     page = Page("<a href=/catalog/>name</a>")
     link = page.first(WHOLE_PAGE, "a")
