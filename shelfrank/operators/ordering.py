@@ -26,13 +26,18 @@ def newest(rows: DataFrame, by: Sequence[str], order: Sequence[str], columns: Se
     return rows.groupBy(*by).agg(F.expr(winner)).selectExpr(*by, "winner.*")
 
 
+def deepest_early_cut(rows: DataFrame) -> int:
+    """The most rows per group to which Spark cuts each task's share before a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")) - 1
+
+
 def top(rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int, name: str) -> DataFrame:
     """The first `count` rows of each group, or of all if `by` is empty, numbered from 1 in `name`.
 
     Up to its threshold Spark cuts each task's share of a group to `count` rows before the
     shuffle. Deeper cuts are numbered across range partitions instead.
     """
-    if count < int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if count <= deepest_early_cut(rows):
         leaders = rows if by else rows.orderBy(*exprs(*order)).limit(count)
         groups = f"PARTITION BY {', '.join(by)}" if by else ""
         numbered = leaders.selectExpr("*", f"row_number() OVER ({groups} ORDER BY {', '.join(order)}) AS {name}")
@@ -43,7 +48,7 @@ def top(rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int, na
         numbered = attach(overall, starts, "_group").selectExpr(*rows.columns, f"_overall - _start + 1 AS {name}")
     else:
         numbered = number_rows(rows, order, name)
-    return numbered.where(f"{name} <= {count}")
+    return numbered.where(f"{name} <= {count}").withColumn(name, F.expr(f"int({name})"))
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -37,7 +37,9 @@ def test_top_is_the_same_for_shallow_and_deep_cuts(frame, rows, configure, by, t
     configure({"spark.sql.optimizer.windowGroupLimitThreshold": threshold})
     groups = grouped(reversed(rows), lambda row: row[: len(by)]).values()
     expected = [(*row, place) for group in groups for place, row in enumerate(group[:3], start=1)]
-    assert_rows(ordering.top(frame, by, ["-id"], 3, "place"), expected)
+    leaders = ordering.top(frame, by, ["-id"], 3, "place")
+    assert_rows(leaders, expected)
+    assert leaders.dtypes[-1] == ("place", "int")
 
 
 def test_lowest_before(frame, rows):
