@@ -1,7 +1,7 @@
 """The streaming jobs over the input tables.
 
-`deliveries` is the number of parts in which a stored table is replayed; 0 streams its folder in
-place. To use another source, such as a message queue, hand that stream to the job's `connect`.
+A run takes in what is new since the last one, in micro-batches of a `batches`-th of the table at most.
+To use another source, such as a message queue, hand that stream to the job's `connect`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,53 +11,54 @@ from shelfrank.streaming.feed import feed
 from shelfrank.streaming.fetches import DetailFollowUp, LiveListing, LiveSpecs, RetrySessions
 from shelfrank.streaming.sightings import PriceRanges, RecordLowAlerts, WeeklyBrandPrices
 
-DELIVERIES = 3
+BATCHES = 3
 
 
 def stream_listing_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep a live listing current as result pages arrive, without waiting for a crawl to finish."""
-    return feed(Workspace(spark, data_dir, out_dir), LiveListing, ["listing_pages"], deliveries)
+    return feed(Workspace(spark, data_dir, out_dir), LiveListing, batches)
 
 
 def stream_spec_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep the long spec table current as product pages arrive, replacing each sheet whole."""
-    return feed(Workspace(spark, data_dir, out_dir), LiveSpecs, ["detail_pages"], deliveries)
+    return feed(Workspace(spark, data_dir, out_dir), LiveSpecs, batches)
 
 
 def stream_min_price(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep each product's lowest, highest and latest seen price current as sightings arrive."""
-    return feed(Workspace(spark, data_dir, out_dir), PriceRanges, ["listing_history"], deliveries)
+    return feed(Workspace(spark, data_dir, out_dir), PriceRanges, batches)
 
 
 def stream_record_low_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Raise an alert as soon as a product is seen more than 5% below every price known for it."""
-    return feed(Workspace(spark, data_dir, out_dir), RecordLowAlerts, ["listing_history"], deliveries)
+    return feed(Workspace(spark, data_dir, out_dir), RecordLowAlerts, batches)
 
 
 def stream_weekly_brand_prices(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep weekly price and availability figures per brand, late rows included."""
-    return feed(Workspace(spark, data_dir, out_dir), WeeklyBrandPrices, ["listing_history"], deliveries)
+    return feed(Workspace(spark, data_dir, out_dir), WeeklyBrandPrices, batches)
 
 
 def stream_retry_sessions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Group a page's fetches into bursts, to expose retry storms and pages that never recover."""
-    return feed(Workspace(spark, data_dir, out_dir), RetrySessions, ["detail_pages"], deliveries)
+    workspace = Workspace(spark, data_dir, out_dir)
+    return workspace.save("retry_sessions", feed(workspace, RetrySessions, batches))
 
 
 def stream_detail_followup(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """See whether each listed product's own page was fetched within a day of being listed."""
-    return feed(Workspace(spark, data_dir, out_dir), DetailFollowUp, ["listing_pages", "detail_pages"], deliveries)
+    return feed(Workspace(spark, data_dir, out_dir), DetailFollowUp, batches)

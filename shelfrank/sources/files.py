@@ -1,8 +1,19 @@
 """The few folder operations that saved tables need, on any file system Spark can reach."""
 
+from urllib.parse import urlsplit
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def open_in_task(folder: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's client for a shared mount, HDFS, S3 or GCS, and the folder's path in it; tasks have no JVM."""
+    location = urlsplit(folder)
+    if location.scheme in ("", "file"):
+        return fs.LocalFileSystem(), location.path
+    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+
+
 class Files:
     """Hadoop's client for the file system that holds `root`. It offers no way to delete."""
 
@@ -14,6 +25,14 @@ class Files:
         """Whether a file or folder is there."""
         return self._system.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        """Whether what is there is a folder."""
+        return self._system.isDirectory(self._path(path))
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def names(self, folder: str) -> list[str]:
         """The names directly inside `folder`; none if it does not exist."""
         if not self.exists(folder):

@@ -85,6 +85,12 @@ class SavedTable:
         """The folder of a version, which any other tool can read."""
         return f"{self.path}/version={version.number}"
 
+    def partitions_of(self, version: Version) -> dict[str, str]:
+        """The value, as text, and the folder of each partition that one write stored."""
+        prefix, folder = f"{self.partition}=", self.folder(version)
+        names = (name for name in self._files.names(folder) if name.startswith(prefix))
+        return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
+
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder, partitionBy=self.partition)
 
@@ -111,13 +117,7 @@ class PartitionedTable(SavedTable):
 
     def partitions(self) -> dict[str, str]:
         """Each partition's value, as text, with the folder of its newest version."""
-        prefix = f"{self.partition}="
-        return {
-            name.removeprefix(prefix): f"{self.folder(version)}/{name}"
-            for version in self.versions
-            for name in self._files.names(self.folder(version))
-            if name.startswith(prefix)
-        }
+        return {value: folder for version in self.versions for value, folder in self.partitions_of(version).items()}
 
     def read(self) -> DataFrame:
         return self._scan(list(self.partitions().values())).selectExpr(*self.schema.names)
@@ -132,8 +132,16 @@ class KeyedTable(SavedTable):
 
     _COMPACTED = "compacted"
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], compact_after: int = 16):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        partition: str | None = None,
+        compact_after: int = 16,
+    ):
+        super().__init__(spark, path, schema, partition)
         self.key = list(key)
         self.compact_after = compact_after
 

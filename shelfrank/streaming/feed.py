@@ -1,25 +1,27 @@
-"""Feeding the streaming jobs from the input tables, as file streams."""
+"""Feeding the streaming jobs from the input tables, as file streams in batches of bounded size."""
 
 from collections.abc import Mapping, Sequence
-from itertools import pairwise
-from typing import Protocol
+from math import ceil
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from shelfrank.functions.sql import literal
-from shelfrank.session import across_cores
 from shelfrank.sources.files import Files
 from shelfrank.sources.schemas import INPUTS
 from shelfrank.sources.workspace import Workspace
 
-# The column that numbers each table's rows in order of arrival.
-_ARRIVAL_IDS = {"listing_pages": "fetch_id", "detail_pages": "fetch_id", "listing_history": "seen_id"}
-_MAX_BATCH_BYTES = 256 * 2**30
+MAX_BATCH_BYTES = 256 * 2**30
+
+# A batch takes whole files only, so an exact share of the bytes would leave a small batch over.
+_SLACK = 1.2
 
 
 class StreamJob(Protocol):
-    """What every streaming job offers."""
+    """What every streaming job offers. `READS` names its tables and their columns, the row's id first."""
+
+    READS: ClassVar[Mapping[str, Sequence[str]]]
 
     def __init__(self, workspace: Workspace): ...
 
@@ -30,51 +32,50 @@ class StreamJob(Protocol):
         """The job's current result."""
 
 
-def _id_ranges(rows: DataFrame, row_id: str, count: int) -> list[str]:
-    """Conditions that cut `rows` into `count` consecutive id ranges, the same ones on every run."""
-    first, last = rows.selectExpr(f"min({row_id})", f"max({row_id})").first()
-    if first is None:
-        return ["TRUE"] * count
-    edges = (first - 1 + (last - first + 1) * part // count for part in range(count + 1))
-    return [f"{row_id} BETWEEN {literal(below + 1)} AND {literal(upto)}" for below, upto in pairwise(edges)]
+def batch_label(batch_id: int) -> str:
+    """The label of the versions that a micro-batch writes, by which its replay finds them."""
+    return f"batch{batch_id}"
+
+
+def _split_file(workspace: Workspace, name: str, columns: StructType, inbox: str, pieces: int) -> None:
+    """Add the rows of a one-file table that `inbox` lacks to it, as about this many files."""
+    files, receipt = Files(workspace.spark, inbox), f"{inbox}/_complete/{workspace.stamp(name)}"
+    if files.exists(receipt):
+        return
+    rows = workspace.source(name).select(columns.names)
+    rows_per_file = ceil(rows.count() / pieces)
+    if files.exists(inbox):
+        rows = rows.join(workspace.spark.read.schema(columns).parquet(inbox), columns.names[0], "left_anti")
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox, "append")
+    files.mark(receipt)
+
 
+def _file_stream(workspace: Workspace, name: str, columns: Sequence[str], inbox: str, batches: int) -> DataFrame:
+    spark, folder = workspace.spark, workspace.source_path(name)
+    declared = StructType([INPUTS[name][column] for column in columns])
+    if not Files(spark, folder).is_folder(folder):
+        # Pages are costly to parse, so each batch of them gets a file per core.
+        per_batch = spark.sparkContext.defaultParallelism if "html" in columns else 1
+        _split_file(workspace, name, declared, inbox, batches * per_batch)
+        folder = inbox
+    batch_bytes = min(int(_SLACK * Files(spark, folder).size(folder) / batches) + 1, MAX_BATCH_BYTES)
+    return spark.readStream.schema(declared).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
-def _catch_up(workspace: Workspace, job: StreamJob, folders: Mapping[str, str], **options: str) -> None:
-    """Run the job from its saved progress over the files that are new in each table's folder."""
+
+def feed(workspace: Workspace, job_type: type[StreamJob], batches: int) -> DataFrame:
+    """Run a job from its saved progress over what is new in its tables, and return its result.
+
+    A table that is a folder is streamed in place, each file once. A batch holds a `batches`-th of the
+    table and at most `MAX_BATCH_BYTES`, or else one file. Spark cannot stream part of a file, so of a
+    table that is a single file, the new rows and needed columns are first written as several.
+    """
+    if batches < 1:
+        raise ValueError(f"A table cannot be read in {batches} batches.")
+    workspace.check(*job_type.READS)
+    job, folder = job_type(workspace), workspace.path(f"streams/{job_type.__name__}")
     streams = (
-        workspace.spark.readStream.schema(INPUTS[name]).options(**options).parquet(folder)
-        for name, folder in folders.items()
+        _file_stream(workspace, name, columns, f"{folder}/inbox/{name}", batches) for name, columns in job.READS.items()
     )
-    progress = workspace.path(f"streams/{type(job).__name__}/progress")
-    job.connect(*streams).option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
-
-
-def _replay(workspace: Workspace, job: StreamJob, tables: Sequence[str], deliveries: int) -> None:
-    """Deliver the tables in parts to an inbox and catch up after each; a rerun skips delivered parts."""
-    folder = workspace.path(f"streams/{type(job).__name__}")
-    files, stamp = Files(workspace.spark, folder), workspace.stamp(*tables)
-    inboxes = {name: f"{folder}/inbox/{name}" for name in tables}
-    ranges = {name: _id_ranges(workspace.source(name), _ARRIVAL_IDS[name], deliveries) for name in tables}
-    for delivery in range(deliveries):
-        for name, inbox in inboxes.items():
-            receipt = f"{folder}/delivered/{name}-{stamp}-{delivery + 1}of{deliveries}"
-            if not files.exists(receipt):
-                part = workspace.source(name).where(ranges[name][delivery])
-                (across_cores(part) if "html" in part.columns else part).write.parquet(inbox, "append")
-                files.mark(receipt)
-        _catch_up(workspace, job, inboxes)
-
-
-def feed(workspace: Workspace, job_type: type[StreamJob], tables: Sequence[str], deliveries: int) -> DataFrame:
-    """Bring a job up to date with its input tables and return its result.
-
-    The tables are replayed in `deliveries` parts, in the order in which their rows arrived. With 0,
-    they are folders that a crawler keeps adding files to, and are streamed in place with no copy.
-    """
-    job = job_type(workspace)
-    if deliveries > 0:
-        _replay(workspace, job, tables, deliveries)
-    else:
-        folders = {name: workspace.source_path(name) for name in tables}
-        _catch_up(workspace, job, folders, maxBytesPerTrigger=str(_MAX_BATCH_BYTES))
+    writer = job.connect(*streams).option("checkpointLocation", f"{folder}/progress")
+    writer.trigger(availableNow=True).start().awaitTermination()
     return job.read()

@@ -1,9 +1,11 @@
 """Streams over fetched pages: the live listing and specs, retry bursts and follow-up fetches.
 
-The two upserts need one row of state per product or page and use Spark's stateful aggregation.
-The other two would need state for every row and keep it in saved tables instead.
+The first three are stateful aggregations of Spark's whose changed rows are upserted. The last looks
+up earlier rows in its own output tables, which are partitioned by day.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,9 +17,12 @@ from shelfrank.operators.pages import FETCH_ORDER
 from shelfrank.operators.specs import parse_sheets, spec_pairs
 from shelfrank.session import settle
 from shelfrank.sources.saved import AppendedTable, KeyedTable
-from shelfrank.sources.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME, schema
+from shelfrank.sources.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, TIME, schema
 from shelfrank.sources.workspace import Workspace
-from shelfrank.streaming.state import batch_label, first_deliveries, time_span
+from shelfrank.streaming.feed import batch_label
+
+_RESULT_PAGES = {"listing_pages": ("fetch_id", "catalog_url", "fetched_at", "html")}
+_PRODUCT_PAGES = {"detail_pages": ("fetch_id", "url", "fetched_at", "html")}
 
 
 def _listed_products(listing_pages: DataFrame) -> DataFrame:
@@ -27,6 +32,7 @@ def _listed_products(listing_pages: DataFrame) -> DataFrame:
 class LiveListing:
     """Each product as the most recently fetched result page shows it."""
 
+    READS = _RESULT_PAGES
     _SCHEMA = schema(product_id=TEXT, url=TEXT, image_url=TEXT, price=DOUBLE, fetch_id=LONG)
 
     def __init__(self, workspace: Workspace):
@@ -50,121 +56,123 @@ class LiveListing:
 class LiveSpecs:
     """The long spec table, in which each page's newest sheet replaces the one before it whole."""
 
+    READS = _PRODUCT_PAGES
     _PAIRS = schema(url=TEXT, label=TEXT, value=TEXT, fetch_id=LONG)
-    _RETRIES = schema(url=TEXT, fetch_id=LONG, fetched_at=TIME)
+    _FETCHES = schema(url=TEXT, fetch_id=LONG, fetched_at=TIME, has_specs=BOOLEAN)
 
     def __init__(self, workspace: Workspace):
         self._pairs = KeyedTable(workspace.spark, workspace.path("live_specs"), self._PAIRS, ["url"])
-        self._retries = KeyedTable(workspace.spark, workspace.path("live_spec_retries"), self._RETRIES, ["url"])
+        self._fetches = KeyedTable(workspace.spark, workspace.path("live_spec_fetches"), self._FETCHES, ["url"])
 
     def connect(self, detail_pages: DataFrame) -> DataStreamWriter:
-        """A writer that upserts sheets and sets aside the fetches that gave none."""
+        """A writer that upserts sheets and notes whether each page's latest fetch gave one."""
         sheets = parse_sheets(detail_pages).selectExpr("*", "coalesce(size(specs) > 0, FALSE) AS has_specs")
-        latest = newest(sheets, ["url", "has_specs"], FETCH_ORDER, [*FETCH_ORDER, "specs"])
-        return latest.writeStream.outputMode("update").foreachBatch(self._upsert)
+        latest = exprs(
+            "max_by(struct(fetch_id, specs), IF(has_specs, struct(fetched_at, fetch_id), NULL)) AS sheet",
+            "max(struct(fetched_at, fetch_id, has_specs)) AS last_fetch",
+        )
+        return sheets.groupBy("url").agg(*latest).writeStream.outputMode("update").foreachBatch(self._upsert)
 
     def read(self) -> DataFrame:
         """The current labels and values."""
         return self._pairs.read()
 
     def retries(self) -> DataFrame:
-        """Per url, its latest fetch that failed or had no specs."""
-        return self._retries.read()
+        """The pages whose latest fetch failed or had no specs, each with that fetch."""
+        return self._fetches.read().where("NOT has_specs").drop("has_specs")
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
         changed, label = settle(changed), batch_label(batch_id)
-        self._pairs.save_once(label, lambda: spec_pairs(changed.where("has_specs")))
-        self._retries.save_once(label, lambda: changed.where("NOT has_specs"))
+        self._pairs.save_once(label, lambda: spec_pairs(changed.select("url", "sheet.*")))
+        self._fetches.save_once(label, lambda: changed.select("url", "last_fetch.*"))
 
 
 class RetrySessions:
-    """Bursts of fetches of one page, with no pause longer than 30 minutes inside."""
+    """Bursts of fetches of one page, with no pause longer than 30 minutes inside.
+
+    Fetches in the same half hour share a session, so the stream keeps one summary per page and half
+    hour: 48 a day, however large a retry storm is. A late fetch changes only its own, and the
+    summaries are chained into sessions when they are read.
+    """
 
+    READS = _PRODUCT_PAGES
     _GAP = "INTERVAL 30 MINUTES"
-    _ATTEMPTS = schema(fetch_id=LONG, url=TEXT, fetched_at=TIME, succeeded=BOOLEAN)
-    _SESSIONS = schema(
+    _HALF_HOURS = schema(
         url=TEXT,
+        half_hour=LONG,
         started_at=TIME,
         attempts=LONG,
         failures=LONG,
         last=schema(fetched_at=TIME, fetch_id=LONG, succeeded=BOOLEAN),
     )
-    _MERGES = (
-        "min(started_at) AS started_at", "sum(attempts) AS attempts", "sum(failures) AS failures", "max(last) AS last"
-    )
 
     def __init__(self, workspace: Workspace):
-        self._ledger = AppendedTable(workspace.spark, workspace.path("retry_session_attempts"), self._ATTEMPTS)
-        self._sessions = KeyedTable(workspace.spark, workspace.path("retry_sessions"), self._SESSIONS, ["url"])
+        key = ["url", "half_hour"]
+        self._half_hours = KeyedTable(workspace.spark, workspace.path("fetch_half_hours"), self._HALF_HOURS, key)
 
     def connect(self, detail_pages: DataFrame) -> DataStreamWriter:
-        """A writer that extends, and where a late fetch bridges them joins, the stored sessions."""
-        attempts = detail_pages.selectExpr("fetch_id", "url", "fetched_at", "html IS NOT NULL AS succeeded")
-        return attempts.writeStream.foreachBatch(self.apply)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one micro-batch of attempts."""
-        label = batch_label(batch_id)
-        fresh = first_deliveries(batch, self._ledger, "fetch_id", "fetched_at", label)
-        self._sessions.save_once(label, lambda: self._merged_sessions(fresh))
+        """A writer that upserts the half hours in which each batch has fetches."""
+        summary = exprs(
+            "min(fetched_at) AS started_at",
+            "count(*) AS attempts",
+            "count_if(NOT succeeded) AS failures",
+            "max(struct(fetched_at, fetch_id, succeeded)) AS last",
+        )
+        return (
+            detail_pages.selectExpr("fetch_id", "url", "fetched_at", "html IS NOT NULL AS succeeded")
+            .dropDuplicates(["fetch_id"])
+            .groupBy(*exprs("url", f"(fetched_at - {EPOCH}) DIV {self._GAP} AS half_hour"))
+            .agg(*summary)
+            .writeStream.outputMode("update")
+            .foreachBatch(self._upsert)
+        )
 
     def read(self) -> DataFrame:
         """The sessions with a failure in them, open ones included."""
+        in_time = "OVER (PARTITION BY url ORDER BY half_hour)"
+        continues = f"started_at <= lag(last.fetched_at) {in_time} + {self._GAP}"
+        summary = exprs(
+            "max(last.fetched_at) AS ended_at",
+            "sum(attempts) AS attempts",
+            "sum(failures) AS failures",
+            "max(last).succeeded AS recovered",
+        )
         return (
-            self._sessions.read()
+            self._half_hours.read()
+            .selectExpr("* EXCEPT (started_at)", f"IF({continues}, NULL, started_at) AS opens_at")
+            .selectExpr("*", f"max(opens_at) {in_time} AS started_at")
+            .groupBy("url", "started_at")
+            .agg(*summary)
             .where("failures > 0")
-            .selectExpr(
-                "url",
-                "started_at",
-                "last.fetched_at AS ended_at",
-                "attempts",
-                "failures",
-                "last.succeeded AS recovered",
-            )
         )
 
-    def _merged_sessions(self, fresh: DataFrame) -> DataFrame:
-        # Fetches in the same half hour share a session. Aggregating them first leaves the window
-        # 48 rows a day for a page, however large its retry storm.
-        pieces = (
-            fresh.selectExpr(
-                "url",
-                f"(fetched_at - {EPOCH}) DIV {self._GAP} AS half_hour",
-                "fetched_at AS started_at",
-                "1L AS attempts",
-                "IF(succeeded, 0L, 1L) AS failures",
-                "struct(fetched_at, fetch_id, succeeded) AS last",
-            )
-            .groupBy("url", "half_hour")
-            .agg(*exprs(*self._MERGES))
-            .drop("half_hour")
-        )
-        in_time = "PARTITION BY url ORDER BY started_at, last.fetch_id"
-        reached = f"max(last.fetched_at) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        return (
-            pieces.unionByName(self._sessions.read_keys(fresh.select("url").distinct()))
-            .selectExpr("*", f"IF(started_at <= {reached} + {self._GAP}, NULL, started_at) AS opens_at")
-            .selectExpr("*", f"max(opens_at) OVER ({in_time}) AS session")
-            .groupBy("url", "session")
-            .agg(*exprs(*self._MERGES))
-        )
+    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
+        self._half_hours.save(changed, batch_label(batch_id))
+
+
+def _on_days(days: Iterable[int], *offsets: int) -> str:
+    """A condition on the partition column: one of `days`, moved by any of the `offsets`."""
+    wanted = sorted({day + offset for day in days for offset in offsets})
+    return f"day IN ({', '.join(map(str, wanted))})" if wanted else "FALSE"
 
 
 class DetailFollowUp:
     """For each product url on each result page, the first fetch of its own page within a day.
 
     The sponsored product is on every result page and fetched all the time, so a range join would
-    pair all of those. Both streams are instead merged into one timeline per url.
+    pair all of those. Both streams are instead merged into one timeline per url. A batch reads only
+    the days that it has rows for and their neighbours.
     """
 
+    READS = _RESULT_PAGES | _PRODUCT_PAGES
     _PATIENCE = "INTERVAL 24 HOURS"
-    _VISITS = schema(url=TEXT, at=TIME)
-    _FOLLOW_UPS = schema(fetch_id=LONG, url=TEXT, listed_at=TIME, detail_at=TIME)
+    _VISITS = schema(url=TEXT, at=TIME, day=INT)
+    _FOLLOW_UPS = schema(fetch_id=LONG, url=TEXT, listed_at=TIME, detail_at=TIME, day=INT)
 
     def __init__(self, workspace: Workspace):
-        key = ["fetch_id", "url", "listed_at"]
-        self._visits = AppendedTable(workspace.spark, workspace.path("detail_visits"), self._VISITS)
-        self._follow_ups = KeyedTable(workspace.spark, workspace.path("detail_follow_ups"), self._FOLLOW_UPS, key)
+        spark, key = workspace.spark, ["day", "fetch_id", "url"]
+        self._visits = AppendedTable(spark, workspace.path("detail_visits"), self._VISITS, "day")
+        self._follow_ups = KeyedTable(spark, workspace.path("detail_follow_ups"), self._FOLLOW_UPS, key, "day")
 
     def connect(self, listing_pages: DataFrame, detail_pages: DataFrame) -> DataStreamWriter:
         """A writer that stores every mention at once and fills in its match whenever that arrives."""
@@ -174,36 +182,35 @@ class DetailFollowUp:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch of events; those without a `fetch_id` are visits to a product page."""
-        events, label = settle(batch), batch_label(batch_id)
-        self._visits.save_once(label, lambda: events.where("fetch_id IS NULL").drop("fetch_id"))
-        self._follow_ups.save_once(label, lambda: self._matched(events))
+        events, label = settle(batch.selectExpr("*", "unix_date(date(at)) AS day")), batch_label(batch_id)
+        visits = events.where("fetch_id IS NULL").drop("fetch_id")
+        self._visits.save_once(label, lambda: visits.hint("rebalance", "day"))
+        self._follow_ups.save_once(label, lambda: self._matched(settle(self.timeline(events))).hint("rebalance", "day"))
 
     def read(self) -> DataFrame:
         """All mentions, with a null `detail_at` where no fetch has followed."""
-        return self._follow_ups.read()
+        return self._follow_ups.read().drop("day")
 
-    def _matched(self, events: DataFrame) -> DataFrame:
-        first, last = time_span(events, "at")
-        urls = events.select("url").distinct()
+    def timeline(self, events: DataFrame) -> DataFrame:
+        """The mentions that a batch brings or can answer, and the stored visits that can answer them."""
+        days = events.selectExpr("day", "fetch_id IS NULL AS visited").distinct().collect()
+        visited_urls = events.where("fetch_id IS NULL").select("url").distinct()
         reopened = (
-            self.read()
-            .where(f"listed_at BETWEEN {first} - {self._PATIENCE} AND {last}")
-            .join(urls, "url", "left_semi")
-            .where(f"detail_at IS NULL OR detail_at > {first}")
-            .selectExpr("url", "listed_at AS at", "fetch_id")
+            self._follow_ups.read()
+            .where(_on_days((day for day, visited in days if visited), -1, 0))
+            .join(visited_urls, "url", "left_semi")
+            .selectExpr("url", "listed_at AS at", "fetch_id", "day")
         )
-        recent_visits = self._visits.read().where(f"at BETWEEN {first} AND {last} + {self._PATIENCE}")
-        visits = recent_visits.join(urls, "url", "left_semi")
+        nearby = self._visits.read().where(_on_days((day for day, _ in days), -1, 0, 1))
+        visits = nearby.join(events.select("url").distinct(), "url", "left_semi")
         mentions = events.where("fetch_id IS NOT NULL").unionByName(reopened).distinct()
-        timeline = mentions.unionByName(visits.selectExpr("*", "at AS visited_at"), allowMissingColumns=True)
+        return mentions.unionByName(visits.selectExpr("*", "at AS visited_at"), allowMissingColumns=True)
+
+    def _matched(self, timeline: DataFrame) -> DataFrame:
         latest_first = [f"{EPOCH} - at", "fetch_id IS NOT NULL", "fetch_id"]
+        in_time = f"IF(next_visit <= at + {self._PATIENCE}, next_visit, NULL)"
         return (
             with_lowest_before(timeline, "url", latest_first, "visited_at", "next_visit")
             .where("fetch_id IS NOT NULL")
-            .selectExpr(
-                "fetch_id",
-                "url",
-                "at AS listed_at",
-                f"IF(next_visit <= at + {self._PATIENCE}, next_visit, NULL) AS detail_at",
-            )
+            .selectExpr("*", "at AS listed_at", f"{in_time} AS detail_at")
         )

@@ -1,145 +1,152 @@
 """Streams over product sightings: price ranges, record lows and weekly brand figures.
 
 Each job takes a streaming DataFrame from any source and returns a writer, to which the caller adds
-a checkpoint location and a trigger.
+a checkpoint location and a trigger. Rows count however late they come, so there is no watermark and
+the ids seen stay in Spark's state store. With RocksDB, a batch pays only for looking up its own.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfrank.functions.sql import literal
+from shelfrank.functions.sql import exprs, literal
 from shelfrank.functions.text import folded
 from shelfrank.functions.times import utc_date, week_start
 from shelfrank.operators.ordering import with_lowest_before
+from shelfrank.session import settle
 from shelfrank.sources.saved import AppendedTable, KeyedTable
-from shelfrank.sources.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema
+from shelfrank.sources.schemas import DATE, DOUBLE, LONG, TEXT, schema
 from shelfrank.sources.workspace import Workspace, with_usable_price
-from shelfrank.streaming.state import batch_label, first_deliveries, fold_into
+from shelfrank.streaming.feed import batch_label
 
-_SIGHTINGS = schema(seen_id=LONG, product_id=TEXT, snapshot_ts=LONG, price=DOUBLE, stored_at=TIME)
+_SIGHTINGS = {"listing_history": ("seen_id", "product_id", "snapshot_ts", "price")}
+
+
+def _once_each(sightings: DataFrame) -> DataFrame:
+    return with_usable_price(sightings).dropDuplicates(["seen_id"])
 
 
 class PriceRanges:
     """Each product's count of sightings and its lowest, highest and latest price."""
 
+    READS = _SIGHTINGS
     _SCHEMA = schema(
         product_id=TEXT,
         sightings=LONG,
         lowest_seen=DOUBLE,
         highest_seen=DOUBLE,
-        latest=schema(snapshot_ts=LONG, seen_id=LONG, price=DOUBLE),
+        last_snapshot_ts=LONG,
+        last_price=DOUBLE,
     )
-    _MERGES = {
-        "sightings": "sum(sightings)",
-        "lowest_seen": "min(lowest_seen)",
-        "highest_seen": "max(highest_seen)",
-        "latest": "max(latest)",
-    }
 
     def __init__(self, workspace: Workspace):
-        self._ledger = AppendedTable(workspace.spark, workspace.path("price_range_sightings"), _SIGHTINGS)
         self._ranges = KeyedTable(workspace.spark, workspace.path("price_ranges"), self._SCHEMA, ["product_id"])
 
     def connect(self, sightings: DataFrame) -> DataStreamWriter:
-        """A writer that keeps the table current."""
-        return with_usable_price(sightings).writeStream.foreachBatch(self.apply)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one micro-batch."""
-        label = batch_label(batch_id)
-        summaries = first_deliveries(batch, self._ledger, "seen_id", "stored_at", label).selectExpr(
-            "product_id",
-            "1L AS sightings",
-            "price AS lowest_seen",
-            "price AS highest_seen",
-            "struct(snapshot_ts, seen_id, price) AS latest",
+        """A writer that upserts the products of each batch."""
+        figures = exprs(
+            "count(*) AS sightings",
+            "min(price) AS lowest_seen",
+            "max(price) AS highest_seen",
+            "max(snapshot_ts) AS last_snapshot_ts",
+            "max_by(price, struct(snapshot_ts, seen_id)) AS last_price",
         )
-        fold_into(self._ranges, summaries, self._MERGES, label)
+        ranges = _once_each(sightings).groupBy("product_id").agg(*figures)
+        return ranges.writeStream.outputMode("update").foreachBatch(self._upsert)
 
     def read(self) -> DataFrame:
         """The current figures per product."""
-        return self._ranges.read().selectExpr(
-            "* EXCEPT (latest)", "latest.snapshot_ts AS last_snapshot_ts", "latest.price AS last_price"
-        )
+        return self._ranges.read()
+
+    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
+        # A replayed batch is written again: computing it is what commits the aggregation's state.
+        self._ranges.save(changed, batch_label(batch_id))
 
 
 class RecordLowAlerts:
-    """An alert for each sighting clearly below all that its product was seen at before.
+    """An alert for each sighting clearly below all of its product's sightings with a smaller id.
 
-    Batches must come in order of `seen_id`. No ledger is needed against repeats: a sighting that
-    comes again cannot undercut a low that already includes it.
+    Only a sighting that set a record can be an alert or decide one, so each product's records are
+    all that is kept. They are the same in whatever order sightings arrive, and a repeat sets none.
     """
 
-    _ALERTS = schema(seen_id=LONG, product_id=TEXT, snapshot_ts=LONG, price=DOUBLE, previous_low=DOUBLE)
-    _LOWS = schema(product_id=TEXT, price=DOUBLE)
+    READS = _SIGHTINGS
+    _RECORDS = schema(seen_id=LONG, product_id=TEXT, snapshot_ts=LONG, price=DOUBLE, previous_low=DOUBLE)
 
     def __init__(self, workspace: Workspace, below_share: float = 0.95):
-        self._below_share = below_share
-        self._alerts = AppendedTable(workspace.spark, workspace.path("record_low_alerts"), self._ALERTS)
-        self._lows = KeyedTable(workspace.spark, workspace.path("record_lows"), self._LOWS, ["product_id"])
+        self._is_alert = f"price < {literal(below_share)} * previous_low"
+        self._raised = AppendedTable(workspace.spark, workspace.path("record_low_alerts"), self._RECORDS)
+        self._records = KeyedTable(workspace.spark, workspace.path("record_lows"), self._RECORDS, ["product_id"])
 
     def connect(self, sightings: DataFrame) -> DataStreamWriter:
         """A writer that appends the alerts."""
         return with_usable_price(sightings).writeStream.foreachBatch(self.apply)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one micro-batch. Alerts go first, while the stored lows still precede the batch."""
+        """Take in one micro-batch. Alerts go first, while the stored records still precede the batch."""
         label = batch_label(batch_id)
-        priced = batch.where("price > 0").selectExpr("seen_id", "product_id", "snapshot_ts", "price")
-        self._alerts.save_once(label, lambda: self._new_alerts(priced))
-        fold_into(self._lows, priced, {"price": "min(price)"}, label)
+        if self._records.find(label):
+            return
+        priced = batch.where("price > 0").selectExpr("seen_id", "product_id", "snapshot_ts", "price", "TRUE AS is_new")
+        known = self._records.read_keys(priced.select("product_id").distinct())
+        timelines = settle(priced.unionByName(known.selectExpr("* EXCEPT (previous_low)", "FALSE AS is_new")))
+        judged = with_lowest_before(timelines, "product_id", ["seen_id", "is_new"], "price", "previous_low")
+        records = settle(judged.where("previous_low IS NULL OR price < previous_low"))
+        self._raised.save_once(label, lambda: records.where(f"is_new AND {self._is_alert}").drop("is_new"))
+        self._records.save(records, label)
 
     def read(self) -> DataFrame:
-        """All alerts so far."""
-        return self._alerts.read()
+        """The alerts that the sightings so far give in order of their ids."""
+        return self._records.read().where(self._is_alert)
 
-    def _new_alerts(self, priced: DataFrame) -> DataFrame:
-        # A stored low has no seen_id, which puts it ahead of the batch in its product's timeline.
-        known_lows = self._lows.read_keys(priced.select("product_id").distinct())
-        timelines = priced.unionByName(known_lows, allowMissingColumns=True)
-        judged = with_lowest_before(timelines, "product_id", ["seen_id"], "price", "previous_low")
-        return judged.where(f"price < {literal(self._below_share)} * previous_low")
+    def raised(self) -> DataFrame:
+        """Every alert as it was raised on arrival. It differs from `read` only where ids came out of order."""
+        return self._raised.read()
 
 
 class WeeklyBrandPrices:
     """Sightings and prices per UTC week and brand. A late row updates the week it belongs to."""
 
+    READS = _SIGHTINGS
     _SCHEMA = schema(
         week_start=DATE, brand=TEXT, sightings=LONG, priced=LONG, min_price=DOUBLE, max_price=DOUBLE, price_sum=DOUBLE
     )
-    _MERGES = {
-        "sightings": "sum(sightings)",
-        "priced": "sum(priced)",
-        "min_price": "min(min_price)",
-        "max_price": "max(max_price)",
-        "price_sum": "sum(price_sum)",
-    }
+    _MERGES = (
+        "sum(sightings) AS sightings",
+        "sum(priced) AS priced",
+        "min(min_price) AS min_price",
+        "max(max_price) AS max_price",
+        "sum(price_sum) AS price_sum",
+    )
 
     def __init__(self, workspace: Workspace):
-        spark = workspace.spark
+        key = ["week_start", "brand"]
+        workspace.check("spec_sheets")
         self._brands = workspace.current("spec_sheets").selectExpr("product_id", f"{folded('marque')} AS brand")
-        self._ledger = AppendedTable(spark, workspace.path("weekly_brand_sightings"), _SIGHTINGS)
-        self._weeks = KeyedTable(spark, workspace.path("weekly_brand_prices"), self._SCHEMA, ["week_start", "brand"])
+        self._weeks = KeyedTable(workspace.spark, workspace.path("weekly_brand_prices"), self._SCHEMA, key)
 
     def connect(self, sightings: DataFrame) -> DataStreamWriter:
         """A writer that keeps the table current."""
-        return with_usable_price(sightings).writeStream.foreachBatch(self.apply)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one micro-batch."""
-        label = batch_label(batch_id)
-        fresh = first_deliveries(batch, self._ledger, "seen_id", "stored_at", label)
-        summaries = fresh.join(self._brands, "product_id", "left").selectExpr(
+        summaries = _once_each(sightings).selectExpr(
+            "product_id",
             f"{week_start(utc_date('snapshot_ts'))} AS week_start",
-            "coalesce(brand, '') AS brand",
             "1L AS sightings",
             "IF(price IS NULL, 0L, 1L) AS priced",
             "price AS min_price",
             "price AS max_price",
             "price AS price_sum",
         )
-        fold_into(self._weeks, summaries, self._MERGES, label)
+        return summaries.writeStream.foreachBatch(self._add)
 
     def read(self) -> DataFrame:
         """The current figures, the running week included."""
         return self._weeks.read().selectExpr("* EXCEPT (price_sum)", "try_divide(price_sum, priced) AS mean_price")
+
+    def _add(self, summaries: DataFrame, batch_id: int) -> None:
+        def merged(rows: DataFrame, by: str) -> DataFrame:
+            return rows.groupBy("week_start", by).agg(*exprs(*self._MERGES))
+
+        # A sponsored product shrinks to one row a week before it meets its brand.
+        by_product = settle(merged(summaries, "product_id"))
+        changes = merged(by_product.join(self._brands, "product_id", "left").fillna({"brand": ""}), "brand")
+        updated = merged(changes.unionByName(self._weeks.read_keys(changes)), "brand")
+        self._weeks.save_once(batch_label(batch_id), lambda: updated)

@@ -1,13 +1,16 @@
 """The page jobs done the slow and obvious way, on a tree from the standard library's HTML parser."""
 
+import csv
 import functools
+import io
 import math
 import re
+from datetime import timedelta
 from html.parser import HTMLParser
 from urllib.parse import urljoin, urlsplit
 
 from shelfrank.sources.schemas import SPEC_LABELS
-from tests.support import read_table
+from tests.support import grouped, read_table
 
 
 class Node:
@@ -203,3 +206,33 @@ def gpu_scores(folder, names):
         ).replace(" ", "+")
         figure = integer(_score_cells(pages, url)[-1].first("span").text) or 0
         yield name, url, int(figure * (1.2 if "(SLI)" in model else 1) * (0.9 if re.search("10[5-8]0", model) else 1))
+
+
+def backup_rows(folder):
+    for file in read_table(folder, "backup_files"):
+        name = re.fullmatch(r"listing.*_([0-9]+)\.csv", file.file_path.split("/")[-1])
+        records = [record for record in csv.reader(io.StringIO(file.csv_text, newline="")) if record]
+        for record in records[1:] if name else ():
+            if len(record) == len(records[0]) and record[0]:
+                fields = dict(zip(records[0], record))
+                url, image, price = (fields.get(key) or None for key in ("url", "image_url", "prix"))
+                yield file.file_path, int(name[1]), record[0], url, image, number(price)
+
+
+def live_listing(folder):
+    fetches = successes(folder, "listing_pages")
+    return {row[0]: (*row, fetch.fetch_id) for fetch in fetches for row in products(fetch)}.values()
+
+
+def live_specs(folder):
+    latest = {fetch.url: fetch for fetch in successes(folder, "detail_pages") if specs(fetch.html)}
+    return [(url, *pair, fetch.fetch_id) for url, fetch in latest.items() for pair in specs(fetch.html).items()]
+
+
+def follow_ups(folder):
+    visits = grouped(successes(folder, "detail_pages"), lambda fetch: fetch.url)
+    for fetch in successes(folder, "listing_pages"):
+        for url in {url for _, url, _, _ in products(fetch)}:
+            times = (visit.fetched_at for visit in visits[url])
+            in_time = (time for time in times if timedelta(0) <= time - fetch.fetched_at <= timedelta(hours=24))
+            yield fetch.fetch_id, url, fetch.fetched_at, min(in_time, default=None)

@@ -2,16 +2,19 @@
 
 import functools
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
+from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfrank.plans.sql import statements
+from shelfrank.sources.files import Files
 from shelfrank.sources.schemas import INPUTS
 
 
@@ -81,3 +84,23 @@ def assert_table(result, expected):
         (field.name, field.type) for field in expected.schema
     ]
     assert_rows(result, [row.values() for row in expected.to_pylist()])
+
+
+@contextmanager
+def stopped_before_commit(table, version):
+    """Expect the job inside to stop with that version of `table` written but not committed."""
+    mark = Files.mark
+
+    def mark_or_stop(files, path):
+        if f"/{table}/_commits/{version:06d}" in path:
+            raise OSError("stopped for the test")
+        mark(files, path)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(Files, "mark", mark_or_stop)
+        yield
+
+
+def commits(folder):
+    """How many versions each table in an output folder has."""
+    return Counter(marker.parents[1].name for marker in folder.glob("*/_commits/0*"))
