@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfrank.functions.markup import WHOLE_PAGE, Page
-from shelfrank.functions.text import WHITE_SPACE
 
 _SCORE_CELL_STYLE = "text-align: center"
 _ABSOLUTE_URL = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:")
@@ -60,32 +59,9 @@ def _read_spec_cells(page: Page) -> list[tuple[str, str | None]]:
     ]
 
 
-def _clean_label(text: str) -> str | None:
-    label = text.replace("\n", " ").strip(WHITE_SPACE).lower()
-    return label.replace(" ", "_").replace("(", "").replace(")", "").replace(".", "") if label else None
-
-
-def _clean_value(text: str | None) -> str | None:
-    return text and text.replace("\n", " ").replace("\t", " ").replace("\xa0", " ").strip(WHITE_SPACE)
-
-
-def _read_spec_rows(page: Page) -> list[tuple]:
-    return [(label, value, _clean_label(label), _clean_value(value)) for label, value in _read_spec_cells(page)]
-
-
-def spec_rows() -> Column:
-    """Every labelled row of the spec tables, as written and as cleaned; a blank label is null."""
-    return _extract(_read_spec_rows, pa.list_(_text_fields("raw_label", "raw_value", "label", "value")))
-
-
-def _read_spec_sheet(page: Page) -> list[tuple[str, str | None]]:
-    sheet = {label: value for _, _, label, value in _read_spec_rows(page) if label is not None}
-    return list(sheet.items())
-
-
-def spec_sheet() -> Column:
-    """A map from cleaned label to cleaned value, in which a repeated label keeps its last value."""
-    return _extract(_read_spec_sheet, pa.map_(pa.string(), pa.string()))
+def spec_cells() -> Column:
+    """The `raw_label` and `raw_value` of every labelled row of the spec tables."""
+    return _extract(_read_spec_cells, pa.list_(_text_fields("raw_label", "raw_value")))
 
 
 def _resolve(url: str, href: str | None) -> str | None:

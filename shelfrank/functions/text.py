@@ -52,6 +52,16 @@ def folded(text: str) -> str:
     return f"nullif(lower({trimmed(text)}), '')"
 
 
+def spec_label(text: str) -> str:
+    """A spec's heading as a column name: trimmed, lower-cased, with `_` for spaces and no `(`, `)` or `.`."""
+    return rf"translate({folded(text)}, ' \n().', '__')"
+
+
+def spec_value(text: str) -> str:
+    """A spec's value on one line and trimmed."""
+    return trimmed(rf"translate({text}, '\n\t\u00a0', '   ')")
+
+
 def token(text: str, index: int) -> str:
     """The white-space-separated token at `index`, counted from 0."""
     tokens = matches(text, r"(?U)\S+", 0)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from shelfrank.functions.extractors import score_cells
 from shelfrank.functions.sql import literal
 from shelfrank.functions.text import integer, substitute, trimmed, without
-from shelfrank.operators.pages import latest_pages, with_attempts
+from shelfrank.operators.pages import latest, successes, with_attempts
 
 
 class Chip(NamedTuple):
@@ -49,11 +49,8 @@ def measured_scores(sheets: DataFrame, fetches: DataFrame, chip: Chip, site: str
     """Per chip name, the figure `measured` on its page and the corrected score; 0 if none is found."""
     own_pages = fetches.where(f"startswith(url, {literal(f'{site}/{chip.kind}?')})")
     cell = "cells.first_cell" if chip == CPU else "cells.last_cell"
-    figures = (
-        latest_pages(own_pages)
-        .withColumn("cells", score_cells())
-        .selectExpr("url AS lookup_url", f"{integer(cell, 'BIGINT')} AS figure")
-    )
+    cells = latest(successes(own_pages).withColumn("cells", score_cells()), ["cells"])
+    figures = cells.selectExpr("url AS lookup_url", f"{integer(cell, 'BIGINT')} AS figure")
     dual = f"IF(contains({_GPU_MODEL}, '(SLI)'), {literal(_DUAL_FACTOR)}, 1)"
     desktop = f"IF({_GPU_MODEL} RLIKE '{'|'.join(_DESKTOP_MODELS)}', {literal(_DESKTOP_FACTOR)}, 1)"
     corrected = "measured" if chip == CPU else f"coalesce(try_cast(measured * {dual} * {desktop} AS BIGINT), 0)"

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from shelfrank.functions.extractors import result_page
 from shelfrank.functions.text import euros, integer, token
 from shelfrank.operators.ordering import newest
-from shelfrank.operators.pages import latest_pages, with_attempts
+from shelfrank.operators.pages import latest, successes, with_attempts
 from shelfrank.session import settle
 
 CATALOG_KEY = ["crawl_ts", "catalog_url"]
@@ -24,7 +24,7 @@ def parse_result_pages(pages: DataFrame) -> DataFrame:
 
 def crawled_pages(fetches: DataFrame) -> DataFrame:
     """Every crawl's own pages, parsed once for all the steps that read them."""
-    return settle(parse_result_pages(latest_pages(fetches, PAGE_KEY)))
+    return settle(latest(parse_result_pages(successes(fetches)), ["blocks", "last_page"], PAGE_KEY))
 
 
 def product_blocks(parsed: DataFrame) -> DataFrame:

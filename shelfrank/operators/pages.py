@@ -15,18 +15,26 @@ from shelfrank.session import across_cores, settle
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
 
-def latest_pages(fetches: DataFrame, by: Sequence[str] = ("url",), wanted: DataFrame | None = None) -> DataFrame:
-    """The `fetch_id` and `html` of the last successful fetch of each page, or of each `wanted` page.
+def successes(fetches: DataFrame) -> DataFrame:
+    """The fetches that delivered a page, ready to be parsed."""
+    return across_cores(fetches.where("html IS NOT NULL"))
 
-    Parsing costs far more than a shuffle, so superseded and unwanted fetches are dropped before it.
+
+def latest(
+    parsed: DataFrame, columns: Sequence[str], by: Sequence[str] = ("url",), wanted: DataFrame | None = None
+) -> DataFrame:
+    """The `fetch_id` and `columns` of the last fetch of each page, or of each `wanted` page.
+
+    Callers parse the pages first. That spends work on the few superseded fetches, but then only the
+    small extracts are shuffled, and never the page store.
     """
-    pages = newest(fetches.where("html IS NOT NULL"), by, FETCH_ORDER, ["fetch_id", "html"])
-    return across_cores(pages if wanted is None else pages.join(wanted.select(*by).distinct(), list(by), "left_semi"))
+    pages = newest(parsed, by, FETCH_ORDER, ["fetch_id", *columns])
+    return pages if wanted is None else pages.join(wanted.select(*by).distinct(), list(by), "left_semi")
 
 
 def look_up_pages(wanted: DataFrame, fetches: DataFrame) -> DataFrame:
     """Give every wanted `url` its page, or nulls if no fetch of it succeeded."""
-    return attach(wanted, latest_pages(fetches, wanted=wanted), "url")
+    return attach(wanted, latest(fetches.where("html IS NOT NULL"), ["html"], wanted=wanted), "url")
 
 
 def with_attempts(pages: DataFrame, fetches: DataFrame, by: Sequence[str]) -> DataFrame:

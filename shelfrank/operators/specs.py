@@ -4,29 +4,38 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from shelfrank.functions.extractors import leading_offer, spec_sheet
+from shelfrank.functions.extractors import leading_offer, spec_cells
 from shelfrank.functions.sql import array, exprs, literal, struct
-from shelfrank.functions.text import trimmed
+from shelfrank.functions.text import spec_label, spec_value, trimmed
 from shelfrank.operators.ordering import newest
-from shelfrank.operators.pages import latest_pages, with_attempts
+from shelfrank.operators.pages import latest, successes, with_attempts
 from shelfrank.sources.schemas import SPEC_LABELS
 
 # Labels that would shadow a column of the listing, under its own name or the site's.
 LISTING_LABELS = ("product_id", "url", "image_url", "price", "prix", "snapshot_ts")
-MAX_WIDE_COLUMNS = 10_000
+
+
+def _as_sheets(pages: DataFrame) -> DataFrame:
+    """Replace `cells` by `specs`. Sorting brings a repeated label's last value first, and that one stays."""
+    cleaned = struct(label=spec_label("cell.raw_label"), age="-place", value=spec_value("cell.raw_value"))
+    is_last = "pair.label IS NOT NULL AND NOT pair.label <=> get(pairs, place - 1).label"
+    entries = f"transform(filter(pairs, (pair, place) -> {is_last}), pair -> (pair.label, pair.value))"
+    paired = pages.selectExpr("*", f"sort_array(transform(cells, (cell, place) -> {cleaned})) AS pairs")
+    return paired.selectExpr("* EXCEPT (cells, pairs)", f"map_from_entries({entries}) AS specs")
 
 
 def parse_sheets(pages: DataFrame) -> DataFrame:
-    """Replace `html` by `specs`, a map from label to value.
+    """Replace `html` by `specs`, a map from cleaned label to cleaned value.
 
     A sheet stays one row from here on, so making it wide needs no pivot and no shuffle.
     """
-    return pages.withColumn("specs", spec_sheet()).drop("html")
+    return _as_sheets(pages.withColumn("cells", spec_cells()).drop("html"))
 
 
 def page_sheets(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """The `specs` of every `url`, or every `wanted` one, whose latest page has any."""
-    return parse_sheets(latest_pages(fetches, wanted=wanted)).where("size(specs) > 0").selectExpr("url", "specs")
+    sheets = parse_sheets(successes(fetches))
+    return latest(sheets, ["specs"], wanted=wanted).where("size(specs) > 0").selectExpr("url", "specs")
 
 
 def spec_pairs(sheets: DataFrame) -> DataFrame:
@@ -42,12 +51,9 @@ def spec_columns(sheets: DataFrame, labels: Mapping[str, str] = SPEC_LABELS) ->
 
 
 def discover_labels(sheets: DataFrame) -> list[str]:
-    """Every label in use that does not clash with the listing, in text order."""
+    """Every label in use that does not clash with the listing, in text order: the wide table's schema."""
     pairs = spec_pairs(sheets).where(f"label NOT IN ({', '.join(map(literal, LISTING_LABELS))})")
-    labels = pairs.select("label").distinct().orderBy("label").take(MAX_WIDE_COLUMNS + 1)
-    if len(labels) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"Over {MAX_WIDE_COLUMNS} labels are too many for columns; use the long spec table.")
-    return [row.label for row in labels]
+    return sorted(row.label for row in pairs.select("label").distinct().collect())
 
 
 def column_profile(wide: DataFrame, labels: list[str]) -> DataFrame:
@@ -123,5 +129,5 @@ def changed_values(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
 def leading_offers(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """The `seller` and `offer_url` of every `url`, or every `wanted` one, whose latest page shows an offer."""
-    offers = latest_pages(fetches, wanted=wanted).withColumn("offer", leading_offer())
+    offers = latest(successes(fetches).withColumn("offer", leading_offer()), ["offer"], wanted=wanted)
     return offers.where("offer IS NOT NULL").selectExpr("url", "offer.*")

@@ -6,7 +6,6 @@ from shelfrank.operators import chips, images, listings, pages, specs
 from shelfrank.operators.labels import unify_labels
 from shelfrank.operators.ordering import newest
 from shelfrank.plans.inputs import newest_crawl
-from shelfrank.session import across_cores
 from shelfrank.sources.workspace import Workspace
 
 
@@ -50,9 +49,9 @@ def chip_page_frontier(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def listing_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every product block of every fetched result page, raw, with why it is kept or dropped."""
-    fetches = Workspace(spark, data_dir, out_dir).source("listing_pages").where("html IS NOT NULL")
-    delivered_once = across_cores(fetches.dropDuplicates(["fetch_id"])).select("fetch_id", "html")
-    return listings.product_blocks(listings.parse_result_pages(delivered_once))
+    fetches = pages.successes(Workspace(spark, data_dir, out_dir).source("listing_pages")).select("fetch_id", "html")
+    parsed = listings.parse_result_pages(fetches)
+    return listings.product_blocks(parsed.dropDuplicates(["fetch_id"]))
 
 
 def spec_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.functions.extractors import spec_rows
+from shelfrank.functions.extractors import spec_cells
+from shelfrank.functions.text import spec_label, spec_value
 from shelfrank.operators import chips, images, listings, pages, specs
 from shelfrank.operators.joins import attach
 from shelfrank.plans.inputs import newest_crawl
@@ -16,9 +17,10 @@ def _kept_blocks(workspace: Workspace, *columns: str) -> DataFrame:
 
 
 def _spec_rows(workspace: Workspace) -> DataFrame:
-    parsed = pages.latest_pages(workspace.source("detail_pages")).withColumn("rows", spec_rows())
-    rows = parsed.selectExpr("url", "posexplode(rows) AS (index, row)")
-    return rows.selectExpr("url", "index + 1 AS position", "row.*")
+    parsed = pages.successes(workspace.source("detail_pages")).withColumn("cells", spec_cells())
+    rows = pages.latest(parsed, ["cells"]).selectExpr("url", "posexplode(cells) AS (index, cell)")
+    cleaned = (f"{spec_label('cell.raw_label')} AS label", f"{spec_value('cell.raw_value')} AS value")
+    return rows.selectExpr("url", "index + 1 AS position", "cell.*", *cleaned)
 
 
 def _measured(workspace: Workspace, chip: chips.Chip) -> DataFrame:

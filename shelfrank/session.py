@@ -5,10 +5,13 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.sources.files import Files
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -22,7 +25,7 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_BYTES_WORTH_A_TASK = 128 * 2**10
+_BYTES_WORTH_A_TASK = 64 * 2**10
 _BYTES_THAT_FILL_A_CORE = 4 * 2**20
 
 
@@ -67,14 +70,17 @@ def settle_as_table(rows: DataFrame) -> DataFrame:
 
 
 def across_cores(rows: DataFrame) -> DataFrame:
-    """Spread a small input over the cores before costly row work; a large one is left unshuffled.
+    """Spread rows from a few small files over the cores before costly row work; others stay unshuffled.
 
     Spark sizes tasks by compressed bytes, and a megabyte of pages takes seconds to parse.
     """
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) >= cores:
+        return rows
+    size = sum(Files(spark, path).size(path) for path in map(unquote, paths))
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_THAT_FILL_A_CORE else rows
+    return rows.repartition(tasks) if tasks > len(paths) and size < cores * _BYTES_THAT_FILL_A_CORE else rows
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -18,9 +18,10 @@ def plan(capsys):
 
 
 @pytest.mark.parametrize("job", [crawl.listing_extract, crawl.spec_extract, crawl.offer_extract])
-def test_each_page_is_parsed_once_after_one_shuffle(spark, awkward_tables, plan, job):
+def test_each_page_is_parsed_once_and_no_html_is_shuffled(spark, awkward_tables, plan, job):
     text = plan(job(spark, awkward_tables))
     assert (text.count("EvalPython"), text.count("ArrowEvalPython"), text.count("Exchange")) == (1, 1, 1)
+    assert text.index("Exchange") < text.index("ArrowEvalPython") < text.index("html")
 
 
 def test_cleaning_needs_no_python_no_shuffle_and_only_its_columns(spark, awkward_tables, plan):

@@ -28,9 +28,10 @@ def test_a_settled_result_is_read_from_files_and_not_from_executor_storage(spark
     assert settled.count() == 10
 
 
-@pytest.mark.parametrize(("rows", "shuffled"), [(10, False), (100_000, True), (10**12, False)])
-def test_only_a_small_input_worth_several_tasks_is_spread(spark, capsys, rows, shuffled):
-    across_cores(spark.range(rows)).explain()
+@pytest.mark.parametrize(("rows", "files", "shuffled"), [(10, 1, False), (100_000, 1, True), (100_000, 2, False)])
+def test_only_few_files_worth_several_tasks_are_spread(spark, capsys, tmp_path, rows, files, shuffled):
+    spark.range(rows, numPartitions=files).write.parquet(str(tmp_path / "some rows"))
+    across_cores(spark.read.parquet(str(tmp_path / "some rows"))).explain()
     assert ("Exchange" in capsys.readouterr().out) == shuffled
 
 
