@@ -1,30 +1,28 @@
 """Scores, matches and shortlists for many buyers at once, from tables of their settings.
 
-The settings are configuration: they are read in, within a checked size, and compiled to column
-expressions. The catalog is then scanned once per group of buyers and never joined to the rules.
+The settings are checked in Spark, and the usable ones are compiled to column expressions. The catalog
+is then scanned once per group of buyers and never joined to the rules.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import fields
 from functools import reduce
 from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from shelfrank.functions.sql import array, literal, struct
 from shelfrank.functions.text import compiles
-from shelfrank.operators.ordering import top
+from shelfrank.operators.ordering import deepest_early_cut, top
 from shelfrank.operators.ranking import PAGE_SIZE
 from shelfrank.operators.scoring import best_first, with_scores_side_by_side
-from shelfrank.preferences import POPULATIONS, Filters, Preferences, Rule
-from shelfrank.sources.schemas import LONG, TEXT, schema, small_frame
+from shelfrank.preferences import FILTER_NAMES, POPULATIONS, RULE_ROW_PROBLEM, Filters, Preferences, Rule
 
-MAX_SETTINGS_ROWS = 100_000
 _BUYERS_PER_SCAN = 32
+_KNOWN_BASIS = f"price_basis IN ({', '.join(map(literal, POPULATIONS))})"
+_VALID_PATTERN = compiles("type_c_pattern")
 _MATCHES_NOTHING = "(?!)"
-_PROBLEMS = schema(profile_id=LONG, rule_id=LONG, reason=TEXT)
 
 
 class Buyer(NamedTuple):
@@ -35,54 +33,33 @@ class Buyer(NamedTuple):
     page_start: int
 
 
-def _collect(settings: DataFrame, key: str) -> list[Row]:
-    rows = settings.orderBy(key).take(MAX_SETTINGS_ROWS + 1)
-    if len(rows) > MAX_SETTINGS_ROWS:
-        raise ValueError(f"Over {MAX_SETTINGS_ROWS} rows of settings; run the buyers in several parts.")
-    return rows
-
-
-def _rule(row: Row) -> Rule:
-    terms = tuple(term for term in row.terms or () if term is not None)
-    return Rule(row.feature, row.kind, row.weight, row.scaled, row.threshold, terms)
-
-
-class Settings:
-    """The checked content of the profile and rule tables.
-
-    Hand-edited tables have mistakes. They are left out and reported, and never stop the job.
-    """
-
-    def __init__(self, profiles: DataFrame, rules: DataFrame | None = None):
-        self._spark = profiles.sparkSession
-        self._problems: list[tuple] = []
-        checked = profiles.selectExpr("*", f"{compiles('type_c_pattern')} AS pattern_compiles")
-        profile_rows = _collect(checked, "profile_id")
-        known = {row.profile_id for row in profile_rows}
-        usable = defaultdict(list)
-        for row in [] if rules is None else _collect(rules, "rule_id"):
-            rule = _rule(row)
-            problem = rule.problem() if row.profile_id in known else "unknown_profile"
-            if problem:
-                self._problems.append((row.profile_id, row.rule_id, problem))
-            else:
-                usable[row.profile_id].append(rule)
-        self.buyers = [buyer for row in profile_rows if (buyer := self._buyer(row, usable[row.profile_id]))]
-
-    def problems(self) -> DataFrame:
-        """One row per mistake: `profile_id`, `rule_id` (null for the profile itself) and `reason`."""
-        return small_frame(self._spark, self._problems, _PROBLEMS)
-
-    def _buyer(self, row: Row, rules: Sequence[Rule]) -> Buyer | None:
-        if row.price_basis not in POPULATIONS:
-            self._problems.append((row.profile_id, None, "unknown_price_basis"))
-            return None
-        demands = {demand.name: row[demand.name] for demand in fields(Filters)}
-        if not row.pattern_compiles:
-            self._problems.append((row.profile_id, None, "invalid_pattern"))
-            demands["type_c_pattern"] = _MATCHES_NOTHING
-        preferences = Preferences(row.price_basis, tuple(rules), Filters(**demands))
-        return Buyer(row.profile_id, preferences, max(row.page_start or 0, 0))
+def settings_problems(profiles: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per mistake: `profile_id`, `rule_id` (null for the profile itself) and `reason`."""
+    reason = f"IF({_KNOWN_BASIS}, IF({_VALID_PATTERN}, NULL, 'invalid_pattern'), 'unknown_price_basis') AS reason"
+    of_rules = rules.join(profiles.selectExpr("profile_id", "TRUE AS known"), "profile_id", "left").selectExpr(
+        "profile_id", "rule_id", f"IF(known, {RULE_ROW_PROBLEM}, 'unknown_profile') AS reason"
+    )
+    return of_rules.union(profiles.selectExpr("profile_id", "NULL", reason)).where("reason IS NOT NULL")
+
+
+def _buyer(row: Row) -> Buyer:
+    rules = tuple(Rule(*fields, tuple(terms or ())) for _, *fields, terms in row.rules or ())
+    filters = Filters(**{name: row[name] for name in FILTER_NAMES})
+    return Buyer(row.profile_id, Preferences(row.price_basis, rules, filters), max(row.page_start or 0, 0))
+
+
+def usable_buyers(profiles: DataFrame, rules: DataFrame | None = None) -> list[Buyer]:
+    """The buyers to compile. Hand-edited tables have mistakes, which are left out and never stop a job."""
+    pattern = F.expr(f"IF({_VALID_PATTERN}, type_c_pattern, '{_MATCHES_NOTHING}')")
+    usable = profiles.where(_KNOWN_BASIS).withColumn("type_c_pattern", pattern)
+    if rules is None:
+        usable = usable.selectExpr("*", "NULL AS rules")
+    else:
+        rule = "struct(rule_id, feature, kind, weight, scaled, threshold, array_compact(terms))"
+        listed = F.expr(f"sort_array(collect_list({rule})) AS rules")
+        per_buyer = rules.where(f"{RULE_ROW_PROBLEM} IS NULL").groupBy("profile_id").agg(listed)
+        usable = usable.join(per_buyer, "profile_id", "left")
+    return sorted(map(_buyer, usable.toLocalIterator()), key=lambda buyer: buyer.profile_id)
 
 
 def _for_each_group(buyers: Sequence[Buyer], build: Callable[[Sequence[Buyer]], DataFrame]) -> DataFrame:
@@ -127,9 +104,16 @@ def scores(features: DataFrame, buyers: Sequence[Buyer]) -> DataFrame:
 
 
 def shortlists(features: DataFrame, buyers: Sequence[Buyer]) -> DataFrame:
-    """The page of their own ranking that each buyer asked for."""
-    depth = max((buyer.page_start for buyer in buyers), default=0) + PAGE_SIZE
-    leaders = top(scores(features, buyers).where("wanted"), ["profile_id"], best_first(), depth, "place")
+    """The page of their own ranking that each buyer asked for. Only deep pages need a full sort."""
+
+    def leaders_of(group: Sequence[Buyer]) -> DataFrame:
+        depth = max((buyer.page_start for buyer in group), default=0) + PAGE_SIZE
+        return top(scores(features, group).where("wanted"), ["profile_id"], best_first(), depth, "place")
+
+    last_start = deepest_early_cut(features) - PAGE_SIZE
+    leaders = leaders_of([buyer for buyer in buyers if buyer.page_start <= last_start])
+    if deep := [buyer for buyer in buyers if buyer.page_start > last_start]:
+        leaders = leaders.unionByName(leaders_of(deep))
     return leaders.where(f"place > page_start AND place <= page_start + {PAGE_SIZE}").selectExpr(
         "profile_id",
         "bigint(place) AS position",

@@ -16,22 +16,21 @@ def _features(workspace: Workspace, group: Sequence[buyers.Buyer]) -> DataFrame:
     return settle(catalog(workspace, ["product_id", "price", *wanted]))
 
 
-def _settings(workspace: Workspace) -> buyers.Settings:
-    return buyers.Settings(workspace.source("buyer_profiles"), workspace.source("scoring_rules"))
+def _settings(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    return workspace.source("buyer_profiles"), workspace.source("scoring_rules")
 
 
 def settings_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The profiles and rules that cannot be applied, each with its reason."""
-    return _settings(Workspace(spark, data_dir, out_dir)).problems()
+    return buyers.settings_problems(*_settings(Workspace(spark, data_dir, out_dir)))
 
 
 def profile_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every buyer's scores under their own rules and price basis, and the unusable settings."""
     workspace = Workspace(spark, data_dir, out_dir)
-    settings = _settings(workspace)
-    workspace.save("settings_problems", settings.problems())
-    columns = ["profile_id", "product_id", "total", "score"]
-    scores = buyers.scores(_features(workspace, settings.buyers), settings.buyers)
+    group, columns = buyers.usable_buyers(*_settings(workspace)), ["profile_id", "product_id", "total", "score"]
+    scores = buyers.scores(_features(workspace, group), group)
+    workspace.save("settings_problems", buyers.settings_problems(*_settings(workspace)))
     table = SavedTable(spark, workspace.path("profile_scores"), partition="profile_id")
     return table.save(scores.selectExpr(*columns)).selectExpr(*columns)
 
@@ -39,7 +38,7 @@ def profile_scores(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def profile_matches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The products that pass each buyer's thresholds, ranges, patterns and brand choices."""
     workspace = Workspace(spark, data_dir, out_dir)
-    group = buyers.Settings(workspace.source("buyer_profiles")).buyers
+    group = buyers.usable_buyers(workspace.source("buyer_profiles"))
     shown = ["product_id", "brand", "model", "price"]
     features = catalog(workspace, [*shown, *(name for buyer in group for name in buyer.preferences.filters.tests())])
     return buyers.matches(features, group).selectExpr("profile_id", *shown)
@@ -48,5 +47,5 @@ def profile_matches(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def profile_shortlists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the requested page of five best products for every buyer."""
     workspace = Workspace(spark, data_dir, out_dir)
-    group = _settings(workspace).buyers
+    group = buyers.usable_buyers(*_settings(workspace))
     return workspace.save("shortlists", buyers.shortlists(_features(workspace, group), group))

@@ -1,12 +1,14 @@
 """What a buyer wants: a price basis, scoring rules and filters."""
 
 import math
+import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 from typing import Any, Self
 
 from shelfrank.functions.easing import EASINGS, ease
 from shelfrank.functions.sql import literal
+from shelfrank.functions.text import finite, number, token
 from shelfrank.sources.schemas import CATALOG, TEXT
 
 CHOSEN_PRICE = "chosen_price"
@@ -17,6 +19,14 @@ POPULATIONS = {"price": "price IS NOT NULL", "price_min": "price IS NOT NULL", "
 _COMPARISONS = {"above": ">", "below": "<", "equal": "="}
 _NUMBER_KINDS = ("linear", *EASINGS, *_COMPARISONS)
 _TEXT_KINDS = ("contains", "one_of")
+_TEXT_FEATURES = tuple(field.name for field in CATALOG if field.dataType == TEXT)
+_TAKEN_NAMES = (*CATALOG.names, CHOSEN_PRICE, "specs", "spec_points", "total", "score", "position")
+
+
+def _feature_problem(feature: str, label: str | None, *also_known: str) -> str | None:
+    if label is None:
+        return None if feature in (*CATALOG.names, *also_known) else "unknown_feature"
+    return None if re.fullmatch("[a-z][a-z0-9_]*", feature) and feature not in _TAKEN_NAMES else "unusable_name"
 
 
 @dataclass(frozen=True)
@@ -26,6 +36,9 @@ class Rule:
     `kind` names the function: 'linear' or an easing; 'above', 'below' or 'equal' against
     `threshold`; 'contains' or 'one_of' against `terms`; or 'formula', any SQL in which `{x}`
     stands for the value.
+
+    With a `label`, the value is that scraped spec, and `feature` is a new name for it. The text
+    kinds read it as it stands, and the others read its first word as a number.
     """
 
     feature: str
@@ -35,16 +48,17 @@ class Rule:
     threshold: float | None = None
     terms: Sequence[str] = ()
     formula: str | None = None
+    label: str | None = None
 
     @property
     def reads_text(self) -> bool:
         """Whether the feature is text, which cannot be scaled."""
-        return self.feature in CATALOG.names and CATALOG[self.feature].dataType == TEXT
+        return self.feature in _TEXT_FEATURES if self.label is None else self.kind in _TEXT_KINDS
 
     def problem(self) -> str | None:
         """Why the rule cannot be applied, or None if it can."""
-        if self.feature != CHOSEN_PRICE and self.feature not in CATALOG.names:
-            return "unknown_feature"
+        if problem := _feature_problem(self.feature, self.label, CHOSEN_PRICE):
+            return problem
         if self.weight is None or not math.isfinite(self.weight):
             return "missing_weight"
         if self.kind == "formula":
@@ -74,6 +88,66 @@ class Rule:
         return f"coalesce({literal(float(self.weight))} * double({effect}), 0D)"
 
 
+# `Rule.problem` for a row of the rule table, which can state neither a formula nor a label.
+RULE_ROW_PROBLEM = f"""CASE
+    WHEN feature NOT IN {(CHOSEN_PRICE, *CATALOG.names)} THEN 'unknown_feature'
+    WHEN {finite("weight")} IS NULL THEN 'missing_weight'
+    WHEN kind NOT IN {_NUMBER_KINDS + _TEXT_KINDS} THEN 'unknown_kind'
+    WHEN (kind IN {_TEXT_KINDS}) <> (feature IN {_TEXT_FEATURES}) THEN 'kind_unfit_for_type'
+    WHEN kind IN {tuple(_COMPARISONS)} AND nanvl(threshold, NULL) IS NULL THEN 'missing_threshold'
+    WHEN kind IN {_TEXT_KINDS} AND array_max(terms) IS NULL THEN 'missing_terms' END"""
+
+# For each test of a demand, what one of its values has to meet; the last two want that none does.
+_DEMAND_TESTS = {
+    "at_least": "{} >= {}",
+    "at_most": "{} <= {}",
+    "above": "{} > {}",
+    "below": "{} < {}",
+    "one_of": "{} = {}",
+    "contains": "contains({}, {})",
+    "none_of": "{} = {}",
+    "lacks": "contains({}, {})",
+}
+
+
+@dataclass(frozen=True)
+class Demand:
+    """A filter on any feature or, under the new name `feature`, on the scraped spec with this `label`.
+
+    A spec is read as text or as a number, whichever the `values` are. A missing value passes only
+    the tests 'none_of' and 'lacks'.
+    """
+
+    feature: str
+    test: str
+    values: Sequence[str | float]
+    label: str | None = None
+
+    @property
+    def reads_text(self) -> bool:
+        """Whether the feature is compared as text."""
+        if self.label is None:
+            return self.feature in _TEXT_FEATURES
+        return any(isinstance(value, str) for value in self.values)
+
+    def problem(self) -> str | None:
+        """Why the demand cannot be applied, or None if it can."""
+        if problem := _feature_problem(self.feature, self.label):
+            return problem
+        if self.test not in _DEMAND_TESTS:
+            return "unknown_test"
+        if not self.values or isinstance(self.values, str):
+            return "missing_values"
+        if any(isinstance(value, str) != self.reads_text for value in self.values):
+            return "value_unfit_for_type"
+        return None
+
+    def condition(self) -> str:
+        """SQL that is true for the products that meet the demand."""
+        met = " OR ".join(_DEMAND_TESTS[self.test].format(self.feature, literal(value)) for value in self.values)
+        return f"({met}) IS NOT TRUE" if self.test in ("none_of", "lacks") else f"({met})"
+
+
 # Each filter with the feature it reads and its test. A null feature fails all but `brand_not`.
 _FILTER_TESTS = {
     "cpu_above": ("cpu_benchmark", "{} > {}"),
@@ -87,11 +161,12 @@ _FILTER_TESTS = {
     "model_has": ("model", "contains({}, {})"),
     "url_lacks": ("url", "NOT contains({}, {})"),
 }
+FILTER_NAMES = tuple(_FILTER_TESTS)
 
 
 @dataclass(frozen=True)
 class Filters:
-    """The demands a product must meet to be shown. One left at None is switched off."""
+    """What a product must meet to be shown: the usual filters, off while None, and any further `demands`."""
 
     cpu_above: int | None = None
     gpu_above: int | None = None
@@ -103,14 +178,16 @@ class Filters:
     brand_not: str | None = None
     model_has: str | None = None
     url_lacks: str | None = None
+    demands: Sequence[Demand] = ()
 
     def tests(self) -> dict[str, str]:
         """For each feature that is filtered on, the SQL condition it must meet."""
         conditions: dict[str, list[str]] = {}
-        for name, demand in asdict(self).items():
-            if demand is not None:
-                feature, test = _FILTER_TESTS[name]
-                conditions.setdefault(feature, []).append(test.format(feature, literal(demand)))
+        for name, (feature, test) in _FILTER_TESTS.items():
+            if (value := getattr(self, name)) is not None:
+                conditions.setdefault(feature, []).append(test.format(feature, literal(value)))
+        for demand in self.demands:
+            conditions.setdefault(demand.feature, []).append(demand.condition())
         return {feature: " AND ".join(parts) for feature, parts in conditions.items()}
 
     def condition(self) -> str:
@@ -165,19 +242,22 @@ class Preferences:
     def __post_init__(self) -> None:
         if self.price_basis not in POPULATIONS:
             raise ValueError(f"Unknown price basis {self.price_basis!r}; choose one of {', '.join(POPULATIONS)}.")
-        for rule in self.rules:
-            if problem := rule.problem():
-                raise ValueError(f"Unusable rule ({problem}): {rule}")
-
-    @classmethod
-    def from_dict(cls, settings: Mapping[str, Any]) -> Self:
-        """Preferences from parsed JSON; a part that is left out keeps its default."""
+        readings = {}
+        for wish in (*self.rules, *self.filters.demands):
+            if problem := wish.problem():
+                raise ValueError(f"Unusable {type(wish).__name__.lower()} ({problem}): {wish}")
+            if readings.setdefault(wish.feature, (wish.label, wish.reads_text)) != (wish.label, wish.reads_text):
+                raise ValueError(f"{wish.feature} names two different readings of the specs.")
+
+    def updated(self, settings: Mapping[str, Any]) -> Self:
+        """A copy with the parts that parsed JSON gives: any of `price_basis`, `rules` and `filters`."""
         parts = dict(settings)
         if "rules" in parts:
             parts["rules"] = tuple(Rule(**rule) for rule in parts["rules"])
         if "filters" in parts:
-            parts["filters"] = Filters(**parts["filters"])
-        return cls(**parts)
+            demands = tuple(Demand(**demand) for demand in parts["filters"].get("demands", ()))
+            parts["filters"] = Filters(**{**parts["filters"], "demands": demands})
+        return replace(self, **parts)
 
     @property
     def population(self) -> str:
@@ -196,6 +276,19 @@ class Preferences:
         needed = ["product_id", "price", self.price_basis, *self.rules_by_feature(), *self.filters.tests()]
         return list(dict.fromkeys(needed))
 
+    def labelled(self) -> list[Rule | Demand]:
+        """The rules and demands that read a scraped spec."""
+        return [wish for wish in (*self.rules, *self.filters.demands) if wish.label is not None]
+
+    def scraped(self) -> dict[str, str]:
+        """For each of their features, SQL that reads it from the map `specs`."""
+
+        def reading(wish: Rule | Demand) -> str:
+            text = f"try_element_at(specs, {literal(wish.label)})"
+            return text if wish.reads_text else number(token(text, 0))
+
+        return {wish.feature: reading(wish) for wish in self.labelled()}
+
     def only(self, keep: Callable[[Rule], bool]) -> Self:
         """A copy with just the rules that `keep` accepts."""
         return replace(self, rules=tuple(filter(keep, self.rules)))
@@ -215,3 +308,20 @@ class Preferences:
 
 
 DEFAULTS = Preferences()
+
+# A buyer who is often away from a socket, and who judges by specs that are not among the features.
+TRAVELLER = Preferences(
+    rules=(
+        *DEFAULT_RULES,
+        Rule("battery_hours", "linear", 0.5, scaled=True, label="autonomie_max"),
+        Rule("lit_keyboard", "one_of", 0.2, terms=("oui",), label="clavier_rétro-éclairé"),
+        Rule("warranty", "contains", 0.3, terms=("2 ans", "3 ans"), label="garantie"),
+    ),
+    filters=Filters(
+        demands=(
+            Demand("battery_hours", "at_least", (7,), label="autonomie_max"),
+            Demand("operating_system", "lacks", ("Sans",), label="système"),
+            Demand("brand", "none_of", ("Ombrix", "Tavolune")),
+        )
+    ),
+)
