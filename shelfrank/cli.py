@@ -10,14 +10,26 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.plans import buyers, cleaning, crawl, learning, market, prices, ranking, refresh, storage, streams
+from shelfrank.plans import (
+    buyers,
+    cleaning,
+    crawl,
+    csv_folders,
+    learning,
+    market,
+    prices,
+    ranking,
+    refresh,
+    storage,
+    streams,
+)
 from shelfrank.plans.steps import cleaning as cleaning_steps
 from shelfrank.plans.steps import extraction, scoring, tables
-from shelfrank.preferences import POPULATIONS, Filters, Preferences
+from shelfrank.preferences import FILTER_NAMES, POPULATIONS, Filters, Preferences
 from shelfrank.session import build_session
 from shelfrank.sources.workspace import Workspace
 
-_JOB_MODULES = (refresh, crawl, storage, cleaning, ranking, buyers, prices, market, learning, streams)
+_JOB_MODULES = (refresh, crawl, storage, cleaning, ranking, csv_folders, buyers, prices, market, learning, streams)
 _STEP_MODULES = (extraction, tables, cleaning_steps, scoring)
 _COMMON_PARAMETERS = ["spark", "data_dir", "out_dir"]
 
@@ -37,7 +49,8 @@ def _value_type(annotation: object) -> type:
     return next(iter(typing.get_args(annotation)), annotation)
 
 
-def _add_preference_options(parser: argparse.ArgumentParser) -> None:
+def _add_preference_options(parser: argparse.ArgumentParser, usual: Preferences) -> None:
+    parser.set_defaults(usual=usual)
     parser.add_argument("--preferences", type=Path, help="JSON file with any of price_basis, rules and filters")
     parser.add_argument("--price-basis", choices=POPULATIONS)
     parser.add_argument("--weight", action="append", default=[], metavar="FEATURE=W[,W]", help="one weight per rule")
@@ -47,15 +60,15 @@ def _add_preference_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _preferences(
-    file: Path | None, price_basis: str | None, weights: Sequence[str], filters: Sequence[str]
+    usual: Preferences, file: Path | None, price_basis: str | None, weights: Sequence[str], filters: Sequence[str]
 ) -> Preferences:
     settings = json.loads(file.read_text(encoding="utf-8")) if file else {}
     if price_basis:
         settings["price_basis"] = price_basis
-    preferences = Preferences.from_dict(settings)
+    preferences = usual.updated(settings)
     for feature, _, values in (weight.partition("=") for weight in weights):
         preferences = preferences.with_weights(feature, *map(float, values.split(",")))
-    types = {demand.name: _value_type(demand.type) for demand in fields(Filters)}
+    types = {demand.name: _value_type(demand.type) for demand in fields(Filters) if demand.name in FILTER_NAMES}
     for name, _, value in (demand.partition("=") for demand in filters):
         if name not in types:
             raise ValueError(f"Unknown filter {name!r}; choose from {', '.join(types)}.")
@@ -78,7 +91,7 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[len(_COMMON_PARAMETERS) :]:
             flag = f"--{parameter.name.replace('_', '-')}"
             if parameter.annotation is Preferences:
-                _add_preference_options(command)
+                _add_preference_options(command, parameter.default)
             elif parameter.annotation is bool:
                 command.add_argument(flag, action="store_true")
             else:
@@ -95,7 +108,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error("--save-as needs --output")
     if "preferences" in options:
         try:
-            options["preferences"] = _preferences(*map(options.pop, ("preferences", "price_basis", "weight", "filter")))
+            given = map(options.pop, ("usual", "preferences", "price_basis", "weight", "filter"))
+            options["preferences"] = _preferences(*given)
         except (OSError, TypeError, ValueError) as error:
             parser.error(str(error))
     spark = SparkSession.getActiveSession() or build_session()

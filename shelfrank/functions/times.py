@@ -1,7 +1,5 @@
 """SQL expressions for UTC calendar units. None depends on the session's time zone."""
 
-import datetime
-
 DAY_SECONDS = 86_400
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -24,8 +22,3 @@ def week_start(date: str) -> str:
 def hour_start(timestamp: str) -> str:
     """A zoneless timestamp cut to its hour."""
     return f"(CAST(date({timestamp}) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour({timestamp})))"
-
-
-def timestamp_literal(moment: datetime.date | None) -> str:
-    """A collected date or zoneless time as a SQL timestamp constant."""
-    return f"TIMESTAMP_NTZ '{moment.isoformat()}'" if moment else "CAST(NULL AS TIMESTAMP_NTZ)"

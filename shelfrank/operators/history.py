@@ -5,7 +5,8 @@ partial aggregate, so a sponsored product seen on every page collapses before an
 the windows that follow hold at most one row per snapshot however hot a product is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -20,10 +21,10 @@ TIMELINE = "PARTITION BY product_id ORDER BY snapshot_ts"
 _CALENDAR = "ORDER BY snapshot_ts"
 
 
-def counted_prices(sightings: DataFrame) -> DataFrame:
-    """Per product and snapshot, the `seen_id` and `price` of its last sighting, priced or not."""
+def counted_prices(sightings: DataFrame, *by: str) -> DataFrame:
+    """Per product, snapshot and any of `by`: the `seen_id` and `price` of the last sighting, priced or not."""
     last = exprs("max(seen_id) AS seen_id", "max_by(price, seen_id) AS price")
-    return sightings.groupBy("product_id", "snapshot_ts").agg(*last)
+    return sightings.groupBy("product_id", "snapshot_ts", *by).agg(*last)
 
 
 def counted_listings(sightings: DataFrame) -> DataFrame:
@@ -31,6 +32,27 @@ def counted_listings(sightings: DataFrame) -> DataFrame:
     return newest(sightings, ["product_id", "snapshot_ts"], ["seen_id"], LISTED_COLUMNS)
 
 
+def first_offers(listings: Mapping[str, DataFrame]) -> DataFrame:
+    """Per product and snapshot, the row of the first of `listings` that has one, named in `source`.
+
+    Where that listing has several, the lowest price counts, then the smallest links, nulls last.
+    """
+    tagged = (
+        rows.selectExpr("product_id", "snapshot_ts", f"{literal(source)} AS source", *LISTED_COLUMNS, f"{rank} AS rank")
+        for rank, (source, rows) in enumerate(listings.items())
+    )
+    order = ", ".join(f"{column} IS NULL, {column}" for column in ("price", "url", "image_url"))
+    first = exprs(f"min_by(struct(source, {', '.join(LISTED_COLUMNS)}), struct(rank, {order})) AS first")
+    offers = reduce(DataFrame.unionByName, tagged).groupBy("product_id", "snapshot_ts").agg(*first)
+    return offers.select("product_id", "snapshot_ts", "first.*")
+
+
+def with_earlier_low(prices: DataFrame) -> DataFrame:
+    """Add `price_min`, the lowest price in the product's earlier snapshots."""
+    earlier = f"{TIMELINE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return prices.selectExpr("*", f"min(price) OVER ({earlier}) AS price_min")
+
+
 def with_lowest_price(listing: DataFrame, prices: DataFrame) -> DataFrame:
     """Add `price_min`, the lowest of a product's `prices`."""
     return listing.join(prices.groupBy("product_id").agg(*exprs("min(price) AS price_min")), "product_id", "left")

@@ -22,6 +22,24 @@ def ranked(scored: DataFrame) -> DataFrame:
     return number_rows(scored, best_first(), "position")
 
 
+def movements(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each product of either ranking, with its `movement` and its other columns as `old_...` and `new_...`."""
+    figures = old.drop("product_id").columns
+    before, after = (
+        rows.selectExpr("product_id", f"struct({', '.join(figures)}) AS {side}")
+        for side, rows in (("old", old), ("new", new))
+    )
+    return before.join(after, "product_id", "full").selectExpr(
+        "product_id",
+        """CASE WHEN old IS NULL THEN 'entered'
+                WHEN new IS NULL THEN 'left'
+                WHEN new.position < old.position THEN 'up'
+                WHEN new.position > old.position THEN 'down'
+                ELSE 'same' END AS movement""",
+        *(f"{side}.{figure} AS {side}_{figure}" for figure in figures for side in ("old", "new")),
+    )
+
+
 def pages(scored: DataFrame, offset: int, count: int = 1) -> DataFrame:
     """The `page_no` and `position` of the products on `count` pages after `offset`; the rest stay unsorted."""
     if offset < 0:

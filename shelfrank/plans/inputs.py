@@ -4,26 +4,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfrank.functions.sql import literal
+from shelfrank.functions.sql import literal, named
 from shelfrank.operators.chips import CPU, GPU, with_score
 from shelfrank.operators.features import select_features
-from shelfrank.operators.history import counted_prices, with_lowest_price
+from shelfrank.operators.history import with_lowest_price
+from shelfrank.operators.joins import attach
 from shelfrank.operators.scoring import with_scores
+from shelfrank.operators.specs import page_sheets
+from shelfrank.plans.past import HISTORY_INPUTS, archived_lows
 from shelfrank.preferences import Preferences
 from shelfrank.session import across_cores, settle
-from shelfrank.sources.saved import PartitionedTable
-from shelfrank.sources.schemas import SNAPSHOTS
 from shelfrank.sources.workspace import Workspace
 
-ARCHIVE = "listing_archive"
 FEATURE_TABLE = "catalog"
-MIN_PRICES = "min_prices"
-CATALOG_INPUTS = ("current_listing", "listing_history", "spec_sheets", "cpu_scores", "gpu_scores")
-
-
-def snapshot_table(workspace: Workspace, name: str) -> PartitionedTable:
-    """An output table of listings with one partition per snapshot."""
-    return PartitionedTable(workspace.spark, workspace.path(name), SNAPSHOTS, "snapshot_ts")
+CATALOG_INPUTS = ("current_listing", *HISTORY_INPUTS, "spec_sheets", "cpu_scores", "gpu_scores")
 
 
 def newest_crawl(workspace: Workspace) -> tuple[int | None, DataFrame]:
@@ -33,30 +27,6 @@ def newest_crawl(workspace: Workspace) -> tuple[int | None, DataFrame]:
     return crawl_ts, fetches.where(f"crawl_ts = {literal(crawl_ts)}")
 
 
-def past_sightings(workspace: Workspace) -> DataFrame:
-    """The input history, which a workspace that began with its own first crawl does not have."""
-    return workspace.source("listing_history", optional=workspace.is_saved("current_listing"))
-
-
-def with_archive(workspace: Workspace, rows: DataFrame) -> DataFrame:
-    """`rows` and the same columns of the listings that refreshes have archived in the output folder."""
-    if not workspace.is_saved(ARCHIVE):
-        return rows
-    return rows.unionByName(snapshot_table(workspace, ARCHIVE).read().select(*rows.columns))
-
-
-def archived_prices(workspace: Workspace) -> DataFrame:
-    """One `price` per `product_id` and `snapshot_ts`: the history, and what has been archived since."""
-    return with_archive(workspace, counted_prices(past_sightings(workspace)).drop("seen_id"))
-
-
-def archived_lows(workspace: Workspace) -> DataFrame:
-    """Archived prices that include each product's lowest; the maintained lows, if current, spare the history."""
-    if not workspace.is_current(MIN_PRICES, "listing_history"):
-        return archived_prices(workspace)
-    return with_archive(workspace, workspace.table(MIN_PRICES).read().selectExpr("product_id", "price_min AS price"))
-
-
 def stored_sheets(workspace: Workspace) -> DataFrame:
     """The spec table, for a job that works through the text of every sheet."""
     return across_cores(workspace.current("spec_sheets"))
@@ -85,9 +55,23 @@ def catalog(workspace: Workspace, columns: Sequence[str], where: str = "TRUE", n
     return typed(workspace, sheets, columns)
 
 
+def buyer_catalog(workspace: Workspace, preferences: Preferences, columns: Sequence[str], where: str) -> DataFrame:
+    """`catalog`, whose `columns` may include the buyer's scraped features and the map `specs` they come from.
+
+    Only then are the product pages read.
+    """
+    scraped = {**preferences.scraped(), "specs": "specs"}
+    if not scraped.keys() & columns:
+        return catalog(workspace, columns, where)
+    products = catalog(workspace, ["url", *(name for name in columns if name not in scraped)], where)
+    with_specs = attach(products, page_sheets(workspace.source("detail_pages")), "url")
+    return with_specs.selectExpr(*named({name: scraped.get(name, name) for name in columns}))
+
+
 def scoring_input(workspace: Workspace, preferences: Preferences, *extra_columns: str) -> DataFrame:
     """A buyer's population with just the columns needed, settled for the passes of scoring."""
-    return settle(catalog(workspace, [*preferences.columns(), *extra_columns], preferences.population))
+    columns = [*preferences.columns(), *extra_columns]
+    return settle(buyer_catalog(workspace, preferences, columns, preferences.population))
 
 
 def scored_catalog(workspace: Workspace, preferences: Preferences, *extra_columns: str) -> DataFrame:

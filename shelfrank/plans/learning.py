@@ -8,7 +8,8 @@ from shelfrank.functions.sql import literal
 from shelfrank.functions.times import DAY_SECONDS
 from shelfrank.models import drop_forecast, estimates, ridge
 from shelfrank.models.segments import segment_market
-from shelfrank.plans.inputs import archived_prices, catalog, stored_sheets, typed
+from shelfrank.plans.inputs import catalog, stored_sheets, typed
+from shelfrank.plans.past import archived_prices
 from shelfrank.session import in_parallel, settle
 from shelfrank.sources.workspace import Workspace
 

@@ -7,7 +7,8 @@ from shelfrank.operators.duplicates import near_duplicates
 from shelfrank.operators.neighbors import nearest_neighbors
 from shelfrank.operators.scoring import scaled_features
 from shelfrank.operators.specs import leading_offers
-from shelfrank.plans.inputs import archived_prices, catalog, past_sightings, stored_sheets, with_archive
+from shelfrank.plans.inputs import buyer_catalog, catalog, stored_sheets
+from shelfrank.plans.past import archived_prices, past_sightings
 from shelfrank.preferences import DEFAULTS, Preferences
 from shelfrank.session import settle
 from shelfrank.sources.workspace import Workspace
@@ -43,8 +44,8 @@ def feature_correlations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, preferences: Preferences = DEFAULTS
 ) -> DataFrame:
     """Which scaled features move together, so that a buyer does not weight the same thing twice."""
-    features = scaled_features(preferences)
-    return market.correlations(catalog(Workspace(spark, data_dir, out_dir), features, preferences.population), features)
+    workspace, features = Workspace(spark, data_dir, out_dir), scaled_features(preferences)
+    return market.correlations(buyer_catalog(workspace, preferences, features, preferences.population), features)
 
 
 def _candidates(workspace: Workspace) -> DataFrame:
@@ -71,8 +72,7 @@ def product_families(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Families of products that ever shared a page or photo, so relistings share a price history."""
     workspace = Workspace(spark, data_dir, out_dir)
     current = workspace.current("current_listing")
-    earlier = with_archive(workspace, past_sightings(workspace).selectExpr(*current.columns))
-    return families.product_families(current.unionByName(earlier))
+    return families.product_families(current.unionByName(past_sightings(workspace).select(*current.columns)))
 
 
 def similar_products(spark: SparkSession, data_dir: str, out_dir: str | None = None, places: int = 5) -> DataFrame:

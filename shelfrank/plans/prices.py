@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import history, sketches
 from shelfrank.operators.clipping import clipped_moments
-from shelfrank.plans.inputs import archived_prices
+from shelfrank.plans.past import archived_prices, past_sightings
 from shelfrank.sources.workspace import Workspace
 
 
@@ -76,10 +76,10 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str, out_dir: str | No
 def approx_distinct_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a sketch per day of the products on sale, and estimate days, months and the total from them."""
     workspace = Workspace(spark, data_dir, out_dir)
-    daily = sketches.daily_product_sketches(workspace.source("listing_history"))
+    daily = sketches.daily_product_sketches(past_sightings(workspace))
     return sketches.distinct_products(workspace.save("daily_product_sketches", daily))
 
 
 def frequent_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The sponsored products that flood each month's listings, found without counting every product."""
-    return sketches.frequent_products(Workspace(spark, data_dir, out_dir).source("listing_history"))
+    return sketches.frequent_products(past_sightings(Workspace(spark, data_dir, out_dir)))

@@ -5,27 +5,30 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.easing import EASINGS, ease
-from shelfrank.functions.sql import exprs
+from shelfrank.functions.sql import added, exprs
 from shelfrank.operators import explain, history, market, ranking, repair, scoring
 from shelfrank.operators.ordering import top
 from shelfrank.operators.scaling import with_zscores
 from shelfrank.plans.inputs import (
     CATALOG_INPUTS,
-    archived_prices,
-    catalog,
+    buyer_catalog,
     scored_catalog,
     scoring_input,
     stored_sheets,
     typed,
 )
-from shelfrank.plans.refresh import publish_all
-from shelfrank.preferences import DEFAULTS, POPULATIONS, Filters, Preferences
-from shelfrank.session import settle
-from shelfrank.sources.schemas import CATALOG
+from shelfrank.plans.past import archived_prices
+from shelfrank.plans.refresh import publish_all, publish_listing, replaced_listing
+from shelfrank.plans.storage import publish_price_history
+from shelfrank.preferences import DEFAULTS, POPULATIONS, TRAVELLER, Filters, Preferences
+from shelfrank.session import in_parallel, settle
+from shelfrank.sources.schemas import CATALOG, TEXT, schema, small_frame
 from shelfrank.sources.workspace import Workspace
 
 SHOWN_FEATURES = ("brand", "model", "cpu_label", "gpu_label", "ram_gb", "ssd_size", "screen_in", "res_width")
 
+_WISHES = schema(kind=TEXT, feature=TEXT, label=TEXT)
+
 
 def _points_columns(scored: DataFrame) -> list[str]:
     return [scoring.POINTS_PREFIX + rule for rule in scoring.rule_names(scored)]
@@ -41,7 +44,7 @@ def rule_points(workspace: Workspace, preferences: Preferences) -> DataFrame:
     if scoring.scaled_features(unfiltered):
         pointed = _pointed(workspace, unfiltered)
     else:
-        pointed = scoring.with_points(catalog(workspace, unfiltered.columns()), unfiltered)
+        pointed = scoring.with_points(buyer_catalog(workspace, unfiltered, unfiltered.columns(), "TRUE"), unfiltered)
     return pointed.selectExpr("product_id", *_points_columns(pointed))
 
 
@@ -82,6 +85,58 @@ def rebuild_ranking_from_pages(
     return rank_catalog(spark, data_dir, out_dir, preferences, refresh=True)
 
 
+def rerank_after_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, preferences: Preferences = DEFAULTS
+) -> DataFrame:
+    """The routine job: refresh only the prices, rank again, and show which products entered, left or moved.
+
+    The new listing and the one it replaced are each scored on their own, from the saved sheets and chip
+    scores and with the lowest prices before them in the consolidated history. Writes the new ranking too.
+    """
+    if preferences.labelled():
+        raise ValueError("Scraped labels are read from product pages, which a price refresh does not open.")
+    workspace = Workspace(spark, data_dir, out_dir)
+    ranking.check_filters(spark, preferences.filters)
+    workspace.check(*CATALOG_INPUTS, "listing_pages", "backup_files")
+    new_listing = publish_listing(workspace)
+    lows = publish_price_history(workspace).select("product_id", "snapshot_ts", "price_min")
+
+    def standings(listing: DataFrame) -> DataFrame:
+        products = listing.where(preferences.population).join(lows, ["product_id", "snapshot_ts"], "left")
+        sheets = products.join(workspace.current("spec_sheets"), "product_id", "left")
+        features = settle(typed(workspace, sheets, [*preferences.columns(), "price_min"]))
+        kept = ranking.ranked(scoring.with_scores(features, preferences).where(preferences.filters.condition()))
+        return kept.select("product_id", "position", "score", "price", "price_min")
+
+    old, new = in_parallel(spark, lambda: standings(replaced_listing(workspace)), lambda: standings(new_listing))
+    return workspace.save("ranking_movements", ranking.movements(old, new), refreshed_ranking=new)
+
+
+def rank_by_any_spec(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, preferences: Preferences = TRAVELLER
+) -> DataFrame:
+    """Rank by rules and filters on any scraped spec, such as battery life, beside those on the features.
+
+    Shows the specs that are read as numbers and the `spec_points` that all specs earn. Also writes the
+    points per ruled feature, and the rules and demands whose label no scored product has.
+    """
+    workspace, wishes = Workspace(spark, data_dir, out_dir), preferences.labelled()
+    ranking.check_filters(spark, preferences.filters)
+    scored = scored_catalog(workspace, preferences, "brand", "specs")
+    kept = ranking.ranked(scored.drop("specs").where(preferences.filters.condition()))
+    numbers = dict.fromkeys(wish.feature for wish in wishes if not wish.reads_text)
+    ruled = dict.fromkeys(rule.feature for rule in preferences.rules if rule.label is not None)
+    spec_points = added(scoring.POINTS_PREFIX + feature for feature in ruled)
+    asked = [(type(wish).__name__.lower(), wish.feature, wish.label) for wish in wishes]
+    in_use = scored.selectExpr("explode(map_keys(specs)) AS label").distinct()
+    return workspace.save(
+        "spec_ranking",
+        kept.selectExpr("position", "product_id", "brand", *numbers, f"{spec_points} AS spec_points", "total", "score"),
+        spec_ranking_points=kept.selectExpr("position", "product_id", *_points_columns(kept), "total"),
+        unknown_labels=small_frame(spark, asked, _WISHES).join(in_use, "label", "left_anti"),
+    )
+
+
 def score_catalog(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, preferences: Preferences = DEFAULTS
 ) -> DataFrame:
@@ -127,7 +182,7 @@ def corrected_ranking(
     product stands in the usual ranking.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    usual = settle(catalog(workspace, CATALOG.names, preferences.population))
+    usual = scoring_input(workspace, preferences, *CATALOG.names)
     repaired = repair.apply_repairs(usual, repair.repairs(stored_sheets(workspace)))
     corrected = history.with_clean_lows(repaired, history.price_glitches(archived_prices(workspace)))
 
@@ -188,7 +243,8 @@ def filter_funnel(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, preferences: Preferences = DEFAULTS
 ) -> DataFrame:
     """How many products each filter removes, and so which one is worth relaxing."""
-    products = catalog(Workspace(spark, data_dir, out_dir), list(preferences.filters.tests()), preferences.population)
+    workspace = Workspace(spark, data_dir, out_dir)
+    products = buyer_catalog(workspace, preferences, list(preferences.filters.tests()), preferences.population)
     return ranking.filter_funnel(products, preferences.filters)
 
 
@@ -196,7 +252,8 @@ def price_basis_comparison(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, preferences: Preferences = DEFAULTS
 ) -> DataFrame:
     """Each product's score when judged by its current, its lowest archived and its list price."""
-    features = settle(catalog(Workspace(spark, data_dir, out_dir), [*preferences.columns(), *POPULATIONS]))
+    workspace = Workspace(spark, data_dir, out_dir)
+    features = settle(buyer_catalog(workspace, preferences, [*preferences.columns(), *POPULATIONS], "TRUE"))
     variants = [replace(preferences, price_basis=basis) for basis in POPULATIONS]
     scores = (f"score_{index} AS score_{basis}" for index, basis in enumerate(POPULATIONS))
     return scoring.with_scores_side_by_side(features, variants).selectExpr("product_id", *scores)
@@ -225,10 +282,10 @@ def ranking_over_time(
 ) -> DataFrame:
     """The leaders of every archived listing, each listing scored on its own at the prices of its day.
 
-    Rules on the links or the lowest price of today's listing have no meaning there and are left out.
+    Rules on the links, pages or lowest price of today's listing have no meaning there and are left out.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    timeless = preferences.only(lambda rule: rule.feature not in ("url", "image_url", "price_min"))
+    timeless = preferences.only(lambda rule: not rule.label and rule.feature not in ("url", "image_url", "price_min"))
     at_the_time = replace(timeless, price_basis="price", filters=Filters())
     # A product's prices, one per snapshot, ride along in one row so that its sheet is read once.
     timelines = (

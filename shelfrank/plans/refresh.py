@@ -12,7 +12,8 @@ from shelfrank.functions.sql import literal
 from shelfrank.operators import chips, images, listings, specs
 from shelfrank.operators.history import with_lowest_price
 from shelfrank.operators.joins import attach
-from shelfrank.plans.inputs import ARCHIVE, archived_lows, newest_crawl, snapshot_table
+from shelfrank.plans.inputs import newest_crawl
+from shelfrank.plans.past import ARCHIVE, HISTORY_INPUTS, archived_lows, snapshot_table
 from shelfrank.session import in_parallel, settle
 from shelfrank.sources.schemas import INPUTS, SNAPSHOTS, SPEC_LABELS
 from shelfrank.sources.workspace import Workspace
@@ -32,11 +33,19 @@ def _archive_listing(workspace: Workspace, crawl_ts: int | None) -> None:
     archive.save_once(workspace.stamp("current_listing"), lambda: replaced.select(*SNAPSHOTS.names))
 
 
+def replaced_listing(workspace: Workspace) -> DataFrame:
+    """The listing that was current before the newest published crawl; it has no rows if there was none."""
+    archive = snapshot_table(workspace, ARCHIVE)
+    filled = next(filter(archive.partitions_of, reversed(archive.versions)), None)
+    return archive.read_version(filled) if filled else archive.read()
+
+
 def publish_listing(workspace: Workspace, max_pages: int | None = None) -> DataFrame:
     """The work of `refresh_listing`, as a stage of a larger job."""
     table, label = workspace.table("current_listing"), workspace.stamp("listing_pages", settings=max_pages)
     if table.is_at(label):
         return table.read()
+    workspace.check("listing_pages", "current_listing")
     crawl_ts, fetches = newest_crawl(workspace)
     parsed = listings.crawled_pages(fetches)
     counts = listings.page_counts(parsed, max_pages)
@@ -54,7 +63,9 @@ def publish_listing(workspace: Workspace, max_pages: int | None = None) -> DataF
 
 def publish_specs(workspace: Workspace) -> DataFrame:
     """The work of `refresh_specs`, as a stage of a larger job."""
-    label = workspace.stamp("current_listing", "listing_history", "detail_pages", "image_files")
+    inputs = ("current_listing", *HISTORY_INPUTS, "detail_pages", "image_files")
+    workspace.check(*inputs)
+    label = workspace.stamp(*inputs)
 
     def build() -> DataFrame:
         listing, fetches = workspace.current("current_listing"), workspace.source("detail_pages")
@@ -79,6 +90,7 @@ def publish_chip_scores(workspace: Workspace, chip: chips.Chip, site: str = chip
         sheets, fetches = workspace.current("spec_sheets"), workspace.source("chip_pages")
         return chips.measured_scores(sheets, fetches, chip, site).drop("measured")
 
+    workspace.check("spec_sheets", "chip_pages")
     return workspace.refresh(chip.table, workspace.stamp("spec_sheets", "chip_pages", settings=site), build)
 
 
@@ -139,6 +151,7 @@ def merge_spec_sheets(spark: SparkSession, data_dir: str, out_dir: str | None =
         extracted = _listed_specs(workspace, "inner").select("product_id", "specs")
         return specs.upsert_sheets(stored, specs.spec_columns(extracted, {**SPEC_LABELS, "garantie": "garantie"}))
 
+    workspace.check("current_listing", "detail_pages")
     return workspace.refresh("spec_sheets", workspace.stamp("current_listing", "detail_pages"), merge)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.functions.sql import exprs
 from shelfrank.operators import history, specs
 from shelfrank.operators.ordering import newest
-from shelfrank.plans.inputs import archived_prices, snapshot_table
+from shelfrank.plans.past import PUBLISHED, archived_prices, past_sightings, snapshot_table
 from shelfrank.sources import backups
 from shelfrank.sources.keyed_csv import KeyedCsvTable
 from shelfrank.sources.schemas import INPUTS
@@ -26,6 +26,7 @@ def snapshot_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def csv_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the current listing as keyed CSV and read it back into its types."""
     workspace = Workspace(spark, data_dir, out_dir)
+    workspace.check("current_listing")
     table = KeyedCsvTable(spark, workspace.path("current_listing_csv"), INPUTS["current_listing"])
     return table.save(workspace.current("current_listing"))
 
@@ -33,14 +34,15 @@ def csv_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 def snapshot_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish just the current listing as its partition of the snapshot table."""
     workspace = Workspace(spark, data_dir, out_dir)
-    table = snapshot_table(workspace, "listing_snapshots")
+    workspace.check("current_listing")
+    table = snapshot_table(workspace, PUBLISHED)
     table.save(workspace.current("current_listing"), "published")
     return table.read()
 
 
 def dedup_last_wins(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The one sighting that counts for each product and snapshot."""
-    return history.counted_listings(Workspace(spark, data_dir, out_dir).source("listing_history"))
+    return history.counted_listings(past_sightings(Workspace(spark, data_dir, out_dir)))
 
 
 def price_history_join(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,6 +60,6 @@ def widen_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def union_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per product ever seen: its current listing row, or else its last archived sighting."""
     workspace = Workspace(spark, data_dir, out_dir)
-    sightings = workspace.source("listing_history")
+    sightings = past_sightings(workspace)
     last_seen = newest(sightings, ["product_id"], ["snapshot_ts", "seen_id"], sightings.drop("product_id").columns)
     return specs.union_batches(last_seen, workspace.current("current_listing"))

@@ -4,12 +4,12 @@ from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfrank.functions.sql import exprs, literal
-from shelfrank.functions.times import month_text, timestamp_literal, utc_date
+from shelfrank.functions.sql import literal
+from shelfrank.functions.times import month_text, utc_date
 from shelfrank.operators import history, listings
-from shelfrank.plans.inputs import MIN_PRICES, snapshot_table
+from shelfrank.plans import past
+from shelfrank.plans.past import MIN_PRICES, snapshot_table
 from shelfrank.session import settle
 from shelfrank.sources import backups
 from shelfrank.sources.keyed_csv import KeyedCsvTable
@@ -19,6 +19,8 @@ from shelfrank.sources.workspace import Workspace
 
 _CRAWLS_PER_COMMIT = 8
 _COUNTED = schema(product_id=TEXT, snapshot_ts=LONG, seen_id=LONG, price=DOUBLE, month=TEXT)
+_LOADS = schema(product_id=TEXT, snapshot_ts=LONG, seen_id=LONG, price=DOUBLE, load=TEXT)
+_FILES = schema(path=TEXT, length=LONG, modified=LONG)
 _MONTHLY_LOWS = schema(
     product_id=TEXT, month=TEXT, snapshots=LONG, price_min=DOUBLE, price_min_ts=LONG, last_snapshot_ts=LONG
 )
@@ -29,15 +31,11 @@ def _by_snapshot(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "snapshot_ts")
 
 
-def import_listing_backups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the dated CSV backups of the listing into one typed history, quarantining bad records.
-
-    New files are entered in a register before they are read. A restart finishes exactly the
-    entries that are open, and a file that is in the register is never imported again.
-    """
-    workspace = Workspace(spark, data_dir, out_dir)
+def _import_backups(workspace: Workspace) -> DataFrame:
+    spark = workspace.spark
+    workspace.check("backup_files")
     register = AppendedTable(spark, workspace.path("imported_files"), schema(file_path=TEXT))
-    imported = AppendedTable(spark, workspace.path("imported_listings"), backups.IMPORTED, "snapshot_ts")
+    imported = snapshot_table(workspace, past.IMPORTED)
     quarantine = AppendedTable(spark, workspace.path("quarantined_records"), backups.QUARANTINED)
     files = backups.listing_backups(workspace.source("backup_files"))
     new_files = files.select("file_path").join(register.read(), "file_path", "left_anti")
@@ -52,9 +50,19 @@ def import_listing_backups(spark: SparkSession, data_dir: str, out_dir: str | No
     return imported.read()
 
 
+def import_listing_backups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the dated CSV backups of the listing into one typed history, quarantining bad records.
+
+    New files are entered in a register before they are read. A restart finishes exactly the
+    entries that are open, and a file that is in the register is never imported again.
+    """
+    return _import_backups(Workspace(spark, data_dir, out_dir))
+
+
 def export_specs_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the raw spec table as keyed CSV, and return what reading those files gives."""
     workspace = Workspace(spark, data_dir, out_dir)
+    workspace.check("spec_sheets")
     table = KeyedCsvTable(spark, workspace.path("spec_sheets_csv"), INPUTS["spec_sheets"])
     return table.save(workspace.current("spec_sheets"))
 
@@ -66,9 +74,10 @@ def publish_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None =
     that replaces its own partition and no other.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    table = snapshot_table(workspace, "listing_snapshots")
-    sightings = workspace.source("listing_history")
-    table.save_once(workspace.stamp("listing_history"), lambda: _by_snapshot(history.counted_listings(sightings)))
+    workspace.check("listing_history", "current_listing")
+    table = snapshot_table(workspace, past.PUBLISHED)
+    label = workspace.stamp(*(name for name in past.HISTORY_INPUTS if name != past.PUBLISHED))
+    table.save_once(label, lambda: _by_snapshot(history.counted_listings(past.past_sightings(workspace))))
     current = workspace.current("current_listing").selectExpr(*SNAPSHOTS.names)
     table.save(current, "published")
     table.save(current, "republished")
@@ -82,10 +91,11 @@ def materialize_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     The first request offers the newest archived listing and the next two the current one.
     """
     workspace = Workspace(spark, data_dir, out_dir)
+    workspace.check("listing_history", "current_listing")
     table = workspace.table("cached_listing")
 
     def last_archived() -> DataFrame:
-        sightings = workspace.source("listing_history")
+        sightings = past.past_sightings(workspace)
         newest_ts = sightings.selectExpr("max(snapshot_ts)").first()[0]
         return history.counted_listings(sightings.where(f"snapshot_ts = {literal(newest_ts)}")).drop("snapshot_ts")
 
@@ -103,51 +113,103 @@ def materialize_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def _backfill(workspace: Workspace, crawls_per_commit: int = _CRAWLS_PER_COMMIT) -> DataFrame:
+    workspace.check("listing_pages")
+    table, fetches = snapshot_table(workspace, past.CRAWLS), workspace.source("listing_pages")
+    fetch_counts = dict(fetches.groupBy("crawl_ts").count().collect())
+    for pending in map(dict, batched(sorted(fetch_counts.items() - table.fetch_counts().items()), crawls_per_commit)):
+        parsed = listings.crawled_pages(fetches.where(f"crawl_ts IN ({', '.join(map(literal, pending))})"))
+        table.save_crawls(listings.snapshots(listings.listed_blocks(parsed, listings.page_counts(parsed))), pending)
+    return table.read()
+
+
 def backfill_snapshots(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, crawls_per_commit: int = _CRAWLS_PER_COMMIT
 ) -> DataFrame:
     """Turn every crawl that has no snapshot yet into one, a few crawls per pass over the pages.
 
-    Each commit's label lists the crawls it finished, which is where a restart resumes from.
+    Each commit records the crawls it finished and their numbers of fetches. A restart resumes from
+    there, and a page that arrives late reopens only its own crawl.
     """
-    workspace = Workspace(spark, data_dir, out_dir)
-    table, fetches = snapshot_table(workspace, "crawl_snapshots"), workspace.source("listing_pages")
-    finished = {int(crawl_ts) for version in table.versions for crawl_ts in version.label.split("_")}
-    crawls = {row.crawl_ts for row in fetches.select("crawl_ts").distinct().collect()}
-    for pending in batched(map(str, sorted(crawls - finished)), crawls_per_commit):
-        parsed = listings.crawled_pages(fetches.where(f"crawl_ts IN ({', '.join(pending)})"))
-        table.save(listings.snapshots(listings.listed_blocks(parsed, listings.page_counts(parsed))), "_".join(pending))
-    return table.read()
+    return _backfill(Workspace(spark, data_dir, out_dir), crawls_per_commit)
+
+
+def publish_price_history(workspace: Workspace) -> DataFrame:
+    """The work of `consolidate_price_history`, as a stage of a larger job."""
+    inputs = ("current_listing", past.ARCHIVE, "listing_history", "listing_pages", "backup_files")
+
+    def build() -> DataFrame:
+        workspace.check(*inputs)
+        sources = {
+            "current": workspace.current("current_listing"),
+            "replaced": snapshot_table(workspace, past.ARCHIVE).read(),
+            "archive": history.counted_listings(past.input_sightings(workspace)),
+        }
+        if workspace.has_source("listing_pages"):
+            sources["crawl"] = _backfill(workspace)
+        if workspace.has_source("backup_files"):
+            sources["backup"] = _import_backups(workspace)
+        return history.with_earlier_low(history.first_offers(sources).replace("replaced", "archive", "source"))
+
+    return workspace.refresh("price_history", workspace.stamp(*inputs), build)
+
+
+def consolidate_price_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one price history from the current listing, the archive, unpublished crawls and the backups.
+
+    For each product and snapshot, the first of these sources that has a row counts, and `price_min` is
+    the lowest price before it. A rerun parses only the crawls that grew and the backups that are new.
+    """
+    return publish_price_history(Workspace(spark, data_dir, out_dir))
+
+
+def _new_loads(workspace: Workspace, stamp: str) -> AppendedTable:
+    """Read the history's new files once, and store their counted prices by month of arrival."""
+    register = AppendedTable(workspace.spark, workspace.path("loaded_history_files"), _FILES)
+    loads = AppendedTable(workspace.spark, workspace.path("history_loads"), _LOADS, "load")
+    if workspace.has_source("listing_history"):
+        files = settle(workspace.source_files("listing_history").join(register.read(), _FILES.names, "left_anti"))
+        if paths := [file.path for file in files.collect()]:
+            sightings = workspace.source_part("listing_history", paths)
+            arrived = sightings.selectExpr("*", f"{month_text('stored_at')} AS load")
+            loads.save_once(stamp, lambda: history.counted_prices(arrived, "load"))
+            register.save(files, stamp)
+    return loads
+
+
+def _merge_loads(workspace: Workspace, stamp: str) -> DataFrame:
+    counted = PartitionedTable(workspace.spark, workspace.path("counted_prices"), _COUNTED, "month")
+    monthly = PartitionedTable(workspace.spark, workspace.path("monthly_min_prices"), _MONTHLY_LOWS, "month")
+    month = f"{month_text(utc_date('snapshot_ts'))} AS month"
+    workspace.check("listing_history")
+    loads = _new_loads(workspace, stamp)
+    for version in loads.versions:
+        for load in sorted(loads.partitions_of(version)):
+            label = f"{load}_{version.number}"
+            if monthly.find(label):
+                continue
+            arrived = loads.read_version(version).where(f"load = {literal(load)}").drop("load")
+            months = (literal(row.month) for row in arrived.selectExpr(month).distinct().collect())
+            touched = counted.read().where(f"month IN ({', '.join(months)})").drop("month")
+            recounted = history.counted_prices(touched.unionByName(arrived))
+            stored = counted.save_once(label, partial(recounted.selectExpr, "*", month))
+            monthly.save(history.combine_lows(history.as_lows(stored), ["product_id", "month"]), label)
+    return history.combine_lows(monthly.read(), ["product_id"])
 
 
 def merge_min_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Maintain each product's lowest archived price from monthly loads, without rereading old loads.
+    """Maintain each product's lowest archived price from monthly loads; each file of the history is read once.
 
     A late row can replace a sighting and so raise a minimum, which a running minimum could not
     undo. Lows are therefore kept per month of the snapshots, and a load recomputes just the months
-    it has rows for. A load that has grown since it was applied is applied again. While the result is
-    current, scoring jobs with the same output folder read it instead of the history.
+    it has rows for. While they are current, scoring jobs with the same output folder read them
+    instead of the history. Listings that other jobs stored in that folder count as well.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    counted = PartitionedTable(spark, workspace.path("counted_prices"), _COUNTED, "month")
-    monthly = PartitionedTable(spark, workspace.path("monthly_min_prices"), _MONTHLY_LOWS, "month")
-    month = f"{month_text(utc_date('snapshot_ts'))} AS month"
-    stamp, sightings = workspace.stamp("listing_history"), workspace.source("listing_history")
-    loads = (
-        sightings.groupBy("snapshot_ts", F.expr("trunc(date(stored_at), 'MONTH') AS load"))
-        .count()
-        .selectExpr("*", month)
-        .groupBy("load")
-        .agg(*exprs("sum(count) AS rows", "collect_set(month) AS months"))
-    )
-    for load, rows, months in sorted(loads.collect()):
-        label = f"{load:%Y%m}_{rows}"
-        if monthly.find(label):
-            continue
-        start = timestamp_literal(load)
-        arrived = sightings.where(f"stored_at >= {start} AND stored_at < {start} + INTERVAL 1 MONTH")
-        touched = counted.read().where(f"month IN ({', '.join(map(literal, months))})").drop("month")
-        recounted = history.counted_prices(touched.unionByName(arrived.selectExpr(*touched.columns)))
-        stored = counted.save_once(label, partial(recounted.selectExpr, "*", month))
-        monthly.save(history.combine_lows(history.as_lows(stored), ["product_id", "month"]), label)
-    return workspace.refresh(MIN_PRICES, stamp, lambda: history.combine_lows(monthly.read(), ["product_id"]))
+    stamp, added = workspace.stamp("listing_history"), past.stored_sightings(workspace)
+    if not (workspace.has_source("listing_history") or workspace.is_saved("current_listing")) and added is None:
+        raise FileNotFoundError(workspace.source_path("listing_history"))
+    lows = workspace.refresh(MIN_PRICES, stamp, partial(_merge_loads, workspace, stamp))
+    if added is None:
+        return lows
+    return history.combine_lows(lows.unionByName(history.as_lows(added).select(*lows.columns)), ["product_id"])

@@ -20,8 +20,8 @@ _RECORD = rf"(?!\r?\n|\r?\z){_FIELD}(?:,{_FIELD})*+"
 
 
 def read_backup_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of backups as a table of `file_path` and `csv_text`."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    """The files below a folder that may be listing backups, as a table of `file_path` and `csv_text`."""
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="listing*_*.csv")
     return files.selectExpr("_metadata.file_path AS file_path", "value AS csv_text")
 
 

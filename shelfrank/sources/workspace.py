@@ -1,7 +1,7 @@
 """Where a job finds its inputs and leaves its outputs."""
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,13 +33,28 @@ class Workspace:
         self._data_dir = str(data_dir).rstrip("/")
         self._out_dir = str(out_dir).rstrip("/") if out_dir else None
         self._tables: dict[str, SavedTable] = {}
+        self._read: set[str] = set()
+        self._checked: set[str] = set()
 
     def source(self, name: str, optional: bool = False) -> DataFrame:
         """An input table in its declared schema; an `optional` one that is absent has no rows."""
         if optional and not self.has_source(name):
             return small_frame(self.spark, [], INPUTS[name])
+        self._read.add(name)
         return with_usable_price(self.spark.read.schema(INPUTS[name]).parquet(self.source_path(name)))
 
+    def source_files(self, name: str) -> DataFrame:
+        """The `path`, `length` and `modified` time of each file of an input, none of which is opened."""
+        files = self.spark.read.format("binaryFile").load(self.source_path(name))
+        return files.selectExpr("path", "length", "unix_micros(modificationTime) AS modified")
+
+    def source_part(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """The rows of some of an input's files."""
+        reader, folder = self.spark.read.schema(INPUTS[name]), self.source_path(name)
+        if self._input_files.is_folder(folder):
+            reader = reader.option("basePath", folder)
+        return with_usable_price(reader.parquet(*paths))
+
     def current(self, name: str) -> DataFrame:
         """The newest state of an input table: its refreshed version if there is one."""
         if not self.is_saved(name):
@@ -48,13 +63,18 @@ class Workspace:
         return self.spark.read.schema(INPUTS[name]).parquet(table.folder(table.versions[-1]))
 
     def check(self, *names: str) -> None:
-        """Raise `SchemaError` if the files of an input differ from its declared schema."""
+        """Raise `SchemaError` if the files of these inputs, or of any read so far, differ from their schema.
+
+        A renamed column would be read as null, so nothing is published before this check.
+        """
 
         def check_files(name: str) -> None:
             check_schema(name, self.spark.read.parquet(self.source_path(name)).schema)
 
-        in_use = (name for name in names if not self.is_saved(name) and self.has_source(name))
-        in_parallel(self.spark, *(partial(check_files, name) for name in in_use))
+        named = {name for name in names if not self.is_saved(name) and self.has_source(name)}
+        if unchecked := (named | self._read) - self._checked:
+            in_parallel(self.spark, *(partial(check_files, name) for name in unchecked))
+            self._checked |= unchecked
 
     def source_path(self, name: str) -> str:
         """The location of an input: one Parquet file or a folder of them."""
@@ -73,7 +93,9 @@ class Workspace:
 
     def is_saved(self, name: str) -> bool:
         """Whether the output folder holds a finished version of this table."""
-        return self._out_dir is not None and bool(self.table(name).versions)
+        if self._out_dir is None:
+            return False
+        return bool((self._tables.get(name) or SavedTable(self.spark, self.path(name))).versions)
 
     def is_current(self, name: str, *inputs: str) -> bool:
         """Whether a table is saved and labelled with the present `stamp` of the inputs it is built from."""
@@ -81,6 +103,7 @@ class Workspace:
 
     def save(self, name: str, rows: DataFrame, label: str = "run", **side_outputs: DataFrame) -> DataFrame:
         """Write a job's result and its side outputs together; returns the result as stored."""
+        self.check()
         outputs = {name: rows, **side_outputs}
         writes = [partial(self.table(table).save, content, label) for table, content in outputs.items()]
         return in_parallel(self.spark, *writes)[0]
@@ -90,7 +113,7 @@ class Workspace:
 
         def state(name: str) -> object:
             if self.is_saved(name):
-                return self.table(name).versions[-1]
+                return SavedTable(self.spark, self.path(name)).versions[-1]
             return self.has_source(name) and self._input_files.fingerprint(self.source_path(name))
 
         return hashlib.sha256(repr([settings, *map(state, names)]).encode()).hexdigest()[:16]
@@ -104,8 +127,8 @@ class Workspace:
         if table.is_at(label):
             return table.read()
         if name in INPUTS and not table.versions and self.has_source(name):
-            table.save(self.source(name), "backup")
-        return table.save(compute(), label)
+            self.save(name, self.source(name), "backup")
+        return self.save(name, compute(), label)
 
     def has_source(self, name: str) -> bool:
         """Whether the input folder holds this table; before a first crawl it has only pages."""

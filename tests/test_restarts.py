@@ -2,43 +2,21 @@
 
 import shutil
 from collections import Counter
-from contextlib import contextmanager
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import pytest
 
-from shelfrank.plans import buyers, cleaning, crawl, prices, ranking, refresh, storage, streams
-from shelfrank.plans.inputs import ARCHIVE, catalog, snapshot_table
-from shelfrank.sources.files import Files
-from shelfrank.sources.schemas import BOOLEAN, INPUTS, LONG, TEXT, TIME, schema, small_frame
+from shelfrank.plans import buyers, cleaning, crawl, prices, ranking, refresh, storage
+from shelfrank.plans.inputs import catalog
+from shelfrank.plans.past import ARCHIVE, snapshot_table
+from shelfrank.sources.schemas import INPUTS
 from shelfrank.sources.workspace import Workspace
-from shelfrank.streaming.fetches import LiveSpecs, RetrySessions
-from shelfrank.streaming.sightings import PriceRanges, RecordLowAlerts
 from tests import awkward, by_hand
-from tests.support import assert_rows, assert_table, read_table, stated, write_tables
+from tests.support import assert_rows, assert_table, commits, read_table, stated, stopped_before_commit, write_tables
 
 NOON = datetime(2017, 7, 1, 12)
 
 
-@contextmanager
-def stopped_before_commit(table, version):
-    """Expect the job inside to stop with that version of `table` written but not committed."""
-    mark = Files.mark
-
-    def mark_or_stop(files, path):
-        if f"/{table}/_commits/{version:06d}" in path:
-            raise OSError("stopped for the test")
-        mark(files, path)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-        patch.setattr(Files, "mark", mark_or_stop)
-        yield
-
-
-def commits(folder):
-    return Counter(marker.parents[1].name for marker in folder.glob("*/_commits/0*"))
-
-
 @pytest.fixture
 def saved(spark, awkward_tables, tmp_path):
     return lambda name: Workspace(spark, awkward_tables, tmp_path).table(name).read()
@@ -111,7 +89,7 @@ def test_backfill_skips_finished_crawls_and_redoes_a_half_written_one(spark, awk
         storage.backfill_snapshots(spark, awkward_tables, tmp_path, crawls_per_commit=1)
     assert_rows(storage.backfill_snapshots(spark, awkward_tables, tmp_path), by_hand.snapshots(awkward_tables))
     versions = Workspace(spark, awkward_tables, tmp_path).table("crawl_snapshots").versions
-    assert tuple(int(version.label) for version in versions) == awkward.CRAWLS
+    assert tuple(int(version.label.split("x")[0]) for version in versions) == awkward.CRAWLS
 
 
 def test_min_prices_resume_and_take_in_a_load_that_grew(spark, awkward_tables, tmp_path):
@@ -186,61 +164,3 @@ def test_every_unusable_setting_is_reported(spark, awkward_tables):
     expected = [(3, rule_id, reason) for rule_id, reason in enumerate(reasons, start=12)]
     expected += [(99, 20, "unknown_profile"), (4, None, "invalid_pattern"), (5, None, "unknown_price_basis")]
     assert_rows(buyers.settings_audit(spark, awkward_tables), expected)
-
-
-@pytest.mark.parametrize(
-    ("job", "table"),
-    [(streams.stream_min_price, "price_ranges"), (streams.stream_record_low_alerts, "record_lows")],
-)
-def test_a_stream_stopped_between_two_writes_of_a_batch_resumes(spark, awkward_tables, tmp_path, job, table):
-    with stopped_before_commit(table, 2):
-        job(spark, awkward_tables, tmp_path, deliveries=4)
-    assert_table(job(spark, awkward_tables, tmp_path, deliveries=4), stated(awkward_tables, job.__name__))
-
-
-def test_a_stateful_stream_resumes_and_sets_failed_fetches_aside(spark, awkward_tables, tmp_path):
-    with stopped_before_commit("live_specs", 2):
-        streams.stream_spec_upsert(spark, awkward_tables, tmp_path)
-    resumed = streams.stream_spec_upsert(spark, awkward_tables, tmp_path)
-    fetches = by_hand.in_fetch_order(awkward_tables, "detail_pages")
-    latest = {(fetch.url, bool(by_hand.specs(fetch.html or ""))): fetch.fetch_id for fetch in fetches}
-    retries = LiveSpecs(Workspace(spark, awkward_tables, tmp_path)).retries()
-    for result, wanted in [(resumed, True), (retries, False)]:
-        expected = [(url, fetch_id) for (url, has_specs), fetch_id in latest.items() if has_specs == wanted]
-        assert_rows(result.select("url", "fetch_id").distinct(), expected)
-
-
-@pytest.mark.parametrize(
-    ("job_type", "expected"),
-    [(PriceRanges, [("p1", 3, 80.0, 100.0, 9, 80.0)]), (RecordLowAlerts, [(2, "p1", 9, 80.0, 100.0)])],
-)
-def test_a_sighting_delivered_again_in_a_later_batch_counts_once(spark, tmp_path, job_type, expected):
-    first, second, late = [
-        (seen_id, "p1", "u", None, price, ts, NOON) for seen_id, price, ts in [(1, 100, 8), (2, 80, 9), (3, 90, 1)]
-    ]
-    job = job_type(Workspace(spark, tmp_path, tmp_path))
-    for batch_id, rows in enumerate([[first, second], [], [second, late, late]]):
-        job.apply(small_frame(spark, rows, INPUTS["listing_history"]), batch_id)
-    assert_rows(job.read(), expected)
-
-
-def test_a_late_fetch_joins_two_sessions(spark, tmp_path):
-    job, attempts = RetrySessions(Workspace(spark, tmp_path, tmp_path)), schema(
-        fetch_id=LONG, url=TEXT, fetched_at=TIME, succeeded=BOOLEAN
-    )
-    half_hour = timedelta(minutes=30)
-    job.apply(small_frame(spark, [(1, "u", NOON, False), (2, "u", NOON + 2 * half_hour, True)], attempts), 0)
-    assert_rows(job.read(), [("u", NOON, NOON, 1, 1, False)])
-    job.apply(small_frame(spark, [(3, "u", NOON + half_hour, False)], attempts), 1)
-    assert_rows(job.read(), [("u", NOON, NOON + 2 * half_hour, 3, 2, True)])
-
-
-def test_a_folder_is_streamed_in_place_as_files_arrive(spark, awkward_tables, tmp_path):
-    sightings = awkward.tables()["listing_history"]
-    for part in (sightings[:400], sightings[300:]):
-        small_frame(spark, part, INPUTS["listing_history"]).write.parquet(
-            f"{tmp_path}/in/listing_history.parquet", "append"
-        )
-        result = streams.stream_min_price(spark, tmp_path / "in", tmp_path / "out", deliveries=0)
-    assert_table(result, stated(awkward_tables, "stream_min_price"))
-    assert commits(tmp_path / "out")["price_ranges"] == 2

@@ -1,7 +1,5 @@
 """The jobs with exact results that plain SQL cannot state well, against brute force."""
 
-import csv
-import io
 import re
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import combinations
@@ -15,25 +13,13 @@ from shelfrank.operators.duplicates import near_duplicates
 from shelfrank.operators.families import product_families
 from shelfrank.operators.neighbors import nearest_neighbors
 from shelfrank.plans import cleaning, market, prices, storage
-from shelfrank.plans.inputs import archived_prices
-from shelfrank.sources.schemas import DOUBLE, SPEC_LABELS, TEXT, schema, small_frame
-from shelfrank.sources.workspace import Workspace
+from shelfrank.sources.schemas import DOUBLE, LONG, SPEC_LABELS, TEXT, schema, small_frame
 from tests import by_hand
 from tests.support import assert_rows, grouped, read_table, stated_rows
 
 
 def test_import_listing_backups(spark, tables):
-    expected = []
-    for file in read_table(tables, "backup_files"):
-        name = re.fullmatch(r"listing.*_([0-9]+)\.csv", file.file_path.split("/")[-1])
-        records = [record for record in csv.reader(io.StringIO(file.csv_text, newline="")) if record]
-        for record in records[1:] if name else ():
-            if len(record) == len(records[0]) and record[0]:
-                url, image, price = (
-                    dict(zip(records[0], record)).get(key) or None for key in ("url", "image_url", "prix")
-                )
-                expected.append((file.file_path, int(name[1]), record[0], url, image, by_hand.number(price)))
-    assert_rows(storage.import_listing_backups(spark, tables), expected)
+    assert_rows(storage.import_listing_backups(spark, tables), by_hand.backup_rows(tables))
 
 
 def test_export_specs_csv_round_trips(spark, tables):
@@ -92,7 +78,7 @@ def test_product_families(spark, tables):
     assert_rows(market.product_families(spark, tables), _families(rows))
 
 
-def test_families_contract_a_long_chain_and_a_hub_without_a_final_task(spark, spread_out):
+def test_families_contract_a_long_chain_and_a_hub(spark, spread_out):
     chain = [(f"c{step:03}", f"page{step // 2}", f"photo{(step + 1) // 2}", 1.0 + step) for step in range(60)]
     hub = [(f"h{spoke}", f"own{spoke}", "placeholder", None) for spoke in range(30)]
     listings = small_frame(
@@ -120,9 +106,13 @@ def test_clipped_price_scaling(spark, tables):
     assert_rows(prices.clipped_price_scaling(spark, tables), _clipped(tables))
 
 
-def test_clipping_snapshots_too_large_for_one_task(spark, awkward_tables):
-    counted = archived_prices(Workspace(spark, awkward_tables))
-    assert_rows(clipped_moments(counted, task_limit=8), _clipped(awkward_tables))
+def test_clipping_keeps_prices_exactly_three_deviations_out_and_equal_ones(spark, spread_out):
+    on_boundary = [899.99] * 17 + [799.99, 999.99]
+    snapshots = [on_boundary, [*on_boundary, 0.01, 99_999.9], [0.1] * 7, [5.0]]
+    rows = [(snapshot_ts, price) for snapshot_ts, seen in enumerate(snapshots) for price in seen]
+    found = sorted(clipped_moments(small_frame(spark, rows, schema(snapshot_ts=LONG, price=DOUBLE))).collect())
+    assert_rows(found[:2], [(0, 19, 0, 0, 899.99, 100 / 3), (1, 19, 2, 2, 899.99, 100 / 3)])
+    assert found[2:] == [(2, 7, 0, 0, 0.1, 0.0), (3, 1, 0, 0, 5.0, None)]
 
 
 def _near_duplicates(sheets):
