@@ -13,43 +13,84 @@ from tests import by_hand
 from tests.support import assert_rows, assert_table, grouped, read_table, stated, stated_rows
 
 PRICED = pc.field("price").is_valid()
-CLEANING_STEPS = [step for step in vars(cleaning).values() if getattr(step, "__module__", None) == cleaning.__name__]
+
+# For each statement, the steps that give a part of it, with their columns after `product_id`.
 PARTS = {
-    "scaled_rule_points": [scoring.rule_linear, scoring.rule_eased, scoring.rule_step_blend],
-    "fixed_rule_points": [scoring.rule_flag_bonus, scoring.rule_bands, scoring.rule_keywords, scoring.rule_category],
-    "score_catalog": [scoring.score_total, scoring.minmax_score, scoring.rank_by_score],
-    "rank_catalog": [scoring.result_projection],
-    "image_download_manifest": [extraction.missing_images],
-    "counted_prices": [table_steps.dedup_last_wins],
-    "listed_products": [table_steps.snapshot_publish],
+    "sheet_features": {
+        cleaning.benchmark_join: "processeur cpu_benchmark puce_graphique_dediee gpu_benchmark",
+        cleaning.fill_defaults: "storage type_c material",
+        cleaning.cpu_frequency: "frequence cores min_freq max_freq",
+        cleaning.per_core_benchmark: "cpu_benchmark cores single_core_benchmark",
+        cleaning.leading_quantities: "pdt_max tdp_w memoire_ram ram_gb resolution res_width",
+        cleaning.hybrid_drive_flag: "stockage sshd",
+        cleaning.hdd_features: "stockage hdd_size hdd_speed",
+        cleaning.ssd_capacity: "stockage ssd_size",
+        cleaning.screen_diagonal: "taille screen_in",
+        cleaning.body_dimensions: "dimensions width depth",
+        cleaning.height_range_max: "dimensions height",
+        cleaning.screen_geometry: "screen_in screen_size_h screen_size_v",
+        cleaning.screen_to_body: "screen_in width depth screen_to_body",
+        cleaning.weight_to_kg: "poids weight_kg",
+        cleaning.usb_c_features: "usb type_c",
+        cleaning.date_parts: "date_sortie day month year",
+        cleaning.component_labels: "processeur cpu_label puce_graphique_dediee gpu_label",
+    },
+    "scaled_rule_points": {
+        scoring.rule_linear: (
+            "pts_price_min pts_single_core_benchmark pts_cores pts_ram_gb pts_min_freq pts_max_freq pts_tdp_w "
+            "pts_weight_kg pts_height pts_screen_to_body"
+        ),
+        scoring.rule_eased: "pts_gpu_benchmark",
+        scoring.rule_step_blend: "pts_ssd_size",
+    },
+    "fixed_rule_points": {
+        scoring.rule_flag_bonus: "pts_hdd_speed pts_sshd",
+        scoring.rule_bands: "pts_screen_in pts_res_width",
+        scoring.rule_keywords: "pts_material pts_type_c pts_url",
+        scoring.rule_category: "pts_brand",
+    },
+    "score_catalog": {
+        scoring.score_total: "total",
+        scoring.minmax_score: "total score",
+        scoring.rank_by_score: "total score position",
+    },
+    "rank_catalog": {
+        scoring.result_projection: (
+            "url score brand model cpu_label gpu_label ram_gb ssd_size screen_in res_width price_min"
+        )
+    },
+    "image_download_manifest": {extraction.missing_images: "image_url file_name"},
+    "counted_prices": {table_steps.dedup_last_wins: "snapshot_ts url image_url price"},
+    "listed_products": {table_steps.snapshot_publish: "snapshot_ts url image_url price"},
 }
 
 
-@pytest.mark.parametrize("step", CLEANING_STEPS)
-def test_cleaning_step_gives_some_features_of_every_sheet(spark, awkward_tables, step):
-    result = step(spark, awkward_tables)
-    assert_table(result, stated(awkward_tables, "sheet_features").filter(pc.field("has_sheet")).select(result.columns))
-
-
 @pytest.mark.parametrize(("statement", "step"), [(name, step) for name, steps in PARTS.items() for step in steps])
-def test_step_gives_some_columns_of_a_statement(spark, awkward_tables, statement, step):
-    result = step(spark, awkward_tables)
-    assert_table(result, stated(awkward_tables, statement).select(result.columns))
+def test_step_gives_its_columns_of_a_statement(spark, awkward_tables, statement, step):
+    result, expected = step(spark, awkward_tables), stated(awkward_tables, statement)
+    if statement == "sheet_features":
+        expected = expected.filter(pc.field("has_sheet"))
+    assert sorted(result.columns) == sorted(["product_id", *PARTS[statement][step].split()])
+    assert_table(result, expected.select(result.columns))
 
 
 @pytest.mark.parametrize(
-    ("step", "condition"),
+    ("step", "columns", "condition"),
     [
-        (scoring.available_products, PRICED),
-        (scoring.filter_threshold, (pc.field("cpu_benchmark") > 3000) & (pc.field("res_width") >= 1920)),
-        (scoring.filter_range, (pc.field("screen_in") >= 13.3) & (pc.field("screen_in") <= 15.6)),
-        (scoring.filter_text, pc.match_substring(pc.field("type_c"), "Thunderbolt")),
-        (scoring.filter_category, pc.field("brand").is_null() | (pc.field("brand") != "Dell")),
+        (scoring.available_products, "price price_min list_price", PRICED),
+        (
+            scoring.filter_threshold,
+            "cpu_benchmark res_width",
+            (pc.field("cpu_benchmark") > 3000) & (pc.field("res_width") >= 1920),
+        ),
+        (scoring.filter_range, "screen_in", (pc.field("screen_in") >= 13.3) & (pc.field("screen_in") <= 15.6)),
+        (scoring.filter_text, "type_c", pc.match_substring(pc.field("type_c"), "Thunderbolt")),
+        (scoring.filter_category, "brand", pc.field("brand").is_null() | (pc.field("brand") != "Dell")),
     ],
 )
-def test_filter_steps(spark, awkward_tables, step, condition):
-    result = step(spark, awkward_tables)
-    assert_table(result, stated(awkward_tables, "clean_catalog").filter(PRICED & condition).select(result.columns))
+def test_filter_steps(spark, awkward_tables, step, columns, condition):
+    expected = stated(awkward_tables, "clean_catalog").filter(PRICED & condition)
+    assert_table(step(spark, awkward_tables), expected.select(["product_id", *columns.split()]))
 
 
 @pytest.mark.parametrize("step", [scoring.apply_rules, scoring.score_breakdown_join])
