@@ -20,7 +20,15 @@ from shelfrank.llm.batches import sliced_udf
 from shelfrank.llm.pii.boosting import Classifier, fit_classifier
 from shelfrank.llm.pii.examples import generated_examples
 from shelfrank.llm.pii.features import describe
-from shelfrank.llm.pii.patterns import CERTAIN_KINDS, LEARNED_KINDS, SPANS, TRIGGER, Span, candidate_spans, certain_spans
+from shelfrank.llm.pii.patterns import (
+    CERTAIN_KINDS,
+    LEARNED_KINDS,
+    SPANS,
+    TRIGGER,
+    Span,
+    candidate_spans,
+    certain_spans,
+)
 
 Detector = Mapping[str, Classifier]
 

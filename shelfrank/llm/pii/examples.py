@@ -28,7 +28,12 @@ _SIGNS = {
 _PERSONAL = {
     "mailbox": ("~.~@~.com", "~##@~#.~.org", "é~@~.fr", "~ [at] ~ [dot] net", "~(at)~.de", "~.~ at ~ dot com", "~@~.~"),
     "address": ("2001:&&&:&&&&:&:&&&&:&&:&&&&:&&&&", "2a0#:&&&&:&&::&&&", "fe80::&&&&:&&&&:&&&:&&&&", "2001:&&&::#"),
-    "iban": ("^^00 #### #### #### #### ##", "^^00##################", "^^00 ^^^^ #### #### ##", "^^00^^^^##############"),
+    "iban": (
+        "^^00 #### #### #### #### ##",
+        "^^00##################",
+        "^^00 ^^^^ #### #### ##",
+        "^^00^^^^##############",
+    ),
     "secret": tuple(prefix + "*" * size for prefix in KEY_PREFIXES for size in (16, 36)),
     "telephone": (
         "(%##) ###-####",
@@ -42,7 +47,13 @@ _PERSONAL = {
         "+%# ### ### ###",
         "+%###########",
     ),
-    "payment": ("<###############", "<### #### #### ####", "<###-####-####-####", "<###.####.####.####", "3### ###### #####"),
+    "payment": (
+        "<###############",
+        "<### #### #### ####",
+        "<###-####-####-####",
+        "<###.####.####.####",
+        "3### ###### #####",
+    ),
     "ssn": ("###-##-####",),
 }
 

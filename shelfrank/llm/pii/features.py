@@ -15,7 +15,19 @@ CUES = {
     "payment": ("card", "visa", "mastercard", "amex", "karte", "carte", "tarjeta"),
     "ssn": ("ssn", "social security", "taxpayer"),
 }
-HARMLESS_CUES = ("order", "invoice", "isbn", "version", "commit", "checksum", "serial", "tracking", "total", "sku", "id")
+HARMLESS_CUES = (
+    "order",
+    "invoice",
+    "isbn",
+    "version",
+    "commit",
+    "checksum",
+    "serial",
+    "tracking",
+    "total",
+    "sku",
+    "id",
+)
 
 # How the keys of some well-known services begin.
 KEY_PREFIXES = ("sk_live_", "sk-", "ghp_", "xoxb-", "AKIA", "AIza")

@@ -17,15 +17,15 @@ from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 from string import punctuation
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfrank.operators.joins import broadcast_if_small, lane_count, with_group_totals
 from shelfrank.session import settle
+from shelfrank.sources.files import open_in_task
 
 MIN_REVISIT_BYTES = 1000
 
@@ -40,13 +40,6 @@ _GZIP = 31
 _TASK_SPAN_BYTES = 16 * 2**20
 
 
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    location = urlsplit(folder)
-    if location.scheme in ("", "file"):
-        return fs.LocalFileSystem(), location.path
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-
-
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, batch.num_rows, 256):
@@ -82,7 +75,7 @@ def _format_record(page: dict, digest: str, date: str) -> bytes:
 def _write_file(batches: Iterator[pa.RecordBatch], folder: str, date: str) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
-    system, root = _open_folder(folder)
+    system, root = open_in_task(folder)
     system.create_dir(f"{root}/records")
     name, offset = f"records/{uuid.uuid4().hex}.warc.gz", 0
     with system.open_output_stream(f"{root}/{name}", compression=None, buffer_size=2**20) as archive:
@@ -164,7 +157,7 @@ def _parse_record(member: memoryview) -> dict:
 def _read_ranges(
     batches: Iterator[pa.RecordBatch], folder: str, max_gap: int, max_read: int
 ) -> Iterator[pa.RecordBatch]:
-    system, root = _open_folder(folder)
+    system, root = open_in_task(folder)
     for name, entries in groupby(_rows(batches), itemgetter("file")):
         with system.open_input_file(f"{root}/{name}") as archive:
             for ranges in coalesce_ranges(map(itemgetter("offset", "length"), entries), max_gap, max_read):
