@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.joins import MAX_BROADCAST_ROWS
-from shelfrank.session import settle
+from shelfrank.session import settle, settle_as_table
 
 
 def _leaders(links: DataFrame, step: int) -> DataFrame:
@@ -25,13 +25,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     with the least hash, which shrinks any graph, chains included, by a constant factor per step.
     The steps repeat until no link is left, and the merges are then followed back.
     """
-    links = settle(links.select("a", "b"))
+    # A checkpoint would inherit its plan's size estimate, whose number of digits triples with each step.
+    links = settle_as_table(links.select("a", "b"))
     merges = []
     while count := links.count():
         sized = F.broadcast if 2 * count <= MAX_BROADCAST_ROWS else lambda lookup: lookup
         leaders = settle(_leaders(links, len(merges)))
         merges.append((leaders, sized))
-        links = settle(
+        links = settle_as_table(
             links.join(sized(leaders.toDF("a", "leader_a")), "a")
             .join(sized(leaders.toDF("b", "leader_b")), "b")
             .where("leader_a <> leader_b")

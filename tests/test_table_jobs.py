@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from shelfrank.operators.clipping import clipped_moments
+from shelfrank.operators.components import connected_components
 from shelfrank.operators.duplicates import near_duplicates
 from shelfrank.operators.families import product_families
 from shelfrank.operators.neighbors import nearest_neighbors
@@ -89,6 +90,11 @@ def test_families_contract_a_long_chain_and_a_hub(spark, spread_out):
     assert_rows(product_families(listings), _families(listings.collect()))
 
 
+def test_a_chain_that_takes_many_steps_is_one_component(spark):
+    roots = connected_components(spark.range(30_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert roots.selectExpr("count(*)", "count(DISTINCT root)").first() == (30_001, 1)
+
+
 def _clipped(tables):
     priced = [row for row in stated_rows(tables, "counted_prices") if row.price is not None]
     for snapshot_ts, rows in grouped(priced, lambda row: row.snapshot_ts).items():
