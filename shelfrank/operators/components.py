@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.joins import MAX_BROADCAST_ROWS
-from shelfrank.session import settle, settle_as_table
+from shelfrank.session import settle_as_table
 
 
 def _leaders(links: DataFrame, step: int) -> DataFrame:
@@ -23,24 +22,22 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Randomized contraction (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour
     with the least hash, which shrinks any graph, chains included, by a constant factor per step.
-    The steps repeat until no link is left, and the merges are then followed back.
+    The steps repeat until no link is left, and the merges are then followed back. Every join is
+    between stored tables, which lets adaptive execution split the links of a hub over many tasks.
     """
-    # A checkpoint would inherit its plan's size estimate, whose number of digits triples with each step.
-    links = settle_as_table(links.select("a", "b"))
-    merges = []
-    while count := links.count():
-        sized = F.broadcast if 2 * count <= MAX_BROADCAST_ROWS else lambda lookup: lookup
-        leaders = settle(_leaders(links, len(merges)))
-        merges.append((leaders, sized))
+    # Tables tell Spark their true size. A checkpoint would inherit an estimate whose digits triple with each step.
+    links, merges = settle_as_table(links.select("a", "b")), []
+    while not links.isEmpty():
+        merges.append(leaders := settle_as_table(_leaders(links, len(merges))))
         links = settle_as_table(
-            links.join(sized(leaders.toDF("a", "leader_a")), "a")
-            .join(sized(leaders.toDF("b", "leader_b")), "b")
+            links.join(leaders.toDF("a", "leader_a"), "a")
+            .join(leaders.toDF("b", "leader_b"), "b")
             .where("leader_a <> leader_b")
             .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
             .distinct()
         )
-    roots, sized = merges.pop() if merges else (links, None)
-    for leaders, sized_next in reversed(merges):
-        merged = leaders.join(sized(roots.toDF("leader", "root")), "leader", "left")
-        roots, sized = merged.selectExpr("node", "coalesce(root, leader) AS root"), sized_next
+    roots = merges.pop() if merges else links
+    for leaders in reversed(merges):
+        merged = leaders.join(roots.toDF("leader", "root"), "leader", "left")
+        roots = merged.selectExpr("node", "coalesce(root, leader) AS root")
     return roots.toDF("node", "root")

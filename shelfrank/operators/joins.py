@@ -10,6 +10,8 @@ from shelfrank.session import settle
 
 MAX_BROADCAST_ROWS = 200_000
 
+_LANES_USED = "collect_set(_lane) AS _lanes"
+
 
 def attach(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join `rows`, any share of which may have the same key, to a lookup with one row per key.
@@ -21,12 +23,16 @@ def attach(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "
     return rows.join(settle(lookup), on, how)
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Compute a lookup of fixed-width rows once, and mark it for broadcast if it has few."""
-    settled = settle(lookup)
+def broadcast_if_few(settled: DataFrame) -> DataFrame:
+    """Mark a stored lookup of fixed-width rows for broadcast if it has few."""
     return F.broadcast(settled) if settled.count() <= MAX_BROADCAST_ROWS else settled
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """`broadcast_if_few` for a lookup that still has to be computed."""
+    return broadcast_if_few(settle(lookup))
+
+
 def lane_count(rows: DataFrame) -> int:
     """Into how many lanes a hot key is salted: one per shuffle partition."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -36,6 +42,10 @@ def _in_lanes(rows: DataFrame, spread_by: str) -> DataFrame:
     return rows.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {lane_count(rows)})) AS _lane")
 
 
+def _per_lane(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("* EXCEPT (_lanes)", "explode(_lanes) AS _lane")
+
+
 def with_group_totals(
     rows: DataFrame, by: Sequence[str], spread_by: str, totals: Sequence[str], having: str = "true"
 ) -> DataFrame:
@@ -46,8 +56,8 @@ def with_group_totals(
     `rows` is read twice, and rows with a null in `by` belong to no group.
     """
     laned = _in_lanes(rows, spread_by)
-    groups = laned.groupBy(*by).agg(*exprs(*totals, "collect_set(_lane) AS _lanes")).where(having)
-    return laned.join(groups.selectExpr("* EXCEPT (_lanes)", "explode(_lanes) AS _lane"), [*by, "_lane"]).drop("_lane")
+    groups = laned.groupBy(*by).agg(*exprs(*totals, _LANES_USED)).where(having)
+    return laned.join(_per_lane(groups), [*by, "_lane"]).drop("_lane")
 
 
 def salted_join(
@@ -58,5 +68,5 @@ def salted_join(
     A lookup row goes to just the lanes that need it. Those are found by reading `rows` a second
     time, or from `keys`, a cheaper table with the same keys and salts.
     """
-    needed = _in_lanes(rows if keys is None else keys, spread_by).select(on, "_lane").distinct()
-    return _in_lanes(rows, spread_by).join(needed.join(lookup, on), [on, "_lane"], how).drop("_lane")
+    needed = _in_lanes(rows if keys is None else keys, spread_by).groupBy(on).agg(F.expr(_LANES_USED))
+    return _in_lanes(rows, spread_by).join(_per_lane(needed.join(lookup, on)), [on, "_lane"], how).drop("_lane")
