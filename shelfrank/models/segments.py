@@ -69,7 +69,7 @@ def _seeds(points: DataFrame, count: int) -> dict[int, Centres]:
             _in_each_run(points, seeds, seeds)
             .selectExpr("run", "point", "copies * coalesce(array_min(squares), 1) AS chance")
             .groupBy("run")
-            .agg(F.expr(f"min_by(point, try_divide(-ln({lot}), chance))"))
+            .agg(F.expr(f"min_by(point, try_divide(-ln({lot}), chance)) AS point"))
         )
         for run, point in winners.dropna().collect():
             seeds[run].append(point)
