@@ -12,6 +12,7 @@ from shelfrank.operators.scaling import with_zscores
 from shelfrank.plans.inputs import (
     CATALOG_INPUTS,
     buyer_catalog,
+    catalog,
     scored_catalog,
     scoring_input,
     stored_sheets,
