@@ -1,18 +1,19 @@
-"""Byte-level BPE encoding and decoding in batched NumPy merge passes.
+"""Byte-level BPE encoding and decoding of whole texts.
 
-The symbols of all words that a batch brings for the first time lie in one flat array. In each pass,
-a binary search over the sorted pair keys gives the rank of every new pair of neighbours, and every
-word merges its lowest-ranked pair. Words without a pair to merge leave the array.
+Texts are cut into words, and the words that a worker meets for the first time go through the batched
+merge passes together. Decoding is one gather from a table of each token's bytes.
 """
 
 import json
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.llm.batches import PerWorker, bounds_of, cut_bytes, flat_bytes, joined, run_starts, sliced_udf
+from shelfrank.llm.batches import PerWorker, cut_bytes, flat_bytes, joined, sliced_udf
+from shelfrank.llm.merges import Merges, byte_of_character
 from shelfrank.llm.tokens import TOKEN, WordCache
 
 # How byte-level tokenizers split a text into the words that merges stay inside.
@@ -20,14 +21,6 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 
 # The bytes that a white-space character can begin with in UTF-8.
 _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
-_NO_MERGE = np.iinfo(np.int32).max
-
-
-def _byte_of_character() -> dict[str, int]:
-    """Vocabularies spell printable bytes as themselves, and the others as the characters from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = sorted(set(range(256)) - set(printable))
-    return {chr(byte): byte for byte in printable} | {chr(256 + place): byte for place, byte in enumerate(others)}
 
 
 def _parse(definition: str) -> dict:
@@ -45,60 +38,17 @@ def _parse(definition: str) -> dict:
     return tokenizer
 
 
-class _Merges:
-    def __init__(self, vocabulary: dict[str, int], merges: list):
-        pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
-        keys = np.array([vocabulary[left] << 32 | vocabulary[right] for left, right in pairs], np.int64)
-        order = np.argsort(keys)
-        self._keys = np.append(keys[order], np.iinfo(np.int64).max)
-        self._ranks = np.append(order, _NO_MERGE).astype(np.int32)
-        self._results = np.array([vocabulary[left + right] for left, right in pairs], np.int32)
-
-    def _rank(self, symbols: np.ndarray, words: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """The rank of merging each symbol `at` these places with the next one in its word."""
-        after = np.minimum(at + 1, len(symbols) - 1)
-        keys = symbols[at].astype(np.int64) << 32 | symbols[after]
-        found = np.searchsorted(self._keys, keys)
-        mergeable = (self._keys[found] == keys) & (words[at] == words[after]) & (after > at)
-        return np.where(mergeable, self._ranks[found], _NO_MERGE)
-
-    def apply(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge the flat `symbols` of words of these `sizes`; returns the tokens and how many each word has."""
-        words = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        ranks = self._rank(symbols, words, np.arange(len(symbols)))
-        finished = [(symbols[:0], words[:0])]
-        while len(symbols):
-            starts = run_starts(words)
-            lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(words)))
-            stays = lowest != _NO_MERGE
-            finished.append((symbols[~stays], words[~stays]))
-            at = np.flatnonzero(stays & (ranks == lowest))
-            # Pairs overlap in a run of one symbol: every second one merges, counted from the left.
-            runs = run_starts(at - np.arange(len(at)))
-            at = at[(at - np.repeat(at[runs], np.diff(runs, append=len(at)))) % 2 == 0]
-            symbols[at] = self._results[ranks[at]]
-            ranks[at] = ranks[np.maximum(at - 1, 0)] = -1
-            stays[at + 1] = False
-            symbols, words, ranks = symbols[stays], words[stays], ranks[stays]
-            changed = np.flatnonzero(ranks < 0)
-            ranks[changed] = self._rank(symbols, words, changed)
-        tokens, owners = map(np.concatenate, zip(*finished))
-        return tokens[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(sizes))
-
-
 class _Encoder:
     def __init__(self, definition: str):
         tokenizer = _parse(definition)
-        vocabulary, spelling = tokenizer["model"]["vocab"], _byte_of_character()
-        self._merges = _Merges(vocabulary, tokenizer["model"]["merges"])
-        self._byte_ids = np.array([vocabulary[char] for char in sorted(spelling, key=spelling.get)], np.int32)
+        self._merges = Merges(tokenizer["model"])
         self._added = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
         any_added = "|".join(map(regex.escape, sorted(self._added, key=len, reverse=True))) or "(?!)"
         self._split_added = regex.compile(f"({any_added})").split
         self._find_words = regex.compile(WORD_PATTERN).findall
         self._begins_word = np.full(256, not any(" " in content for content in self._added))
         self._begins_word[[*_SPACE_LEADS, *(content.encode()[0] for content in self._added)]] = False
-        self._cache = WordCache(self._encode_stretches)
+        self._cache = WordCache()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A space before a visible character always opens a word, so the stretches between can be cached."""
@@ -108,11 +58,11 @@ class _Encoder:
         is_cut[spaces] = self._begins_word[data[spaces + 1]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        return self._cache.ids(cut_bytes(data, cuts), np.searchsorted(cuts, bounds))
+        return self._cache.ids(cut_bytes(data, cuts), np.searchsorted(cuts, bounds), self._encode_stretches)
 
-    def _encode_stretches(self, stretches: list[bytes]) -> pa.Array:
+    def _encode_stretches(self, stretches: pa.Array) -> pa.Array:
         words, ends, added_at, added_ids = [], [0], [], []
-        for stretch in stretches:
+        for stretch in stretches.to_numpy(zero_copy_only=False):
             for place, part in enumerate(self._split_added(stretch.decode(errors="replace"))):
                 if place % 2:
                     added_at.append(len(words))
@@ -120,21 +70,37 @@ class _Encoder:
                 # An added token stands in the array as a word of one symbol.
                 words += ["?"] if place % 2 else self._find_words(part)
             ends.append(len(words))
-        data, bounds = flat_bytes(pa.array(words, pa.large_string()))
-        symbols = self._byte_ids[data]
-        symbols[bounds[added_at]] = added_ids
-        tokens, sizes = self._merges.apply(symbols, np.diff(bounds))
-        return cut_bytes(tokens.astype(TOKEN), bounds_of(sizes)[ends] * TOKEN.itemsize)
+        tokens, bounds = self._merges.encode(*flat_bytes(pa.array(words, pa.large_string())))
+        tokens[bounds[added_at]] = added_ids
+        return cut_bytes(tokens.astype(TOKEN), bounds[ends] * TOKEN.itemsize)
 
 
 def _token_bytes(tokenizer: dict) -> pa.Array:
     """The bytes of each id, and after them an empty entry for the ids that do not exist."""
-    spelling = _byte_of_character()
+    spelling = byte_of_character()
     tokens = {token_id: bytes(map(spelling.get, token)) for token, token_id in tokenizer["model"]["vocab"].items()}
     tokens |= {token["id"]: token["content"].encode() for token in tokenizer["added_tokens"]}
     return pa.array([tokens.get(token_id, b"") for token_id in range(max(tokens) + 2)], pa.large_binary())
 
 
+def _encoding(spark: SparkSession, definition: str) -> Callable[[pa.Array], pa.Array]:
+    _parse(definition)
+    encoder = PerWorker(spark, _Encoder, definition)
+    return lambda texts: encoder.get().encode(texts)
+
+
+def _decoding(spark: SparkSession, definition: str) -> Callable[[pa.Array], pa.Array]:
+    table = spark.sparkContext.broadcast(_token_bytes(_parse(definition)))
+
+    def spell(packed: pa.Array) -> pa.Array:
+        data, bounds = flat_bytes(packed)
+        tokens = table.value.take(np.minimum(data.view(TOKEN), len(table.value) - 1))
+        texts = joined(tokens, bounds // TOKEN.itemsize)
+        return pa.array([content.decode(errors="replace") for content in texts.to_pylist()], pa.string())
+
+    return spell
+
+
 def encode(docs: DataFrame, definition: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the `ids` of each whole `text` under the byte-level tokenizer with this JSON `definition`.
 
@@ -142,9 +108,7 @@ def encode(docs: DataFrame, definition: str, text: str = "text", ids: str = "ids
     text has no ids. Rows are encoded one for one, whatever their other columns hold, and a column
     already named `ids` is replaced. Nothing is shuffled.
     """
-    _parse(definition)
-    encoder = PerWorker(docs.sparkSession, _Encoder, definition)
-    return docs.withColumn(ids, sliced_udf(lambda texts: encoder.get().encode(texts), "binary")(text))
+    return docs.withColumn(ids, sliced_udf(_encoding(docs.sparkSession, definition), "binary")(text))
 
 
 def decode(encoded: DataFrame, definition: str, ids: str = "ids", text: str = "text") -> DataFrame:
@@ -153,12 +117,4 @@ def decode(encoded: DataFrame, definition: str, ids: str = "ids", text: str = "t
     Null counts as no ids, unknown ids are skipped, and broken UTF-8 becomes U+FFFD. A column already
     named `text` is replaced.
     """
-    table = encoded.sparkSession.sparkContext.broadcast(_token_bytes(_parse(definition)))
-
-    def spell(packed: pa.Array) -> pa.Array:
-        data, bounds = flat_bytes(packed)
-        tokens = table.value.take(np.minimum(data.view(TOKEN), len(table.value) - 1))
-        texts = joined(tokens, bounds // TOKEN.itemsize)
-        return pa.array([content.decode(errors="replace") for content in texts.to_pylist()], pa.string())
-
-    return encoded.withColumn(text, sliced_udf(spell, "string")(ids))
+    return encoded.withColumn(text, sliced_udf(_decoding(encoded.sparkSession, definition), "string")(ids))

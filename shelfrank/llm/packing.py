@@ -7,6 +7,7 @@ until whole sequences are asked for. Only the last sequence has any padding.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -16,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfrank.llm.batches import bounds_of
-from shelfrank.llm.tokens import TOKEN, id_literal, token_ids
+from shelfrank.llm.batches import bounds_of, slices
+from shelfrank.llm.tokens import TOKEN, Encode, token_encoder
 from shelfrank.session import settle_as_table
 from shelfrank.sources.schemas import small_frame
 
@@ -27,43 +28,48 @@ END_ID = 2
 _WIDTH = TOKEN.itemsize
 
 
-def _count_along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_and_count(batches: Iterator[pa.RecordBatch], encode: Encode, end: bytes) -> Iterator[pa.RecordBatch]:
     total = 0
     for batch in batches:
-        sizes = pc.binary_length(batch["ids"]).to_numpy().astype(np.int64) // _WIDTH
-        bounds = total + bounds_of(sizes)
-        total = bounds[-1]
-        yield batch.append_column("doc_tokens", pa.array(sizes)).append_column("before", pa.array(bounds[:-1]))
+        labels = batch.drop_columns("text")
+        for texts in slices(batch["text"]):
+            ids = pc.binary_join_element_wise(encode(texts), end, b"")
+            sizes = pc.binary_length(ids).to_numpy().astype(np.int64) // _WIDTH
+            bounds = total + bounds_of(sizes)
+            columns = [*labels[: len(texts)].columns, ids, sizes, bounds[:-1]]
+            yield pa.record_batch(columns, [*labels.schema.names, "ids", "doc_tokens", "before"])
+            labels, total = labels[len(texts) :], bounds[-1]
 
 
-def _with_global_offsets(encoded: DataFrame) -> DataFrame:
-    """Add `doc_tokens` and the `position` of each document's first id in the stream of all.
+def _token_stream(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
+    """Each row's `ids`, their number `doc_tokens`, and the `position` of the first in the stream of all.
 
     A task's counts are stored with its rows, so they agree whichever attempt wrote them. The totals
     that are collected and broadcast are one row per task.
     """
-    parts = encoded.selectExpr("doc_id", "ids", "spark_partition_id() AS part")
-    schema = parts.selectExpr("*", "0L AS doc_tokens", "0L AS before").schema
-    counted = settle_as_table(parts.mapInArrow(_count_along, schema))
+    spark, end = docs.sparkSession, np.array(end_id, TOKEN).tobytes()
+    parts = docs.selectExpr("doc_id", "spark_partition_id() AS part", "string(text)")
+    schema = parts.selectExpr("doc_id", "part", "X'' AS ids", "0L AS doc_tokens", "0L AS before").schema
+    encode_and_count = partial(_encode_and_count, encode=token_encoder(spark, definition), end=end)
+    counted = settle_as_table(parts.mapInArrow(encode_and_count, schema))
     totals = dict(sorted(counted.groupBy("part").sum("doc_tokens").collect()))
     starts = list(zip(totals, accumulate(totals.values(), initial=0)))
-    part_starts = small_frame(encoded.sparkSession, starts, StructType.fromDDL("part int, part_start bigint"))
+    part_starts = small_frame(spark, starts, StructType.fromDDL("part int, part_start bigint"))
     return counted.join(F.broadcast(part_starts), "part").selectExpr("*", "part_start + before AS position")
 
 
-def pack_ids(encoded: DataFrame, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
-    """Pack the `ids` of each `doc_id`, followed by `end_id`, and return one boundary record per piece.
+def pack_documents(docs: DataFrame, definition: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
+    """Pack each whole `text`, encoded by the tokenizer with this JSON `definition` and followed by `end_id`.
 
-    A piece has its `doc_id`, its `start` in the document, its `length`, the `doc_tokens` of the whole
-    document, its `sequence_id`, its `offset` there, and its `ids`. Null ids count as none, leaving
-    just the end id, and a long document runs over as many sequences as it needs. Every row is
-    packed, also a repeated one or one without a `doc_id`. Other columns are ignored, and an empty
-    table gives no pieces. Documents follow each other in the order of the input's partitions.
+    Returns a boundary record per piece: its `doc_id`, its `start` in the document, its `length`, the
+    `doc_tokens` of the whole document, its `sequence_id`, its `offset` there, and its `ids`. A null
+    or empty text is just the end id, and a long one runs over as many sequences as it needs. Every
+    row is packed, also a repeated one or one without a `doc_id`. Other columns are ignored, and an
+    empty table gives no pieces. Documents follow each other in the order of the input's partitions.
     """
-    ended = encoded.selectExpr("doc_id", f"concat(coalesce(ids, X''), {id_literal(end_id)}) AS ids")
     sequences = f"sequence(position DIV {window}, (position + doc_tokens - 1) DIV {window})"
     return (
-        _with_global_offsets(ended)
+        _token_stream(docs, definition, end_id)
         .selectExpr("*", f"explode({sequences}) AS sequence_id")
         .selectExpr("*", f"greatest(sequence_id * {window} - position, 0) AS start")
         .selectExpr("*", f"least((sequence_id + 1) * {window} - position, doc_tokens) - start AS length")
@@ -79,12 +85,6 @@ def pack_ids(encoded: DataFrame, window: int = WINDOW, end_id: int = END_ID) ->
     )
 
 
-def pack_documents(docs: DataFrame, definition: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
-    """`pack_ids` of each whole `text` as the tokenizer with this JSON `definition` encodes it; null is empty."""
-    ids = token_ids(docs.sparkSession, "text", definition)
-    return pack_ids(docs.select("doc_id", ids.alias("ids")), window, end_id)
-
-
 def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
     """Per `sequence_id`: `n_tokens`, the `boundaries` of its pieces in order, and its `ids`.
 
@@ -94,10 +94,10 @@ def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0)
         F.expr("sum(length) AS n_tokens"),
         F.expr("sort_array(collect_list(struct(offset, length, doc_id, start, hex(ids) AS digits))) AS pieces"),
     )
-    slots = f"IF(bit_count(n_tokens) = 1, n_tokens, {window})"
+    slots, pad = f"IF(bit_count(n_tokens) = 1, n_tokens, {window})", np.array(pad_id, TOKEN).tobytes().hex()
     return gathered.selectExpr(
         "sequence_id",
         "n_tokens",
         "transform(pieces, p -> struct(p.offset, p.length, p.doc_id, p.start)) AS boundaries",
-        f"rpad(unhex(array_join(pieces.digits, '')), int({slots} * {_WIDTH}), {id_literal(pad_id)}) AS ids",
+        f"rpad(unhex(array_join(pieces.digits, '')), int({slots} * {_WIDTH}), X'{pad}') AS ids",
     )

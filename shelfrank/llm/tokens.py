@@ -4,24 +4,38 @@ A text's ids travel as one binary of little-endian unsigned 32-bit integers, the
 loaders map into memory. `numpy.frombuffer(ids, TOKEN)` reads it.
 """
 
+import json
 import os
 from collections.abc import Callable
-from itertools import compress, islice
+from itertools import islice
 from pathlib import Path
+from string import digits, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from shelfrank.llm.batches import PerWorker, bounds_of, cut_bytes, joined, sliced_udf, split_words
+from shelfrank.llm.batches import PerWorker, bounds_of, cut_bytes, flat_bytes, joined, sliced_udf, split_words
+from shelfrank.llm.merges import Merges
 
 TOKEN = np.dtype("<u4")
 
-_CACHED_WORDS = 600_000
+# How tokenizers with word ends split a text; white space belongs to no match.
+WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+_CACHED_WORDS = 400_000
 _LONGEST_CACHED = 64
-_WORDS_PER_CALL = 512
-_PROBES = ("It's two  words,\tor 12\n\nlines .", " é x\r\n")
+
+# ASCII without the apostrophe, and Latin, Greek and Cyrillic letters. Normalizing a word of these only
+# lower-cases it, and the pattern splits it around each digit and between letters and other signs.
+_SIMPLE_WORD = "^[!-&(-~À-ÖØ-öø-įı-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
+_SIGN, _DIGIT, _LETTER = range(3)
+_KIND_OF_BYTE = np.full(256, _LETTER, np.uint8)
+_KIND_OF_BYTE[list(punctuation.encode())], _KIND_OF_BYTE[list(digits.encode())] = _SIGN, _DIGIT
+
+Encode = Callable[[pa.Array], pa.Array]
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -35,65 +49,96 @@ def vocabulary_size(definition: str) -> int:
 
 
 class WordCache:
-    """The ids of recently seen words. `encode` gives those of a list of new words, as binaries."""
+    """The ids of a bounded number of words seen before."""
 
-    def __init__(self, encode: Callable[[list[bytes]], pa.Array]):
-        self._encode = encode
+    def __init__(self):
         self._known: dict[bytes, bytes] = {}
 
-    def ids(self, words: pa.Array, bounds: np.ndarray) -> pa.Array:
-        """For each run of `words` between two `bounds`, all its ids."""
-        coded = words.cast(pa.binary()).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        missing = np.equal(ids, None)
-        if new_words := distinct[missing].tolist():
-            ids[missing] = new_ids = self._encode(new_words).to_numpy(zero_copy_only=False)
-            self._remember(new_words, new_ids)
-        return joined(pa.array(ids, pa.large_binary()).take(coded.indices), bounds)
-
-    def _remember(self, words: list[bytes], ids: np.ndarray) -> None:
-        if len(self._known) > _CACHED_WORDS:
-            # Frequent words are met first, so it is the latest entries that make room.
-            for word in list(islice(reversed(self._known), len(self._known) - _CACHED_WORDS * 3 // 4)):
-                del self._known[word]
-        self._known.update(compress(zip(words, ids), (len(word) <= _LONGEST_CACHED for word in words)))
+    def ids(self, words: pa.Array, bounds: np.ndarray, encode: Encode) -> pa.Array:
+        """For each run of `words` between two `bounds`, all its ids; `encode` gives those of each new word."""
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self._known.get, distinct)), pa.binary())
+        if ids.null_count:
+            missing = ids.is_null().to_numpy(zero_copy_only=False)
+            new_words = coded.dictionary.filter(missing)
+            new_ids, short = encode(new_words), pc.binary_length(new_words).to_numpy() <= _LONGEST_CACHED
+            self._make_room()
+            self._known.update(zip(distinct[missing][short], new_ids.filter(short).to_numpy(zero_copy_only=False)))
+            ids = pc.replace_with_mask(ids, missing, new_ids)
+        return joined(ids.take(coded.indices), bounds)
+
+    def _make_room(self) -> None:
+        """Frequent words are met first, so it is the latest entries that go."""
+        for word in list(islice(reversed(self._known), max(len(self._known) - _CACHED_WORDS, 0))):
+            del self._known[word]
+
+
+def _has_word_ends(settings: dict) -> bool:
+    """Whether this is a lower-casing BPE with word ends, for which each word can be encoded alone."""
+    model, added = settings["model"], settings["added_tokens"]
+    normalizers = (settings["normalizer"] or {}).get("normalizers", [])
+    splitters = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
+    expected = [
+        {"type": "NFC"},
+        {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+        {"type": "Lowercase"},
+        {"type": "Split", "pattern": {"Regex": WORD_END_PATTERN}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ]
+    return (
+        (model["type"], [*normalizers, *splitters]) == ("BPE", expected)
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
+        and not any(token["normalized"] or " " in token["content"] for token in added)
+    )
 
 
 class _Encoder:
-    """Encodes word by word if the tokenizer drops white space, and whole texts if it does not."""
+    """Gives the ids of the tokenizers library, several times faster where words can be encoded alone."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(self._encode_words)
-        self._by_word = all(self._whole(text) == b"".join(map(self._whole, text.split())) for text in _PROBES)
+        settings = json.loads(definition)
+        self._merges = Merges(settings["model"]) if _has_word_ends(settings) else None
+        self._added = [token["content"] for token in settings["added_tokens"]]
+        self._cache = WordCache()
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if self._by_word:
-            return self._cache.ids(*split_words(texts))
-        return pa.array(map(self._whole, texts.fill_null("").to_pylist()), pa.binary())
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN).tobytes()
-
-    def _encode_words(self, words: list[bytes]) -> pa.Array:
-        ids, sizes = [], []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode(errors="replace") for word in words[start : start + _WORDS_PER_CALL]]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, TOKEN))
-            sizes.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-        return cut_bytes(np.concatenate(ids), bounds_of(np.concatenate(sizes)) * TOKEN.itemsize)
-
-
-def token_ids(spark: SparkSession, text: Column | str, definition: str) -> Column:
-    """The ids that the tokenizer with this JSON `definition` gives each whole text; null counts as empty."""
+        if self._merges:
+            return self._cache.ids(*split_words(texts), self._encode_words)
+        return self._by_library(texts.fill_null(""))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        plain = pc.match_substring_regex(words, _SIMPLE_WORD).to_numpy(zero_copy_only=False)
+        for content in self._added:
+            plain &= ~pc.match_substring(words, content).to_numpy(zero_copy_only=False)
+        both = pa.concat_arrays([self._by_merges(words.filter(plain)), self._by_library(words.filter(~plain))])
+        return both.take(np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1)
+
+    def _by_library(self, texts: pa.Array) -> pa.Array:
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array([np.array(encoding.ids, TOKEN).tobytes() for encoding in encodings], pa.binary())
+
+    def _by_merges(self, words: pa.Array) -> pa.Array:
+        data, word_bounds = flat_bytes(pc.utf8_lower(words))
+        kinds = _KIND_OF_BYTE[data]
+        is_cut = np.append((kinds != np.roll(kinds, 1)) | (kinds == _DIGIT), True)
+        is_cut[word_bounds] = True
+        tokens, bounds = self._merges.encode(data, np.flatnonzero(is_cut))
+        return cut_bytes(tokens.astype(TOKEN), bounds[bounds_of(is_cut)[word_bounds]] * TOKEN.itemsize)
+
+
+def token_encoder(spark: SparkSession, definition: str) -> Encode:
+    """A function for tasks: the ids that the tokenizer with this JSON `definition` gives each whole text.
+
+    Null counts as empty, and no special tokens are added.
+    """
     encoder = PerWorker(spark, _Encoder, definition)
-    return sliced_udf(lambda texts: encoder.get().encode(texts), "binary")(text)
+    return lambda texts: encoder.get().encode(texts)
 
 
-def id_literal(token_id: int) -> str:
-    """SQL for the binary of one id."""
-    return f"X'{np.array(token_id, TOKEN).tobytes().hex()}'"
+def token_ids(spark: SparkSession, text: Column | str, definition: str) -> Column:
+    """`token_encoder` as a column function."""
+    return sliced_udf(token_encoder(spark, definition), "binary")(text)
