@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.sql import exprs
 from shelfrank.llm.batches import bounds_of, sliced_udf, slices, split_words, sums_between
 from shelfrank.llm.documents import keyed_texts
-from shelfrank.operators.joins import salted_join
-from shelfrank.session import settle
+from shelfrank.session import settle_as_table
 
 BROADCAST_WORDS = 500_000
 
@@ -58,7 +57,7 @@ def unigram_scores(docs: DataFrame, training: DataFrame, broadcast_words: int =
     a repeated row is one document but trains each time, other columns are ignored, and without
     training rows every score is 0. `broadcast_words` changes the plan and never the result.
     """
-    counts = settle(word_counts(training))
+    counts = settle_as_table(word_counts(training))
     totals = exprs("count(*)", "coalesce(sum(count), 0)", f"coalesce(sum(count) FILTER (WHERE word = '{_END}'), 0)")
     distinct, tokens, ends = counts.agg(*totals).first()
     short = counts.where(f"octet_length(word) <= {_LONGEST_BROADCAST}")
@@ -66,18 +65,23 @@ def unigram_scores(docs: DataFrame, training: DataFrame, broadcast_words: int =
 
     returns = "struct<n_words: bigint, log_counts: double, rare_words: array<string>>"
     look_up = sliced_udf(lambda texts: _look_up(texts, frequent.value), returns, _SLICE_BYTES)
-    found = keyed_texts(docs).select("doc", look_up("text").alias("found")).select("doc", "found.*")
-    documents = settle(found.dropDuplicates(["doc"]))
+    found = keyed_texts(docs).select("doc", look_up("text").alias("found"))
+    documents = settle_as_table(
+        found.selectExpr("doc", "found.*", "size(found.rare_words) AS n_rare", "monotonically_increasing_id() AS row")
+    )
+    # No word that is frequent in training is left, and both sides come from a shuffle, so any other is split.
     rare = (
-        salted_join(documents.selectExpr("doc", "explode(rare_words) AS word"), counts, "word", "doc")
-        .groupBy("doc")
+        documents.selectExpr("row", "explode(rare_words) AS word")
+        .join(counts, "word")
+        .groupBy("row")
         .agg(*exprs("count(*) AS rare_known", "sum(log10(count + 1)) AS rare_logs"))
     )
     numerators = f"log_counts + coalesce(rare_logs, 0) + log10({ends + 1}D)"
-    return documents.join(rare, "doc", "left").selectExpr(
+    scores = documents.join(rare, "row", "left").selectExpr(
         "doc",
         "n_words + 1 AS n_tokens",
-        f"n_words - size(rare_words) + coalesce(rare_known, 0) + {int(ends > 0)} AS n_known",
+        f"n_words - n_rare + coalesce(rare_known, 0) + {int(ends > 0)} AS n_known",
         f"{tokens}L AS train_tokens",
         f"{numerators} - (n_words + 1) * log10({tokens + distinct + 1}D) AS base_score",
     )
+    return scores.dropDuplicates(["doc"])

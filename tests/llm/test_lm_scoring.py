@@ -74,6 +74,11 @@ def test_gradient_matches_finite_differences(name):
     assert slope == pytest.approx((likelihood(1e-6) - likelihood(-1e-6)) / 2e-6, rel=1e-4)
 
 
+def test_single_precision_agrees_with_double():
+    single = Network(Weights(*(part.astype(np.float32) for part in WEIGHTS)), VOCABULARY.prior)
+    assert np.log10(single.probabilities(WINDOWS)) == pytest.approx(np.log10(NETWORK.probabilities(WINDOWS)), abs=2e-3)
+
+
 def test_overlapping_windows_score_each_token_once(spark):
     def one_by_one(ids):
         tokens, total = [*(ids or []), 5000], 0.0
