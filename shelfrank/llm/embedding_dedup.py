@@ -21,7 +21,7 @@ from shelfrank.llm.batches import scramble
 from shelfrank.llm.tiles import TILE_ROWS, compare_in_tiles
 from shelfrank.operators.components import connected_components
 from shelfrank.operators.joins import salted_join, with_group_totals
-from shelfrank.session import settle
+from shelfrank.session import settle_as_table
 
 THRESHOLD = 0.9
 RECALL = 0.99
@@ -29,9 +29,7 @@ RECALL = 0.99
 _BUCKET_ROWS = 128
 _TABLES_PER_PASS = 32
 _ROWS_HASHED_AT_ONCE = 2048
-_USABLE = (
-    "coalesce(exists(embedding, x -> x <> 0) AND forall(embedding, x -> abs(x) < double('Infinity')), false)"
-)
+_USABLE = "coalesce(exists(embedding, x -> x <> 0) AND forall(embedding, x -> abs(x) < double('Infinity')), false)"
 
 
 def collision_probability(distance: float, width: float) -> float:
@@ -134,10 +132,10 @@ def _search(distinct: DataFrame, family: HashFamily, tables: range, threshold: f
         partial(_entries, family=family, tables=tables), "node bigint, table bigint, bucket bigint"
     )
     totals = [f"ceil(count(*) / {tile_rows}) AS partners", "count(*) AS size"]
-    members = with_group_totals(settle(hashed), ["bucket"], "node", totals, having="size > 1")
+    members = with_group_totals(settle_as_table(hashed), ["bucket"], "node", totals, having="size > 1")
     blocks = members.selectExpr("* EXCEPT (size)", "pmod(hash(node), partners) AS block").join(distinct, "node")
     compare = partial(_tile_links, family=family, threshold=threshold)
-    return settle(compare_in_tiles(blocks, compare, "node bigint, links bigint, anchor bigint"))
+    return settle_as_table(compare_in_tiles(blocks, compare, "node bigint, links bigint, anchor bigint"))
 
 
 def embedding_duplicates(
@@ -152,9 +150,9 @@ def embedding_duplicates(
     only if it has no other. Other columns are ignored, and an empty table gives no rows.
     """
     given = embeddings.select("vec_id", "embedding").distinct()
-    vectors = settle(given.selectExpr("*", "monotonically_increasing_id() AS row", f"{_USABLE} AS usable"))
+    vectors = settle_as_table(given.selectExpr("*", "monotonically_increasing_id() AS row", f"{_USABLE} AS usable"))
     totals = ["min(row) AS node", "count(*) AS copies"]
-    usable = settle(with_group_totals(vectors.where("usable"), ["embedding"], "row", totals))
+    usable = settle_as_table(with_group_totals(vectors.where("usable"), ["embedding"], "row", totals))
     distinct = usable.where("row = node").select("node", "embedding", "copies")
 
     family = HashFamily.plan(distinct.count(), threshold, recall)
@@ -167,6 +165,6 @@ def embedding_duplicates(
     members = salted_join(usable.drop("embedding"), linked, "node", "row", "left").selectExpr(
         "vec_id", "row", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(root, node) AS root"
     )
-    named = with_group_totals(settle(members), ["root"], "row", ["min(vec_id) AS component_id"])
+    named = with_group_totals(settle_as_table(members), ["root"], "row", ["min(vec_id) AS component_id"])
     alone = vectors.where("NOT usable").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return named.select(alone.columns).union(alone).selectExpr("*", "vec_id <=> component_id AS kept")
