@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfrank.functions.sql import exprs
-from shelfrank.llm.batches import bounds_of, places_within, slices, sums_between
+from shelfrank.llm.batches import bounds_of, cut_bytes, flat_bytes, places_within, slices, sums_between
 from shelfrank.llm.documents import keep_once, keyed_texts
 from shelfrank.operators.joins import broadcast_if_small, lane_count, with_group_totals
 from shelfrank.session import settle
@@ -55,21 +55,33 @@ def _shifted_hashes(batches: Iterator[pa.RecordBatch], modulus: int) -> Iterator
         yield batch.drop_columns("chunk").append_column("term_0", terms_0).append_column("term_1", terms_1)
 
 
+def _cut(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data, bounds = flat_bytes(batch["text"])
+        counts = np.maximum(-(-np.diff(bounds) // chunk_bytes), 1)
+        rows, starts = np.repeat(np.arange(len(batch)), counts), places_within(counts) * chunk_bytes
+        chunks = cut_bytes(data, np.append(bounds[rows] + starts, len(data)))
+        others = batch.drop_columns("text").take(rows)
+        yield others.append_column("start", pa.array(starts)).append_column("chunk", chunks)
+
+
+def _as_one_chunk(texts: DataFrame) -> DataFrame:
+    return texts.selectExpr("* EXCEPT (text)", "0L AS start", "binary(text) AS chunk")
+
+
 def _chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
-    """`text` replaced by `n_bytes` and a row for each `chunk` with its `start`; an empty text has one."""
-    starts = f"sequence(0L, greatest(n_bytes - 1, 0), {chunk_bytes})"
-    return (
-        texts.selectExpr("* EXCEPT (text)", "bigint(octet_length(text)) AS n_bytes", "binary(text) AS bytes")
-        .selectExpr("*", f"explode({starts}) AS start")
-        .selectExpr("* EXCEPT (bytes)", f"substring(bytes, int(start) + 1, {chunk_bytes}) AS chunk")
-    )
+    """`text` replaced by a row for each `chunk` with its `start`; an empty text has one.
+
+    Cutting with `explode` and `substring` would copy the whole text once per chunk.
+    """
+    return texts.mapInArrow(partial(_cut, chunk_bytes=chunk_bytes), _as_one_chunk(texts).schema)
 
 
 def fingerprints(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, modulus: int = PRIME) -> DataFrame:
     """Per document: `doc`, `n_rows`, `n_bytes`, `hash_0` and `hash_1`, which `chunk_bytes` does not change."""
-    texts = keyed_texts(docs)
-    short = _chunks(texts.where(f"octet_length(text) <= {chunk_bytes}"), chunk_bytes)
-    long = _chunks(texts.where(f"octet_length(text) > {chunk_bytes}"), chunk_bytes).repartition("doc", "start")
+    texts = keyed_texts(docs).selectExpr("*", "bigint(octet_length(text)) AS n_bytes")
+    short = _as_one_chunk(texts.where(f"n_bytes <= {chunk_bytes}"))
+    long = _chunks(texts.where(f"n_bytes > {chunk_bytes}"), chunk_bytes).repartition("doc", "start")
     schema = short.selectExpr("* EXCEPT (chunk)", "0L AS term_0", "0L AS term_1").schema
     sums = (f"sum(term_{index}) % {modulus} AS hash_{index}" for index in range(len(BASES)))
     return (
@@ -90,11 +102,11 @@ def _impostors(texts: DataFrame, groups: DataFrame, chunk_bytes: int) -> DataFra
     """
     lanes = f"least(ceil(group_size / {_COPIES_PER_LANE}), {lane_count(groups)}) AS lanes"
     suspects = broadcast_if_small(groups.where("group_size > 1").selectExpr("doc", "leader", lanes))
-    chunks = _chunks(texts.join(suspects, "doc"), chunk_bytes)
-    expected = chunks.where("doc = leader").selectExpr(
+    again = texts.join(suspects, "doc")
+    expected = _chunks(again.where("doc = leader"), chunk_bytes).selectExpr(
         "leader", "start", "explode(sequence(0, lanes - 1)) AS lane", "chunk AS expected"
     )
-    members = chunks.where("doc <> leader").selectExpr("*", "pmod(xxhash64(doc), lanes) AS lane")
+    members = _chunks(again.where("doc <> leader"), chunk_bytes).selectExpr("*", "pmod(xxhash64(doc), lanes) AS lane")
     compared = members.join(expected.hint("merge"), ["leader", "start", "lane"])
     return compared.where("chunk <> expected").select("doc").distinct()
 

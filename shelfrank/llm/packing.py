@@ -67,7 +67,8 @@ def pack_documents(docs: DataFrame, definition: str, window: int = WINDOW, end_i
     row is packed, also a repeated one or one without a `doc_id`. Other columns are ignored, and an
     empty table gives no pieces. Documents follow each other in the order of the input's partitions.
     """
-    sequences = f"sequence(position DIV {window}, (position + doc_tokens - 1) DIV {window})"
+    # Naming `ids` here makes the generated code load them once per document, and not once per piece.
+    sequences = f"sequence(position DIV {window}, (position + length(ids) DIV {_WIDTH} - 1) DIV {window})"
     return (
         _token_stream(docs, definition, end_id)
         .selectExpr("*", f"explode({sequences}) AS sequence_id")
