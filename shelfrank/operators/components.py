@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.operators.joins import counted_join
 from shelfrank.session import settle_as_table
 
 
@@ -22,22 +23,22 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Randomized contraction (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour
     with the least hash, which shrinks any graph, chains included, by a constant factor per step.
-    The steps repeat until no link is left, and the merges are then followed back. Every join is
-    between stored tables, which lets adaptive execution split the links of a hub over many tasks.
+    The steps repeat until no link is left, and the merges are then followed back.
     """
     # Tables tell Spark their true size. A checkpoint would inherit an estimate whose digits triple with each step.
     links, merges = settle_as_table(links.select("a", "b")), []
     while not links.isEmpty():
-        merges.append(leaders := settle_as_table(_leaders(links, len(merges))))
+        leaders = settle_as_table(_leaders(links, len(merges)))
+        merges.append((leaders, nodes := leaders.count()))
+        for end, other in ("ab", "ba"):
+            links = counted_join(links, leaders.toDF(end, f"leader_{end}"), nodes, end, other)
         links = settle_as_table(
-            links.join(leaders.toDF("a", "leader_a"), "a")
-            .join(leaders.toDF("b", "leader_b"), "b")
-            .where("leader_a <> leader_b")
+            links.where("leader_a <> leader_b")
             .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
             .distinct()
         )
-    roots = merges.pop() if merges else links
-    for leaders in reversed(merges):
-        merged = leaders.join(roots.toDF("leader", "root"), "leader", "left")
-        roots = merged.selectExpr("node", "coalesce(root, leader) AS root")
+    roots, rooted = merges.pop() if merges else (links, 0)
+    for leaders, nodes in reversed(merges):
+        merged = counted_join(leaders, roots.toDF("leader", "root"), rooted, "leader", "node", "left")
+        roots, rooted = merged.selectExpr("node", "coalesce(root, leader) AS root"), nodes
     return roots.toDF("node", "root")

@@ -70,3 +70,12 @@ def salted_join(
     """
     needed = _in_lanes(rows if keys is None else keys, spread_by).groupBy(on).agg(F.expr(_LANES_USED))
     return _in_lanes(rows, spread_by).join(_per_lane(needed.join(lookup, on)), [on, "_lane"], how).drop("_lane")
+
+
+def counted_join(
+    rows: DataFrame, lookup: DataFrame, lookup_rows: int, on: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """A join that no hot key can skew: by broadcast if the lookup has few rows, and salted otherwise."""
+    if lookup_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), on, how)
+    return salted_join(rows, lookup, on, spread_by, how)

@@ -79,7 +79,8 @@ def test_product_families(spark, tables):
     assert_rows(market.product_families(spark, tables), _families(rows))
 
 
-def test_families_contract_a_long_chain_and_a_hub(spark, spread_out):
+def test_families_contract_a_long_chain_and_a_hub_without_broadcasts(spark, spread_out, monkeypatch):
+    monkeypatch.setattr("shelfrank.operators.joins.MAX_BROADCAST_ROWS", 0)
     chain = [(f"c{step:03}", f"page{step // 2}", f"photo{(step + 1) // 2}", 1.0 + step) for step in range(60)]
     hub = [(f"h{spoke}", f"own{spoke}", "placeholder", None) for spoke in range(30)]
     listings = small_frame(
