@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.sql import exprs
-from shelfrank.llm.batches import bounds_of, sliced_udf, slices, split_words, sums_between
+from shelfrank.llm.batches import BATCH_BYTES, bounds_of, sliced_udf, slices, split_words, sums_between
 from shelfrank.llm.documents import keyed_texts
+from shelfrank.operators.joins import salted_join
 from shelfrank.session import settle_as_table
 
 BROADCAST_WORDS = 500_000
 
 _LONGEST_BROADCAST = 40
-_SLICE_BYTES = 8 * 2**20
 
 # The end of a text is counted under the one spelling that no word has.
 _END = ""
@@ -29,7 +29,7 @@ _END = ""
 def _slice_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.record_batch([[_END], [len(batch)]], ["word", "count"])
-        for texts in slices(batch["text"], _SLICE_BYTES):
+        for texts in slices(batch["text"], BATCH_BYTES):
             yield pa.record_batch(split_words(pc.ascii_lower(texts))[0].value_counts().flatten(), ["word", "count"])
 
 
@@ -64,15 +64,13 @@ def unigram_scores(docs: DataFrame, training: DataFrame, broadcast_words: int =
     frequent = docs.sparkSession.sparkContext.broadcast(short.orderBy(F.desc("count")).limit(broadcast_words).toArrow())
 
     returns = "struct<n_words: bigint, log_counts: double, rare_words: array<string>>"
-    look_up = sliced_udf(lambda texts: _look_up(texts, frequent.value), returns, _SLICE_BYTES)
+    look_up = sliced_udf(lambda texts: _look_up(texts, frequent.value), returns, BATCH_BYTES)
     found = keyed_texts(docs).select("doc", look_up("text").alias("found"))
     documents = settle_as_table(
         found.selectExpr("doc", "found.*", "size(found.rare_words) AS n_rare", "monotonically_increasing_id() AS row")
     )
-    # No word that is frequent in training is left, and both sides come from a shuffle, so any other is split.
     rare = (
-        documents.selectExpr("row", "explode(rare_words) AS word")
-        .join(counts, "word")
+        salted_join(documents.selectExpr("row", "explode(rare_words) AS word"), counts, "word", "row")
         .groupBy("row")
         .agg(*exprs("count(*) AS rare_known", "sum(log10(count + 1)) AS rare_logs"))
     )
