@@ -29,13 +29,14 @@ from shelfrank.llm.batches import cut_bytes, flat_bytes, sliced_udf
 from shelfrank.llm.documents import keep_once, keyed_texts
 from shelfrank.llm.tiles import TILE_ROWS, compare_in_tiles
 from shelfrank.operators.components import connected_components
-from shelfrank.operators.joins import broadcast_if_small, salted_join, with_group_totals
-from shelfrank.session import settle
+from shelfrank.operators.joins import broadcast_if_few, salted_join, with_group_totals
+from shelfrank.session import settle_as_table
 
 _SIGNING_BYTES = 2**20
 _TEXTS_SIGNED_AT_ONCE = 48
 _FIRST_PARTNERS = 8
 _ROWS_COMPARED_AT_ONCE = 16
+_PAIRS = "a bigint, b bigint, class_a bigint, class_b bigint, more boolean"
 
 
 @dataclass(frozen=True)
@@ -87,13 +88,15 @@ def _shared_buckets(bags: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (`a`, `b`) whose multisets overlap enough."""
-    with_b = salted_join(pairs, shingles.toDF("b", "of_b"), "b", "a")
-    with_both = salted_join(with_b, shingles.toDF("a", "of_a"), "a", "b", keys=pairs)
+    """The stored `pairs` whose multisets overlap enough. Hubs are the smaller end, `a`, which is salted."""
+    ends = broadcast_if_few(pairs.selectExpr("explode(array(a, b)) AS node"))
+    needed = shingles.join(ends, "node", "left_semi")
+    with_b = pairs.join(needed.toDF("b", "of_b"), "b")
+    with_both = salted_join(with_b, needed.toDF("a", "of_a"), "a", "b", keys=pairs)
     return (
         with_both.selectExpr("*", "size(array_intersect(of_a, of_b)) AS shared", "size(of_a) + size(of_b) AS total")
         .where(f"shared / (total - shared) >= {threshold}D")
-        .select("a", "b")
+        .select(pairs.columns)
     )
 
 
@@ -110,8 +113,9 @@ def _likely_pairs(tile: pa.RecordBatch, left: slice, right: slice, similarity: S
         likely &= classes[some, None] != classes[right]
         best = np.argsort(np.where(likely, -agreement, 1), axis=1, kind="stable")[:, :partners]
         rows, places = np.nonzero(np.take_along_axis(likely, best, axis=1))
-        ends = np.sort([nodes[some][rows], nodes[right][best[rows, places]]], axis=0)
-        found.append((*ends, (likely.sum(axis=1) > partners)[rows]))
+        ends = np.array([right.start + best[rows, places], start + rows])
+        ends = np.take_along_axis(ends, nodes[ends].argsort(axis=0), axis=0)
+        found.append((*nodes[ends], *classes[ends], (likely.sum(axis=1) > partners)[rows]))
     return tuple(map(np.concatenate, zip(*found)))
 
 
@@ -139,7 +143,7 @@ def _thinned(mixed: DataFrame, shingles: DataFrame, threshold: float, tile_rows:
     uses = crowd.selectExpr("node", "class", "size(shingles) AS weight", "explode(shingles) AS shingle")
     common = with_group_totals(uses, ["shingle"], "node", ["min(class) < max(class) AS common"], having="common")
     able = common.groupBy("node", "weight").count().where(f"count / weight >= {threshold}D")
-    left_over = _mixed_buckets(settle(crowded.join(able, "node", "left_semi")))
+    left_over = _mixed_buckets(settle_as_table(crowded.join(able, "node", "left_semi")))
     return mixed.where(f"others <= {tile_rows}").unionByName(left_over)
 
 
@@ -155,30 +159,33 @@ def _in_blocks(mixed: DataFrame, tile_rows: int) -> DataFrame:
     )
 
 
-def _roots(texts: DataFrame, bags: DataFrame, similarity: Similarity, tile_rows: int) -> DataFrame:
-    """Each linked `node` of the distinct `bags` with the `root` of its class."""
-    members = settle(_shared_buckets(bags, similarity))
-    candidates = settle(bags.join(broadcast_if_small(members.select("node").distinct()), "node"))
+def _classes(texts: DataFrame, bags: DataFrame, similarity: Similarity, tile_rows: int) -> DataFrame:
+    """Each `node` of the distinct `bags` that shares a bucket, with its `class`."""
+    members = settle_as_table(_shared_buckets(bags, similarity))
+    candidates = broadcast_if_few(settle_as_table(bags.select("doc", "node").join(members, "node", "left_semi")))
     occurrences = sliced_udf(partial(_occurrences, similarity=similarity), "array<bigint>")
-    wanted = texts.join(broadcast_if_small(candidates.select("doc", "node")), "doc").dropDuplicates(["node"])
-    shingles = settle(wanted.select("node", occurrences("text").alias("shingles")))
+    wanted = texts.join(candidates, "doc").dropDuplicates(["node"])
+    shingles = settle_as_table(wanted.select("node", occurrences("text").alias("shingles")))
 
-    stars = members.where("node <> hub").groupBy(F.col("node").alias("b")).agg(F.expr("mode(hub, true) AS a"))
-    roots = settle(connected_components(_verified(stars, shingles, similarity.threshold)))
+    def merged(classed: DataFrame, links: DataFrame) -> DataFrame:
+        renamed = classed.join(connected_components(links).toDF("class", "root"), "class", "left")
+        return settle_as_table(renamed.selectExpr("bucket", "node", "coalesce(root, class) AS class"))
+
+    hubs = members.where("node <> hub").groupBy("node").agg(*exprs("mode(hub, true) AS hub", "count(*) AS buckets"))
+    stars = hubs.where("buckets > 1").selectExpr("hub AS a", "node AS b")
+    alone = members.selectExpr("bucket", "node", "node AS class")
+    classed = merged(alone, _verified(settle_as_table(stars), shingles, similarity.threshold))
     # Trying the best partners first lets most classes merge before all remaining pairs are tried.
     for partners in (_FIRST_PARTNERS, np.iinfo(np.int32).max):
-        classed = members.join(roots, "node", "left").selectExpr("bucket", "node", "coalesce(root, node) AS class")
-        mixed = _thinned(settle(_mixed_buckets(settle(classed))), shingles, similarity.threshold, tile_rows)
-        blocks = _in_blocks(mixed, tile_rows).join(candidates.select("node", "weight", "signature"), "node")
-        compare = partial(_likely_pairs, similarity=similarity, partners=partners)
-        proposed = compare_in_tiles(blocks, compare, "a bigint, b bigint, more boolean")
-        pairs = settle(proposed.groupBy("a", "b").agg(F.expr("max(more) AS more")))
-        links = settle(_verified(pairs, shingles, similarity.threshold))
-        if not links.isEmpty():
-            roots = settle(connected_components(links.union(roots.select("root", "node"))))
+        mixed = _thinned(settle_as_table(_mixed_buckets(classed)), shingles, similarity.threshold, tile_rows)
+        blocks = _in_blocks(mixed, tile_rows).join(bags.drop("doc"), "node")
+        proposed = compare_in_tiles(blocks, partial(_likely_pairs, similarity=similarity, partners=partners), _PAIRS)
+        pairs = settle_as_table(proposed.groupBy("a", "b", "class_a", "class_b").agg(F.expr("max(more) AS more")))
+        links = _verified(pairs, shingles, similarity.threshold)
+        classed = merged(classed, links.selectExpr("class_a AS a", "class_b AS b"))
         if pairs.where("more").isEmpty():
             break
-    return roots
+    return classed.groupBy("node").agg(F.expr("min(class) AS class"))
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -194,13 +201,13 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), tile
     returns = "struct<bag: binary, weight: bigint, signature: binary>"
     sign = sliced_udf(partial(_sign, similarity=similarity), returns, _SIGNING_BYTES)
     signed = texts.select("doc", sign("text").alias("signed"))
-    rows = settle(signed.selectExpr("doc", "signed.*", "monotonically_increasing_id() AS node"))
+    rows = settle_as_table(signed.selectExpr("doc", "signed.*", "monotonically_increasing_id() AS node"))
     firsts = rows.groupBy("bag").agg(F.expr("min(struct(node, doc, weight, signature)) AS first"))
-    roots = _roots(texts, settle(firsts.select("first.*")), similarity, tile_rows)
+    classes = _classes(texts, settle_as_table(firsts.select("first.*")), similarity, tile_rows)
 
     documents = rows.groupBy("doc", "bag").agg(*exprs("min(node) AS node", "count(*) AS n_rows"))
-    rooted = settle(documents.join(roots, "node", "left"))
-    classed = settle(with_group_totals(rooted, ["bag"], "doc", ["coalesce(min(root), min(node)) AS class"]))
+    linked = settle_as_table(documents.join(classes.toDF("node", "found"), "node", "left"))
+    classed = settle_as_table(with_group_totals(linked, ["bag"], "doc", ["coalesce(min(found), min(node)) AS class"]))
     return with_group_totals(classed, ["class"], "doc", ["min(doc) AS first", "count(*) AS class_size"]).selectExpr(
         "doc.doc_id", "first.doc_id AS class_id", "class_size", "doc = first AS kept", "n_rows", "doc"
     )
