@@ -2,8 +2,8 @@
 
 Subword counts over all training tokens give the model its prior and its symbols: frequent subwords
 have a symbol to themselves, and rare ones share one, whose probability they divide by their counts.
-The weights are trained by local Adam steps in every task and averaged between phases. For scoring,
-windows overlap by half, so each token is predicted once, from the 17 to 32 tokens before it.
+The weights are trained in one pass over all texts, by local Adam steps in every task, and averaged
+between phases. Windows overlap by half, so each token is predicted once, from the 17 to 32 before it.
 """
 
 from collections.abc import Iterator
@@ -12,32 +12,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.attention import BLANK, CONTEXT, STRIDE, SYMBOLS, WINDOW, Network, Weights
-from shelfrank.llm.batches import (
-    bounds_of,
-    cut_bytes,
-    flat_bytes,
-    places_within,
-    scramble,
-    sliced_udf,
-    slices,
-    sums_between,
-)
+from shelfrank.llm.batches import BATCH_BYTES, bounds_of, flat_bytes, places_within, sliced_udf, slices, sums_between
 from shelfrank.llm.tokens import TOKEN
-from shelfrank.session import settle
-
-WINDOW_STEP = 16
 
 _SHARED_SYMBOLS = 256
 _SYMBOL = np.dtype("<u2")
 _WINDOWS_AT_ONCE = 256
-_STEPS_WANTED = 100
+_LEAST_STEPS, _LEAST_WINDOWS = 50, 4
 
-# Each phase's end as a share of the training windows, and its learning rate. The first phases are
+# Each phase's end as a share of the training texts, and its learning rate. The first phases are
 # short, so that the tasks agree on the meaning of the mixture's parts before they drift apart.
 _PHASES = ((0.06, 0.02), (0.2, 0.02), (0.5, 0.01), (1.0, 0.005))
 
@@ -91,37 +78,29 @@ def _subword_counts(batches: Iterator[pa.RecordBatch], end_id: int) -> Iterator[
     yield pa.record_batch([np.flatnonzero(counts), counts[counts > 0]], ["id", "count"])
 
 
-def _lessons(batches: Iterator[pa.RecordBatch], symbols: np.ndarray, step: int) -> Iterator[pa.RecordBatch]:
-    """Every `step`-th window of every text, from a start that its content picks, with a `lot` in [0, 1)."""
+def _minibatches(batches: Iterator[pa.RecordBatch], symbols: np.ndarray) -> Iterator[np.ndarray]:
+    """Every window of every text once, shuffled among the texts that arrive together."""
+    random = np.random.default_rng(0)
     for batch in batches:
-        for packed in slices(batch["ids"]):
+        for packed in slices(batch["ids"], BATCH_BYTES):
             ids, bounds = _with_ends(packed, len(symbols) - 1)
-            windows, counts = _windows(symbols[ids], bounds)
-            seeds = np.array([xxhash.xxh32_intdigest(ids[start:end]) for start, end in zip(bounds, bounds[1:])])
-            numbers = places_within(counts)
-            chosen = numbers % step == np.repeat(seeds % np.minimum(counts, step), counts)
-            lots = (scramble((np.repeat(seeds, counts) + numbers)[chosen].view(np.uint64)) >> np.uint64(11)) / 2**53
-            cuts = np.arange(len(lots) + 1) * WINDOW * _SYMBOL.itemsize
-            yield pa.record_batch([lots, cut_bytes(windows[chosen], cuts)], ["lot", "symbols"])
-
-
-def _local_steps(
-    batches: Iterator[pa.RecordBatch], model: LanguageModel, rate: float, batch_size: int
-) -> Iterator[pa.RecordBatch]:
-    """Adam on this task's windows; reports each parameter with the number of windows behind it."""
-    values = model.weights.flat()
+            windows = _windows(symbols[ids], bounds)[0]
+            size = np.clip(len(windows) // _LEAST_STEPS, _LEAST_WINDOWS, _WINDOWS_AT_ONCE)
+            order = random.permutation(len(windows))
+            yield from (windows[order[start : start + size]] for start in range(0, len(order), size))
+
+
+def _local_steps(batches: Iterator[pa.RecordBatch], model: LanguageModel, rate: float) -> Iterator[pa.RecordBatch]:
+    """Adam on this task's texts; reports each parameter with the number of windows behind it."""
+    values, seen = model.weights.flat(), 0
     weights, mean, square = model.weights.shaped(values), np.zeros_like(values), np.zeros_like(values)
-    steps = seen = 0
-    for batch in batches:
-        windows = flat_bytes(batch["symbols"])[0].view(_SYMBOL).reshape(-1, WINDOW)
+    for step, windows in enumerate(_minibatches(batches, model.vocabulary.symbols), start=1):
         seen += len(windows)
-        for some in np.array_split(windows, -(-len(windows) // batch_size)):
-            steps += 1
-            gradient = Network(weights, model.vocabulary.prior).gradient(some).flat().astype(np.float32)
-            mean += (gradient - mean) * max(0.1, 1 / steps)
-            square += (gradient * gradient - square) * max(0.01, 1 / steps)
-            # Gradients are sums over tokens, so this large epsilon damps only the symbols that were hardly seen.
-            values += rate * mean / (np.sqrt(square) + 0.01)
+        gradient = Network(weights, model.vocabulary.prior).gradient(windows).flat().astype(np.float32)
+        mean += (gradient - mean) * max(0.1, 1 / step)
+        square += (gradient * gradient - square) * max(0.01, 1 / step)
+        # Gradients are sums over tokens, so this large epsilon damps only the symbols that were hardly seen.
+        values += rate * mean / (np.sqrt(square) + 0.01)
     if seen:
         yield pa.record_batch([np.arange(len(values)), values, np.full(len(values), seen)], ["place", "value", "seen"])
 
@@ -133,28 +112,21 @@ def _scattered(rows: DataFrame, into: np.ndarray) -> np.ndarray:
     return into
 
 
-def train_model(training: DataFrame, vocabulary_size: int, window_step: int = WINDOW_STEP) -> LanguageModel:
-    """Train on the subword `ids` of all rows; null counts as none, and a repeated row counts each time.
+def train_model(training: DataFrame, vocabulary_size: int) -> LanguageModel:
+    """Train on every token of the subword `ids` of all rows, which are never shuffled.
 
-    The counts cover every token. Gradient steps, which cost four times as much as scoring, cover
-    every `window_step`-th window along each whole text, and at least one, so their number grows
-    with the corpus; 1 trains on all windows. Without rows the weights stay as they began.
+    Null counts as no ids, a repeated row counts each time, and other columns are ignored. Without
+    rows the weights stay as they began. They depend a little on how the rows are partitioned.
     """
     ids = training.select("ids")
     counted = ids.mapInArrow(partial(_subword_counts, end_id=vocabulary_size), "id bigint, count bigint")
     counts = _scattered(counted.groupBy("id").sum("count"), np.zeros(vocabulary_size + 1, np.int64))
-    model = LanguageModel(Vocabulary.from_counts(counts), Weights.initial())
-    choose = partial(_lessons, symbols=model.vocabulary.symbols, step=window_step)
-    lessons = settle(ids.mapInArrow(choose, "lot double, symbols binary"))
-    total, learners, start = lessons.count(), training.sparkSession.sparkContext.defaultParallelism, 0.0
+    model, start = LanguageModel(Vocabulary.from_counts(counts), Weights.initial()), 0.0
+    lot = "pmod(xxhash64(ids), 1000) / 1000"
     for end, rate in _PHASES:
-        batch_size = int(np.clip(total * (end - start) / learners / _STEPS_WANTED, 4, _WINDOWS_AT_ONCE))
-        learn = partial(_local_steps, model=model, rate=rate, batch_size=batch_size)
         averaged = (
-            lessons.where(f"lot >= {start}D AND lot < {end}D")
-            .repartition(learners)
-            .sortWithinPartitions("lot")
-            .mapInArrow(learn, "place bigint, value float, seen bigint")
+            ids.where(f"{lot} >= {start}D AND {lot} < {end}D")
+            .mapInArrow(partial(_local_steps, model=model, rate=rate), "place bigint, value float, seen bigint")
             .groupBy("place")
             .agg(F.expr("sum(double(value) * seen) / sum(seen)"))
         )

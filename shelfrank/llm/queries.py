@@ -19,7 +19,7 @@ from shelfrank.llm.pii.detection import default_detector, with_personal_spans
 from shelfrank.llm.pii.patterns import CERTAIN_KINDS
 from shelfrank.llm.tokens import TOKEN, token_ids, tokenizer_json, vocabulary_size
 from shelfrank.llm.url_filter import SiteRule
-from shelfrank.session import new_run_folder, settle_as_table
+from shelfrank.session import across_cores, new_run_folder, settle_as_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -145,7 +145,8 @@ def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(7, 2)
     definition = tokenizer_json(WORD_TOKENIZER, tokenizer_dir)
     texts = keyed_texts(docs, f"{held_out} AS held_out")
-    encoded = settle_as_table(texts.select("doc", "held_out", token_ids(spark, "text", definition).alias("ids")))
+    ids = token_ids(spark, "text", definition).alias("ids")
+    encoded = settle_as_table(across_cores(texts).select("doc", "held_out", ids))
     model = lm_scoring.train_model(encoded.where("NOT held_out"), vocabulary_size(definition))
     scores = encoded.select("doc", "held_out", lm_scoring.log10_probability("ids", model).alias("score"))
     base = unigram.unigram_scores(docs, docs.where(f"NOT ({held_out})"))

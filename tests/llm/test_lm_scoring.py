@@ -99,7 +99,7 @@ def test_training_learns_what_only_the_context_tells(spark):
         random = Random(seed)
         return [token for _ in range(400) for token in (0, 10 * random.choice(sets) + random.randint(1, 5))]
 
-    model = train_model(encoded(spark, [text(seed, [seed % 4]) for seed in range(120)]), 50, window_step=1)
+    model = train_model(encoded(spark, [text(seed, [seed % 4]) for seed in range(120)]), 50)
     consistent, mixed = scores(spark, [text(1000, [2]), text(1001, [0, 1, 2, 3])], model)
     assert mixed < 400 * log10(1 / 20) < 400 * log10(1 / 7) < consistent
 
