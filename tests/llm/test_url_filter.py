@@ -2,6 +2,7 @@
 
 import pytest
 
+from shelfrank.llm.__main__ import main
 from shelfrank.llm.queries import SITE_RULES
 from shelfrank.llm.url_filter import SiteRule, judge_urls, with_possible_hits
 from tests.llm.corpus import as_tuples, frame, with_clashing_columns
@@ -60,3 +61,11 @@ def test_empty_tables_and_unknown_verdicts(spark):
     assert judge_urls(frame(spark, [(1, "http://a.example/")], PAGES), nothing).first().verdict == "allow"
     with pytest.raises(ValueError, match="allow or block"):
         judge_urls(nothing, nothing, [SiteRule("maybe", "net", "/")])
+
+
+def test_command_line_takes_a_text_blocklist(spark, tmp_path):
+    rows = [(1, "http://bad.example/"), (2, "http://good.example/")]
+    frame(spark, rows, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    (tmp_path / "list.txt").write_text("https://www.bad.example\n")
+    main(["page_verdicts", f"--input={tmp_path}", f"--output={tmp_path}/out", f"--blocklist={tmp_path}/list.txt"])
+    assert as_tuples(spark.read.parquet(f"{tmp_path}/out").select("page_id", "verdict")) == [(1, "block"), (2, "allow")]
