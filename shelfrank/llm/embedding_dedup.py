@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.batches import scramble
-from shelfrank.llm.tiles import TILE_ROWS, compare_in_tiles
+from shelfrank.llm.tiles import TILE_ROWS, compare_in_tiles, smallest_linked
 from shelfrank.operators.components import connected_components
 from shelfrank.operators.joins import salted_join, with_group_totals
 from shelfrank.session import settle_as_table
@@ -97,18 +97,6 @@ def _entries(batches: Iterator[pa.RecordBatch], family: HashFamily, tables: rang
                 yield pa.record_batch(columns, ["node", "table", "bucket"])
 
 
-def _anchors(ends_a: np.ndarray, ends_b: np.ndarray, size: int) -> np.ndarray:
-    """For each of `size` points, the first point that the links connect it to."""
-    anchors = np.arange(size)
-    while len(ends_a):
-        np.minimum.at(anchors, np.maximum(ends_a, ends_b), np.minimum(ends_a, ends_b))
-        while not np.array_equal(anchors, above := anchors[anchors]):
-            anchors = above
-        apart = anchors[ends_a] != anchors[ends_b]
-        ends_a, ends_b = anchors[ends_a[apart]], anchors[ends_b[apart]]
-    return anchors
-
-
 def _tile_links(tile: pa.RecordBatch, left: slice, right: slice, family: HashFamily, threshold: float) -> tuple:
     """Each node with links that no earlier table found, their number, and its anchor in the tile."""
     vectors = _matrix(tile["embedding"])
@@ -122,8 +110,7 @@ def _tile_links(tile: pa.RecordBatch, left: slice, right: slice, family: HashFam
             ends_a, ends_b = ends_a[new], ends_b[new]
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     links = np.bincount(ends_a, copies[ends_b], len(tile)) + np.bincount(ends_b, copies[ends_a], len(tile))
-    by_id, places = np.unique(nodes, return_inverse=True)
-    anchors = by_id[_anchors(places[ends_a], places[ends_b], len(tile))[places]]
+    anchors = smallest_linked(nodes, ends_a, ends_b)
     return nodes[links > 0], links[links > 0].astype(np.int64), anchors[links > 0]
 
 

@@ -7,10 +7,11 @@ threshold, and a class is a connected group of links. Finding the classes needs
 2. Each is verified against the one document that heads most of its buckets. That joins up a group
    of near copies of any size with one comparison per member.
 3. Buckets that still hold several classes are searched completely, in tiles, but only across
-   classes and on signatures. Just the pairs whose signatures nearly agree are verified.
+   classes and on signatures. Documents whose signatures nearly agree form neighbourhoods.
+4. Each neighbourhood is verified across its classes, again in tiles, by matrix products.
 
-No bucket is cut short. With the default bands a link exactly at 0.8 is missed with a probability
-below 1 in 10,000, and one at 0.85 below 1 in 1,000,000.
+A tile reports one link per document and never its pairs, and no bucket is cut short. With the default
+bands a link exactly at 0.8 is missed with a probability below 1 in 10,000, and one at 0.85 below 1 in a million.
 """
 
 from dataclasses import dataclass
@@ -25,18 +26,20 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.sql import array, exprs
 from shelfrank.llm.bag_minhash import shingle_bags, signatures
-from shelfrank.llm.batches import cut_bytes, flat_bytes, sliced_udf
+from shelfrank.llm.batches import cut_bytes, flat_bytes, run_starts, sliced_udf
 from shelfrank.llm.documents import keep_once, keyed_texts
-from shelfrank.llm.tiles import TILE_ROWS, compare_in_tiles
+from shelfrank.llm.tiles import TILE_ROWS, compare_in_tiles, smallest_linked
 from shelfrank.operators.components import connected_components
-from shelfrank.operators.joins import broadcast_if_few, salted_join, with_group_totals
+from shelfrank.operators.joins import broadcast_if_few, counted_join, salted_join, with_group_totals
 from shelfrank.session import settle_as_table
 
 _SIGNING_BYTES = 2**20
 _TEXTS_SIGNED_AT_ONCE = 48
-_FIRST_PARTNERS = 8
 _ROWS_COMPARED_AT_ONCE = 16
-_PAIRS = "a bigint, b bigint, class_a bigint, class_b bigint, more boolean"
+_SHINGLES_AT_ONCE = 1024
+# From about this many blocks on, counting a bucket's shingles costs less than comparing its signatures.
+_CROWD_BLOCKS = 8
+_LIKELY = "bucket bigint, node bigint, class bigint, weight bigint, anchor bigint"
 
 
 @dataclass(frozen=True)
@@ -87,56 +90,84 @@ def _shared_buckets(bags: DataFrame, similarity: Similarity) -> DataFrame:
     return with_group_totals(entries, ["bucket"], "node", totals, having="size > 1").drop("size")
 
 
-def _verified(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
-    """The stored `pairs` whose multisets overlap enough. Hubs are the smaller end, `a`, which is salted."""
-    ends = broadcast_if_few(pairs.selectExpr("explode(array(a, b)) AS node"))
-    needed = shingles.join(ends, "node", "left_semi")
-    with_b = pairs.join(needed.toDF("b", "of_b"), "b")
-    with_both = salted_join(with_b, needed.toDF("a", "of_a"), "a", "b", keys=pairs)
+def _among(rows: DataFrame, stored: DataFrame, node: str = "node") -> DataFrame:
+    """The wide `rows` whose node is in a column of `stored`, picked before any shuffle while those are few."""
+    return rows.join(broadcast_if_few(stored.selectExpr(f"{node} AS node")), "node", "left_semi")
+
+
+def _verified_stars(members: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+    """Links from each node `b` to the hub `a` of most of its buckets, where their multisets overlap enough."""
+    hubs = members.where("node <> hub").groupBy("node").agg(*exprs("mode(hub, true) AS hub", "count(*) AS buckets"))
+    pairs = settle_as_table(hubs.where("buckets > 1").selectExpr("hub AS a", "node AS b"))
+    with_b = shingles.toDF("b", "of_b").join(broadcast_if_few(pairs), "b")
     return (
-        with_both.selectExpr("*", "size(array_intersect(of_a, of_b)) AS shared", "size(of_a) + size(of_b) AS total")
+        salted_join(with_b, _among(shingles, pairs, "a").toDF("a", "of_a"), "a", "b", keys=pairs)
+        .selectExpr("a", "b", "size(array_intersect(of_a, of_b)) AS shared", "size(of_a) + size(of_b) AS total")
         .where(f"shared / (total - shared) >= {threshold}D")
-        .select(pairs.columns)
     )
 
 
-def _likely_pairs(tile: pa.RecordBatch, left: slice, right: slice, similarity: Similarity, partners: int) -> tuple:
-    """For each left row its best `partners` in other classes, and whether it has more."""
-    nodes, classes, weights = (tile[name].to_numpy() for name in ("node", "class", "weight"))
+def _likely_links(tile: pa.RecordBatch, left: slice, right: slice, similarity: Similarity) -> tuple:
+    """The rows whose signature nearly agrees with one of another class, each with its anchor among those."""
+    buckets, nodes, classes, weights = (tile[name].to_numpy() for name in ("bucket", "node", "class", "weight"))
     signed = flat_bytes(tile["signature"])[0].view("<u2").reshape(len(tile), -1)
-    found = []
-    for start in range(left.start, left.stop, _ROWS_COMPARED_AT_ONCE):
+    ratio = np.minimum.outer(weights[left], weights[right]) / np.maximum.outer(weights[left], weights[right])
+    likely = (classes[left, None] != classes[right]) & (ratio >= similarity.threshold)
+    for start in range(0, left.stop, _ROWS_COMPARED_AT_ONCE):
         some = slice(start, min(start + _ROWS_COMPARED_AT_ONCE, left.stop))
-        agreement = (signed[some, None] == signed[None, right]).sum(axis=2, dtype=np.int16)
-        ratio = np.minimum.outer(weights[some], weights[right]) / np.maximum.outer(weights[some], weights[right])
-        likely = (agreement >= similarity.least_agreement) & (ratio >= similarity.threshold)
-        likely &= classes[some, None] != classes[right]
-        best = np.argsort(np.where(likely, -agreement, 1), axis=1, kind="stable")[:, :partners]
-        rows, places = np.nonzero(np.take_along_axis(likely, best, axis=1))
-        ends = np.array([right.start + best[rows, places], start + rows])
-        ends = np.take_along_axis(ends, nodes[ends].argsort(axis=0), axis=0)
-        found.append((*nodes[ends], *classes[ends], (likely.sum(axis=1) > partners)[rows]))
-    return tuple(map(np.concatenate, zip(*found)))
-
-
-def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several classes, with the bucket's `largest` class and its `others` count."""
+        likely[some] &= (signed[some, None] == signed[right]).sum(axis=2, dtype=np.int16) >= similarity.least_agreement
+    rows_a, rows_b = np.nonzero(likely)
+    involved = np.zeros(len(tile), bool)
+    involved[rows_a] = involved[right.start + rows_b] = True
+    anchors = smallest_linked(nodes, rows_a, right.start + rows_b)
+    return tuple(column[involved] for column in (buckets, nodes, classes, weights, anchors))
+
+
+def _overlaps(bags: pa.Array, left: slice, right: slice) -> np.ndarray:
+    """How many shingles each left bag shares with each right one, over those that several bags have."""
+    numbers = bags.flatten().dictionary_encode().indices.to_numpy()
+    shared = np.bincount(numbers) > 1
+    entries = np.flatnonzero(shared[numbers])
+    entries = entries[np.argsort(numbers[entries])]
+    strips, columns = np.divmod(shared.cumsum()[numbers[entries]], _SHINGLES_AT_ONCE)
+    owners = np.repeat(np.arange(len(bags)), bags.value_lengths().to_numpy())[entries]
+    overlaps, cuts = np.zeros((left.stop, right.stop - right.start)), run_starts(strips)[1:]
+    for strip_owners, strip_columns in zip(np.split(owners, cuts), np.split(columns, cuts)):
+        rows, places = np.unique(strip_owners, return_inverse=True)
+        has = np.zeros((len(rows), _SHINGLES_AT_ONCE), np.float32)
+        has[places, strip_columns] = 1
+        on_left, on_right = rows < left.stop, rows >= right.start
+        overlaps[np.ix_(rows[on_left], rows[on_right] - right.start)] += has[on_left] @ has[on_right].T
+    return overlaps
+
+
+def _exact_links(tile: pa.RecordBatch, left: slice, right: slice, threshold: float) -> tuple:
+    """Enough links (`a`, `b`) between classes to connect all that have a similar pair in the tile."""
+    classes, weights = tile["class"].to_numpy(), tile["shingles"].value_lengths().to_numpy()
+    shared = _overlaps(tile["shingles"], left, right)
+    rows_a, rows_b = np.nonzero(shared / (np.add.outer(weights[left], weights[right]) - shared) >= threshold)
+    anchors = smallest_linked(classes, rows_a, right.start + rows_b)
+    return anchors[anchors != classes], classes[anchors != classes]
+
+
+def _mixed_buckets(members: DataFrame, room: str = "1") -> DataFrame:
+    """The members of buckets with several classes, and the `room` that the `largest` and the `others` need."""
     shapes = (
         members.groupBy("bucket", "class")
-        .count()
+        .agg(F.expr(f"sum({room}) AS count"))
         .groupBy("bucket")
         .agg(*exprs("max(struct(count, class)) AS largest", "sum(count) - max(count) AS others"))
     )
     return salted_join(members, shapes.where("others > 0"), "bucket", "node")
 
 
-def _thinned(mixed: DataFrame, shingles: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+def _thinned(mixed: DataFrame, shingles: DataFrame, threshold: float, crowd_rows: int) -> DataFrame:
     """`mixed` without the documents that only boilerplate put into a crowded bucket.
 
     A link needs the threshold's share of a document's shingles to occur in another class of the
     crowd. Counting that is linear, while comparing the crowd in tiles is quadratic.
     """
-    crowded = mixed.where(f"others > {tile_rows}").select("bucket", "node", "class")
+    crowded = mixed.where(f"others > {crowd_rows}").select("bucket", "node", "class")
     if crowded.isEmpty():
         return mixed
     crowd = crowded.select("node", "class").distinct().join(shingles, "node")
@@ -144,7 +175,7 @@ def _thinned(mixed: DataFrame, shingles: DataFrame, threshold: float, tile_rows:
     common = with_group_totals(uses, ["shingle"], "node", ["min(class) < max(class) AS common"], having="common")
     able = common.groupBy("node", "weight").count().where(f"count / weight >= {threshold}D")
     left_over = _mixed_buckets(settle_as_table(crowded.join(able, "node", "left_semi")))
-    return mixed.where(f"others <= {tile_rows}").unionByName(left_over)
+    return mixed.where(f"others <= {crowd_rows}").unionByName(left_over)
 
 
 def _in_blocks(mixed: DataFrame, tile_rows: int) -> DataFrame:
@@ -159,33 +190,43 @@ def _in_blocks(mixed: DataFrame, tile_rows: int) -> DataFrame:
     )
 
 
+def _neighbourhoods(likely: DataFrame, largest: int) -> DataFrame:
+    """The likely nodes with their connected group as their one `bucket`, so that shingles travel once.
+
+    A group of more than `largest` nodes would need more tiles than its buckets do, and keeps those.
+    """
+    links = likely.where("anchor <> node").selectExpr("anchor AS a", "node AS b").distinct()
+    groups = with_group_totals(settle_as_table(connected_components(links)), ["root"], "node", ["count(*) AS size"])
+    bucket = f"IF(size <= {largest}, root, bucket) AS bucket"
+    return likely.join(groups, "node").selectExpr(bucket, "node", "class", "weight").distinct()
+
+
+def _merged(classed: DataFrame, links: DataFrame) -> DataFrame:
+    """`classed` with one `class` for all that the links between classes connect."""
+    roots = settle_as_table(connected_components(links).toDF("class", "root"))
+    renamed = counted_join(classed, roots, roots.count(), "class", "node", "left")
+    return renamed.selectExpr("bucket", "node", "coalesce(root, class) AS class")
+
+
 def _classes(texts: DataFrame, bags: DataFrame, similarity: Similarity, tile_rows: int) -> DataFrame:
     """Each `node` of the distinct `bags` that shares a bucket, with its `class`."""
-    members = settle_as_table(_shared_buckets(bags, similarity))
-    candidates = broadcast_if_few(settle_as_table(bags.select("doc", "node").join(members, "node", "left_semi")))
+    members, threshold = settle_as_table(_shared_buckets(bags, similarity)), similarity.threshold
+    candidates = settle_as_table(bags.select("doc", "node").join(members, "node", "left_semi"))
     occurrences = sliced_udf(partial(_occurrences, similarity=similarity), "array<bigint>")
-    wanted = texts.join(candidates, "doc").dropDuplicates(["node"])
+    wanted = texts.join(broadcast_if_few(candidates), "doc").dropDuplicates(["node"])
     shingles = settle_as_table(wanted.select("node", occurrences("text").alias("shingles")))
+    alone = members.selectExpr("bucket", "node", "node AS class")
+    classed = settle_as_table(_merged(alone, _verified_stars(members, shingles, threshold)))
 
-    def merged(classed: DataFrame, links: DataFrame) -> DataFrame:
-        renamed = classed.join(connected_components(links).toDF("class", "root"), "class", "left")
-        return settle_as_table(renamed.selectExpr("bucket", "node", "coalesce(root, class) AS class"))
+    mixed = _thinned(settle_as_table(_mixed_buckets(classed)), shingles, threshold, _CROWD_BLOCKS * tile_rows)
+    signed = _in_blocks(mixed, tile_rows).join(_among(bags.drop("doc"), candidates), "node")
+    likely = settle_as_table(compare_in_tiles(signed, partial(_likely_links, similarity=similarity), _LIKELY))
 
-    hubs = members.where("node <> hub").groupBy("node").agg(*exprs("mode(hub, true) AS hub", "count(*) AS buckets"))
-    stars = hubs.where("buckets > 1").selectExpr("hub AS a", "node AS b")
-    alone = members.selectExpr("bucket", "node", "node AS class")
-    classed = merged(alone, _verified(settle_as_table(stars), shingles, similarity.threshold))
-    # Trying the best partners first lets most classes merge before all remaining pairs are tried.
-    for partners in (_FIRST_PARTNERS, np.iinfo(np.int32).max):
-        mixed = _thinned(settle_as_table(_mixed_buckets(classed)), shingles, similarity.threshold, tile_rows)
-        blocks = _in_blocks(mixed, tile_rows).join(bags.drop("doc"), "node")
-        proposed = compare_in_tiles(blocks, partial(_likely_pairs, similarity=similarity, partners=partners), _PAIRS)
-        pairs = settle_as_table(proposed.groupBy("a", "b", "class_a", "class_b").agg(F.expr("max(more) AS more")))
-        links = _verified(pairs, shingles, similarity.threshold)
-        classed = merged(classed, links.selectExpr("class_a AS a", "class_b AS b"))
-        if pairs.where("more").isEmpty():
-            break
-    return classed.groupBy("node").agg(F.expr("min(class) AS class"))
+    neighbours = settle_as_table(_neighbourhoods(likely, similarity.bands * tile_rows))
+    room = f"least(ceil(weight / {_SHINGLES_AT_ONCE}), {tile_rows})"
+    unsure = _in_blocks(_mixed_buckets(neighbours, room), tile_rows).join(_among(shingles, neighbours), "node")
+    links = compare_in_tiles(unsure, partial(_exact_links, threshold=threshold), "a bigint, b bigint")
+    return _merged(classed, links).groupBy("node").agg(F.expr("min(class) AS class"))
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -195,7 +236,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), tile
     a shingle matches only the same words; null, empty and blank texts form one class. A repeated row
     is one document, with its number of rows in `n_rows`; `doc` is its key, so a null id is the
     smallest and two texts under one id are judged apart. Other columns are ignored, and an empty
-    table gives no rows. `tile_rows` bounds the memory of a task and never changes the result.
+    table gives no rows. `tile_rows` bounds the memory of a task and drops no candidate.
     """
     texts = keyed_texts(docs)
     returns = "struct<bag: binary, weight: bigint, signature: binary>"
