@@ -12,8 +12,8 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from shelfrank.functions.sql import exprs
 from shelfrank.llm.batches import PerWorker, sliced_udf
-from shelfrank.operators.ordering import top
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.01
@@ -34,19 +34,19 @@ def _wording(text: str) -> bytes:
 def train_dictionaries(labelled: DataFrame, excerpts_per_language: int = 256) -> dict[str, bytes]:
     """Each `lang`'s dictionary, from the `text` of a bounded sample of its rows.
 
-    The sample is `excerpts_per_language` distinct excerpts of 256 characters, chosen by their hash
-    from one excerpt per row, so neither ids nor row order nor copies influence it. A language thus
-    takes at most 1 KB per excerpt. Rows without a language or without a letter teach nothing.
+    Each row offers an excerpt of 256 characters for one of `excerpts_per_language` slots, and the
+    lowest hash wins it, so neither ids nor row order nor copies have any influence. A language thus
+    takes at most 1 KB per slot. Rows without a language or without a letter teach nothing.
     """
     start = f"1 + int(pmod(xxhash64(text), greatest(length(text) - {_EXCERPT_CHARS}, 1)))"
-    excerpts = (
+    sample = (
         labelled.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
         .selectExpr("string(lang) AS lang", f"substring(text, {start}, {_EXCERPT_CHARS}) AS excerpt")
-        .distinct()
+        .groupBy(*exprs("lang", f"pmod(hash(excerpt), {excerpts_per_language}) AS slot"))
+        .agg(*exprs("min_by(excerpt, xxhash64(excerpt))"))
     )
     dictionaries: dict[str, list[str]] = {}
-    chosen = top(excerpts, ["lang"], ["xxhash64(excerpt)", "excerpt"], excerpts_per_language, "place")
-    for lang, _, excerpt in sorted(chosen.select("lang", "place", "excerpt").collect()):
+    for lang, _, excerpt in sorted(sample.collect()):
         dictionaries.setdefault(lang, []).append(excerpt)
     return {lang: _wording(" ".join(parts)) for lang, parts in dictionaries.items()}
 
