@@ -11,6 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 SLICE_BYTES = 2 * 2**20
+BATCH_BYTES = 8 * 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Make Arrow batches small, unless the session has chosen a size. This changes no result.
+
+    Texts fill Spark's default of 64 MB, and the JVM and the worker each hold several copies of a batch.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 class PerWorker:
@@ -34,6 +46,7 @@ def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Arra
     starts = run_starts(bounds_of(sizes)[:-1] // slice_bytes)
     for start, end in zip(starts, [*starts[1:], len(values)]):
         yield values[start:end]
+    pa.default_memory_pool().release_unused()
 
 
 def sliced_udf(
@@ -45,6 +58,7 @@ def sliced_udf(
         for values in batches:
             yield from map(compute, slices(values, slice_bytes))
 
+    limit_batch_bytes(SparkSession.active())
     # The mark keeps the optimizer from evaluating the function again for a filter on its result.
     return F.arrow_udf(run, returns).asNondeterministic()
 
