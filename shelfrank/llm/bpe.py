@@ -118,3 +118,15 @@ def decode(encoded: DataFrame, definition: str, ids: str = "ids", text: str = "t
     named `text` is replaced.
     """
     return encoded.withColumn(text, sliced_udf(_decoding(encoded.sparkSession, definition), "string")(ids))
+
+
+def round_trip(docs: DataFrame, definition: str) -> DataFrame:
+    """Per row: `doc_id`, the `ids` of `encode` and the text they are `decoded` to, with one worker per task."""
+    to_ids, to_text = _encoding(docs.sparkSession, definition), _decoding(docs.sparkSession, definition)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = to_ids(texts)
+        return pa.StructArray.from_arrays([ids, to_text(ids)], ["ids", "decoded"])
+
+    both = sliced_udf(there_and_back, "struct<ids: binary, decoded: string>")("text")
+    return docs.select("doc_id", both.alias("trip")).select("doc_id", "trip.*")

@@ -118,12 +118,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of byte-level tokens, and digests of its ids and of the text they decode to."""
     definition = tokenizer_json(BYTE_TOKENIZER, tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), definition)
-    return bpe.decode(encoded.drop("text"), definition).selectExpr(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), definition).selectExpr(
         "doc_id",
         f"length(ids) DIV {TOKEN.itemsize} AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",
-        "sha2(text, 256) AS decoded_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
