@@ -21,6 +21,7 @@ _WIDTH, _HIDDEN = 16, 16
 _LIMIT, _SQUARINGS = 30, 8
 _DISTANCE = CONTEXT + np.arange(STRIDE)[:, None] - np.arange(CONTEXT + STRIDE)
 _VISIBLE = _DISTANCE >= 0
+_PAIR_CELLS = np.arange(SYMBOLS * _WIDTH // 2).reshape(SYMBOLS, -1)
 
 
 class Weights(NamedTuple):
@@ -125,25 +126,32 @@ class Network:
         d_hidden = d_logits @ weights.to_mixture.T * (done.hidden > 0)
         d_context = d_logits + d_hidden @ weights.from_context.T
 
-        attention = done.attention / done.attention_total.reshape(-1, STRIDE, 1)
+        # The attention stays unnormalized: its total divides the context's gradient, which is half as large.
+        d_context /= done.attention_total
         average = _row_sums(d_context * done.context).reshape(-1, STRIDE, 1)
         d_context = d_context.reshape(done.queries.shape)
-        d_scores = attention * (d_context @ done.seen.transpose(0, 2, 1) - average)
+        d_scores = d_context @ done.seen.transpose(0, 2, 1)
+        d_scores -= average
+        d_scores *= done.attention
         d_queries = (d_scores @ done.seen).reshape(done.own.shape)
         d_own = d_logits + d_hidden @ weights.from_own.T + d_queries @ weights.query.T
-        d_seen = attention.transpose(0, 2, 1) @ d_context + d_scores.transpose(0, 2, 1) @ done.queries
+        d_seen = done.attention.transpose(0, 2, 1) @ d_context
+        d_seen += d_scores.transpose(0, 2, 1) @ done.queries
         d_seen[:, CONTEXT:] += d_own.reshape(done.queries.shape)
+        d_bias = _row_sums(d_scores.reshape(len(windows), -1).T).reshape(_DISTANCE.shape)
         return Weights(
             embedding=_summed_by_symbol(windows[:, :-1], d_seen),
             query=done.own.T @ d_queries,
-            distance_bias=np.bincount(_DISTANCE[_VISIBLE], d_scores.sum(axis=0)[_VISIBLE]),
+            distance_bias=np.bincount(_DISTANCE[_VISIBLE], d_bias[_VISIBLE]).astype(d_bias.dtype),
             from_own=done.own.T @ d_hidden,
             from_context=done.context.T @ d_hidden,
             to_mixture=done.hidden.T @ d_logits,
-            emission=_summed_by_symbol(targets, posterior) - self._emission * posterior.sum(axis=0),
+            emission=_summed_by_symbol(targets, posterior) - self._emission * _row_sums(posterior.T),
         )
 
 
 def _summed_by_symbol(symbols: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    cells = symbols.reshape(-1, 1).astype(np.intp) * _WIDTH + np.arange(_WIDTH)
-    return np.bincount(cells.ravel(), vectors.ravel(), SYMBOLS * _WIDTH).reshape(SYMBOLS, _WIDTH)
+    """Neighbouring components are added as one complex number, which halves the scattered writes."""
+    sums = np.zeros(_PAIR_CELLS.size, np.result_type(vectors, np.complex64))
+    np.add.at(sums, _PAIR_CELLS.take(symbols, axis=0).ravel(), vectors.view(sums.dtype).ravel())
+    return sums.view(vectors.dtype).reshape(SYMBOLS, _WIDTH)

@@ -90,17 +90,37 @@ def _minibatches(batches: Iterator[pa.RecordBatch], symbols: np.ndarray) -> Iter
             yield from (windows[order[start : start + size]] for start in range(0, len(order), size))
 
 
+class _Adam:
+    """Moves `values` up their gradients in place, without allocating."""
+
+    def __init__(self, values: np.ndarray, rate: float):
+        self._values, self._rate, self._steps = values, rate, 0
+        self._mean, self._square, self._work = np.zeros((3, len(values)), values.dtype)
+
+    def _blend(self, average: np.ndarray, latest: np.ndarray, share: float) -> None:
+        change = np.subtract(latest, average, out=self._work)
+        change *= max(share, 1 / self._steps)
+        average += change
+
+    def step(self, gradient: np.ndarray) -> None:
+        self._steps += 1
+        self._blend(self._mean, gradient, 0.1)
+        self._blend(self._square, np.square(gradient, out=self._work), 0.01)
+        scale = np.sqrt(self._square, out=self._work)
+        # Gradients are sums over tokens, so this large epsilon damps only the symbols that were hardly seen.
+        scale += 0.01
+        move = np.divide(self._mean, scale, out=self._work)
+        move *= self._rate
+        self._values += move
+
+
 def _local_steps(batches: Iterator[pa.RecordBatch], model: LanguageModel, rate: float) -> Iterator[pa.RecordBatch]:
     """Adam on this task's texts; reports each parameter with the number of windows behind it."""
     values, seen = model.weights.flat(), 0
-    weights, mean, square = model.weights.shaped(values), np.zeros_like(values), np.zeros_like(values)
-    for step, windows in enumerate(_minibatches(batches, model.vocabulary.symbols), start=1):
+    weights, adam = model.weights.shaped(values), _Adam(values, rate)
+    for windows in _minibatches(batches, model.vocabulary.symbols):
         seen += len(windows)
-        gradient = Network(weights, model.vocabulary.prior).gradient(windows).flat().astype(np.float32)
-        mean += (gradient - mean) * max(0.1, 1 / step)
-        square += (gradient * gradient - square) * max(0.01, 1 / step)
-        # Gradients are sums over tokens, so this large epsilon damps only the symbols that were hardly seen.
-        values += rate * mean / (np.sqrt(square) + 0.01)
+        adam.step(Network(weights, model.vocabulary.prior).gradient(windows).flat())
     if seen:
         yield pa.record_batch([np.arange(len(values)), values, np.full(len(values), seen)], ["place", "value", "seen"])
 
