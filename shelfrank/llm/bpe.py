@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from shelfrank.llm.batches import PerWorker, cut_bytes, flat_bytes, joined, sliced_udf
 from shelfrank.llm.merges import Merges, byte_of_character
@@ -22,6 +24,9 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 # The bytes that a white-space character can begin with in UTF-8.
 _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 
+# Past the Cyrillic blocks, Unicode versions disagree on what is a letter or a digit.
+_VERSION_DEPENDENT = regex.compile(r"[^\x00-ԯ]")
+
 
 def _parse(definition: str) -> dict:
     """The tokenizer's settings; raises `ValueError` for those that this module would not honour."""
@@ -45,7 +50,8 @@ class _Encoder:
         self._added = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
         any_added = "|".join(map(regex.escape, sorted(self._added, key=len, reverse=True))) or "(?!)"
         self._split_added = regex.compile(f"({any_added})").split
-        self._find_words = regex.compile(WORD_PATTERN).findall
+        self._quick_split = regex.compile(WORD_PATTERN).findall
+        self._tokenizer_split = Split(Regex(WORD_PATTERN), "isolated").pre_tokenize_str
         self._begins_word = np.full(256, not any(" " in content for content in self._added))
         self._begins_word[[*_SPACE_LEADS, *(content.encode()[0] for content in self._added)]] = False
         self._cache = WordCache()
@@ -60,6 +66,12 @@ class _Encoder:
         cuts = np.flatnonzero(is_cut)
         return self._cache.ids(cut_bytes(data, cuts), np.searchsorted(cuts, bounds), self._encode_stretches)
 
+    def _find_words(self, text: str) -> list[str]:
+        """Where the Unicode version matters, the tables of the tokenizers library decide."""
+        if text.isascii() or not _VERSION_DEPENDENT.search(text):
+            return self._quick_split(text)
+        return [word for word, _ in self._tokenizer_split(text)]
+
     def _encode_stretches(self, stretches: pa.Array) -> pa.Array:
         words, ends, added_at, added_ids = [], [0], [], []
         for stretch in stretches.to_numpy(zero_copy_only=False):

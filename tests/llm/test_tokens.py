@@ -45,6 +45,15 @@ def test_encoding_matches_the_library_and_decoding_restores_the_text(spark):
     assert [row.restored for row in found] == [text or "" for text in TEXTS]
 
 
+def test_words_split_as_in_the_library_at_every_character_of_the_planes_with_letters(spark):
+    """A contraction stays whole after a letter or digit, and loses its apostrophe to any other sign."""
+    words = [f"{chr(code)}'s" for code in (*range(0xD800), *range(0xE000, 0x40000))]
+    texts = [" ".join(words[start : start + 1000]) for start in range(0, len(words), 1000)]
+    found = sorted(bpe.encode(frame(spark, enumerate(texts)), BYTE_LEVEL).select("doc_id", "ids").collect())
+    expected = map(packed, library_ids(BYTE_LEVEL, texts))
+    assert [row.doc_id for row, ids in zip(found, expected, strict=True) if row.ids != ids] == []
+
+
 def test_decoding_of_arbitrary_ids_matches_the_library(spark):
     random, library = Random(3), Tokenizer.from_str(BYTE_LEVEL)
     runs = [[], [50256, 60000], *(random.choices(range(400), k=6) for _ in range(200))]
