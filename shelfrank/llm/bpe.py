@@ -87,7 +87,7 @@ class _Encoder:
         return cut_bytes(tokens.astype(TOKEN), bounds[ends] * TOKEN.itemsize)
 
 
-def _token_bytes(tokenizer: dict) -> pa.Array:
+def token_bytes(tokenizer: dict) -> pa.Array:
     """The bytes of each id, and after them an empty entry for the ids that do not exist."""
     spelling = byte_of_character()
     tokens = {token_id: bytes(map(spelling.get, token)) for token, token_id in tokenizer["model"]["vocab"].items()}
@@ -95,14 +95,15 @@ def _token_bytes(tokenizer: dict) -> pa.Array:
     return pa.array([tokens.get(token_id, b"") for token_id in range(max(tokens) + 2)], pa.large_binary())
 
 
-def _encoding(spark: SparkSession, definition: str) -> Callable[[pa.Array], pa.Array]:
+def encoding(spark: SparkSession, definition: str) -> Callable[[pa.Array], pa.Array]:
+    """A function for tasks: the ids of each whole text under the tokenizer with this JSON `definition`."""
     _parse(definition)
     encoder = PerWorker(spark, _Encoder, definition)
     return lambda texts: encoder.get().encode(texts)
 
 
 def _decoding(spark: SparkSession, definition: str) -> Callable[[pa.Array], pa.Array]:
-    table = spark.sparkContext.broadcast(_token_bytes(_parse(definition)))
+    table = spark.sparkContext.broadcast(token_bytes(_parse(definition)))
 
     def spell(packed: pa.Array) -> pa.Array:
         data, bounds = flat_bytes(packed)
@@ -120,7 +121,7 @@ def encode(docs: DataFrame, definition: str, text: str = "text", ids: str = "ids
     text has no ids. Rows are encoded one for one, whatever their other columns hold, and a column
     already named `ids` is replaced. Nothing is shuffled.
     """
-    return docs.withColumn(ids, sliced_udf(_encoding(docs.sparkSession, definition), "binary")(text))
+    return docs.withColumn(ids, sliced_udf(encoding(docs.sparkSession, definition), "binary")(text))
 
 
 def decode(encoded: DataFrame, definition: str, ids: str = "ids", text: str = "text") -> DataFrame:
@@ -134,7 +135,7 @@ def decode(encoded: DataFrame, definition: str, ids: str = "ids", text: str = "t
 
 def round_trip(docs: DataFrame, definition: str) -> DataFrame:
     """Per row: `doc_id`, the `ids` of `encode` and the text they are `decoded` to, with one worker per task."""
-    to_ids, to_text = _encoding(docs.sparkSession, definition), _decoding(docs.sparkSession, definition)
+    to_ids, to_text = encoding(docs.sparkSession, definition), _decoding(docs.sparkSession, definition)
 
     def there_and_back(texts: pa.Array) -> pa.Array:
         ids = to_ids(texts)
