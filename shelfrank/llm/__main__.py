@@ -19,6 +19,9 @@ _JOBS = (
     queries.token_round_trip,
     queries.packed_documents,
     queries.language_model_scores,
+    queries.benchmark_matches,
+    queries.repeated_passages,
+    queries.tokenizer_alignment,
 )
 
 

@@ -1,15 +1,22 @@
 """The corpus jobs: each applies one operator, with production settings, to a whole table in `data_dir`."""
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.llm import (
+    alignment,
     bpe,
     embedding_dedup,
     exact_dedup,
     language_id,
+    lexical_search,
     lm_scoring,
     near_dedup,
     packing,
+    substring_dedup,
+    tokenizations,
     unigram,
     url_filter,
     warc,
@@ -23,6 +30,7 @@ from shelfrank.session import across_cores, new_run_folder, settle_as_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 SITE_RULES = (
     SiteRule("block", "net", "/"),
@@ -42,6 +50,52 @@ FROM documents
 WINDOW same_text AS (PARTITION BY coalesce(text, ''))
 """
 
+# What `benchmark_matches` returns, in DuckDB's dialect.
+BENCHMARK_MATCHES_SQL = r"""
+WITH terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM (
+        SELECT FALSE AS is_item, doc_id AS id, text FROM documents
+        UNION ALL SELECT DISTINCT TRUE, item_id, text FROM benchmark
+    )
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf,
+        sum(count(*)) OVER (PARTITION BY id) AS length, count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE NOT is_item GROUP BY id, term
+), earnings AS (
+    SELECT doc_id, term, tf, floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT AS weight,
+        25 + (75 * length * n_documents) // n_terms AS norm
+    FROM (SELECT *, count(DISTINCT doc_id) OVER () AS n_documents, sum(tf) OVER () AS n_terms FROM postings)
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(weight * ((1000000000 * tf) // (1000 * tf + 8 * norm)))::BIGINT AS score
+    FROM terms JOIN earnings USING (term) WHERE is_item GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+# What `repeated_passages` returns, in DuckDB's dialect.
+REPEATED_PASSAGES_SQL = r"""
+WITH words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents)
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+        AS passage
+    FROM words
+), judged AS (
+    SELECT *, place + 12 <= n_words AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeats FROM windows
+), covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<name>.parquet`, a file or a folder."""
@@ -151,3 +205,28 @@ def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str
     base = unigram.unigram_scores(docs, docs.where(f"NOT ({held_out})"))
     both = scores.dropDuplicates(["doc"]).join(base, "doc")
     return both.select("doc.doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25, where leaked test data shows up."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words, those in passages that a smaller id has too, and a digest of the rest."""
+    cleaned = substring_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
+
+
+def _group_digests(*tokens: pa.Array) -> pa.Array:
+    spelled = alignment.spell_groups(*tokens).to_pylist()
+    return pa.array([hashlib.sha256(groups).hexdigest() if groups else "" for groups in spelled], pa.string())
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How every document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    a = tokenizations.by_bytes(spark, tokenizer_json(BYTE_TOKENIZER, tokenizer_dir))
+    b = tokenizations.by_pieces(spark, tokenizations.piece_model(PIECE_TOKENIZER, tokenizer_dir))
+    aligned = settle_as_table(alignment.align(across_cores(read_table(spark, data_dir, "documents")), a, b))
+    digests = alignment.of_alignment(_group_digests, "string").alias("groups_sha256")
+    return alignment.with_link_support(aligned, settle_as_table(alignment.link_counts(aligned)), digests)

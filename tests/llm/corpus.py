@@ -2,6 +2,7 @@
 
 from random import Random
 
+import duckdb
 from pyspark.sql.types import StructType
 
 from shelfrank.sources.schemas import small_frame
@@ -52,3 +53,11 @@ AWKWARD_TEXTS = [
     "漢字かな 👩‍👩‍👧 \U0010ffff",
     "a" * 999 + " " * 7 + "=" * 301 + "\n" * 5,
 ]
+
+
+def stated(statement, folder):
+    """The rows of a DuckDB statement over the documents and benchmark items in a folder."""
+    with duckdb.connect(config={"threads": 2}) as connection:
+        for table in ("documents", "benchmark"):
+            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        return connection.sql(statement).fetchall()
