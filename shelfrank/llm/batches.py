@@ -49,6 +49,14 @@ def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Arra
     pa.default_memory_pool().release_unused()
 
 
+def aligned_slices(*columns: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[list[pa.Array]]:
+    """The `slices` of the first column, each with the same rows of the others."""
+    done = 0
+    for first in slices(columns[0], slice_bytes):
+        yield [column.slice(done, len(first)) for column in columns]
+        done += len(first)
+
+
 def sliced_udf(
     compute: Callable[[pa.Array], pa.Array], returns: DataType | str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:

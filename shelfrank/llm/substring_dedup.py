@@ -6,9 +6,10 @@
    hash, all but the one with the smallest id have lost that window.
 3. Each document looks up the hashes it lost, and their windows merge into maximal intervals.
 
-Entries travel in parcels of about 9 bytes a window, half of what a row for each would take. A second,
-independent hash picks the shard, so 64 bits only have to tell the windows of one shard or batch apart.
-A window is mistaken for another with a chance of about 1 in 10^13, whatever the size of the corpus.
+A batch sends each shard one parcel. That takes 8 to 10 bytes a window up to some tens of gigabytes of
+text, and beyond that approaches a row per window. A second, independent hash picks the shard, so 64 bits
+only have to tell the windows of one shard or batch apart: a window is mistaken for another with a chance
+below 1 in 10^12, whatever the size of the corpus.
 """
 
 from collections.abc import Iterable, Iterator
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.batches import (
     BATCH_BYTES,
+    aligned_slices,
     bounds_of,
     cut_bytes,
     flat_bytes,
@@ -33,7 +35,6 @@ from shelfrank.llm.batches import (
     places_within,
     run_starts,
     scramble,
-    slices,
     split_words,
 )
 from shelfrank.operators.joins import lane_count
@@ -44,7 +45,7 @@ SHARD_BYTES = 2 * 2**20
 # Odd bases of the polynomial that identifies a window and of the one that picks its shard.
 _IDENTITY_BASE, _SHARD_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 _WINDOWS_AT_ONCE = 2**20
-_LEAST_SHARDS_PER_PARTITION = 4
+_SHARDS_PER_TASK = 64
 # In a parcel, an owner is one byte, its step from the one before. This step stands for the next of `jumps`.
 _JUMP = 255
 _PARCELS = "shard bigint, hashes binary, steps binary, jumps binary"
@@ -133,15 +134,13 @@ def _hashed(texts: pa.Array, owners: np.ndarray, width: int, shards: int) -> tup
 def _parcels(batches: Iterator[pa.RecordBatch], width: int, shards: int) -> Iterator[pa.RecordBatch]:
     """Windows that have lost within their batch need no shard. They are spread by owner, under negative numbers."""
     for batch in batches:
-        done = 0
-        for texts in slices(batch["text"], BATCH_BYTES // 2):
-            windows, dealt = _hashed(texts, batch["owner"].slice(done, len(texts)).to_numpy(), width, shards)
+        for texts, owners in aligned_slices(batch["text"], batch["owner"], slice_bytes=BATCH_BYTES // 2):
+            windows, dealt = _hashed(texts, owners.to_numpy(), width, shards)
             firsts, lost, winners = _contest(windows)
             destinations = np.empty(len(firsts.hashes), np.int64)
             destinations[winners] = dealt
             yield _packed(firsts, destinations)
             yield _packed(lost, -1 - lost.owners % shards)
-            done += len(texts)
 
 
 def _gathered(parts: Iterable[_Windows]) -> Iterator[_Windows]:
@@ -175,32 +174,29 @@ def _losers(batches: Iterator[pa.RecordBatch]) -> Iterator[_Windows]:
             yield lost
 
 
-def _losses_by_owner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lost in _gathered(_losers(batches)):
-        hashes, owners = lost.at(np.argsort(lost.owners))
-        starts = run_starts(owners)
-        lists = cut_bytes(hashes, np.append(starts, len(owners)) * hashes.itemsize)
-        yield pa.record_batch([owners[starts], lists], ["owner", "hashes"])
+def _losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for hashes, owners in _losers(batches):
+        yield pa.record_batch([owners, hashes.view(np.int64)], ["owner", "hash"])
 
 
 def _lost_hashes(texts: DataFrame, width: int, shard_bytes: int) -> DataFrame:
-    """Each `owner` that has windows in common with a smaller one, and their `hashes` in one binary."""
+    """Each `owner` that has windows in common with a smaller one, and their `hashes`."""
     size = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
-    shards = max(size // shard_bytes, _LEAST_SHARDS_PER_PARTITION * lane_count(texts))
+    tasks = max(size // (shard_bytes * _SHARDS_PER_TASK), lane_count(texts))
+    shards = tasks * (size // (shard_bytes * tasks) + 1)
     return (
         texts.mapInArrow(partial(_parcels, width=width, shards=shards), _PARCELS)
-        .repartition("shard")
+        .repartitionById(tasks, F.expr(f"int(pmod(shard, {tasks}))"))
         .sortWithinPartitions("shard")
-        .mapInArrow(_losses_by_owner, "owner bigint, hashes binary")
+        .mapInArrow(_losses, "owner bigint, hash bigint")
         .groupBy("owner")
-        .agg(F.expr("listagg(hashes) AS hashes"))
+        .agg(F.expr("collect_set(hash) AS hashes"))
     )
 
 
 def _intervals(words: pa.Array, bounds: np.ndarray, lost: pa.Array, width: int) -> tuple[np.ndarray, ...]:
     """The text, start and end, in words of that text, of each maximal interval that lost windows cover."""
-    hashes, hash_bounds = flat_bytes(lost)
-    losses = np.diff(hash_bounds) // np.dtype(np.uint64).itemsize
+    hashes, losses = lost.flatten().to_numpy(), lost.value_lengths().fill_null(0).to_numpy()
     touched_bounds = bounds_of(np.diff(bounds) * (losses > 0))
     tokens = _word_hashes(words.filter(np.repeat(losses > 0, np.diff(bounds))))
     starts, texts = _window_starts(touched_bounds, width)
@@ -252,11 +248,8 @@ def remove_repeated_passages(
         raise ValueError(f"A window cannot have {window_words} words.")
 
     def cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for all_texts, lost in batches:
-            done = 0
-            for some in slices(all_texts):
-                yield _cut_out(some, lost.slice(done, len(some)), window_words)
-                done += len(some)
+        for columns in batches:
+            yield from (_cut_out(*some, window_words) for some in aligned_slices(*columns))
 
     limit_batch_bytes(docs.sparkSession)
     texts = docs.selectExpr("doc_id", f"{_OWNER} AS owner", "string(text)")
