@@ -27,6 +27,8 @@ DEFAULT_SETTINGS = {
 
 _BYTES_WORTH_A_TASK = 64 * 2**10
 _BYTES_THAT_FILL_A_CORE = 4 * 2**20
+# Writers and readers hold a whole row group in memory, and no task can read less than one.
+_ROW_GROUP_BYTES = 16 * 2**20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -65,7 +67,7 @@ def settle(rows: DataFrame) -> DataFrame:
 def settle_as_table(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into Parquet in the shared folder, for readers that need only some columns."""
     folder = new_run_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
