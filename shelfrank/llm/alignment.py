@@ -7,6 +7,7 @@ ids, which is the table that carries embeddings or logits from one vocabulary to
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.sql import exprs
-from shelfrank.llm.batches import bounds_of, cut_bytes, flat_bytes, joined, sliced_udf, sums_between
+from shelfrank.llm.batches import aligned_slices, bounds_of, cut_bytes, flat_bytes, joined, sliced_udf, sums_between
 from shelfrank.llm.diagonals import A_ENDS, B_ENDS, BOTH_END, alignment_path, tokens_of_links
 from shelfrank.llm.frequent import least_frequent_count
 from shelfrank.llm.tokenizations import Tokenization
@@ -29,7 +30,7 @@ BROADCAST_PAIRS = 2_000_000
 _TOKENS = ("a_ids", "b_ids", "path")
 _SIZES = ("n_a", "n_b", "n_groups", "n_links")
 _ALIGNED = ", ".join([*(f"{name} binary" for name in _TOKENS), *(f"{name} bigint" for name in _SIZES)])
-_ALIGNING_BYTES = 2**20
+_BYTES_AT_ONCE = 2**20
 _PAIR = "shiftleft(a_id, 32) + b_id AS pair"
 
 
@@ -70,7 +71,7 @@ def align(docs: DataFrame, a: Tokenization, b: Tokenization) -> DataFrame:
     a tokenizer does not give back byte for byte. Texts of any length are aligned in full. Rows are taken
     one for one, repeats and null ids included, other columns are ignored, and an empty table gives no rows.
     """
-    aligned = sliced_udf(partial(_align, a=a, b=b), _ALIGNED, _ALIGNING_BYTES)(F.col("text").cast("string"))
+    aligned = sliced_udf(partial(_align, a=a, b=b), _ALIGNED, _BYTES_AT_ONCE)(F.col("text").cast("string"))
     return docs.select("doc_id", aligned.alias("aligned")).select("doc_id", "aligned.*")
 
 
@@ -96,8 +97,9 @@ def spell_groups(a_ids: pa.Array, b_ids: pa.Array, paths: pa.Array) -> pa.Array:
 def of_alignment(compute: Callable[[pa.Array, pa.Array, pa.Array], pa.Array], returns: str) -> Column:
     """A column computed in tasks from the `a_ids`, `b_ids` and `path` of aligned rows."""
 
-    def run(a_ids: pa.Array, b_ids: pa.Array, paths: pa.Array) -> pa.Array:
-        return compute(a_ids, b_ids, paths)
+    def run(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            yield from starmap(compute, aligned_slices(*columns, slice_bytes=_BYTES_AT_ONCE))
 
     return F.arrow_udf(run, returns).asNondeterministic()(*_TOKENS)
 

@@ -6,6 +6,7 @@ merge passes together. Decoding is one gather from a table of each token's bytes
 
 import json
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from tokenizers.pre_tokenizers import Split
 
 from shelfrank.llm.batches import PerWorker, cut_bytes, flat_bytes, joined, sliced_udf
 from shelfrank.llm.merges import Merges, byte_of_character
-from shelfrank.llm.tokens import TOKEN, WordCache
+from shelfrank.llm.tokens import CACHED_WORDS, TOKEN, WordCache
 
 # How byte-level tokenizers split a text into the words that merges stay inside.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -44,7 +45,7 @@ def _parse(definition: str) -> dict:
 
 
 class _Encoder:
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
         tokenizer = _parse(definition)
         self._merges = Merges(tokenizer["model"])
         self._added = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
@@ -54,7 +55,7 @@ class _Encoder:
         self._tokenizer_split = Split(Regex(WORD_PATTERN), "isolated").pre_tokenize_str
         self._begins_word = np.full(256, not any(" " in content for content in self._added))
         self._begins_word[[*_SPACE_LEADS, *(content.encode()[0] for content in self._added)]] = False
-        self._cache = WordCache()
+        self._cache = WordCache(cached_words)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A space before a visible character always opens a word, so the stretches between can be cached."""
@@ -95,10 +96,10 @@ def token_bytes(tokenizer: dict) -> pa.Array:
     return pa.array([tokens.get(token_id, b"") for token_id in range(max(tokens) + 2)], pa.large_binary())
 
 
-def encoding(spark: SparkSession, definition: str) -> Callable[[pa.Array], pa.Array]:
+def encoding(spark: SparkSession, definition: str, cached_words: int = CACHED_WORDS) -> Callable[[pa.Array], pa.Array]:
     """A function for tasks: the ids of each whole text under the tokenizer with this JSON `definition`."""
     _parse(definition)
-    encoder = PerWorker(spark, _Encoder, definition)
+    encoder = PerWorker(spark, partial(_Encoder, cached_words=cached_words), definition)
     return lambda texts: encoder.get().encode(texts)
 
 

@@ -17,6 +17,8 @@ from shelfrank.llm.tokens import TOKEN, Encode, WordCache
 
 # How a SentencePiece vocabulary spells a space.
 _SPACE_MARK = "▁"
+# Two tokenizers share a worker's memory.
+_CACHED_WORDS = 120_000
 
 
 class Tokenization(NamedTuple):
@@ -34,7 +36,8 @@ def piece_model(name: str, folder: str | None = None) -> bytes:
 def by_bytes(spark: SparkSession, definition: str) -> Tokenization:
     """The byte-level BPE tokenizer with this JSON `definition`. A special token's string is plain text."""
     plain = json.loads(definition) | {"added_tokens": []}
-    return Tokenization(bpe.encoding(spark, json.dumps(plain)), spark.sparkContext.broadcast(bpe.token_bytes(plain)))
+    encode = bpe.encoding(spark, json.dumps(plain), _CACHED_WORDS)
+    return Tokenization(encode, spark.sparkContext.broadcast(bpe.token_bytes(plain)))
 
 
 def _piece_bytes(processor: SentencePieceProcessor) -> list[bytes]:
@@ -52,7 +55,7 @@ class _PieceEncoder:
     def __init__(self, model: bytes):
         self._processor = SentencePieceProcessor(model_proto=model)
         self._ends_before_spaces = not any(b" " in piece.lstrip(b" ") for piece in _piece_bytes(self._processor))
-        self._cache = WordCache()
+        self._cache = WordCache(_CACHED_WORDS)
 
     def encode(self, spaced: pa.Array) -> pa.Array:
         """If no piece runs from another character into a space, the stretches between such places can be cached."""

@@ -25,7 +25,8 @@ TOKEN = np.dtype("<u4")
 # How tokenizers with word ends split a text; white space belongs to no match.
 WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-_CACHED_WORDS = 400_000
+CACHED_WORDS = 400_000
+
 _LONGEST_CACHED = 64
 
 # ASCII without the apostrophe, and Latin, Greek and Cyrillic letters. Normalizing a word of these only
@@ -51,7 +52,8 @@ def vocabulary_size(definition: str) -> int:
 class WordCache:
     """The ids of a bounded number of words seen before."""
 
-    def __init__(self):
+    def __init__(self, capacity: int = CACHED_WORDS):
+        self._capacity = capacity
         self._known: dict[bytes, bytes] = {}
 
     def ids(self, words: pa.Array, bounds: np.ndarray, encode: Encode) -> pa.Array:
@@ -70,7 +72,7 @@ class WordCache:
 
     def _make_room(self) -> None:
         """Frequent words are met first, so it is the latest entries that go."""
-        for word in list(islice(reversed(self._known), max(len(self._known) - _CACHED_WORDS, 0))):
+        for word in list(islice(reversed(self._known), max(len(self._known) - self._capacity, 0))):
             del self._known[word]
 
 
