@@ -53,6 +53,24 @@ def with_earlier_low(prices: DataFrame) -> DataFrame:
     return prices.selectExpr("*", f"min(price) OVER ({earlier}) AS price_min")
 
 
+def before_listing(prices: DataFrame, listing: DataFrame) -> DataFrame:
+    """The `prices` from before their product's row in `listing`, or before its newest row if they have none.
+
+    The bounds are constants, so later partitions are never opened. A join is needed only for the
+    snapshots between the rows of a listing in which some catalogs are older than others.
+    """
+    earliest, latest = listing.selectExpr("min(snapshot_ts)", "max(snapshot_ts)").first()
+    if latest is None:
+        return prices
+    earlier = prices.where(f"snapshot_ts < {literal(earliest)}")
+    if earliest == latest:
+        return earlier
+    in_between = f"snapshot_ts >= {literal(earliest)} AND snapshot_ts < {literal(latest)}"
+    older_rows = listing.where(in_between).selectExpr("product_id AS listed_id", "snapshot_ts AS listed_ts")
+    too_late = exprs("product_id = listed_id", "snapshot_ts >= listed_ts")
+    return earlier.unionByName(prices.where(in_between).join(older_rows, too_late, "left_anti"))
+
+
 def with_lowest_price(listing: DataFrame, prices: DataFrame) -> DataFrame:
     """Add `price_min`, the lowest of a product's `prices`."""
     return listing.join(prices.groupBy("product_id").agg(*exprs("min(price) AS price_min")), "product_id", "left")

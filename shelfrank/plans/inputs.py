@@ -11,13 +11,13 @@ from shelfrank.operators.history import with_lowest_price
 from shelfrank.operators.joins import attach
 from shelfrank.operators.scoring import with_scores
 from shelfrank.operators.specs import page_sheets
-from shelfrank.plans.past import HISTORY_INPUTS, archived_lows
+from shelfrank.plans.past import HISTORY_INPUTS, SNAPSHOT_STATES, archived_lows
 from shelfrank.preferences import Preferences
 from shelfrank.session import across_cores, settle
 from shelfrank.sources.workspace import Workspace
 
 FEATURE_TABLE = "catalog"
-CATALOG_INPUTS = ("current_listing", *HISTORY_INPUTS, "spec_sheets", "cpu_scores", "gpu_scores")
+CATALOG_INPUTS = ("current_listing", *HISTORY_INPUTS, SNAPSHOT_STATES, "spec_sheets", "cpu_scores", "gpu_scores")
 
 
 def newest_crawl(workspace: Workspace) -> tuple[int | None, DataFrame]:

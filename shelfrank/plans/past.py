@@ -1,7 +1,9 @@
-"""The one price history that every job reads: the input sightings and all listings stored since.
+"""The one price history that every job reads, as of the current listing.
 
 Refreshes archive the listing they replace, and other jobs publish snapshots, backfill crawls and
-import backups. Whatever of these the output folder holds counts, once per product and snapshot.
+import backups. Whatever of these the output folder holds counts, once per product and snapshot, but a
+snapshot that is not older than the listing is not its past. Once they are consolidated into one table
+with a partition per snapshot, jobs read just the earlier partitions of that.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +12,7 @@ from shelfrank.functions.sql import literal
 from shelfrank.operators import history
 from shelfrank.sources import backups
 from shelfrank.sources.saved import AppendedTable, PartitionedTable, Version
-from shelfrank.sources.schemas import SNAPSHOTS
+from shelfrank.sources.schemas import DOUBLE, LONG, SNAPSHOTS, TEXT, schema
 from shelfrank.sources.workspace import Workspace
 
 ARCHIVE, PUBLISHED, CRAWLS, IMPORTED = "listing_archive", "listing_snapshots", "crawl_snapshots", "imported_listings"
@@ -20,6 +22,12 @@ MIN_PRICES = "min_prices"
 _STORED = (ARCHIVE, PUBLISHED, CRAWLS, IMPORTED)
 HISTORY_INPUTS = ("listing_history", *_STORED)
 
+# The consolidated history, the table that says what each of its snapshots was built from, and their inputs.
+PRICE_HISTORY, SNAPSHOT_STATES = "price_history", "price_history_states"
+CONSOLIDATED_INPUTS = ("current_listing", ARCHIVE, PUBLISHED, "listing_history", "listing_pages", "backup_files")
+
+_CONSOLIDATED = schema(product_id=TEXT, snapshot_ts=LONG, source=TEXT, url=TEXT, image_url=TEXT, price=DOUBLE)
+
 
 def _crawls(version: Version) -> dict[str, str]:
     return dict(crawl.partition("x")[::2] for crawl in version.label.split("_"))
@@ -45,11 +53,27 @@ class CrawlTable(PartitionedTable):
 
 def snapshot_table(workspace: Workspace, name: str) -> PartitionedTable | AppendedTable:
     """One of the stored listings, with a partition per snapshot."""
-    kind = {CRAWLS: CrawlTable, IMPORTED: AppendedTable}.get(name, PartitionedTable)
-    columns = backups.IMPORTED if name == IMPORTED else SNAPSHOTS
+    kind = {CRAWLS: CrawlTable, ARCHIVE: AppendedTable, IMPORTED: AppendedTable}.get(name, PartitionedTable)
+    columns = {IMPORTED: backups.IMPORTED, PRICE_HISTORY: _CONSOLIDATED}.get(name, SNAPSHOTS)
     return kind(workspace.spark, workspace.path(name), columns, "snapshot_ts")
 
 
+def snapshot_states(workspace: Workspace) -> dict[int, str]:
+    """Each snapshot of the consolidated history, with a digest of what it was built from."""
+    return dict(workspace.table(SNAPSHOT_STATES).read().collect()) if workspace.is_saved(SNAPSHOT_STATES) else {}
+
+
+def consolidated_history(workspace: Workspace) -> DataFrame:
+    """All snapshots of the consolidated history. A filter on `snapshot_ts` prunes its partitions."""
+    return snapshot_table(workspace, PRICE_HISTORY).read_partitions(snapshot_states(workspace))
+
+
+def _as_of_listing(workspace: Workspace, prices: DataFrame) -> DataFrame:
+    if workspace.is_saved("current_listing") or workspace.has_source("current_listing"):
+        return history.before_listing(prices, workspace.current("current_listing"))
+    return prices
+
+
 def input_sightings(workspace: Workspace) -> DataFrame:
     """The input history, which a workspace that began with its own first crawl does not have."""
     return workspace.source("listing_history", optional=any(map(workspace.is_saved, ("current_listing", *_STORED))))
@@ -63,16 +87,16 @@ def _with_stored(workspace: Workspace, rows: DataFrame) -> DataFrame:
 def stored_sightings(workspace: Workspace) -> DataFrame | None:
     """A sighting for each product and snapshot that only the stored listings have; None without any.
 
-    The current listing's own snapshot is not history, even where it has been published.
+    A replaced listing is past by definition. Of the others, only what precedes the current one counts.
     """
     tables = {name: snapshot_table(workspace, name) for name in _STORED if workspace.is_saved(name)}
     times = {ts for table in tables.values() for version in table.versions for ts in table.partitions_of(version)}
     if not times:
         return None
-    listings = {name: table.read() for name, table in tables.items()}
-    if workspace.is_saved("current_listing") or workspace.has_source("current_listing"):
-        now = workspace.current("current_listing").select("snapshot_ts").distinct()
-        listings |= {name: listings[name].join(now, "snapshot_ts", "left_anti") for name in tables if name != ARCHIVE}
+    listings = {
+        name: table.read() if name == ARCHIVE else _as_of_listing(workspace, table.read())
+        for name, table in tables.items()
+    }
     seen = input_sightings(workspace).where(f"snapshot_ts IN ({', '.join(literal(int(ts)) for ts in sorted(times))})")
     return (
         history.first_offers(listings)
@@ -87,7 +111,9 @@ def past_sightings(workspace: Workspace) -> DataFrame:
 
 
 def archived_prices(workspace: Workspace) -> DataFrame:
-    """One `price` per `product_id` and past `snapshot_ts`."""
+    """One `price` per `product_id` and past `snapshot_ts`, from the consolidated history while that is current."""
+    if workspace.is_current(SNAPSHOT_STATES, *CONSOLIDATED_INPUTS):
+        return _as_of_listing(workspace, consolidated_history(workspace).select("product_id", "snapshot_ts", "price"))
     return _with_stored(workspace, history.counted_prices(input_sightings(workspace)).drop("seen_id"))
 
 

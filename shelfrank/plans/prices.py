@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.functions.sql import literal
 from shelfrank.operators import history, sketches
 from shelfrank.operators.clipping import clipped_moments
 from shelfrank.plans.past import archived_prices, past_sightings
@@ -9,13 +10,22 @@ from shelfrank.sources.workspace import Workspace
 
 
 def historical_min_price(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, include_current: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    include_current: bool = False,
+    before: int | None = None,
 ) -> DataFrame:
-    """Each listed product's lowest archived price, which may exceed today's unless that is included."""
+    """Each listed product's lowest archived price, which may exceed today's unless that is included.
+
+    With `before`, in epoch seconds, only the snapshots before that time count.
+    """
     workspace = Workspace(spark, data_dir, out_dir)
     listing, prices = workspace.current("current_listing"), archived_prices(workspace)
     if include_current:
         prices = prices.unionByName(listing.select(*prices.columns))
+    if before is not None:
+        prices = prices.where(f"snapshot_ts < {literal(before)}")
     return history.lowest_price_report(listing, prices)
 
 

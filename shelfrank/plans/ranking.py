@@ -1,11 +1,13 @@
 """Scoring, ranking and explaining the catalog for one buyer's preferences."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.easing import EASINGS, ease
-from shelfrank.functions.sql import added, exprs
+from shelfrank.functions.sql import added, exprs, literal
+from shelfrank.functions.times import DAY_SECONDS
 from shelfrank.operators import explain, history, market, ranking, repair, scoring
 from shelfrank.operators.ordering import top
 from shelfrank.operators.scaling import with_zscores
@@ -18,7 +20,7 @@ from shelfrank.plans.inputs import (
     stored_sheets,
     typed,
 )
-from shelfrank.plans.past import archived_prices
+from shelfrank.plans.past import archived_prices, snapshot_states
 from shelfrank.plans.refresh import publish_all, publish_listing, replaced_listing
 from shelfrank.plans.storage import publish_price_history
 from shelfrank.preferences import DEFAULTS, POPULATIONS, TRAVELLER, Filters, Preferences
@@ -86,6 +88,15 @@ def rebuild_ranking_from_pages(
     return rank_catalog(spark, data_dir, out_dir, preferences, refresh=True)
 
 
+def _standings(workspace: Workspace, listing: DataFrame, prices: DataFrame, preferences: Preferences) -> DataFrame:
+    """The filtered ranking of any listing, with the lowest of the `prices` that came before it."""
+    products = history.with_lowest_price(listing.where(preferences.population), history.before_listing(prices, listing))
+    sheets = products.join(workspace.current("spec_sheets"), "product_id", "left")
+    features = settle(typed(workspace, sheets, [*preferences.columns(), "price_min"]))
+    kept = ranking.ranked(scoring.with_scores(features, preferences).where(preferences.filters.condition()))
+    return kept.select("product_id", "position", "score", "price", "price_min")
+
+
 def rerank_after_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, preferences: Preferences = DEFAULTS
 ) -> DataFrame:
@@ -100,17 +111,32 @@ def rerank_after_refresh(
     ranking.check_filters(spark, preferences.filters)
     workspace.check(*CATALOG_INPUTS, "listing_pages", "backup_files")
     new_listing = publish_listing(workspace)
-    lows = publish_price_history(workspace).select("product_id", "snapshot_ts", "price_min")
+    prices = publish_price_history(workspace)
+    sides = (replaced_listing(workspace), new_listing)
+    old, new = in_parallel(spark, *(partial(_standings, workspace, listing, prices, preferences) for listing in sides))
+    return workspace.save("ranking_movements", ranking.movements(old, new), refreshed_ranking=new)
 
-    def standings(listing: DataFrame) -> DataFrame:
-        products = listing.where(preferences.population).join(lows, ["product_id", "snapshot_ts"], "left")
-        sheets = products.join(workspace.current("spec_sheets"), "product_id", "left")
-        features = settle(typed(workspace, sheets, [*preferences.columns(), "price_min"]))
-        kept = ranking.ranked(scoring.with_scores(features, preferences).where(preferences.filters.condition()))
-        return kept.select("product_id", "position", "score", "price", "price_min")
 
-    old, new = in_parallel(spark, lambda: standings(replaced_listing(workspace)), lambda: standings(new_listing))
-    return workspace.save("ranking_movements", ranking.movements(old, new), refreshed_ranking=new)
+def rank_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    preferences: Preferences = DEFAULTS,
+    days_back: float = 30,
+) -> DataFrame:
+    """Rank the listing that was the newest `days_back` days before the current one, knowing only its own past.
+
+    Its rows and their lowest prices come from the consolidated history, so no later price can leak into
+    a back-test of a buyer's rules. Without a snapshot that old, there are no rows.
+    """
+    workspace = Workspace(spark, data_dir, out_dir)
+    ranking.check_filters(spark, preferences.filters)
+    prices = publish_price_history(workspace)
+    now = workspace.current("current_listing").selectExpr("max(snapshot_ts)").first()[0]
+    old_enough = (ts for ts in snapshot_states(workspace) if now is not None and ts <= now - days_back * DAY_SECONDS)
+    then = f"bigint({literal(max(old_enough, default=None))})"
+    standings = _standings(workspace, prices.where(f"snapshot_ts = {then}"), prices, preferences)
+    return workspace.save("past_ranking", standings.selectExpr(f"{then} AS snapshot_ts", "*"))
 
 
 def rank_by_any_spec(

@@ -1,20 +1,23 @@
 """Jobs that import, export, publish and maintain stored tables. All can be rerun after a stop."""
 
+from collections import defaultdict
+from collections.abc import Callable
 from functools import partial
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.functions.sql import literal
+from shelfrank.functions.sql import exprs, literal
 from shelfrank.functions.times import month_text, utc_date
 from shelfrank.operators import history, listings
 from shelfrank.plans import past
 from shelfrank.plans.past import MIN_PRICES, snapshot_table
-from shelfrank.session import settle
+from shelfrank.session import in_parallel, settle
 from shelfrank.sources import backups
 from shelfrank.sources.keyed_csv import KeyedCsvTable
 from shelfrank.sources.saved import AppendedTable, PartitionedTable
-from shelfrank.sources.schemas import DOUBLE, INPUTS, LONG, SNAPSHOTS, TEXT, schema
+from shelfrank.sources.schemas import DOUBLE, INPUTS, LONG, SNAPSHOTS, TEXT, schema, small_frame
 from shelfrank.sources.workspace import Workspace
 
 _CRAWLS_PER_COMMIT = 8
@@ -134,33 +137,91 @@ def backfill_snapshots(
     return _backfill(Workspace(spark, data_dir, out_dir), crawls_per_commit)
 
 
-def publish_price_history(workspace: Workspace) -> DataFrame:
-    """The work of `consolidate_price_history`, as a stage of a larger job."""
-    inputs = ("current_listing", past.ARCHIVE, "listing_history", "listing_pages", "backup_files")
+class _Source(NamedTuple):
+    """A source of the price history: its `rows`, and per snapshot a state that changes when the snapshot does."""
+
+    rows: DataFrame
+    states: list[tuple[int, str]]
+
+
+def _stored_source(workspace: Workspace, name: str) -> _Source:
+    table = snapshot_table(workspace, name)
+    return _Source(table.read(), [(int(ts), path.removeprefix(table.path)) for ts, path in table.partition_folders()])
+
+
+def _current_source(workspace: Workspace) -> _Source:
+    listing, stamp = workspace.current("current_listing"), workspace.stamp("current_listing")
+    return _Source(listing, [(row.snapshot_ts, stamp) for row in listing.select("snapshot_ts").distinct().collect()])
+
+
+def _sighted_source(workspace: Workspace) -> _Source:
+    """The input history has no partitions, so its snapshots are told by checksums, taken anew when its files change."""
+    sightings = past.input_sightings(workspace)
+    checksum = exprs("concat_ws(':', count(*), sum(hash(seen_id, product_id, url, image_url, price))) AS checksum")
+    summed = partial(sightings.groupBy("snapshot_ts").agg, *checksum)
+    checksums = workspace.table("sighting_checksums").save_once(workspace.stamp("listing_history"), summed)
+    return _Source(history.counted_listings(sightings), checksums.collect())
 
-    def build() -> DataFrame:
-        workspace.check(*inputs)
-        sources = {
-            "current": workspace.current("current_listing"),
-            "replaced": snapshot_table(workspace, past.ARCHIVE).read(),
-            "archive": history.counted_listings(past.input_sightings(workspace)),
-        }
-        if workspace.has_source("listing_pages"):
-            sources["crawl"] = _backfill(workspace)
-        if workspace.has_source("backup_files"):
-            sources["backup"] = _import_backups(workspace)
-        return history.with_earlier_low(history.first_offers(sources).replace("replaced", "archive", "source"))
 
-    return workspace.refresh("price_history", workspace.stamp(*inputs), build)
+def _loaded_source(workspace: Workspace, name: str, raw_input: str, load: Callable[[Workspace], object]) -> _Source:
+    if workspace.has_source(raw_input):
+        load(workspace)
+    return _stored_source(workspace, name)
+
+
+def _history_sources(workspace: Workspace) -> dict[str, _Source]:
+    """The sources in order of precedence. Published snapshots are copies, so they count only where all else is gone."""
+    readers = {
+        "current": partial(_current_source, workspace),
+        "replaced": partial(_stored_source, workspace, past.ARCHIVE),
+        "archive": partial(_sighted_source, workspace),
+        "crawl": partial(_loaded_source, workspace, past.CRAWLS, "listing_pages", _backfill),
+        "backup": partial(_loaded_source, workspace, past.IMPORTED, "backup_files", _import_backups),
+    }
+    sources = dict(zip(readers, in_parallel(workspace.spark, *readers.values())))
+    known = {ts for source in sources.values() for ts, _ in source.states}
+    rows, states = _stored_source(workspace, past.PUBLISHED)
+    return sources | {"published": _Source(rows, [(ts, state) for ts, state in states if ts not in known])}
+
+
+def _consolidate(workspace: Workspace, label: str) -> DataFrame:
+    """Write the snapshots whose sources have changed, and return the state of all."""
+    sources, built_from = _history_sources(workspace), defaultdict(list)
+    for name, source in sources.items():
+        for ts, state in source.states:
+            built_from[ts].append((name, state))
+    states = {ts: workspace.stamp(settings=parts) for ts, parts in built_from.items()}
+    changed = dict(states.items() - past.snapshot_states(workspace).items())
+    offers = {
+        name: source.rows.where(f"snapshot_ts IN ({', '.join(map(literal, sorted(times)))})")
+        for name, source in sources.items()
+        if (times := {ts for ts, _ in source.states if ts in changed})
+    }
+    if offers:
+        rows = history.first_offers(offers).replace(["replaced", "published"], "archive", "source")
+        table = snapshot_table(workspace, past.PRICE_HISTORY)
+        if not table.is_at(label):
+            table.save(_by_snapshot(rows), label)
+    return small_frame(workspace.spark, states.items(), schema(snapshot_ts=LONG, state=TEXT))
+
+
+def publish_price_history(workspace: Workspace) -> DataFrame:
+    """Bring the consolidated history up to date and return it, as a stage of a larger job."""
+    workspace.check(*past.CONSOLIDATED_INPUTS)
+    label = workspace.stamp(*past.CONSOLIDATED_INPUTS)
+    workspace.refresh(past.SNAPSHOT_STATES, label, partial(_consolidate, workspace, label))
+    return past.consolidated_history(workspace)
 
 
 def consolidate_price_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one price history from the current listing, the archive, unpublished crawls and the backups.
 
-    For each product and snapshot, the first of these sources that has a row counts, and `price_min` is
-    the lowest price before it. A rerun parses only the crawls that grew and the backups that are new.
+    For each product and snapshot, the first of these sources that has a row counts. A rerun parses only
+    the crawls that grew and the backups that are new, and rewrites only the snapshots that changed.
+    `price_min`, the lowest price before each row, is worked out on reading, so that a backfilled snapshot
+    leaves the later partitions as they are.
     """
-    return publish_price_history(Workspace(spark, data_dir, out_dir))
+    return history.with_earlier_low(publish_price_history(Workspace(spark, data_dir, out_dir)))
 
 
 def _new_loads(workspace: Workspace, stamp: str) -> AppendedTable:

@@ -6,7 +6,7 @@ never see half a write and every replaced version stays behind as a dated backup
 what was written, which lets a restarted job skip finished work. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime
 from functools import cached_property
 from typing import NamedTuple
@@ -108,6 +108,10 @@ class SavedTable:
 class AppendedTable(SavedTable):
     """A table to which each version adds rows."""
 
+    def partition_folders(self) -> list[tuple[str, str]]:
+        """The value, as text, and the folder of every partition of every version."""
+        return [partition for version in self.versions for partition in self.partitions_of(version).items()]
+
     def read(self) -> DataFrame:
         return self._scan([self.folder(version) for version in self.versions]).selectExpr(*self.schema.names)
 
@@ -119,8 +123,17 @@ class PartitionedTable(SavedTable):
         """Each partition's value, as text, with the folder of its newest version."""
         return {value: folder for version in self.versions for value, folder in self.partitions_of(version).items()}
 
+    def partition_folders(self) -> list[tuple[str, str]]:
+        """The value, as text, and the folder of every current partition."""
+        return list(self.partitions().items())
+
     def read(self) -> DataFrame:
-        return self._scan(list(self.partitions().values())).selectExpr(*self.schema.names)
+        return self.read_partitions(self.partitions())
+
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The rows of the partitions with these values."""
+        folders = self.partitions()
+        return self._scan([folders[str(value)] for value in values]).selectExpr(*self.schema.names)
 
 
 class KeyedTable(SavedTable):

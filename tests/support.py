@@ -104,3 +104,10 @@ def stopped_before_commit(table, version):
 def commits(folder):
     """How many versions each table in an output folder has."""
     return Counter(marker.parents[1].name for marker in folder.glob("*/_commits/0*"))
+
+
+def scan_metric(result, name):
+    """A metric summed over the Parquet scans of a result that was collected with adaptive execution off."""
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName())
+    return sum(scan.metrics().apply(name).value() for scan in scans if scan.metrics().contains(name))

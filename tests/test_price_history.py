@@ -5,13 +5,21 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
-from shelfrank.plans import cleaning, prices, ranking, refresh, storage, streams
+from shelfrank.plans import cleaning, past, prices, ranking, refresh, storage, streams
 from shelfrank.plans.steps import tables as table_steps
 from shelfrank.preferences import Filters, Preferences
 from shelfrank.sources.schemas import INPUTS, SchemaError, small_frame
 from shelfrank.sources.workspace import Workspace
 from tests import by_hand
-from tests.support import assert_rows, commits, read_table, stated_rows, stopped_before_commit, write_tables
+from tests.support import (
+    assert_rows,
+    commits,
+    read_table,
+    scan_metric,
+    stated_rows,
+    stopped_before_commit,
+    write_tables,
+)
 
 NOON = datetime(2017, 7, 1, 12)
 NO_SPECS = {"spec_sheets": [], "cpu_scores": [], "gpu_scores": []}
@@ -29,12 +37,12 @@ def consolidated(tables):
     def nulls_last(row):
         return [(value is None, value) for value in (row[5], row[3], row[4])]
 
-    def listed(rows):
+    def offered(rows):
         return [(row.snapshot_ts, row.product_id, row.url, row.image_url, row.price) for row in rows]
 
     sources = {
-        "current": listed(read_table(tables, "current_listing")),
-        "archive": listed(stated_rows(tables, "counted_prices")),
+        "current": offered(read_table(tables, "current_listing")),
+        "archive": offered(stated_rows(tables, "counted_prices")),
         "crawl": by_hand.snapshots(tables),
         "backup": [row[1:] for row in sorted(by_hand.backup_rows(tables), key=nulls_last)],
     }
@@ -52,20 +60,80 @@ def test_consolidate_price_history(spark, tables):
     assert_rows(storage.consolidate_price_history(spark, tables), consolidated(tables))
 
 
-@pytest.mark.also_on_sample
-def test_rerank_compares_two_rankings_and_gives_the_same_after_a_stop(spark, tables, tmp_path):
+def standings(tables, listing, folder):
+    """The ranking of some listing rows by the plain statement, each with the lowest price before it."""
     lows = {row[:2]: row[-1] for row in consolidated(tables)}
     stored = {name: list(map(vars, read_table(tables, name))) for name in NO_SPECS}
+    history = [(n, row[0], "u", None, lows[row[0], row[4]], 0, NOON) for n, row in enumerate(listing)]
+    given = dict.fromkeys(INPUTS, ()) | stored | {"current_listing": listing, "listing_history": history}
+    price = {row[0]: row[3] for row in listing}
+    ranked = stated_rows(write_tables(folder, **given), "rank_catalog")
+    return {row.product_id: (row.position, row.score, price[row.product_id], row.price_min) for row in ranked}
 
-    def standings(name, listing):
-        history = [(n, row[0], "u", None, lows[row[0], row[4]], 0, NOON) for n, row in enumerate(listing)]
-        given = dict.fromkeys(INPUTS, ()) | stored | {"current_listing": listing, "listing_history": history}
-        price = {row[0]: row[3] for row in listing}
-        ranked = stated_rows(write_tables(tmp_path / name, **given), "rank_catalog")
-        return {row.product_id: (row.position, row.score, price[row.product_id], row.price_min) for row in ranked}
 
-    old = standings("old", [tuple(vars(row).values()) for row in read_table(tables, "current_listing")])
-    new, expected = standings("new", by_hand.new_listing(tables)), []
+def listed(tables):
+    return [tuple(vars(row).values()) for row in read_table(tables, "current_listing")]
+
+
+@pytest.mark.also_on_sample
+def test_lows_and_scoring_agree_with_the_consolidated_history(spark, tables, tmp_path):
+    folders, rows, listing = (tables, tmp_path / "out"), list(consolidated(tables)), listed(tables)
+    storage.consolidate_price_history(spark, *folders)
+    lows = prices.historical_min_price(spark, *folders)
+    assert not any("listing_history" in file for file in lows.inputFiles())
+    assert_rows(lows.select("product_id", "price_min"), [(row[0], row[-1]) for row in rows if row[2] == "current"])
+    listed_at = {row[0]: row[4] for row in listing}
+    joined = table_steps.price_history_join(spark, *folders).where("snapshot_ts IS NOT NULL").drop("price")
+    assert_rows(joined, [(*row[:2], row[5]) for row in rows if row[0] in listed_at and row[1] < listed_at[row[0]]])
+    expected = [(product, *figures[:2]) for product, figures in standings(tables, listing, tmp_path / "plain").items()]
+    assert_rows(ranking.rank_catalog(spark, *folders).select("product_id", "position", "score"), expected)
+
+
+def test_a_past_listing_is_ranked_by_its_own_past(spark, tables, tmp_path):
+    rows, now = list(consolidated(tables)), max((row[4] for row in listed(tables)), default=0)
+    then = max((row[1] for row in rows if row[1] <= now - 30 * 86400), default=None)
+    listing = [(row[0], *row[3:6], then) for row in rows if row[1] == then]
+    expected = [(then, product, *figures) for product, figures in standings(tables, listing, tmp_path).items()]
+    assert_rows(ranking.rank_as_of(spark, tables), expected)
+
+
+def test_only_earlier_partitions_are_read_and_each_product_has_its_own_bound(spark, tmp_path, configure):
+    sightings = [(2 * ts + n, f"p{n}", "u", None, 100 - ts, ts, NOON) for ts in range(1, 10) for n in (0, 1)]
+    listing = [("p0", "u", None, 500, 3), ("p1", "u", None, 500, 6)]
+    folders = (write_tables(tmp_path / "in", current_listing=listing, listing_history=sightings), tmp_path / "out")
+    storage.consolidate_price_history(spark, *folders)
+    configure({"spark.sql.adaptive.enabled": "false"})
+    lows = prices.historical_min_price(spark, *folders)
+    assert_rows(lows, [("p0", 500.0, 98.0, 2), ("p1", 500.0, 95.0, 5)])
+    assert scan_metric(lows, "numPartitions") == 5
+    assert_rows(prices.historical_min_price(spark, *folders, before=2).select("price_min"), [(99.0,), (99.0,)])
+
+
+def test_a_rerun_rewrites_only_the_snapshots_that_changed(spark, tmp_path):
+    sightings = [(ts, "p1", "u", None, 100, ts, NOON) for ts in (2, 3, 4)]
+    fetches = [page(1, 20, None), page(2, 20, 1, p1=70)]
+    given = {"current_listing": [("p1", "u", None, 10, 9)], "listing_history": sightings, "listing_pages": fetches}
+    folders = (write_tables(tmp_path / "in", **given), tmp_path / "out")
+    with stopped_before_commit(past.SNAPSHOT_STATES, 1):
+        storage.consolidate_price_history(spark, *folders)
+    storage.consolidate_price_history(spark, *folders)
+    write_tables(
+        folders[0],
+        listing_history=[*sightings, (5, "p1", "u", None, 60, 3, NOON)],
+        backup_files=[("listing_1.csv", ",prix\np1,80\n")],
+        listing_pages=[*fetches, (3, "/", "/", None, 20, NOON, "<p>closed")],
+    )
+    rows = storage.consolidate_price_history(spark, *folders).select("snapshot_ts", "price", "price_min")
+    assert_rows(rows, [(1, 80.0, None), (2, 100.0, 80.0), (3, 60.0, 80.0), (4, 100.0, 60.0), (9, 10.0, 60.0)])
+    table = past.snapshot_table(Workspace(spark, *folders), past.PRICE_HISTORY)
+    written = [set(map(int, table.partitions_of(version))) for version in table.versions]
+    assert written == [{2, 3, 4, 9, 20}, {1, 3}]
+
+
+@pytest.mark.also_on_sample
+def test_rerank_compares_two_rankings_and_gives_the_same_after_a_stop(spark, tables, tmp_path):
+    old = standings(tables, listed(tables), tmp_path / "old")
+    new, expected = standings(tables, by_hand.new_listing(tables), tmp_path / "new"), []
     for product in old.keys() | new.keys():
         if product in old and product in new:
             places_gained = old[product][0] - new[product][0]
@@ -80,13 +148,13 @@ def test_rerank_compares_two_rankings_and_gives_the_same_after_a_stop(spark, tab
     assert set(commits(tmp_path / "out").values()) == {1}
 
 
-def test_published_backfilled_and_imported_prices_count_once_each(spark, tmp_path):
+def test_stored_prices_count_once_each_unless_they_are_later_than_the_listing(spark, tmp_path):
     backups = [("listing_1.csv", ",prix\np1,50\np1,60\n"), ("listing_5.csv", ",prix\np1,1\n")]
     tables = write_tables(
         tmp_path / "in",
         current_listing=[("p1", "u", None, 10, 9)],
         listing_history=[(1, "p1", "u", None, 800, 5, NOON)],
-        listing_pages=[page(1, 20, None), page(2, 20, 1, p1=100)],
+        listing_pages=[page(1, 7, None), page(2, 7, 1, p1=100), page(3, 20, None), page(4, 20, 1, p1=2)],
         backup_files=backups,
         **NO_SPECS,
     )
@@ -96,7 +164,7 @@ def test_published_backfilled_and_imported_prices_count_once_each(spark, tmp_pat
     for snapshots, (job, low) in enumerate(lows.items(), start=1):
         job(spark, *folders)
         assert_rows(prices.historical_min_price(spark, *folders), [("p1", 10.0, low, snapshots)])
-    assert_rows(storage.merge_min_prices(spark, *folders), [("p1", 3, 50.0, 1, 20)])
+    assert_rows(storage.merge_min_prices(spark, *folders), [("p1", 3, 50.0, 1, 7)])
     assert ranking.rank_catalog(spark, *folders, Preferences(filters=Filters())).first().price_min == 50.0
 
 

@@ -10,7 +10,7 @@ from shelfrank.sources.workspace import Workspace
 from shelfrank.streaming.fetches import DetailFollowUp, LiveSpecs
 from shelfrank.streaming.sightings import RecordLowAlerts
 from tests import awkward, by_hand
-from tests.support import assert_rows, assert_table, commits, stated, stopped_before_commit, write_tables
+from tests.support import assert_rows, assert_table, commits, scan_metric, stated, stopped_before_commit, write_tables
 
 NOON = datetime(2017, 7, 1, 12)
 SHEET = "<div id=specs><tr><th scope=row>Poids</th><td>2 kg"
@@ -116,6 +116,4 @@ def test_a_batch_does_not_scan_unrelated_days(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     timeline = job.timeline(events([0, 20], None).selectExpr("*", "unix_date(date(at)) AS day"))
     timeline.collect()
-    leaves = timeline._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
-    assert sum(scan.metrics().apply("numOutputRows").value() for scan in scans) == 20
+    assert scan_metric(timeline, "numOutputRows") == 20
