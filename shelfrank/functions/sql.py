@@ -26,6 +26,11 @@ def literal(value: str | float | bool | None) -> str:
     return f"'{value.translate(_ESCAPES)}'"
 
 
+def quoted(name: str) -> str:
+    """Any text as the name of a column."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def array(items: Iterable[str]) -> str:
     """An array of the given expressions."""
     return f"array({', '.join(items)})"

@@ -1,56 +1,52 @@
-"""Dated CSV backups of the listing, read from a table of whole files.
+"""Dated CSV backups of the listing, from a folder or from a table of whole files.
 
 The files differ in layout and some records are damaged, which the CSV reader cannot report per
-file. Records and fields are therefore cut with regular expressions, inside the JVM.
+file. Each record is therefore read by the header of its own file.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.sql import literal
-from shelfrank.functions.text import first_match, matches, number, substitute
+from shelfrank.functions.text import first_match, number
+from shelfrank.operators.joins import broadcast_if_small
+from shelfrank.sources.csv_records import fields_of, read_records, records_in
 from shelfrank.sources.schemas import DOUBLE, LONG, TEXT, schema
 
 IMPORTED = schema(file_path=TEXT, snapshot_ts=LONG, product_id=TEXT, url=TEXT, image_url=TEXT, price=DOUBLE)
 QUARANTINED = schema(file_path=TEXT, record=TEXT, reason=TEXT)
 
-_BACKUP_NAME = r"(?s)^listing.*_([0-9]+)\.csv\z"
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
-_RECORD = rf"(?!\r?\n|\r?\z){_FIELD}(?:,{_FIELD})*+"
+PREFIX = "listing"
+
+_FILE_NAME = "substring_index(file_path, '/', -1)"
+_TIME_DIGITS = first_match("file_path", r"_([0-9]+)\.csv\z")
+_SNAPSHOT_TS = f"try_cast({_TIME_DIGITS} AS BIGINT)"
 
 
-def read_backup_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below a folder that may be listing backups, as a table of `file_path` and `csv_text`."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="listing*_*.csv")
-    return files.selectExpr("_metadata.file_path AS file_path", "value AS csv_text")
+def skip_reason(prefix: str) -> str:
+    """SQL for why the file at `file_path` is no backup, or null if it is named `<prefix>..._<time>.csv`."""
+    return f"""CASE WHEN NOT startswith({_FILE_NAME}, {literal(prefix)}) THEN 'other_prefix'
+                    WHEN {_SNAPSHOT_TS} IS NULL THEN 'no_time_in_name' END"""
 
 
 def listing_backups(files: DataFrame) -> DataFrame:
     """The files that are listing backups, with the `snapshot_ts` that ends their name."""
-    digits = first_match("substring_index(file_path, '/', -1)", _BACKUP_NAME)
-    return files.selectExpr("*", f"try_cast({digits} AS BIGINT) AS snapshot_ts").where("snapshot_ts IS NOT NULL")
-
-
-def _fields(record: str) -> str:
-    inner = substitute("field", f'^"({_QUOTED_TEXT})"?', "$1")
-    unquoted = f"""IF(startswith(field, '"'), replace({inner}, '""', '"'), field)"""
-    raw_fields = matches(f"',' || {record}", f",({_FIELD})")
-    return f"transform({raw_fields}, field -> {unquoted})"
+    return files.where(f"{skip_reason(PREFIX)} IS NULL").selectExpr("*", f"{_SNAPSHOT_TS} AS snapshot_ts")
 
 
-def backup_records(backups: DataFrame) -> DataFrame:
-    """One typed row per record of `listing_backups`; `reason` says why a bad one is bad."""
+def _with_layout(files: DataFrame, header: str) -> DataFrame:
+    """Add how many fields the `header` record has, and where the wanted ones are."""
     columns = ("url", "image_url", "prix")
-    files = backups.selectExpr("file_path", "snapshot_ts", f"{matches('csv_text', _RECORD, 0)} AS records")
-    layouts = files.selectExpr(
-        "*",
-        f"{_fields('get(records, 0)')} AS header",
+    return files.selectExpr("*", f"{fields_of(header)} AS header").selectExpr(
+        "* EXCEPT (header)",
         "size(header) AS field_count",
         *(f"int(array_position(header, {literal(name)})) - 1 AS {name}_at" for name in columns),
     )
-    lines = layouts.selectExpr("* EXCEPT (records, header)", "posexplode(records) AS (line, record)")
-    records = lines.where("line > 0").selectExpr("*", f"{_fields('record')} AS fields")
-    return records.selectExpr(
+
+
+def _typed(records: DataFrame) -> DataFrame:
+    return records.selectExpr("*", f"{fields_of('record')} AS fields").selectExpr(
         "file_path",
         "snapshot_ts",
         "nullif(get(fields, 0), '') AS product_id",
@@ -62,3 +58,19 @@ def backup_records(backups: DataFrame) -> DataFrame:
                 WHEN get(fields, 0) = '' THEN 'no_id' END AS reason""",
         "IF(reason IS NULL, NULL, record) AS record",
     )
+
+
+def backup_records(backups: DataFrame) -> DataFrame:
+    """One typed row per record of `listing_backups`; `reason` says why a bad one is bad."""
+    files = backups.selectExpr("file_path", "snapshot_ts", f"{records_in('csv_text')} AS records")
+    layouts = _with_layout(files, "get(records, 0)")
+    return _typed(layouts.selectExpr("* EXCEPT (records)", "posexplode(records) AS (line, record)").where("line > 0"))
+
+
+def read_backup_folder(spark: SparkSession, folder: str, prefix: str = PREFIX) -> DataFrame:
+    """`backup_records` for the backups anywhere below a folder. A large one is read by many tasks."""
+    escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", prefix)
+    records = read_records(spark, folder, f"{escaped}*[0-9].csv")
+    headers = records.where("record_no = 1").selectExpr("file_path", f"{_SNAPSHOT_TS} AS snapshot_ts", "record")
+    layouts = _with_layout(headers.where("snapshot_ts IS NOT NULL"), "record").drop("record")
+    return _typed(records.where("record_no > 1").join(broadcast_if_small(layouts), "file_path"))

@@ -1,4 +1,4 @@
-"""A data folder of CSV files: the cached tables as `<table>.csv`, and dated backups anywhere below it.
+"""A data folder of CSV files: four cached tables, and dated backups of the listing anywhere below it.
 
 A table is one file or a folder of files in keyed CSV form. Its columns are found by their headers,
 which may be the names in `INPUTS` or the site's own labels, in any order and among any others.
@@ -6,77 +6,133 @@ which may be the names in `INPUTS` or the site's own labels, in any order and am
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.functions.sql import array, exprs, literal
-from shelfrank.functions.text import integer, number, spec_label
-from shelfrank.session import settle
-from shelfrank.sources.files import open_in_task
-from shelfrank.sources.keyed_csv import read_records
+from shelfrank.functions.sql import exprs, literal, named
+from shelfrank.functions.text import integer, number, spec_label, substitute
+from shelfrank.operators.ordering import newest
+from shelfrank.session import settle, settle_as_table
+from shelfrank.sources import backups
+from shelfrank.sources.csv_records import fields_of, read_records
+from shelfrank.sources.files import Files, open_in_task
 from shelfrank.sources.schemas import DOUBLE, INPUTS, LONG, SPEC_LABELS, TEXT, SchemaError
 
 TABLES = ("current_listing", "spec_sheets", "cpu_scores", "gpu_scores")
 
 _SITE_LABELS = {**SPEC_LABELS, "price": "prix"}
+# A score table that has one of these columns is keyed by row number, and names its chips there.
+_CHIP_LABELS = {"cpu_name": SPEC_LABELS["processeur"], "gpu_name": SPEC_LABELS["puce_graphique_dediee"]}
 _OPTIONAL = ("snapshot_ts", "remarques")
-_READERS = {TEXT: str, DOUBLE: number, LONG: partial(integer, sql_type="BIGINT")}
 _PLAIN_FOLDERS = re.compile(r"(?:[A-Za-z0-9][A-Za-z0-9_-]*(?:/|\Z))*")
 
 
+@dataclass(frozen=True)
+class Layout:
+    """What a folder calls its tables and backups.
+
+    With `open_specs`, the spec table has whatever columns the site's pages had, under the site's labels,
+    and one that it lacks is null. Otherwise it must have all the declared ones.
+    """
+
+    current_listing: str = "current_listing.csv"
+    spec_sheets: str = "spec_sheets.csv"
+    cpu_scores: str = "cpu_scores.csv"
+    gpu_scores: str = "gpu_scores.csv"
+    backup_prefix: str = backups.PREFIX
+    open_specs: bool = False
+
+
 class CsvTable(NamedTuple):
-    """A table's typed `rows`, and its `bad` records with their `file_path` and `reason`."""
+    """A table's typed `rows`, its `bad` records with their `file_path` and `reason`, and its normalized `header`."""
 
     rows: DataFrame
     bad: DataFrame
+    header: list[str]
+
+
+def _whole_number(text: str) -> str:
+    """Tools that hold integers as floats write them like '812.0'."""
+    return integer(substitute(text, r"\.0*\s*\z", ""), "BIGINT")
+
+
+_READERS = {TEXT: str, DOUBLE: number, LONG: _whole_number}
+
+
+def _header(name: str, records: DataFrame) -> list[str]:
+    labels = f"transform({fields_of('record')}, heading -> coalesce({spec_label('heading')}, '')) AS labels"
+    headers = records.where("record_no = 1").selectExpr("file_path", labels)
+    kinds = headers.groupBy("labels").agg(*exprs("min(file_path) AS file_path")).take(2)
+    if len(kinds) > 1:
+        raise SchemaError(f"{name}: the header of {kinds[0].file_path} differs from that of {kinds[1].file_path}")
+    if not kinds or kinds[0].labels[0]:
+        raise SchemaError(f"{name}: the header should begin with an unnamed column for the key")
+    return kinds[0].labels
 
 
-def _layout(spark: SparkSession, path: str) -> tuple[list[str], str]:
-    """The normalized header of one of the table's files, and its line end."""
-    records = read_records(spark, path)
-    fields = f"CAST({array(records.columns)} AS ARRAY<STRING>)"
-    labels = f"transform({fields}, field -> coalesce({spec_label('field')}, ''))"
-    first = records.selectExpr(labels, rf"endswith(try_element_at({fields}, -1), '\r')").first()
-    return (first[0], "\r\n" if first[1] else "\n") if first else ([], "\n")
+def _field(header: list[str], label: str) -> str:
+    """SQL for a record's value under `label`. Where several headers normalize to it, the last filled one counts."""
+    places = [place for place, found in enumerate(header) if found == label]
+    values = [f"nullif(fields[{place}], '')" for place in reversed(places)]
+    return f"coalesce({', '.join(values)})" if values else "string(NULL)"
 
 
-def _typed_columns(name: str, header: list[str]) -> list[str]:
+def _typed_columns(name: str, header: list[str], is_open: bool) -> dict[str, str]:
     key, *others = INPUTS[name]
-    if header[:1] != [""]:
-        raise SchemaError(f"{name}: the header should begin with an unnamed column for {key.name}")
-    columns = [f"_c0 AS {key.name}"]
-    for field in others:
-        places = [place for place, label in enumerate(header) if label in (field.name, _SITE_LABELS.get(field.name))]
-        if not places and field.name not in _OPTIONAL:
-            raise SchemaError(f"{name}: the header lacks {field.name}")
-        columns.append(f"{_READERS[field.dataType](f'_c{places[0]}' if places else 'string(NULL)')} AS {field.name}")
+    chip_label = _CHIP_LABELS.get(key.name)
+    columns = {key.name: _field(header, chip_label) if chip_label in header else "fields[0]"}
+    for column in others:
+        label = _SITE_LABELS.get(column.name, column.name)
+        if label not in header and not is_open:
+            label = column.name
+            if label not in (*header, *_OPTIONAL):
+                raise SchemaError(f"{name}: the header lacks {column.name}")
+        columns[column.name] = _READERS[column.dataType](_field(header, label))
     return columns
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> CsvTable:
+def read_table(
+    spark: SparkSession, folder: str, name: str, layout: Layout = Layout(), labels: Iterable[str] = ()
+) -> CsvTable:
     """Read one table; raises `SchemaError` if a column is missing or its files' headers differ.
 
-    Empty fields and unreadable numbers are null. A record is bad if it has no key, or another
-    number of fields than the header.
+    Empty fields and unreadable numbers are null. A record is bad if it has no key, or another number of
+    fields than the header. Of records with the same key the last counts. The spec table also gets the map
+    `specs`, with the values of any columns named in `labels`.
     """
-    path = f"{folder}/{name}.csv"
-    header, line_end = _layout(spark, path)
-    columns = _typed_columns(name, header)
-    same_fields = (f"coalesce({spec_label(f'_c{place}')}, '') = {literal(label)}" for place, label in enumerate(header))
-    reason = f"""CASE WHEN damaged IS NOT NULL THEN 'wrong_field_count'
-        WHEN _c0 IS NULL THEN IF({" AND ".join(same_fields)}, 'header', 'no_id') END AS reason"""
-    records = settle(read_records(spark, path, len(header), line_end).selectExpr("*", "_metadata.file_path", reason))
-    headers = records.groupBy("file_path").agg(*exprs("count_if(reason = 'header') AS headers"))
-    if odd := headers.where("headers = 0").first():
-        raise SchemaError(f"{name}: the header of {odd.file_path} differs from that of the other files")
-    fields = array(f"_c{place}" for place in range(len(header)))
-    record = f"coalesce(damaged, array_join({fields}, ',', '')) AS record"
-    bad = records.where("reason <> 'header'").selectExpr("file_path", record, "reason")
-    return CsvTable(records.where("reason IS NULL").selectExpr(*columns), bad)
+    records, has_specs = read_records(spark, f"{folder}/{getattr(layout, name)}"), name == "spec_sheets"
+    header = _header(name, records)
+    columns = _typed_columns(name, header, has_specs and layout.open_specs)
+    if has_specs:
+        entries = ", ".join(f"{literal(label)}, {_field(header, label)}" for label in dict.fromkeys(labels))
+        columns["specs"] = f"CAST(map({entries}) AS MAP<STRING, STRING>)"
+    reason = f"CASE WHEN size(fields) <> {len(header)} THEN 'wrong_field_count' WHEN fields[0] = '' THEN 'no_id' END"
+    judged = records.where("record_no > 1").selectExpr("*", f"{fields_of('record')} AS fields", f"{reason} AS reason")
+    typed = settle(
+        judged.selectExpr(
+            "* EXCEPT (record, fields)",
+            "IF(reason IS NULL, NULL, record) AS record",
+            f"IF(reason IS NULL, struct({', '.join(named(columns))}), NULL) AS typed",
+        )
+    )
+    key, *values = columns
+    good = typed.where("reason IS NULL").select("file_path", "record_no", "typed.*")
+    rows = settle_as_table(newest(good, [key], ["file_path", "record_no"], values))
+    return CsvTable(rows, typed.where("reason IS NOT NULL").select(backups.QUARANTINED.names), header)
+
+
+def skipped_files(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+    """The `file_path` of each CSV file with content that is neither a table nor a backup, and the `reason`."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]*")
+    tables = (Files(spark, folder).qualified(f"{folder}/{getattr(layout, name)}") for name in TABLES)
+    in_a_table = " OR ".join(f"startswith(path || '/', {literal(f'{table}/')})" for table in tables)
+    others = files.where(f"NOT ({in_a_table})").selectExpr("path AS file_path")
+    return others.selectExpr("*", f"{backups.skip_reason(layout.backup_prefix)} AS reason").where("reason IS NOT NULL")
 
 
 def _write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
@@ -100,4 +156,5 @@ def write_backups(files: DataFrame, folder: str) -> int:
     A path that could lead out of the folder, or into one that Spark would not list, keeps only its
     file name. A retried task writes the same bytes to the same places.
     """
-    return files.mapInArrow(partial(_write_files, folder=folder), "file_path string").count()
+    write = partial(_write_files, folder=Files(files.sparkSession, folder).for_tasks(folder))
+    return files.mapInArrow(write, "file_path string").count()

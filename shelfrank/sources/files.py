@@ -1,16 +1,15 @@
 """The few folder operations that saved tables need, on any file system Spark can reach."""
 
-from urllib.parse import urlsplit
-
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+_TASK_SCHEMES = ("file", "hdfs", "s3", "s3a", "gs", "abfs", "abfss")
+
 
 def open_in_task(folder: str) -> tuple[fs.FileSystem, str]:
-    """PyArrow's client for a shared mount, HDFS, S3 or GCS, and the folder's path in it; tasks have no JVM."""
-    location = urlsplit(folder)
-    if location.scheme in ("", "file"):
-        return fs.LocalFileSystem(), location.path
+    """PyArrow's client for a folder from `Files.for_tasks`, and the folder's path in it; tasks have no JVM."""
+    if folder.startswith(("file:", "/")):
+        return fs.LocalFileSystem(), folder.removeprefix("file:")
     return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
 
 
@@ -21,6 +20,24 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """The full address of a path, as Spark's readers report it."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def for_tasks(self, path: str) -> str:
+        """The address under which a Python task finds the place that Spark means by `path`.
+
+        The default file system and mount tables are resolved here, or a task would take the path for one
+        on its own disk. Raises `ValueError` for a file system that PyArrow cannot open.
+        """
+        existing, below = self._system.makeQualified(self._path(path)), ""
+        while not self._system.exists(existing) and existing.getParent() is not None:
+            existing, below = existing.getParent(), f"/{existing.getName()}{below}"
+        resolved = self._system.resolvePath(existing)
+        if resolved.toUri().getScheme() not in _TASK_SCHEMES:
+            raise ValueError(f"Tasks cannot open {resolved.toString()}; use one of {', '.join(_TASK_SCHEMES)}.")
+        return resolved.toString().rstrip("/") + below
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
         return self._system.exists(self._path(path))

@@ -30,18 +30,6 @@ def read_keyed_csv(spark: SparkSession, path: str, schema: StructType, line_end:
     return spark.read.schema(schema).options(**_DIALECT, lineSep=line_end, multiLine=True, mode="FAILFAST").csv(path)
 
 
-def read_records(spark: SparkSession, path: str, fields: int | None = None, line_end: str = "\n") -> DataFrame:
-    """All records, headers included, as text in `_c0`, `_c1`, ...
-
-    Given the number of `fields`, a record with another number is also kept whole in `damaged`.
-    """
-    reader = spark.read.options(**_DIALECT | {"header": False}, lineSep=line_end, multiLine=True)
-    if fields is None:
-        return reader.csv(path)
-    columns = ", ".join(f"{name} string" for name in [*(f"_c{place}" for place in range(fields)), "damaged"])
-    return reader.csv(path, columns, columnNameOfCorruptRecord="damaged")
-
-
 class KeyedCsvTable(SavedTable):
     """A saved table whose versions are folders of keyed CSV."""
 

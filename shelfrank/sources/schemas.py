@@ -88,6 +88,7 @@ INPUTS = {
 }
 
 SNAPSHOTS = schema(snapshot_ts=LONG, product_id=TEXT, url=TEXT, image_url=TEXT, price=DOUBLE)
+LABEL_USES = schema(kind=TEXT, feature=TEXT, label=TEXT)
 
 CATALOG = schema(
     **dict.fromkeys(["product_id", "url", "image_url"], TEXT),

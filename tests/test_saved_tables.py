@@ -67,7 +67,7 @@ def test_keyed_csv_has_an_unnamed_key_and_doubled_quotes(spark, pairs, tmp_path)
 
 def test_backups_can_be_read_straight_from_a_folder(spark, tmp_path):
     (tmp_path / "listing_7.csv").write_text(",url,prix\np1,u,9.5\n")
-    records = backups.backup_records(backups.listing_backups(backups.read_backup_folder(spark, str(tmp_path))))
+    records = backups.read_backup_folder(spark, str(tmp_path))
     assert_rows(records.select("snapshot_ts", "product_id", "image_url", "price"), [(7, "p1", None, 9.5)])
 
 
