@@ -57,6 +57,7 @@ def _add_preference_options(parser: argparse.ArgumentParser, usual: Preferences)
     parser.add_argument(
         "--filter", action="append", default=[], metavar="NAME=[VALUE]", help="no value switches it off"
     )
+    parser.add_argument("--where", action="append", default=[], metavar="FORMULA", help="a further condition")
 
 
 def _preferences(
@@ -94,6 +95,10 @@ def _parser() -> argparse.ArgumentParser:
                 _add_preference_options(command, parameter.default)
             elif parameter.annotation is bool:
                 command.add_argument(flag, action="store_true")
+            elif typing.get_origin(parameter.annotation) is Mapping:
+                command.add_argument(flag, type=json.loads, default=parameter.default, metavar="JSON")
+            elif typing.get_origin(parameter.annotation) is Sequence:
+                command.add_argument(flag, type=_value_type(parameter.annotation), default=parameter.default, nargs="*")
             else:
                 command.add_argument(flag, type=_value_type(parameter.annotation), default=parameter.default)
     return parser
@@ -109,7 +114,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "preferences" in options:
         try:
             given = map(options.pop, ("usual", "preferences", "price_basis", "weight", "filter"))
-            options["preferences"] = _preferences(*given)
+            options["preferences"] = _preferences(*given).with_formulas(*options.pop("where"))
         except (OSError, TypeError, ValueError) as error:
             parser.error(str(error))
     spark = SparkSession.getActiveSession() or build_session()

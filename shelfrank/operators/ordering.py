@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.sql import array, exprs, literal
-from shelfrank.operators.joins import attach
+from shelfrank.operators.joins import broadcast_if_small
 from shelfrank.session import settle
 
 # monotonically_increasing_id() holds the partition above these bits and the row number in them.
@@ -42,10 +42,7 @@ def top(rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int, na
         groups = f"PARTITION BY {', '.join(by)}" if by else ""
         numbered = leaders.selectExpr("*", f"row_number() OVER ({groups} ORDER BY {', '.join(order)}) AS {name}")
     elif by:
-        grouped = rows.selectExpr("*", f"struct({', '.join(by)}) AS _group")
-        overall = number_rows(grouped, ["_group", *order], "_overall")
-        starts = overall.groupBy("_group").agg(F.expr("min(_overall) AS _start"))
-        numbered = attach(overall, starts, "_group").selectExpr(*rows.columns, f"_overall - _start + 1 AS {name}")
+        numbered = number_within(rows, by, order, name)
     else:
         numbered = number_rows(rows, order, name)
     return numbered.where(f"{name} <= {count}").withColumn(name, F.expr(f"int({name})"))
@@ -64,6 +61,14 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return ranged.selectExpr("* EXCEPT (_place)", f"{number} AS {name}")
 
 
+def number_within(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """`number_rows` counted anew in each group, however large the group."""
+    overall = number_rows(rows.selectExpr("*", f"struct({', '.join(by)}) AS _group"), ["_group", *order], "_overall")
+    starts = overall.groupBy("_group").agg(F.expr("min(_overall) AS _start"))
+    placed = overall.join(broadcast_if_small(starts), "_group")
+    return placed.selectExpr(*rows.columns, f"_overall - _start + 1 AS {name}")
+
+
 def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """`rows` cut into evenly sized ranges of `order`, numbered in `_slice`."""
     return settle(rows.repartitionByRange(*exprs(*order)).selectExpr("*", "spark_partition_id() AS _slice"))

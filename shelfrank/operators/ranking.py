@@ -1,9 +1,9 @@
 """Rankings of scored products, whole, by page and under other assumptions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from shelfrank.functions.sql import added, array, exprs, literal, struct
-from shelfrank.functions.text import compiles
+from shelfrank.operators.filtering import with_figures
 from shelfrank.operators.ordering import number_rows, top
 from shelfrank.operators.scoring import POINTS_PREFIX, best_first, rule_names
 from shelfrank.preferences import Filters
@@ -11,12 +11,6 @@ from shelfrank.preferences import Filters
 PAGE_SIZE = 5
 
 
-def check_filters(spark: SparkSession, filters: Filters) -> None:
-    """Raise before any scoring is spent if the filters' regular expression is invalid."""
-    if not spark.sql(f"SELECT {compiles(':pattern')}", {"pattern": filters.type_c_pattern or ""}).first()[0]:
-        raise ValueError(f"type_c_pattern is not a valid regular expression: {filters.type_c_pattern!r}")
-
-
 def ranked(scored: DataFrame) -> DataFrame:
     """Add each product's `position`, counted from 1 for the best."""
     return number_rows(scored, best_first(), "position")
@@ -93,11 +87,11 @@ def rule_sensitivity(points: DataFrame) -> DataFrame:
 
 
 def filter_funnel(products: DataFrame, filters: Filters) -> DataFrame:
-    """Per filtered feature: products that pass it, that remain after it, and that only it stops."""
-    tests = filters.tests()
+    """Per filtered feature and formula: products that pass it, that remain after it, and that only it stops."""
+    tests = filters.steps()
     if not tests:
         raise ValueError("A funnel needs at least one filter.")
-    flags = [f"passes_{feature}" for feature in tests]
+    flags = [f"passes_{index}" for index in range(len(tests))]
     steps = array(
         struct(
             step=str(index + 1),
@@ -108,5 +102,6 @@ def filter_funnel(products: DataFrame, filters: Filters) -> DataFrame:
         )
         for index, (feature, flag) in enumerate(zip(tests, flags))
     )
-    flagged = products.selectExpr(*(f"coalesce({test}, FALSE) AS {flag}" for test, flag in zip(tests.values(), flags)))
+    outcomes = (f"coalesce({test}, FALSE) AS {flag}" for test, flag in zip(tests.values(), flags))
+    flagged = with_figures(products, filters.checked_formulas()).selectExpr(*outcomes)
     return flagged.selectExpr(f"{steps} AS steps").selectExpr("inline(steps)")

@@ -26,6 +26,11 @@ def rule_names(scored: DataFrame) -> list[str]:
     return [name.removeprefix(POINTS_PREFIX) for name in scored.columns if name.startswith(POINTS_PREFIX)]
 
 
+def points_columns(scored: DataFrame) -> list[str]:
+    """The columns of `scored` that hold points, in rule order."""
+    return [POINTS_PREFIX + rule for rule in rule_names(scored)]
+
+
 def scaled_features(preferences: Preferences) -> list[str]:
     """The features whose z-score some rule reads."""
     by_feature = preferences.rules_by_feature().items()

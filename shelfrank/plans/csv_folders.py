@@ -1,16 +1,22 @@
 """Jobs for those who keep their catalog as a folder of CSV files."""
 
 import uuid
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.functions.sql import named, quoted
 from shelfrank.operators import chips, history, ranking, scoring
 from shelfrank.operators.features import select_features
-from shelfrank.preferences import DEFAULTS, Preferences
+from shelfrank.operators.filtering import check_filters, passing
+from shelfrank.operators.specs import spec_columns
+from shelfrank.preferences import CAUTIOUS, DEFAULTS, Preferences
 from shelfrank.session import in_parallel, settle
 from shelfrank.sources import backups, csv_folder
+from shelfrank.sources.csv_folder import Layout
 from shelfrank.sources.keyed_csv import write_keyed_csv
+from shelfrank.sources.schemas import LABEL_USES, small_frame
 from shelfrank.sources.workspace import Workspace
 
 
@@ -26,6 +32,47 @@ def export_csv_folder(workspace: Workspace) -> str:
     return folder
 
 
+def _read_folder(
+    spark: SparkSession, folder: str, layout: Layout, labels: Sequence[str]
+) -> tuple[list[csv_folder.CsvTable], DataFrame]:
+    """The four tables, and the typed records of the backups."""
+    *tables, records = in_parallel(
+        spark,
+        *(partial(csv_folder.read_table, spark, folder, name, layout, labels) for name in csv_folder.TABLES),
+        lambda: settle(backups.read_backup_folder(spark, folder, layout.backup_prefix)),
+    )
+    return tables, records
+
+
+def _rank_folder(
+    workspace: Workspace, folder: str, layout: Layout, preferences: Preferences, shown: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
+    """The listed products' prices, the standing of those that get a score, and the reports to write beside them."""
+    spark, wishes = workspace.spark, preferences.wished_labels()
+    check_filters(spark, preferences.filters)
+    tables, records = _read_folder(spark, folder, layout, [*shown, *(label for *_, label in wishes)])
+    listing, sheets, cpu_scores, gpu_scores = tables
+
+    products = settle(history.with_lowest_price(listing.rows, records.where("reason IS NULL")))
+    described = products.where(preferences.population).join(sheets.rows, "product_id", "left")
+    described = chips.with_score(chips.with_score(described, cpu_scores.rows, chips.CPU), gpu_scores.rows, chips.GPU)
+    described = described.selectExpr("*", *named(preferences.scraped()))
+    scored = scoring.with_scores(settle(select_features(described, [*preferences.columns(), "specs"])), preferences)
+    kept = passing(scored, preferences.filters)
+    points = ranking.ranked(kept.select("product_id", *scoring.points_columns(kept), "total", "score"))
+    standing = spec_columns(scored.select("product_id", "total", "score", "specs"), {label: label for label in shown})
+
+    bad_backups = records.where("reason IS NOT NULL").select(*backups.QUARANTINED.names)
+    reports = {
+        "csv_ranking_points": points,
+        "csv_quarantine": reduce(DataFrame.unionByName, (table.bad for table in tables), bad_backups),
+        "skipped_backups": csv_folder.skipped_files(spark, folder, layout),
+        "absent_columns": small_frame(spark, (wish for wish in wishes if wish[-1] not in sheets.header), LABEL_USES),
+    }
+    positions = points.select("product_id", "position")
+    return products.select("product_id", "price", "price_min"), standing.join(positions, "product_id", "left"), reports
+
+
 def rank_from_csv_folder(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, preferences: Preferences = DEFAULTS
 ) -> DataFrame:
@@ -33,25 +80,34 @@ def rank_from_csv_folder(
 
     `data_dir` holds `current_listing.csv`, `spec_sheets.csv`, `cpu_scores.csv` and `gpu_scores.csv`, and
     anywhere below it files named `listing..._<time>.csv`. Writes every listed product, with a score if
-    it is available and a position if it passes the filters, and the records that could not be read.
+    it is available and a position if it passes the filters, and the reports of `adopt_cache_folder`.
     """
-    if preferences.labelled():
-        raise ValueError("Scraped labels are read from product pages, which a CSV folder does not have.")
-    folder = str(data_dir).rstrip("/")
-    tables = in_parallel(spark, *(partial(csv_folder.read_table, spark, folder, name) for name in csv_folder.TABLES))
-    listing, sheets, cpu_scores, gpu_scores = (table.rows for table in tables)
-    records = settle(backups.backup_records(backups.listing_backups(backups.read_backup_folder(spark, folder))))
-
-    products = settle(history.with_lowest_price(listing, records.where("reason IS NULL")))
-    described = products.where(preferences.population).join(sheets, "product_id", "left")
-    described = chips.with_score(chips.with_score(described, cpu_scores, chips.CPU), gpu_scores, chips.GPU)
-    scored = scoring.with_scores(settle(select_features(described, preferences.columns())), preferences)
-    positions = ranking.ranked(scored.where(preferences.filters.condition()).select("product_id", "total"))
-    result = (
-        products.select("product_id", "price", "price_min")
-        .join(scored.select("product_id", "total", "score"), "product_id", "left")
-        .join(positions.drop("total"), "product_id", "left")
-    )
-    bad_backups = records.where("reason IS NOT NULL").select(*backups.QUARANTINED.names)
-    bad = reduce(DataFrame.unionByName, (table.bad for table in tables), bad_backups)
-    return Workspace(spark, folder, out_dir).save("csv_ranking", result, csv_quarantine=bad)
+    workspace, folder = Workspace(spark, data_dir, out_dir), str(data_dir).rstrip("/")
+    products, standing, reports = _rank_folder(workspace, folder, Layout(), preferences)
+    return workspace.save("csv_ranking", products.join(standing, "product_id", "left"), **reports)
+
+
+def adopt_cache_folder(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    preferences: Preferences = CAUTIOUS,
+    listing_file: str = "offres.csv",
+    specs_file: str = "fiches.csv",
+    cpu_file: str = "cpu.csv",
+    gpu_file: str = "gpu.csv",
+    backup_prefix: str = "offres",
+    shown_labels: Sequence[str] = ("garantie",),
+) -> DataFrame:
+    """Rank from another tool's cache folder as it is, under its own file names and headers. It is only read.
+
+    Rules, demands and formulas may name any column of the cached spec table by its normalized header, and
+    `shown_labels` are copied to the result. Writes every scored product, each ranked one's points per rule,
+    the records that could not be read, the CSV files that were not taken for backups, and the wishes
+    whose column is absent.
+    """
+    workspace, folder = Workspace(spark, data_dir, out_dir), str(data_dir).rstrip("/")
+    layout = Layout(listing_file, specs_file, cpu_file, gpu_file, backup_prefix, open_specs=True)
+    products, standing, reports = _rank_folder(workspace, folder, layout, preferences, shown_labels)
+    columns = [*products.columns, *map(quoted, shown_labels), "total", "score", "position"]
+    return workspace.save("csv_ranking", products.join(standing, "product_id").select(columns), **reports)

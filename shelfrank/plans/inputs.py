@@ -1,6 +1,7 @@
 """Views of a workspace that several jobs start from."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,7 @@ from shelfrank.operators.specs import page_sheets
 from shelfrank.plans.past import HISTORY_INPUTS, SNAPSHOT_STATES, archived_lows
 from shelfrank.preferences import Preferences
 from shelfrank.session import across_cores, settle
+from shelfrank.sources.schemas import LABEL_USES, small_frame
 from shelfrank.sources.workspace import Workspace
 
 FEATURE_TABLE = "catalog"
@@ -55,19 +57,33 @@ def catalog(workspace: Workspace, columns: Sequence[str], where: str = "TRUE", n
     return typed(workspace, sheets, columns)
 
 
-def buyer_catalog(workspace: Workspace, preferences: Preferences, columns: Sequence[str], where: str) -> DataFrame:
-    """`catalog`, whose `columns` may include the buyer's scraped features and the map `specs` they come from.
+def with_scraped(
+    workspace: Workspace, preferences: Preferences, columns: Sequence[str], features: Callable[[list[str]], DataFrame]
+) -> DataFrame:
+    """The `columns` of some products, of which `features` gives the cleaned ones.
 
-    Only then are the product pages read.
+    They may include the buyer's scraped specs and the map `specs` those come from. Only then are the
+    product pages read.
     """
     scraped = {**preferences.scraped(), "specs": "specs"}
     if not scraped.keys() & columns:
-        return catalog(workspace, columns, where)
-    products = catalog(workspace, ["url", *(name for name in columns if name not in scraped)], where)
+        return features(list(columns))
+    products = features(["url", *(name for name in columns if name not in scraped)])
     with_specs = attach(products, page_sheets(workspace.source("detail_pages")), "url")
     return with_specs.selectExpr(*named({name: scraped.get(name, name) for name in columns}))
 
 
+def buyer_catalog(workspace: Workspace, preferences: Preferences, columns: Sequence[str], where: str) -> DataFrame:
+    """`catalog`, whose `columns` may include scraped specs."""
+    return with_scraped(workspace, preferences, columns, partial(catalog, workspace, where=where))
+
+
+def unknown_labels(products: DataFrame, preferences: Preferences) -> DataFrame:
+    """The uses of a `label` that is in the `specs` of none of the products: their `kind` and `feature`."""
+    asked = small_frame(products.sparkSession, preferences.wished_labels(), LABEL_USES)
+    return asked.join(products.selectExpr("explode(map_keys(specs)) AS label").distinct(), "label", "left_anti")
+
+
 def scoring_input(workspace: Workspace, preferences: Preferences, *extra_columns: str) -> DataFrame:
     """A buyer's population with just the columns needed, settled for the passes of scoring."""
     columns = [*preferences.columns(), *extra_columns]

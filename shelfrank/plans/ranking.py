@@ -9,8 +9,10 @@ from shelfrank.functions.easing import EASINGS, ease
 from shelfrank.functions.sql import added, exprs, literal
 from shelfrank.functions.times import DAY_SECONDS
 from shelfrank.operators import explain, history, market, ranking, repair, scoring
+from shelfrank.operators.filtering import check_filters, passing
 from shelfrank.operators.ordering import top
 from shelfrank.operators.scaling import with_zscores
+from shelfrank.operators.scoring import points_columns
 from shelfrank.plans.inputs import (
     CATALOG_INPUTS,
     buyer_catalog,
@@ -19,23 +21,19 @@ from shelfrank.plans.inputs import (
     scoring_input,
     stored_sheets,
     typed,
+    unknown_labels,
+    with_scraped,
 )
 from shelfrank.plans.past import archived_prices, snapshot_states
 from shelfrank.plans.refresh import publish_all, publish_listing, replaced_listing
 from shelfrank.plans.storage import publish_price_history
 from shelfrank.preferences import DEFAULTS, POPULATIONS, TRAVELLER, Filters, Preferences
 from shelfrank.session import in_parallel, settle
-from shelfrank.sources.schemas import CATALOG, TEXT, schema, small_frame
+from shelfrank.sources.schemas import CATALOG
 from shelfrank.sources.workspace import Workspace
 
 SHOWN_FEATURES = ("brand", "model", "cpu_label", "gpu_label", "ram_gb", "ssd_size", "screen_in", "res_width")
 
-_WISHES = schema(kind=TEXT, feature=TEXT, label=TEXT)
-
-
-def _points_columns(scored: DataFrame) -> list[str]:
-    return [scoring.POINTS_PREFIX + rule for rule in scoring.rule_names(scored)]
-
 
 def _pointed(workspace: Workspace, preferences: Preferences) -> DataFrame:
     return scoring.with_points(scoring_input(workspace, preferences), preferences)
@@ -48,7 +46,7 @@ def rule_points(workspace: Workspace, preferences: Preferences) -> DataFrame:
         pointed = _pointed(workspace, unfiltered)
     else:
         pointed = scoring.with_points(buyer_catalog(workspace, unfiltered, unfiltered.columns(), "TRUE"), unfiltered)
-    return pointed.selectExpr("product_id", *_points_columns(pointed))
+    return pointed.selectExpr("product_id", *points_columns(pointed))
 
 
 def rank_catalog(
@@ -65,17 +63,17 @@ def rank_catalog(
     first rebuilds them from the fetched pages.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    ranking.check_filters(spark, preferences.filters)
+    check_filters(spark, preferences.filters)
     if refresh:
         publish_all(workspace)
     workspace.check(*CATALOG_INPUTS)
     scored = scored_catalog(workspace, preferences, "url", *SHOWN_FEATURES)
-    kept = ranking.ranked(scored.where(preferences.filters.condition()))
+    kept = ranking.ranked(passing(scored, preferences.filters))
     return workspace.save(
         "ranking",
         kept.selectExpr("position", "product_id", "url", "score", *SHOWN_FEATURES, preferences.price_basis),
         ranking_explanations=explain.with_explanation(
-            kept.selectExpr("position", "product_id", *_points_columns(kept), "total")
+            kept.selectExpr("position", "product_id", *points_columns(kept), "total")
         ),
         price_histogram=market.price_histogram(scored),
     )
@@ -92,8 +90,9 @@ def _standings(workspace: Workspace, listing: DataFrame, prices: DataFrame, pref
     """The filtered ranking of any listing, with the lowest of the `prices` that came before it."""
     products = history.with_lowest_price(listing.where(preferences.population), history.before_listing(prices, listing))
     sheets = products.join(workspace.current("spec_sheets"), "product_id", "left")
-    features = settle(typed(workspace, sheets, [*preferences.columns(), "price_min"]))
-    kept = ranking.ranked(scoring.with_scores(features, preferences).where(preferences.filters.condition()))
+    columns = [*preferences.columns(), "price_min"]
+    features = settle(with_scraped(workspace, preferences, columns, partial(typed, workspace, sheets)))
+    kept = ranking.ranked(passing(scoring.with_scores(features, preferences), preferences.filters))
     return kept.select("product_id", "position", "score", "price", "price_min")
 
 
@@ -105,10 +104,8 @@ def rerank_after_refresh(
     The new listing and the one it replaced are each scored on their own, from the saved sheets and chip
     scores and with the lowest prices before them in the consolidated history. Writes the new ranking too.
     """
-    if preferences.labelled():
-        raise ValueError("Scraped labels are read from product pages, which a price refresh does not open.")
     workspace = Workspace(spark, data_dir, out_dir)
-    ranking.check_filters(spark, preferences.filters)
+    check_filters(spark, preferences.filters)
     workspace.check(*CATALOG_INPUTS, "listing_pages", "backup_files")
     new_listing = publish_listing(workspace)
     prices = publish_price_history(workspace)
@@ -130,7 +127,7 @@ def rank_as_of(
     a back-test of a buyer's rules. Without a snapshot that old, there are no rows.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    ranking.check_filters(spark, preferences.filters)
+    check_filters(spark, preferences.filters)
     prices = publish_price_history(workspace)
     now = workspace.current("current_listing").selectExpr("max(snapshot_ts)").first()[0]
     old_enough = (ts for ts in snapshot_states(workspace) if now is not None and ts <= now - days_back * DAY_SECONDS)
@@ -148,19 +145,17 @@ def rank_by_any_spec(
     points per ruled feature, and the rules and demands whose label no scored product has.
     """
     workspace, wishes = Workspace(spark, data_dir, out_dir), preferences.labelled()
-    ranking.check_filters(spark, preferences.filters)
+    check_filters(spark, preferences.filters)
     scored = scored_catalog(workspace, preferences, "brand", "specs")
-    kept = ranking.ranked(scored.drop("specs").where(preferences.filters.condition()))
+    kept = ranking.ranked(passing(scored.drop("specs"), preferences.filters))
     numbers = dict.fromkeys(wish.feature for wish in wishes if not wish.reads_text)
     ruled = dict.fromkeys(rule.feature for rule in preferences.rules if rule.label is not None)
     spec_points = added(scoring.POINTS_PREFIX + feature for feature in ruled)
-    asked = [(type(wish).__name__.lower(), wish.feature, wish.label) for wish in wishes]
-    in_use = scored.selectExpr("explode(map_keys(specs)) AS label").distinct()
     return workspace.save(
         "spec_ranking",
         kept.selectExpr("position", "product_id", "brand", *numbers, f"{spec_points} AS spec_points", "total", "score"),
-        spec_ranking_points=kept.selectExpr("position", "product_id", *_points_columns(kept), "total"),
-        unknown_labels=small_frame(spark, asked, _WISHES).join(in_use, "label", "left_anti"),
+        spec_ranking_points=kept.selectExpr("position", "product_id", *points_columns(kept), "total"),
+        unknown_labels=unknown_labels(scored, preferences),
     )
 
 
@@ -173,7 +168,7 @@ def score_catalog(
     return workspace.save(
         "full_ranking",
         ranking.ranked(scored.selectExpr("product_id", "total", "score")),
-        scores=scored.selectExpr("product_id", *_points_columns(scored), "total", "score"),
+        scores=scored.selectExpr("product_id", *points_columns(scored), "total", "score"),
     )
 
 
@@ -187,7 +182,7 @@ def rank_page(
 ) -> DataFrame:
     """Consecutive pages of five products from the filtered ranking, starting at `offset`."""
     scored = scored_catalog(Workspace(spark, data_dir, out_dir), preferences, "url")
-    served = ranking.pages(scored.where(preferences.filters.condition()), offset, pages)
+    served = ranking.pages(passing(scored, preferences.filters), offset, pages)
     return served.selectExpr("page_no", "position", "product_id", "url", "score", "total", "price")
 
 
@@ -196,7 +191,7 @@ def ranking_cards(
 ) -> DataFrame:
     """The filtered ranking as ready-to-serve HTML cards, each with the explanation of its score."""
     scored = scored_catalog(Workspace(spark, data_dir, out_dir), preferences, *CATALOG.names)
-    kept = ranking.ranked(scored.where(preferences.filters.condition()))
+    kept = ranking.ranked(passing(scored, preferences.filters))
     return explain.with_html_card(kept).selectExpr("position", "product_id", "html")
 
 
@@ -271,7 +266,7 @@ def filter_funnel(
 ) -> DataFrame:
     """How many products each filter removes, and so which one is worth relaxing."""
     workspace = Workspace(spark, data_dir, out_dir)
-    products = buyer_catalog(workspace, preferences, list(preferences.filters.tests()), preferences.population)
+    products = buyer_catalog(workspace, preferences, preferences.filters.columns(), preferences.population)
     return ranking.filter_funnel(products, preferences.filters)
 
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any, Self
 
+from shelfrank.formulas import Formula
 from shelfrank.functions.easing import EASINGS, ease
 from shelfrank.functions.sql import literal
 from shelfrank.functions.text import finite, number, token
@@ -166,7 +167,7 @@ FILTER_NAMES = tuple(_FILTER_TESTS)
 
 @dataclass(frozen=True)
 class Filters:
-    """What a product must meet to be shown: the usual filters, off while None, and any further `demands`."""
+    """What a product must meet to be shown: the usual filters, off while None, and any `demands` and `formulas`."""
 
     cpu_above: int | None = None
     gpu_above: int | None = None
@@ -179,6 +180,18 @@ class Filters:
     model_has: str | None = None
     url_lacks: str | None = None
     demands: Sequence[Demand] = ()
+    formulas: Sequence[str] = ()
+
+    def checked_formulas(self) -> list[Formula]:
+        """The formulas in usable form; raises `FormulaError` for one that is not."""
+        if isinstance(self.formulas, str):
+            raise ValueError("formulas must be a list of texts.")
+        return list(map(Formula, self.formulas))
+
+    def columns(self) -> list[str]:
+        """The columns that the filters read."""
+        in_formulas = (name for formula in self.checked_formulas() for name in formula.columns)
+        return list(dict.fromkeys([*self.tests(), *in_formulas]))
 
     def tests(self) -> dict[str, str]:
         """For each feature that is filtered on, the SQL condition it must meet."""
@@ -191,8 +204,12 @@ class Filters:
         return {feature: " AND ".join(parts) for feature, parts in conditions.items()}
 
     def condition(self) -> str:
-        """SQL that is true for the products that pass every filter."""
-        return " AND ".join(self.tests().values()) or "TRUE"
+        """SQL that is true for the products that pass every filter, given the formulas' group figures."""
+        return " AND ".join(self.steps().values()) or "TRUE"
+
+    def steps(self) -> dict[str, str]:
+        """The `tests`, followed by each formula's condition under its text."""
+        return self.tests() | {formula.text: formula.condition for formula in self.checked_formulas()}
 
 
 # The default buyer's rules. Their order breaks ties between equally strong reasons for a score.
@@ -242,6 +259,7 @@ class Preferences:
     def __post_init__(self) -> None:
         if self.price_basis not in POPULATIONS:
             raise ValueError(f"Unknown price basis {self.price_basis!r}; choose one of {', '.join(POPULATIONS)}.")
+        self.filters.checked_formulas()
         readings = {}
         for wish in (*self.rules, *self.filters.demands):
             if problem := wish.problem():
@@ -273,21 +291,30 @@ class Preferences:
 
     def columns(self) -> list[str]:
         """The feature columns that scoring and filtering read."""
-        needed = ["product_id", "price", self.price_basis, *self.rules_by_feature(), *self.filters.tests()]
+        needed = ["product_id", "price", self.price_basis, *self.rules_by_feature(), *self.filters.columns()]
         return list(dict.fromkeys(needed))
 
     def labelled(self) -> list[Rule | Demand]:
         """The rules and demands that read a scraped spec."""
         return [wish for wish in (*self.rules, *self.filters.demands) if wish.label is not None]
 
+    def wished_labels(self) -> list[tuple[str, str, str]]:
+        """Each use of a scraped spec: by a 'rule', 'demand' or 'formula', its feature or text, and the label."""
+        uses = [(type(wish).__name__.lower(), wish.feature, wish.label) for wish in self.labelled()]
+        formulas = self.filters.checked_formulas()
+        return uses + [("formula", formula.text, label) for formula in formulas for label in formula.labels.values()]
+
     def scraped(self) -> dict[str, str]:
-        """For each of their features, SQL that reads it from the map `specs`."""
+        """For each column that stands for a scraped spec, SQL that reads it from the map `specs`."""
 
-        def reading(wish: Rule | Demand) -> str:
-            text = f"try_element_at(specs, {literal(wish.label)})"
-            return text if wish.reads_text else number(token(text, 0))
+        def reading(label: str, as_text: bool = True) -> str:
+            text = f"try_element_at(specs, {literal(label)})"
+            return text if as_text else number(token(text, 0))
 
-        return {wish.feature: reading(wish) for wish in self.labelled()}
+        columns = {wish.feature: reading(wish.label, wish.reads_text) for wish in self.labelled()}
+        for formula in self.filters.checked_formulas():
+            columns |= {name: reading(label) for name, label in formula.labels.items()}
+        return columns
 
     def only(self, keep: Callable[[Rule], bool]) -> Self:
         """A copy with just the rules that `keep` accepts."""
@@ -306,8 +333,22 @@ class Preferences:
         """A copy with some filters changed; None switches one off."""
         return replace(self, filters=replace(self.filters, **demands))
 
+    def with_formulas(self, *formulas: str) -> Self:
+        """A copy whose products must meet these formulas as well."""
+        return replace(self, filters=replace(self.filters, formulas=(*self.filters.formulas, *formulas)))
+
 
 DEFAULTS = Preferences()
+UNFILTERED = Preferences(filters=Filters())
+
+# A buyer who wants a warranty of several years and no touch screen.
+CAUTIOUS = Preferences(
+    rules=(
+        *DEFAULT_RULES,
+        Rule("garantie", "contains", 0.3, terms=("ans",), label="garantie"),
+        Rule("touch_screen", "one_of", -0.2, terms=("oui",), label="écran_tactile"),
+    )
+)
 
 # A buyer who is often away from a socket, and who judges by specs that are not among the features.
 TRAVELLER = Preferences(
