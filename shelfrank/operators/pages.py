@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.sql import exprs, literal
 from shelfrank.functions.times import hour_start
-from shelfrank.operators.joins import attach
+from shelfrank.operators.addresses import ADDRESS, rows_at, with_address
+from shelfrank.operators.joins import attach, broadcast_if_few
 from shelfrank.operators.ordering import newest
-from shelfrank.session import across_cores, settle
+from shelfrank.session import across_cores, settle, settle_as_table
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
@@ -33,8 +34,16 @@ def latest(
 
 
 def look_up_pages(wanted: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Give every wanted `url` its page, or nulls if no fetch of it succeeded."""
-    return attach(wanted, latest(fetches.where("html IS NOT NULL"), ["html"], wanted=wanted), "url")
+    """Give every wanted `url` the `fetch_id` and `html` of its page, or nulls if no fetch of it succeeded.
+
+    `fetches` is a scan of the page store. The winning fetch is chosen by its address, so no aggregate
+    or checkpoint carries a page, and superseded or unwanted pages never leave the scan.
+    """
+    winners = latest(with_address(fetches).where("html IS NOT NULL"), ADDRESS)
+    chosen = settle_as_table(attach(wanted, winners, "url"))
+    pages = rows_at(fetches, chosen.where("fetch_id IS NOT NULL")).select(*ADDRESS, "html")
+    failed = chosen.where("fetch_id IS NULL").selectExpr("*", "string(NULL) AS html")
+    return failed.unionByName(pages.join(broadcast_if_few(chosen), ADDRESS)).drop(*ADDRESS)
 
 
 def with_attempts(pages: DataFrame, fetches: DataFrame, by: Sequence[str]) -> DataFrame:

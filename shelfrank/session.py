@@ -8,7 +8,8 @@ from typing import Any
 from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shelfrank.sources.files import Files
 
@@ -71,6 +72,12 @@ def settle_as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def settle_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`settle_as_table` and the number of its rows, which are counted as they are written."""
+    observation = Observation()
+    return settle_as_table(rows.observe(observation, F.expr("count(*) AS rows"))), observation.get["rows"]
+
+
 def across_cores(rows: DataFrame) -> DataFrame:
     """Spread rows from a few small files over the cores before costly row work; others stay unshuffled.
 
