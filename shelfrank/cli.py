@@ -22,6 +22,7 @@ from shelfrank.plans import (
     refresh,
     storage,
     streams,
+    top_up,
 )
 from shelfrank.plans.steps import cleaning as cleaning_steps
 from shelfrank.plans.steps import extraction, scoring, tables
@@ -29,7 +30,8 @@ from shelfrank.preferences import FILTER_NAMES, POPULATIONS, Filters, Preference
 from shelfrank.session import build_session
 from shelfrank.sources.workspace import Workspace
 
-_JOB_MODULES = (refresh, crawl, storage, cleaning, ranking, csv_folders, buyers, prices, market, learning, streams)
+_TABLE_MODULES = (refresh, top_up, crawl, storage, cleaning, streams)
+_ANALYSIS_MODULES = (ranking, csv_folders, buyers, prices, market, learning)
 _STEP_MODULES = (extraction, tables, cleaning_steps, scoring)
 _COMMON_PARAMETERS = ["spark", "data_dir", "out_dir"]
 
@@ -38,7 +40,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job, report and single step, by name."""
     return {
         name: function
-        for module in (*_JOB_MODULES, *_STEP_MODULES)
+        for module in (*_TABLE_MODULES, *_ANALYSIS_MODULES, *_STEP_MODULES)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:3] == _COMMON_PARAMETERS
     }

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.operators import chips, images, listings, pages, specs
 from shelfrank.operators.labels import unify_labels
 from shelfrank.operators.ordering import newest
+from shelfrank.plans.extracts import page_sheets
 from shelfrank.plans.inputs import newest_crawl
 from shelfrank.sources.workspace import Workspace
 
@@ -56,7 +57,7 @@ def listing_extract(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def spec_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The long spec table: one cleaned label and value per row, whatever labels the pages use."""
-    return specs.spec_pairs(specs.page_sheets(Workspace(spark, data_dir, out_dir).source("detail_pages")))
+    return specs.spec_pairs(page_sheets(Workspace(spark, data_dir, out_dir)))
 
 
 def offer_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from shelfrank.operators.features import select_features
 from shelfrank.operators.history import with_lowest_price
 from shelfrank.operators.joins import attach
 from shelfrank.operators.scoring import with_scores
-from shelfrank.operators.specs import page_sheets
+from shelfrank.plans.extracts import page_sheets
 from shelfrank.plans.past import HISTORY_INPUTS, SNAPSHOT_STATES, archived_lows
 from shelfrank.preferences import Preferences
 from shelfrank.session import across_cores, settle
@@ -69,7 +69,7 @@ def with_scraped(
     if not scraped.keys() & columns:
         return features(list(columns))
     products = features(["url", *(name for name in columns if name not in scraped)])
-    with_specs = attach(products, page_sheets(workspace.source("detail_pages")), "url")
+    with_specs = attach(products, page_sheets(workspace), "url")
     return with_specs.selectExpr(*named({name: scraped.get(name, name) for name in columns}))
 
 

@@ -12,6 +12,7 @@ from shelfrank.functions.sql import literal
 from shelfrank.operators import chips, images, listings, specs
 from shelfrank.operators.history import with_lowest_price
 from shelfrank.operators.joins import attach
+from shelfrank.plans.extracts import page_sheets
 from shelfrank.plans.inputs import newest_crawl
 from shelfrank.plans.past import ARCHIVE, HISTORY_INPUTS, archived_lows, snapshot_table
 from shelfrank.session import in_parallel, settle
@@ -68,8 +69,8 @@ def publish_specs(workspace: Workspace) -> DataFrame:
     label = workspace.stamp(*inputs)
 
     def build() -> DataFrame:
-        listing, fetches = workspace.current("current_listing"), workspace.source("detail_pages")
-        sheets = settle(specs.page_sheets(fetches, listing))
+        listing = workspace.current("current_listing")
+        sheets = settle(page_sheets(workspace, listing))
         without_specs = listing.join(sheets, "url", "left_anti").selectExpr("product_id", "url")
         manifest = images.missing_images(listing, workspace.source("image_files", optional=True))
         in_parallel(
@@ -115,7 +116,8 @@ def refresh_listing(
 def refresh_specs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the wide spec table of the current listing, with each product's lowest archived price.
 
-    Also writes the products whose page gave no specs, and the images to download.
+    Also writes the products whose page gave no specs, and the images to download. With an output folder,
+    only pages whose content no earlier run has seen are parsed.
     """
     return publish_specs(Workspace(spark, data_dir, out_dir))
 
@@ -136,7 +138,7 @@ def refresh_gpu_scores(
 
 def _listed_specs(workspace: Workspace, how: str) -> DataFrame:
     listing = workspace.current("current_listing")
-    return attach(listing, specs.page_sheets(workspace.source("detail_pages"), listing), "url", how)
+    return attach(listing, page_sheets(workspace, listing), "url", how)
 
 
 def merge_spec_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from shelfrank.functions.extractors import spec_cells
 from shelfrank.functions.text import spec_label, spec_value
 from shelfrank.operators import chips, images, listings, pages, specs
 from shelfrank.operators.joins import attach
+from shelfrank.plans.extracts import page_sheets
 from shelfrank.plans.inputs import newest_crawl
 from shelfrank.sources.workspace import Workspace
 
@@ -66,13 +67,13 @@ def normalize_columns(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def spec_pivot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per product page with a column for each of the known labels."""
-    return specs.spec_columns(specs.page_sheets(Workspace(spark, data_dir, out_dir).source("detail_pages")))
+    return specs.spec_columns(page_sheets(Workspace(spark, data_dir, out_dir)))
 
 
 def listing_specs_join(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The current listing with the specs of its pages; a product without a page keeps its row."""
     workspace = Workspace(spark, data_dir, out_dir)
-    sheets = specs.spec_columns(specs.page_sheets(workspace.source("detail_pages")))
+    sheets = specs.spec_columns(page_sheets(workspace))
     return attach(workspace.current("current_listing"), sheets, "url")
 
 

@@ -9,6 +9,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 TEXT = T.StringType()
 TEXTS = T.ArrayType(TEXT)
+TEXT_MAP = T.MapType(TEXT, TEXT)
+BYTES = T.BinaryType()
 INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()

@@ -12,6 +12,8 @@ from shelfrank.sources.files import Files
 from shelfrank.sources.saved import SavedTable
 from shelfrank.sources.schemas import INPUTS, check_schema, small_frame
 
+BACKUP_LABEL = "backup"
+
 
 def with_usable_price(rows: DataFrame) -> DataFrame:
     """`rows` with a NaN or infinite `price` turned into null, which is what it means."""
@@ -25,11 +27,12 @@ class Workspace:
 
     A table that an earlier job refreshed into the output folder takes the place of the input of
     the same name, so jobs given the same two folders build on each other. Without `out_dir`,
-    outputs go to a new folder below `spark.checkpoint.dir`.
+    outputs go to a new folder below `spark.checkpoint.dir`, and `is_kept` is false.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
         self.spark = spark
+        self.is_kept = bool(out_dir)
         self._data_dir = str(data_dir).rstrip("/")
         self._out_dir = str(out_dir).rstrip("/") if out_dir else None
         self._tables: dict[str, SavedTable] = {}
@@ -127,7 +130,7 @@ class Workspace:
         if table.is_at(label):
             return table.read()
         if name in INPUTS and not table.versions and self.has_source(name):
-            self.save(name, self.source(name), "backup")
+            self.save(name, self.source(name), BACKUP_LABEL)
         return self.save(name, compute(), label)
 
     def has_source(self, name: str) -> bool:

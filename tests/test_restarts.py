@@ -81,7 +81,7 @@ def test_merging_the_same_sheets_again_changes_no_value(spark, awkward_tables, t
     first = refresh.merge_spec_sheets(spark, awkward_tables, tmp_path / "out").drop("merge_action").collect()
     redelivered = write_tables(tmp_path / "again", **awkward.tables())
     assert_rows(refresh.merge_spec_sheets(spark, redelivered, tmp_path / "out").drop("merge_action"), first)
-    assert commits(tmp_path / "out") == {"spec_sheets": 3}
+    assert commits(tmp_path / "out") == {"spec_sheets": 3, "page_index": 2, "page_extracts": 1}
 
 
 def test_backfill_skips_finished_crawls_and_redoes_a_half_written_one(spark, awkward_tables, tmp_path):
