@@ -47,12 +47,16 @@ def catalog(workspace: Workspace, columns: Sequence[str], where: str = "TRUE", n
     """The given feature columns of the listed products whose listing row meets `where`.
 
     They come from the saved feature table while that is current. Otherwise they are computed, and
-    the history, by far the largest input, is read only if `price_min` is among them.
+    the history, by far the largest input, is read only if `price_min` is among them. A saved listing,
+    saved sheets and maintained lows are joined bucket by bucket, with no shuffle.
     """
     if not need_sheet and workspace.is_current(FEATURE_TABLE, *CATALOG_INPUTS):
         return workspace.table(FEATURE_TABLE).read().where(where).selectExpr(*dict.fromkeys(columns))
-    listed = workspace.current("current_listing").where(where)
-    products = with_lowest_price(listed, archived_lows(workspace)) if "price_min" in columns else across_cores(listed)
+    products = workspace.current("current_listing").where(where)
+    if "price_min" in columns:
+        products = with_lowest_price(products, archived_lows(workspace))
+    elif not workspace.is_saved("current_listing"):
+        products = across_cores(products)
     sheets = products.join(workspace.current("spec_sheets"), "product_id", "inner" if need_sheet else "left")
     return typed(workspace, sheets, columns)
 

@@ -18,7 +18,7 @@ from shelfrank.sources import backups
 from shelfrank.sources.keyed_csv import KeyedCsvTable
 from shelfrank.sources.saved import AppendedTable, PartitionedTable
 from shelfrank.sources.schemas import DOUBLE, INPUTS, LONG, SNAPSHOTS, TEXT, schema, small_frame
-from shelfrank.sources.workspace import Workspace
+from shelfrank.sources.workspace import BACKUP_LABEL, Workspace
 
 _CRAWLS_PER_COMMIT = 8
 _COUNTED = schema(product_id=TEXT, snapshot_ts=LONG, seen_id=LONG, price=DOUBLE, month=TEXT)
@@ -116,6 +116,20 @@ def materialize_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def bucket_catalog_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take the input listing and sheets into the output folder, in buckets, and return them joined.
+
+    Refreshes write these tables that way anyhow. This does it for a catalog that is ranked often before
+    its first refresh, so that no later job has to shuffle the sheets.
+    """
+    workspace, names = Workspace(spark, data_dir, out_dir), ("current_listing", "spec_sheets")
+    workspace.check(*names)
+    unsaved = (name for name in names if not workspace.is_saved(name))
+    in_parallel(spark, *(partial(workspace.table(name).save, workspace.source(name), BACKUP_LABEL) for name in unsaved))
+    listing, sheets = map(workspace.current, names)
+    return listing.join(sheets, "product_id", "left")
+
+
 def _backfill(workspace: Workspace, crawls_per_commit: int = _CRAWLS_PER_COMMIT) -> DataFrame:
     workspace.check("listing_pages")
     table, fetches = snapshot_table(workspace, past.CRAWLS), workspace.source("listing_pages")

@@ -1,5 +1,7 @@
 """The few folder operations that saved tables need, on any file system Spark can reach."""
 
+from contextlib import closing
+
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -60,6 +62,16 @@ class Files:
         """Create an empty marker file; fails if it is already there."""
         self._system.create(self._path(path), False).close()
 
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file; fails if it is already there."""
+        with closing(self._system.create(self._path(path), False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        with closing(self._system.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
+
     def fingerprint(self, path: str) -> str:
         """Text that changes when files below `path` are added or replaced."""
         location = self._path(path)

@@ -77,9 +77,9 @@ class SavedTable:
             raise FileNotFoundError(f"No finished version in {self.path}")
         return self.read_version(self.versions[-1])
 
-    def read_version(self, version: Version) -> DataFrame:
-        """The rows that one write stored."""
-        return self._load(self.folder(version), self.schema)
+    def read_version(self, version: Version, schema: StructType | None = None) -> DataFrame:
+        """The rows that one write stored, or just the columns of `schema`."""
+        return self._load(self.folder(version), schema or self.schema)
 
     def folder(self, version: Version) -> str:
         """The folder of a version, which any other tool can read."""

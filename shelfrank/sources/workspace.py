@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.text import finite
 from shelfrank.session import in_parallel, new_run_folder
+from shelfrank.sources.bucketed import BucketedTable
 from shelfrank.sources.files import Files
 from shelfrank.sources.saved import SavedTable
 from shelfrank.sources.schemas import INPUTS, check_schema, small_frame
 
 BACKUP_LABEL = "backup"
 
+# The tables that every scoring run joins. They are saved in buckets of products.
+BY_PRODUCT = ("current_listing", "spec_sheets", "min_prices")
+
 
 def with_usable_price(rows: DataFrame) -> DataFrame:
     """`rows` with a NaN or infinite `price` turned into null, which is what it means."""
@@ -63,7 +67,7 @@ class Workspace:
         if not self.is_saved(name):
             return self.source(name)
         table = self.table(name)
-        return self.spark.read.schema(INPUTS[name]).parquet(table.folder(table.versions[-1]))
+        return table.read_version(table.versions[-1], INPUTS[name])
 
     def check(self, *names: str) -> None:
         """Raise `SchemaError` if the files of these inputs, or of any read so far, differ from their schema.
@@ -91,7 +95,8 @@ class Workspace:
     def table(self, name: str) -> SavedTable:
         """An output table that each write replaces whole."""
         if name not in self._tables:
-            self._tables[name] = SavedTable(self.spark, self.path(name))
+            kind = partial(BucketedTable, key="product_id") if name in BY_PRODUCT else SavedTable
+            self._tables[name] = kind(self.spark, self.path(name))
         return self._tables[name]
 
     def is_saved(self, name: str) -> bool:
