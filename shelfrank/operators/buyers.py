@@ -1,36 +1,72 @@
-"""Scores, matches and shortlists for many buyers at once, from tables of their settings.
+"""Scores, matches and shortlists for any number of buyers, whose settings stay data throughout.
 
-The settings are checked in Spark, and the usable ones are compiled to column expressions. The catalog
-is then scanned once per group of buyers and never joined to the rules.
+A buyer is one row with an array of rules, and a product is one row with arrays of its features and their
+z-scores, in which each rule looks up its slot. Both are cut into blocks, and every block of buyers meets
+every block of products in a tile of bounded size. The plan, and the number of scans, is thus the same for
+one buyer as for a million, and no buyer is ever collected.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
-from itertools import batched
+from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.sql import array, literal, struct
-from shelfrank.functions.text import compiles
+from shelfrank.functions.sql import array, exprs, literal, struct
+from shelfrank.functions.text import compiles, finite
+from shelfrank.operators.joins import broadcast_if_small
 from shelfrank.operators.ordering import deepest_early_cut, top
 from shelfrank.operators.ranking import PAGE_SIZE
-from shelfrank.operators.scoring import best_first, with_scores_side_by_side
-from shelfrank.preferences import FILTER_NAMES, POPULATIONS, RULE_ROW_PROBLEM, Filters, Preferences, Rule
+from shelfrank.operators.scaling import moments, scaled
+from shelfrank.operators.scoring import best_first
+from shelfrank.preferences import (
+    CHOSEN_PRICE,
+    FILTERED_FEATURES,
+    POPULATIONS,
+    PROFILE_ROW_CONDITION,
+    RULE_ROW_PROBLEM,
+    TEXT_FEATURES,
+    rule_row_points,
+)
+from shelfrank.session import settle
+from shelfrank.sources.schemas import CATALOG
+
+BUYERS_PER_TILE = 256
+PRODUCTS_PER_TILE = 50_000
 
-_BUYERS_PER_SCAN = 32
 _KNOWN_BASIS = f"price_basis IN ({', '.join(map(literal, POPULATIONS))})"
 _VALID_PATTERN = compiles("type_c_pattern")
 _MATCHES_NOTHING = "(?!)"
 
+# A product's `numbers` are its numeric features as they are, and then standardized over each population.
+_NUMBER_FEATURES = [name for name in CATALOG.names if name not in TEXT_FEATURES]
+_SCALINGS = [None, *dict.fromkeys(POPULATIONS.values())]
+_NUMBER_SLOTS = [(population, feature) for population in _SCALINGS for feature in _NUMBER_FEATURES]
 
-class Buyer(NamedTuple):
-    """A usable profile with its usable rules."""
 
-    profile_id: int
-    preferences: Preferences
-    page_start: int
+def _by_basis(choices: dict[str, object]) -> str:
+    return f"CASE price_basis {' '.join(f'WHEN {literal(basis)} THEN {value}' for basis, value in choices.items())} END"
+
+
+_POINTS = rule_row_points("rule", "numbers[rule.number_slot]", "texts[rule.text_slot]")
+_TOTAL = f"coalesce(aggregate(rules, 0D, (total, rule) -> total + {_POINTS}), 0D) AS total"
+
+
+class Buyers(NamedTuple):
+    """The stored `rows` of the usable buyers, their `count`, and the slots of products that any rule reads."""
+
+    rows: DataFrame
+    count: int
+    number_slots: frozenset[int] = frozenset()
+    text_slots: frozenset[int] = frozenset()
+
+    def columns(self) -> list[str]:
+        """The features that scoring and filtering read."""
+        numbers = (_NUMBER_SLOTS[slot][1] for slot in sorted(self.number_slots))
+        texts = (TEXT_FEATURES[slot] for slot in sorted(self.text_slots))
+        return list(dict.fromkeys(["product_id", *POPULATIONS, *FILTERED_FEATURES, *numbers, *texts]))
 
 
 def settings_problems(profiles: DataFrame, rules: DataFrame) -> DataFrame:
@@ -42,83 +78,105 @@ def settings_problems(profiles: DataFrame, rules: DataFrame) -> DataFrame:
     return of_rules.union(profiles.selectExpr("profile_id", "NULL", reason)).where("reason IS NOT NULL")
 
 
-def _buyer(row: Row) -> Buyer:
-    rules = tuple(Rule(*fields, tuple(terms or ())) for _, *fields, terms in row.rules or ())
-    filters = Filters(**{name: row[name] for name in FILTER_NAMES})
-    return Buyer(row.profile_id, Preferences(row.price_basis, rules, filters), max(row.page_start or 0, 0))
+def _usable_profiles(profiles: DataFrame) -> DataFrame:
+    mended = {
+        "type_c_pattern": F.expr(f"IF({_VALID_PATTERN}, type_c_pattern, '{_MATCHES_NOTHING}')"),
+        "page_start": F.expr("bigint(greatest(page_start, 0))"),
+    }
+    return profiles.where(_KNOWN_BASIS).withColumns(mended)
+
 
+def filtering_buyers(profiles: DataFrame) -> Buyers:
+    """The buyers without their rules, which is enough for `matches`."""
+    rows = settle(_usable_profiles(profiles))
+    return Buyers(rows, rows.count())
 
-def usable_buyers(profiles: DataFrame, rules: DataFrame | None = None) -> list[Buyer]:
-    """The buyers to compile. Hand-edited tables have mistakes, which are left out and never stop a job."""
-    pattern = F.expr(f"IF({_VALID_PATTERN}, type_c_pattern, '{_MATCHES_NOTHING}')")
-    usable = profiles.where(_KNOWN_BASIS).withColumn("type_c_pattern", pattern)
-    if rules is None:
-        usable = usable.selectExpr("*", "NULL AS rules")
-    else:
-        rule = "struct(rule_id, feature, kind, weight, scaled, threshold, array_compact(terms))"
-        listed = F.expr(f"sort_array(collect_list({rule})) AS rules")
-        per_buyer = rules.where(f"{RULE_ROW_PROBLEM} IS NULL").groupBy("profile_id").agg(listed)
-        usable = usable.join(per_buyer, "profile_id", "left")
-    return sorted(map(_buyer, usable.toLocalIterator()), key=lambda buyer: buyer.profile_id)
 
+def scoring_buyers(profiles: DataFrame, rules: DataFrame) -> Buyers:
+    """The buyers with their rules. Hand-edited tables have mistakes, which are left out and never stop a job."""
 
-def _for_each_group(buyers: Sequence[Buyer], build: Callable[[Sequence[Buyer]], DataFrame]) -> DataFrame:
-    if not buyers:
-        # A stand-in buyer gives the empty result its columns.
-        return build([Buyer(0, Preferences("price", (), Filters()), 0)]).where("FALSE")
-    return reduce(DataFrame.unionByName, map(build, batched(buyers, _BUYERS_PER_SCAN)))
+    def place_among(features: Sequence[str]) -> str:
+        feature = f"IF(rule.feature = '{CHOSEN_PRICE}', price_basis, rule.feature)"
+        return f"int(nullif(array_position({array(map(literal, features))}, {feature}), 0)) - 1"
 
+    scaling = _by_basis({basis: _SCALINGS.index(population) for basis, population in POPULATIONS.items()})
+    located = struct(
+        number_slot=f"{place_among(_NUMBER_FEATURES)} + IF(rule.scaled, {scaling}, 0) * {len(_NUMBER_FEATURES)}",
+        text_slot=place_among(TEXT_FEATURES),
+        **{name: f"rule.{name}" for name in ("kind", "weight", "threshold", "terms")},
+    )
+    in_order = "sort_array(collect_list(struct(rule_id, feature, kind, scaled, weight, threshold, terms))) AS rules"
+    per_buyer = rules.where(f"{RULE_ROW_PROBLEM} IS NULL").groupBy("profile_id").agg(F.expr(in_order))
+    joined = _usable_profiles(profiles).join(per_buyer, "profile_id", "left")
+    rows = settle(joined.withColumn("rules", F.expr(f"transform(rules, rule -> {located})")))
+    summary = ("count_if(coalesce(place, 0) = 0)", "collect_set(rule.number_slot)", "collect_set(rule.text_slot)")
+    count, *slots = rows.selectExpr("posexplode_outer(rules) AS (place, rule)").selectExpr(*summary).first()
+    return Buyers(rows, count, *map(frozenset, slots))
 
-def matches(features: DataFrame, buyers: Sequence[Buyer]) -> DataFrame:
-    """One row per `profile_id` and product in its population that passes all its filters."""
 
-    def match_group(group: Sequence[Buyer]) -> DataFrame:
-        takers = array(
-            f"IF({wishes.population} AND {wishes.filters.condition()}, {literal(profile_id)}, NULL)"
-            for profile_id, wishes, _ in group
-        )
-        return features.selectExpr(f"explode({takers}) AS profile_id", "*").where("profile_id IS NOT NULL")
+def _with_slots(features: DataFrame, buyers: Buyers) -> DataFrame:
+    """Add the arrays `numbers` and `texts`, with null in the slots that no rule reads."""
+    used = {slot: _NUMBER_SLOTS[slot] for slot in buyers.number_slots}
+    values = {slot: f"IF({population or 'TRUE'}, double({name}), NULL)" for slot, (population, name) in used.items()}
+    to_scale = {slot: values[slot] for slot, (population, _) in used.items() if population}
+    if to_scale:
+        values |= {slot: scaled(values[slot], scale) for slot, scale in moments(features, to_scale).items()}
+    numbers = array(values.get(slot, "double(NULL)") for slot in range(len(_NUMBER_SLOTS)))
+    texts = array(name if slot in buyers.text_slots else "string(NULL)" for slot, name in enumerate(TEXT_FEATURES))
+    return features.selectExpr("*", f"{numbers} AS numbers", f"{texts} AS texts")
 
-    return _for_each_group(buyers, match_group)
 
+def _populations(products: DataFrame, buyers: Buyers) -> DataFrame:
+    """Each buyer beside each product of their population, with a task per tile."""
+    cores = products.sparkSession.sparkContext.defaultParallelism
+    across = max(ceil(buyers.count / BUYERS_PER_TILE), 1)
+    down = max(ceil(products.count() / PRODUCTS_PER_TILE), ceil(cores / across))
 
-def scores(features: DataFrame, buyers: Sequence[Buyer]) -> DataFrame:
-    """One row per `profile_id` and product in its population, scored by that buyer's rules."""
+    def in_tiles(rows: DataFrame, first: str, count: int, step: int) -> DataFrame:
+        tiles = f"explode(sequence({first}, {first} + {(count - 1) * step}, {step})) AS tile"
+        return rows.selectExpr("*", tiles).repartitionById(across * down, "tile")
 
-    def score_group(group: Sequence[Buyer]) -> DataFrame:
-        per_buyer = array(
-            struct(
-                profile_id=literal(profile_id),
-                total=f"total_{index}",
-                score=f"score_{index}",
-                chosen_price=wishes.price_basis,
-                wanted=wishes.filters.condition(),
-                page_start=literal(page_start),
-            )
-            for index, (profile_id, wishes, page_start) in enumerate(group)
-        )
-        scored = with_scores_side_by_side(features, [buyer.preferences for buyer in group])
-        return scored.selectExpr("product_id", f"inline({per_buyer})").where("total IS NOT NULL")
+    by_product = in_tiles(products, f"pmod(hash(product_id), {down}) * {across}", across, 1)
+    by_buyer = in_tiles(buyers.rows, f"pmod(hash(profile_id), {across})", down, across)
+    return by_product.join(by_buyer.hint("shuffle_hash"), "tile").where(_by_basis(POPULATIONS))
 
-    return _for_each_group(buyers, score_group)
 
+def _with_scores(totals: DataFrame, populations: DataFrame) -> DataFrame:
+    """The ranges come from a pass of their own, so the totals of all buyers and products are never stored."""
+    bounds = exprs("min(total) AS least", f"nullif({finite('max(total) - min(total)')}, 0) AS span")
+    ranges = populations.selectExpr("profile_id", _TOTAL).groupBy("profile_id").agg(*bounds)
+    return totals.join(broadcast_if_small(ranges), "profile_id").selectExpr("*", "(total - least) / span AS score")
+
+
+def matches(features: DataFrame, buyers: Buyers) -> DataFrame:
+    """One row per `profile_id` and settled product in its population that passes all its filters."""
+    return _populations(features, buyers).where(PROFILE_ROW_CONDITION).select("profile_id", *features.columns)
 
-def shortlists(features: DataFrame, buyers: Sequence[Buyer]) -> DataFrame:
-    """The page of their own ranking that each buyer asked for. Only deep pages need a full sort."""
 
-    def leaders_of(group: Sequence[Buyer]) -> DataFrame:
-        depth = max((buyer.page_start for buyer in group), default=0) + PAGE_SIZE
-        return top(scores(features, group).where("wanted"), ["profile_id"], best_first(), depth, "place")
+def scores(features: DataFrame, buyers: Buyers) -> DataFrame:
+    """One row per `profile_id` and settled product in its population, with that buyer's `total` and `score`."""
+    populations = _populations(_with_slots(features, buyers), buyers)
+    totals = populations.selectExpr("profile_id", "product_id", _TOTAL)
+    return _with_scores(totals, populations).select(*totals.columns, "score")
 
-    last_start = deepest_early_cut(features) - PAGE_SIZE
-    leaders = leaders_of([buyer for buyer in buyers if buyer.page_start <= last_start])
-    if deep := [buyer for buyer in buyers if buyer.page_start > last_start]:
-        leaders = leaders.unionByName(leaders_of(deep))
-    return leaders.where(f"place > page_start AND place <= page_start + {PAGE_SIZE}").selectExpr(
+
+def shortlists(features: DataFrame, buyers: Buyers) -> DataFrame:
+    """The page of their own ranking that each buyer asked for. Only deep pages need a full sort."""
+    populations = _populations(_with_slots(features, buyers), buyers)
+    price = f"{_by_basis({basis: basis for basis in POPULATIONS})} AS {CHOSEN_PRICE}"
+    kept = populations.where(PROFILE_ROW_CONDITION).selectExpr("profile_id", "page_start", "product_id", price, _TOTAL)
+    is_deep = f"page_start + {PAGE_SIZE} > {deepest_early_cut(features)}"
+    last_starts = dict(buyers.rows.groupBy(F.expr(is_deep)).max("page_start").collect()) or {False: 0}
+    leaders = (
+        top(kept.where(f"({is_deep}) = {deep}"), ["profile_id"], best_first(), start + PAGE_SIZE, "place")
+        for deep, start in last_starts.items()
+    )
+    pages = reduce(DataFrame.union, leaders).where(f"place - page_start BETWEEN 1 AND {PAGE_SIZE}")
+    return _with_scores(pages, populations).selectExpr(
         "profile_id",
         "bigint(place) AS position",
         f"int(page_start DIV {PAGE_SIZE} + 1) AS page_no",
         "product_id",
         "score",
-        "chosen_price",
+        CHOSEN_PRICE,
     )

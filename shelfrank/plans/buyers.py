@@ -1,19 +1,15 @@
 """The catalog as each buyer in the profile and rule tables sees it."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import buyers
 from shelfrank.plans.inputs import catalog
+from shelfrank.preferences import FILTERED_FEATURES
 from shelfrank.session import settle
 from shelfrank.sources.saved import SavedTable
 from shelfrank.sources.workspace import Workspace
 
-
-def _features(workspace: Workspace, group: Sequence[buyers.Buyer]) -> DataFrame:
-    wanted = [column for buyer in group for column in buyer.preferences.columns()]
-    return settle(catalog(workspace, ["product_id", "price", *wanted]))
+_SCORE_FOLDERS = 64
 
 
 def _settings(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
@@ -26,26 +22,29 @@ def settings_audit(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def profile_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every buyer's scores under their own rules and price basis, and the unusable settings."""
+    """Write every buyer's scores under their own rules and price basis, and the unusable settings.
+
+    A buyer's rows lie together in the folder of their id modulo 64, so reading one buyer skips the others.
+    """
     workspace = Workspace(spark, data_dir, out_dir)
-    group, columns = buyers.usable_buyers(*_settings(workspace)), ["profile_id", "product_id", "total", "score"]
-    scores = buyers.scores(_features(workspace, group), group)
+    group = buyers.scoring_buyers(*_settings(workspace))
+    scores = buyers.scores(settle(catalog(workspace, group.columns())), group)
     workspace.save("settings_problems", buyers.settings_problems(*_settings(workspace)))
-    table = SavedTable(spark, workspace.path("profile_scores"), partition="profile_id")
-    return table.save(scores.selectExpr(*columns)).selectExpr(*columns)
+    filed = scores.selectExpr("*", f"pmod(profile_id, {_SCORE_FOLDERS}) AS profile_group")
+    table = SavedTable(spark, workspace.path("profile_scores"), partition="profile_group")
+    return table.save(filed.sortWithinPartitions("profile_group", "profile_id")).select(scores.columns)
 
 
 def profile_matches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The products that pass each buyer's thresholds, ranges, patterns and brand choices."""
-    workspace = Workspace(spark, data_dir, out_dir)
-    group = buyers.usable_buyers(workspace.source("buyer_profiles"))
-    shown = ["product_id", "brand", "model", "price"]
-    features = catalog(workspace, [*shown, *(name for buyer in group for name in buyer.preferences.filters.tests())])
-    return buyers.matches(features, group).selectExpr("profile_id", *shown)
+    workspace, shown = Workspace(spark, data_dir, out_dir), ["product_id", "brand", "model", "price"]
+    features = settle(catalog(workspace, [*shown, *FILTERED_FEATURES]))
+    group = buyers.filtering_buyers(workspace.source("buyer_profiles"))
+    return buyers.matches(features, group).select("profile_id", *shown)
 
 
 def profile_shortlists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the requested page of five best products for every buyer."""
     workspace = Workspace(spark, data_dir, out_dir)
-    group = buyers.usable_buyers(*_settings(workspace))
-    return workspace.save("shortlists", buyers.shortlists(_features(workspace, group), group))
+    group = buyers.scoring_buyers(*_settings(workspace))
+    return workspace.save("shortlists", buyers.shortlists(settle(catalog(workspace, group.columns())), group))

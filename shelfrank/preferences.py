@@ -20,7 +20,7 @@ POPULATIONS = {"price": "price IS NOT NULL", "price_min": "price IS NOT NULL", "
 _COMPARISONS = {"above": ">", "below": "<", "equal": "="}
 _NUMBER_KINDS = ("linear", *EASINGS, *_COMPARISONS)
 _TEXT_KINDS = ("contains", "one_of")
-_TEXT_FEATURES = tuple(field.name for field in CATALOG if field.dataType == TEXT)
+TEXT_FEATURES = tuple(field.name for field in CATALOG if field.dataType == TEXT)
 _TAKEN_NAMES = (*CATALOG.names, CHOSEN_PRICE, "specs", "spec_points", "total", "score", "position")
 
 
@@ -54,7 +54,7 @@ class Rule:
     @property
     def reads_text(self) -> bool:
         """Whether the feature is text, which cannot be scaled."""
-        return self.feature in _TEXT_FEATURES if self.label is None else self.kind in _TEXT_KINDS
+        return self.feature in TEXT_FEATURES if self.label is None else self.kind in _TEXT_KINDS
 
     def problem(self) -> str | None:
         """Why the rule cannot be applied, or None if it can."""
@@ -94,10 +94,24 @@ RULE_ROW_PROBLEM = f"""CASE
     WHEN feature NOT IN {(CHOSEN_PRICE, *CATALOG.names)} THEN 'unknown_feature'
     WHEN {finite("weight")} IS NULL THEN 'missing_weight'
     WHEN kind NOT IN {_NUMBER_KINDS + _TEXT_KINDS} THEN 'unknown_kind'
-    WHEN (kind IN {_TEXT_KINDS}) <> (feature IN {_TEXT_FEATURES}) THEN 'kind_unfit_for_type'
+    WHEN (kind IN {_TEXT_KINDS}) <> (feature IN {TEXT_FEATURES}) THEN 'kind_unfit_for_type'
     WHEN kind IN {tuple(_COMPARISONS)} AND nanvl(threshold, NULL) IS NULL THEN 'missing_threshold'
     WHEN kind IN {_TEXT_KINDS} AND array_max(terms) IS NULL THEN 'missing_terms' END"""
 
+
+def rule_row_points(rule: str, value: str, text: str) -> str:
+    """`Rule.points` for a usable row of the rule table: SQL on a struct, and on its feature as number and as text."""
+    effects = {
+        "linear": value,
+        "contains": f"exists({rule}.terms, term -> contains({text}, term))",
+        **{kind: f"{value} {sign} {rule}.threshold" for kind, sign in _COMPARISONS.items()},
+        **{kind: ease(value, kind) for kind in EASINGS},
+        "one_of": f"array_contains({rule}.terms, {text})",
+    }
+    cases = " ".join(f"WHEN {literal(kind)} THEN double({effect})" for kind, effect in effects.items())
+    return f"coalesce({rule}.weight * CASE {rule}.kind {cases} END, 0D)"
+
+
 # For each test of a demand, what one of its values has to meet; the last two want that none does.
 _DEMAND_TESTS = {
     "at_least": "{} >= {}",
@@ -128,7 +142,7 @@ class Demand:
     def reads_text(self) -> bool:
         """Whether the feature is compared as text."""
         if self.label is None:
-            return self.feature in _TEXT_FEATURES
+            return self.feature in TEXT_FEATURES
         return any(isinstance(value, str) for value in self.values)
 
     def problem(self) -> str | None:
@@ -163,6 +177,13 @@ _FILTER_TESTS = {
     "url_lacks": ("url", "NOT contains({}, {})"),
 }
 FILTER_NAMES = tuple(_FILTER_TESTS)
+FILTERED_FEATURES = tuple(dict.fromkeys(feature for feature, _ in _FILTER_TESTS.values()))
+
+# `Filters.condition` for a product beside a row of the profile table. The pattern costs most and goes last.
+PROFILE_ROW_CONDITION = " AND ".join(
+    f"({name} IS NULL OR {test.format(feature, name)})"
+    for name, (feature, test) in sorted(_FILTER_TESTS.items(), key=lambda entry: entry[0] == "type_c_pattern")
+)
 
 
 @dataclass(frozen=True)
