@@ -20,6 +20,7 @@ from shelfrank.plans import (
     prices,
     ranking,
     refresh,
+    searches,
     storage,
     streams,
     top_up,
@@ -31,7 +32,7 @@ from shelfrank.session import build_session
 from shelfrank.sources.workspace import Workspace
 
 _TABLE_MODULES = (refresh, top_up, crawl, storage, cleaning, streams)
-_ANALYSIS_MODULES = (ranking, csv_folders, buyers, prices, market, learning)
+_ANALYSIS_MODULES = (ranking, searches, csv_folders, buyers, prices, market, learning)
 _STEP_MODULES = (extraction, tables, cleaning_steps, scoring)
 _COMMON_PARAMETERS = ["spark", "data_dir", "out_dir"]
 

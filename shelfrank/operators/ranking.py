@@ -34,16 +34,15 @@ def movements(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def pages(scored: DataFrame, offset: int, count: int = 1) -> DataFrame:
-    """The `page_no` and `position` of the products on `count` pages after `offset`; the rest stay unsorted."""
-    if offset < 0:
-        raise ValueError(f"A page cannot start at offset {offset}.")
-    leaders = top(scored, [], best_first(), offset + count * PAGE_SIZE, "place")
-    return leaders.where(f"place > {offset}").selectExpr(
-        "* EXCEPT (place)",
-        "bigint(place) AS position",
-        f"int((place - 1 - {offset % PAGE_SIZE}) DIV {PAGE_SIZE} + 1) AS page_no",
-    )
+def leaders_after(scored: DataFrame, offset: int, count: int) -> DataFrame:
+    """The `count` products after the first `offset`, with their `position`; the rest stay unsorted."""
+    leaders = top(scored, [], best_first(), offset + count, "place")
+    return leaders.where(f"place > {offset}").selectExpr("* EXCEPT (place)", "bigint(place) AS position")
+
+
+def page_number(offset: int) -> str:
+    """SQL for the `page_no` of a `position`, where a page starts at `offset`."""
+    return f"int((position - 1 - {offset % PAGE_SIZE}) DIV {PAGE_SIZE} + 1) AS page_no"
 
 
 def best_per_budget(scored: DataFrame, step: int = 100, highest: int = 2900, places: int = 3) -> DataFrame:

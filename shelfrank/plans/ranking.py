@@ -29,11 +29,19 @@ from shelfrank.plans.refresh import publish_all, publish_listing, replaced_listi
 from shelfrank.plans.storage import publish_price_history
 from shelfrank.preferences import DEFAULTS, POPULATIONS, TRAVELLER, Filters, Preferences
 from shelfrank.session import in_parallel, settle
-from shelfrank.sources.schemas import CATALOG
+from shelfrank.sources.ranked import Cursor, RankedTable
+from shelfrank.sources.schemas import CATALOG, DOUBLE, LONG, TEXT, schema
 from shelfrank.sources.workspace import Workspace
 
 SHOWN_FEATURES = ("brand", "model", "cpu_label", "gpu_label", "ram_gb", "ssd_size", "screen_in", "res_width")
 
+_SERVED = schema(
+    position=LONG,
+    **{name: CATALOG[name].dataType for name in ("product_id", "url", "price", *SHOWN_FEATURES)},
+    **dict.fromkeys(["score", "total"], DOUBLE),
+    **dict.fromkeys(["total_line", "plus_line", "minus_line"], TEXT),
+)
+
 
 def _pointed(workspace: Workspace, preferences: Preferences) -> DataFrame:
     return scoring.with_points(scoring_input(workspace, preferences), preferences)
@@ -172,6 +180,24 @@ def score_catalog(
     )
 
 
+def served_rankings(workspace: Workspace) -> RankedTable:
+    """The rankings that pages are served from, one version for each state of the catalog and set of preferences."""
+    return RankedTable(workspace.spark, workspace.path("served_rankings"), _SERVED)
+
+
+def saved_ranking(workspace: Workspace, preferences: Preferences) -> int:
+    """The number of the served ranking of the current catalog, which is saved first if there is none."""
+    inputs = (*CATALOG_INPUTS, *(["detail_pages"] if preferences.scraped() else []))
+    table, label = served_rankings(workspace), workspace.stamp(*inputs, settings=preferences)
+    if not table.find(label):
+        check_filters(workspace.spark, preferences.filters)
+        workspace.check(*inputs)
+        scored = scored_catalog(workspace, preferences, "url", *SHOWN_FEATURES)
+        explained = explain.with_explanation(ranking.ranked(passing(scored, preferences.filters)))
+        table.save(explained.select(_SERVED.names), label)
+    return table.find(label).number
+
+
 def rank_page(
     spark: SparkSession,
     data_dir: str,
@@ -180,10 +206,21 @@ def rank_page(
     offset: int = 0,
     pages: int = 2,
 ) -> DataFrame:
-    """Consecutive pages of five products from the filtered ranking, starting at `offset`."""
-    scored = scored_catalog(Workspace(spark, data_dir, out_dir), preferences, "url")
-    served = ranking.pages(passing(scored, preferences.filters), offset, pages)
-    return served.selectExpr("page_no", "position", "product_id", "url", "score", "total", "price")
+    """Consecutive pages of five products from the filtered ranking, starting at `offset`.
+
+    With an output folder, the ranking is saved once, and every page is a small read for as long as the
+    catalog stays the same. Without one, the leaders are picked from the scored catalog.
+    """
+    if offset < 0:
+        raise ValueError(f"A page cannot start at offset {offset}.")
+    workspace, count = Workspace(spark, data_dir, out_dir), pages * ranking.PAGE_SIZE
+    if workspace.is_kept:
+        start = Cursor(saved_ranking(workspace, preferences), offset)
+        served = served_rankings(workspace).read_after(start, count)
+    else:
+        scored = scored_catalog(workspace, preferences, "url")
+        served = ranking.leaders_after(passing(scored, preferences.filters), offset, count)
+    return served.selectExpr(ranking.page_number(offset), "position", "product_id", "url", "score", "total", "price")
 
 
 def ranking_cards(
