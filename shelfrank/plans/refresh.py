@@ -12,6 +12,7 @@ from shelfrank.functions.sql import literal
 from shelfrank.operators import chips, images, listings, specs
 from shelfrank.operators.history import with_lowest_price
 from shelfrank.operators.joins import attach
+from shelfrank.plans import wide_specs
 from shelfrank.plans.extracts import page_sheets
 from shelfrank.plans.inputs import newest_crawl
 from shelfrank.plans.past import ARCHIVE, HISTORY_INPUTS, archived_lows, snapshot_table
@@ -157,13 +158,22 @@ def merge_spec_sheets(spark: SparkSession, data_dir: str, out_dir: str | None =
     return workspace.refresh("spec_sheets", workspace.stamp("current_listing", "detail_pages"), merge)
 
 
+def wide_spec_table(workspace: Workspace) -> DataFrame:
+    """The listing with a column for every label that any product has, brought up to date."""
+    label = workspace.stamp("current_listing", "detail_pages")
+    if not wide_specs.is_published(workspace, label):
+        workspace.check("current_listing", "detail_pages")
+        wide_specs.publish_wide_specs(workspace, _listed_specs(workspace, "left"), label)
+    return wide_specs.read_wide_specs(workspace)
+
+
 def widen_spec_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the listing with a column for every label any product has, and profile those columns."""
-    workspace = Workspace(spark, data_dir, out_dir)
-    products = _listed_specs(workspace, "left").selectExpr(*INPUTS["current_listing"].names, "specs")
-    labels = specs.discover_labels(products)
-    wide = workspace.save("wide_specs", specs.spec_columns(products, {label: label for label in labels}))
-    return specs.column_profile(wide, labels)
+    """Write the listing with a column for every label any product has, and profile those columns.
+
+    A rerun writes only the sheets that changed, even where they bring a new label.
+    """
+    wide = wide_spec_table(Workspace(spark, data_dir, out_dir))
+    return specs.column_profile(wide, wide.columns[len(INPUTS["current_listing"]) :])
 
 
 def spec_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
