@@ -12,6 +12,7 @@ from shelfrank.functions.sql import literal
 from shelfrank.operators import chips, images, listings, specs
 from shelfrank.operators.history import with_lowest_price
 from shelfrank.operators.joins import attach
+from shelfrank.operators.release import gated_release
 from shelfrank.plans import wide_specs
 from shelfrank.plans.extracts import page_sheets
 from shelfrank.plans.inputs import newest_crawl
@@ -114,6 +115,28 @@ def refresh_listing(
     return publish_listing(Workspace(spark, data_dir, out_dir), max_pages)
 
 
+def crawl_release_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish each catalog's newest complete crawl, so that a failed page never delists a product.
+
+    A catalog without one keeps its rows, at their own snapshot's time, and the rows that are replaced
+    become history. Returns a verdict per crawl and catalog, and also writes the pages that hold catalogs
+    back. Once they have been fetched, a rerun releases those catalogs.
+    """
+    workspace = Workspace(spark, data_dir, out_dir)
+    table, label = workspace.table("current_listing"), workspace.stamp("listing_pages", settings="gated")
+    if table.is_at(label):
+        return workspace.table("release_verdicts").read()
+    workspace.check("listing_pages", "current_listing")
+    old = workspace.current("current_listing") if table.versions else workspace.source("current_listing", optional=True)
+    release = gated_release(workspace.source("listing_pages"), old)
+    new = settle(release.listing)
+    replaced = old.join(new, ["product_id", "snapshot_ts"], "left_anti").select(SNAPSHOTS.names)
+    snapshot_table(workspace, ARCHIVE).save_once(workspace.stamp("current_listing", settings=label), lambda: replaced)
+    verdicts = workspace.save("release_verdicts", release.report, label, holding_pages=release.missing)
+    table.save(new, label)
+    return verdicts
+
+
 def refresh_specs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the wide spec table of the current listing, with each product's lowest archived price.
 
