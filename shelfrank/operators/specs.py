@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 
 from shelfrank.functions.extractors import leading_offer, spec_cells
-from shelfrank.functions.sql import array, exprs, literal, struct
+from shelfrank.functions.sql import array, exprs, literal, quoted, struct
 from shelfrank.functions.text import spec_label, spec_value, trimmed
 from shelfrank.operators.ordering import newest
 from shelfrank.operators.pages import latest, successes, with_attempts
@@ -47,7 +47,7 @@ def spec_columns(sheets: DataFrame, labels: Mapping[str, str] = SPEC_LABELS) ->
     """The wide form of `specs`: for each column name in `labels`, the value of its label."""
     others = [name for name in sheets.columns if name != "specs"]
     values = [f"try_element_at(specs, {literal(label)})" for label in labels.values()]
-    return sheets.selectExpr(*others, *values).toDF(*others, *labels)
+    return sheets.selectExpr(*map(quoted, others), *values).toDF(*others, *labels)
 
 
 def discover_labels(sheets: DataFrame) -> list[str]:

@@ -17,9 +17,7 @@ from shelfrank.sources.saved import AppendedTable
 from shelfrank.sources.schemas import BYTES, LONG, TEXT, TEXT_MAP, TIME, schema
 from shelfrank.sources.workspace import Workspace
 
-_INDEX = schema(
-    url=TEXT, fetched_at=TIME, fetch_id=LONG, file_path=TEXT, row_index=LONG, file_state=LONG, digest=BYTES
-)
+_INDEX = schema(url=TEXT, fetched_at=TIME, fetch_id=LONG, file_path=TEXT, row_index=LONG, file_state=LONG, digest=BYTES)
 _EXTRACTS = schema(digest=BYTES, specs=TEXT_MAP)
 
 _DIGEST = "unhex(sha2(html, 256)) AS digest"

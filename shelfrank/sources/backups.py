@@ -4,14 +4,12 @@ The files differ in layout and some records are damaged, which the CSV reader ca
 file. Each record is therefore read by the header of its own file.
 """
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.sql import literal
 from shelfrank.functions.text import first_match, number
 from shelfrank.operators.joins import broadcast_if_small
-from shelfrank.sources.csv_records import fields_of, read_records, records_in
+from shelfrank.sources.csv_records import fields_of, glob_escaped, read_records, records_in
 from shelfrank.sources.schemas import DOUBLE, LONG, TEXT, schema
 
 IMPORTED = schema(file_path=TEXT, snapshot_ts=LONG, product_id=TEXT, url=TEXT, image_url=TEXT, price=DOUBLE)
@@ -69,8 +67,7 @@ def backup_records(backups: DataFrame) -> DataFrame:
 
 def read_backup_folder(spark: SparkSession, folder: str, prefix: str = PREFIX) -> DataFrame:
     """`backup_records` for the backups anywhere below a folder. A large one is read by many tasks."""
-    escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", prefix)
-    records = read_records(spark, folder, f"{escaped}*[0-9].csv")
+    records = read_records(spark, folder, f"{glob_escaped(prefix)}*[0-9].csv")
     headers = records.where("record_no = 1").selectExpr("file_path", f"{_SNAPSHOT_TS} AS snapshot_ts", "record")
     layouts = _with_layout(headers.where("snapshot_ts IS NOT NULL"), "record").drop("record")
     return _typed(records.where("record_no > 1").join(broadcast_if_small(layouts), "file_path"))

@@ -10,6 +10,7 @@ quotes. Here the text reader splits the files into byte ranges as usual, and the
 A quote opens a value only at the start of a field, so a stray inch mark does not upset the parity.
 """
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +33,11 @@ _ENDS_IN_QUOTES = literal(rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_
 _READING = "struct<continued: boolean, open: boolean, records: bigint>"
 
 
+def glob_escaped(name: str) -> str:
+    """A glob that only this name fits."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
+
+
 def records_in(text: str) -> str:
     """SQL for the records of a whole CSV text, without blank lines."""
     return matches(text, _RECORD_IN_TEXT, 0)
@@ -113,7 +119,7 @@ def read_records(spark: SparkSession, path: str, name_pattern: str = "*") -> Dat
     Records count from 1 in each file. Lines end in LF or CRLF, blank ones give nothing, and a quote that
     is never closed runs to the file's last line. The files are read once.
     """
-    files = spark.read.text(path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    files = spark.read.text(glob_escaped(path), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=name_pattern)
     lines = settle_as_table(_read_lines(files))
     placed = (
         lines.join(broadcast_if_small(_range_starts(lines)), "range_id")

@@ -32,13 +32,14 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark(pytestconfig):
+def spark(pytestconfig, tmp_path_factory):
     # A zone far from UTC shows up any expression that depends on the session's.
     settings = {
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "3g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Many tiny jobs run fastest in a small JVM that does not optimize at length.
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseSerialGC -Xmn128m"
@@ -106,3 +107,14 @@ def configure(spark):
 def spread_out(configure):
     """Run as on large data: several partitions after every shuffle, and no automatic broadcast."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def plan(capsys):
+    """The text of a result's physical plan."""
+
+    def explain(result, mode="simple"):
+        result.explain(mode)
+        return capsys.readouterr().out
+
+    return explain

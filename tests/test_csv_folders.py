@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from shelfrank.plans.csv_folders import export_csv_folder, rank_from_csv_folder
+from shelfrank.plans.csv_folders import adopt_cache_folder, export_csv_folder, rank_from_csv_folder
 from shelfrank.preferences import Filters, Preferences, Rule
 from shelfrank.sources.csv_folder import read_table as read_csv_table
 from shelfrank.sources.csv_folder import write_backups
@@ -61,6 +61,36 @@ def test_hand_written_files_with_the_sites_headers_and_bad_records(spark, tmp_pa
     ]
 
 
+def test_a_cache_with_other_names_is_ranked_by_an_extra_column_under_a_formula(spark, tmp_path):
+    files = {
+        "prix [x].csv": ",url,image_url,prix\np1,u,,1\np1,u,,900\np2,u,,500\np3,u,,400\np4,u,,\np5,u,,450\n",
+        "all.csv": ',Processeur,Autonomie (max.),Poids,poids\np1,i7,12 h,,\np2,i7,"7 h\n30",1 kg,\np3,,9 h,,\n',
+        "c.csv": ",processeur,cpu_benchmark\n0,i7,812.0\n1,,5.0\n",
+        "g.csv": ",puce_graphique_dédiée,gpu_benchmark\n",
+        "backup/prix [x]_7.csv": ",url,prix\np1,u,50\n",
+        "backup/prix [x]_old.csv": ",url,prix\np1,u,2\n",
+        "backup/listing_7.csv": ",url,prix\np1,u,3\n",
+    }
+    rules = [Rule("hours", "linear", 1, label="autonomie_max"), Rule("pen", "one_of", 1, terms=["oui"], label="stylet")]
+    buyer = Preferences(rules=rules, filters=Filters(formulas=["cpu_benchmark / price > 1 or price > mean(price)"]))
+    folder, names = write_files(tmp_path / "my cache", files), ("prix [x].csv", "all.csv", "c.csv", "g.csv", "prix [x]")
+    ranked = adopt_cache_folder(spark, folder, tmp_path / "out", buyer, *names, shown_labels=["poids"])
+    expected = [
+        ("p1", 900.0, 50.0, None, 12.0, 1.0, 1),
+        ("p2", 500.0, None, "1 kg", 7.0, 7 / 12, 2),
+        ("p3", 400.0, None, None, 9.0, 0.75, None),
+        ("p5", 450.0, None, None, 0.0, 0.0, None),
+    ]
+    assert_rows(ranked, expected)
+    saved = Workspace(spark, folder, tmp_path / "out").table
+    assert_rows(saved("absent_columns").read(), [("rule", "pen", "stylet")])
+    assert_rows(saved("csv_ranking_points").read().select("position", "pts_hours"), [(1, 12.0), (2, 7.0)])
+    skipped = [(Path(row.file_path).name, row.reason) for row in saved("skipped_backups").read().collect()]
+    assert_rows(skipped, [("prix [x]_old.csv", "no_time_in_name"), ("listing_7.csv", "other_prefix")])
+    left = {str(path.relative_to(folder)): path.read_text() for path in Path(folder).rglob("*") if path.is_file()}
+    assert left == files
+
+
 @pytest.mark.parametrize(
     ("files", "complaint"),
     [

@@ -8,15 +8,6 @@ from shelfrank.operators.joins import attach
 from shelfrank.plans import cleaning, crawl, prices, ranking
 
 
-@pytest.fixture
-def plan(capsys):
-    def explain(result, mode="simple"):
-        result.explain(mode)
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.mark.parametrize("job", [crawl.listing_extract, crawl.spec_extract, crawl.offer_extract])
 def test_each_page_is_parsed_once_and_no_html_is_shuffled(spark, awkward_tables, plan, job):
     text = plan(job(spark, awkward_tables))
