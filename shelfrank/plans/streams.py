@@ -7,7 +7,7 @@ To use another source, such as a message queue, hand that stream to the job's `c
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.sources.workspace import Workspace
-from shelfrank.streaming.feed import feed
+from shelfrank.streaming.feed import feed, feed_in_order
 from shelfrank.streaming.fetches import DetailFollowUp, LiveListing, LiveSpecs, RetrySessions
 from shelfrank.streaming.sightings import PriceRanges, RecordLowAlerts, WeeklyBrandPrices
 
@@ -39,7 +39,7 @@ def stream_record_low_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Raise an alert as soon as a product is seen more than 5% below every price known for it."""
-    return feed(Workspace(spark, data_dir, out_dir), RecordLowAlerts, batches)
+    return feed_in_order(Workspace(spark, data_dir, out_dir), RecordLowAlerts, batches)
 
 
 def stream_weekly_brand_prices(

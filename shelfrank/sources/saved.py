@@ -171,10 +171,6 @@ class KeyedTable(SavedTable):
             rows = rows.selectExpr("*", f"{age} AS age").where("age = 1")
         return rows.selectExpr(*self.schema.names)
 
-    def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in `wanted`."""
-        return self.read().join(wanted, self.key, "left_semi")
-
     def _live_versions(self) -> list[Version]:
         base = self.find(self._COMPACTED)
         return [version for version in self.versions if base is None or version >= base]

@@ -1,6 +1,7 @@
 """Feeding the streaming jobs from the input tables, as file streams in batches of bounded size."""
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 from math import ceil
 from typing import ClassVar, Protocol
 
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from shelfrank.functions.sql import array, literal
+from shelfrank.session import settle_as_table
 from shelfrank.sources.files import Files
 from shelfrank.sources.schemas import INPUTS
 from shelfrank.sources.workspace import Workspace
@@ -50,9 +53,12 @@ def _split_file(workspace: Workspace, name: str, columns: StructType, inbox: str
     files.mark(receipt)
 
 
+def _declared(name: str, columns: Sequence[str]) -> StructType:
+    return StructType([INPUTS[name][column] for column in columns])
+
+
 def _file_stream(workspace: Workspace, name: str, columns: Sequence[str], inbox: str, batches: int) -> DataFrame:
-    spark, folder = workspace.spark, workspace.source_path(name)
-    declared = StructType([INPUTS[name][column] for column in columns])
+    spark, folder, declared = workspace.spark, workspace.source_path(name), _declared(name, columns)
     if not Files(spark, folder).is_folder(folder):
         # Pages are costly to parse, so each batch of them gets a file per core.
         per_batch = spark.sparkContext.defaultParallelism if "html" in columns else 1
@@ -62,6 +68,18 @@ def _file_stream(workspace: Workspace, name: str, columns: Sequence[str], inbox:
     return spark.readStream.schema(declared).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
+def _prepare(workspace: Workspace, job_type: type[StreamJob], batches: int) -> tuple[StreamJob, str]:
+    """The job, and the folder of its inbox and progress."""
+    if batches < 1:
+        raise ValueError(f"A table cannot be read in {batches} batches.")
+    workspace.check(*job_type.READS)
+    return job_type(workspace), workspace.path(f"streams/{job_type.__name__}")
+
+
+def _catch_up(writer: DataStreamWriter, folder: str) -> None:
+    writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start().awaitTermination()
+
+
 def feed(workspace: Workspace, job_type: type[StreamJob], batches: int) -> DataFrame:
     """Run a job from its saved progress over what is new in its tables, and return its result.
 
@@ -69,13 +87,35 @@ def feed(workspace: Workspace, job_type: type[StreamJob], batches: int) -> DataF
     table and at most `MAX_BATCH_BYTES`, or else one file. Spark cannot stream part of a file, so of a
     table that is a single file, the new rows and needed columns are first written as several.
     """
-    if batches < 1:
-        raise ValueError(f"A table cannot be read in {batches} batches.")
-    workspace.check(*job_type.READS)
-    job, folder = job_type(workspace), workspace.path(f"streams/{job_type.__name__}")
+    job, folder = _prepare(workspace, job_type, batches)
     streams = (
         _file_stream(workspace, name, columns, f"{folder}/inbox/{name}", batches) for name, columns in job.READS.items()
     )
-    writer = job.connect(*streams).option("checkpointLocation", f"{folder}/progress")
-    writer.trigger(availableNow=True).start().awaitTermination()
+    _catch_up(job.connect(*streams), folder)
+    return job.read()
+
+
+def feed_in_order(workspace: Workspace, job_type: type[StreamJob], batches: int) -> DataFrame:
+    """`feed` for a job of one table that needs its rows in order of their ids, however they lie in the files.
+
+    The rows that the job has not had are cut into ranges of ids. Each is put into the job's inbox and taken
+    in as one batch before the next follows. The first reaches at least to the highest id delivered so far,
+    so it holds all late rows and completes a range that a stopped run left half written.
+    """
+    job, folder = _prepare(workspace, job_type, batches)
+    [(name, columns)] = job.READS.items()
+    spark, row_id, inbox, declared = workspace.spark, columns[0], f"{folder}/inbox/{name}", _declared(name, columns)
+    rows, source = workspace.source(name).select(*columns), workspace.source_path(name)
+    ahead = rows
+    if Files(spark, inbox).exists(inbox):
+        delivered = spark.read.schema(declared).parquet(inbox)
+        rows = settle_as_table(rows.join(delivered, row_id, "left_anti"))
+        ahead = rows.where(f"({row_id} <= {literal(delivered.selectExpr(f'max({row_id})').first()[0])}) IS NOT TRUE")
+    ranges = max(batches, ceil(Files(spark, source).size(source) / MAX_BATCH_BYTES))
+    shares = array(literal((place + 1) / ranges) for place in range(ranges))
+    ends = ahead.selectExpr(f"approx_percentile({row_id}, {shares})").first()[0] or []
+    cuts = [-(2**63), *sorted(set(ends[:-1])), 2**63]
+    for low, high in pairwise(cuts):
+        rows.where(f"{row_id} BETWEEN {low} AND {high - 1}").write.parquet(inbox, "append")
+        _catch_up(job.connect(spark.readStream.schema(declared).parquet(inbox)), folder)
     return job.read()

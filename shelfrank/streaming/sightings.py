@@ -5,26 +5,42 @@ a checkpoint location and a trigger. Rows count however late they come, so there
 the ids seen stay in Spark's state store. With RocksDB, a batch pays only for looking up its own.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shelfrank.functions.sql import exprs, literal
+from shelfrank.functions.sql import exprs
 from shelfrank.functions.text import folded
 from shelfrank.functions.times import utc_date, week_start
-from shelfrank.operators.ordering import with_lowest_before
-from shelfrank.session import settle
 from shelfrank.sources.saved import AppendedTable, KeyedTable
 from shelfrank.sources.schemas import DATE, DOUBLE, LONG, TEXT, schema
 from shelfrank.sources.workspace import Workspace, with_usable_price
 from shelfrank.streaming.feed import batch_label
 
 _SIGHTINGS = {"listing_history": ("seen_id", "product_id", "snapshot_ts", "price")}
+_ALERTS = schema(seen_id=LONG, product_id=TEXT, snapshot_ts=LONG, price=DOUBLE, previous_low=DOUBLE)
+_SUMMARIES = schema(
+    product_id=TEXT,
+    week_start=DATE,
+    **dict.fromkeys(["count_all", "price_count"], LONG),
+    **dict.fromkeys(["price_min", "price_max", "price_sum"], DOUBLE),
+)
 
 
 def _once_each(sightings: DataFrame) -> DataFrame:
     return with_usable_price(sightings).dropDuplicates(["seen_id"])
 
 
+def _upsert(table: KeyedTable, changed: DataFrame, batch_id: int) -> None:
+    """A replayed batch is written again: computing it is what commits the aggregation's state."""
+    table.save(changed, batch_label(batch_id))
+
+
 class PriceRanges:
     """Each product's count of sightings and its lowest, highest and latest price."""
 
@@ -51,56 +67,78 @@ class PriceRanges:
             "max_by(price, struct(snapshot_ts, seen_id)) AS last_price",
         )
         ranges = _once_each(sightings).groupBy("product_id").agg(*figures)
-        return ranges.writeStream.outputMode("update").foreachBatch(self._upsert)
+        return ranges.writeStream.outputMode("update").foreachBatch(partial(_upsert, self._ranges))
 
     def read(self) -> DataFrame:
         """The current figures per product."""
         return self._ranges.read()
 
-    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
-        # A replayed batch is written again: computing it is what commits the aggregation's state.
-        self._ranges.save(changed, batch_label(batch_id))
+
+def _batch_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The sightings that set a record within their Arrow batch, which are few even for a sponsored product."""
+    for batch in batches:
+        rows = batch.sort_values("seen_id")
+        yield rows[rows.price == rows.groupby("product_id").price.cummin()].drop_duplicates(["product_id", "price"])
+
+
+def _judge_product(
+    key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState, below_share: float
+) -> Iterator[pd.DataFrame]:
+    """Merge a product's new sightings into its records, of which the state holds the ids and prices."""
+    timeline = [(seen_id, False, price, 0) for seen_id, price in zip(*state.getOption or ())]
+    for part in parts:
+        timeline += ((seen_id, True, price, time) for seen_id, _, time, price in part.to_numpy(object))
+    ids, lows, alerts = [], [], []
+    for seen_id, is_new, price, time in sorted(timeline):
+        if is_new and lows and price < below_share * lows[-1]:
+            alerts.append((seen_id, *key, time, price, lows[-1]))
+        if not lows or price < lows[-1]:
+            ids.append(seen_id)
+            lows.append(price)
+    state.update((ids, lows))
+    if alerts:
+        yield pd.DataFrame(alerts, columns=_ALERTS.names)
 
 
 class RecordLowAlerts:
-    """An alert for each sighting clearly below all of its product's sightings with a smaller id.
+    """An alert for each sighting clearly below all known sightings of its product that have a smaller id.
 
-    Only a sighting that set a record can be an alert or decide one, so each product's records are
-    all that is kept. They are the same in whatever order sightings arrive, and a repeat sets none.
+    Only a sighting that set a record can be an alert or decide one, so a product's records are all that the
+    state store keeps, and a repeat sets none. A late row is judged when it arrives, and no alert is withdrawn.
     """
 
     READS = _SIGHTINGS
-    _RECORDS = schema(seen_id=LONG, product_id=TEXT, snapshot_ts=LONG, price=DOUBLE, previous_low=DOUBLE)
 
     def __init__(self, workspace: Workspace, below_share: float = 0.95):
-        self._is_alert = f"price < {literal(below_share)} * previous_low"
-        self._raised = AppendedTable(workspace.spark, workspace.path("record_low_alerts"), self._RECORDS)
-        self._records = KeyedTable(workspace.spark, workspace.path("record_lows"), self._RECORDS, ["product_id"])
+        self._judge = partial(_judge_product, below_share=below_share)
+        self._alerts = AppendedTable(workspace.spark, workspace.path("record_low_alerts"), _ALERTS)
 
     def connect(self, sightings: DataFrame) -> DataStreamWriter:
         """A writer that appends the alerts."""
-        return with_usable_price(sightings).writeStream.foreachBatch(self.apply)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one micro-batch. Alerts go first, while the stored records still precede the batch."""
-        label = batch_label(batch_id)
-        if self._records.find(label):
-            return
-        priced = batch.where("price > 0").selectExpr("seen_id", "product_id", "snapshot_ts", "price", "TRUE AS is_new")
-        known = self._records.read_keys(priced.select("product_id").distinct())
-        timelines = settle(priced.unionByName(known.selectExpr("* EXCEPT (previous_low)", "FALSE AS is_new")))
-        judged = with_lowest_before(timelines, "product_id", ["seen_id", "is_new"], "price", "previous_low")
-        records = settle(judged.where("previous_low IS NULL OR price < previous_low"))
-        self._raised.save_once(label, lambda: records.where(f"is_new AND {self._is_alert}").drop("is_new"))
-        self._records.save(records, label)
+        priced = with_usable_price(sightings).where("price > 0").select(_ALERTS.names[:-1])
+        by_product = priced.mapInPandas(_batch_records, priced.schema).groupBy("product_id")
+        records = "ids array<bigint>, lows array<double>"
+        alerts = by_product.applyInPandasWithState(self._judge, _ALERTS, records, "append", GroupStateTimeout.NoTimeout)
+        return alerts.writeStream.foreachBatch(self._append)
 
     def read(self) -> DataFrame:
-        """The alerts that the sightings so far give in order of their ids."""
-        return self._records.read().where(self._is_alert)
+        """Every alert that has been raised."""
+        return self._alerts.read()
+
+    def _append(self, alerts: DataFrame, batch_id: int) -> None:
+        if self._alerts.find(batch_label(batch_id)):
+            # A replayed batch is not appended again, but computing it is what commits the state.
+            alerts.write.save(format="noop", mode="overwrite")
+        else:
+            self._alerts.save(alerts, batch_label(batch_id))
+
 
-    def raised(self) -> DataFrame:
-        """Every alert as it was raised on arrival. It differs from `read` only where ids came out of order."""
-        return self._raised.read()
+def _batch_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream can aggregate only once, so a sponsored product is shrunk here before it meets its brand."""
+    figures = [([], "count_all"), *(("price", name) for name in ("count", "min", "max", "sum"))]
+    for batch in batches:
+        by_week = pa.table(batch).group_by(["product_id", "week_start"], use_threads=False)
+        yield from by_week.aggregate(figures).select(_SUMMARIES.names).to_batches()
 
 
 class WeeklyBrandPrices:
@@ -108,14 +146,7 @@ class WeeklyBrandPrices:
 
     READS = _SIGHTINGS
     _SCHEMA = schema(
-        week_start=DATE, brand=TEXT, sightings=LONG, priced=LONG, min_price=DOUBLE, max_price=DOUBLE, price_sum=DOUBLE
-    )
-    _MERGES = (
-        "sum(sightings) AS sightings",
-        "sum(priced) AS priced",
-        "min(min_price) AS min_price",
-        "max(max_price) AS max_price",
-        "sum(price_sum) AS price_sum",
+        week_start=DATE, brand=TEXT, sightings=LONG, priced=LONG, min_price=DOUBLE, max_price=DOUBLE, mean_price=DOUBLE
     )
 
     def __init__(self, workspace: Workspace):
@@ -125,28 +156,25 @@ class WeeklyBrandPrices:
         self._weeks = KeyedTable(workspace.spark, workspace.path("weekly_brand_prices"), self._SCHEMA, key)
 
     def connect(self, sightings: DataFrame) -> DataStreamWriter:
-        """A writer that keeps the table current."""
-        summaries = _once_each(sightings).selectExpr(
-            "product_id",
-            f"{week_start(utc_date('snapshot_ts'))} AS week_start",
-            "1L AS sightings",
-            "IF(price IS NULL, 0L, 1L) AS priced",
-            "price AS min_price",
-            "price AS max_price",
-            "price AS price_sum",
+        """A writer that upserts the weeks and brands of each batch."""
+        week = f"{week_start(utc_date('snapshot_ts'))} AS week_start"
+        figures = exprs(
+            "sum(count_all) AS sightings",
+            "sum(price_count) AS priced",
+            "min(price_min) AS min_price",
+            "max(price_max) AS max_price",
+            "try_divide(sum(price_sum), sum(price_count)) AS mean_price",
+        )
+        weeks = (
+            _once_each(sightings)
+            .selectExpr("product_id", week, "price")
+            .mapInArrow(_batch_summaries, _SUMMARIES)
+            .join(self._brands, "product_id", "left")
+            .groupBy(*exprs("week_start", "coalesce(brand, '') AS brand"))
+            .agg(*figures)
         )
-        return summaries.writeStream.foreachBatch(self._add)
+        return weeks.writeStream.outputMode("update").foreachBatch(partial(_upsert, self._weeks))
 
     def read(self) -> DataFrame:
         """The current figures, the running week included."""
-        return self._weeks.read().selectExpr("* EXCEPT (price_sum)", "try_divide(price_sum, priced) AS mean_price")
-
-    def _add(self, summaries: DataFrame, batch_id: int) -> None:
-        def merged(rows: DataFrame, by: str) -> DataFrame:
-            return rows.groupBy("week_start", by).agg(*exprs(*self._MERGES))
-
-        # A sponsored product shrinks to one row a week before it meets its brand.
-        by_product = settle(merged(summaries, "product_id"))
-        changes = merged(by_product.join(self._brands, "product_id", "left").fillna({"brand": ""}), "brand")
-        updated = merged(changes.unionByName(self._weeks.read_keys(changes)), "brand")
-        self._weeks.save_once(batch_label(batch_id), lambda: updated)
+        return self._weeks.read()

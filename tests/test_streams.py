@@ -1,6 +1,7 @@
 """Streams that are stopped, fed again, or fed out of order."""
 
 from datetime import datetime, timedelta
+from random import Random
 
 import pytest
 
@@ -8,7 +9,6 @@ from shelfrank.plans import streams
 from shelfrank.sources.schemas import INPUTS, LONG, TEXT, TIME, schema, small_frame
 from shelfrank.sources.workspace import Workspace
 from shelfrank.streaming.fetches import DetailFollowUp, LiveSpecs
-from shelfrank.streaming.sightings import RecordLowAlerts
 from tests import awkward, by_hand
 from tests.support import assert_rows, assert_table, commits, scan_metric, stated, stopped_before_commit, write_tables
 
@@ -35,7 +35,7 @@ def deliver(spark, tmp_path):
     ("job", "table"),
     [
         (streams.stream_min_price, "price_ranges"),
-        (streams.stream_record_low_alerts, "record_lows"),
+        (streams.stream_record_low_alerts, "record_low_alerts"),
         (streams.stream_weekly_brand_prices, "weekly_brand_prices"),
         (streams.stream_retry_sessions, "fetch_half_hours"),
     ],
@@ -71,12 +71,22 @@ def test_a_page_waits_for_a_retry_until_a_newer_fetch_has_specs(spark, deliver):
     assert_rows(LiveSpecs(Workspace(spark, *folders)).retries(), [("broken", 4, later)])
 
 
-def test_a_late_smaller_id_gets_its_alert_and_a_repeat_gets_none(spark, deliver):
+def test_a_late_smaller_id_gets_its_alert_a_repeat_gets_none_and_none_is_changed(spark, deliver):
     streams.stream_record_low_alerts(spark, *deliver("listing_history", [sighting(1, 100), sighting(5, 80)]))
     folders = deliver("listing_history", [sighting(3, 90), sighting(3, 90), sighting(5, 80)])
     late = (3, "p1", 9, 90.0, 100.0)
-    assert_rows(streams.stream_record_low_alerts(spark, *folders), [late, (5, "p1", 9, 80.0, 90.0)])
-    assert_rows(RecordLowAlerts(Workspace(spark, *folders)).raised(), [late, (5, "p1", 9, 80.0, 100.0)])
+    assert_rows(streams.stream_record_low_alerts(spark, *folders), [late, (5, "p1", 9, 80.0, 100.0)])
+
+
+def test_shuffled_sightings_store_exactly_the_alerts_of_their_id_order(spark, awkward_tables, deliver):
+    sightings = awkward.tables()["listing_history"]
+    Random(0).shuffle(sightings)
+    for part in (sightings[:400], sightings[300:]):
+        tables, out = deliver("listing_history", part)
+    expected = stated(awkward_tables, "stream_record_low_alerts")
+    assert_table(streams.stream_record_low_alerts(spark, tables, out), expected)
+    assert_table(spark.read.parquet(str(out / "record_low_alerts")).drop("version"), expected)
+    assert commits(out) == {"record_low_alerts": 3}
 
 
 def test_a_late_fetch_joins_two_sessions(spark, deliver):
