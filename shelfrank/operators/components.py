@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.joins import counted_join
-from shelfrank.session import settle_as_table
+from shelfrank.session import settle_counted
 
 
 def _leaders(links: DataFrame, step: int) -> DataFrame:
@@ -26,13 +26,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     The steps repeat until no link is left, and the merges are then followed back.
     """
     # Tables tell Spark their true size. A checkpoint would inherit an estimate whose digits triple with each step.
-    links, merges = settle_as_table(links.select("a", "b")), []
-    while not links.isEmpty():
-        leaders = settle_as_table(_leaders(links, len(merges)))
-        merges.append((leaders, nodes := leaders.count()))
+    (links, remaining), merges = settle_counted(links.select("a", "b")), []
+    while remaining:
+        leaders, nodes = settle_counted(_leaders(links, len(merges)))
+        merges.append((leaders, nodes))
         for end, other in ("ab", "ba"):
             links = counted_join(links, leaders.toDF(end, f"leader_{end}"), nodes, end, other)
-        links = settle_as_table(
+        links, remaining = settle_counted(
             links.where("leader_a <> leader_b")
             .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
             .distinct()
