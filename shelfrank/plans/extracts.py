@@ -29,11 +29,12 @@ def _indexed_fetches(workspace: Workspace) -> DataFrame:
     index = AppendedTable(workspace.spark, workspace.path("page_index"), _INDEX)
     listed = workspace.spark.read.load(workspace.source_path("detail_pages"), "binaryFile")
     files = settle_as_table(listed.selectExpr("_metadata.file_path", _FILE_STATE))
-    new_files, count = settle_counted(files.join(index.read().select("file_state").distinct(), "file_state", "anti"))
-    if count:
+    label = files.selectExpr("hex(coalesce(bit_xor(file_state), 0))").first()[0]
+    if not index.find(label):
+        new_files = settle_as_table(files.join(index.read().select("file_state").distinct(), "file_state", "left_anti"))
         pages = with_address(pruned_to_files(workspace.source("detail_pages"), new_files)).where("html IS NOT NULL")
         entries = pages.selectExpr("url", *FETCH_ORDER, *ADDRESS, _FILE_STATE, _DIGEST)
-        index.save(entries.join(broadcast_if_few(new_files.select("file_state")), "file_state"))
+        index.save(entries.join(broadcast_if_few(new_files.select("file_state")), "file_state"), label)
     return index.read().join(broadcast_if_few(files.select("file_state")), "file_state")
 
 

@@ -62,24 +62,23 @@ def catalog(workspace: Workspace, columns: Sequence[str], where: str = "TRUE", n
 
 
 def with_scraped(
-    workspace: Workspace, preferences: Preferences, columns: Sequence[str], features: Callable[[list[str]], DataFrame]
+    features: Callable[[list[str]], DataFrame], sheets: DataFrame, preferences: Preferences, columns: Sequence[str]
 ) -> DataFrame:
-    """The `columns` of some products, of which `features` gives the cleaned ones.
+    """The `columns` of some products, which may include the buyer's scraped specs and the map `specs`.
 
-    They may include the buyer's scraped specs and the map `specs` those come from. Only then are the
-    product pages read.
+    `features` gives the cleaned ones, and the others come from the `sheets` of the products' pages.
     """
     scraped = {**preferences.scraped(), "specs": "specs"}
-    if not scraped.keys() & columns:
-        return features(list(columns))
     products = features(["url", *(name for name in columns if name not in scraped)])
-    with_specs = attach(products, page_sheets(workspace), "url")
-    return with_specs.selectExpr(*named({name: scraped.get(name, name) for name in columns}))
+    return attach(products, sheets, "url").selectExpr(*named({name: scraped.get(name, name) for name in columns}))
 
 
 def buyer_catalog(workspace: Workspace, preferences: Preferences, columns: Sequence[str], where: str) -> DataFrame:
-    """`catalog`, whose `columns` may include scraped specs."""
-    return with_scraped(workspace, preferences, columns, partial(catalog, workspace, where=where))
+    """`catalog`, whose `columns` may include scraped specs. Only then are the product pages read."""
+    features = partial(catalog, workspace, where=where)
+    if {*preferences.scraped(), "specs"}.isdisjoint(columns):
+        return features(columns)
+    return with_scraped(features, page_sheets(workspace), preferences, columns)
 
 
 def unknown_labels(products: DataFrame, preferences: Preferences) -> DataFrame:

@@ -13,6 +13,7 @@ from shelfrank.operators.filtering import check_filters, passing
 from shelfrank.operators.ordering import top
 from shelfrank.operators.scaling import with_zscores
 from shelfrank.operators.scoring import points_columns
+from shelfrank.plans.extracts import page_sheets
 from shelfrank.plans.inputs import (
     CATALOG_INPUTS,
     buyer_catalog,
@@ -94,14 +95,20 @@ def rebuild_ranking_from_pages(
     return rank_catalog(spark, data_dir, out_dir, preferences, refresh=True)
 
 
-def _standings(workspace: Workspace, listing: DataFrame, prices: DataFrame, preferences: Preferences) -> DataFrame:
-    """The filtered ranking of any listing, with the lowest of the `prices` that came before it."""
-    products = history.with_lowest_price(listing.where(preferences.population), history.before_listing(prices, listing))
-    sheets = products.join(workspace.current("spec_sheets"), "product_id", "left")
+def _standings(workspace: Workspace, preferences: Preferences, prices: DataFrame, *listings: DataFrame) -> list:
+    """The filtered ranking of each listing on its own, with the lowest of the `prices` that came before it."""
     columns = [*preferences.columns(), "price_min"]
-    features = settle(with_scraped(workspace, preferences, columns, partial(typed, workspace, sheets)))
-    kept = ranking.ranked(passing(scoring.with_scores(features, preferences), preferences.filters))
-    return kept.select("product_id", "position", "score", "price", "price_min")
+    pages = page_sheets(workspace) if preferences.scraped() else None
+
+    def rank(listing: DataFrame) -> DataFrame:
+        earlier = history.before_listing(prices, listing)
+        products = history.with_lowest_price(listing.where(preferences.population), earlier)
+        cleaned = partial(typed, workspace, products.join(workspace.current("spec_sheets"), "product_id", "left"))
+        features = cleaned(columns) if pages is None else with_scraped(cleaned, pages, preferences, columns)
+        kept = ranking.ranked(passing(scoring.with_scores(settle(features), preferences), preferences.filters))
+        return kept.select("product_id", "position", "score", "price", "price_min")
+
+    return in_parallel(workspace.spark, *(partial(rank, listing) for listing in listings))
 
 
 def rerank_after_refresh(
@@ -117,8 +124,7 @@ def rerank_after_refresh(
     workspace.check(*CATALOG_INPUTS, "listing_pages", "backup_files")
     new_listing = publish_listing(workspace)
     prices = publish_price_history(workspace)
-    sides = (replaced_listing(workspace), new_listing)
-    old, new = in_parallel(spark, *(partial(_standings, workspace, listing, prices, preferences) for listing in sides))
+    old, new = _standings(workspace, preferences, prices, replaced_listing(workspace), new_listing)
     return workspace.save("ranking_movements", ranking.movements(old, new), refreshed_ranking=new)
 
 
@@ -140,7 +146,7 @@ def rank_as_of(
     now = workspace.current("current_listing").selectExpr("max(snapshot_ts)").first()[0]
     old_enough = (ts for ts in snapshot_states(workspace) if now is not None and ts <= now - days_back * DAY_SECONDS)
     then = f"bigint({literal(max(old_enough, default=None))})"
-    standings = _standings(workspace, prices.where(f"snapshot_ts = {then}"), prices, preferences)
+    [standings] = _standings(workspace, preferences, prices, prices.where(f"snapshot_ts = {then}"))
     return workspace.save("past_ranking", standings.selectExpr(f"{then} AS snapshot_ts", "*"))
 
 

@@ -20,8 +20,8 @@ FIELDS = ["", "p1", "é漢", '15.6" x', '""', '"a,b"', '"one\ntwo"', '"\r\n\r\n"
 @pytest.fixture
 def split_every(configure):
     def apply(size):
-        settings = {"files.maxPartitionBytes": size, "files.maxPartitionNum": 8, "execution.arrow.maxRecordsPerBatch": 7}
-        configure({f"spark.sql.{name}": str(value) for name, value in settings.items()})
+        configure({"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.maxPartitionNum": "8"})
+        configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
 
     return apply
 
