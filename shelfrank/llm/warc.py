@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfrank.operators.joins import broadcast_if_small, lane_count, with_group_totals
 from shelfrank.session import settle
-from shelfrank.sources.files import open_in_task
+from shelfrank.sources.files import Files, open_in_task
 
 MIN_REVISIT_BYTES = 1000
 
@@ -98,8 +98,10 @@ def write_archives(
     Of equal payloads of at least `min_revisit_bytes`, the page with the largest id is the response
     and the others are revisits of it. Null html is an empty payload, and a missing url is recorded
     as `about:blank`. A page without an id is always a response, and a repeated row is written each
-    time. Other columns are ignored; an empty table gives an empty index and no archive.
+    time. Other columns are ignored; an empty table gives an empty index and no archive. A folder that
+    tasks cannot write to is refused before any work.
     """
+    for_tasks = Files(pages.sparkSession, folder).for_tasks(folder)
     payloads = pages.selectExpr("bigint(page_id)", "string(url)", "binary(coalesce(html, '')) AS payload")
     keyed = payloads.selectExpr("*", "xxhash64(payload) AS variant")
     # Different payloads with one SHA-1 can be made on purpose, so equality is decided by SHA-256.
@@ -112,7 +114,7 @@ def write_archives(
         "page_id", "url", "IF(refers_to IS NULL, 'response', 'revisit') AS record_type", "refers_to", "payload"
     )
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    index = records.mapInArrow(partial(_write_file, folder=folder, date=date), from_arrow_schema(_INDEX))
+    index = records.mapInArrow(partial(_write_file, folder=for_tasks, date=date), from_arrow_schema(_INDEX))
     index.write.parquet(f"{folder}/index")
     return read_index(pages.sparkSession, folder)
 
@@ -175,7 +177,8 @@ def read_records(selected: DataFrame, folder: str, max_gap: int = 64 * 2**10, ma
     `payload`, which is null for a revisit. A damaged record fails its gzip checksum and raises.
     """
     ranges = selected.selectExpr("file", "offset", "length", f"offset DIV {_TASK_SPAN_BYTES} AS span")
-    read = partial(_read_ranges, folder=folder, max_gap=max_gap, max_read=max_read)
+    for_tasks = Files(selected.sparkSession, folder).for_tasks(folder)
+    read = partial(_read_ranges, folder=for_tasks, max_gap=max_gap, max_read=max_read)
     # A fixed count: the rows are tiny beside the bytes they stand for, so merging by size would leave one task.
     spread = ranges.repartition(lane_count(ranges), "file", "span")
     return spread.sortWithinPartitions("file", "offset").mapInArrow(read, from_arrow_schema(_RECORDS))
