@@ -7,6 +7,7 @@ compressed piece by piece, since in one stream they would soon be their own best
 
 from collections.abc import Mapping
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
@@ -18,7 +19,6 @@ from shelfrank.llm.batches import PerWorker, sliced_udf
 UNDETERMINED = "und"
 MIN_MARGIN = 0.01
 
-_EXCERPT_CHARS = 256
 _PIECE_BYTES = 4096
 # Faster levels take any match, even one that costs more than it saves, and so blur the margins.
 _LEVEL = 6
@@ -26,23 +26,30 @@ _ONLY_LETTERS = bytes(byte if byte > 0x7F or chr(byte).isalpha() else ord(" ") f
 _VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
 
+class DictionarySize(NamedTuple):
+    """A language's dictionary holds up to this many `excerpts` of labelled texts, of this length each."""
+
+    excerpts: int = 256
+    excerpt_chars: int = 256
+
+
 def _wording(text: str) -> bytes:
     """Lower-cased words without the ASCII digits and punctuation that all languages share."""
     return b" ".join([b"", *text.lower().encode().translate(_ONLY_LETTERS).split(), b""])
 
 
-def train_dictionaries(labelled: DataFrame, excerpts_per_language: int = 256) -> dict[str, bytes]:
-    """Each `lang`'s dictionary, from the `text` of a bounded sample of its rows.
+def train_dictionaries(labelled: DataFrame, size: DictionarySize = DictionarySize()) -> dict[str, bytes]:
+    """Each `lang`'s dictionary, from a sample of its `text` that `size` alone bounds.
 
-    Each row offers an excerpt of 256 characters for one of `excerpts_per_language` slots, and the
-    lowest hash wins it, so neither ids nor row order nor copies have any influence. A language thus
-    takes at most 1 KB per slot. Rows without a language or without a letter teach nothing.
+    Each row offers an excerpt, from anywhere in its text, for one of the dictionary's slots. The lowest
+    hash wins it, so neither ids nor row order nor copies have any influence. Rows without a language or
+    without a letter teach nothing, other columns are ignored, and an empty table gives no dictionary.
     """
-    start = f"1 + int(pmod(xxhash64(text), greatest(length(text) - {_EXCERPT_CHARS}, 1)))"
+    start = f"1 + int(pmod(xxhash64(text), greatest(length(text) - {size.excerpt_chars}, 1)))"
     sample = (
         labelled.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
-        .selectExpr("string(lang) AS lang", f"substring(text, {start}, {_EXCERPT_CHARS}) AS excerpt")
-        .groupBy(*exprs("lang", f"pmod(hash(excerpt), {excerpts_per_language}) AS slot"))
+        .selectExpr("string(lang) AS lang", f"substring(text, {start}, {size.excerpt_chars}) AS excerpt")
+        .groupBy(*exprs("lang", f"pmod(hash(excerpt), {size.excerpts}) AS slot"))
         .agg(*exprs("min_by(excerpt, xxhash64(excerpt))"))
     )
     dictionaries: dict[str, list[str]] = {}
@@ -108,11 +115,14 @@ def language_of(
 
 
 def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
-    """One row per input row, repeats and null ids included: `doc_id` and the fields of `language_of`."""
+    """One row per input row, repeats and null ids included: `doc_id` and the fields of `language_of`.
+
+    Other columns are ignored, whatever their names, and an empty table gives no rows.
+    """
     verdict = language_of(docs.sparkSession, "text", dictionaries, min_margin)
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
 def drop_rejected(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
-    """The rows of `docs`, unchanged, whose language is clear. Nothing is shuffled."""
+    """The rows of `docs` whose language is clear, if any, with all their columns unchanged. Nothing is shuffled."""
     return docs.where(~language_of(docs.sparkSession, "text", dictionaries, min_margin)["rejected"])
