@@ -130,7 +130,7 @@ def with_personal_spans(docs: DataFrame, detector: Detector) -> DataFrame:
     The certain kinds are email, ip, card and phone. The learned ones are mailbox (spelled-out or
     non-ASCII e-mail), address (IPv6), iban, secret, telephone, payment and ssn. A null or empty text
     has no spans. Rows are judged one for one, whatever their other columns hold, and a column
-    already named `spans` is replaced.
+    already named `spans` is replaced. An empty table stays empty.
     """
     return docs.withColumn("spans", sliced_udf(partial(_span_lists, detector=detector), from_arrow_type(SPANS))("text"))
 

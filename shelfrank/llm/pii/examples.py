@@ -20,6 +20,7 @@ _SIGNS = {
     "%": "23456789",
     "<": "3456",
     "&": digits + "abcdef",
+    "!": "abcdef",
     "^": ascii_uppercase,
     "*": ascii_letters + digits,
 }
@@ -92,7 +93,15 @@ _HARMLESS = (
     "~ at the dot ~",
     "~ @ #.##",
     "~::~ #",
+    "!::!",
+    "!!!::!!!()",
+    "~[#::#]",
+    "~[::#]",
 )
+# Names in code and file systems, which stay harmless even after a cue such as "key".
+_NAMES = ("~/~/~/~/v#/^~", "/~/~#/~/~", "~-~-~-20##", "~^~^~#^~", "^~^~^~##", "~_~_~_##", "^^^^_^^^^^^_^^^^_#")
+# The cells of number tables.
+_CELLS = ("#", "0#", "##", "###", "####", "#.#", "#.##", "0.###", "##.#")
 _AFTER_CUE = (" ", ": ", " = ", ' = "', "='", " is ", " number ", " no. ", '": "', "!! ")
 _BETWEEN = (" ", " ", " ", ", ", ". ", " | ", "!! ", "\n", '" ', "; ")
 _SCHEMA = pa.schema({"text": pa.string(), "spans": SPANS})
@@ -120,13 +129,18 @@ def _mention(random: Random) -> tuple[str, str, str | None]:
     """A cue or nothing, a value, and its kind if it is personal."""
     harmless_cue = random.choice(["", random.choice(HARMLESS_CUES)])
     case = random.random()
-    if case < 0.45:
+    if case < 0.42:
         kind = random.choice(list(_PERSONAL))
         return random.choice(["", random.choice(CUES[kind])]), _personal_value(random, kind), kind
-    if case < 0.7:
+    if case < 0.64:
         kind = random.choice(list(_AMBIGUOUS))
         value = _filled(random, random.choice(_AMBIGUOUS[kind]))
         return random.choice([(random.choice(CUES[kind]), value, kind), (harmless_cue, value, None)])
+    if case < 0.7:
+        return random.choice([harmless_cue, *CUES["secret"]]), _filled(random, random.choice(_NAMES)), None
+    if case < 0.74:
+        row = random.choices(random.choices(_CELLS, k=random.randint(1, 2)), k=random.randint(7, 12))
+        return harmless_cue, _filled(random, " ".join(row)), None
     return harmless_cue, _filled(random, random.choice(_HARMLESS)), None
 
 

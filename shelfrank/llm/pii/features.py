@@ -33,7 +33,6 @@ HARMLESS_CUES = (
 KEY_PREFIXES = ("sk_live_", "sk-", "ghp_", "xoxb-", "AKIA", "AIza")
 
 _CONTEXT_CHARS = 28
-_INSPECTED_CHARS = 200
 _DATE = re.compile(r"(19|20)\d\d[./-][01]?\d[./-][0-3]?\d(?!\d)|[0-3]?\d[./-][0-3]?\d[./-](19|20)\d\d(?!\d)")
 _GROUP = re.compile("[0-9]+")
 _SPELLED_SIGN = re.compile(r"(?i)[\[(](?:at|dot)[\])]")
@@ -86,7 +85,7 @@ def _closeness(number: re.Match | None) -> int:
 
 def describe(text: str, span: Span) -> list[float]:
     """The features of one candidate."""
-    value = text[span.start : min(span.end, span.start + _INSPECTED_CHARS)]
+    value = text[span.start : span.end]
     before, after = text[max(span.start - _CONTEXT_CHARS, 0) : span.start].lower(), text[span.end : span.end + 6]
     groups = _GROUP.findall(value)
     sizes = list(map(len, groups)) or [0]

@@ -14,7 +14,8 @@ from shelfrank.llm import queries
 from shelfrank.llm.pii.boosting import fit_classifier
 from shelfrank.llm.pii.detection import default_detector, redact, train_detector, with_personal_spans
 from shelfrank.llm.pii.examples import generated_examples
-from shelfrank.llm.pii.patterns import LEARNED_KINDS, certain_spans
+from shelfrank.llm.pii.features import describe
+from shelfrank.llm.pii.patterns import LEARNED_KINDS, Span, certain_spans
 from tests.llm.corpus import as_tuples, frame, prose, with_clashing_columns
 
 
@@ -76,6 +77,26 @@ def test_personal_data_goes_and_look_alikes_stay(spark, detector):
     assert as_tuples(redacted.select("text")) == as_tuples((text,) for text in [*REDACTED.values(), *CLEAN, *CLEAN])
 
 
+def test_hand_written_code_paths_and_number_tables_stay(spark, detector):
+    texts = [
+        "call a::b with 2 arguments",
+        "evens = values[0::2]",
+        "The key is src/main/java/com/example/v2/App",
+        "see /usr/local/lib/python3/site-packages for more",
+        "class Base64EncoderFactory extends Object",
+        "MAX_RETRY_COUNT_LIMIT_2 is unused",
+        "days 01 02 03 04 05 06 07 08 09 10",
+        "sizes 128 256 512 1024 2048 4096 8192 in all",
+        "loss 0.912 0.774 0.651 0.598 0.560 0.541 0.533",
+    ]
+    assert sorted(row.text for row in redact(frame(spark, enumerate(texts)), detector).collect()) == sorted(texts)
+
+
+def test_features_describe_the_whole_of_a_long_candidate():
+    letters, digits_at_the_end = ("a1" * 200 + end for end in ("aaa", "111"))
+    assert describe(letters, Span("secret", 0, 403)) != describe(digits_at_the_end, Span("secret", 0, 403))
+
+
 def test_precision_and_recall_on_unseen_sentences(spark, detector):
     unseen = generated_examples(spark, 1500, first_seed=10**6).withColumnRenamed("spans", "truth")
     rows = with_personal_spans(unseen, detector).collect()
