@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.sql import exprs
-from shelfrank.llm.batches import aligned_slices, bounds_of, cut_bytes, flat_bytes, joined, sliced_udf, sums_between
+from shelfrank.llm.batches import aligned_slices, cut_bytes, flat_bytes, joined, sliced_udf, sums_between
 from shelfrank.llm.diagonals import A_ENDS, B_ENDS, BOTH_END, alignment_path, tokens_of_links
 from shelfrank.llm.frequent import least_frequent_count
 from shelfrank.llm.tokenizations import Tokenization

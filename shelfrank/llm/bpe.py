@@ -120,7 +120,7 @@ def encode(docs: DataFrame, definition: str, text: str = "text", ids: str = "ids
 
     Special tokens are not added, but one that is spelled out in a text gets its id. A null or empty
     text has no ids. Rows are encoded one for one, whatever their other columns hold, and a column
-    already named `ids` is replaced. Nothing is shuffled.
+    already named `ids` is replaced. An empty table stays empty, and nothing is shuffled.
     """
     return docs.withColumn(ids, sliced_udf(encoding(docs.sparkSession, definition), "binary")(text))
 

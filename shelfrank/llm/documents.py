@@ -28,11 +28,12 @@ def keep_once(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """One row of `docs`, with all its columns, for each document of `decisions` (`doc`, `n_rows`) that is `kept`.
 
     Only the exceptions are joined, so the texts need no shuffle while those are few. Of a repeated
-    document's rows, which can differ in their other columns, any one stays.
+    document's rows, which can differ in their other columns, the one that sorts first as JSON stays.
     """
     exceptions = settle(decisions.where("NOT kept OR n_rows > 1").select("doc", "kept"))
     single, repeated = _matching(docs, exceptions, "left_anti"), exceptions.where("kept")
     if repeated.isEmpty():
         return single
     whole_rows = _matching(docs, repeated, "left_semi").selectExpr(f"{DOCUMENT_KEY} AS doc", "struct(*) AS fields")
-    return single.union(whole_rows.dropDuplicates(["doc"]).select("fields.*"))
+    firsts = whole_rows.groupBy("doc").agg(F.expr("min_by(fields, to_json(fields)) AS fields"))
+    return single.union(firsts.select("fields.*"))

@@ -2,7 +2,6 @@
 
 import hashlib
 from collections import Counter
-from itertools import accumulate
 from random import Random
 
 import numpy as np

@@ -49,6 +49,26 @@ def test_each_stage_acts_on_what_the_last_one_kept_and_a_stopped_run_resumes(spa
     assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in pieces if piece.start == 0)
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [3, 3, 4, 5, None]),
+        ("exact_dedup", [2, 3, 4, 5]),
+        ("near_dedup", [1, 3, 5, None]),
+        ("pii", [1, 2, 3, 3, 4, 5, None]),
+        ("packing", [1, 2, 3, 3, 4, 5, None]),
+    ],
+)
+def test_each_stage_alone_on_odd_rows(spark, name, kept):
+    texts = [(1, None), (2, ""), (3, prose(3, 40)), (3, prose(3, 40)), (4, prose(4, 40)), (None, prose(4, 40))]
+    rows = [(*row, "aa", f"source{9 - n}", None) for n, row in enumerate([*texts, (5, prose(5, 60_000))])]
+    result = dict(corpus_pipeline.STAGES)[name](spark, with_clashing_columns(frame(spark, rows, COLUMNS)), "unused")
+    left = (result.where("start = 0") if name == "packing" else result).collect()
+    assert sorted((row.doc_id for row in left), key=str) == kept
+    if name.endswith("dedup"):
+        assert [row.source for row in left if row.doc_id == 3] == ["source6"]
+
+
 def test_empty_table(spark, tmp_path):
     write_documents(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -1,5 +1,8 @@
 """Site rules and the blocklist. All addresses are made up for the test."""
 
+import re
+from random import Random
+
 import pytest
 
 from shelfrank.llm.__main__ import main
@@ -32,6 +35,24 @@ def test_the_longest_rule_decides_before_the_list(spark):
     assert as_tuples(found) == as_tuples((page_id, *case[1:]) for page_id, case in enumerate(RULED))
 
 
+def test_rules_equal_brute_force_on_random_urls(spark):
+    random, expected = Random(0), []
+    parts = (["http://", "", "://"], ["", "a.", "my"], ["", "example.", "EXAMPLE."], ["net", "com", "org", "net."])
+    parts += (["", "/", "/en/", "/de/", "/fr/", "/fr"], ["", "x", "?/en/", "#/"])
+    urls = ["".join(map(random.choice, parts)) for _ in range(1000)]
+    for page_id, url in enumerate(urls):
+        host, path = re.match("([^/?#]*)([^?#]*)", url.partition("://")[2]).groups()
+        fitting = [
+            (site + prefix, verdict)
+            for verdict, site, prefix in SITE_RULES
+            if f".{host.lower()}".endswith(f".{site}") and path.startswith(prefix)
+        ]
+        longest = max(fitting, key=lambda rule: len(rule[0]), default=(None, "allow"))
+        expected.append((page_id, host.lower(), path, *longest))
+    found = judge_urls(frame(spark, enumerate(urls), PAGES), frame(spark, [], LIST), SITE_RULES)
+    assert as_tuples(found.drop("listed")) == as_tuples(expected)
+
+
 def test_spellings_of_a_listed_url_are_blocked(spark):
     same = ["http://bad.example/x?a=1&b=2", "https://me@WWW.Bad.example.:443/x/?b=2&utm_source=feed&a=1#top"]
     other = ["http://bad.example/x", "http://bad.example/X?a=1&b=2", "http://m.bad.example/x?a=1&b=2"]
