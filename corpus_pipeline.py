@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, sf_dir) and judges only the `docs` it is given. All but the last return
-the columns they got, extra ones included, and an empty table passes through every stage.
+the columns they got, extra ones included, and an empty table passes through every stage. Every stage reads
+whole texts, however long. Of repeated rows that differ in other columns, the first as JSON is kept.
 """
 
 from functools import partial
@@ -19,7 +20,7 @@ from shelfrank.sources.workspace import Workspace
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null texts, texts without a letter, and those that no language of the `lang` labels clearly wins.
 
-    The rest stay unchanged, whatever their own label, and so do their repeats.
+    A tie is no clear win. The rest stay unchanged, whatever their own label, and so do their repeats.
     """
     return language_id.drop_rejected(docs, language_id.train_dictionaries(docs))
 
@@ -35,7 +36,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind and recount `n_chars`. Every row stays, and a null text stays null."""
+    """Replace personal data by its kind and recount `n_chars`. Every row stays, and a null text stays null.
+
+    Of overlapping candidates that are equally likely, the longest is taken, and then the first.
+    """
     redacted = detection.redact(docs, detection.default_detector(spark))
     return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
