@@ -10,7 +10,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-SYMBOLS = 4096
 CONTEXT, STRIDE = 16, 16
 WINDOW = CONTEXT + STRIDE + 1
 
@@ -19,9 +18,9 @@ BLANK = 0
 
 _WIDTH, _HIDDEN = 16, 16
 _LIMIT, _SQUARINGS = 30, 8
+_TINY = np.finfo(np.float32).tiny
 _DISTANCE = CONTEXT + np.arange(STRIDE)[:, None] - np.arange(CONTEXT + STRIDE)
 _VISIBLE = _DISTANCE >= 0
-_PAIR_CELLS = np.arange(SYMBOLS * _WIDTH // 2).reshape(SYMBOLS, -1)
 
 
 class Weights(NamedTuple):
@@ -36,10 +35,10 @@ class Weights(NamedTuple):
     emission: np.ndarray
 
     @classmethod
-    def initial(cls, seed: int = 0) -> "Weights":
+    def initial(cls, symbols: int, seed: int = 0) -> "Weights":
         """Random weights. The distributions start far apart, or all but a few would never be used."""
         random = np.random.default_rng(seed)
-        table, layer = (SYMBOLS, _WIDTH), (_WIDTH, _HIDDEN)
+        table, layer = (symbols, _WIDTH), (_WIDTH, _HIDDEN)
         shapes = cls(table, (_WIDTH, _WIDTH), CONTEXT + STRIDE, layer, layer, layer[::-1], table)
         small = cls(*(random.normal(0, 0.1, shape).astype(np.float32) for shape in shapes))
         return small._replace(embedding=3 * small.embedding, emission=10 * small.emission)
@@ -115,13 +114,19 @@ class Network:
         """The probability of each of the last `STRIDE` symbols of each window; 1 for a blank."""
         done = self._forward(windows)
         chances = (_row_sums(done.joint).astype(float) / _row_sums(done.mixture)).reshape(-1, STRIDE)
-        return np.where(windows[:, -STRIDE:] == BLANK, 1.0, np.maximum(chances, np.finfo(np.float32).tiny))
+        return np.where(windows[:, -STRIDE:] == BLANK, 1.0, np.maximum(chances, _TINY))
 
-    def gradient(self, windows: np.ndarray) -> Weights:
-        """The gradient of the summed log probability of the predicted symbols."""
+    def gradient(self, windows: np.ndarray, balanced: bool = False) -> Weights:
+        """The gradient of the summed log probability of the predicted symbols.
+
+        `balanced` credits all distributions with about as many symbols, so that early on none falls out of use.
+        """
         weights, done, targets = self._weights, self._forward(windows), windows[:, -STRIDE:].ravel()
-        blank = targets == BLANK
+        blank, symbols = targets == BLANK, len(weights.embedding)
         posterior = done.joint / (_row_sums(done.joint) + blank)[:, None]
+        if balanced:
+            posterior /= _row_sums(posterior.T) + _TINY
+            posterior /= (_row_sums(posterior) + blank)[:, None]
         d_logits = posterior - done.mixture * (~blank / _row_sums(done.mixture))[:, None]
         d_hidden = d_logits @ weights.to_mixture.T * (done.hidden > 0)
         d_context = d_logits + d_hidden @ weights.from_context.T
@@ -140,18 +145,19 @@ class Network:
         d_seen[:, CONTEXT:] += d_own.reshape(done.queries.shape)
         d_bias = _row_sums(d_scores.reshape(len(windows), -1).T).reshape(_DISTANCE.shape)
         return Weights(
-            embedding=_summed_by_symbol(windows[:, :-1], d_seen),
+            embedding=_summed_by_symbol(windows[:, :-1], d_seen, symbols),
             query=done.own.T @ d_queries,
             distance_bias=np.bincount(_DISTANCE[_VISIBLE], d_bias[_VISIBLE]).astype(d_bias.dtype),
             from_own=done.own.T @ d_hidden,
             from_context=done.context.T @ d_hidden,
             to_mixture=done.hidden.T @ d_logits,
-            emission=_summed_by_symbol(targets, posterior) - self._emission * _row_sums(posterior.T),
+            emission=_summed_by_symbol(targets, posterior, symbols) - self._emission * _row_sums(posterior.T),
         )
 
 
-def _summed_by_symbol(symbols: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+def _summed_by_symbol(owners: np.ndarray, vectors: np.ndarray, symbols: int) -> np.ndarray:
     """Neighbouring components are added as one complex number, which halves the scattered writes."""
-    sums = np.zeros(_PAIR_CELLS.size, np.result_type(vectors, np.complex64))
-    np.add.at(sums, _PAIR_CELLS.take(symbols, axis=0).ravel(), vectors.view(sums.dtype).ravel())
-    return sums.view(vectors.dtype).reshape(SYMBOLS, _WIDTH)
+    cells = np.arange(symbols * _WIDTH // 2).reshape(symbols, -1)
+    sums = np.zeros(cells.size, np.result_type(vectors, np.complex64))
+    np.add.at(sums, cells.take(owners, axis=0).ravel(), vectors.view(sums.dtype).ravel())
+    return sums.view(vectors.dtype).reshape(symbols, _WIDTH)

@@ -1,62 +1,80 @@
 """Training of the attention language model across the cluster, and scoring of whole texts with it.
 
-Subword counts over all training tokens give the model its prior and its symbols: frequent subwords
-have a symbol to themselves, and rare ones share one, whose probability they divide by their counts.
-The weights are trained in one pass over all texts, by local Adam steps in every task, and averaged
-between phases. Windows overlap by half, so each token is predicted once, from the 17 to 32 before it.
+Every subword has its own embedding, and its count over all training tokens is the model's prior. The
+weights are trained in one pass over all texts, which are dealt by lot to phases and to shards of bounded
+size. Each shard takes Adam steps from its phase's starting weights, and the results are averaged. The
+first phases have few shards, so that all agree on the meaning of the mixture's parts before many work side
+by side. Since lots and order follow from the rows alone, neither files nor partitions affect the model.
+
+Windows overlap by half, so each token is predicted once, from the 17 to 32 before it.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm.attention import BLANK, CONTEXT, STRIDE, SYMBOLS, WINDOW, Network, Weights
-from shelfrank.llm.batches import BATCH_BYTES, bounds_of, flat_bytes, places_within, sliced_udf, slices, sums_between
+from shelfrank.llm.attention import BLANK, CONTEXT, STRIDE, WINDOW, Network, Weights
+from shelfrank.llm.batches import PerWorker, bounds_of, flat_bytes, places_within, sliced_udf, slices, sums_between
 from shelfrank.llm.tokens import TOKEN
 
-_SHARED_SYMBOLS = 256
-_SYMBOL = np.dtype("<u2")
+_LOTS = 2**40
 _WINDOWS_AT_ONCE = 256
-_LEAST_STEPS, _LEAST_WINDOWS = 50, 4
-
-# Each phase's end as a share of the training texts, and its learning rate. The first phases are
-# short, so that the tasks agree on the meaning of the mixture's parts before they drift apart.
-_PHASES = ((0.06, 0.02), (0.2, 0.02), (0.5, 0.01), (1.0, 0.005))
+_LEAST_STEPS, _LEAST_WINDOWS = 500, 4
+_FIRST_SHARD_TOKENS, _MOST_SHARD_TOKENS = 1_000_000, 4_000_000
+_FIRST_RATE, _LEAST_RATE = 0.02, 0.005
+_BALANCED_SHARE = 0.5
+# Changes of weights are summed as integers of this unit, so that the order of the sum does not matter.
+_UNIT = 2.0**-40
 
 
-class Vocabulary(NamedTuple):
-    """For each subword id, and last for the end of a text: its symbol and its log10 share of it."""
+class LanguageModel(NamedTuple):
+    """The `prior` and `weights` of the symbols: the blank, then each subword, and last the end of a text."""
 
-    symbols: np.ndarray
-    log_shares: np.ndarray
     prior: np.ndarray
+    weights: Weights
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray) -> "Vocabulary":
-        """Counts are smoothed by one, so that no text is impossible."""
-        smoothed, own = counts + 1.0, SYMBOLS - _SHARED_SYMBOLS
-        ranks = 1 + np.argsort(np.argsort(-counts, kind="stable"))
-        symbols = np.where(ranks < own, ranks, own + ranks % _SHARED_SYMBOLS).astype(_SYMBOL)
-        totals = np.bincount(symbols, smoothed, SYMBOLS)
-        return cls(symbols, np.log10(smoothed / totals[symbols]), totals / totals.sum())
+    def untrained(cls, counts: np.ndarray) -> "LanguageModel":
+        """The symbols' `counts` are smoothed by one, so that no text is impossible."""
+        smoothed = np.where(np.arange(len(counts)) == BLANK, 0, counts + 1.0)
+        return cls(smoothed / smoothed.sum(), Weights.initial(len(counts)))
 
 
-class LanguageModel(NamedTuple):
-    """A trained model, about 1 MB whatever the size of the corpus."""
+class _Phase(NamedTuple):
+    """The lots from `start` to before `end`, cut into `shards`, and the learning `rate`."""
 
-    vocabulary: Vocabulary
-    weights: Weights
+    start: int
+    end: int
+    shards: int
+    rate: float
+
+
+def _phases(tokens: int) -> Iterator[_Phase]:
+    """Phases grow fourfold, so their number is logarithmic in the corpus."""
+    done = 0
+    for number in count():
+        if done == tokens:
+            return
+        size = min(_FIRST_SHARD_TOKENS * 4**number, tokens - done)
+        lots = (part * _LOTS // tokens for part in (done, done + size))
+        shards = ceil(size / min(_FIRST_SHARD_TOKENS * 2**number, _MOST_SHARD_TOKENS))
+        yield _Phase(*lots, shards, max(_FIRST_RATE / 2**number, _LEAST_RATE))
+        done += size
 
 
-def _with_ends(packed: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def _symbols(packed: pa.Array, symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of all texts, each followed by the last of all `symbols`, and the bounds between the texts."""
     data, bounds = flat_bytes(packed)
-    bounds = bounds // TOKEN.itemsize
-    return np.insert(data.view(TOKEN), bounds[1:], end_id), bounds + np.arange(len(bounds))
+    bounds, subwords = bounds // TOKEN.itemsize, data.view(TOKEN).astype(np.min_scalar_type(symbols)) + 1
+    return np.insert(subwords, bounds[1:], symbols - 1), bounds + np.arange(len(bounds))
 
 
 def _windows(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,30 +82,19 @@ def _windows(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     sizes = np.diff(bounds)
     counts = -(-sizes // STRIDE)
     places = bounds_of(CONTEXT + 1 + counts * STRIDE)
-    padded = np.full(places[-1], BLANK, _SYMBOL)
-    padded[np.arange(len(symbols)) + np.repeat(places[:-1] + CONTEXT + 1 - bounds[:-1], sizes)] = symbols
+    stretches = np.column_stack([np.full(len(sizes), CONTEXT + 1), sizes, counts * STRIDE - sizes])
+    padded = np.full(places[-1], BLANK, symbols.dtype)
+    padded[np.repeat(np.tile([False, True, False], len(sizes)), stretches.ravel())] = symbols
     starts = np.repeat(places[:-1], counts) + STRIDE * places_within(counts)
     return np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[starts], counts
 
 
-def _subword_counts(batches: Iterator[pa.RecordBatch], end_id: int) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(end_id + 1, np.int64)
+def _symbol_counts(batches: Iterator[pa.RecordBatch], symbols: int) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(symbols, np.int64)
     for batch in batches:
         for packed in slices(batch["ids"]):
-            counts += np.bincount(_with_ends(packed, end_id)[0], minlength=len(counts))
-    yield pa.record_batch([np.flatnonzero(counts), counts[counts > 0]], ["id", "count"])
-
-
-def _minibatches(batches: Iterator[pa.RecordBatch], symbols: np.ndarray) -> Iterator[np.ndarray]:
-    """Every window of every text once, shuffled among the texts that arrive together."""
-    random = np.random.default_rng(0)
-    for batch in batches:
-        for packed in slices(batch["ids"], BATCH_BYTES):
-            ids, bounds = _with_ends(packed, len(symbols) - 1)
-            windows = _windows(symbols[ids], bounds)[0]
-            size = np.clip(len(windows) // _LEAST_STEPS, _LEAST_WINDOWS, _WINDOWS_AT_ONCE)
-            order = random.permutation(len(windows))
-            yield from (windows[order[start : start + size]] for start in range(0, len(order), size))
+            counts += np.bincount(_symbols(packed, symbols)[0], minlength=symbols)
+    yield pa.record_batch([np.flatnonzero(counts), counts[counts > 0]], ["place", "amount"])
 
 
 class _Adam:
@@ -114,53 +121,86 @@ class _Adam:
         self._values += move
 
 
-def _local_steps(batches: Iterator[pa.RecordBatch], model: LanguageModel, rate: float) -> Iterator[pa.RecordBatch]:
-    """Adam on this task's texts; reports each parameter with the number of windows behind it."""
-    values, seen = model.weights.flat(), 0
-    weights, adam = model.weights.shaped(values), _Adam(values, rate)
-    for windows in _minibatches(batches, model.vocabulary.symbols):
-        seen += len(windows)
-        adam.step(Network(weights, model.vocabulary.prior).gradient(windows).flat())
-    if seen:
-        yield pa.record_batch([np.arange(len(values)), values, np.full(len(values), seen)], ["place", "value", "seen"])
+def _narrowed(model: LanguageModel, present: np.ndarray) -> LanguageModel:
+    """The model for just the `present` symbols. All others become one more, which keeps their probability."""
+    prior, weights = model
+    others = np.where(present, 0, prior) + np.finfo(float).eps
+    lumped = np.log(others @ np.exp(weights.emission) / others.sum())
+    embedding = np.vstack([weights.embedding[present], weights.embedding[BLANK]])
+    emission = np.vstack([weights.emission[present], lumped], dtype=embedding.dtype)
+    narrow = weights._replace(embedding=embedding, emission=emission)
+    return LanguageModel(np.append(prior[present], others.sum()), narrow)
+
+
+def _widened(change: Weights, present: np.ndarray) -> Weights:
+    """A change of a narrowed model as one of the whole. Emissions are relative, so the absent ones can stay."""
+    embedding, emission = np.zeros((2, len(present), change.embedding.shape[1]), change.embedding.dtype)
+    embedding[present], emission[present] = change.embedding[:-1], change.emission[:-1] - change.emission[-1]
+    return change._replace(embedding=embedding, emission=emission)
+
+
+def _learn(packed: pa.Array, model: LanguageModel, phase: _Phase) -> Weights:
+    """How one pass of Adam over these texts changes the weights. A step costs only what their own symbols need."""
+    symbols, bounds = _symbols(packed, len(model.prior))
+    present = np.arange(len(model.prior)) == BLANK
+    present[symbols] = True
+    windows = _windows((present.cumsum() - 1).astype(symbols.dtype)[symbols], bounds)[0]
+    prior, start = _narrowed(model, present)
+    values = start.flat()
+    weights, adam = start.shaped(values), _Adam(values, phase.rate)
+    size = np.clip(len(windows) // _LEAST_STEPS, _LEAST_WINDOWS, _WINDOWS_AT_ONCE)
+    order = np.random.default_rng(0).permutation(len(windows))
+    for first in range(0, len(order), size):
+        balanced = phase.start == 0 and first < _BALANCED_SHARE * len(order)
+        adam.step(Network(weights, prior).gradient(windows[order[first : first + size]], balanced).flat())
+    return _widened(start.shaped(values - start.flat()), present)
+
+
+def _shard_change(batches: Iterator[pa.RecordBatch], model: Broadcast, phase: _Phase) -> Iterator[pa.RecordBatch]:
+    if parts := [batch["ids"].cast(pa.large_binary()) for batch in batches]:
+        change = _learn(pa.concat_arrays(parts), model.value, phase).flat()
+        places = np.flatnonzero(change)
+        yield pa.record_batch([places, (change[places] / (phase.shards * _UNIT)).astype(np.int64)], ["place", "amount"])
+
+
+def _summed(rows: DataFrame, compute: partial, size: int) -> np.ndarray:
+    """The vector of this `size` to which the (place, amount) rows of all tasks add up."""
+    places, sums = rows.mapInArrow(compute, "place bigint, amount bigint").groupBy("place").sum("amount").toArrow()
+    vector = np.zeros(size, np.int64)
+    vector[places.to_numpy()] = sums.to_numpy()
+    return vector
 
 
-def _scattered(rows: DataFrame, into: np.ndarray) -> np.ndarray:
-    """`into` with the values of (index, value) rows put in."""
-    places, values = rows.toArrow().columns
-    into[places.to_numpy()] = values.to_numpy()
-    return into
+def with_lots(encoded: DataFrame) -> DataFrame:
+    """Add each row's `lot`, a hash of its `doc_id` and `ids`. Stored in this order, a phase reads only its own rows."""
+    return encoded.withColumn("lot", F.expr(f"pmod(xxhash64(doc_id, ids), {_LOTS})")).sortWithinPartitions("lot")
 
 
 def train_model(training: DataFrame, vocabulary_size: int) -> LanguageModel:
-    """Train on every token of the subword `ids` of all rows, which are never shuffled.
+    """Train on every token of the subword `ids` of all rows, which come from `with_lots`.
 
     Null counts as no ids, a repeated row counts each time, and other columns are ignored. Without
-    rows the weights stay as they began. They depend a little on how the rows are partitioned.
+    rows the weights stay as they began. The same rows give the same model however they are laid out.
     """
-    ids = training.select("ids")
-    counted = ids.mapInArrow(partial(_subword_counts, end_id=vocabulary_size), "id bigint, count bigint")
-    counts = _scattered(counted.groupBy("id").sum("count"), np.zeros(vocabulary_size + 1, np.int64))
-    model, start = LanguageModel(Vocabulary.from_counts(counts), Weights.initial()), 0.0
-    lot = "pmod(xxhash64(ids), 1000) / 1000"
-    for end, rate in _PHASES:
-        averaged = (
-            ids.where(f"{lot} >= {start}D AND {lot} < {end}D")
-            .mapInArrow(partial(_local_steps, model=model, rate=rate), "place bigint, value float, seen bigint")
-            .groupBy("place")
-            .agg(F.expr("sum(double(value) * seen) / sum(seen)"))
-        )
-        model, start = model._replace(weights=model.weights.shaped(_scattered(averaged, model.weights.flat()))), end
+    symbols = vocabulary_size + 2
+    counts = _summed(training.select("ids"), partial(_symbol_counts, symbols=symbols), symbols)
+    model = LanguageModel.untrained(counts)
+    for phase in _phases(int(counts.sum())):
+        shard = F.expr(f"int((lot - {phase.start}) DIV {max(ceil((phase.end - phase.start) / phase.shards), 1)})")
+        rows = training.where(f"lot >= {phase.start} AND lot < {phase.end}").repartitionById(phase.shards, shard)
+        shared, values = training.sparkSession.sparkContext.broadcast(model), model.weights.flat()
+        learn = partial(_shard_change, model=shared, phase=phase)
+        values += _summed(rows.sortWithinPartitions("lot", "ids").select("ids"), learn, len(values)) * _UNIT
+        model = model._replace(weights=model.weights.shaped(values))
+        shared.destroy()
     return model
 
 
-def _scores(packed: pa.Array, model: LanguageModel) -> pa.Array:
-    vocabulary, network = model.vocabulary, Network(model.weights, model.vocabulary.prior)
-    ids, bounds = _with_ends(packed, len(vocabulary.symbols) - 1)
-    windows, counts = _windows(vocabulary.symbols[ids], bounds)
+def _scores(packed: pa.Array, network: PerWorker, symbols: int) -> pa.Array:
+    windows, counts = _windows(*_symbols(packed, symbols))
     parts = np.array_split(windows, -(-len(windows) // _WINDOWS_AT_ONCE))
-    by_window = np.concatenate([np.log10(network.probabilities(part)).sum(axis=1) for part in parts])
-    return pa.array(sums_between(by_window, bounds_of(counts)) + sums_between(vocabulary.log_shares[ids], bounds))
+    by_window = np.concatenate([np.log10(network.get().probabilities(part)).sum(axis=1) for part in parts])
+    return pa.array(sums_between(by_window, bounds_of(counts)))
 
 
 def log10_probability(ids: Column | str, model: LanguageModel) -> Column:
@@ -168,4 +208,5 @@ def log10_probability(ids: Column | str, model: LanguageModel) -> Column:
 
     Null counts as no ids, which leaves the probability of ending at once.
     """
-    return sliced_udf(partial(_scores, model=model), "double")(ids)
+    network = PerWorker(SparkSession.active(), lambda shared: Network(shared.weights, shared.prior), model)
+    return sliced_udf(partial(_scores, network=network, symbols=len(model.prior)), "double")(ids)

@@ -193,13 +193,15 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's log10 probability under the attention model and under word unigrams.
 
-    Both learn from the six sevenths of the documents that are not `held_out`.
+    Both learn from the six sevenths of the documents that are not `held_out`; one without an id is not. A null
+    text counts as empty, and whole texts are scored, however long. A repeated row trains each time and is scored
+    once. Other columns are ignored, and an empty table gives no rows.
     """
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(7, 2)
     definition = tokenizer_json(WORD_TOKENIZER, tokenizer_dir)
     texts = keyed_texts(docs, f"{held_out} AS held_out")
     ids = token_ids(spark, "text", definition).alias("ids")
-    encoded = settle_as_table(across_cores(texts).select("doc", "held_out", ids))
+    encoded = settle_as_table(lm_scoring.with_lots(across_cores(texts).select("doc", "doc.doc_id", "held_out", ids)))
     model = lm_scoring.train_model(encoded.where("NOT held_out"), vocabulary_size(definition))
     scores = encoded.select("doc", "held_out", lm_scoring.log10_probability("ids", model).alias("score"))
     base = unigram.unigram_scores(docs, docs.where(f"NOT ({held_out})"))
