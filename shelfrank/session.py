@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Pages and texts fill Spark's 64 MB, and the JVM and the worker each hold several copies of a batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -59,6 +61,11 @@ def new_run_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/shelfrank-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """The one folder that holds this application's intermediate tables. Nothing needs it once that has ended."""
+    return f"{shared_folder(spark)}/shelfrank-scratch-{spark.sparkContext.applicationId}"
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, which outlives any executor."""
     shared_folder(rows.sparkSession)
@@ -66,8 +73,8 @@ def settle(rows: DataFrame) -> DataFrame:
 
 
 def settle_as_table(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into Parquet in the shared folder, for readers that need only some columns."""
-    folder = new_run_folder(rows.sparkSession)
+    """Compute `rows` once into Parquet in the scratch folder, for readers that need only some columns."""
+    folder = f"{scratch_folder(rows.sparkSession)}/{uuid.uuid4().hex}"
     rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
