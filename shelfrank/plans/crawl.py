@@ -38,7 +38,8 @@ def retry_frontier(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     workspace = Workspace(spark, data_dir, out_dir)
     _, fetches = newest_crawl(workspace)
     result_pages = listings.missing_pages(fetches, _successful_fetches(fetches), _page_counts(fetches))
-    product_pages = specs.urls_without_specs(workspace.current("current_listing"), workspace.source("detail_pages"))
+    listing = workspace.current("current_listing")
+    product_pages = specs.urls_without_specs(listing, page_sheets(workspace, listing), workspace.source("detail_pages"))
     return workspace.save("retry_frontier", result_pages.unionByName(product_pages))
 
 

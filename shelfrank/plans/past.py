@@ -24,7 +24,7 @@ HISTORY_INPUTS = ("listing_history", *_STORED)
 
 # The consolidated history, the table that says what each of its snapshots was built from, and their inputs.
 PRICE_HISTORY, SNAPSHOT_STATES = "price_history", "price_history_states"
-CONSOLIDATED_INPUTS = ("current_listing", ARCHIVE, PUBLISHED, "listing_history", "listing_pages", "backup_files")
+CONSOLIDATED_INPUTS = ("current_listing", *HISTORY_INPUTS, "listing_pages", "backup_files")
 
 _CONSOLIDATED = schema(product_id=TEXT, snapshot_ts=LONG, source=TEXT, url=TEXT, image_url=TEXT, price=DOUBLE)
 

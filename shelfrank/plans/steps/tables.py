@@ -12,15 +12,21 @@ from shelfrank.sources.schemas import INPUTS
 from shelfrank.sources.workspace import Workspace
 
 
-def csv_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every record of the listing backups, typed, with the reason why a bad one would be quarantined."""
+def csv_scan(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, backup_dir: str | None = None
+) -> DataFrame:
+    """Every record of the listing backups, or of those below `backup_dir`, typed, with why a bad one is bad."""
+    if backup_dir is not None:
+        return backups.read_backup_folder(spark, str(backup_dir))
     return backups.backup_records(backups.listing_backups(Workspace(spark, data_dir, out_dir).source("backup_files")))
 
 
-def snapshot_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """What the backup folder holds for each time found in its file names."""
+def snapshot_scan(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, backup_dir: str | None = None
+) -> DataFrame:
+    """What the backups hold for each time found in their file names."""
     counts = ("count(DISTINCT file_path) AS files", "count(*) AS records", "count(reason) AS bad_records")
-    return csv_scan(spark, data_dir, out_dir).groupBy("snapshot_ts").agg(*exprs(*counts))
+    return csv_scan(spark, data_dir, out_dir, backup_dir).groupBy("snapshot_ts").agg(*exprs(*counts))
 
 
 def csv_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

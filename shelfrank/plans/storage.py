@@ -23,6 +23,7 @@ from shelfrank.sources.workspace import BACKUP_LABEL, Workspace
 _CRAWLS_PER_COMMIT = 8
 _COUNTED = schema(product_id=TEXT, snapshot_ts=LONG, seen_id=LONG, price=DOUBLE, month=TEXT)
 _LOADS = schema(product_id=TEXT, snapshot_ts=LONG, seen_id=LONG, price=DOUBLE, load=TEXT)
+_STATES = schema(snapshot_ts=LONG, state=TEXT)
 _FILES = schema(path=TEXT, length=LONG, modified=LONG)
 _MONTHLY_LOWS = schema(
     product_id=TEXT, month=TEXT, snapshots=LONG, price_min=DOUBLE, price_min_ts=LONG, last_snapshot_ts=LONG
@@ -34,32 +35,51 @@ def _by_snapshot(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "snapshot_ts")
 
 
-def _import_backups(workspace: Workspace) -> DataFrame:
-    spark = workspace.spark
-    workspace.check("backup_files")
+def _import(workspace: Workspace, paths: DataFrame, label: str, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Import those of the backups at `paths` that are new; `read` gives the typed records of some of them."""
+    spark, imported = workspace.spark, snapshot_table(workspace, past.IMPORTED)
     register = AppendedTable(spark, workspace.path("imported_files"), schema(file_path=TEXT))
-    imported = snapshot_table(workspace, past.IMPORTED)
     quarantine = AppendedTable(spark, workspace.path("quarantined_records"), backups.QUARANTINED)
-    files = backups.listing_backups(workspace.source("backup_files"))
-    new_files = files.select("file_path").join(register.read(), "file_path", "left_anti")
-    register.save_once(workspace.stamp("backup_files"), lambda: new_files)
+    register.save_once(label, partial(paths.join, register.read(), "file_path", "left_anti"))
     for entry in register.versions:
         if not imported.find(entry.label):
-            entered = files.join(register.read_version(entry), "file_path", "left_semi")
-            records = settle(backups.backup_records(entered))
+            records = settle(read(register.read_version(entry)))
             good, bad = records.where("reason IS NULL"), records.where("reason IS NOT NULL")
             quarantine.save_once(entry.label, partial(bad.selectExpr, *backups.QUARANTINED.names))
             imported.save(_by_snapshot(good.selectExpr(*backups.IMPORTED.names)), entry.label)
     return imported.read()
 
 
-def import_listing_backups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def _import_backups(workspace: Workspace) -> DataFrame:
+    workspace.check("backup_files")
+    files = backups.listing_backups(workspace.source("backup_files"))
+
+    def read(entered: DataFrame) -> DataFrame:
+        return backups.backup_records(files.join(entered, "file_path", "left_semi"))
+
+    return _import(workspace, files.select("file_path"), workspace.stamp("backup_files"), read)
+
+
+def import_listing_backups(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    backup_dir: str | None = None,
+    backup_prefix: str = backups.PREFIX,
+) -> DataFrame:
     """Load the dated CSV backups of the listing into one typed history, quarantining bad records.
 
-    New files are entered in a register before they are read. A restart finishes exactly the
-    entries that are open, and a file that is in the register is never imported again.
+    They come from the table of backup files or, given `backup_dir`, from real files of any size below it
+    that are named `<backup_prefix>..._<time>.csv`. New files are entered in a register before they are read.
+    A restart finishes exactly the entries that are open, and a registered file is never imported again.
     """
-    return _import_backups(Workspace(spark, data_dir, out_dir))
+    workspace = Workspace(spark, data_dir, out_dir)
+    if backup_dir is None:
+        return _import_backups(workspace)
+    folder = (spark, str(backup_dir), backup_prefix)
+    paths = backups.list_backup_folder(*folder)
+    label = paths.selectExpr("hex(coalesce(bit_xor(xxhash64(file_path)), 0))").first()[0]
+    return _import(workspace, paths, label, partial(backups.read_backup_folder, *folder))
 
 
 def export_specs_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -198,32 +218,41 @@ def _history_sources(workspace: Workspace) -> dict[str, _Source]:
     return sources | {"published": _Source(rows, [(ts, state) for ts, state in states if ts not in known])}
 
 
-def _consolidate(workspace: Workspace, label: str) -> DataFrame:
-    """Write the snapshots whose sources have changed, and return the state of all."""
+def _stored_states(workspace: Workspace, label: str) -> dict[int, str]:
+    """The states of the stored snapshots, without those that a run on other inputs replaced before it stopped."""
+    table, states = snapshot_table(workspace, past.PRICE_HISTORY), past.snapshot_states(workspace)
+    for version in reversed(table.versions):
+        if version.label == label or workspace.table(past.SNAPSHOT_STATES).find(version.label):
+            break
+        states |= dict.fromkeys(map(int, table.partitions_of(version)), "unfinished")
+    return states
+
+
+def _consolidate(workspace: Workspace) -> None:
+    """Write the snapshots whose sources have changed, and then the state of all."""
     sources, built_from = _history_sources(workspace), defaultdict(list)
     for name, source in sources.items():
         for ts, state in source.states:
             built_from[ts].append((name, state))
+    table, label = snapshot_table(workspace, past.PRICE_HISTORY), workspace.stamp(*past.CONSOLIDATED_INPUTS)
     states = {ts: workspace.stamp(settings=parts) for ts, parts in built_from.items()}
-    changed = dict(states.items() - past.snapshot_states(workspace).items())
+    changed = dict(states.items() - _stored_states(workspace, label).items())
     offers = {
         name: source.rows.where(f"snapshot_ts IN ({', '.join(map(literal, sorted(times)))})")
         for name, source in sources.items()
         if (times := {ts for ts, _ in source.states if ts in changed})
     }
-    if offers:
+    if offers and not table.is_at(label):
         rows = history.first_offers(offers).replace(["replaced", "published"], "archive", "source")
-        table = snapshot_table(workspace, past.PRICE_HISTORY)
-        if not table.is_at(label):
-            table.save(_by_snapshot(rows), label)
-    return small_frame(workspace.spark, states.items(), schema(snapshot_ts=LONG, state=TEXT))
+        table.save(_by_snapshot(rows), label)
+    workspace.save(past.SNAPSHOT_STATES, small_frame(workspace.spark, states.items(), _STATES), label)
 
 
 def publish_price_history(workspace: Workspace) -> DataFrame:
     """Bring the consolidated history up to date and return it, as a stage of a larger job."""
-    workspace.check(*past.CONSOLIDATED_INPUTS)
-    label = workspace.stamp(*past.CONSOLIDATED_INPUTS)
-    workspace.refresh(past.SNAPSHOT_STATES, label, partial(_consolidate, workspace, label))
+    if not workspace.table(past.SNAPSHOT_STATES).is_at(workspace.stamp(*past.CONSOLIDATED_INPUTS)):
+        workspace.check(*past.CONSOLIDATED_INPUTS)
+        _consolidate(workspace)
     return past.consolidated_history(workspace)
 
 

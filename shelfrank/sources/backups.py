@@ -65,9 +65,23 @@ def backup_records(backups: DataFrame) -> DataFrame:
     return _typed(layouts.selectExpr("* EXCEPT (records)", "posexplode(records) AS (line, record)").where("line > 0"))
 
 
-def read_backup_folder(spark: SparkSession, folder: str, prefix: str = PREFIX) -> DataFrame:
-    """`backup_records` for the backups anywhere below a folder. A large one is read by many tasks."""
-    records = read_records(spark, folder, f"{glob_escaped(prefix)}*[0-9].csv")
+def _name_pattern(prefix: str) -> str:
+    return f"{glob_escaped(prefix)}*[0-9].csv"
+
+
+def list_backup_folder(spark: SparkSession, folder: str, prefix: str = PREFIX) -> DataFrame:
+    """The `file_path` of each backup anywhere below a folder, none of which is opened."""
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=_name_pattern(prefix))
+    files = reader.load(glob_escaped(folder), "binaryFile").select("_metadata.file_path")
+    return files.where(f"{_SNAPSHOT_TS} IS NOT NULL")
+
+
+def read_backup_folder(
+    spark: SparkSession, folder: str, prefix: str = PREFIX, only: DataFrame | None = None
+) -> DataFrame:
+    """`backup_records` for the backups below a folder, or `only` some. A large one is read by many tasks."""
+    records = read_records(spark, folder, _name_pattern(prefix), only)
     headers = records.where("record_no = 1").selectExpr("file_path", f"{_SNAPSHOT_TS} AS snapshot_ts", "record")
-    layouts = _with_layout(headers.where("snapshot_ts IS NOT NULL"), "record").drop("record")
+    wanted = headers.where("snapshot_ts IS NOT NULL") if only is None else headers.join(only, "file_path", "left_semi")
+    layouts = _with_layout(wanted, "record").drop("record")
     return _typed(records.where("record_no > 1").join(broadcast_if_small(layouts), "file_path"))

@@ -19,7 +19,7 @@ from shelfrank.functions.text import integer, number, spec_label, substitute
 from shelfrank.operators.ordering import newest
 from shelfrank.session import settle, settle_as_table
 from shelfrank.sources import backups
-from shelfrank.sources.csv_records import fields_of, read_records
+from shelfrank.sources.csv_records import fields_of, glob_escaped, read_records
 from shelfrank.sources.files import Files, open_in_task
 from shelfrank.sources.schemas import DOUBLE, INPUTS, LONG, SPEC_LABELS, TEXT, SchemaError
 
@@ -128,7 +128,8 @@ def read_table(
 
 def skipped_files(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     """The `file_path` of each CSV file with content that is neither a table nor a backup, and the `reason`."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]*")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]*")
+    files = reader.load(glob_escaped(folder), "binaryFile")
     tables = (Files(spark, folder).qualified(f"{folder}/{getattr(layout, name)}") for name in TABLES)
     in_a_table = " OR ".join(f"startswith(path || '/', {literal(f'{table}/')})" for table in tables)
     others = files.where(f"NOT ({in_a_table})").selectExpr("path AS file_path")

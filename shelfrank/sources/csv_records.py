@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.sql import exprs, literal
 from shelfrank.functions.text import matches, substitute
+from shelfrank.operators.addresses import pruned_to_files
 from shelfrank.operators.joins import broadcast_if_small
 from shelfrank.session import settle_as_table
 
@@ -113,14 +114,15 @@ def _range_starts(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_records(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
+def read_records(spark: SparkSession, path: str, name_pattern: str = "*", needed: DataFrame | None = None) -> DataFrame:
     """Every `record` of the files at or below `path` whose name fits a glob, with its `file_path` and `record_no`.
 
     Records count from 1 in each file. Lines end in LF or CRLF, blank ones give nothing, and a quote that
-    is never closed runs to the file's last line. The files are read once.
+    is never closed runs to the file's last line. The files are read once, and given the `file_path` of those
+    that are `needed`, the others may be left shut.
     """
     files = spark.read.text(glob_escaped(path), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    lines = settle_as_table(_read_lines(files))
+    lines = settle_as_table(_read_lines(files if needed is None else pruned_to_files(files, needed)))
     placed = (
         lines.join(broadcast_if_small(_range_starts(lines)), "range_id")
         .selectExpr("*", "IF(starts_inside, inside, outside) AS reading")

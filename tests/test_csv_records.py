@@ -8,11 +8,13 @@ from random import Random
 
 import pytest
 
+from shelfrank.plans import prices, storage
+from shelfrank.plans.steps.tables import snapshot_scan
 from shelfrank.sources import backups
 from shelfrank.sources.csv_records import fields_of, read_records
 from shelfrank.sources.schemas import INPUTS, small_frame
 from tests import awkward
-from tests.support import assert_rows
+from tests.support import assert_rows, write_tables
 
 FIELDS = ["", "p1", "é漢", '15.6" x', '""', '"a,b"', '"one\ntwo"', '"\r\n\r\n"', '"say ""hi""\n,p9,""u"",1\n"', "9.5"]
 
@@ -65,3 +67,16 @@ def test_a_compressed_file_with_a_byte_order_mark(spark, tmp_path):
     (tmp_path / "table.csv.gz").write_bytes(gzip.compress('\ufeff,note\r\np1,"a\r\n""b"""\r\n'.encode()))
     fields = read_records(spark, str(tmp_path)).selectExpr("record_no", fields_of("record"))
     assert_rows(fields, [(1, ["", "note"]), (2, ["p1", 'a\r\n"b"'])])
+
+
+def test_real_backups_are_imported_once_each_and_reach_the_lowest_prices(spark, tmp_path):
+    tables = write_tables(tmp_path / "in", current_listing=[("p1", "u", None, 10, 9)], listing_history=[])
+    folders, backup_dir = (tables, tmp_path / "out"), tmp_path / "old backups"
+    backup_dir.mkdir()
+    for time, price in [(2, 70), (1, 50)]:
+        storage.consolidate_price_history(spark, *folders)
+        (backup_dir / f"listing_{time}.csv").write_text(f',url,prix\np1,"two\nlines",{price}\np2\n')
+        imported = storage.import_listing_backups(spark, *folders, backup_dir)
+    assert_rows(imported.select("snapshot_ts", "url"), [(1, "two\nlines"), (2, "two\nlines")])
+    assert_rows(prices.historical_min_price(spark, *folders), [("p1", 10.0, 50.0, 2)])
+    assert_rows(snapshot_scan(spark, *folders, backup_dir), [(1, 1, 2, 1), (2, 1, 2, 1)])
