@@ -245,6 +245,8 @@ def _consolidate(workspace: Workspace) -> None:
     if offers and not table.is_at(label):
         rows = history.first_offers(offers).replace(["replaced", "published"], "archive", "source")
         table.save(_by_snapshot(rows), label)
+    elif not table.versions:
+        table.save(table.read(), label)
     workspace.save(past.SNAPSHOT_STATES, small_frame(workspace.spark, states.items(), _STATES), label)
 
 

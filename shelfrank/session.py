@@ -72,10 +72,10 @@ def settle(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def settle_as_table(rows: DataFrame) -> DataFrame:
+def settle_as_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into Parquet in the scratch folder, for readers that need only some columns."""
     folder = f"{scratch_folder(rows.sparkSession)}/{uuid.uuid4().hex}"
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
