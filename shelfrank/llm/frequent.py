@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 
 def least_frequent_count(counts: DataFrame, most_rows: int) -> int:
-    """The lowest power of two that the `count` of at most `most_rows` rows reaches; 1 if all rows fit.
+    """A low `count` that at most `most_rows` rows reach; 1 if all rows fit.
 
-    It is read off a histogram of at most 63 bars, so no task has to sort the table.
+    It is read off a histogram of the counts' four leading bits, which has under 500 bars, so no task
+    has to sort the table.
     """
-    bars = sorted(counts.groupBy(F.expr("length(bin(count)) AS bits")).count().collect(), reverse=True)
+    dropped = "greatest(length(bin(count)) - 4, 0)"
+    bar_end = F.expr(f"shiftleft(shiftright(count, {dropped}) + 1, {dropped})")
+    bars = sorted(counts.groupBy(bar_end).count().collect(), reverse=True)
     totals = accumulate(rows for _, rows in bars)
-    return next((2**bits for (bits, _), total in zip(bars, totals) if total > most_rows), 1)
+    return next((end for (end, _), total in zip(bars, totals) if total > most_rows), 1)

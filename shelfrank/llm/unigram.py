@@ -1,6 +1,6 @@
 """The add-one word unigram score, a yardstick for the language model that anyone can recompute.
 
-Words are counted exactly over all training texts. A fixed number of the most frequent is broadcast
+Words are counted exactly over all training texts. A bounded number of the most frequent is broadcast
 and covers nearly all tokens where they stand; the rest are looked up by a join.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.sql import exprs
 from shelfrank.llm.batches import BATCH_BYTES, bounds_of, sliced_udf, slices, split_words, sums_between
 from shelfrank.llm.documents import keyed_texts
+from shelfrank.llm.frequent import least_frequent_count
 from shelfrank.operators.joins import salted_join
 from shelfrank.session import settle_as_table
 
@@ -61,7 +62,8 @@ def unigram_scores(docs: DataFrame, training: DataFrame, broadcast_words: int =
     totals = exprs("count(*)", "coalesce(sum(count), 0)", f"coalesce(sum(count) FILTER (WHERE word = '{_END}'), 0)")
     distinct, tokens, ends = counts.agg(*totals).first()
     short = counts.where(f"octet_length(word) <= {_LONGEST_BROADCAST}")
-    frequent = docs.sparkSession.sparkContext.broadcast(short.orderBy(F.desc("count")).limit(broadcast_words).toArrow())
+    most_used = short.where(f"count >= {least_frequent_count(short, broadcast_words)}")
+    frequent = docs.sparkSession.sparkContext.broadcast(most_used.toArrow())
 
     returns = "struct<n_words: bigint, log_counts: double, rare_words: array<string>>"
     look_up = sliced_udf(lambda texts: _look_up(texts, frequent.value), returns, BATCH_BYTES)
