@@ -21,8 +21,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.llm import tokens
 from shelfrank.llm.attention import BLANK, CONTEXT, STRIDE, WINDOW, Network, Weights
-from shelfrank.llm.batches import PerWorker, bounds_of, flat_bytes, places_within, sliced_udf, slices, sums_between
+from shelfrank.llm.batches import (
+    PerWorker,
+    bounds_of,
+    cut_bytes,
+    flat_bytes,
+    places_within,
+    sliced_udf,
+    slices,
+    sums_between,
+)
 from shelfrank.llm.tokens import TOKEN
 
 _LOTS = 2**40
@@ -57,23 +67,40 @@ class _Phase(NamedTuple):
     rate: float
 
 
-def _phases(tokens: int) -> Iterator[_Phase]:
-    """Phases grow fourfold, so their number is logarithmic in the corpus."""
+def _phases(total: int) -> Iterator[_Phase]:
+    """Phases grow fourfold, so their number is logarithmic in the `total` of tokens."""
     done = 0
     for number in count():
-        if done == tokens:
+        if done == total:
             return
-        size = min(_FIRST_SHARD_TOKENS * 4**number, tokens - done)
-        lots = (part * _LOTS // tokens for part in (done, done + size))
+        size = min(_FIRST_SHARD_TOKENS * 4**number, total - done)
+        lots = (part * _LOTS // total for part in (done, done + size))
         shards = ceil(size / min(_FIRST_SHARD_TOKENS * 2**number, _MOST_SHARD_TOKENS))
         yield _Phase(*lots, shards, max(_FIRST_RATE / 2**number, _LEAST_RATE))
         done += size
 
 
+def id_type(vocabulary_size: int) -> np.dtype:
+    """The narrowest integers that hold every symbol. Ids are stored and shuffled in these."""
+    return np.min_scalar_type(vocabulary_size + 1)
+
+
+def compact_ids(spark: SparkSession, text: Column | str, definition: str) -> Column:
+    """The subword ids of each whole text as one binary of `id_type`, the form that training and scoring read."""
+    encode, narrow = tokens.token_encoder(spark, definition), id_type(tokens.vocabulary_size(definition))
+
+    def compact(texts: pa.Array) -> pa.Array:
+        data, bounds = flat_bytes(encode(texts))
+        return cut_bytes(data.view(TOKEN).astype(narrow), bounds // TOKEN.itemsize * narrow.itemsize)
+
+    return sliced_udf(compact, "binary")(text)
+
+
 def _symbols(packed: pa.Array, symbols: int) -> tuple[np.ndarray, np.ndarray]:
     """The symbols of all texts, each followed by the last of all `symbols`, and the bounds between the texts."""
     data, bounds = flat_bytes(packed)
-    bounds, subwords = bounds // TOKEN.itemsize, data.view(TOKEN).astype(np.min_scalar_type(symbols)) + 1
+    subwords = data.view(id_type(symbols - 2)) + 1
+    bounds = bounds // subwords.itemsize
     return np.insert(subwords, bounds[1:], symbols - 1), bounds + np.arange(len(bounds))
 
 

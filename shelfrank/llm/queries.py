@@ -24,7 +24,7 @@ from shelfrank.llm import (
 from shelfrank.llm.documents import keyed_texts
 from shelfrank.llm.pii.detection import default_detector, with_personal_spans
 from shelfrank.llm.pii.patterns import CERTAIN_KINDS
-from shelfrank.llm.tokens import TOKEN, token_ids, tokenizer_json, vocabulary_size
+from shelfrank.llm.tokens import TOKEN, tokenizer_json, vocabulary_size
 from shelfrank.llm.url_filter import SiteRule
 from shelfrank.session import across_cores, new_run_folder, settle_as_table
 
@@ -200,8 +200,9 @@ def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(7, 2)
     definition = tokenizer_json(WORD_TOKENIZER, tokenizer_dir)
     texts = keyed_texts(docs, f"{held_out} AS held_out")
-    ids = token_ids(spark, "text", definition).alias("ids")
-    encoded = settle_as_table(lm_scoring.with_lots(across_cores(texts).select("doc", "doc.doc_id", "held_out", ids)))
+    ids = lm_scoring.compact_ids(spark, "text", definition).alias("ids")
+    dealt = lm_scoring.with_lots(across_cores(texts).select("doc", "doc.doc_id", "held_out", ids))
+    encoded = settle_as_table(dealt, compression="zstd")
     model = lm_scoring.train_model(encoded.where("NOT held_out"), vocabulary_size(definition))
     scores = encoded.select("doc", "held_out", lm_scoring.log10_probability("ids", model).alias("score"))
     base = unigram.unigram_scores(docs, docs.where(f"NOT ({held_out})"))

@@ -9,26 +9,28 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from shelfrank.llm import queries
-from shelfrank.llm.attention import BLANK, CONTEXT, STRIDE, SYMBOLS, WINDOW, Network, Weights
-from shelfrank.llm.lm_scoring import LanguageModel, Vocabulary, log10_probability, train_model
-from shelfrank.llm.tokens import TOKEN
+from shelfrank.llm import lm_scoring, queries
+from shelfrank.llm.attention import BLANK, CONTEXT, STRIDE, WINDOW, Network, Weights
+from shelfrank.llm.frequent import least_frequent_count
+from shelfrank.llm.lm_scoring import LanguageModel, id_type, log10_probability, train_model, with_lots
 from shelfrank.llm.unigram import unigram_scores
 from tests.llm.corpus import AWKWARD_TEXTS, frame, prose, with_clashing_columns
 
 ENCODED = "doc_id bigint, ids binary"
-VOCABULARY = Vocabulary.from_counts(np.random.default_rng(0).integers(0, 50, 5001))
-WEIGHTS = Weights(*(3 * part.astype(float) for part in Weights.initial()))
-NETWORK = Network(WEIGHTS, VOCABULARY.prior)
+PRIOR, INITIAL = LanguageModel.untrained(np.random.default_rng(0).integers(0, 50, 5002))
+WEIGHTS = Weights(*(3 * part.astype(float) for part in INITIAL))
+NETWORK = Network(WEIGHTS, PRIOR)
 WINDOWS = np.random.default_rng(1).integers(0, 12, (3, WINDOW))
 
 
-def encoded(spark, runs):
-    return frame(spark, enumerate(None if ids is None else np.array(ids, TOKEN).tobytes() for ids in runs), ENCODED)
+def encoded(spark, runs, vocabulary_size):
+    packed = (None if ids is None else np.array(ids, id_type(vocabulary_size)).tobytes() for ids in runs)
+    return frame(spark, enumerate(packed), ENCODED)
 
 
 def scores(spark, runs, model):
-    return [row[1] for row in sorted(encoded(spark, runs).select("doc_id", log10_probability("ids", model)).collect())]
+    rows = encoded(spark, runs, len(model.prior) - 2).select("doc_id", log10_probability("ids", model))
+    return [row[1] for row in sorted(rows.collect())]
 
 
 def by_counting(texts, training):
@@ -47,10 +49,23 @@ def by_counting(texts, training):
 
 
 def test_next_token_probabilities_sum_to_one():
-    windows = np.tile(WINDOWS[0], (len(VOCABULARY.symbols), 1))
-    windows[:, -1] = VOCABULARY.symbols
-    assert BLANK < VOCABULARY.symbols.min() and VOCABULARY.symbols.max() < SYMBOLS
-    assert (NETWORK.probabilities(windows)[:, -1] * 10**VOCABULARY.log_shares).sum() == pytest.approx(1)
+    windows = np.tile(WINDOWS[0], (len(PRIOR) - 1, 1))
+    windows[:, -1] = range(BLANK + 1, len(PRIOR))
+    assert NETWORK.probabilities(windows)[:, -1].sum() == pytest.approx(1)
+
+
+def test_batched_attention_equals_the_formulas_token_by_token():
+    def softmax(scores):
+        return np.exp(scores) / np.exp(scores).sum(axis=0)
+
+    weights, window, expected = Weights(*(part.astype(float) for part in INITIAL)), WINDOWS[0] + 1, []
+    for place in range(CONTEXT + 1, WINDOW):
+        before = weights.embedding[window[:place]]
+        context = softmax(before @ (before[-1] @ weights.query) + weights.distance_bias[:place][::-1]) @ before
+        hidden = np.maximum(before[-1] @ weights.from_own + context @ weights.from_context, 0)
+        distributions = softmax(np.log(PRIOR[1:, None]) + weights.emission[1:])
+        expected.append(distributions[window[place] - 1] @ softmax(before[-1] + context + hidden @ weights.to_mixture))
+    assert Network(weights, PRIOR).probabilities(window[None])[0] == pytest.approx(expected)
 
 
 def test_a_token_sees_all_before_it_and_none_after():
@@ -68,28 +83,28 @@ def test_gradient_matches_finite_differences(name):
 
     def likelihood(step):
         moved = WEIGHTS._replace(**{name: getattr(WEIGHTS, name) + step * direction})
-        return np.log(Network(moved, VOCABULARY.prior).probabilities(WINDOWS)).sum()
+        return np.log(Network(moved, PRIOR).probabilities(WINDOWS)).sum()
 
     slope = (getattr(NETWORK.gradient(WINDOWS), name) * direction).sum()
     assert slope == pytest.approx((likelihood(1e-6) - likelihood(-1e-6)) / 2e-6, rel=1e-4)
 
 
 def test_single_precision_agrees_with_double():
-    single = Network(Weights(*(part.astype(np.float32) for part in WEIGHTS)), VOCABULARY.prior)
+    single = Network(Weights(*(part.astype(np.float32) for part in WEIGHTS)), PRIOR)
     assert np.log10(single.probabilities(WINDOWS)) == pytest.approx(np.log10(NETWORK.probabilities(WINDOWS)), abs=2e-3)
 
 
 def test_overlapping_windows_score_each_token_once(spark):
     def one_by_one(ids):
         tokens, total = [*(ids or []), 5000], 0.0
-        for place, token in enumerate(tokens):
-            known = [BLANK] * (CONTEXT + 1) + VOCABULARY.symbols[tokens[: place + 1]].tolist()
+        for place in range(len(tokens)):
+            known = [BLANK] * (CONTEXT + 1) + [token + 1 for token in tokens[: place + 1]]
             window = (known[place - place % STRIDE :] + [BLANK] * STRIDE)[:WINDOW]
-            total += log10(NETWORK.probabilities(np.array([window]))[0, place % STRIDE]) + VOCABULARY.log_shares[token]
+            total += log10(NETWORK.probabilities(np.array([window]))[0, place % STRIDE])
         return total
 
     runs = [None, *(Random(size).choices(range(5000), k=size) for size in (0, 1, 15, 16, 17, 200))]
-    assert scores(spark, runs, LanguageModel(VOCABULARY, WEIGHTS)) == pytest.approx(list(map(one_by_one, runs)))
+    assert scores(spark, runs, LanguageModel(PRIOR, WEIGHTS)) == pytest.approx(list(map(one_by_one, runs)))
 
 
 def test_training_learns_what_only_the_context_tells(spark):
@@ -99,11 +114,28 @@ def test_training_learns_what_only_the_context_tells(spark):
         random = Random(seed)
         return [token for _ in range(400) for token in (0, 10 * random.choice(sets) + random.randint(1, 5))]
 
-    model = train_model(encoded(spark, [text(seed, [seed % 4]) for seed in range(120)]), 50)
+    model = train_model(with_lots(encoded(spark, [text(seed, [seed % 4]) for seed in range(120)], 50)), 50)
     consistent, mixed = scores(spark, [text(1000, [2]), text(1001, [0, 1, 2, 3])], model)
     assert mixed < 400 * log10(1 / 20) < 400 * log10(1 / 7) < consistent
 
 
+def test_the_model_is_the_same_for_any_layout_and_trains_every_subword_it_meets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_FIRST_SHARD_TOKENS", 500)
+    runs = [Random(seed).choices(range(9000), k=100) for seed in range(90)]
+    models = []
+    for files in (1, 4, 32):
+        with_lots(encoded(spark, runs, 9000).repartition(files)).write.parquet(f"{tmp_path}/{files}")
+        models.append(train_model(spark.read.parquet(f"{tmp_path}/{files}"), 9000).weights)
+    assert all(np.array_equal(models[0].flat(), model.flat()) for model in models)
+    moved = np.flatnonzero((models[0].embedding != Weights.initial(9002).embedding).any(axis=1))
+    assert set(moved) == {BLANK, *(token + 1 for run in runs for token in run)}
+
+
+@pytest.mark.parametrize(("most_rows", "least"), [(0, 1024), (100, 960), (990, 11), (1000, 1)])
+def test_the_frequent_words_never_outnumber_their_bound(spark, most_rows, least):
+    assert least_frequent_count(spark.range(1, 1001).toDF("count"), most_rows) == least
+
+
 @pytest.mark.parametrize("training", [[], [*AWKWARD_TEXTS, prose(1, 500), prose(1, 500)]], ids=["untrained", "trained"])
 def test_unigram_scores_are_exact_beyond_the_broadcast_words(spark, training):
     texts = [*AWKWARD_TEXTS, prose(2, 100_000).upper()]
@@ -115,11 +147,13 @@ def test_unigram_scores_are_exact_beyond_the_broadcast_words(spark, training):
 @pytest.mark.parametrize("texts", [[], [*AWKWARD_TEXTS, *(prose(n, 60) for n in range(20)), prose(0, 80_000)]])
 def test_job_learns_from_its_fold_and_scores_every_document(spark, tmp_path, texts):
     ids = [*range(1, len(texts)), None][: len(texts)]
+    ids, texts = ids + ids[10:12], texts + texts[10:12]
     with_clashing_columns(frame(spark, zip(ids, texts))).write.parquet(str(tmp_path / "documents.parquet"))
-    found = {row.doc_id: row for row in queries.language_model_scores(spark, str(tmp_path)).collect()}
+    rows = queries.language_model_scores(spark, str(tmp_path)).collect()
+    found = {row.doc_id: row for row in rows}
     held_out = [doc_id is not None and crc32(str(doc_id).encode()) % 7 == 2 for doc_id in ids]
     expected = by_counting(texts, [text for text, held in zip(texts, held_out) if not held])
-    assert len(found) == len(texts)
+    assert len(rows) == len(set(ids))
     for doc_id, held, base in zip(ids, held_out, expected):
         assert found[doc_id].held_out == held and found[doc_id][2:6] == pytest.approx(base)
         assert -np.inf < found[doc_id].score < 0
