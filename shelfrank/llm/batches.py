@@ -1,5 +1,7 @@
 """Helpers for NumPy work on Arrow batches inside tasks, in bounded memory."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -25,6 +27,12 @@ def limit_batch_bytes(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and glibc would keep its peak for good."""
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 class PerWorker:
     """An object that each Python worker builds once from broadcast `data` and keeps between tasks."""
 
@@ -37,6 +45,7 @@ class PerWorker:
         slot = self._shared.value
         if "built" not in slot:
             slot["built"] = self._build(slot["data"])
+            _release_memory()
         return slot["built"]
 
 
@@ -65,6 +74,7 @@ def sliced_udf(
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
             yield from map(compute, slices(values, slice_bytes))
+        _release_memory()
 
     limit_batch_bytes(SparkSession.active())
     # The mark keeps the optimizer from evaluating the function again for a filter on its result.

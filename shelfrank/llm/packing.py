@@ -26,13 +26,15 @@ WINDOW = 4096
 END_ID = 2
 
 _WIDTH = TOKEN.itemsize
+# Packing tends to come last, on executors whose heaps are full grown, so its workers stay small.
+_BYTES_AT_ONCE, _CACHED_WORDS = 2**20, 100_000
 
 
 def _encode_and_count(batches: Iterator[pa.RecordBatch], encode: Encode, end: bytes) -> Iterator[pa.RecordBatch]:
     total = 0
     for batch in batches:
         labels = batch.drop_columns("text")
-        for texts in slices(batch["text"]):
+        for texts in slices(batch["text"], _BYTES_AT_ONCE):
             ids = pc.binary_join_element_wise(encode(texts), end, b"")
             sizes = pc.binary_length(ids).to_numpy().astype(np.int64) // _WIDTH
             bounds = total + bounds_of(sizes)
@@ -50,7 +52,7 @@ def _token_stream(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
     spark, end = docs.sparkSession, np.array(end_id, TOKEN).tobytes()
     parts = docs.selectExpr("doc_id", "spark_partition_id() AS part", "string(text)")
     schema = parts.selectExpr("doc_id", "part", "X'' AS ids", "0L AS doc_tokens", "0L AS before").schema
-    encode_and_count = partial(_encode_and_count, encode=token_encoder(spark, definition), end=end)
+    encode_and_count = partial(_encode_and_count, encode=token_encoder(spark, definition, _CACHED_WORDS), end=end)
     counted = settle_as_table(parts.mapInArrow(encode_and_count, schema))
     totals = dict(sorted(counted.groupBy("part").sum("doc_tokens").collect()))
     starts = list(zip(totals, accumulate(totals.values(), initial=0)))

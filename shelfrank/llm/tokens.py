@@ -7,6 +7,7 @@ loaders map into memory. `numpy.frombuffer(ids, TOKEN)` reads it.
 import json
 import os
 from collections.abc import Callable
+from functools import partial
 from itertools import islice
 from pathlib import Path
 from string import digits, punctuation
@@ -98,14 +99,14 @@ def _has_word_ends(settings: dict) -> bool:
 class _Encoder:
     """Gives the ids of the tokenizers library, several times faster where words can be encoded alone."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         settings = json.loads(definition)
         self._merges = Merges(settings["model"]) if _has_word_ends(settings) else None
         self._added = [token["content"] for token in settings["added_tokens"]]
-        self._cache = WordCache()
+        self._cache = WordCache(cached_words)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if self._merges:
@@ -132,12 +133,12 @@ class _Encoder:
         return cut_bytes(tokens.astype(TOKEN), bounds[bounds_of(is_cut)[word_bounds]] * TOKEN.itemsize)
 
 
-def token_encoder(spark: SparkSession, definition: str) -> Encode:
+def token_encoder(spark: SparkSession, definition: str, cached_words: int = CACHED_WORDS) -> Encode:
     """A function for tasks: the ids that the tokenizer with this JSON `definition` gives each whole text.
 
     Null counts as empty, and no special tokens are added.
     """
-    encoder = PerWorker(spark, _Encoder, definition)
+    encoder = PerWorker(spark, partial(_Encoder, cached_words=cached_words), definition)
     return lambda texts: encoder.get().encode(texts)
 
 
