@@ -30,7 +30,7 @@ from shelfrank.llm.batches import cut_bytes, flat_bytes, run_starts, sliced_udf
 from shelfrank.llm.documents import keep_once, keyed_texts
 from shelfrank.llm.tiles import TILE_ROWS, compare_in_tiles, smallest_linked
 from shelfrank.operators.components import connected_components
-from shelfrank.operators.joins import broadcast_if_few, counted_join, salted_join, with_group_totals
+from shelfrank.operators.joins import broadcast_if_few, broadcast_if_small, counted_join, salted_join, with_group_totals
 from shelfrank.session import settle_as_table
 
 _SIGNING_BYTES = 2**20
@@ -92,7 +92,7 @@ def _shared_buckets(bags: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _among(rows: DataFrame, stored: DataFrame, node: str = "node") -> DataFrame:
     """The wide `rows` whose node is in a column of `stored`, picked before any shuffle while those are few."""
-    return rows.join(broadcast_if_few(stored.selectExpr(f"{node} AS node")), "node", "left_semi")
+    return rows.join(broadcast_if_small(stored.selectExpr(f"{node} AS node").distinct()), "node", "left_semi")
 
 
 def _verified_stars(members: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
@@ -198,7 +198,8 @@ def _neighbourhoods(likely: DataFrame, largest: int) -> DataFrame:
     links = likely.where("anchor <> node").selectExpr("anchor AS a", "node AS b").distinct()
     groups = with_group_totals(settle_as_table(connected_components(links)), ["root"], "node", ["count(*) AS size"])
     bucket = f"IF(size <= {largest}, root, bucket) AS bucket"
-    return likely.join(groups, "node").selectExpr(bucket, "node", "class", "weight").distinct()
+    once_per_bucket = likely.drop("anchor").distinct()
+    return once_per_bucket.join(groups, "node").selectExpr(bucket, "node", "class", "weight").distinct()
 
 
 def _merged(classed: DataFrame, links: DataFrame) -> DataFrame:
