@@ -5,23 +5,30 @@ projections, each shifted at random and rounded down to a grid, so close vectors
 a bucket in some table. Buckets are compared in tiles by matrix products. A tile reports no pairs,
 only each vector's number of links and one link that ties it to its group there; a pair counts in
 the first table in which it collides. Identical vectors are represented by one.
+
+A dense group would collide, and be compared in full, in every table. So the vectors of overfull
+buckets are first gathered into crowds, each around a hub that they are verified to be near. The
+pairs inside a crowd are settled once, and the tables then look only for the other pairs. Members
+within half the threshold's angle of the hub form the core. The triangle inequality proves all of
+these linked, so they are counted and never compared.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
-from math import ceil, erf, exp, log, pi, sqrt
+from math import acos, ceil, erf, exp, log, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.sql import exprs
 from shelfrank.llm.batches import scramble
 from shelfrank.llm.tiles import TILE_ROWS, compare_in_tiles, smallest_linked
 from shelfrank.operators.components import connected_components
-from shelfrank.operators.joins import salted_join, with_group_totals
-from shelfrank.session import settle_as_table
+from shelfrank.operators.joins import counted_join, salted_join, with_group_totals
+from shelfrank.session import settle_as_table, settle_counted
 
 THRESHOLD = 0.9
 RECALL = 0.99
@@ -29,6 +36,12 @@ RECALL = 0.99
 _BUCKET_ROWS = 128
 _TABLES_PER_PASS = 32
 _ROWS_HASHED_AT_ONCE = 2048
+# These three decide only who joins a crowd. Every other pair is still left to the tables.
+_SCOUTING_TABLES = 16
+_HUBS_TRIED = 3
+_CROWD_REACH = 1.25
+# In radians, and far above the rounding error of an angle in double precision.
+_ANGLE_MARGIN = 1e-6
 _USABLE = "coalesce(exists(embedding, x -> x <> 0) AND forall(embedding, x -> abs(x) < double('Infinity')), false)"
 
 
@@ -85,23 +98,88 @@ def _matrix(embeddings: pa.Array) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def _entries(batches: Iterator[pa.RecordBatch], family: HashFamily, tables: range) -> Iterator[pa.RecordBatch]:
+def _of_one_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lengths = batch["embedding"].value_lengths().to_numpy()
         for length in np.unique(lengths):
             alike = batch.filter(lengths == length)
             for start in range(0, len(alike), _ROWS_HASHED_AT_ONCE):
-                rows = alike.slice(start, _ROWS_HASHED_AT_ONCE)
-                nodes, keys = rows["node"].to_numpy(), family.keys(_matrix(rows["embedding"]), tables)
-                columns = [np.repeat(nodes, len(tables)), np.tile(tables, len(rows)), keys.ravel()]
-                yield pa.record_batch(columns, ["node", "table", "bucket"])
+                yield alike.slice(start, _ROWS_HASHED_AT_ONCE)
+
+
+def _entries(batches: Iterator[pa.RecordBatch], family: HashFamily, tables: range) -> Iterator[pa.RecordBatch]:
+    for rows in _of_one_length(batches):
+        keys = family.keys(_matrix(rows["embedding"]), tables)
+        owners = rows.select(["node", "crowd"]).take(np.repeat(np.arange(len(rows)), len(tables)))
+        columns = [*owners.columns, np.tile(tables, len(rows)), keys.ravel()]
+        yield pa.record_batch(columns, ["node", "crowd", "table", "bucket"])
+
+
+def _hashed(vectors: DataFrame, family: HashFamily, tables: range) -> DataFrame:
+    """Each `node` and its `crowd` with its `bucket` in each `table`."""
+    entries = partial(_entries, family=family, tables=tables)
+    returns = "node bigint, crowd bigint, table bigint, bucket bigint"
+    return settle_as_table(vectors.select("node", "crowd", "embedding").mapInArrow(entries, returns))
+
+
+def _hub_angles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _of_one_length(batches):
+        own, hub = _matrix(rows["embedding"]), _matrix(rows["hub"])
+        cosines = (own * hub).sum(axis=1) / np.sqrt((own * own).sum(axis=1) * (hub * hub).sum(axis=1))
+        angles = pa.array(np.arccos(cosines.clip(-1, 1)))
+        yield rows.select(["node", "choice", "crowd", "copies"]).append_column("angle", angles)
+
+
+def _likely_hubs(entries: DataFrame, tile_rows: int) -> DataFrame:
+    """The hubs (`crowd`) that each `node` of an overfull bucket may be near, in order of `choice`.
+
+    The sizes of a vector's buckets add up to an estimate of the density around it. A bucket's hub is
+    its densest vector, so the buckets of one group mostly agree on a vector near the group's middle.
+    """
+    overfull, buckets = settle_counted(entries.groupBy("bucket").count().where(f"count > {tile_rows}"))
+    rated = (
+        counted_join(entries, overfull, buckets, "bucket", "node")
+        .groupBy("node")
+        .agg(*exprs("sum(count) AS density", "collect_list(bucket) AS buckets"))
+        .selectExpr("node", "density", "explode(buckets) AS bucket")
+    )
+    return (
+        with_group_totals(rated, ["bucket"], "node", ["max(struct(density, node)) AS hub"])
+        .groupBy("node")
+        .agg(F.expr(f"slice(sort_array(collect_set(hub), false), 1, {_HUBS_TRIED}) AS hubs"))
+        .selectExpr("node", "posexplode(hubs.node) AS (choice, crowd)")
+    )
+
+
+def _crowds(distinct: DataFrame, family: HashFamily, threshold: float, tile_rows: int) -> DataFrame:
+    """Each `node` near a hub, with its `copies`, that hub as its `crowd`, and whether it is in the `core`."""
+    unsorted = distinct.selectExpr("*", "bigint(NULL) AS crowd")
+    tries = settle_as_table(_likely_hubs(_hashed(unsorted, family, range(family.tables)[:_SCOUTING_TABLES]), tile_rows))
+    hubs = distinct.selectExpr("node AS crowd", "embedding AS hub")
+    return (
+        salted_join(distinct.join(tries, "node"), hubs, "crowd", "node", keys=tries)
+        .mapInArrow(_hub_angles, "node bigint, choice int, crowd bigint, copies bigint, angle double")
+        .where(F.col("angle") <= _CROWD_REACH * acos(threshold))
+        .groupBy("node", "copies")
+        .agg(*exprs("min_by(crowd, choice) AS crowd", "min_by(angle, choice) AS angle"))
+        .select("node", "copies", "crowd", (F.col("angle") <= acos(threshold) / 2 - _ANGLE_MARGIN).alias("core"))
+    )
+
+
+def _core_links(crowds: DataFrame) -> DataFrame:
+    """Each `node` of a core with its `links` to the rest of that core, and the core's first node as its `anchor`."""
+    cores = crowds.where("core")
+    totals, count = settle_counted(cores.groupBy("crowd").agg(*exprs("sum(copies) AS total", "min(node) AS anchor")))
+    counted = counted_join(cores, totals, count, "crowd", "node")
+    return counted.where("total > copies").selectExpr("node", "total - copies AS links", "anchor")
 
 
 def _tile_links(tile: pa.RecordBatch, left: slice, right: slice, family: HashFamily, threshold: float) -> tuple:
-    """Each node with links that no earlier table found, their number, and its anchor in the tile."""
-    vectors = _matrix(tile["embedding"])
+    """Each node with links that no crowd holds and no earlier table found, their number, and its anchor."""
+    vectors, crowds = _matrix(tile["embedding"]), tile["crowd"].fill_null(-1).to_numpy()
     squares = (vectors * vectors).sum(axis=1)
     close = vectors[left] @ vectors[right].T / np.sqrt(np.outer(squares[left], squares[right])) >= threshold
+    close &= (crowds[left, None] != crowds[right]) | (crowds[right] < 0)
     ends_a, ends_b = np.nonzero(np.triu(close, 1) if left == right else close)
     ends_b += right.start
     if len(ends_a):
@@ -114,15 +192,42 @@ def _tile_links(tile: pa.RecordBatch, left: slice, right: slice, family: HashFam
     return nodes[links > 0], links[links > 0].astype(np.int64), anchors[links > 0]
 
 
-def _search(distinct: DataFrame, family: HashFamily, tables: range, threshold: float, tile_rows: int) -> DataFrame:
-    hashed = distinct.select("node", "embedding").mapInArrow(
-        partial(_entries, family=family, tables=tables), "node bigint, table bigint, bucket bigint"
+def _in_blocks(entries: DataFrame, tile_rows: int) -> DataFrame:
+    """The largest crowd of a bucket gets its last blocks, which meet all the others but not one another."""
+    shapes = (
+        entries.groupBy("bucket", "crowd")
+        .count()
+        .groupBy("bucket")
+        .agg(*exprs("max(struct(IF(crowd IS NULL, 0, count) AS size, crowd)) AS main", "sum(count) AS size"))
+        .where("size > greatest(main.size, 1)")
+    )
+    first, last = f"ceil((size - main.size) / {tile_rows})", f"ceil(main.size / {tile_rows})"
+    return counted_join(entries, *settle_counted(shapes), "bucket", "node").selectExpr(
+        *entries.columns,
+        f"IF(crowd = main.crowd, {first} + pmod(hash(node), {last}), pmod(hash(node), {first})) AS block",
+        f"IF(crowd = main.crowd, {first}, {first} + {last}) AS partners",
     )
-    totals = [f"ceil(count(*) / {tile_rows}) AS partners", "count(*) AS size"]
-    members = with_group_totals(settle_as_table(hashed), ["bucket"], "node", totals, having="size > 1")
-    blocks = members.selectExpr("* EXCEPT (size)", "pmod(hash(node), partners) AS block").join(distinct, "node")
+
+
+def _links(distinct: DataFrame, threshold: float, recall: float, tile_rows: int) -> DataFrame:
+    """Rows of a `node`, some of its `links` and an `anchor` that those lead to; no link is counted twice."""
+    family = HashFamily.plan(distinct.count(), threshold, recall)
     compare = partial(_tile_links, family=family, threshold=threshold)
-    return settle_as_table(compare_in_tiles(blocks, compare, "node bigint, links bigint, anchor bigint"))
+
+    def search(entries: DataFrame) -> DataFrame:
+        blocks = _in_blocks(entries, tile_rows).join(distinct, "node")
+        return settle_as_table(compare_in_tiles(blocks, compare, "node bigint, links bigint, anchor bigint"))
+
+    crowds, gathered = settle_counted(_crowds(distinct, family, threshold, tile_rows))
+    # A crowd is searched as one bucket, in which the core takes the part of the crowd that needs no comparing.
+    inner = crowds.selectExpr("node", "crowd AS bucket", "0L AS table", "IF(core, crowd, NULL) AS crowd")
+    found = [_core_links(crowds), search(inner)] if gathered else []
+
+    placed = distinct.join(crowds.select("node", "crowd"), "node", "left")
+    # A pass shuffles a copy of the vectors for each of its tables, so this bounds the size of a shuffle.
+    for first in range(0, family.tables, _TABLES_PER_PASS):
+        found.append(search(_hashed(placed, family, range(family.tables)[first:][:_TABLES_PER_PASS])))
+    return reduce(DataFrame.union, found)
 
 
 def embedding_duplicates(
@@ -142,10 +247,7 @@ def embedding_duplicates(
     usable = settle_as_table(with_group_totals(vectors.where("usable"), ["embedding"], "row", totals))
     distinct = usable.where("row = node").select("node", "embedding", "copies")
 
-    family = HashFamily.plan(distinct.count(), threshold, recall)
-    # A pass shuffles a copy of the vectors for each of its tables, so this bounds the size of a shuffle.
-    passes = (range(family.tables)[first:][:_TABLES_PER_PASS] for first in range(0, family.tables, _TABLES_PER_PASS))
-    found = reduce(DataFrame.union, (_search(distinct, family, tables, threshold, tile_rows) for tables in passes))
+    found = _links(distinct, threshold, recall, tile_rows)
     roots = connected_components(found.where("anchor <> node").selectExpr("anchor AS a", "node AS b").distinct())
     linked = found.groupBy("node").agg(F.expr("sum(links) AS links")).join(roots, "node")
 

@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from shelfrank.llm import embedding_dedup
 from shelfrank.llm.embedding_dedup import HashFamily, embedding_duplicates
+from shelfrank.llm.tiles import compare_in_tiles
 from tests.llm.corpus import as_tuples, frame, smallest_reachable, with_clashing_columns
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -23,6 +25,17 @@ def all_links(vectors):
     return (unit(vectors) @ unit(vectors).T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
 
 
+def group(size, cosine, random, middle=None):
+    middle = unit(random.standard_normal((1, 32))) if middle is None else middle
+    return at_cosine(np.repeat(middle, size, axis=0), cosine, random)
+
+
+def by_brute_force(vectors):
+    links = all_links(vectors)
+    components = smallest_reachable(range(len(vectors)), np.argwhere(np.triu(links)).tolist())
+    return as_tuples((n, int(links[n].sum()), first, n == first) for n, first in components.items())
+
+
 def test_dense_groups_and_copies_are_counted_exactly_across_tiles_and_passes(spark):
     random = np.random.default_rng(1)
     crowd = at_cosine(np.repeat(unit(random.standard_normal((1, 16))), 120, axis=0), 0.94, random)
@@ -33,6 +46,38 @@ def test_dense_groups_and_copies_are_counted_exactly_across_tiles_and_passes(spa
     assert as_tuples(found) == as_tuples((n, int(links[n].sum()), first, n == first) for n, first in components.items())
 
 
+def test_touching_crowds_with_cores_fringes_and_copies_are_counted_exactly(spark, spread_out):
+    random = np.random.default_rng(4)
+    middle = unit(random.standard_normal((1, 32)))
+    groups = [
+        group(120, 0.995, random, middle),
+        group(120, random.uniform(0.85, 1, (120, 1)), random, middle),
+        group(90, 0.99, random, at_cosine(middle, 0.91, random)),
+        group(90, 0.95, random),
+    ]
+    vectors = np.concatenate([random.standard_normal((60, 32)), *groups, groups[0][:9], groups[1][:9]])
+    found = embedding_duplicates(frame(spark, enumerate(vectors.tolist()), VECTORS), recall=1 - 1e-12, tile_rows=30)
+    assert as_tuples(found) == by_brute_force(vectors)
+
+
+def test_a_tight_group_sends_no_more_copies_per_vector_as_it_grows(spark, monkeypatch):
+    sent = []
+
+    def counting(members, *arguments):
+        sent.append(members.selectExpr("coalesce(sum(partners), 0)").first()[0])
+        return compare_in_tiles(members, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "compare_in_tiles", counting)
+    for size in (1000, 4000):
+        sent.clear()
+        random = np.random.default_rng(5)
+        vectors = np.concatenate([group(size, 0.995, random), random.standard_normal((size // 4, 32))])
+        found = embedding_duplicates(frame(spark, enumerate(vectors.tolist()), VECTORS), tile_rows=128)
+        members = found.where(f"vec_id < {size}").select("n_links", "component_id").distinct()
+        assert as_tuples(members) == [(size - 1, 0)]
+        assert sum(sent) < 1.5 * len(vectors) * HashFamily.plan(len(vectors), 0.9, 0.99).tables
+
+
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     random = np.random.default_rng(2)
     seeds = unit(random.standard_normal((1500, 64)))
