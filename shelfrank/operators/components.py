@@ -1,11 +1,67 @@
 """Connected components of a graph of any size and shape."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.joins import counted_join
 from shelfrank.session import settle_counted
 
+_BYTES_COMBINED_AT_ONCE = 8 * 2**20
+
+
+def smallest_linked(ids: np.ndarray, rows_a: np.ndarray, rows_b: np.ndarray) -> np.ndarray:
+    """For each row, the smallest of the `ids` that the links between rows lead to.
+
+    Reporting that one link per row connects the same groups as reporting all of them.
+    """
+    distinct, places = np.unique(ids, return_inverse=True)
+    anchors, ends_a, ends_b = np.arange(len(distinct)), places[rows_a], places[rows_b]
+    while len(ends_a):
+        np.minimum.at(anchors, np.maximum(ends_a, ends_b), np.minimum(ends_a, ends_b))
+        while not np.array_equal(anchors, above := anchors[anchors]):
+            anchors = above
+        apart = anchors[ends_a] != anchors[ends_b]
+        ends_a, ends_b = anchors[ends_a[apart]], anchors[ends_b[apart]]
+    return distinct[anchors[places]]
+
+
+def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
+    """The same groups as stars, each around its first node by lot and id. A node on its own links to itself."""
+    ends = pa.concat_arrays([links["a"], links["b"]]).dictionary_encode()
+    nodes, places = ends.dictionary, ends.indices.to_numpy()
+    lots = np.empty(len(nodes), np.int64)
+    lots[places] = np.concatenate([links["lot_a"], links["lot_b"]])
+    order = np.lexsort([pc.rank(nodes).to_numpy(), lots])
+    ranks = np.arange(len(nodes))
+    centres = smallest_linked(ranks, *np.argsort(order)[places].reshape(2, -1))
+    kept = (centres != ranks) | (np.bincount(centres)[centres] == 1)
+    return pa.record_batch([nodes.take(order[centres[kept]]), nodes.take(order[kept])], ["a", "b"])
+
+
+def _star_batches(batches: Iterator[pa.RecordBatch], combined_bytes: int) -> Iterator[pa.RecordBatch]:
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (size := size + batch.nbytes) >= combined_bytes:
+            yield _stars(pa.concat_batches(waiting))
+            waiting, size = [], 0
+    if waiting:
+        yield _stars(pa.concat_batches(waiting))
+
+
+def _combined(links: DataFrame, step: int) -> DataFrame:
+    """`links` after each task has turned its own, a bounded share at a time, into stars that this step ends."""
+    lots = (f"{f'xxhash64({step}, {end})' if step else '0L'} AS lot_{end}" for end in "ab")
+    stars = partial(_star_batches, combined_bytes=_BYTES_COMBINED_AT_ONCE)
+    node = links.schema["a"].dataType.simpleString()
+    return links.selectExpr("a", "b", *lots).mapInArrow(stars, f"a {node}, b {node}")
+
 
 def _leaders(links: DataFrame, step: int) -> DataFrame:
     """Each node with the `leader` it merges into: the first of itself and its neighbours.
@@ -23,20 +79,22 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Randomized contraction (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour
     with the least hash, which shrinks any graph, chains included, by a constant factor per step.
-    The steps repeat until no link is left, and the merges are then followed back.
+    The steps repeat until no link is left, and the merges are then followed back. Before each step,
+    tasks combine the links they hold, as a partial aggregate does, so a path within one task costs one step.
     """
     # Tables tell Spark their true size. A checkpoint would inherit an estimate whose digits triple with each step.
-    (links, remaining), merges = settle_counted(links.select("a", "b")), []
+    (links, remaining), merges = settle_counted(_combined(links, 0)), []
     while remaining:
         leaders, nodes = settle_counted(_leaders(links, len(merges)))
         merges.append((leaders, nodes))
         for end, other in ("ab", "ba"):
             links = counted_join(links, leaders.toDF(end, f"leader_{end}"), nodes, end, other)
-        links, remaining = settle_counted(
+        between_leaders = (
             links.where("leader_a <> leader_b")
             .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
             .distinct()
         )
+        links, remaining = settle_counted(_combined(between_leaders, len(merges)))
     roots, rooted = merges.pop() if merges else (links, 0)
     for leaders, nodes in reversed(merges):
         merged = counted_join(leaders, roots.toDF("leader", "root"), rooted, "leader", "node", "left")
