@@ -5,6 +5,7 @@ candidates; boosted trees, one forest per kind, score each by format and context
 candidates above their kind's calibrated threshold are added. Documents are never shuffled.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import partial
 from itertools import batched
@@ -37,16 +38,24 @@ _CANDIDATES_AT_ONCE = 4096
 _LABELLED = pa.schema({"lot": pa.int64(), "kind": pa.string(), "label": pa.bool_(), "features": pa.list_(pa.float64())})
 
 
-def _labelled_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def rows() -> Iterator[tuple]:
-        for batch in batches:
-            for lot, text, spans in zip(*batch.to_pydict().values()):
-                truth = {Span(**span) for span in spans or ()}
-                for span in candidate_spans(text or ""):
-                    yield lot, span.kind, span in truth, list(map(float, describe(text, span)))
+def _described(texts: Mapping[int, str]) -> Iterator[tuple[str, list[tuple[int, Span]], np.ndarray]]:
+    """All candidates, a bounded number at a time: a kind, the number of the text and the span of each, and features."""
+    proposed = ((row, span) for row, text in texts.items() for span in candidate_spans(text))
+    for candidates in batched(proposed, _CANDIDATES_AT_ONCE):
+        by_kind = defaultdict(list)
+        for candidate in candidates:
+            by_kind[candidate[1].kind].append(candidate)
+        for kind, own in by_kind.items():
+            yield kind, own, describe(kind, [(texts[row], span) for row, span in own])
 
-    for some in batched(rows(), _CANDIDATES_AT_ONCE):
-        yield pa.record_batch(list(map(list, zip(*some))), _LABELLED)
+
+def _labelled_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lots, texts, spans = batch.to_pydict().values()
+        truth = {(row, Span(**span)) for row, own in enumerate(spans) for span in own or ()}
+        for kind, own, features in _described({row: text for row, text in enumerate(texts) if text}):
+            labels = [candidate in truth for candidate in own]
+            yield pa.record_batch([[lots[row] for row, _ in own], [kind] * len(own), labels, list(features)], _LABELLED)
 
 
 def train_detector(examples: DataFrame, precision: float = 0.98, max_candidates: int = 100_000) -> Detector:
@@ -76,12 +85,12 @@ def default_detector(spark: SparkSession, sentences: int = 8000) -> Detector:
 
 def _accepted(texts: Mapping[int, str], detector: Detector) -> Iterator[tuple[int, float, Span]]:
     """The number of the text, the probability and the span of each candidate that passes its threshold."""
-    proposed = ((row, span) for row, text in texts.items() for span in candidate_spans(text))
-    for candidates in batched(proposed, _CANDIDATES_AT_ONCE):
-        for kind, classifier in detector.items():
-            if own := [(row, span) for row, span in candidates if span.kind == kind]:
-                chances = classifier.probabilities(np.array([describe(texts[row], span) for row, span in own], float))
-                yield from ((row, p, span) for (row, span), p in zip(own, chances) if p >= classifier.threshold)
+    for kind, own, features in _described(texts):
+        if classifier := detector.get(kind):
+            chances = classifier.probabilities(features)
+            for place in np.flatnonzero(chances >= classifier.threshold):
+                row, span = own[place]
+                yield row, chances[place], span
 
 
 def _selected(text: str, accepted: list[tuple[float, Span]]) -> list[Span]:

@@ -1,9 +1,15 @@
-"""What the classifier sees of a candidate: its format and the text around it."""
+"""What the classifier sees of a candidate: its format and the text around it, computed for many at once."""
 
 import ipaddress
 import re
+from collections.abc import Callable, Sequence
 
-from shelfrank.llm.pii.patterns import Span, digits_of, passes_luhn
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from shelfrank.llm.batches import run_starts
+from shelfrank.llm.pii.patterns import Span
 
 # Words that announce each kind, and words that announce look-alikes.
 CUES = {
@@ -33,20 +39,12 @@ HARMLESS_CUES = (
 KEY_PREFIXES = ("sk_live_", "sk-", "ghp_", "xoxb-", "AKIA", "AIza")
 
 _CONTEXT_CHARS = 28
-_DATE = re.compile(r"(19|20)\d\d[./-][01]?\d[./-][0-3]?\d(?!\d)|[0-3]?\d[./-][0-3]?\d[./-](19|20)\d\d(?!\d)")
-_GROUP = re.compile("[0-9]+")
-_SPELLED_SIGN = re.compile(r"(?i)[\[(](?:at|dot)[\])]")
+_DATE = r"(19|20)\d\d[./-][01]?\d[./-][0-3]?\d(\D|$)|[0-3]?\d[./-][0-3]?\d[./-](19|20)\d\d(\D|$)"
+_SPELLED_SIGN = r"(?i)[\[(](?:at|dot)[\])]"
 _COMMON_DOMAIN = re.compile(r"(?i)\W(com|org|net|edu|gov|io|de|fr|es|uk)\Z")
-_NUMBER_BEFORE, _NUMBER_AFTER = re.compile(r"[0-9]([ (),./:-]{0,2})\Z"), re.compile(r"([ (),./:-]{0,2})[0-9]")
-_ASSIGNMENT = re.compile(r"""[=:] ?["']?\Z""")
-
-
-def _any_word(words: tuple[str, ...]) -> re.Pattern:
-    return re.compile(rf"(?<![^\W_])(?:{'|'.join(map(re.escape, words))})(?![^\W_])")
-
-
-_CUE = {kind: _any_word(words) for kind, words in CUES.items()}
-_HARMLESS_CUE = _any_word(HARMLESS_CUES)
+# What may lie between two neighbouring numbers, and the part of it that makes them read as two.
+_GAP, _WIDE_GAP = "[ (),./:-]{0,2}", "[ (,./:-]? "
+_ASSIGNMENT = """[=:] ?["']?$"""
 
 
 def iban_remainder(text: str) -> int:
@@ -63,55 +61,117 @@ def _is_ipv6(text: str) -> bool:
     return True
 
 
-_WELL_FORMED = {
-    "mailbox": lambda text: bool(_COMMON_DOMAIN.search(text)),
-    "address": _is_ipv6,
-    "iban": lambda text: iban_remainder(text) == 1,
-    "secret": lambda text: text.startswith(KEY_PREFIXES),
-    "telephone": lambda text: text.startswith(("+", "(", "0")),
-    "payment": lambda text: passes_luhn(digits_of(text)),
-    "ssn": lambda text: list(map(len, _GROUP.findall(text))) == [3, 2, 4],
+class _Characters:
+    """The code points of many values in one array, and the groups of ASCII digits among them."""
+
+    def __init__(self, values: Sequence[str]):
+        self.values = values
+        self.lengths = np.fromiter(map(len, values), np.int64, len(values))
+        self._codes = np.frombuffer("".join(values).encode("utf-32-le"), "<i4")
+        self._owners = np.repeat(np.arange(len(values)), self.lengths)
+        self._alphabet = np.flatnonzero(np.bincount(self._codes)).tolist()
+        self._is_digit = (self._codes >= ord("0")) & (self._codes <= ord("9"))
+        self._opens_group = self._is_digit & ~np.append(False, self._is_digit[:-1] & (np.diff(self._owners) == 0))
+        self.digits, self.groups = self._total(self._is_digit), self._total(self._opens_group)
+
+    def _total(self, chosen: np.ndarray) -> np.ndarray:
+        return np.bincount(self._owners[chosen], minlength=len(self.values))
+
+    def count(self, holds: Callable[[str], bool]) -> np.ndarray:
+        """How many characters of each value pass a test."""
+        return self._total(np.isin(self._codes, [code for code in self._alphabet if holds(chr(code))]))
+
+    def distinct(self) -> np.ndarray:
+        """How many different characters each value has."""
+        return self._total(run_starts(np.sort(self._owners << 32 | self._codes)))
+
+    def group_shapes(self) -> np.ndarray:
+        """The sizes of each value's first, last, shortest and longest group, or 0, and its first digit, or -1."""
+        sizes = np.bincount(self._opens_group.cumsum()[self._is_digit] - 1)
+        some = self.groups > 0
+        ends = self.groups.cumsum()[some]
+        starts = ends - self.groups[some]
+        shapes = np.tile([[0], [0], [0], [0], [-1]], len(self.values))
+        shapes[:, some] = [
+            sizes[starts],
+            sizes[ends - 1],
+            np.minimum.reduceat(sizes, starts),
+            np.maximum.reduceat(sizes, starts),
+            self._codes[self._opens_group][starts] - ord("0"),
+        ]
+        return shapes
+
+    def pass_luhn(self) -> np.ndarray:
+        """Whether each value's last digit is the check digit of a payment card number."""
+        owners = self._owners[self._is_digit]
+        from_end = self.digits.cumsum()[owners] - 1 - np.arange(len(owners))
+        doubled = (self._codes[self._is_digit] - ord("0")) << (from_end % 2)
+        return np.bincount(owners, doubled - 9 * (doubled > 9), len(self.values)) % 10 == 0
+
+
+_WELL_FORMED: dict[str, Callable[[_Characters], Sequence[bool]]] = {
+    "mailbox": lambda chars: [bool(_COMMON_DOMAIN.search(value)) for value in chars.values],
+    "address": lambda chars: list(map(_is_ipv6, chars.values)),
+    "iban": lambda chars: [iban_remainder(value) == 1 for value in chars.values],
+    "secret": lambda chars: [value.startswith(KEY_PREFIXES) for value in chars.values],
+    "telephone": lambda chars: [value[0] in "+(0" for value in chars.values],
+    "payment": _Characters.pass_luhn,
+    "ssn": lambda chars: _matches(pa.array(chars.values), r"^\D*\d{3}\D+\d{2}\D+\d{4}$"),
 }
 
 
-def _distance(cue: re.Pattern, before: str) -> int:
-    return min((len(before) - match.end() for match in cue.finditer(before)), default=_CONTEXT_CHARS)
+def _matches(texts: pa.Array, pattern: str) -> np.ndarray:
+    return np.asarray(pc.match_substring_regex(texts, pattern))
+
+
+def _cue_distances(cues: Sequence[str], before: pa.Array) -> np.ndarray:
+    """How far each text ends behind the last of the `cues` that is a whole word in it."""
+    any_cue = "|".join(map(re.escape, cues))
+    whole_word = re.compile(rf"(?<![^\W_])(?:{any_cue})(?![^\W_])")
+    distances, cued = np.full(len(before), _CONTEXT_CHARS), _matches(before, any_cue)
+    distances[cued] = [
+        min((len(text) - match.end() for match in whole_word.finditer(text)), default=_CONTEXT_CHARS)
+        for text in before.filter(cued).to_pylist()
+    ]
+    return distances
 
 
-def _closeness(number: re.Match | None) -> int:
-    """0 without a neighbouring number, 1 if a space lies between, 2 if the two read as one."""
-    return 0 if number is None else 1 if number[1].endswith(" ") and ")" not in number[1] else 2
+def _formats(kind: str, values: list[str]) -> list[np.ndarray]:
+    chars, texts = _Characters(values), pa.array(values)
+    return [
+        chars.lengths,
+        chars.digits,
+        chars.groups,
+        *chars.group_shapes(),
+        chars.count(str.isupper),
+        chars.count(str.islower),
+        chars.distinct(),
+        *(pc.count_substring(texts, sign) for sign in " .-/:@+"),
+        pc.not_equal(pc.count_substring(texts, "("), pc.count_substring(texts, ")")),
+        pc.count_substring_regex(texts, _SPELLED_SIGN),
+        _WELL_FORMED[kind](chars),
+        _matches(texts, _DATE),
+    ]
 
 
-def describe(text: str, span: Span) -> list[float]:
-    """The features of one candidate."""
-    value = text[span.start : span.end]
-    before, after = text[max(span.start - _CONTEXT_CHARS, 0) : span.start].lower(), text[span.end : span.end + 6]
-    groups = _GROUP.findall(value)
-    sizes = list(map(len, groups)) or [0]
+def _contexts(kind: str, before: pa.Array, after: pa.Array) -> list[np.ndarray]:
+    """A neighbouring number counts 2 if the two read as one, and 1 if a space lies between."""
+    letter_follows_next = np.asarray(pc.utf8_is_alpha(pc.utf8_slice_codeunits(after, 1, 2)))
     return [
-        span.end - span.start,
-        sum(sizes),
-        len(groups),
-        sizes[0],
-        sizes[-1],
-        min(sizes),
-        max(sizes),
-        int(groups[0][0]) if groups else -1,
-        sum(map(str.isupper, value)),
-        sum(map(str.islower, value)),
-        len(set(value)),
-        *map(value.count, " .-/:@+"),
-        value.count("(") != value.count(")"),
-        len(_SPELLED_SIGN.findall(value)),
-        _WELL_FORMED[span.kind](value),
-        bool(_DATE.search(value)),
-        before[-1:].isalnum(),
-        after[:1].isalnum(),
-        after[:1] == "." and after[1:2].isalpha() or "dot" in after,
-        _closeness(_NUMBER_BEFORE.search(before[-3:])),
-        _closeness(_NUMBER_AFTER.match(after)),
-        bool(_ASSIGNMENT.search(before[-3:])),
-        _distance(_CUE[span.kind], before),
-        _distance(_HARMLESS_CUE, before),
+        pc.utf8_is_alnum(pc.utf8_slice_codeunits(before, -1)),
+        pc.utf8_is_alnum(pc.utf8_slice_codeunits(after, 0, 1)),
+        _matches(after, r"^\.") & letter_follows_next | _matches(after, "dot"),
+        2 * _matches(before, f"[0-9]{_GAP}$") - _matches(before, f"[0-9]{_WIDE_GAP}$"),
+        2 * _matches(after, f"^{_GAP}[0-9]") - _matches(after, f"^{_WIDE_GAP}[0-9]"),
+        _matches(before, _ASSIGNMENT),
+        _cue_distances(CUES[kind], before),
+        _cue_distances(HARMLESS_CUES, before),
     ]
+
+
+def describe(kind: str, candidates: Sequence[tuple[str, Span]]) -> np.ndarray:
+    """One row of features for each of some `candidates` of this kind, given as its text and its span there."""
+    values = [text[start:end] for text, (_, start, end) in candidates]
+    before = pa.array([text[max(start - _CONTEXT_CHARS, 0) : start].lower() for text, (_, start, _) in candidates])
+    after = pa.array([text[end : end + 6] for text, (_, _, end) in candidates])
+    return np.column_stack([*_formats(kind, values), *_contexts(kind, before, after)]).astype(float)

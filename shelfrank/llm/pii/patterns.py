@@ -4,6 +4,7 @@ Every pattern takes time linear in the text, and none reaches across a line brea
 """
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -52,6 +53,9 @@ CERTAIN_KINDS = tuple(_CERTAIN)
 
 # The kinds that are runs of digit groups, with the numbers of digits they can have.
 _DIGIT_COUNTS = {"telephone": range(7, 16), "payment": range(13, 20), "ssn": range(9, 10)}
+_KINDS_BY_DIGITS = {
+    digits: [kind for kind, fit in _DIGIT_COUNTS.items() if digits in fit] for digits in chain(*_DIGIT_COUNTS.values())
+}
 _MOST_GROUPS = 6
 _DIGIT_RUN = regex.compile(r"[+(]?[0-9]++(?:[ ()./-]{1,2}[0-9]++)*+")
 _DIGIT_GROUP = regex.compile(r"[+(]?([0-9]+)")
@@ -91,12 +95,13 @@ def certain_spans(text: str) -> list[Span]:
 
 def _number_candidates(text: str, start: int, end: int) -> Iterator[Span]:
     """Every few neighbouring digit groups, so that numbers written side by side come apart."""
-    recent: list[regex.Match] = []
+    recent: list[tuple[int, int]] = []
     for last in _DIGIT_GROUP.finditer(text, start, end):
-        recent, digits = [last, *recent[: _MOST_GROUPS - 1]], 0
-        for first in recent:
-            digits += len(first[1])
-            yield from (Span(kind, first.start(), last.end()) for kind, fit in _DIGIT_COUNTS.items() if digits in fit)
+        recent, digits, last_end = [(last.start(), len(last[1])), *recent[: _MOST_GROUPS - 1]], 0, last.end()
+        for first_start, size in recent:
+            digits += size
+            for kind in _KINDS_BY_DIGITS.get(digits, ()):
+                yield Span(kind, first_start, last_end)
 
 
 def candidate_spans(text: str) -> Iterator[Span]:

@@ -94,7 +94,8 @@ def test_hand_written_code_paths_and_number_tables_stay(spark, detector):
 
 def test_features_describe_the_whole_of_a_long_candidate():
     letters, digits_at_the_end = ("a1" * 200 + end for end in ("aaa", "111"))
-    assert describe(letters, Span("secret", 0, 403)) != describe(digits_at_the_end, Span("secret", 0, 403))
+    first, second = describe("secret", [(text, Span("secret", 0, 403)) for text in (letters, digits_at_the_end)])
+    assert first.tolist() != second.tolist()
 
 
 def test_precision_and_recall_on_unseen_sentences(spark, detector):
