@@ -28,10 +28,10 @@ from shelfrank.functions.sql import array, exprs
 from shelfrank.llm.bag_minhash import shingle_bags, signatures
 from shelfrank.llm.batches import cut_bytes, flat_bytes, run_starts, sliced_udf
 from shelfrank.llm.documents import keep_once, keyed_texts
-from shelfrank.llm.tiles import TILE_ROWS, compare_in_tiles, smallest_linked
-from shelfrank.operators.components import connected_components
+from shelfrank.llm.tiles import TILE_ROWS, compare_in_tiles
+from shelfrank.operators.components import connected_components, smallest_linked
 from shelfrank.operators.joins import broadcast_if_few, broadcast_if_small, counted_join, salted_join, with_group_totals
-from shelfrank.session import settle_as_table
+from shelfrank.session import settle_as_table, settle_counted
 
 _SIGNING_BYTES = 2**20
 _TEXTS_SIGNED_AT_ONCE = 48
@@ -151,14 +151,17 @@ def _exact_links(tile: pa.RecordBatch, left: slice, right: slice, threshold: flo
 
 
 def _mixed_buckets(members: DataFrame, room: str = "1") -> DataFrame:
-    """The members of buckets with several classes, and the `room` that the `largest` and the `others` need."""
+    """The members of buckets with several classes, and the `room` that the `largest` and the `others` need.
+
+    The shapes are counted first. Left to itself, Spark may broadcast the members, which gathers a bucket in one task.
+    """
     shapes = (
         members.groupBy("bucket", "class")
         .agg(F.expr(f"sum({room}) AS count"))
         .groupBy("bucket")
         .agg(*exprs("max(struct(count, class)) AS largest", "sum(count) - max(count) AS others"))
     )
-    return salted_join(members, shapes.where("others > 0"), "bucket", "node")
+    return counted_join(members, *settle_counted(shapes.where("others > 0")), "bucket", "node")
 
 
 def _thinned(mixed: DataFrame, shingles: DataFrame, threshold: float, crowd_rows: int) -> DataFrame:
