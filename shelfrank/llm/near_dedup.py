@@ -199,7 +199,8 @@ def _neighbourhoods(likely: DataFrame, largest: int) -> DataFrame:
     A group of more than `largest` nodes would need more tiles than its buckets do, and keeps those.
     """
     links = likely.where("anchor <> node").selectExpr("anchor AS a", "node AS b").distinct()
-    groups = with_group_totals(settle_as_table(connected_components(links)), ["root"], "node", ["count(*) AS size"])
+    roots = settle_as_table(connected_components(links))
+    groups = counted_join(roots, *settle_counted(roots.groupBy("root").agg(F.expr("count(*) AS size"))), "root", "node")
     bucket = f"IF(size <= {largest}, root, bucket) AS bucket"
     once_per_bucket = likely.drop("anchor").distinct()
     return once_per_bucket.join(groups, "node").selectExpr(bucket, "node", "class", "weight").distinct()
