@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.sql import exprs
 from shelfrank.llm.batches import scramble
-from shelfrank.llm.tiles import TILE_ROWS, compare_in_tiles, smallest_linked
-from shelfrank.operators.components import connected_components
+from shelfrank.llm.tiles import TILE_ROWS, compare_in_tiles
+from shelfrank.operators.components import connected_components, smallest_linked
 from shelfrank.operators.joins import counted_join, salted_join, with_group_totals
 from shelfrank.session import settle_as_table, settle_counted
 
@@ -174,20 +174,38 @@ def _core_links(crowds: DataFrame) -> DataFrame:
     return counted.where("total > copies").selectExpr("node", "total - copies AS links", "anchor")
 
 
+def _suspects(vectors: np.ndarray, left: slice, right: slice, threshold: float) -> np.ndarray:
+    """Which rows of a tile may have a link, judged in single precision with room for its worst rounding error."""
+    unit = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    near = unit[left] @ unit[right].T.copy() >= threshold - (unit.shape[1] + 4) * np.finfo(np.float32).eps
+    if left == right:
+        np.fill_diagonal(near, False)
+    suspect = np.zeros(len(vectors), bool)
+    suspect[left] |= near.any(axis=1)
+    suspect[right] |= near.any(axis=0)
+    return suspect
+
+
 def _tile_links(tile: pa.RecordBatch, left: slice, right: slice, family: HashFamily, threshold: float) -> tuple:
     """Each node with links that no crowd holds and no earlier table found, their number, and its anchor."""
-    vectors, crowds = _matrix(tile["embedding"]), tile["crowd"].fill_null(-1).to_numpy()
+    vectors, table = _matrix(tile["embedding"]), tile["table"][0].as_py()
+    suspect = _suspects(vectors, left, right, threshold)
+    if not suspect.any():
+        return tuple(np.empty((3, 0), np.int64))
+    nodes, copies, crowds = (tile[name].fill_null(-1).to_numpy()[suspect] for name in ("node", "copies", "crowd"))
+    vectors, split, own_block = vectors[suspect], int(suspect[left].sum()), left == right
+    left, right = slice(0, split), slice(0 if own_block else split, len(vectors))
+
     squares = (vectors * vectors).sum(axis=1)
     close = vectors[left] @ vectors[right].T / np.sqrt(np.outer(squares[left], squares[right])) >= threshold
     close &= (crowds[left, None] != crowds[right]) | (crowds[right] < 0)
-    ends_a, ends_b = np.nonzero(np.triu(close, 1) if left == right else close)
+    ends_a, ends_b = np.nonzero(np.triu(close, 1) if own_block else close)
     ends_b += right.start
     if len(ends_a):
-        for keys in family.keys(vectors, range(tile["table"][0].as_py())).T:
+        for keys in family.keys(vectors, range(table)).T:
             new = keys[ends_a] != keys[ends_b]
             ends_a, ends_b = ends_a[new], ends_b[new]
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    links = np.bincount(ends_a, copies[ends_b], len(tile)) + np.bincount(ends_b, copies[ends_a], len(tile))
+    links = np.bincount(ends_a, copies[ends_b], len(nodes)) + np.bincount(ends_b, copies[ends_a], len(nodes))
     anchors = smallest_linked(nodes, ends_a, ends_b)
     return nodes[links > 0], links[links > 0].astype(np.int64), anchors[links > 0]
 

@@ -17,22 +17,6 @@ _ROWS_PER_BATCH = 20_000
 Compare = Callable[[pa.RecordBatch, slice, slice], tuple[np.ndarray, ...]]
 
 
-def smallest_linked(ids: np.ndarray, rows_a: np.ndarray, rows_b: np.ndarray) -> np.ndarray:
-    """For each row of a tile, the smallest of the `ids` that the links between rows lead to.
-
-    Reporting that one link per row connects the same groups as reporting all of them.
-    """
-    distinct, places = np.unique(ids, return_inverse=True)
-    anchors, ends_a, ends_b = np.arange(len(distinct)), places[rows_a], places[rows_b]
-    while len(ends_a):
-        np.minimum.at(anchors, np.maximum(ends_a, ends_b), np.minimum(ends_a, ends_b))
-        while not np.array_equal(anchors, above := anchors[anchors]):
-            anchors = above
-        apart = anchors[ends_a] != anchors[ends_b]
-        ends_a, ends_b = anchors[ends_a[apart]], anchors[ends_b[apart]]
-    return distinct[anchors[places]]
-
-
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     last = None
     for batch in batches:
