@@ -25,6 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
 
 from shelfrank.llm.batches import bounds_of, flat_bytes, limit_batch_bytes, places_within, run_starts, slices
+from shelfrank.llm.shipping import WithItsClasses
 from shelfrank.operators.ordering import top
 from shelfrank.session import settle_as_table
 from shelfrank.sources.schemas import INT, LONG, schema, small_frame
@@ -187,8 +188,8 @@ def _task_leaders(
 def _search_block(texts: DataFrame, items: _ItemBlock, weighting: Weighting, depth: int) -> Iterator[DataFrame]:
     """The stored results of one block, if the corpus has a term. Its broadcasts end with it."""
     context = texts.sparkSession.sparkContext
-    block = context.broadcast(items)
-    corpus = context.broadcast(_measure(texts, block))
+    block = context.broadcast(WithItsClasses(items))
+    corpus = context.broadcast(WithItsClasses(_measure(texts, block)))
     if corpus.value.terms:
         search = partial(_task_leaders, block=block, corpus=corpus, weighting=weighting, depth=depth)
         leaders = texts.mapInArrow(search, "item bigint, doc_id bigint, score bigint, item_id bigint")

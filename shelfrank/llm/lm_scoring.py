@@ -33,6 +33,7 @@ from shelfrank.llm.batches import (
     slices,
     sums_between,
 )
+from shelfrank.llm.shipping import WithItsClasses
 from shelfrank.llm.tokens import TOKEN
 
 _LOTS = 2**40
@@ -215,7 +216,7 @@ def train_model(training: DataFrame, vocabulary_size: int) -> LanguageModel:
     for phase in _phases(int(counts.sum())):
         shard = F.expr(f"int((lot - {phase.start}) DIV {max(ceil((phase.end - phase.start) / phase.shards), 1)})")
         rows = training.where(f"lot >= {phase.start} AND lot < {phase.end}").repartitionById(phase.shards, shard)
-        shared, values = training.sparkSession.sparkContext.broadcast(model), model.weights.flat()
+        shared, values = training.sparkSession.sparkContext.broadcast(WithItsClasses(model)), model.weights.flat()
         learn = partial(_shard_change, model=shared, phase=phase)
         values += _summed(rows.sortWithinPartitions("lot", "ids").select("ids"), learn, len(values)) * _UNIT
         model = model._replace(weights=model.weights.shaped(values))
