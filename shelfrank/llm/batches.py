@@ -12,6 +12,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from shelfrank.llm.shipping import WithItsClasses
+
 SLICE_BYTES = 2 * 2**20
 BATCH_BYTES = 8 * 2**20
 
@@ -38,7 +40,7 @@ class PerWorker:
 
     def __init__(self, spark: SparkSession, build: Callable[[Any], Any], data: Any):
         self._build = build
-        self._shared = spark.sparkContext.broadcast({"data": data})
+        self._shared = spark.sparkContext.broadcast(WithItsClasses({"data": data}))
 
     def get(self) -> Any:
         """This worker's object."""
