@@ -76,10 +76,19 @@ def with_lowest_price(listing: DataFrame, prices: DataFrame) -> DataFrame:
     return listing.join(prices.groupBy("product_id").agg(*exprs("min(price) AS price_min")), "product_id", "left")
 
 
-def lowest_price_report(listing: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each listed product's `price` and `price_min`, and in how many snapshots it had a price."""
-    lows = prices.groupBy("product_id").agg(*exprs("min(price) AS price_min", "count(price) AS priced"))
-    joined = listing.join(lows, "product_id", "left")
+def single_lows(prices: DataFrame) -> DataFrame:
+    """Each price as a partial low: a product's lowest `price` in some snapshots, and how many were `priced`."""
+    return prices.selectExpr("product_id", "price", "IF(price IS NULL, 0L, 1L) AS priced")
+
+
+def merged_lows(lows: DataFrame) -> DataFrame:
+    """One partial low per product, from any number that cover different snapshots."""
+    return lows.groupBy("product_id").agg(*exprs("min(price) AS price", "sum(priced) AS priced"))
+
+
+def lowest_price_report(listing: DataFrame, lows: DataFrame) -> DataFrame:
+    """Each listed product's `price`, its `price_min` by the partial `lows`, and how many snapshots priced it."""
+    joined = listing.join(merged_lows(lows).withColumnRenamed("price", "price_min"), "product_id", "left")
     return joined.selectExpr("product_id", "price", "price_min", "coalesce(priced, 0) AS priced_snapshots")
 
 

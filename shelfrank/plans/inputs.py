@@ -12,7 +12,8 @@ from shelfrank.operators.history import with_lowest_price
 from shelfrank.operators.joins import attach
 from shelfrank.operators.scoring import with_scores
 from shelfrank.plans.extracts import page_sheets
-from shelfrank.plans.past import HISTORY_INPUTS, SNAPSHOT_STATES, archived_lows
+from shelfrank.plans.lows import archived_lows
+from shelfrank.plans.past import HISTORY_INPUTS, SNAPSHOT_STATES
 from shelfrank.preferences import Preferences
 from shelfrank.session import across_cores, settle
 from shelfrank.sources.schemas import LABEL_USES, small_frame

@@ -63,6 +63,11 @@ def snapshot_states(workspace: Workspace) -> dict[int, str]:
     return dict(workspace.table(SNAPSHOT_STATES).read().collect()) if workspace.is_saved(SNAPSHOT_STATES) else {}
 
 
+def is_consolidated(workspace: Workspace) -> bool:
+    """Whether the consolidated history holds all that its sources hold now."""
+    return workspace.is_current(SNAPSHOT_STATES, *CONSOLIDATED_INPUTS)
+
+
 def consolidated_history(workspace: Workspace) -> DataFrame:
     """All snapshots of the consolidated history. A filter on `snapshot_ts` prunes its partitions."""
     return snapshot_table(workspace, PRICE_HISTORY).read_partitions(snapshot_states(workspace))
@@ -79,7 +84,8 @@ def input_sightings(workspace: Workspace) -> DataFrame:
     return workspace.source("listing_history", optional=any(map(workspace.is_saved, ("current_listing", *_STORED))))
 
 
-def _with_stored(workspace: Workspace, rows: DataFrame) -> DataFrame:
+def with_stored(workspace: Workspace, rows: DataFrame) -> DataFrame:
+    """`rows` from the input history, followed by the `stored_sightings` in the same columns."""
     added = stored_sightings(workspace)
     return rows if added is None else rows.unionByName(added.select(*rows.columns))
 
@@ -107,18 +113,11 @@ def stored_sightings(workspace: Workspace) -> DataFrame | None:
 
 def past_sightings(workspace: Workspace) -> DataFrame:
     """Every past sighting, in the columns of `listing_history`."""
-    return _with_stored(workspace, input_sightings(workspace))
+    return with_stored(workspace, input_sightings(workspace))
 
 
 def archived_prices(workspace: Workspace) -> DataFrame:
     """One `price` per `product_id` and past `snapshot_ts`, from the consolidated history while that is current."""
-    if workspace.is_current(SNAPSHOT_STATES, *CONSOLIDATED_INPUTS):
+    if is_consolidated(workspace):
         return _as_of_listing(workspace, consolidated_history(workspace).select("product_id", "snapshot_ts", "price"))
-    return _with_stored(workspace, history.counted_prices(input_sightings(workspace)).drop("seen_id"))
-
-
-def archived_lows(workspace: Workspace) -> DataFrame:
-    """Past prices that include each product's lowest; the maintained lows, if current, spare the input history."""
-    if not workspace.is_current(MIN_PRICES, "listing_history"):
-        return archived_prices(workspace)
-    return _with_stored(workspace, workspace.table(MIN_PRICES).read().selectExpr("product_id", "price_min AS price"))
+    return with_stored(workspace, history.counted_prices(input_sightings(workspace)).drop("seen_id"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.functions.sql import literal
 from shelfrank.operators import history, sketches
 from shelfrank.operators.clipping import clipped_moments
+from shelfrank.plans.lows import counted_lows
 from shelfrank.plans.past import archived_prices, past_sightings
 from shelfrank.sources.workspace import Workspace
 
@@ -21,12 +22,11 @@ def historical_min_price(
     With `before`, in epoch seconds, only the snapshots before that time count.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    listing, prices = workspace.current("current_listing"), archived_prices(workspace)
+    listing, lows = workspace.current("current_listing"), counted_lows(workspace, before)
     if include_current:
-        prices = prices.unionByName(listing.select(*prices.columns))
-    if before is not None:
-        prices = prices.where(f"snapshot_ts < {literal(before)}")
-    return history.lowest_price_report(listing, prices)
+        in_time = listing if before is None else listing.where(f"snapshot_ts < {literal(before)}")
+        lows = lows.unionByName(history.single_lows(in_time))
+    return history.lowest_price_report(listing, lows)
 
 
 def price_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -25,6 +25,7 @@ from shelfrank.plans.inputs import (
     unknown_labels,
     with_scraped,
 )
+from shelfrank.plans.lows import lows_before, roll_up
 from shelfrank.plans.past import archived_prices, snapshot_states
 from shelfrank.plans.refresh import publish_all, publish_listing, replaced_listing
 from shelfrank.plans.storage import publish_price_history
@@ -95,14 +96,13 @@ def rebuild_ranking_from_pages(
     return rank_catalog(spark, data_dir, out_dir, preferences, refresh=True)
 
 
-def _standings(workspace: Workspace, preferences: Preferences, prices: DataFrame, *listings: DataFrame) -> list:
-    """The filtered ranking of each listing on its own, with the lowest of the `prices` that came before it."""
+def _standings(workspace: Workspace, preferences: Preferences, *listings: DataFrame) -> list:
+    """The filtered ranking of each listing on its own, with the lowest consolidated prices that came before it."""
     columns = [*preferences.columns(), "price_min"]
     pages = page_sheets(workspace) if preferences.scraped() else None
 
     def rank(listing: DataFrame) -> DataFrame:
-        earlier = history.before_listing(prices, listing)
-        products = history.with_lowest_price(listing.where(preferences.population), earlier)
+        products = history.with_lowest_price(listing.where(preferences.population), lows_before(workspace, listing))
         cleaned = partial(typed, workspace, products.join(workspace.current("spec_sheets"), "product_id", "left"))
         features = cleaned(columns) if pages is None else with_scraped(cleaned, pages, preferences, columns)
         kept = ranking.ranked(passing(scoring.with_scores(settle(features), preferences), preferences.filters))
@@ -123,8 +123,10 @@ def rerank_after_refresh(
     check_filters(spark, preferences.filters)
     workspace.check(*CATALOG_INPUTS, "listing_pages", "backup_files")
     new_listing = publish_listing(workspace)
-    prices = publish_price_history(workspace)
-    old, new = _standings(workspace, preferences, prices, replaced_listing(workspace), new_listing)
+    publish_price_history(workspace)
+    if workspace.is_kept:
+        roll_up(workspace)
+    old, new = _standings(workspace, preferences, replaced_listing(workspace), new_listing)
     return workspace.save("ranking_movements", ranking.movements(old, new), refreshed_ranking=new)
 
 
@@ -146,7 +148,7 @@ def rank_as_of(
     now = workspace.current("current_listing").selectExpr("max(snapshot_ts)").first()[0]
     old_enough = (ts for ts in snapshot_states(workspace) if now is not None and ts <= now - days_back * DAY_SECONDS)
     then = f"bigint({literal(max(old_enough, default=None))})"
-    [standings] = _standings(workspace, preferences, prices, prices.where(f"snapshot_ts = {then}"))
+    [standings] = _standings(workspace, preferences, prices.where(f"snapshot_ts = {then}"))
     return workspace.save("past_ranking", standings.selectExpr(f"{then} AS snapshot_ts", "*"))
 
 

@@ -16,7 +16,8 @@ from shelfrank.operators.release import gated_release
 from shelfrank.plans import wide_specs
 from shelfrank.plans.extracts import page_sheets
 from shelfrank.plans.inputs import newest_crawl
-from shelfrank.plans.past import ARCHIVE, HISTORY_INPUTS, archived_lows, snapshot_table
+from shelfrank.plans.lows import archived_lows
+from shelfrank.plans.past import ARCHIVE, HISTORY_INPUTS, snapshot_table
 from shelfrank.session import in_parallel, settle
 from shelfrank.sources.schemas import INPUTS, SNAPSHOTS, SPEC_LABELS
 from shelfrank.sources.workspace import Workspace

@@ -12,6 +12,7 @@ from shelfrank.functions.sql import exprs, literal
 from shelfrank.functions.times import month_text, utc_date
 from shelfrank.operators import history, listings
 from shelfrank.plans import past
+from shelfrank.plans.lows import SETTLED_DAYS, roll_up
 from shelfrank.plans.past import MIN_PRICES, snapshot_table
 from shelfrank.session import in_parallel, settle
 from shelfrank.sources import backups
@@ -269,6 +270,19 @@ def consolidate_price_history(spark: SparkSession, data_dir: str, out_dir: str |
     return history.with_earlier_low(publish_price_history(Workspace(spark, data_dir, out_dir)))
 
 
+def roll_up_price_lows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settled_days: float = SETTLED_DAYS
+) -> DataFrame:
+    """Sum up the settled history in one row per product, so that rankings read only the recent snapshots.
+
+    A snapshot is settled if it precedes the listing by over `settled_days`. Returns the lowest price and
+    the number of priced snapshots of every product seen in them. A rerun adds only what has settled since.
+    """
+    workspace = Workspace(spark, data_dir, out_dir)
+    publish_price_history(workspace)
+    return roll_up(workspace, settled_days).selectExpr("product_id", "price AS price_min", "priced AS priced_snapshots")
+
+
 def _new_loads(workspace: Workspace, stamp: str) -> AppendedTable:
     """Read the history's new files once, and store their counted prices by month of arrival."""
     register = AppendedTable(workspace.spark, workspace.path("loaded_history_files"), _FILES)
