@@ -27,7 +27,7 @@ from shelfrank.plans.inputs import (
 )
 from shelfrank.plans.lows import lows_before, roll_up
 from shelfrank.plans.past import archived_prices, snapshot_states
-from shelfrank.plans.refresh import publish_all, publish_listing, replaced_listing
+from shelfrank.plans.refresh import publish_all, publish_routinely, replaced_listing
 from shelfrank.plans.storage import publish_price_history
 from shelfrank.preferences import DEFAULTS, POPULATIONS, TRAVELLER, Filters, Preferences
 from shelfrank.session import in_parallel, settle
@@ -112,17 +112,22 @@ def _standings(workspace: Workspace, preferences: Preferences, *listings: DataFr
 
 
 def rerank_after_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, preferences: Preferences = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    preferences: Preferences = DEFAULTS,
+    gated: bool = False,
 ) -> DataFrame:
     """The routine job: refresh only the prices, rank again, and show which products entered, left or moved.
 
     The new listing and the one it replaced are each scored on their own, from the saved sheets and chip
     scores and with the lowest prices before them in the consolidated history. Writes the new ranking too.
+    `gated` publishes as `crawl_release_gate` does, so that no product leaves because its page failed.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     check_filters(spark, preferences.filters)
     workspace.check(*CATALOG_INPUTS, "listing_pages", "backup_files")
-    new_listing = publish_listing(workspace)
+    new_listing = publish_routinely(workspace, gated)
     publish_price_history(workspace)
     if workspace.is_kept:
         roll_up(workspace)

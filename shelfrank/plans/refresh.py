@@ -37,11 +37,23 @@ def _archive_listing(workspace: Workspace, crawl_ts: int | None) -> None:
     archive.save_once(workspace.stamp("current_listing"), lambda: replaced.select(*SNAPSHOTS.names))
 
 
+def _captured(listing: DataFrame) -> int | None:
+    return listing.selectExpr("max(snapshot_ts)").first()[0]
+
+
 def replaced_listing(workspace: Workspace) -> DataFrame:
-    """The listing that was current before the newest published crawl; it has no rows if there was none."""
-    archive = snapshot_table(workspace, ARCHIVE)
-    filled = next(filter(archive.partitions_of, reversed(archive.versions)), None)
-    return archive.read_version(filled) if filled else archive.read()
+    """The listing that was current before the newest published crawl; it has no rows if there was none.
+
+    It is whole: the archive lacks the rows of any catalog that the gate held back.
+    """
+    table = workspace.table("current_listing")
+    if earlier := table.versions[:-1]:
+        crawl_ts = _captured(workspace.current("current_listing"))
+        for version in reversed(earlier):
+            listing = table.read_version(version, INPUTS["current_listing"])
+            if _captured(listing) not in (None, crawl_ts):
+                return listing
+    return workspace.source("current_listing", optional=True)
 
 
 def publish_listing(workspace: Workspace, max_pages: int | None = None) -> DataFrame:
@@ -65,6 +77,34 @@ def publish_listing(workspace: Workspace, max_pages: int | None = None) -> DataF
     return table.save(listings.snapshots(blocks).selectExpr(*INPUTS["current_listing"].names), label)
 
 
+def _gate_label(workspace: Workspace) -> str:
+    return workspace.stamp("listing_pages", settings="gated")
+
+
+def _release(workspace: Workspace) -> DataFrame:
+    """Publish the complete catalogs and return the verdicts."""
+    table, label = workspace.table("current_listing"), _gate_label(workspace)
+    if table.is_at(label):
+        return workspace.table("release_verdicts").read()
+    workspace.check("listing_pages", "current_listing")
+    old = workspace.current("current_listing") if table.versions else workspace.source("current_listing", optional=True)
+    release = gated_release(workspace.source("listing_pages"), old)
+    new = settle(release.listing)
+    replaced = old.join(new, ["product_id", "snapshot_ts"], "left_anti").select(SNAPSHOTS.names)
+    snapshot_table(workspace, ARCHIVE).save_once(workspace.stamp("current_listing", settings=label), lambda: replaced)
+    verdicts = workspace.save("release_verdicts", release.report, label, holding_pages=release.missing)
+    table.save(new, label)
+    return verdicts
+
+
+def publish_routinely(workspace: Workspace, gated: bool) -> DataFrame:
+    """The listing of a routine job. It passes the gate if `gated`, or if the gate has judged these very pages."""
+    if gated or workspace.table("current_listing").is_at(_gate_label(workspace)):
+        _release(workspace)
+        return workspace.current("current_listing")
+    return publish_listing(workspace)
+
+
 def publish_specs(workspace: Workspace) -> DataFrame:
     """The work of `refresh_specs`, as a stage of a larger job."""
     inputs = ("current_listing", *HISTORY_INPUTS, "detail_pages", "image_files")
@@ -123,19 +163,7 @@ def crawl_release_gate(spark: SparkSession, data_dir: str, out_dir: str | None =
     become history. Returns a verdict per crawl and catalog, and also writes the pages that hold catalogs
     back. Once they have been fetched, a rerun releases those catalogs.
     """
-    workspace = Workspace(spark, data_dir, out_dir)
-    table, label = workspace.table("current_listing"), workspace.stamp("listing_pages", settings="gated")
-    if table.is_at(label):
-        return workspace.table("release_verdicts").read()
-    workspace.check("listing_pages", "current_listing")
-    old = workspace.current("current_listing") if table.versions else workspace.source("current_listing", optional=True)
-    release = gated_release(workspace.source("listing_pages"), old)
-    new = settle(release.listing)
-    replaced = old.join(new, ["product_id", "snapshot_ts"], "left_anti").select(SNAPSHOTS.names)
-    snapshot_table(workspace, ARCHIVE).save_once(workspace.stamp("current_listing", settings=label), lambda: replaced)
-    verdicts = workspace.save("release_verdicts", release.report, label, holding_pages=release.missing)
-    table.save(new, label)
-    return verdicts
+    return _release(Workspace(spark, data_dir, out_dir))
 
 
 def refresh_specs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from shelfrank.operators.chips import CPU, GPU, Chip
 from shelfrank.operators.joins import attach
 from shelfrank.plans.extracts import stored_page_sheets
 from shelfrank.plans.inputs import CATALOG_INPUTS, scored_catalog
-from shelfrank.plans.refresh import publish_listing
+from shelfrank.plans.refresh import publish_routinely
 from shelfrank.preferences import DEFAULTS, Preferences
 from shelfrank.session import in_parallel, settle, settle_as_table
 from shelfrank.sources.saved import Version
@@ -77,16 +77,17 @@ def top_up_catalog(
     out_dir: str | None = None,
     preferences: Preferences = DEFAULTS,
     site: str = chips.BENCHMARK_SITE,
+    gated: bool = False,
 ) -> DataFrame:
     """Publish the newest listing, fill in only the sheets and chip scores that it lacks, and score it.
 
     A stored sheet with any spec stays, and so does a stored score other than 0, whatever newer pages say.
     Writes each product's `sheet_source`, how many of its chips were `looked_up`, and its score, and the
-    product and benchmark pages that are still to be fetched.
+    product and benchmark pages that are still to be fetched. `gated` publishes as `crawl_release_gate` does.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     workspace.check(*CATALOG_INPUTS, "detail_pages", "chip_pages")
-    listing = publish_listing(workspace)
+    listing = publish_routinely(workspace, gated)
     refreshes = [_refreshes(workspace, name) for name in ("spec_sheets", CPU.table, GPU.table)]
     label = _LABEL + workspace.stamp("current_listing", "detail_pages", "chip_pages", settings=(site, refreshes))
     products = _top_up_sheets(workspace, listing, label)

@@ -5,7 +5,9 @@ from datetime import datetime
 
 import pytest
 
-from shelfrank.plans import prices, refresh
+from shelfrank.plans import prices, ranking, refresh, top_up
+from shelfrank.preferences import Filters, Preferences
+from shelfrank.sources.schemas import INPUTS
 from shelfrank.sources.workspace import Workspace
 from tests import by_hand
 from tests.support import assert_rows, commits, read_table, stopped_before_commit, write_tables
@@ -41,11 +43,13 @@ def test_verdicts_and_listing(spark, tables, tmp_path):
     assert_rows(Workspace(spark, tables, tmp_path).current("current_listing"), listing)
 
 
-def test_a_held_back_catalog_is_released_when_its_page_arrives(spark, tmp_path):
-    def page(fetch_id, catalog, page_no):
-        block = f"<div class=product id={catalog}><a class=white href=x></a><a class=go>50€</a></div>"
-        return fetch_id, "u", f"{catalog}/", page_no, 20, datetime(2017, 7, 1), f"<a aria-label=Next rel=1></a>{block}"
+def page(fetch_id, catalog, page_no, crawl_ts=20, price=50):
+    block = f"<div class=product id={catalog}><a class=white href=x></a><a class=go>{price}€</a></div>"
+    html = f"<a aria-label=Next rel=1></a>{block}"
+    return fetch_id, "u", f"{catalog}/", page_no, crawl_ts, datetime(2017, 7, 1), html
+
 
+def test_a_held_back_catalog_is_released_when_its_page_arrives(spark, tmp_path):
     fetches = [page(1, "a", None), page(2, "a", 1), page(3, "b", None)]
     listing = [(catalog, f"{catalog}/x", None, 90, 10) for catalog in "ab"]
     tables = write_tables(tmp_path / "in", listing_pages=fetches, current_listing=listing)
@@ -62,3 +66,31 @@ def test_a_held_back_catalog_is_released_when_its_page_arrives(spark, tmp_path):
     assert_rows(refresh.crawl_release_gate(spark, *folders).select("verdict"), [("published",)] * 2)
     assert_rows(prices.historical_min_price(spark, *folders), [(catalog, 50.0, 90.0, 1) for catalog in "ab"])
     assert commits(folders[1])["listing_archive"] == 2
+
+
+WITHOUT_PAGE_OF_B = [page(1, "a", None), page(2, "a", 1), page(3, "b", None)]
+
+
+@pytest.fixture
+def folders(tmp_path):
+    listing = [(catalog, f"{catalog}/x", None, 90, 10) for catalog in "ab"]
+    given = dict.fromkeys(INPUTS, ()) | {"listing_pages": WITHOUT_PAGE_OF_B, "current_listing": listing}
+    return write_tables(tmp_path / "in", **given), tmp_path / "out"
+
+
+def test_a_rerank_keeps_a_held_back_catalog_on_both_sides(spark, folders):
+    def rerank(**options):
+        moved = ranking.rerank_after_refresh(spark, *folders, Preferences(filters=Filters()), **options)
+        return moved.select("product_id", "old_price", "new_price", "old_price_min", "new_price_min")
+
+    refresh.crawl_release_gate(spark, *folders)
+    assert_rows(rerank(), [("a", 90.0, 50.0, None, 90.0), ("b", 90.0, 90.0, None, None)])
+    without_page_of_a = [page(4, "a", None, 30), page(5, "b", None, 30), page(6, "b", 1, 30, price=70)]
+    write_tables(folders[0], listing_pages=WITHOUT_PAGE_OF_B + without_page_of_a)
+    assert_rows(rerank(gated=True), [("a", 50.0, 50.0, 90.0, 90.0), ("b", 90.0, 70.0, None, 90.0)])
+    assert commits(folders[1])["current_listing"] == 2
+
+
+def test_a_gated_top_up_keeps_a_held_back_catalog(spark, folders):
+    assert_rows(top_up.top_up_catalog(spark, *folders, gated=True).select("product_id"), [("a",), ("b",)])
+    assert_rows(Workspace(spark, *folders).table("holding_pages").read().select("url"), [("b/1",)])
