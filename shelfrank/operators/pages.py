@@ -33,14 +33,19 @@ def latest(
     return pages if wanted is None else pages.join(wanted.select(*by).distinct(), list(by), "left_semi")
 
 
-def look_up_pages(wanted: DataFrame, fetches: DataFrame) -> DataFrame:
+def delivered(fetches: DataFrame) -> DataFrame:
+    """The `url`, time, id and address of each fetch in a scan of the page store that delivered a page."""
+    return with_address(fetches).where("html IS NOT NULL").select("url", *FETCH_ORDER, *ADDRESS)
+
+
+def look_up_pages(wanted: DataFrame, fetches: DataFrame, index: DataFrame) -> DataFrame:
     """Give every wanted `url` the `fetch_id` and `html` of its page, or nulls if no fetch of it succeeded.
 
-    `fetches` is a scan of the page store. The winning fetch is chosen by its address, so no aggregate
-    or checkpoint carries a page, and superseded or unwanted pages never leave the scan.
+    `fetches` is a scan of the page store, and `index` holds the rows of `delivered` that may count. The
+    winning fetch is chosen there, so no aggregate or checkpoint carries a page, files without a winner
+    stay shut, and superseded or unwanted pages never leave the scan.
     """
-    winners = latest(with_address(fetches).where("html IS NOT NULL"), ADDRESS)
-    chosen = settle_as_table(attach(wanted, winners, "url"))
+    chosen = settle_as_table(attach(wanted, latest(index, ADDRESS), "url"))
     pages = rows_at(fetches, chosen.where("fetch_id IS NOT NULL")).select(*ADDRESS, "html")
     failed = chosen.where("fetch_id IS NULL").selectExpr("*", "string(NULL) AS html")
     return failed.unionByName(pages.join(broadcast_if_few(chosen), ADDRESS)).drop(*ADDRESS)

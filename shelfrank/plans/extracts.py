@@ -24,8 +24,9 @@ _DIGEST = "unhex(sha2(html, 256)) AS digest"
 _FILE_STATE = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS file_state"
 
 
-def _indexed_fetches(workspace: Workspace) -> DataFrame:
+def indexed_fetches(workspace: Workspace) -> DataFrame:
     """The index, brought up to date, without the rows of files that have since been replaced or removed."""
+    workspace.check("detail_pages")
     index = AppendedTable(workspace.spark, workspace.path("page_index"), _INDEX)
     listed = workspace.spark.read.load(workspace.source_path("detail_pages"), "binaryFile")
     files = settle_as_table(listed.selectExpr("_metadata.file_path", _FILE_STATE))
@@ -40,9 +41,8 @@ def _indexed_fetches(workspace: Workspace) -> DataFrame:
 
 def stored_page_sheets(workspace: Workspace, wanted: DataFrame | None = None) -> DataFrame:
     """The `specs` of every `url`, or every `wanted` one, whose latest page has any; new pages are parsed and stored."""
-    workspace.check("detail_pages")
     extracts = AppendedTable(workspace.spark, workspace.path("page_extracts"), _EXTRACTS)
-    pages = settle_as_table(latest(_indexed_fetches(workspace), ["digest", *ADDRESS], wanted=wanted))
+    pages = settle_as_table(latest(indexed_fetches(workspace), ["digest", *ADDRESS], wanted=wanted))
     contents = newest(pages, ["digest"], ADDRESS, ADDRESS)
     unknown, count = settle_counted(contents.join(extracts.read(), "digest", "left_anti"))
     if count:

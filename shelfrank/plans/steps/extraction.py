@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.extractors import spec_cells
+from shelfrank.functions.sql import literal
 from shelfrank.functions.text import spec_label, spec_value
 from shelfrank.operators import chips, images, listings, pages, specs
 from shelfrank.operators.joins import attach
-from shelfrank.plans.extracts import page_sheets
+from shelfrank.plans.extracts import indexed_fetches, page_sheets
 from shelfrank.plans.inputs import newest_crawl
 from shelfrank.sources.workspace import Workspace
 
@@ -32,11 +33,18 @@ def _lookup_urls(workspace: Workspace, chip: chips.Chip) -> DataFrame:
     return chips.with_lookup_url(chips.chip_names(workspace.current("spec_sheets"), chip), chip)
 
 
-def page_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each listed product's page, or nulls if no fetch of it succeeded."""
+def page_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None, before: int | None = None) -> DataFrame:
+    """Each listed product's page, or nulls if no fetch of it succeeded.
+
+    With `before`, in epoch seconds, it is the page as last fetched before that time. With an output folder,
+    the fetch is chosen in the stored page index, so only new files and those with a chosen page are opened.
+    """
     workspace = Workspace(spark, data_dir, out_dir)
-    wanted = workspace.current("current_listing").select("product_id", "url")
-    return pages.look_up_pages(wanted, workspace.source("detail_pages"))
+    wanted, fetches = workspace.current("current_listing").select("product_id", "url"), workspace.source("detail_pages")
+    index = indexed_fetches(workspace) if workspace.is_kept else pages.delivered(fetches)
+    if before is not None:
+        index = index.where(f"fetched_at < timestampadd(SECOND, {literal(before)}, TIMESTAMP_NTZ '1970-01-01')")
+    return pages.look_up_pages(wanted, fetches, index)
 
 
 def listing_filter(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

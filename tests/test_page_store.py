@@ -1,7 +1,8 @@
 """How little of the page store is carried, parsed and rewritten. The pages are made up for the tests."""
 
+import os
 import re
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
@@ -60,6 +61,29 @@ def test_a_lookup_carries_no_page_through_a_shuffle_or_a_checkpoint(spark, folde
     assert "Scan" in carriers and not any(re.search("Aggregate|Exchange|Sort", name) for name in carriers)
 
 
+def test_an_indexed_file_of_superseded_pages_is_not_opened_again(spark, folders, deliver, tmp_path):
+    deliver("a", winner := fetch(3, "u1", a=3))
+    deliver("b", fetch(1, "u1", a=1), fetch(2, "gone", a=2))
+    extraction.page_lookup(spark, *folders)
+    # Zeroed for the test under its old size and time, so that any read of it would fail.
+    superseded = tmp_path / "my pages" / "detail_pages.parquet" / "b.parquet"
+    state = superseded.stat()
+    superseded.write_bytes(bytes(state.st_size))
+    os.utime(superseded, ns=(state.st_atime_ns, state.st_mtime_ns))
+    deliver("c", late := fetch(4, "u2", a=4))
+    pages = extraction.page_lookup(spark, *folders).select("product_id", "html")
+    assert_rows(pages, [("p1", winner[-1]), ("p2", late[-1]), ("p3", None)])
+    assert written(spark, folders, "page_index") == [3, 1]
+
+
+@pytest.mark.parametrize("kept", [False, True])
+def test_a_page_is_looked_up_as_it_was_before_a_time(spark, folders, deliver, kept):
+    deliver("a", fetch(1, "u1", a=1), fetch(2, "u1"), fetch(3, "u1", a=3), fetch(4, "u2", a=4))
+    third_minute = int(NOON.replace(tzinfo=UTC).timestamp()) + 180
+    pages = extraction.page_lookup(spark, folders[0], folders[1] if kept else None, before=third_minute)
+    assert_rows(pages.select("product_id", "fetch_id"), [("p1", 1), ("p2", None), ("p3", None)])
+
+
 @pytest.mark.parametrize("limit", [0, 100])
 def test_rows_are_found_by_address_and_other_files_stay_shut(spark, folders, deliver, configure, monkeypatch, limit):
     for name in range(3):
