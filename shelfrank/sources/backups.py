@@ -51,7 +51,8 @@ def _typed(records: DataFrame) -> DataFrame:
         "nullif(get(fields, url_at), '') AS url",
         "nullif(get(fields, image_url_at), '') AS image_url",
         f"{number('get(fields, prix_at)')} AS price",
-        """CASE WHEN size(fields) < field_count THEN 'too_few_fields'
+        """CASE WHEN oversized THEN 'oversized'
+                WHEN size(fields) < field_count THEN 'too_few_fields'
                 WHEN size(fields) > field_count THEN 'too_many_fields'
                 WHEN get(fields, 0) = '' THEN 'no_id' END AS reason""",
         "IF(reason IS NULL, NULL, record) AS record",
@@ -61,7 +62,7 @@ def _typed(records: DataFrame) -> DataFrame:
 def backup_records(backups: DataFrame) -> DataFrame:
     """One typed row per record of `listing_backups`; `reason` says why a bad one is bad."""
     files = backups.selectExpr("file_path", "snapshot_ts", f"{records_in('csv_text')} AS records")
-    layouts = _with_layout(files, "get(records, 0)")
+    layouts = _with_layout(files, "get(records, 0)").selectExpr("*", "FALSE AS oversized")
     return _typed(layouts.selectExpr("* EXCEPT (records)", "posexplode(records) AS (line, record)").where("line > 0"))
 
 
@@ -79,9 +80,13 @@ def list_backup_folder(spark: SparkSession, folder: str, prefix: str = PREFIX) -
 def read_backup_folder(
     spark: SparkSession, folder: str, prefix: str = PREFIX, only: DataFrame | None = None
 ) -> DataFrame:
-    """`backup_records` for the backups below a folder, or `only` some. A large one is read by many tasks."""
+    """`backup_records` for the backups below a folder, or `only` some. A large one is read by many tasks.
+
+    Each line of an oversized record is bad, also where that record is the header, which then names no column.
+    """
     records = read_records(spark, folder, _name_pattern(prefix), only)
-    headers = records.where("record_no = 1").selectExpr("file_path", f"{_SNAPSHOT_TS} AS snapshot_ts", "record")
+    columns = ("file_path", f"{_SNAPSHOT_TS} AS snapshot_ts", "IF(oversized, '', record) AS record")
+    headers = records.where("record_no = 1").selectExpr(*columns).distinct()
     wanted = headers.where("snapshot_ts IS NOT NULL") if only is None else headers.join(only, "file_path", "left_semi")
     layouts = _with_layout(wanted, "record").drop("record")
-    return _typed(records.where("record_no > 1").join(broadcast_if_small(layouts), "file_path"))
+    return _typed(records.where("record_no > 1 OR oversized").join(broadcast_if_small(layouts), "file_path"))

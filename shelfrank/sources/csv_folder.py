@@ -65,9 +65,11 @@ _READERS = {TEXT: str, DOUBLE: number, LONG: _whole_number}
 
 
 def _header(name: str, records: DataFrame) -> list[str]:
-    labels = f"transform({fields_of('record')}, heading -> coalesce({spec_label('heading')}, '')) AS labels"
-    headers = records.where("record_no = 1").selectExpr("file_path", labels)
+    labels = f"transform({fields_of('record')}, heading -> coalesce({spec_label('heading')}, ''))"
+    headers = records.where("record_no = 1").selectExpr("file_path", f"IF(oversized, NULL, {labels}) AS labels")
     kinds = headers.groupBy("labels").agg(*exprs("min(file_path) AS file_path")).take(2)
+    if endless := [kind.file_path for kind in kinds if kind.labels is None]:
+        raise SchemaError(f"{name}: the header of {endless[0]} is oversized; is a quote left open?")
     if len(kinds) > 1:
         raise SchemaError(f"{name}: the header of {kinds[0].file_path} differs from that of {kinds[1].file_path}")
     if not kinds or kinds[0].labels[0]:
@@ -101,9 +103,9 @@ def read_table(
 ) -> CsvTable:
     """Read one table; raises `SchemaError` if a column is missing or its files' headers differ.
 
-    Empty fields and unreadable numbers are null. A record is bad if it has no key, or another number of
-    fields than the header. Of records with the same key the last counts. The spec table also gets the map
-    `specs`, with the values of any columns named in `labels`.
+    Empty fields and unreadable numbers are null. A record is bad if it is oversized, has no key, or has
+    another number of fields than the header. Of records with the same key the last counts. The spec table
+    also gets the map `specs`, with the values of any columns named in `labels`.
     """
     records, has_specs = read_records(spark, f"{folder}/{getattr(layout, name)}"), name == "spec_sheets"
     header = _header(name, records)
@@ -111,7 +113,9 @@ def read_table(
     if has_specs:
         entries = ", ".join(f"{literal(label)}, {_field(header, label)}" for label in dict.fromkeys(labels))
         columns["specs"] = f"CAST(map({entries}) AS MAP<STRING, STRING>)"
-    reason = f"CASE WHEN size(fields) <> {len(header)} THEN 'wrong_field_count' WHEN fields[0] = '' THEN 'no_id' END"
+    reason = f"""CASE WHEN oversized THEN 'oversized'
+                      WHEN size(fields) <> {len(header)} THEN 'wrong_field_count'
+                      WHEN fields[0] = '' THEN 'no_id' END"""
     judged = records.where("record_no > 1").selectExpr("*", f"{fields_of('record')} AS fields", f"{reason} AS reason")
     typed = settle(
         judged.selectExpr(

@@ -7,7 +7,8 @@ quotes. Here the text reader splits the files into byte ranges as usual, and the
 2. A prefix scan over the ranges of each file finds which of the two readings is true.
 3. A line that is a whole record stays where it is. Only the lines of longer records are shuffled and joined.
 
-A quote opens a value only at the start of a field, so a stray inch mark does not upset the parity.
+A quote opens a value only at the start of a field, so a stray inch mark does not upset the parity. One that
+is never closed would make the rest of its file one row in one task, so records are joined only up to a size.
 """
 
 import re
@@ -21,8 +22,10 @@ from pyspark.sql import functions as F
 from shelfrank.functions.sql import exprs, literal
 from shelfrank.functions.text import matches, substitute
 from shelfrank.operators.addresses import pruned_to_files
-from shelfrank.operators.joins import broadcast_if_small
-from shelfrank.session import settle_as_table
+from shelfrank.operators.joins import broadcast_if_few, broadcast_if_small
+from shelfrank.session import settle_as_table, settle_counted
+
+MOST_RECORD_BYTES = 64 * 2**20
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,]*+'
@@ -114,12 +117,26 @@ def _range_starts(lines: DataFrame) -> DataFrame:
     )
 
 
+def _joined(parts: DataFrame) -> DataFrame:
+    """The records that these lines are parts of. Their sizes are summed first, which gathers no text."""
+    key = ["file_path", "record_no"]
+    sizes = parts.groupBy(key).agg(F.expr("sum(octet_length(record) + 1) - 1 AS bytes"))
+    too_large, count = settle_counted(sizes.where(f"bytes > {MOST_RECORD_BYTES}").select(key))
+    whole = exprs(r"listagg(record, '\n') WITHIN GROUP (ORDER BY range_start, line) AS record", "FALSE AS oversized")
+    if not count:
+        return parts.groupBy(key).agg(*whole)
+    too_large = broadcast_if_few(too_large)
+    loose = parts.join(too_large, key, "left_semi").selectExpr(*key, "record", "TRUE AS oversized")
+    return parts.join(too_large, key, "left_anti").groupBy(key).agg(*whole).union(loose)
+
+
 def read_records(spark: SparkSession, path: str, name_pattern: str = "*", needed: DataFrame | None = None) -> DataFrame:
     """Every `record` of the files at or below `path` whose name fits a glob, with its `file_path` and `record_no`.
 
     Records count from 1 in each file. Lines end in LF or CRLF, blank ones give nothing, and a quote that
-    is never closed runs to the file's last line. The files are read once, and given the `file_path` of those
-    that are `needed`, the others may be left shut.
+    is never closed runs to the file's last line. A record whose lines add up to over `MOST_RECORD_BYTES`
+    is `oversized` and gives a row for each of them. The files are read once, and given the `file_path` of
+    those that are `needed`, the others may be left shut.
     """
     files = spark.read.text(glob_escaped(path), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=name_pattern)
     lines = settle_as_table(_read_lines(files if needed is None else pruned_to_files(files, needed)))
@@ -133,6 +150,5 @@ def read_records(spark: SparkSession, path: str, name_pattern: str = "*", needed
             r"IF(endswith(text, '\r') AND NOT reading.open, left(text, length(text) - 1), text) AS record",
         )
     )
-    joined = r"listagg(record, '\n') WITHIN GROUP (ORDER BY range_start, line) AS record"
-    longer = placed.where("is_part").groupBy("file_path", "record_no").agg(F.expr(joined))
-    return placed.where("NOT is_part AND record <> ''").select(longer.columns).union(longer)
+    single, longer = placed.where("NOT is_part AND record <> ''"), _joined(placed.where("is_part"))
+    return single.selectExpr("file_path", "record_no", "record", "FALSE AS oversized").union(longer)

@@ -10,9 +10,9 @@ import pytest
 
 from shelfrank.plans import prices, storage
 from shelfrank.plans.steps.tables import snapshot_scan
-from shelfrank.sources import backups
+from shelfrank.sources import backups, csv_folder, csv_records
 from shelfrank.sources.csv_records import fields_of, read_records
-from shelfrank.sources.schemas import INPUTS, small_frame
+from shelfrank.sources.schemas import INPUTS, SchemaError, small_frame
 from tests import awkward
 from tests.support import assert_rows, write_tables
 
@@ -45,7 +45,7 @@ def test_any_text_splits_into_the_records_of_a_sequential_reader(spark, tmp_path
         records = filter(None, csv.reader(io.StringIO(text, newline="")))
         expected += [(f"{number}.csv", place, fields) for place, fields in enumerate(records, start=1)]
     split_every(range_bytes)
-    rows = read_records(spark, str(tmp_path)).collect()
+    rows = read_records(spark, str(tmp_path)).where("NOT oversized").drop("oversized").collect()
     parsed = [(Path(path).name, place, *csv.reader(io.StringIO(text, newline=""))) for path, place, text in rows]
     assert_rows(parsed, expected)
 
@@ -63,6 +63,32 @@ def test_a_large_backup_is_read_by_many_tasks_into_the_same_rows_and_quarantine(
     assert_rows(backups.read_backup_folder(spark, str(tmp_path)).drop("file_path"), expected)
 
 
+def test_the_lines_after_an_open_quote_are_quarantined_where_they_are_read(spark, tmp_path, split_every, monkeypatch):
+    monkeypatch.setattr(csv_records, "MOST_RECORD_BYTES", len('p1,"two\nlines",1'))
+    swallowed = ['p2,"cut short', *(f"p{n},u,{n}" for n in range(3, 2000))]
+    (tmp_path / "listing_1.csv").write_text("\n".join([",url,prix", 'p1,"two\nlines",1', *swallowed]))
+    (tmp_path / "listing_2.csv").write_text("\n".join(swallowed[:5]))
+    split_every(1000)
+    rows = backups.read_backup_folder(spark, str(tmp_path)).selectExpr("*", "spark_partition_id() AS task").collect()
+    bad = [row for row in rows if row.reason]
+    assert [(row.product_id, row.url, row.price) for row in rows if not row.reason] == [("p1", "two\nlines", 1.0)]
+    expected = [(ts, line, "oversized") for ts, lines in [(1, swallowed), (2, swallowed[:5])] for line in lines]
+    assert_rows([(row.snapshot_ts, row.record, row.reason) for row in bad], expected)
+    assert len({row.task for row in bad if row.snapshot_ts == 1}) > 2
+
+
+def test_an_open_quote_in_a_cached_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "MOST_RECORD_BYTES", 8)
+    layout, file = csv_folder.Layout(cpu_scores="cpu.csv"), tmp_path / "cpu.csv"
+    file.write_text(',cpu_benchmark\nfast,9\n"slow,1\nslower,0\n')
+    rows, quarantined, _ = csv_folder.read_table(spark, str(tmp_path), "cpu_scores", layout)
+    assert_rows(rows, [("fast", 9)])
+    assert_rows(quarantined.drop("file_path"), [('"slow,1', "oversized"), ("slower,0", "oversized")])
+    file.write_text(',"cpu_benchmark\nfast,9\n')
+    with pytest.raises(SchemaError, match="cpu.csv is oversized"):
+        csv_folder.read_table(spark, str(tmp_path), "cpu_scores", layout)
+
+
 def test_a_compressed_file_with_a_byte_order_mark(spark, tmp_path):
     (tmp_path / "table.csv.gz").write_bytes(gzip.compress('\ufeff,note\r\np1,"a\r\n""b"""\r\n'.encode()))
     fields = read_records(spark, str(tmp_path)).selectExpr("record_no", fields_of("record"))
