@@ -40,7 +40,8 @@ def _latest_rollup(workspace: Workspace, states: Mapping[int, str], before: floa
 
 
 def _prices_between(workspace: Workspace, states: Mapping[int, str], after: float, before: float) -> DataFrame:
-    return past.snapshot_table(workspace, past.PRICE_HISTORY).read_partitions(ts for ts in states if after < ts < before)
+    table = past.snapshot_table(workspace, past.PRICE_HISTORY)
+    return table.read_partitions(ts for ts in states if after < ts < before)
 
 
 def _on_top_of(rollup: DataFrame | None, prices: DataFrame) -> DataFrame:
