@@ -231,7 +231,8 @@ def _classes(texts: DataFrame, bags: DataFrame, similarity: Similarity, tile_row
     room = f"least(ceil(weight / {_SHINGLES_AT_ONCE}), {tile_rows})"
     unsure = _in_blocks(_mixed_buckets(neighbours, room), tile_rows).join(_among(shingles, neighbours), "node")
     links = compare_in_tiles(unsure, partial(_exact_links, threshold=threshold), "a bigint, b bigint")
-    return _merged(classed, links).groupBy("node").agg(F.expr("min(class) AS class"))
+    # Two Python steps in one task would double the workers that an executor keeps from then on.
+    return _merged(classed, settle_as_table(links)).groupBy("node").agg(F.expr("min(class) AS class"))
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), tile_rows: int = TILE_ROWS) -> DataFrame:

@@ -30,6 +30,7 @@ from shelfrank.llm.pii.patterns import (
     candidate_spans,
     certain_spans,
 )
+from shelfrank.session import settle_as_table
 
 Detector = Mapping[str, Classifier]
 
@@ -80,7 +81,8 @@ def train_detector(examples: DataFrame, precision: float = 0.98, max_candidates:
 
 def default_detector(spark: SparkSession, sentences: int = 8000) -> Detector:
     """A detector trained on generated sentences."""
-    return train_detector(generated_examples(spark, sentences))
+    # Two Python steps in one task would double the workers that an executor keeps from then on.
+    return train_detector(settle_as_table(generated_examples(spark, sentences)))
 
 
 def _accepted(texts: Mapping[int, str], detector: Detector) -> Iterator[tuple[int, float, Span]]:
