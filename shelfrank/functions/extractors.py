@@ -2,16 +2,19 @@
 
 import re
 from collections.abc import Callable
+from itertools import batched
 from typing import Any
 from urllib.parse import urljoin
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfrank.functions.markup import WHOLE_PAGE, Page
+from shelfrank.session import limit_batch_bytes
 
+_RESULTS_AT_ONCE = 128
 _SCORE_CELL_STYLE = "text-align: center"
 _ABSOLUTE_URL = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:")
 
@@ -20,13 +23,23 @@ def _text_fields(*names: str) -> pa.DataType:
     return pa.struct([(name, pa.string()) for name in names])
 
 
+def _read_pages(read: Callable[..., Any], result: pa.DataType, *columns: pa.Array) -> pa.Array:
+    """Only one page and a few results are Python objects at a time, since those take far more room than in Arrow."""
+    rows = ([value.as_py() for value in row] for row in zip(*columns))
+    found = (None if html is None else read(Page(html), *extras) for html, *extras in rows)
+    parts = [pa.array(part, result) for part in batched(found, _RESULTS_AT_ONCE)]
+    return pa.chunked_array(parts, result).combine_chunks()
+
+
 def _extract(read: Callable[..., Any], result: pa.DataType, *extra_columns: str) -> Column:
     """Apply `read(page, *extras)` to every row's parsed `html`; a failed fetch gives null."""
 
     def read_batch(*columns: pa.Array) -> pa.Array:
-        rows = zip(*(column.to_pylist() for column in columns))
-        return pa.array([None if html is None else read(Page(html), *extras) for html, *extras in rows], result)
+        found = _read_pages(read, result, *columns)
+        pa.default_memory_pool().release_unused()
+        return found
 
+    limit_batch_bytes(SparkSession.active())
     # Left deterministic, the optimizer copies the call into filters and parses each page twice.
     extractor = F.arrow_udf(read_batch, from_arrow_type(result)).asNondeterministic()
     return extractor("html", *extra_columns)

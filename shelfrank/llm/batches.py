@@ -13,20 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from shelfrank.llm.shipping import WithItsClasses
+from shelfrank.session import limit_batch_bytes
 
 SLICE_BYTES = 2 * 2**20
-BATCH_BYTES = 8 * 2**20
-
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def limit_batch_bytes(spark: SparkSession) -> None:
-    """Make Arrow batches small, unless the session has chosen a size. This changes no result.
-
-    Texts fill Spark's default of 64 MB, and the JVM and the worker each hold several copies of a batch.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def _release_memory() -> None:

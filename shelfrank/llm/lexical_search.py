@@ -24,10 +24,10 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
 
-from shelfrank.llm.batches import bounds_of, flat_bytes, limit_batch_bytes, places_within, run_starts, slices
+from shelfrank.llm.batches import bounds_of, flat_bytes, places_within, run_starts, slices
 from shelfrank.llm.shipping import WithItsClasses
 from shelfrank.operators.ordering import top
-from shelfrank.session import settle_as_table
+from shelfrank.session import limit_batch_bytes, settle_as_table
 from shelfrank.sources.schemas import INT, LONG, schema, small_frame
 
 BLOCK_BYTES = 2 * 2**20

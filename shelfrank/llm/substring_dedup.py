@@ -26,18 +26,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.batches import (
-    BATCH_BYTES,
     aligned_slices,
     bounds_of,
     cut_bytes,
     flat_bytes,
-    limit_batch_bytes,
     places_within,
     run_starts,
     scramble,
     split_words,
 )
 from shelfrank.operators.joins import lane_count
+from shelfrank.session import BATCH_BYTES, limit_batch_bytes
 
 WINDOW_WORDS = 13
 SHARD_BYTES = 2 * 2**20

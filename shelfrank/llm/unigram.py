@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.sql import exprs
-from shelfrank.llm.batches import BATCH_BYTES, bounds_of, sliced_udf, slices, split_words, sums_between
+from shelfrank.llm.batches import bounds_of, sliced_udf, slices, split_words, sums_between
 from shelfrank.llm.documents import keyed_texts
 from shelfrank.llm.frequent import least_frequent_count
 from shelfrank.operators.joins import salted_join
-from shelfrank.session import settle_as_table
+from shelfrank.session import BATCH_BYTES, settle_as_table
 
 BROADCAST_WORDS = 500_000
 

@@ -28,6 +28,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+BATCH_BYTES = 8 * 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BYTES_WORTH_A_TASK = 64 * 2**10
 _BYTES_THAT_FILL_A_CORE = 4 * 2**20
 # Writers and readers hold a whole row group in memory, and no task can read less than one.
@@ -40,6 +43,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Make Arrow batches small, unless the session has chosen a size. This changes no result.
+
+    Pages and texts fill Spark's default of 64 MB, and the JVM and the worker each hold several copies of a batch.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by `spark.checkpoint.dir`.
 
