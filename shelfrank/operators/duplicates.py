@@ -36,6 +36,14 @@ _COLUMN_GROUPS = (
 _COLUMNS = [column for group in _COLUMN_GROUPS for column in group]
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Keep the next join of `rows` from broadcasting either side.
+
+    Spark guesses sizes from the compressed sheets, blind to arrays and explosions, and so far too low.
+    """
+    return rows.hint("merge")
+
+
 def _bucketed(sheets: DataFrame) -> DataFrame:
     buckets = array(
         f"xxhash64({index}, {', '.join(f'marks[{_COLUMNS.index(column)}]' for group in groups for column in group)})"
@@ -67,18 +75,19 @@ def _pairs_by_deletion(sheets: DataFrame) -> DataFrame:
         "sheet AS one", "rest", f"explode(sequence(0, int(least(deleted, {spare})))) AS deleted"
     )
     smaller = remainders.where(f"{spare} >= deleted").selectExpr("sheet AS other", "rest", "deleted")
-    return larger.join(smaller, ["rest", "deleted"]).selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
+    matched = _shuffled(larger).join(smaller, ["rest", "deleted"])
+    return matched.selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
 
 
 def _candidate_pairs(sheets: DataFrame, direct_limit: int) -> DataFrame:
     members = _bucketed(sheets)
     shared = members.groupBy("bucket").count().where("count > 1")
-    members = settle(attach(members, shared, "bucket", "inner"))
+    members = settle(attach(_shuffled(members), shared, "bucket", "inner"))
     direct = members.where(f"count <= {direct_limit}")
-    pairs = direct.selectExpr("bucket", "sheet AS a").join(direct, "bucket").selectExpr("a", "sheet AS b")
+    pairs = direct.selectExpr("bucket", "sheet AS a").join(_shuffled(direct), "bucket").selectExpr("a", "sheet AS b")
     crowded = members.where(f"count > {direct_limit}")
     if not crowded.isEmpty():
-        pairs = pairs.unionByName(_pairs_by_deletion(sheets.join(crowded, "sheet", "left_semi")))
+        pairs = pairs.unionByName(_pairs_by_deletion(sheets.join(_shuffled(crowded), "sheet", "left_semi")))
     return pairs.where("a < b").distinct()
 
 
@@ -90,8 +99,8 @@ def _similar_sheets(sheets: DataFrame, direct_limit: int) -> DataFrame:
     shared = " + ".join(f"IF(facts_a[{index}] = facts_b[{index}], 1, 0)" for index in range(len(_COLUMNS)))
     return (
         _candidate_pairs(sheets, direct_limit)
-        .join(side("a"), "a")
-        .join(side("b"), "b")
+        .join(_shuffled(side("a")), "a")
+        .join(_shuffled(side("b")), "b")
         .selectExpr("a", "b", "shards_a", "shards_b", f"{shared} AS shared", "size_a + size_b - shared AS either")
         .where(f"shared >= {_SHARED_PER_OTHER} * (either - shared)")
         .selectExpr("* EXCEPT (shared, either)", "shared / either AS similarity")
@@ -116,13 +125,12 @@ def near_duplicates(spec_sheets: DataFrame, direct_limit: int = MAX_DIRECT_BUCKE
         "sheet AS a", "sheet AS b", "shards AS shards_a", "shards AS shards_b", "1D AS similarity"
     )
     # The products of a much-copied sheet are spread over shards, so many tasks list its pairs.
-    owners = settle(
-        described.join(sheets, "facts").selectExpr("sheet", "pmod(xxhash64(product_id), shards)", "product_id")
-    )
+    owned = described.join(_shuffled(sheets), "facts")
+    owners = settle(owned.selectExpr("sheet", "pmod(xxhash64(product_id), shards)", "product_id"))
     pairs = _similar_sheets(sheets, direct_limit).unionByName(identical)
     for end in "ab":
         sharded = pairs.selectExpr("*", f"explode(sequence(0, shards_{end} - 1)) AS shard_{end}")
-        pairs = sharded.join(owners.toDF(end, f"shard_{end}", f"owner_{end}"), [end, f"shard_{end}"])
+        pairs = _shuffled(sharded).join(owners.toDF(end, f"shard_{end}", f"owner_{end}"), [end, f"shard_{end}"])
     return pairs.where("a <> b OR owner_a < owner_b").selectExpr(
         "least(owner_a, owner_b) AS product_a", "greatest(owner_a, owner_b) AS product_b", "similarity"
     )
