@@ -1,5 +1,7 @@
 """A forecast of whether a product will be cheaper the next time it is seen."""
 
+from math import ceil
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -23,6 +25,7 @@ _INPUTS = {
 }
 _UNINFORMED_CHANCE = 0.5
 _CHANCE_BANDS = 10_000
+_EXAMPLES_PER_TASK = 400_000
 
 
 def examples(prices: DataFrame) -> DataFrame:
@@ -49,16 +52,25 @@ def _assembled(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(_INPUTS), outputCol="features").transform(rows)
 
 
+def _in_bounded_tasks(training: DataFrame, count: int) -> DataFrame:
+    """A forest caches each task's examples as one block, many times their stored size, and reads it at every level."""
+    if count <= _EXAMPLES_PER_TASK:
+        return training
+    key = ["product_id", "snapshot_ts"]
+    tasks = max(ceil(count / _EXAMPLES_PER_TASK), training.sparkSession.sparkContext.defaultParallelism)
+    return training.repartition(tasks, *key).sortWithinPartitions(key)
+
+
 def fit(rows: DataFrame, cutoff_ts: int | None) -> RandomForestRegressionModel | None:
     """A forest trained on the outcomes that were known before the cutoff; None if there are none.
 
     Its leaves average outcomes of 0 and 1, so a prediction is a chance.
     """
     training = rows.where(f"known_ts < {literal(cutoff_ts)}").selectExpr("*", "double(dropped) AS label")
-    if training.isEmpty():
+    if not (count := training.count()):
         return None
     forest = RandomForestRegressor(numTrees=8, maxDepth=7, minInstancesPerNode=50, featureSubsetStrategy="0.6", seed=0)
-    return forest.fit(_assembled(training))
+    return forest.fit(_assembled(_in_bounded_tasks(training, count)))
 
 
 def forecast(rows: DataFrame, model: RandomForestRegressionModel | None) -> DataFrame:
