@@ -26,6 +26,17 @@ def newest(rows: DataFrame, by: Sequence[str], order: Sequence[str], columns: Se
     return rows.groupBy(*by).agg(F.expr(winner)).selectExpr(*by, "winner.*")
 
 
+def newest_of_many(rows: DataFrame, by: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """`newest` for a scan of a large table, whose files unpack to many times their size.
+
+    That aggregate sorts all that a task has read. Rebalancing first sizes the tasks by their rows'
+    bytes instead of their files', and splits a hot group over several.
+    """
+    # Dealt by `by` itself, the aggregate would rely on that shuffle, and Spark could not split a group.
+    dealt = rows.selectExpr("*", f"hash({', '.join(by)}) AS _group").hint("rebalance", "_group")
+    return newest(dealt, by, order, columns)
+
+
 def deepest_early_cut(rows: DataFrame) -> int:
     """The most rows per group to which Spark cuts each task's share before a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")) - 1

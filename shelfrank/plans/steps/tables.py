@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.sql import exprs
 from shelfrank.operators import history, specs
-from shelfrank.operators.ordering import newest
+from shelfrank.operators.ordering import newest_of_many
 from shelfrank.plans.past import PUBLISHED, archived_prices, past_sightings, snapshot_table
 from shelfrank.sources import backups
 from shelfrank.sources.keyed_csv import KeyedCsvTable
@@ -67,5 +67,6 @@ def union_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """One row per product ever seen: its current listing row, or else its last archived sighting."""
     workspace = Workspace(spark, data_dir, out_dir)
     sightings = past_sightings(workspace)
-    last_seen = newest(sightings, ["product_id"], ["snapshot_ts", "seen_id"], sightings.drop("product_id").columns)
+    columns = sightings.drop("product_id").columns
+    last_seen = newest_of_many(sightings, ["product_id"], ["snapshot_ts", "seen_id"], columns)
     return specs.union_batches(last_seen, workspace.current("current_listing"))
