@@ -5,6 +5,7 @@ a checkpoint location and a trigger. Rows count however late they come, so there
 the ids seen stay in Spark's state store. With RocksDB, a batch pays only for looking up its own.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
@@ -81,21 +82,25 @@ def _batch_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rows[rows.price == rows.groupby("product_id").price.cummin()].drop_duplicates(["product_id", "price"])
 
 
-def _judge_product(
-    key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState, below_share: float
+def _judge_bucket(
+    key: tuple[int], parts: Iterator[pd.DataFrame], state: GroupState, below_share: float
 ) -> Iterator[pd.DataFrame]:
-    """Merge a product's new sightings into its records, of which the state holds the ids and prices."""
-    timeline = [(seen_id, False, price, 0) for seen_id, price in zip(*state.getOption or ())]
+    """Merge a bucket's new sightings into its records, of which the state holds the products, ids and prices."""
+    timelines = defaultdict(list)
+    for product, seen_id, price in zip(*state.getOption or ()):
+        timelines[product].append((seen_id, False, price, 0))
     for part in parts:
-        timeline += ((seen_id, True, price, time) for seen_id, _, time, price in part.to_numpy(object))
-    ids, lows, alerts = [], [], []
-    for seen_id, is_new, price, time in sorted(timeline):
-        if is_new and lows and price < below_share * lows[-1]:
-            alerts.append((seen_id, *key, time, price, lows[-1]))
-        if not lows or price < lows[-1]:
-            ids.append(seen_id)
-            lows.append(price)
-    state.update((ids, lows))
+        for seen_id, product, time, price, _ in zip(*part.to_numpy(object).T):
+            timelines[product].append((seen_id, True, price, time))
+    records, alerts = [], []
+    for product, timeline in timelines.items():
+        low = None
+        for seen_id, is_new, price, time in sorted(timeline):
+            if is_new and low is not None and price < below_share * low:
+                alerts.append((seen_id, product, time, price, low))
+            if low is None or price < low:
+                records.append((product, seen_id, low := price))
+    state.update(tuple(map(list, zip(*records))))
     if alerts:
         yield pd.DataFrame(alerts, columns=_ALERTS.names)
 
@@ -105,20 +110,24 @@ class RecordLowAlerts:
 
     Only a sighting that set a record can be an alert or decide one, so a product's records are all that the
     state store keeps, and a repeat sets none. A late row is judged when it arrives, and no alert is withdrawn.
+
+    Each key of the state costs a Python call per batch, so products share `buckets` by their hash. Records
+    are found only in the bucket they were put in: keep that number for as long as the saved progress.
     """
 
     READS = _SIGHTINGS
 
-    def __init__(self, workspace: Workspace, below_share: float = 0.95):
-        self._judge = partial(_judge_product, below_share=below_share)
+    def __init__(self, workspace: Workspace, below_share: float = 0.95, buckets: int = 4096):
+        self._judge = partial(_judge_bucket, below_share=below_share)
+        self._bucket = f"pmod(xxhash64(product_id), {buckets}) AS bucket"
         self._alerts = AppendedTable(workspace.spark, workspace.path("record_low_alerts"), _ALERTS)
 
     def connect(self, sightings: DataFrame) -> DataStreamWriter:
         """A writer that appends the alerts."""
         priced = with_usable_price(sightings).where("price > 0").select(_ALERTS.names[:-1])
-        by_product = priced.mapInPandas(_batch_records, priced.schema).groupBy("product_id")
-        records = "ids array<bigint>, lows array<double>"
-        alerts = by_product.applyInPandasWithState(self._judge, _ALERTS, records, "append", GroupStateTimeout.NoTimeout)
+        by_bucket = priced.mapInPandas(_batch_records, priced.schema).selectExpr("*", self._bucket).groupBy("bucket")
+        records = "products array<string>, ids array<bigint>, lows array<double>"
+        alerts = by_bucket.applyInPandasWithState(self._judge, _ALERTS, records, "append", GroupStateTimeout.NoTimeout)
         return alerts.writeStream.foreachBatch(self._append)
 
     def read(self) -> DataFrame:
