@@ -2,16 +2,21 @@
 
 K-means needs restarts to avoid poor optima. All of them run side by side over all products, so that
 drawing a seed and each of Lloyd's steps is one aggregate, which returns a row per restart and cluster.
+Tasks first sum up each batch of points in NumPy, so no row per point and restart is ever built or sorted.
 """
 
 import json
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from itertools import cycle
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfrank.functions.sql import array, exprs, literal
 from shelfrank.operators.scaling import Scale, moments, scaled
@@ -21,6 +26,21 @@ from shelfrank.sources.schemas import DOUBLE, INT, TEXT, schema, small_frame
 _RESTARTS = 10
 _SETTLED_SHARE = 0.01
 _MODEL = schema(segment=INT, feature=TEXT, centre=DOUBLE, log_mean=DOUBLE, log_deviation=DOUBLE)
+_POINT = pa.list_(pa.float64())
+_WINNERS = pa.schema({"run": pa.int32(), "point": _POINT, "time": pa.float64()})
+_CLUSTER_PARTS = pa.schema(
+    {
+        "run": pa.int32(),
+        "cluster": pa.int32(),
+        "totals": _POINT,
+        "prices": pa.float64(),
+        "copies": pa.int64(),
+        "moved": pa.int64(),
+        "cost": pa.float64(),
+        "square": pa.float64(),
+        "point": _POINT,
+    }
+)
 
 Centres = Sequence[Sequence[float]]
 
@@ -50,46 +70,80 @@ def _nearest(squares: str) -> str:
     return f"int(array_position({squares}, array_min({squares}))) - 1"
 
 
-def _in_each_run(points: DataFrame, now: Mapping[int, Centres], before: Mapping[int, Centres]) -> DataFrame:
-    """A row per point and `run`, with its `squares` to the run's centres and its `earlier_squares`."""
-    runs = [{"run": run, "now": centres, "before": before[run]} for run, centres in now.items()]
-    shape, matrix = runs[0]["now"], "array<array<double>>"
-    stated = _constant(runs, f"array<struct<run: int, now: {matrix}, before: {matrix}>>")
-    return points.selectExpr("*", f"inline({stated})").selectExpr(
-        "*", f"{_squares('now', shape)} AS squares", f"{_squares('before', shape)} AS earlier_squares"
-    )
+def _axes(batch: pa.RecordBatch) -> np.ndarray:
+    """The coordinates of a batch's points, with a row per axis."""
+    return np.ascontiguousarray(batch["point"].flatten().to_numpy().reshape(len(batch), -1).T)
+
+
+def _batch_squares(axes: np.ndarray, centres: Centres) -> np.ndarray:
+    """`_squares` for a batch, with a row per centre."""
+    return sum(np.square(axis - places[:, None]) for axis, places in zip(axes, np.transpose(centres)))
+
+
+def _batch_winners(batches: Iterator[pa.RecordBatch], seeds: Mapping[int, Centres]) -> Iterator[pa.RecordBatch]:
+    """Per batch and run, the point with the least `time`: its wait, divided by its chance."""
+    for batch in batches:
+        axes, copies, winners = _axes(batch), batch["copies"].to_numpy(), []
+        waits = batch["waits"].flatten().to_numpy().reshape(len(batch), -1)
+        for run, centres in seeds.items():
+            chances = copies * (_batch_squares(axes, centres).min(axis=0) if centres else 1)
+            if len(racing := np.flatnonzero(chances)):
+                times = waits[racing, run] / chances[racing]
+                winners.append((run, axes[:, racing[times.argmin()]].tolist(), times.min()))
+        if winners:
+            yield pa.record_batch(list(zip(*winners)), _WINNERS)
 
 
 def _seeds(points: DataFrame, count: int) -> dict[int, Centres]:
     """k-means++: an exponential race draws each seed with a chance in proportion to its squared distance."""
     seeds = {run: [] for run in range(_RESTARTS)}
     for draw in range(count):
-        lot = f"(pmod(xxhash64(point, run, {draw}), 1000000007) + 1) / 1000000008D"
+        waits = array(f"-ln((pmod(xxhash64(point, {run}, {draw}), 1000000007) + 1) / 1000000008D)" for run in seeds)
         winners = (
-            _in_each_run(points, seeds, seeds)
-            .selectExpr("run", "point", "copies * coalesce(array_min(squares), 1) AS chance")
+            points.selectExpr("point", "copies", f"{waits} AS waits")
+            .mapInArrow(partial(_batch_winners, seeds=seeds), from_arrow_schema(_WINNERS))
             .groupBy("run")
-            .agg(F.expr(f"min_by(point, try_divide(-ln({lot}), chance)) AS point"))
+            .agg(F.expr("min_by(point, time) AS point"))
         )
-        for run, point in winners.dropna().collect():
+        for run, point in winners.collect():
             seeds[run].append(point)
     return seeds
 
 
+def _batch_clusters(
+    batches: Iterator[pa.RecordBatch], now: Mapping[int, Centres], before: Mapping[int, Centres]
+) -> Iterator[pa.RecordBatch]:
+    """Per batch, run and cluster, the sums over its points and the farthest of them."""
+    for batch in batches:
+        axes, copies, prices, parts = _axes(batch), batch["copies"].to_numpy(), batch["prices"].to_numpy(), []
+        for run, centres in now.items():
+            squares = _batch_squares(axes, centres)
+            nearest, least = squares.argmin(axis=0), squares.min(axis=0)
+            moved = copies * (nearest != _batch_squares(axes, before[run]).argmin(axis=0))
+            figures = (*(axes * copies), prices, copies, moved, copies * least)
+            sums = np.transpose([np.bincount(nearest, figure) for figure in figures]).tolist()
+            for cluster, (*totals, price, size, moves, cost) in enumerate(sums):
+                if size:
+                    square = least[own := nearest == cluster].max()
+                    farthest = max(axes[:, own & (least == square)].T.tolist())
+                    parts.append((run, cluster, totals, price, int(size), int(moves), cost, square, farthest))
+        yield pa.record_batch(list(zip(*parts)), _CLUSTER_PARTS)
+
+
 def _clusters(points: DataFrame, now: Mapping[int, Centres], before: Mapping[int, Centres]) -> dict[int, list[Row]]:
     """Each run's clusters around its centres, with how many products the centres before put elsewhere."""
     axes = range(len(next(iter(now.values()))[0]))
     summary = exprs(
-        f"{array(f'sum(copies * point[{axis}]) / sum(copies)' for axis in axes)} AS mean",
+        f"{array(f'sum(totals[{axis}]) / sum(copies)' for axis in axes)} AS mean",
         "sum(prices) / sum(copies) AS price",
         "sum(copies) AS size",
-        f"sum(IF(cluster = {_nearest('earlier_squares')}, 0, copies)) AS moved",
-        "sum(copies * array_min(squares)) AS cost",
-        "max(struct(array_min(squares) AS square, point)) AS farthest",
+        "sum(moved) AS moved",
+        "sum(cost) AS cost",
+        "max(struct(square, point)) AS farthest",
     )
-    assigned = _in_each_run(points, now, before).selectExpr("*", f"{_nearest('squares')} AS cluster")
+    parts = points.mapInArrow(partial(_batch_clusters, now=now, before=before), from_arrow_schema(_CLUSTER_PARTS))
     by_run = defaultdict(list)
-    for row in sorted(assigned.groupBy("run", "cluster").agg(*summary).collect()):
+    for row in sorted(parts.groupBy("run", "cluster").agg(*summary).collect()):
         by_run[row.run].append(row)
     return by_run
 
