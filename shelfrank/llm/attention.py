@@ -60,7 +60,8 @@ def _row_sums(matrix: np.ndarray) -> np.ndarray:
 
 def _exp(scores: np.ndarray) -> np.ndarray:
     """The exponential, in place. Scaling and squaring is three times faster, and good enough for single precision."""
-    np.clip(scores, -_LIMIT, _LIMIT, out=scores)
+    if scores.min() < -_LIMIT or scores.max() > _LIMIT:
+        np.clip(scores, -_LIMIT, _LIMIT, out=scores)
     if scores.dtype != np.float32:
         return np.exp(scores, out=scores)
     scores *= 0.5**0.5 / 2**_SQUARINGS
@@ -72,10 +73,16 @@ def _exp(scores: np.ndarray) -> np.ndarray:
     return scores
 
 
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    """A copy with the last two axes swapped. Small products are much slower with a swapped view on their right."""
+    return np.ascontiguousarray(matrices.swapaxes(-1, -2))
+
+
 class _Pass(NamedTuple):
     """What a forward pass computed, with a row for each predicted symbol."""
 
     seen: np.ndarray
+    keys: np.ndarray
     own: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
@@ -101,14 +108,19 @@ class Network:
         seen = weights.embedding.take(windows[:, :-1], axis=0)
         own, latest = seen[:, CONTEXT:].reshape(-1, _WIDTH), windows[:, CONTEXT:-1].ravel()
         queries = self._queries.take(latest, axis=0).reshape(by_window)
-        attention = _exp(queries @ seen.transpose(0, 2, 1))
+        attention = _exp(queries @ (keys := _transposed(seen)))
         attention *= self._mask
         total = _row_sums(attention.reshape(len(own), -1))[:, None]
-        context = (attention @ seen).reshape(own.shape) / total
-        hidden = np.maximum(self._from_own.take(latest, axis=0) + context @ weights.from_context, 0)
-        mixture = _exp(own + context + hidden @ weights.to_mixture)
-        joint = mixture * self._emission.take(windows[:, -STRIDE:].ravel(), axis=0)
-        return _Pass(seen, own, queries, attention, total, context, hidden, mixture, joint)
+        context = (attention @ seen).reshape(own.shape)
+        context /= total
+        hidden = context @ weights.from_context
+        hidden += self._from_own.take(latest, axis=0)
+        np.maximum(hidden, np.zeros_like(hidden), out=hidden)
+        mixture = own + context
+        mixture += hidden @ weights.to_mixture
+        joint = self._emission.take(windows[:, -STRIDE:].ravel(), axis=0)
+        joint *= _exp(mixture)
+        return _Pass(seen, keys, own, queries, attention, total, context, hidden, mixture, joint)
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The probability of each of the last `STRIDE` symbols of each window; 1 for a blank."""
@@ -123,23 +135,28 @@ class Network:
         """
         weights, done, targets = self._weights, self._forward(windows), windows[:, -STRIDE:].ravel()
         blank, symbols = targets == BLANK, len(weights.embedding)
-        posterior = done.joint / (_row_sums(done.joint) + blank)[:, None]
+        posterior = np.divide(done.joint, (_row_sums(done.joint) + blank)[:, None], out=done.joint)
         if balanced:
             posterior /= _row_sums(posterior.T) + _TINY
             posterior /= (_row_sums(posterior) + blank)[:, None]
-        d_logits = posterior - done.mixture * (~blank / _row_sums(done.mixture))[:, None]
-        d_hidden = d_logits @ weights.to_mixture.T * (done.hidden > 0)
-        d_context = d_logits + d_hidden @ weights.from_context.T
+        expected = np.multiply(done.mixture, (~blank / _row_sums(done.mixture))[:, None], out=done.mixture)
+        d_logits = np.subtract(posterior, expected, out=expected)
+        d_hidden = d_logits @ _transposed(weights.to_mixture)
+        d_hidden *= done.hidden > 0
+        d_context = d_hidden @ _transposed(weights.from_context)
+        d_context += d_logits
 
         # The attention stays unnormalized: its total divides the context's gradient, which is half as large.
         d_context /= done.attention_total
         average = _row_sums(d_context * done.context).reshape(-1, STRIDE, 1)
         d_context = d_context.reshape(done.queries.shape)
-        d_scores = d_context @ done.seen.transpose(0, 2, 1)
+        d_scores = d_context @ done.keys
         d_scores -= average
         d_scores *= done.attention
         d_queries = (d_scores @ done.seen).reshape(done.own.shape)
-        d_own = d_logits + d_hidden @ weights.from_own.T + d_queries @ weights.query.T
+        d_own = d_hidden @ _transposed(weights.from_own)
+        d_own += d_logits
+        d_own += d_queries @ _transposed(weights.query)
         d_seen = done.attention.transpose(0, 2, 1) @ d_context
         d_seen += d_scores.transpose(0, 2, 1) @ done.queries
         d_seen[:, CONTEXT:] += d_own.reshape(done.queries.shape)
