@@ -14,6 +14,9 @@ from shelfrank.sources.schemas import SPEC_LABELS
 # Labels that would shadow a column of the listing, under its own name or the site's.
 LISTING_LABELS = ("product_id", "url", "image_url", "price", "prix", "snapshot_ts")
 
+# With more lookups spelled out, Spark generates a method so long that the JVM never compiles it.
+_MOST_INLINE_LABELS = 24
+
 
 def _as_sheets(pages: DataFrame) -> DataFrame:
     """Replace `cells` by `specs`. Sorting brings a repeated label's last value first, and that one stays."""
@@ -46,7 +49,13 @@ def spec_pairs(sheets: DataFrame) -> DataFrame:
 def spec_columns(sheets: DataFrame, labels: Mapping[str, str] = SPEC_LABELS) -> DataFrame:
     """The wide form of `specs`: for each column name in `labels`, the value of its label."""
     others = [name for name in sheets.columns if name != "specs"]
-    values = [f"try_element_at(specs, {literal(label)})" for label in labels.values()]
+    wanted = list(map(literal, labels.values()))
+    if len(wanted) <= _MOST_INLINE_LABELS:
+        values = [f"try_element_at(specs, {label})" for label in wanted]
+    else:
+        found = f"transform({array(wanted)}, wanted -> try_element_at(specs, wanted)) AS specs"
+        sheets = sheets.selectExpr(*map(quoted, others), found)
+        values = [f"get(specs, {place})" for place in range(len(wanted))]
     return sheets.selectExpr(*map(quoted, others), *values).toDF(*others, *labels)
 
 
