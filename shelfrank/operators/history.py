@@ -14,7 +14,7 @@ from shelfrank.functions.sql import array, exprs, literal, struct
 from shelfrank.functions.times import DAY_SECONDS
 from shelfrank.operators.joins import broadcast_if_small
 from shelfrank.operators.listings import LISTED_COLUMNS
-from shelfrank.operators.ordering import newest
+from shelfrank.operators.ordering import newest_of_many
 
 TIMELINE = "PARTITION BY product_id ORDER BY snapshot_ts"
 # Used only on tables that have been reduced to one row per snapshot.
@@ -29,7 +29,7 @@ def counted_prices(sightings: DataFrame, *by: str) -> DataFrame:
 
 def counted_listings(sightings: DataFrame) -> DataFrame:
     """Per product and snapshot, the whole of its last sighting."""
-    return newest(sightings, ["product_id", "snapshot_ts"], ["seen_id"], LISTED_COLUMNS)
+    return newest_of_many(sightings, ["product_id", "snapshot_ts"], ["seen_id"], LISTED_COLUMNS)
 
 
 def first_offers(listings: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from shelfrank.plans.steps import tables as steps
-from tests.support import write_tables
+from tests.support import assert_rows, write_tables
 
 NOON = datetime(2017, 7, 1, 12)
 LAST_IDS = {"hot": 5999, **{f"p{seen_id % 100}": seen_id for seen_id in range(5900, 6000, 10)}}
@@ -30,3 +30,9 @@ def test_the_union_splits_a_hot_product_before_it_sorts(spark, hot_history, plan
     united = steps.union_batches(spark, hot_history)
     assert {row.product_id: row.seen_id for row in united.collect()} == LAST_IDS
     assert "skewed" in plan(united)
+
+
+def test_last_wins_splits_a_hot_product_before_it_sorts(spark, hot_history, plan):
+    counted = steps.dedup_last_wins(spark, hot_history)
+    assert_rows(counted, [(product, 9, "u", None, float(seen_id)) for product, seen_id in LAST_IDS.items()])
+    assert "skewed" in plan(counted)
