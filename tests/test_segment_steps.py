@@ -4,7 +4,9 @@ from shelfrank.models import segments
 
 
 def test_a_step_sums_up_the_points_without_a_row_per_point_and_restart(spark, monkeypatch, plan):
-    points = spark.range(6, numPartitions=2).selectExpr("array(double(id), 1D) AS point", "2L AS copies", "8D AS prices")
+    points = spark.range(6, numPartitions=2).selectExpr(
+        "array(double(id), 1D) AS point", "2L AS copies", "8D AS prices"
+    )
     plans, collect = [], type(points).collect
     monkeypatch.setattr(type(points), "collect", lambda rows: plans.append(plan(rows)) or collect(rows))
     found = segments._clusters(points, {7: [[1.0, 1.0], [99.0, 1.0], [3.0, 1.0]]}, {7: [[0.0, 1.0]] * 3})
