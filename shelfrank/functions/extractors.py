@@ -1,4 +1,7 @@
-"""What is read from each kind of page, as Arrow-batched functions of an `html` column."""
+"""What is read from each kind of page, as Arrow-batched functions of an `html` column.
+
+Each takes the session that the pages belong to, by default the active one, and keeps its batches small.
+"""
 
 import re
 from collections.abc import Callable
@@ -31,7 +34,7 @@ def _read_pages(read: Callable[..., Any], result: pa.DataType, *columns: pa.Arra
     return pa.chunked_array(parts, result).combine_chunks()
 
 
-def _extract(read: Callable[..., Any], result: pa.DataType, *extra_columns: str) -> Column:
+def _extract(spark: SparkSession | None, read: Callable[..., Any], result: pa.DataType, *extra_columns: str) -> Column:
     """Apply `read(page, *extras)` to every row's parsed `html`; a failed fetch gives null."""
 
     def read_batch(*columns: pa.Array) -> pa.Array:
@@ -39,7 +42,7 @@ def _extract(read: Callable[..., Any], result: pa.DataType, *extra_columns: str)
         pa.default_memory_pool().release_unused()
         return found
 
-    limit_batch_bytes(SparkSession.active())
+    limit_batch_bytes(spark or SparkSession.active())
     # Left deterministic, the optimizer copies the call into filters and parses each page twice.
     extractor = F.arrow_udf(read_batch, from_arrow_type(result)).asNondeterministic()
     return extractor("html", *extra_columns)
@@ -58,10 +61,10 @@ def _read_result_page(page: Page) -> tuple:
     return page.attribute(page.last(WHOLE_PAGE, "a", "aria-label", "Next"), "rel"), blocks
 
 
-def result_page() -> Column:
+def result_page(spark: SparkSession | None = None) -> Column:
     """`last_arrow`, the rel of the arrow to the last page, and the raw product `blocks`."""
     block = _text_fields("product_id", "href", "image_url", "price_text")
-    return _extract(_read_result_page, pa.struct([("last_arrow", pa.string()), ("blocks", pa.list_(block))]))
+    return _extract(spark, _read_result_page, pa.struct([("last_arrow", pa.string()), ("blocks", pa.list_(block))]))
 
 
 def _read_spec_cells(page: Page) -> list[tuple[str, str | None]]:
@@ -72,9 +75,9 @@ def _read_spec_cells(page: Page) -> list[tuple[str, str | None]]:
     ]
 
 
-def spec_cells() -> Column:
+def spec_cells(spark: SparkSession | None = None) -> Column:
     """The `raw_label` and `raw_value` of every labelled row of the spec tables."""
-    return _extract(_read_spec_cells, pa.list_(_text_fields("raw_label", "raw_value")))
+    return _extract(spark, _read_spec_cells, pa.list_(_text_fields("raw_label", "raw_value")))
 
 
 def _resolve(url: str, href: str | None) -> str | None:
@@ -95,9 +98,9 @@ def _read_offer(page: Page, url: str) -> tuple | None:
     return page.attribute(page.last(offer, "img"), "alt"), _resolve(url, href)
 
 
-def leading_offer() -> Column:
+def leading_offer(spark: SparkSession | None = None) -> Column:
     """The `seller` of a product page's first offer and its `offer_url`, resolved against `url`."""
-    return _extract(_read_offer, _text_fields("seller", "offer_url"), "url")
+    return _extract(spark, _read_offer, _text_fields("seller", "offer_url"), "url")
 
 
 def _read_score_cells(page: Page) -> tuple:
@@ -105,6 +108,6 @@ def _read_score_cells(page: Page) -> tuple:
     return page.text(page.first(cells[0], "span")), page.text(page.first(cells[-1], "span"))
 
 
-def score_cells() -> Column:
+def score_cells(spark: SparkSession | None = None) -> Column:
     """The figures in a benchmark page's `first_cell` and `last_cell`, as text."""
-    return _extract(_read_score_cells, _text_fields("first_cell", "last_cell"))
+    return _extract(spark, _read_score_cells, _text_fields("first_cell", "last_cell"))

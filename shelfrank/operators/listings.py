@@ -17,7 +17,7 @@ _PAGES_PER_RUN = 10_000
 
 def parse_result_pages(pages: DataFrame) -> DataFrame:
     """Replace `html` by the page's product `blocks` and the `last_page` its arrows point to."""
-    parsed = pages.withColumn("parsed", result_page())
+    parsed = pages.withColumn("parsed", result_page(pages.sparkSession))
     last_page = integer(token("parsed.last_arrow", 0))
     return parsed.selectExpr("* EXCEPT (html, parsed)", "parsed.blocks", f"{last_page} AS last_page")
 
