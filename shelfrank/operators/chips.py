@@ -49,7 +49,7 @@ def measured_scores(sheets: DataFrame, fetches: DataFrame, chip: Chip, site: str
     """Per chip name, the figure `measured` on its page and the corrected score; 0 if none is found."""
     own_pages = fetches.where(f"startswith(url, {literal(f'{site}/{chip.kind}?')})")
     cell = "cells.first_cell" if chip == CPU else "cells.last_cell"
-    cells = latest(successes(own_pages).withColumn("cells", score_cells()), ["cells"])
+    cells = latest(successes(own_pages).withColumn("cells", score_cells(fetches.sparkSession)), ["cells"])
     figures = cells.selectExpr("url AS lookup_url", f"{integer(cell, 'BIGINT')} AS figure")
     dual = f"IF(contains({_GPU_MODEL}, '(SLI)'), {literal(_DUAL_FACTOR)}, 1)"
     desktop = f"IF({_GPU_MODEL} RLIKE '{'|'.join(_DESKTOP_MODELS)}', {literal(_DESKTOP_FACTOR)}, 1)"

@@ -32,7 +32,7 @@ def parse_sheets(pages: DataFrame) -> DataFrame:
 
     A sheet stays one row from here on, so making it wide needs no pivot and no shuffle.
     """
-    return _as_sheets(pages.withColumn("cells", spec_cells()).drop("html"))
+    return _as_sheets(pages.withColumn("cells", spec_cells(pages.sparkSession)).drop("html"))
 
 
 def page_sheets(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
@@ -138,5 +138,6 @@ def changed_values(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
 def leading_offers(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """The `seller` and `offer_url` of every `url`, or every `wanted` one, whose latest page shows an offer."""
-    offers = latest(successes(fetches).withColumn("offer", leading_offer()), ["offer"], wanted=wanted)
+    parsed = successes(fetches).withColumn("offer", leading_offer(fetches.sparkSession))
+    offers = latest(parsed, ["offer"], wanted=wanted)
     return offers.where("offer IS NOT NULL").selectExpr("url", "offer.*")

@@ -5,6 +5,7 @@ import uuid
 import pytest
 
 from shelfrank.functions import extractors
+from shelfrank.plans.ranking import rebuild_ranking_from_pages
 from shelfrank.plans.streams import stream_detail_followup
 from shelfrank.session import BATCH_BYTES
 from shelfrank.sources.schemas import INPUTS
@@ -13,6 +14,7 @@ from tests.support import read_table, write_tables
 PADDING = 2**20
 JOBS = [
     stream_detail_followup,
+    rebuild_ranking_from_pages,
 ]
 
 
