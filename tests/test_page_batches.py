@@ -6,7 +6,7 @@ import pytest
 
 from shelfrank.functions import extractors
 from shelfrank.plans.ranking import rebuild_ranking_from_pages
-from shelfrank.plans.refresh import refresh_specs
+from shelfrank.plans.refresh import refresh_listing, refresh_specs
 from shelfrank.plans.streams import stream_detail_followup
 from shelfrank.session import BATCH_BYTES
 from shelfrank.sources.schemas import INPUTS
@@ -17,6 +17,7 @@ JOBS = [
     stream_detail_followup,
     rebuild_ranking_from_pages,
     refresh_specs,
+    refresh_listing,
 ]
 
 
