@@ -7,6 +7,7 @@ import pytest
 from shelfrank.functions import extractors
 from shelfrank.plans.ranking import rebuild_ranking_from_pages
 from shelfrank.plans.refresh import refresh_listing, refresh_specs
+from shelfrank.plans.steps.extraction import clean_prices
 from shelfrank.plans.streams import stream_detail_followup
 from shelfrank.session import BATCH_BYTES
 from shelfrank.sources.schemas import INPUTS
@@ -18,6 +19,7 @@ JOBS = [
     rebuild_ranking_from_pages,
     refresh_specs,
     refresh_listing,
+    clean_prices,
 ]
 
 
