@@ -5,6 +5,7 @@ An `order` is a list of SQL expressions, all ascending; negate a number to put t
 
 from collections.abc import Sequence
 from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from shelfrank.session import settle
 
 # monotonically_increasing_id() holds the partition above these bits and the row number in them.
 _ROW_BITS = 33
+_ROWS_PER_SORT = 500_000
+_GROUP_BUCKETS = 4096
 
 
 def newest(rows: DataFrame, by: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -29,12 +32,22 @@ def newest(rows: DataFrame, by: Sequence[str], order: Sequence[str], columns: Se
 def newest_of_many(rows: DataFrame, by: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """`newest` for a scan of a large table, whose files unpack to many times their size.
 
-    That aggregate sorts all that a task has read. Rebalancing first sizes the tasks by their rows'
-    bytes instead of their files', and splits a hot group over several.
+    That aggregate sorts all that a task is given, on both sides of its shuffle. Here the rows are first
+    counted per hash bucket of groups, and then dealt to as many tasks as keep each sort small. A bucket
+    with a hot group would overfill its task, so it is rebalanced instead, which splits it over several.
     """
+    bucketed = rows.selectExpr("*", f"pmod(xxhash64({', '.join(by)}), {_GROUP_BUCKETS}) AS _bucket")
+    sizes = dict(bucketed.groupBy("_bucket").count().collect())
+    total = sum(sizes.values())
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(total / _ROWS_PER_SORT))
+    hot = [bucket for bucket, size in sizes.items() if size > total / _GROUP_BUCKETS + total / tasks]
+    if not hot:
+        return newest(rows.repartition(tasks, *by), by, order, columns)
+    is_hot = f"_bucket IN ({', '.join(map(literal, hot))})"
+    even = bucketed.where(f"NOT {is_hot}").repartition(tasks, *by)
     # Dealt by `by` itself, the aggregate would rely on that shuffle, and Spark could not split a group.
-    dealt = rows.selectExpr("*", f"hash({', '.join(by)}) AS _group").hint("rebalance", "_group")
-    return newest(dealt, by, order, columns)
+    split = bucketed.where(is_hot).hint("rebalance", "_bucket")
+    return newest(even, by, order, columns).unionByName(newest(split, by, order, columns))
 
 
 def deepest_early_cut(rows: DataFrame) -> int:

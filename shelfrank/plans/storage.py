@@ -195,7 +195,7 @@ def _sighted_source(workspace: Workspace) -> _Source:
     checksum = exprs("concat_ws(':', count(*), sum(hash(seen_id, product_id, url, image_url, price))) AS checksum")
     summed = partial(sightings.groupBy("snapshot_ts").agg, *checksum)
     checksums = workspace.table("sighting_checksums").save_once(workspace.stamp("listing_history"), summed)
-    return _Source(history.counted_listings(sightings), checksums.collect())
+    return _Source(sightings, checksums.collect())
 
 
 def _loaded_source(workspace: Workspace, name: str, raw_input: str, load: Callable[[Workspace], object]) -> _Source:
@@ -244,6 +244,9 @@ def _consolidate(workspace: Workspace) -> None:
         if (times := {ts for ts, _ in source.states if ts in changed})
     }
     if offers and not table.is_at(label):
+        # Choosing the last sightings reads them at once, so it waits until the changed snapshots are known.
+        if "archive" in offers:
+            offers["archive"] = history.counted_listings(offers["archive"])
         rows = history.first_offers(offers).replace(["replaced", "published"], "archive", "source")
         table.save(_by_snapshot(rows), label)
     elif not table.versions:

@@ -4,6 +4,8 @@ from datetime import datetime
 
 import pytest
 
+from shelfrank.operators import ordering
+from shelfrank.plans import storage
 from shelfrank.plans.steps import tables as steps
 from tests.support import assert_rows, write_tables
 
@@ -36,3 +38,21 @@ def test_last_wins_splits_a_hot_product_before_it_sorts(spark, hot_history, plan
     counted = steps.dedup_last_wins(spark, hot_history)
     assert_rows(counted, [(product, 9, "u", None, float(seen_id)) for product, seen_id in LAST_IDS.items()])
     assert "skewed" in plan(counted)
+
+
+@pytest.mark.parametrize("hot_sightings", [0, 3000])
+def test_publishing_sorts_few_rows_a_task_however_few_the_partitions(
+    spark, tmp_path, configure, monkeypatch, hot_sightings
+):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(ordering, "_ROWS_PER_SORT", 200, raising=False)
+    chosen, by_snapshot = [], storage._by_snapshot
+    monkeypatch.setattr(storage, "_by_snapshot", lambda rows: chosen.append(rows) or by_snapshot(rows))
+    keys = [(product, ts) for product in (None, *(f"p{number}" for number in range(500))) for ts in (7, 8, 9)]
+    seen = list(enumerate([*keys, *keys[::5], *[("hot", 9)] * hot_sightings]))
+    sightings = [(seen_id, product, "u", None, float(seen_id), ts, NOON) for seen_id, (product, ts) in seen]
+    published = storage.publish_snapshots(spark, write_tables(tmp_path, listing_history=sightings, current_listing=[]))
+    last = {key: float(seen_id) for seen_id, key in seen}
+    assert_rows(published, [(ts, product, "u", None, price, ts == 9) for (product, ts), price in last.items()])
+    per_task = chosen[0].selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert max(row["count"] for row in per_task) < 400
