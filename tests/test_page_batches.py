@@ -5,6 +5,7 @@ import uuid
 import pytest
 
 from shelfrank.functions import extractors
+from shelfrank.plans.crawl import spec_extract
 from shelfrank.plans.ranking import rebuild_ranking_from_pages
 from shelfrank.plans.refresh import refresh_listing, refresh_specs
 from shelfrank.plans.steps.extraction import clean_prices
@@ -19,6 +20,7 @@ JOBS = [
     rebuild_ranking_from_pages,
     refresh_specs,
     refresh_listing,
+    spec_extract,
     clean_prices,
 ]
 
