@@ -19,7 +19,7 @@ def _kept_blocks(workspace: Workspace, *columns: str) -> DataFrame:
 
 
 def _spec_rows(workspace: Workspace) -> DataFrame:
-    parsed = pages.successes(workspace.source("detail_pages")).withColumn("cells", spec_cells())
+    parsed = pages.successes(workspace.source("detail_pages")).withColumn("cells", spec_cells(workspace.spark))
     rows = pages.latest(parsed, ["cells"]).selectExpr("url", "posexplode(cells) AS (index, cell)")
     cleaned = (f"{spec_label('cell.raw_label')} AS label", f"{spec_value('cell.raw_value')} AS value")
     return rows.selectExpr("url", "index + 1 AS position", "cell.*", *cleaned)

@@ -8,7 +8,7 @@ from shelfrank.functions import extractors
 from shelfrank.plans.crawl import spec_extract
 from shelfrank.plans.ranking import rebuild_ranking_from_pages
 from shelfrank.plans.refresh import refresh_listing, refresh_specs
-from shelfrank.plans.steps.extraction import clean_prices
+from shelfrank.plans.steps.extraction import clean_prices, clean_spec_text
 from shelfrank.plans.streams import stream_detail_followup
 from shelfrank.session import BATCH_BYTES
 from shelfrank.sources.schemas import INPUTS
@@ -22,6 +22,7 @@ JOBS = [
     refresh_listing,
     spec_extract,
     clean_prices,
+    clean_spec_text,
 ]
 
 
