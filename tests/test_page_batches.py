@@ -5,7 +5,7 @@ import uuid
 import pytest
 
 from shelfrank.functions import extractors
-from shelfrank.plans.crawl import spec_extract
+from shelfrank.plans.crawl import retry_frontier, spec_extract
 from shelfrank.plans.ranking import rebuild_ranking_from_pages
 from shelfrank.plans.refresh import refresh_listing, refresh_specs, widen_spec_table
 from shelfrank.plans.steps.extraction import clean_prices, clean_spec_text
@@ -23,6 +23,7 @@ JOBS = [
     spec_extract,
     clean_prices,
     clean_spec_text,
+    retry_frontier,
     widen_spec_table,
 ]
 
