@@ -45,8 +45,9 @@ def newest_of_many(rows: DataFrame, by: Sequence[str], order: Sequence[str], col
         return newest(rows.repartition(tasks, *by), by, order, columns)
     is_hot = f"_bucket IN ({', '.join(map(literal, hot))})"
     even = bucketed.where(f"NOT {is_hot}").repartition(tasks, *by)
-    # Dealt by `by` itself, the aggregate would rely on that shuffle, and Spark could not split a group.
-    split = bucketed.where(is_hot).hint("rebalance", "_bucket")
+    # Spark splits by compressed bytes, and a hot group's rows are so alike that millions would stay together.
+    lane = f"pmod(xxhash64({', '.join(order)}), {tasks}) AS _lane"
+    split = bucketed.where(is_hot).selectExpr("*", lane).hint("rebalance", "_bucket", "_lane")
     return newest(even, by, order, columns).unionByName(newest(split, by, order, columns))
 
 

@@ -56,3 +56,11 @@ def test_publishing_sorts_few_rows_a_task_however_few_the_partitions(
     assert_rows(published, [(ts, product, "u", None, price, ts == 9) for (product, ts), price in last.items()])
     per_task = chosen[0].selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
     assert max(row["count"] for row in per_task) < 400
+
+
+def test_a_hot_product_is_spread_however_well_its_rows_compress(spark, spread_out, monkeypatch):
+    monkeypatch.setattr(ordering, "_ROWS_PER_SORT", 100)
+    monkeypatch.setattr(ordering, "newest", lambda rows, *_: rows.selectExpr("spark_partition_id() AS task"))
+    rows = spark.range(6000).selectExpr("'hot' AS product_id", "id AS seen_id")
+    per_task = ordering.newest_of_many(rows, ["product_id"], ["seen_id"], ["seen_id"]).groupBy("task").count().collect()
+    assert max(row["count"] for row in per_task) < 3000
