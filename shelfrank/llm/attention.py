@@ -6,6 +6,7 @@ layer turns the result into weights over a few learned distributions of the next
 is normalized exactly, at a cost that does not depend on the size of the vocabulary.
 """
 
+from math import gcd, prod
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,8 @@ BLANK = 0
 
 _WIDTH, _HIDDEN = 16, 16
 _LIMIT, _SQUARINGS = 30, 8
+_CACHE_LINE = 64
+_ROWS_PER_PRODUCT = 1024
 _TINY = np.finfo(np.float32).tiny
 _DISTANCE = CONTEXT + np.arange(STRIDE)[:, None] - np.arange(CONTEXT + STRIDE)
 _VISIBLE = _DISTANCE >= 0
@@ -60,16 +63,15 @@ def _row_sums(matrix: np.ndarray) -> np.ndarray:
 
 def _exp(scores: np.ndarray) -> np.ndarray:
     """The exponential, in place. Scaling and squaring is three times faster, and good enough for single precision."""
-    if scores.min() < -_LIMIT or scores.max() > _LIMIT:
-        np.clip(scores, -_LIMIT, _LIMIT, out=scores)
+    scores.clip(-_LIMIT, _LIMIT, out=scores)
     if scores.dtype != np.float32:
         return np.exp(scores, out=scores)
     scores *= 0.5**0.5 / 2**_SQUARINGS
     scores += 0.5**0.5
-    np.square(scores, out=scores)
+    scores *= scores
     scores += 0.5
     for _ in range(_SQUARINGS):
-        np.square(scores, out=scores)
+        scores *= scores
     return scores
 
 
@@ -78,49 +80,106 @@ def _transposed(matrices: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(matrices.swapaxes(-1, -2))
 
 
+def _aligned(dtype: np.dtype, *shape: int) -> np.ndarray:
+    """An empty array that starts on a cache line, so that no vector instruction has to touch two."""
+    size = prod(shape) * dtype.itemsize
+    room = np.empty(size + _CACHE_LINE, np.uint8)
+    return room[-room.ctypes.data % _CACHE_LINE :][:size].view(dtype.type).reshape(shape)
+
+
+def _look_up(table: np.ndarray, symbols: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """The rows of `symbols` that are known to be valid. To check them, NumPy would go through a copy of `out`."""
+    return table.take(symbols, 0, out, "wrap")
+
+
+def _product(rows: np.ndarray, matrix: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """`rows @ matrix`, in blocks so small that BLAS multiplies them where they lie, which is twice as fast."""
+    blocks = len(rows) // gcd(len(rows), _ROWS_PER_PRODUCT)
+    np.matmul(rows.reshape(blocks, -1, rows.shape[1]), matrix, out.reshape(blocks, -1, out.shape[1]))
+    return out
+
+
+def _by_window(rows: np.ndarray) -> np.ndarray:
+    return rows.reshape(-1, STRIDE, rows.shape[1])
+
+
 class _Pass(NamedTuple):
-    """What a forward pass computed, with a row for each predicted symbol."""
+    """What a forward pass computed, with a row for each predicted symbol, and spare arrays for the steps between."""
 
     seen: np.ndarray
     keys: np.ndarray
+    attention: np.ndarray
+    spare_scores: np.ndarray
     own: np.ndarray
     queries: np.ndarray
-    attention: np.ndarray
-    attention_total: np.ndarray
     context: np.ndarray
-    hidden: np.ndarray
     mixture: np.ndarray
     joint: np.ndarray
+    hidden: np.ndarray
+    spare_hidden: np.ndarray
+    attention_total: np.ndarray
+
+    @classmethod
+    def empty(cls, windows: int, dtype: np.dtype) -> "_Pass":
+        rows, span = windows * STRIDE, CONTEXT + STRIDE
+        return cls(
+            _aligned(dtype, windows, span, _WIDTH),
+            _aligned(dtype, windows, _WIDTH, span),
+            *_aligned(dtype, 2, windows, STRIDE, span),
+            *_aligned(dtype, 5, rows, _WIDTH),
+            *_aligned(dtype, 2, rows, _HIDDEN),
+            _aligned(dtype, rows, 1),
+        )
 
 
 class Network:
-    """The network with given `weights`; its distributions are corrections to the symbols' `prior`."""
+    """The network with given `weights`; its distributions are corrections to the symbols' `prior`.
+
+    All batches are computed in the same few arrays, which thus stay in the processor's cache. So a
+    network serves one thread at a time.
+    """
 
     def __init__(self, weights: Weights, prior: np.ndarray):
-        self._weights = weights
+        self._weights, self._prior = weights, prior.astype(weights.emission.dtype)
+        self._prior_by_part = self._prior[:, None].repeat(_WIDTH, axis=1)
+        self._emission = _aligned(weights.emission.dtype, *weights.emission.shape)
+        self._cells = np.arange(weights.embedding.size // 2).reshape(len(prior), -1)
+        self._pass = _Pass.empty(0, weights.embedding.dtype)
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Catch up with weights that were changed in place."""
+        weights, emission = self._weights, self._emission
         self._mask = _exp(weights.distance_bias[_DISTANCE]) * _VISIBLE
+        np.copyto(emission, weights.emission)
+        totals = self._prior @ _exp(emission)
+        emission *= self._prior_by_part
+        emission /= totals
         self._queries, self._from_own = weights.embedding @ weights.query, weights.embedding @ weights.from_own
-        corrections, prior = _exp(weights.emission.copy()), prior.astype(weights.emission.dtype)
-        self._emission = prior[:, None] * corrections / (prior @ corrections)
 
     def _forward(self, windows: np.ndarray) -> _Pass:
-        weights, by_window = self._weights, (len(windows), STRIDE, -1)
-        seen = weights.embedding.take(windows[:, :-1], axis=0)
-        own, latest = seen[:, CONTEXT:].reshape(-1, _WIDTH), windows[:, CONTEXT:-1].ravel()
-        queries = self._queries.take(latest, axis=0).reshape(by_window)
-        attention = _exp(queries @ (keys := _transposed(seen)))
+        weights, latest = self._weights, windows[:, CONTEXT:-1].astype(np.intp).ravel()
+        if windows.max() >= len(weights.embedding):
+            raise IndexError(f"The network has no symbol {windows.max()}.")
+        if len(self._pass.seen) != len(windows):
+            self._pass = _Pass.empty(len(windows), weights.embedding.dtype)
+        seen, keys, attention, _, own, queries, context, mixture, joint, hidden, spare_hidden, total = self._pass
+        np.copyto(keys, _look_up(weights.embedding, windows[:, :-1], seen).swapaxes(1, 2))
+        np.copyto(_by_window(own), seen[:, CONTEXT:])
+        _exp(np.matmul(_by_window(_look_up(self._queries, latest, queries)), keys, attention))
         attention *= self._mask
-        total = _row_sums(attention.reshape(len(own), -1))[:, None]
-        context = (attention @ seen).reshape(own.shape)
+        total[:, 0] = _row_sums(attention.reshape(len(own), -1))
+        np.matmul(attention, seen, _by_window(context))
         context /= total
-        hidden = context @ weights.from_context
-        hidden += self._from_own.take(latest, axis=0)
-        np.maximum(hidden, np.zeros_like(hidden), out=hidden)
-        mixture = own + context
-        mixture += hidden @ weights.to_mixture
-        joint = self._emission.take(windows[:, -STRIDE:].ravel(), axis=0)
+        _product(context, weights.from_context, hidden)
+        hidden += _look_up(self._from_own, latest, spare_hidden)
+        spare_hidden.view(np.uint8).fill(0)
+        np.maximum(hidden, spare_hidden, out=hidden)
+        np.add(own, context, out=mixture)
+        mixture += _product(hidden, weights.to_mixture, joint)
+        _look_up(self._emission, windows[:, -STRIDE:], _by_window(joint))
         joint *= _exp(mixture)
-        return _Pass(seen, keys, own, queries, attention, total, context, hidden, mixture, joint)
+        return self._pass
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The probability of each of the last `STRIDE` symbols of each window; 1 for a blank."""
@@ -132,49 +191,45 @@ class Network:
         """The gradient of the summed log probability of the predicted symbols.
 
         `balanced` credits all distributions with about as many symbols, so that early on none falls out of use.
+        Each array of the forward pass is overwritten as soon as no later step needs it.
         """
         weights, done, targets = self._weights, self._forward(windows), windows[:, -STRIDE:].ravel()
-        blank, symbols = targets == BLANK, len(weights.embedding)
+        blank = targets == BLANK
         posterior = np.divide(done.joint, (_row_sums(done.joint) + blank)[:, None], out=done.joint)
         if balanced:
             posterior /= _row_sums(posterior.T) + _TINY
             posterior /= (_row_sums(posterior) + blank)[:, None]
         expected = np.multiply(done.mixture, (~blank / _row_sums(done.mixture))[:, None], out=done.mixture)
         d_logits = np.subtract(posterior, expected, out=expected)
-        d_hidden = d_logits @ _transposed(weights.to_mixture)
+        credited, emission = _row_sums(posterior.T), self._summed_by_symbol(targets, posterior)
+        to_mixture = done.hidden.T @ d_logits
+        d_hidden = _product(d_logits, _transposed(weights.to_mixture), done.spare_hidden)
         d_hidden *= done.hidden > 0
-        d_context = d_hidden @ _transposed(weights.from_context)
+        from_context, from_own = done.context.T @ d_hidden, done.own.T @ d_hidden
+        d_context = _product(d_hidden, _transposed(weights.from_context), posterior)
         d_context += d_logits
 
         # The attention stays unnormalized: its total divides the context's gradient, which is half as large.
         d_context /= done.attention_total
-        average = _row_sums(d_context * done.context).reshape(-1, STRIDE, 1)
-        d_context = d_context.reshape(done.queries.shape)
-        d_scores = d_context @ done.keys
+        average = _row_sums(np.multiply(done.context, d_context, out=done.context)).reshape(-1, STRIDE, 1)
+        d_own = np.add(d_logits, _product(d_hidden, _transposed(weights.from_own), done.context), out=d_logits)
+        d_scores = np.matmul(_by_window(d_context), done.keys, done.spare_scores)
+        d_seen = np.matmul(done.attention.swapaxes(1, 2), _by_window(d_context), done.keys.reshape(done.seen.shape))
         d_scores -= average
         d_scores *= done.attention
-        d_queries = (d_scores @ done.seen).reshape(done.own.shape)
-        d_own = d_hidden @ _transposed(weights.from_own)
-        d_own += d_logits
-        d_own += d_queries @ _transposed(weights.query)
-        d_seen = done.attention.transpose(0, 2, 1) @ d_context
-        d_seen += d_scores.transpose(0, 2, 1) @ done.queries
-        d_seen[:, CONTEXT:] += d_own.reshape(done.queries.shape)
         d_bias = _row_sums(d_scores.reshape(len(windows), -1).T).reshape(_DISTANCE.shape)
-        return Weights(
-            embedding=_summed_by_symbol(windows[:, :-1], d_seen, symbols),
-            query=done.own.T @ d_queries,
-            distance_bias=np.bincount(_DISTANCE[_VISIBLE], d_bias[_VISIBLE]).astype(d_bias.dtype),
-            from_own=done.own.T @ d_hidden,
-            from_context=done.context.T @ d_hidden,
-            to_mixture=done.hidden.T @ d_logits,
-            emission=_summed_by_symbol(targets, posterior, symbols) - self._emission * _row_sums(posterior.T),
-        )
-
-
-def _summed_by_symbol(owners: np.ndarray, vectors: np.ndarray, symbols: int) -> np.ndarray:
-    """Neighbouring components are added as one complex number, which halves the scattered writes."""
-    cells = np.arange(symbols * _WIDTH // 2).reshape(symbols, -1)
-    sums = np.zeros(cells.size, np.result_type(vectors, np.complex64))
-    np.add.at(sums, cells.take(owners, axis=0).ravel(), vectors.view(sums.dtype).ravel())
-    return sums.view(vectors.dtype).reshape(symbols, _WIDTH)
+        d_seen += np.matmul(d_scores.swapaxes(1, 2), _by_window(done.queries), done.attention.reshape(d_seen.shape))
+        d_queries = np.matmul(d_scores, done.seen, _by_window(done.queries)).reshape(d_own.shape)
+        d_own += _product(d_queries, _transposed(weights.query), d_context)
+        query = done.own.T @ d_queries
+        d_seen[:, CONTEXT:] += _by_window(d_own)
+        embedding = self._summed_by_symbol(windows[:, :-1], d_seen)
+        emission -= self._emission * credited
+        distance_bias = np.bincount(_DISTANCE[_VISIBLE], d_bias[_VISIBLE]).astype(d_bias.dtype)
+        return Weights(embedding, query, distance_bias, from_own, from_context, to_mixture, emission)
+
+    def _summed_by_symbol(self, owners: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """Neighbouring components are added as one complex number, which halves the scattered writes."""
+        sums = np.zeros(self._cells.size, np.result_type(vectors, np.complex64))
+        np.add.at(sums, self._cells.take(owners, axis=0).ravel(), vectors.view(sums.dtype).ravel())
+        return sums.view(vectors.dtype).reshape(-1, _WIDTH)

@@ -16,6 +16,8 @@ from shelfrank.llm.shipping import WithItsClasses
 from shelfrank.session import limit_batch_bytes
 
 SLICE_BYTES = 2 * 2**20
+# Work arrays for so little are served from memory that the worker already has. Fresh pages cost CPU time.
+SMALL_SLICE_BYTES = 768 * 2**10
 
 
 def _release_memory() -> None:

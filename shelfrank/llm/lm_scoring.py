@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from shelfrank.llm import tokens
 from shelfrank.llm.attention import BLANK, CONTEXT, STRIDE, WINDOW, Network, Weights
 from shelfrank.llm.batches import (
+    SMALL_SLICE_BYTES,
     PerWorker,
     bounds_of,
     cut_bytes,
@@ -94,7 +95,7 @@ def compact_ids(spark: SparkSession, text: Column | str, definition: str) -> Col
         data, bounds = flat_bytes(encode(texts))
         return cut_bytes(data.view(TOKEN).astype(narrow), bounds // TOKEN.itemsize * narrow.itemsize)
 
-    return sliced_udf(compact, "binary")(text)
+    return sliced_udf(compact, "binary", SMALL_SLICE_BYTES)(text)
 
 
 def _symbols(packed: pa.Array, symbols: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,8 +106,8 @@ def _symbols(packed: pa.Array, symbols: int) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(subwords, bounds[1:], symbols - 1), bounds + np.arange(len(bounds))
 
 
-def _windows(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The windows that predict each symbol of each text exactly once, and how many each text has."""
+def _windows(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A view of all windows, the starts of those that predict each symbol exactly once, and how many each text has."""
     sizes = np.diff(bounds)
     counts = -(-sizes // STRIDE)
     places = bounds_of(CONTEXT + 1 + counts * STRIDE)
@@ -114,13 +115,13 @@ def _windows(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     padded = np.full(places[-1], BLANK, symbols.dtype)
     padded[np.repeat(np.tile([False, True, False], len(sizes)), stretches.ravel())] = symbols
     starts = np.repeat(places[:-1], counts) + STRIDE * places_within(counts)
-    return np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[starts], counts
+    return np.lib.stride_tricks.sliding_window_view(padded, WINDOW), starts, counts
 
 
 def _symbol_counts(batches: Iterator[pa.RecordBatch], symbols: int) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(symbols, np.int64)
     for batch in batches:
-        for packed in slices(batch["ids"]):
+        for packed in slices(batch["ids"], SMALL_SLICE_BYTES):
             counts += np.bincount(_symbols(packed, symbols)[0], minlength=symbols)
     yield pa.record_batch([np.flatnonzero(counts), counts[counts > 0]], ["place", "amount"])
 
@@ -172,15 +173,16 @@ def _learn(packed: pa.Array, model: LanguageModel, phase: _Phase) -> Weights:
     symbols, bounds = _symbols(packed, len(model.prior))
     present = np.arange(len(model.prior)) == BLANK
     present[symbols] = True
-    windows = _windows((present.cumsum() - 1).astype(symbols.dtype)[symbols], bounds)[0]
+    windows, starts, _ = _windows((present.cumsum() - 1).astype(symbols.dtype)[symbols], bounds)
     prior, start = _narrowed(model, present)
     values = start.flat()
-    weights, adam = start.shaped(values), _Adam(values, phase.rate)
-    size = np.clip(len(windows) // _LEAST_STEPS, _LEAST_WINDOWS, _WINDOWS_AT_ONCE)
-    order = np.random.default_rng(0).permutation(len(windows))
+    network, adam = Network(start.shaped(values), prior), _Adam(values, phase.rate)
+    size = np.clip(len(starts) // _LEAST_STEPS, _LEAST_WINDOWS, _WINDOWS_AT_ONCE)
+    order = np.random.default_rng(0).permutation(starts)
     for first in range(0, len(order), size):
         balanced = phase.start == 0 and first < _BALANCED_SHARE * len(order)
-        adam.step(Network(weights, prior).gradient(windows[order[first : first + size]], balanced).flat())
+        adam.step(network.gradient(windows[order[first : first + size]], balanced).flat())
+        network.refresh()
     return _widened(start.shaped(values - start.flat()), present)
 
 
@@ -225,9 +227,9 @@ def train_model(training: DataFrame, vocabulary_size: int) -> LanguageModel:
 
 
 def _scores(packed: pa.Array, network: PerWorker, symbols: int) -> pa.Array:
-    windows, counts = _windows(*_symbols(packed, symbols))
-    parts = np.array_split(windows, -(-len(windows) // _WINDOWS_AT_ONCE))
-    by_window = np.concatenate([np.log10(network.get().probabilities(part)).sum(axis=1) for part in parts])
+    windows, starts, counts = _windows(*_symbols(packed, symbols))
+    parts = np.split(starts, range(_WINDOWS_AT_ONCE, len(starts), _WINDOWS_AT_ONCE))
+    by_window = np.concatenate([np.log10(network.get().probabilities(windows[part])).sum(axis=1) for part in parts])
     return pa.array(sums_between(by_window, bounds_of(counts)))
 
 
@@ -237,4 +239,4 @@ def log10_probability(ids: Column | str, model: LanguageModel) -> Column:
     Null counts as no ids, which leaves the probability of ending at once.
     """
     network = PerWorker(SparkSession.active(), lambda shared: Network(shared.weights, shared.prior), model)
-    return sliced_udf(partial(_scores, network=network, symbols=len(model.prior)), "double")(ids)
+    return sliced_udf(partial(_scores, network=network, symbols=len(model.prior)), "double", SMALL_SLICE_BYTES)(ids)

@@ -1,12 +1,12 @@
 """BPE merges of many words at once, in batched NumPy passes.
 
-The symbols of all words lie in one flat array. In each pass, a binary search over the sorted pair
+The symbols of all words lie in one flat array. In each pass, a lookup in the index of pair
 keys gives the rank of every new pair of neighbours, and every word merges its lowest-ranked pair.
 Words without a pair to merge leave the array.
 """
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 
 from shelfrank.llm.batches import bounds_of, run_starts
 
@@ -30,18 +30,15 @@ class Merges:
         self._last_ids = np.array([vocabulary[char + suffix] for char in characters], np.int32)
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         keys = np.array([vocabulary[left] << 32 | vocabulary[right] for left, right in pairs], np.int64)
-        order = np.argsort(keys)
-        self._keys = np.append(keys[order], np.iinfo(np.int64).max)
-        self._ranks = np.append(order, _NO_MERGE).astype(np.int32)
+        keys, ranks = np.unique(keys, return_index=True)
+        # The index answers -1 for a pair that it lacks, which picks the last rank.
+        self._keys, self._ranks = pd.Index(keys), np.append(ranks, _NO_MERGE).astype(np.int32)
         self._results = np.array([vocabulary[left + right] for left, right in pairs], np.int32)
 
     def _rank(self, symbols: np.ndarray, words: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The rank of merging each symbol `at` these places with the next one in its word."""
         after = np.minimum(at + 1, len(symbols) - 1)
-        pairs = pa.array(symbols[at].astype(np.int64) << 32 | symbols[after]).dictionary_encode()
-        keys = pairs.dictionary.to_numpy()
-        found = np.searchsorted(self._keys, keys)
-        ranks = np.where(self._keys[found] == keys, self._ranks[found], _NO_MERGE)[pairs.indices.to_numpy()]
+        ranks = self._ranks[self._keys.get_indexer(symbols[at].astype(np.int64) << 32 | symbols[after])]
         return np.where((words[at] == words[after]) & (after > at), ranks, _NO_MERGE)
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +60,8 @@ class Merges:
             symbols[at] = self._results[ranks[at]]
             ranks[at] = ranks[np.maximum(at - 1, 0)] = -1
             stays[at + 1] = False
-            symbols, words, ranks = symbols[stays], words[stays], ranks[stays]
+            left = np.flatnonzero(stays)
+            symbols, words, ranks = symbols[left], words[left], ranks[left]
             changed = np.flatnonzero(ranks < 0)
             ranks[changed] = self._rank(symbols, words, changed)
         tokens, owners = map(np.concatenate, zip(*finished))

@@ -8,7 +8,6 @@ import json
 import os
 from collections.abc import Callable
 from functools import partial
-from itertools import islice
 from pathlib import Path
 from string import digits, punctuation
 
@@ -20,6 +19,7 @@ from tokenizers import Tokenizer
 
 from shelfrank.llm.batches import PerWorker, bounds_of, cut_bytes, flat_bytes, joined, sliced_udf, split_words
 from shelfrank.llm.merges import Merges
+from shelfrank.llm.word_index import UNKNOWN, WordIndex
 
 TOKEN = np.dtype("<u4")
 
@@ -50,31 +50,39 @@ def vocabulary_size(definition: str) -> int:
     return max(Tokenizer.from_str(definition).get_vocab().values()) + 1
 
 
+def _written(room: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    """`room` with `values` from `start` on, or a larger copy if they do not fit."""
+    if len(room) < start + len(values):
+        room = np.pad(room[:start], (0, len(values) + start // 4))
+    room[start : start + len(values)] = values
+    return room
+
+
 class WordCache:
-    """The ids of a bounded number of words seen before."""
+    """The ids of a bounded number of words seen before. Frequent words come first, so a full cache stays as it is."""
 
     def __init__(self, capacity: int = CACHED_WORDS):
-        self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
+        self._index = WordIndex(capacity)
+        self._data, self._bounds = np.zeros(0, np.uint8), np.zeros(1, np.int64)
 
     def ids(self, words: pa.Array, bounds: np.ndarray, encode: Encode) -> pa.Array:
         """For each run of `words` between two `bounds`, all its ids; `encode` gives those of each new word."""
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        ids = pa.array(list(map(self._known.get, distinct)), pa.binary())
-        if ids.null_count:
-            missing = ids.is_null().to_numpy(zero_copy_only=False)
-            new_words = coded.dictionary.filter(missing)
-            new_ids, short = encode(new_words), pc.binary_length(new_words).to_numpy() <= _LONGEST_CACHED
-            self._make_room()
-            self._known.update(zip(distinct[missing][short], new_ids.filter(short).to_numpy(zero_copy_only=False)))
-            ids = pc.replace_with_mask(ids, missing, new_ids)
-        return joined(ids.take(coded.indices), bounds)
-
-    def _make_room(self) -> None:
-        """Frequent words are met first, so it is the latest entries that go."""
-        for word in list(islice(reversed(self._known), max(len(self._known) - self._capacity, 0))):
-            del self._known[word]
+        numbers, known = self._index.numbers(words), len(self._index)
+        missing = np.flatnonzero(numbers == UNKNOWN)
+        new = words.take(missing).dictionary_encode()
+        new_ids = encode(new.dictionary) if len(new) else pa.array([], pa.binary())
+        numbers[missing] = known + new.indices.to_numpy()
+        ids = joined(self._store(known, new_ids).take(numbers), bounds)
+        short = np.flatnonzero(pc.binary_length(new.dictionary).to_numpy() <= _LONGEST_CACHED)
+        self._store(known, new_ids.take(short[self._index.add(new.dictionary.take(short))]))
+        return ids
+
+    def _store(self, known: int, ids: pa.Array) -> pa.Array:
+        """Put `ids` after those of the first `known` words. The view of them all is valid until the next call."""
+        (data, bounds), end = flat_bytes(ids), self._bounds[known]
+        self._data, self._bounds = _written(self._data, end, data), _written(self._bounds, known, end + bounds)
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), known + len(ids), buffers)
 
 
 def _has_word_ends(settings: dict) -> bool:

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.sql import exprs
-from shelfrank.llm.batches import bounds_of, sliced_udf, slices, split_words, sums_between
+from shelfrank.llm.batches import SMALL_SLICE_BYTES, PerWorker, sliced_udf, slices, split_words, sums_between
 from shelfrank.llm.documents import keyed_texts
 from shelfrank.llm.frequent import least_frequent_count
-from shelfrank.operators.joins import salted_join
+from shelfrank.llm.word_index import UNKNOWN, WordIndex
 from shelfrank.session import BATCH_BYTES, settle_as_table
 
 BROADCAST_WORDS = 500_000
@@ -40,12 +40,18 @@ def word_counts(training: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.expr("sum(count) AS count"))
 
 
-def _look_up(texts: pa.Array, frequent: pa.Table) -> pa.Array:
+def _indexed(frequent: pa.Table) -> tuple[WordIndex, np.ndarray]:
+    """An index of the `frequent` words, and log10(count + 1) by their number. An unknown word gets the closing 0."""
+    frequent, index = frequent.sort_by([("count", "descending"), ("word", "ascending")]), WordIndex(len(frequent))
+    added = index.add(frequent["word"].combine_chunks())
+    return index, np.append(np.log10(frequent["count"].to_numpy()[added] + 1), 0)
+
+
+def _look_up(texts: pa.Array, frequent: WordIndex, log_counts: np.ndarray) -> pa.Array:
     words, bounds = split_words(pc.ascii_lower(texts))
-    places = pc.index_in(words, frequent["word"].combine_chunks()).fill_null(len(frequent)).to_numpy()
-    logs = np.append(np.log10(frequent["count"].to_numpy() + 1), 0)[places]
-    rare = places == len(frequent)
-    rare_words = pa.ListArray.from_arrays(bounds_of(rare)[bounds].astype(np.int32), words.filter(rare))
+    numbers = frequent.numbers(words)
+    logs, rare = log_counts.take(numbers), np.flatnonzero(numbers == UNKNOWN)
+    rare_words = pa.ListArray.from_arrays(np.searchsorted(rare, bounds).astype(np.int32), words.take(rare))
     columns = [pa.array(np.diff(bounds)), pa.array(sums_between(logs, bounds)), rare_words]
     return pa.StructArray.from_arrays(columns, ["n_words", "log_counts", "rare_words"])
 
@@ -63,16 +69,18 @@ def unigram_scores(docs: DataFrame, training: DataFrame, broadcast_words: int =
     distinct, tokens, ends = counts.agg(*totals).first()
     short = counts.where(f"octet_length(word) <= {_LONGEST_BROADCAST}")
     most_used = short.where(f"count >= {least_frequent_count(short, broadcast_words)}")
-    frequent = docs.sparkSession.sparkContext.broadcast(most_used.toArrow())
+    frequent = PerWorker(docs.sparkSession, _indexed, most_used.toArrow())
 
     returns = "struct<n_words: bigint, log_counts: double, rare_words: array<string>>"
-    look_up = sliced_udf(lambda texts: _look_up(texts, frequent.value), returns, BATCH_BYTES)
+    look_up = sliced_udf(lambda texts: _look_up(texts, *frequent.get()), returns, SMALL_SLICE_BYTES)
     found = keyed_texts(docs).select("doc", look_up("text").alias("found"))
     documents = settle_as_table(
         found.selectExpr("doc", "found.*", "size(found.rare_words) AS n_rare", "monotonically_increasing_id() AS row")
     )
+    # Both sides come straight from a shuffle, so adaptive execution splits a word that proves frequent after all.
     rare = (
-        salted_join(documents.selectExpr("row", "explode(rare_words) AS word"), counts, "word", "row")
+        documents.selectExpr("row", "explode(rare_words) AS word")
+        .join(counts.hint("merge"), "word")
         .groupBy("row")
         .agg(*exprs("count(*) AS rare_known", "sum(log10(count + 1)) AS rare_logs"))
     )

@@ -1,6 +1,9 @@
 """The attention network keeps to the fast kind of matrix product."""
 
+import tracemalloc
+
 import numpy as np
+import pytest
 
 from shelfrank.llm.attention import WINDOW, Network, Weights
 
@@ -18,3 +21,42 @@ def test_no_product_has_a_swapped_view_on_its_right():
     watched = Network(Weights(*(part.view(Watched) for part in weights)), prior).gradient(windows)
     assert contiguous and all(contiguous)
     assert np.array_equal(watched.flat(), Network(weights, prior).gradient(windows).flat())
+
+
+def test_products_into_kept_arrays_have_no_swapped_view_on_their_right_either(monkeypatch):
+    rights, matmul = [], np.matmul
+    monkeypatch.setattr(np, "matmul", lambda left, right, out: rights.append(right) or matmul(left, right, out))
+    Network(Weights.initial(50), np.full(50, 1 / 50)).gradient(np.random.default_rng(0).integers(0, 50, (8, WINDOW)))
+    assert rights and all(right.flags.c_contiguous for right in rights)
+
+
+@pytest.mark.parametrize("step", [Network.probabilities, Network.gradient])
+def test_later_batches_are_computed_in_the_arrays_of_the_first(step):
+    network = Network(Weights.initial(50), np.full(50, 1 / 50))
+    first, second = np.random.default_rng(0).integers(0, 50, (2, 256, WINDOW))
+    step(network, first)
+    tracemalloc.start()
+    try:
+        step(network, second)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 2**20
+
+
+def test_a_refreshed_network_equals_a_new_one_whatever_it_computed_before():
+    weights, prior, random = Weights.initial(50), np.full(50, 1 / 50), np.random.default_rng(0)
+    used = Network(weights, prior)
+    for size in (256, 256, 7, 7, 100):
+        windows, new = random.integers(0, 50, (size, WINDOW)), Network(weights, prior)
+        gradient = used.gradient(windows)
+        assert np.array_equal(used.probabilities(windows), new.probabilities(windows))
+        assert np.array_equal(gradient.flat(), new.gradient(windows).flat())
+        for part, slope in zip(weights, gradient):
+            part += 0.01 * np.sign(slope)
+        used.refresh()
+
+
+def test_a_symbol_beyond_the_vocabulary_is_refused():
+    with pytest.raises(IndexError):
+        Network(Weights.initial(50), np.full(50, 1 / 50)).probabilities(np.full((1, WINDOW), 50))
