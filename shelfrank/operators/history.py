Shuffle the sightings once when consolidating the price history

Symptom: consolidate_price_history wrote and read 762 MB of shuffle for 0.08 GB of input.
Evidence: The whole history was shuffled three times before it was stored: to pick last sightings (185 MB), to apply the precedence of the sources (216 MB) and to regroup by snapshot (144 MB).
Fix: The best offers of the smaller sources now join the sightings, and one range shuffle by snapshot and product does all three steps. Tasks still hold about 500,000 rows, hot products are still split, and nothing is broadcast.
Effect: at 1 GB of input CPU 1020 -> 1013 s, shuffle 9.27 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 3.36 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 5988 -> 4570 s, shuffle 58.52 -> 26.47 GB, spill 0.00 -> 0.00 GB, read 17.68 -> 20.56 GB, longest task 48 -> 50 s, peak JVM execution memory of a task 839 -> 872 MB; with hot keys, at 1 GB of input CPU 1097 -> 997 s, shuffle 8.28 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 3.26 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -27,9 +27,16 @@ def counted_prices(sightings: DataFrame, *by: str) -> DataFrame:
     return sightings.groupBy("product_id", "snapshot_ts", *by).agg(*last)
 
 
-def counted_listings(sightings: DataFrame) -> DataFrame:
-    """Per product and snapshot, the whole of its last sighting."""
-    return newest_of_many(sightings, ["product_id", "snapshot_ts"], ["seen_id"], LISTED_COLUMNS)
+def counted_listings(sightings: DataFrame, sources: Sequence[str] = ()) -> DataFrame:
+    """Per product and snapshot, the whole of its last sighting.
+
+    Given `sources`, each sighting names one of them in `source`, and the first that has any counts.
+    Such a merged history comes in ranges of snapshots, ready to be written with a partition for each.
+    """
+    if not sources:
+        return newest_of_many(sightings, ["product_id", "snapshot_ts"], ["seen_id"], LISTED_COLUMNS)
+    order = [f"-array_position({array(map(literal, sources))}, source)", "seen_id"]
+    return newest_of_many(sightings, ["snapshot_ts", "product_id"], order, ["source", *LISTED_COLUMNS], in_ranges=True)
 
 
 def first_offers(listings: Mapping[str, DataFrame]) -> DataFrame:

@@ -29,22 +29,31 @@ def newest(rows: DataFrame, by: Sequence[str], order: Sequence[str], columns: Se
     return rows.groupBy(*by).agg(F.expr(winner)).selectExpr(*by, "winner.*")
 
 
-def newest_of_many(rows: DataFrame, by: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def newest_of_many(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], columns: Sequence[str], in_ranges: bool = False
+) -> DataFrame:
     """`newest` for a scan of a large table, whose files unpack to many times their size.
 
     That aggregate sorts all that a task is given, on both sides of its shuffle. Here the rows are first
     counted per hash bucket of groups, and then dealt to as many tasks as keep each sort small. A bucket
     with a hot group would overfill its task, so it is rebalanced instead, which splits it over several.
+
+    `in_ranges` deals ranges of `by` instead of hashes. That costs a sampling scan, but a table that is
+    partitioned by the first of `by` can then be written with no further shuffle.
     """
     bucketed = rows.selectExpr("*", f"pmod(xxhash64({', '.join(by)}), {_GROUP_BUCKETS}) AS _bucket")
     sizes = dict(bucketed.groupBy("_bucket").count().collect())
     total = sum(sizes.values())
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(total / _ROWS_PER_SORT))
     hot = [bucket for bucket, size in sizes.items() if size > total / _GROUP_BUCKETS + total / tasks]
+
+    def dealt(part: DataFrame) -> DataFrame:
+        return part.repartitionByRange(tasks, *by) if in_ranges else part.repartition(tasks, *by)
+
     if not hot:
-        return newest(rows.repartition(tasks, *by), by, order, columns)
+        return newest(dealt(rows), by, order, columns)
     is_hot = f"_bucket IN ({', '.join(map(literal, hot))})"
-    even = bucketed.where(f"NOT {is_hot}").repartition(tasks, *by)
+    even = dealt(bucketed.where(f"NOT {is_hot}"))
     # Spark splits by compressed bytes, and a hot group's rows are so alike that millions would stay together.
     lane = f"pmod(xxhash64({', '.join(order)}), {tasks}) AS _lane"
     split = bucketed.where(is_hot).selectExpr("*", lane).hint("rebalance", "_bucket", "_lane")

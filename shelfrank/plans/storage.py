@@ -14,7 +14,7 @@ from shelfrank.operators import history, listings
 from shelfrank.plans import past
 from shelfrank.plans.lows import SETTLED_DAYS, roll_up
 from shelfrank.plans.past import MIN_PRICES, snapshot_table
-from shelfrank.session import in_parallel, settle
+from shelfrank.session import in_parallel, settle, settle_as_table
 from shelfrank.sources import backups
 from shelfrank.sources.keyed_csv import KeyedCsvTable
 from shelfrank.sources.saved import AppendedTable, PartitionedTable
@@ -229,6 +229,21 @@ def _stored_states(workspace: Workspace, label: str) -> dict[int, str]:
     return states
 
 
+def _merge_offers(offers: dict[str, DataFrame]) -> DataFrame:
+    """The row that counts per product and snapshot, regrouped by snapshot. `offers` are in order of precedence.
+
+    The archive is by far the largest source, so the best of the other offers join its sightings, and one
+    shuffle picks the last sighting, applies the precedence and regroups.
+    """
+    if "archive" not in offers:
+        return _by_snapshot(history.first_offers(offers))
+    sightings = offers["archive"].selectExpr("*", "'archive' AS source")
+    if others := {name: rows for name, rows in offers.items() if name != "archive"}:
+        # Stored, because the sightings are counted and sampled before they are shuffled.
+        sightings = sightings.unionByName(settle_as_table(history.first_offers(others)), allowMissingColumns=True)
+    return history.counted_listings(sightings, list(offers))
+
+
 def _consolidate(workspace: Workspace) -> None:
     """Write the snapshots whose sources have changed, and then the state of all."""
     sources, built_from = _history_sources(workspace), defaultdict(list)
@@ -244,11 +259,7 @@ def _consolidate(workspace: Workspace) -> None:
         if (times := {ts for ts, _ in source.states if ts in changed})
     }
     if offers and not table.is_at(label):
-        # Choosing the last sightings reads them at once, so it waits until the changed snapshots are known.
-        if "archive" in offers:
-            offers["archive"] = history.counted_listings(offers["archive"])
-        rows = history.first_offers(offers).replace(["replaced", "published"], "archive", "source")
-        table.save(_by_snapshot(rows), label)
+        table.save(_merge_offers(offers).replace(["replaced", "published"], "archive", "source"), label)
     elif not table.versions:
         table.save(table.read(), label)
     workspace.save(past.SNAPSHOT_STATES, small_frame(workspace.spark, states.items(), _STATES), label)
