Read the past that both rankings of a rerank share only once

Symptom: rerank_after_refresh wrote and read 696 MB of shuffle for 0.08 GB of input.
Evidence: 550 MB went to consolidating the history, which the previous commit brought to 217 MB. Apart from that, the old and the new ranking each scanned the whole history and shuffled its lows by product (26 and 28 MB).
Fix: A run without an output folder now rolls up the snapshots that precede both listings, and each ranking reads that rollup and only the snapshots after it. Runs with an output folder already had a rollup. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1475 -> 1144 s, shuffle 8.17 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 2.95 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 336 -> 212 MB; at 6 GB of input CPU 5489 -> 4529 s, shuffle 55.75 -> 21.25 GB, spill 0.00 -> 0.00 GB, read 14.39 -> 18.01 GB, longest task 37 -> 44 s, peak JVM execution memory of a task 839 -> 872 MB; with hot keys, at 1 GB of input CPU 1244 -> 1203 s, shuffle 7.48 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.91 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 336 -> 212 MB.

@@ -49,10 +49,11 @@ def _on_top_of(rollup: DataFrame | None, prices: DataFrame) -> DataFrame:
     return lows if rollup is None else lows.unionByName(rollup)
 
 
-def roll_up(workspace: Workspace, settled_days: float = SETTLED_DAYS) -> DataFrame:
-    """Store and return the lows of the consolidated snapshots from over `settled_days` before the listing."""
+def roll_up(workspace: Workspace, settled_days: float = SETTLED_DAYS, now: int | None = None) -> DataFrame:
+    """Store and return the lows of the consolidated snapshots from over `settled_days` before `now` or the listing."""
     states = past.snapshot_states(workspace)
-    now = workspace.current("current_listing").selectExpr("max(snapshot_ts)").first()[0]
+    if now is None:
+        now = workspace.current("current_listing").selectExpr("max(snapshot_ts)").first()[0]
     until = max((ts for ts in states if now is not None and ts < now - settled_days * DAY_SECONDS), default=None)
     if until is None:
         return small_frame(workspace.spark, [], _LOWS)

@@ -129,9 +129,14 @@ def rerank_after_refresh(
     workspace.check(*CATALOG_INPUTS, "listing_pages", "backup_files")
     new_listing = publish_routinely(workspace, gated)
     publish_price_history(workspace)
+    old_listing = replaced_listing(workspace)
     if workspace.is_kept:
         roll_up(workspace)
-    old, new = _standings(workspace, preferences, replaced_listing(workspace), new_listing)
+    else:
+        # No later run brings late rows here, so the rollup can hold all the past that the two rankings share.
+        oldest = old_listing.unionByName(new_listing).selectExpr("min(snapshot_ts)").first()[0]
+        roll_up(workspace, settled_days=0, now=oldest)
+    old, new = _standings(workspace, preferences, old_listing, new_listing)
     return workspace.save("ranking_movements", ranking.movements(old, new), refreshed_ranking=new)
 
 

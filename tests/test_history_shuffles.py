@@ -4,13 +4,16 @@ from datetime import datetime
 
 import pytest
 
-from shelfrank.operators import ordering
-from shelfrank.plans import past, storage
+from shelfrank.operators import history, ordering
+from shelfrank.plans import past, ranking, storage
+from shelfrank.preferences import Filters, Preferences
 from shelfrank.sources.saved import SavedTable
 from shelfrank.sources.workspace import Workspace
 from tests.support import assert_rows, write_tables
+from tests.test_price_history import NO_SPECS
 
 NOON = datetime(2017, 7, 1, 12)
+UNFILTERED = Preferences(filters=Filters())
 PRODUCTS, SNAPSHOTS = 100, 20
 SIGHTINGS = [
     (ts * PRODUCTS + number, f"p{number}", "u", None, float(100 - ts), ts, NOON)
@@ -79,3 +82,46 @@ def test_sources_keep_their_precedence_on_null_repeated_and_hot_rows(spark, tmp_
             ("saved", "backup", None, 6.0),
         ],
     )
+
+
+def snapshots_read(rows):
+    partitions = (path.partition("snapshot_ts=")[2].partition("/")[0] for path in rows.inputFiles())
+    return [int(ts) for ts in set(partitions) if ts]
+
+
+def test_both_rankings_of_a_rerank_take_their_common_past_from_one_pass(spark, tmp_path, monkeypatch):
+    read, single_lows = [], history.single_lows
+    monkeypatch.setattr(history, "single_lows", lambda rows: read.extend(snapshots_read(rows)) or single_lows(rows))
+    tables = write_tables(
+        tmp_path,
+        listing_history=SIGHTINGS,
+        current_listing=[("p0", "u", None, 50, 30)],
+        listing_pages=[page(1, 40, None), page(2, 40, 1, p0=10)],
+        **NO_SPECS,
+    )
+    moved = ranking.rerank_after_refresh(spark, tables, preferences=UNFILTERED)
+    assert_rows(moved.select("product_id", "old_price_min", "new_price_min"), [("p0", 81.0, 50.0)])
+    assert sorted(ts for ts in read if ts < 30) == list(range(SNAPSHOTS))
+
+
+@pytest.mark.parametrize(
+    ("listing", "expected"),
+    [
+        ([], [("p0", None, 81.0), ("p1", None, 81.0), ("unpriced", None, None)]),
+        (
+            [("p0", None, None, 500, 3), ("p1", "u", None, 50, 30), ("p2", "u", None, None, 30)],
+            [("p0", 98.0, 81.0), ("p1", 81.0, 50.0), ("unpriced", None, None)],
+        ),
+    ],
+)
+def test_a_shared_past_brings_no_later_price_to_an_older_row(spark, tmp_path, listing, expected):
+    odd = [(9001, None, "u", None, 1.0, 1, NOON), (9002, "unpriced", None, None, None, 1, NOON)]
+    tables = write_tables(
+        tmp_path,
+        listing_history=[*SIGHTINGS, *odd, *odd],
+        current_listing=listing,
+        listing_pages=[page(1, 40, None), page(2, 40, 1, p0=10, p1=20, unpriced=30)],
+        **NO_SPECS,
+    )
+    moved = ranking.rerank_after_refresh(spark, tables, preferences=UNFILTERED)
+    assert_rows(moved.select("product_id", "old_price_min", "new_price_min"), expected)
