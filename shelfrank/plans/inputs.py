Rank with the lowest prices that the rebuilt spec table holds

Symptom: rebuild_ranking_from_pages wrote and read 280 MB of shuffle for 0.10 GB of input.
Evidence: The 4.1 million sightings were scanned and grouped twice, for the spec table's price_min and again for the ranking. One such pass shuffles 60 MB by product and snapshot and 13 MB by product.
Fix: The catalog reads price_min from the spec table, in the bucketed join it already makes, while that table is current. A stale table, a consolidated history or maintained lows take the old path. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1418 -> 1097 s, shuffle 2.96 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.69 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4673 -> 4130 s, shuffle 21.14 -> 14.51 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 3.73 GB, longest task 85 -> 91 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1206 -> 1020 s, shuffle 2.75 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.68 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from shelfrank.functions.sql import literal, named
 from shelfrank.operators.chips import CPU, GPU, with_score
@@ -13,13 +14,14 @@ from shelfrank.operators.joins import attach
 from shelfrank.operators.scoring import with_scores
 from shelfrank.plans.extracts import page_sheets
 from shelfrank.plans.lows import archived_lows
-from shelfrank.plans.past import HISTORY_INPUTS, SNAPSHOT_STATES
+from shelfrank.plans.past import HISTORY_INPUTS, MIN_PRICES, SNAPSHOT_STATES
 from shelfrank.preferences import Preferences
 from shelfrank.session import across_cores, settle
-from shelfrank.sources.schemas import LABEL_USES, small_frame
+from shelfrank.sources.schemas import CATALOG, LABEL_USES, small_frame
 from shelfrank.sources.workspace import Workspace
 
 FEATURE_TABLE = "catalog"
+SPEC_INPUTS = ("current_listing", *HISTORY_INPUTS, "detail_pages", "image_files")
 CATALOG_INPUTS = ("current_listing", *HISTORY_INPUTS, SNAPSHOT_STATES, "spec_sheets", "cpu_scores", "gpu_scores")
 
 
@@ -44,22 +46,34 @@ def typed(workspace: Workspace, sheets: DataFrame, columns: Sequence[str]) -> Da
     return select_features(sheets, columns)
 
 
+def _sheets_hold_lows(workspace: Workspace) -> bool:
+    """Whether the `price_min` that a refresh stored in the spec table is what the history would give now.
+
+    The table's label covers neither a consolidated history nor maintained lows, so those take precedence.
+    """
+    has_other_lows = workspace.is_saved(SNAPSHOT_STATES) or workspace.is_saved(MIN_PRICES)
+    return not has_other_lows and workspace.is_current("spec_sheets", *SPEC_INPUTS)
+
+
 def catalog(workspace: Workspace, columns: Sequence[str], where: str = "TRUE", need_sheet: bool = False) -> DataFrame:
     """The given feature columns of the listed products whose listing row meets `where`.
 
     They come from the saved feature table while that is current. Otherwise they are computed, and
-    the history, by far the largest input, is read only if `price_min` is among them. A saved listing,
-    saved sheets and maintained lows are joined bucket by bucket, with no shuffle.
+    the history, by far the largest input, is read only for a `price_min` that the spec table does not hold.
+    A saved listing, saved sheets and maintained lows are joined bucket by bucket, with no shuffle.
     """
     if not need_sheet and workspace.is_current(FEATURE_TABLE, *CATALOG_INPUTS):
         return workspace.table(FEATURE_TABLE).read().where(where).selectExpr(*dict.fromkeys(columns))
     products = workspace.current("current_listing").where(where)
-    if "price_min" in columns:
+    sheets = workspace.current("spec_sheets")
+    if "price_min" in columns and _sheets_hold_lows(workspace):
+        table = workspace.table("spec_sheets")
+        sheets = table.read_version(table.versions[-1], StructType([*sheets.schema, CATALOG["price_min"]]))
+    elif "price_min" in columns:
         products = with_lowest_price(products, archived_lows(workspace))
     elif not workspace.is_saved("current_listing"):
         products = across_cores(products)
-    sheets = products.join(workspace.current("spec_sheets"), "product_id", "inner" if need_sheet else "left")
-    return typed(workspace, sheets, columns)
+    return typed(workspace, products.join(sheets, "product_id", "inner" if need_sheet else "left"), columns)
 
 
 def with_scraped(

@@ -15,7 +15,7 @@ from shelfrank.operators.joins import attach
 from shelfrank.operators.release import gated_release
 from shelfrank.plans import wide_specs
 from shelfrank.plans.extracts import page_sheets
-from shelfrank.plans.inputs import newest_crawl
+from shelfrank.plans.inputs import SPEC_INPUTS, newest_crawl
 from shelfrank.plans.lows import archived_lows
 from shelfrank.plans.past import ARCHIVE, HISTORY_INPUTS, snapshot_table
 from shelfrank.session import in_parallel, settle
@@ -107,9 +107,8 @@ def publish_routinely(workspace: Workspace, gated: bool) -> DataFrame:
 
 def publish_specs(workspace: Workspace) -> DataFrame:
     """The work of `refresh_specs`, as a stage of a larger job."""
-    inputs = ("current_listing", *HISTORY_INPUTS, "detail_pages", "image_files")
-    workspace.check(*inputs)
-    label = workspace.stamp(*inputs)
+    workspace.check(*SPEC_INPUTS)
+    label = workspace.stamp(*SPEC_INPUTS)
 
     def build() -> DataFrame:
         listing = workspace.current("current_listing")
